@@ -1,0 +1,24 @@
+"""Quoting for values and names that end up in SQL expressions."""
+
+from collections.abc import Iterable
+
+
+def literal(text: str) -> str:
+    """A SQL string literal holding exactly ``text``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def literals(texts: Iterable[str]) -> str:
+    """A comma-separated list of string literals, for ``IN (...)`` or ``array(...)``."""
+    return ", ".join(map(literal, texts))
+
+
+def identifier(name: str) -> str:
+    """A column or field name, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def matches(text: str, pattern: str) -> str:
+    """Whether the whole of ``text`` matches; unlike ``$``, this refuses a trailing line feed."""
+    anchored = rf"\A(?:{pattern})\z"
+    return f"({text} RLIKE {literal(anchored)})"

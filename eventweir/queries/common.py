@@ -1,0 +1,52 @@
+"""Inputs and outputs that several queries share."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from eventweir.plans.ingestion import migrate
+from eventweir.plans.recovery import as_failed_rows
+from eventweir.sources.kafka import log_messages
+from eventweir.sources.tables import read_table
+from eventweir.warehouse.dataset import Dataset
+from eventweir.warehouse.folders import Folder, Scratch
+
+PROJECT_ID = "demo"
+DATASET_ID = "events"
+
+
+def output_folder(spark: SparkSession, output: str | None) -> Folder:
+    return Folder(spark, output) if output else Scratch(spark)
+
+
+def payloads(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The Kafka log's payloads with only the columns asked for, as all columns travel along through parsing."""
+    return read_table(spark, data_dir, "kafka_records").selectExpr(*columns, "payload")
+
+
+def kafka_messages(spark: SparkSession, data_dir: str, *carry: str) -> DataFrame:
+    return log_messages(read_table(spark, data_dir, "kafka_records"), *carry)
+
+
+def failed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return as_failed_rows(read_table(spark, data_dir, "failed_inserts"))
+
+
+def declared_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "dest_fields")
+
+
+def empty_dataset(spark: SparkSession, output: str | None) -> Dataset:
+    return Dataset(spark, output_folder(spark, output).path, DATASET_ID, PROJECT_ID)
+
+
+def declared_dataset(spark: SparkSession, data_dir: str, output: str | None) -> Dataset:
+    """A dataset in which the tables of ``dest_fields`` exist, without rows."""
+    dataset = empty_dataset(spark, output)
+    dataset.catalog.declare(declared_fields(spark, data_dir))
+    return dataset
+
+
+def migrated_dataset(spark: SparkSession, data_dir: str, output: str | None) -> Dataset:
+    """A dataset that is ready for loads: the declared tables and the fallback table."""
+    dataset = declared_dataset(spark, data_dir, output)
+    migrate(dataset)
+    return dataset

@@ -1,0 +1,105 @@
+"""Run a function on every micro-batch, and keep state between batches in tables.
+
+Spark's own state store sends all rows of a key to one task. Where a key can be busy, the jobs here use the
+batch operators instead, which split such keys, and carry what is still open in a ``StateTable``.
+"""
+
+import json
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from eventweir.warehouse.folders import AppendLog, Folder, OwnFolder
+
+
+@dataclass(frozen=True)
+class Batch:
+    """``load_id`` is the same whenever this batch is run, and differs from that of any other query's batch."""
+
+    rows: DataFrame
+    number: int
+    load_id: str
+
+    def append_to(self, log: AppendLog) -> None:
+        if not log.append(self.rows, self.load_id):
+            self.skip()
+
+    def skip(self) -> None:
+        """Pass over a batch that was written before. It is still computed, as that is what saves Spark's state."""
+        self.rows.write.format("noop").mode("append").save()
+
+
+def start(
+    stream: DataFrame,
+    process: Callable[[Batch], object],
+    checkpoint: Folder,
+    interval: str | None = None,
+    output_mode: str = "append",
+) -> StreamingQuery:
+    """Start a query that runs every ``interval``, or, without one, ends when it has read what is there now.
+
+    Spark saves a batch's progress only after ``process`` has returned. A batch may therefore be run twice,
+    and should write under its ``load_id``.
+    """
+    context = stream.sparkSession.sparkContext
+
+    def on_batch(rows: DataFrame, number: int) -> None:
+        query_id = context.getLocalProperty("sql.streaming.queryId")
+        process(Batch(rows, number, f"{query_id}.{number:09d}"))
+
+    writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode).option("checkpointLocation", (checkpoint / "progress").path)
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def run_to_end(stream: DataFrame, process: Callable[[Batch], object], checkpoint: Folder, output_mode: str = "append") -> None:
+    start(stream, process, checkpoint, output_mode=output_mode).awaitTermination()
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """State as one step left it: rows, none before the first step, and a few named times."""
+
+    rows: DataFrame | None
+    times: dict[str, datetime]
+
+
+class StateTable:
+    """Numbered snapshots in a query's checkpoint folder. A step that is run again starts from the same one."""
+
+    def __init__(self, checkpoint: Folder, name: str):
+        self._folder = checkpoint / name
+        self._own: list[OwnFolder] = []
+
+    def last_step(self) -> int | None:
+        return max(self._steps(), default=None)
+
+    def before(self, step: int) -> Snapshot:
+        last = max((saved for saved in self._steps() if saved < step), default=None)
+        if last is None:
+            return Snapshot(None, {})
+        saved = json.loads((self._folder / f"step-{last}" / "snapshot.json").read_text())
+        rows = self._folder.spark.read.schema(saved["schema"]).parquet((self._folder / saved["rows"]).path)
+        return Snapshot(rows, {name: datetime.fromisoformat(time) for name, time in saved["times"].items()})
+
+    def save(self, step: int, rows: DataFrame, **times: datetime | None) -> None:
+        """Save a step's state, unless an earlier attempt did. Rows that this run saved long ago are removed."""
+        if step in self._steps():
+            return
+        files = OwnFolder(self._folder, "rows")
+        rows.write.parquet(files.path)
+        saved = {
+            "rows": files.path.rpartition("/")[2],
+            "schema": rows.schema.toNullable().toDDL(),
+            "times": {name: time.isoformat() for name, time in times.items() if time},
+        }
+        self._folder.publish(f"step-{step}", lambda draft: (draft / "snapshot.json").write_text(json.dumps(saved)))
+        self._own.append(files)
+        if len(self._own) > 2:
+            self._own.pop(0).remove()
+
+    def _steps(self) -> list[int]:
+        return [int(name.removeprefix("step-")) for name in self._folder.names("step-")]
