@@ -161,10 +161,9 @@ class Dataset:
         fields = self.catalog.fields()
         if wanted is not None:
             fields = fields.where(f"table_name IN ({literals(wanted) or 'NULL'})")
-        rows = _collect_bounded(fields.selectExpr(*_CATALOG_ORDER, "field_path", "field_type", "field_mode", "description", "table_name"))
         columns = defaultdict(list)
-        for row in sorted(rows):
-            columns[row.table_name].append(tuple(row[len(_CATALOG_ORDER) : -1]))
+        for row in sorted(_collect_bounded(fields), key=lambda row: (row.version_no, row.field_no or 0, row.field_path)):
+            columns[row.table_name].append((row.field_path, row.field_type, row.field_mode, row.description))
         return {name: Table(name, self._table_folder(name), found, self._layouts.get(name, Layout())) for name, found in columns.items()}
 
     def scan(self, tables: Collection[Table], column: str | None = None) -> DataFrame:
@@ -202,7 +201,6 @@ _REQUEST = (
     " is_partitioned boolean, partition_field string, clustering_fields array<string>"
 )
 _LAYOUT_COLUMNS = ["partitioning", "partition_field", "clustering_fields"]
-_CATALOG_ORDER = ["version_no", "coalesce(field_no, 0)"]
 
 
 def _folder_name(table_name: str) -> str:

@@ -1,0 +1,578 @@
+"""What each query should return, worked out with the one-event-at-a-time model.
+
+Every function here has the name of a query and yields its rows. JSON text is given as ``by_value``.
+"""
+
+import re
+from collections import Counter, defaultdict
+from datetime import datetime, timedelta
+from decimal import Decimal
+from functools import cache
+
+import pyarrow.parquet as pq
+
+from tests import model
+from tests.model import FALLBACK, GAP, by_value, leaves
+
+INVOICES = "billing_invoice_was_issued"
+WRITTEN = ("stored", "reinserted")
+
+
+@cache
+def table(data_dir, name):
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
+def groups(items, key):
+    grouped = defaultdict(list)
+    for item in items:
+        grouped[key(item)].append(item)
+    return grouped.items()
+
+
+def kafka(data_dir):
+    records = sorted(table(data_dir, "kafka_records"), key=lambda r: r["record_id"])
+    return [model.message(r["record_id"], r["payload"], r["create_time"], r["landed_at"], r) for r in records]
+
+
+def pubsub(data_dir, once=True):
+    rows = sorted(table(data_dir, "pubsub_messages"), key=lambda r: r["message_id"])
+    rows = {r["message_id"]: r for r in rows}.values() if once else rows
+    return [model.message(r["message_id"], r["payload"], r["publish_time"], r["publish_time"], r) for r in rows]
+
+
+def failed(data_dir):
+    rows = sorted(table(data_dir, "failed_inserts"), key=lambda r: r["insert_id"])
+    return [model.Message(r["insert_id"], model.event_of(r["row_json"], False), r["event_time"], r["failed_at"], r["table_name"], r) for r in rows]
+
+
+def events(messages):
+    return [m for m in messages if m.event is not None]
+
+
+def typed(messages):
+    return [m for m in events(messages) if m.table != FALLBACK]
+
+
+def storable(messages):
+    return [(m, fields) for m in messages if (fields := model.infer(m.event)[0]) is not None]
+
+
+def trees(data_dir):
+    return [(r, tree) for r in table(data_dir, "kafka_records") if (tree := model.parse(r["payload"])) is not None]
+
+
+def declared(data_dir):
+    return table(data_dir, "dest_fields")
+
+
+def ingested(data_dir, source=kafka, scope=("reinserted",)):
+    messages = source(data_dir)
+    return messages, model.ingest(messages, declared(data_dir), scope)
+
+
+def n_different(messages):
+    return len({by_value(m.event) for m in messages})
+
+
+def parse_messages(data_dir):
+    return [(r["record_id"], r["topic"], len(tree), len(r["payload"])) for r, tree in trees(data_dir)]
+
+
+def quarantine_bad_messages(data_dir):
+    for r in table(data_dir, "kafka_records"):
+        if model.parse(r["payload"]) is None:
+            yield r["record_id"], r["topic"], r["partition_no"], r["record_offset"], model.rejection(r["payload"]), r["payload"]
+
+
+def top_level_text(data_dir):
+    for r, tree in trees(data_dir):
+        for key, value in tree.items():
+            yield r["record_id"], key, model.kind(value), "" if value is None else model.text_of(value)
+
+
+def resume_from_committed_offsets(data_dir):
+    commits = sorted(table(data_dir, "offset_commits"), key=lambda c: (c["committed_at"], c["commit_id"]))
+    starts = {(c["topic"], c["partition_no"]): c["next_offset"] for c in commits if c["group_id"] == "event-loader"}
+    for place, messages in groups(kafka(data_dir), lambda m: (m.source["topic"], m.source["partition_no"])):
+        start = starts.get(place)
+        read = [m for m in messages if start is None or m.source["record_offset"] >= start]
+        new_offset = max((m.source["record_offset"] + 1 for m in read), default=start)
+        yield *place, start, len(read), len(events(read)), sum(m.table == FALLBACK for m in read), new_offset
+
+
+def clean_field_names(data_dir):
+    counts = Counter(key for _, tree in trees(data_dir) for key in {key for _, key, _ in model.nodes(tree)})
+    return [(key, *model.name_steps(key), n) for key, n in counts.items()]
+
+
+def key_collisions(data_dir):
+    def collisions(value, prefix):
+        if isinstance(value, list):
+            for item in value:
+                yield from collisions(item, prefix)
+        elif isinstance(value, dict):
+            for name, keys in groups(value, model.clean):
+                if len(keys) > 1:
+                    yield prefix + name, keys, max(sum(not model.is_empty(model.prune(value[key])) for key in keys) - 1, 0)
+                for key in keys:
+                    yield from collisions(value[key], f"{prefix}{name}.")
+
+    for r, tree in trees(data_dir):
+        for path, found in groups(collisions(tree, ""), lambda c: c[0]):
+            yield r["record_id"], path, len(found), sorted({key for c in found for key in c[1]}), sum(c[2] for c in found)
+
+
+def _strings(data_dir):
+    return [(key, value) for _, tree in trees(data_dir) for _, key, value in model.nodes(tree) if isinstance(value, str)]
+
+
+def localize_datetimes(data_dir):
+    counts = Counter(text for _, text in _strings(data_dir))
+    return [(text, str(local), n) for text, n in counts.items() if (local := model.to_local(text))]
+
+
+def classify_strings(data_dir):
+    for key, found in groups(_strings(data_dir), lambda s: (s[0], model.string_type(s[1]))):
+        texts = [text for _, text in found]
+        yield *key, len(texts), len(set(texts)), min(texts), max(texts)
+
+
+def epoch_to_local(data_dir):
+    for m in events(kafka(data_dir)):
+        for path, value in leaves(m.event):
+            if path.endswith("Epoch") and model.is_long(value):
+                try:
+                    local = model.stamp(datetime(1970, 1, 1) + timedelta(seconds=value))
+                except OverflowError:
+                    local = ""
+                yield m.seq, path, value, local if local >= "1900" else None
+
+
+def prune_empty_values(data_dir):
+    for r, tree in trees(data_dir):
+        pruned = model.prune(tree)
+        before, after = (Counter(model.kind(value) for _, _, value in model.nodes(form)) for form in (tree, pruned))
+        n_containers = sum(before[kind] - after[kind] for kind in ("array", "object"))
+        yield r["record_id"], by_value(pruned), len(leaves(pruned)), before["null"], n_containers
+
+
+def normalize_events(data_dir):
+    return [(m.seq, by_value(m.event), sorted(m.event), len(leaves(m.event)), model.depth(m.event)) for m in events(kafka(data_dir))]
+
+
+def flatten_events(data_dir):
+    for m in events(kafka(data_dir)):
+        for path, value in leaves(m.event):
+            if model.kind(value) == "number":
+                yield m.seq, path, "number", None, float(Decimal(value)), value if model.is_long(value) else None
+            else:
+                yield m.seq, path, model.kind(value), model.text_of(value), None, None
+
+
+def stamp_processing_time(data_dir):
+    for r, tree in trees(data_dir):
+        yield r["record_id"], model.stamp(r["landed_at"]), r["landed_at"].date(), "ProcessingTime" in model.prune(tree, True)
+
+
+def validate_envelopes(data_dir):
+    def text(value):
+        return value if isinstance(value, str) else None
+
+    def integer(value):
+        return value if model.is_long(value) else None
+
+    readers = {
+        "Id": text,
+        "Source": text,
+        "Type": text,
+        "SchemaVersion": integer,
+        "DataVersion": integer,
+        "Data": lambda value: value if isinstance(value, dict) else None,
+        "CreatedAt": lambda value: model.to_local(text(value) or ""),
+    }
+    for m in events(kafka(data_dir)):
+        values = {name: read(m.event.get(name)) for name, read in readers.items()}
+        missing = [name for name in readers if name not in m.event]
+        mistyped = [name for name in readers if name in m.event and values[name] is None]
+        yield m.seq, *(value for name, value in values.items() if name != "Data"), missing, mistyped, not missing and not mistyped
+
+
+def route_events(data_dir):
+    return [(m.seq, m.table, f"demo:events.{m.table}", m.table == FALLBACK) for m in events(kafka(data_dir))]
+
+
+def table_name_collisions(data_dir):
+    for name, messages in groups(typed(kafka(data_dir)), lambda m: m.table):
+        spellings = dict(groups(messages, lambda m: (model.key_text(m.event.get("Source")), model.key_text(m.event["Type"]))))
+        main = min(spellings, key=lambda s: (-len(spellings[s]), spellings[s][0].seq))
+        if len(spellings) > 1:
+            for spelling, found in spellings.items():
+                yield found[0].seq, name, *spelling, len(found), len(spellings), spelling == main
+
+
+def infer_event_schemas(data_dir):
+    return [(m.seq, path, *field) for m, fields in storable(events(kafka(data_dir))) for path, field in fields.items()]
+
+
+def unstorable_events(data_dir):
+    return [(m.seq, m.table, *flaw) for m in events(kafka(data_dir)) if (flaw := model.infer(m.event)[1])]
+
+
+def profile_array_fields(data_dir):
+    found = defaultdict(list)
+    for m, fields in storable(typed(kafka(data_dir))):
+        for path, _, value in model.nodes(m.event):
+            if isinstance(value, list):
+                found[m.table, model.field_path(path), fields[model.field_path(path)][0]].append((m.seq, value))
+    for key, arrays in found.items():
+        lengths = [len(array) for _, array in arrays]
+        children = {name for _, array in arrays for item in array if isinstance(item, dict) for name in item}
+        yield *key, len({seq for seq, _ in arrays}), len(arrays), sum(lengths), max(lengths), sorted(children)
+
+
+def check_conformance(data_dir):
+    catalog = model.Catalog(declared(data_dir))
+    return [(m.seq, m.table, *catalog.check(m.table, m.event)) for m in typed(kafka(data_dir))]
+
+
+def evolve_table_schemas(data_dir):
+    return ingested(data_dir)[1].rows()
+
+
+def infer_table_schemas(data_dir):
+    messages = pubsub(data_dir)
+    catalog = model.ingest(messages, [], scope=())
+    filled = Counter((m.table, path) for m in messages if m.added is not None for path in model.infer(m.event)[0] | model.STAMP_FIELD)
+    return [(*row, filled[row[:2]], filled[row[:2]] / filled[row[0], "ProcessingTime"]) for row in catalog.rows()]
+
+
+def schema_conflicts(data_dir):
+    messages, catalog = ingested(data_dir)
+    conflicts = defaultdict(list)
+    for m, fields in storable([m for m in messages if m.outcome == "clash"]):
+        columns = catalog.tables.get(m.table, {})
+        for path, field in fields.items():
+            met = path if path in columns else min((other for other in columns if other.lower() == path.lower()), default=None)
+            if met and (met != path or not model.fits(field, columns[path])):
+                conflicts[m.table, path, *field, met, *columns[met]].append(m.seq)
+    return [(*key, len(ids), min(ids)) for key, ids in conflicts.items()]
+
+
+def schema_drift(data_dir):
+    columns = {row[:2]: row[2:4] for row in model.Catalog(declared(data_dir)).rows() if row[1] != "ProcessingTime"}
+    sent = defaultdict(list)
+    for m, fields in storable(typed(kafka(data_dir))):
+        for path, field in fields.items():
+            sent[m.table, path].append((field, m.event_time))
+    for key in {*columns, *sent}:
+        found, times = [field for field, _ in sent[key]], [time for _, time in sent[key]]
+        n_misfit = sum(key in columns and not model.fits(field, columns[key]) for field in found)
+        status = "new" if key not in columns else "unused" if not found else "misfit" if n_misfit else "known"
+        yield *key, status, len(found), n_misfit, sorted({field[0] for field in found}), min(times, default=None), max(times, default=None)
+
+
+def distinct_event_shapes(data_dir):
+    for name, members in groups(storable(typed(kafka(data_dir))), lambda pair: pair[0].table):
+        shapes = [(-len(found), found[0][0].seq, len(shape)) for shape, found in groups(members, lambda pair: frozenset(pair[1].items()))]
+        for rank, (n_events, first, n_fields) in enumerate(sorted(shapes), 1):
+            yield first, name, -n_events, n_fields, rank
+
+
+def _proposals(data_dir):
+    rows = sorted(table(data_dir, "schema_proposals"), key=lambda p: (p["proposed_at"], p["proposal_id"]))
+    return [(p, fields) for p in rows if (fields := model.document_fields(p["schema_json"]))]
+
+
+def _columns(data_dir, name):
+    return {row["field_path"]: row for row in declared(data_dir) if row["table_name"] == name}
+
+
+def _is_retyped(field, column):
+    return (field["type"], field["mode"]) != (column["field_type"], column["field_mode"])
+
+
+def validate_schema_documents(data_dir):
+    for p in table(data_dir, "schema_proposals"):
+        fields = model.document_fields(p["schema_json"])
+        yield p["proposal_id"], p["table_name"], bool(fields), fields and len(fields), fields and max(path.count(".") + 1 for path in fields)
+
+
+def convert_schemas(data_dir):
+    for p, fields in _proposals(data_dir):
+        for path, field in fields.items():
+            yield p["proposal_id"], path, field["no"], model.column_type(field), field["mode"] != "REQUIRED", field.get("description")
+
+
+def compare_schemas(data_dir):
+    for p, fields in _proposals(data_dir):
+        columns = _columns(data_dir, p["table_name"])
+        shared = [(fields[path], columns[path]) for path in fields if path in columns]
+        counts = (
+            len(columns) - len(shared),
+            len(fields) - len(shared),
+            sum(_is_retyped(*pair) for pair in shared),
+            sum(field.get("description") != column["description"] for field, column in shared),
+        )
+        yield p["proposal_id"], p["table_name"], *counts, not any(counts)
+
+
+def merge_schemas(data_dir):
+    for p, fields in _proposals(data_dir):
+        columns, last_no, added = _columns(data_dir, p["table_name"]), Counter(), set()
+        for path, column in columns.items():
+            parent = path.rpartition(".")[0]
+            last_no[parent] = max(last_no[parent], column["field_no"])
+            status = "conflict" if path in fields and _is_retyped(fields[path], column) else "kept"
+            yield p["proposal_id"], path, column["field_type"], column["field_mode"], column["field_no"], status
+        for path, field in fields.items():
+            parent = path.rpartition(".")[0]
+            if path not in columns and (not parent or parent in added or columns.get(parent, {}).get("field_type") == "RECORD"):
+                added.add(path)
+                last_no[parent] += 1
+                yield p["proposal_id"], path, field["type"], field["mode"], last_no[parent], "added"
+
+
+def fold_schema_proposals(data_dir):
+    catalog, support = model.Catalog(declared(data_dir)), Counter()
+    for p, fields in _proposals(data_dir):
+        types = {path: (field["type"], field["mode"]) for path, field in fields.items()}
+        if catalog.apply(p["table_name"], types, p["proposal_id"], rule=tuple.__eq__) is not None:
+            support.update((p["table_name"], path) for path in fields)
+    return [(*row, support[row[:2]]) for row in catalog.rows()]
+
+
+def read_failed_rows(data_dir):
+    for m in events(failed(data_dir)):
+        old_stamp = model.parse(m.source["row_json"]).get("ProcessingTime")
+        old_stamp = old_stamp if isinstance(old_stamp, str) else None
+        yield m.seq, m.table, m.event_time, model.dedup_key(m.event), old_stamp, by_value(m.event), len(leaves(m.event))
+
+
+def session_groups(data_dir):
+    for s in model.sessions(events(failed(data_dir))):
+        yield model.dedup_key(s[0].event), s[0].event_time, s[-1].event_time + GAP, len(s), n_different(s), len({m.table for m in s})
+
+
+def dedup_in_sessions(data_dir):
+    for s in model.sessions(events(failed(data_dir))):
+        for copies in model.copy_sets(s):
+            yield copies[0].seq, model.dedup_key(s[0].event), copies[0].table, s[0].event_time, len(copies)
+
+
+def reused_event_ids(data_dir):
+    for event_id, found in groups([m for m in events(kafka(data_dir)) if "Id" in m.event], lambda m: model.dedup_key(m.event)):
+        if n_different(found) > 1:
+            times = [m.event_time for m in found]
+            yield event_id, len(found), n_different(found), len({m.table for m in found}), min(times), max(times)
+
+
+def fallback_untyped_events(data_dir):
+    return [(m.seq, *model.fallback_row(m, False)) for m in kafka(data_dir) if m.table == FALLBACK]
+
+
+def fallback_marked_rows(data_dir):
+    return [(m.seq, *model.fallback_row(m, True)) for m in ingested(data_dir, failed)[0] if m.outcome == "clash"]
+
+
+def recover_failed_inserts(data_dir):
+    for m in ingested(data_dir, failed, WRITTEN)[0]:
+        yield m.seq, m.table, {"rejected": "unreadable", "stored": "reinserted"}.get(m.outcome, m.outcome), len(m.added or ()), m.kept_id
+
+
+def reinsert_failed_rows(data_dir):
+    catalog = model.Catalog(declared(data_dir))
+    for m in events(failed(data_dir)):
+        verdict = catalog.check(m.table, m.event)[0]
+        yield m.seq, m.table, verdict, m.table if verdict == "accepted" else FALLBACK, model.text_of(m.event.get("Id")), model.stamp(m.arrived_at)
+
+
+def replay_fallback_table(data_dir):
+    catalog, found = model.Catalog(declared(data_dir)), defaultdict(list)
+    for row in table(data_dir, "fallback_events"):
+        event = model.event_of(row["message_payload"], False)
+        name = FALLBACK if event is None else model.route(event)
+        outcome = "unreadable" if event is None else "untyped" if name == FALLBACK else catalog.check(name, event)[0]
+        found[name, outcome.replace("accepted", "restored")].append(event)
+    return [(*key, len(rows), len({by_value(event) for event in rows if event is not None})) for key, rows in found.items()]
+
+
+def fallback_daily_summary(data_dir):
+    markers = {"event_id": "WithoutId", "event_source": "WithoutSource", "event_type": "WithoutType", "created_at": "WithoutCreatedAt"}
+
+    def value(row, column):
+        return None if row[column] == markers[column] else row[column]
+
+    def day(text):
+        try:
+            return datetime.fromisoformat(text).date() if re.fullmatch(r"\d{4}-\d\d-\d\d [0-2]\d:\d\d:\d\d", text or "", re.ASCII) else None
+        except ValueError:
+            return None
+
+    for key, rows in groups(table(data_dir, "fallback_events"), lambda r: (day(r["processing_time"]), value(r, "event_source"), value(r, "event_type"))):
+        ids, payloads = [value(r, "event_id") for r in rows], [r["message_payload"] for r in rows]
+        n_marked = sum(any(r[column] == marker for column, marker in markers.items()) for r in rows)
+        n_unreadable = sum(model.parse(payload) is None for payload in payloads)
+        yield *key, len(rows), n_marked, ids.count(None), len(set(ids) - {None}), len(set(payloads) - {None}), n_unreadable
+
+
+def ingest_kafka_batch(data_dir):
+    return [(m.seq, m.table, m.outcome, m.kept_id) for m in ingested(data_dir)[0]]
+
+
+def reconcile_ingest(data_dir):
+    for key, found in groups(ingested(data_dir)[0], lambda m: (m.source["topic"], m.arrived_at.date())):
+        n = Counter(m.outcome for m in found)
+        counts = [n[outcome] for outcome in ("rejected", "untyped", "stored", "clash", "duplicate", "reinserted")]
+        yield *key, len(found), *counts, len({m.table for m in found if m.outcome in WRITTEN}), (n["untyped"] + n["clash"]) / len(found)
+
+
+def ingest_fallback_contents(data_dir):
+    return [model.fallback_row(m, m.outcome == "clash") for m in ingested(data_dir)[0] if m.outcome in ("untyped", "clash")]
+
+
+def ingest_day_partitions(data_dir):
+    written = [m for m in ingested(data_dir)[0] if m.outcome not in ("rejected", "duplicate")]
+    for key, found in groups(written, lambda m: (m.table if m.outcome in WRITTEN else FALLBACK, m.arrived_at.date())):
+        stamps = [model.stamp(m.arrived_at) for m in found]
+        yield *key, len(found), min(stamps), max(stamps)
+
+
+def _stored_rows(messages, catalog):
+    written = [m for m in messages if m.outcome in WRITTEN]
+    return [(m.table, model.stored(m.event | {"ProcessingTime": model.stamp(m.arrived_at)}, catalog.tables[m.table])) for m in written]
+
+
+def ingest_stored_values(data_dir):
+    messages, catalog = ingested(data_dir)
+    values = defaultdict(list)
+    for name, row in _stored_rows(messages, catalog):
+        for path, _, value in model.nodes(row):
+            if not isinstance(value, list | dict):
+                values[name, model.field_path(path)].append(value)
+    for name, path, field_type, _, _ in catalog.rows():
+        found = values[name, path]
+        if field_type in ("INTEGER", "NUMERIC"):
+            yield name, path, field_type, len(found), float(sum(found)) if found else None, None, None
+        elif field_type != "RECORD":
+            texts = [str(value).lower() if field_type == "BOOLEAN" else str(value) for value in found]
+            yield name, path, field_type, len(found), None, min(texts, default=None), max(texts, default=None)
+
+
+def ingest_dedup_all(data_dir):
+    messages = [m for m in ingested(data_dir, scope=WRITTEN)[0] if m.outcome in (*WRITTEN, "duplicate")]
+    for name, found in groups(messages, lambda m: m.table):
+        kept = [m for m in found if m.outcome != "duplicate"]
+        yield name, len(found), len(found) - len(kept), len(kept), sum("Id" not in m.event for m in kept)
+
+
+def ingest_two_sources(data_dir):
+    sources = kafka(data_dir), pubsub(data_dir)
+    for rank, messages in enumerate(sources):
+        for m in messages:
+            m.seq = rank, m.seq
+    catalog = model.ingest(sources[0] + sources[1], declared(data_dir), WRITTEN)
+    for name, found in groups(typed(sources[0] + sources[1]), lambda m: m.table):
+        first, second = ([by_value(m.event) for m in found if m.seq[0] == rank] for rank in (0, 1))
+        n = Counter(m.outcome for m in found)
+        yield name, len(first), len(second), n["clash"], n["stored"] + n["reinserted"], len(set(first) & set(second)), len(catalog.tables.get(name, ()))
+
+
+def ingest_invoice_table(data_dir):
+    for name, row in _stored_rows(*ingested(data_dir)):
+        if name == INVOICES:
+            data = row.get("Data", {})
+            lines = [(line.get("ProductId"), line.get("Quantity"), line.get("UnitPrice")) for line in data.get("Lines", [])]
+            members = [data.get(member) for member in ("AccountId", "InvoiceId", "Total", "Currency", "DueDate", "IssuedAt", "Paid", "Tags")]
+            yield row.get("Id"), row.get("CreatedAt"), row["ProcessingTime"], *members, lines or None
+
+
+def _warehouse_form(value):
+    names = {"event_id": "Id", "event_source": "Source", "event_type": "Type", "event_data": "Data", "invoice_lines": "Lines"}
+    if isinstance(value, dict):
+        return {names.get(key) or model.clean(key): _warehouse_form(member) for key, member in value.items()}
+    return list(map(_warehouse_form, value)) if isinstance(value, list) else value
+
+
+def append_with_new_columns(data_dir):
+    old = [(True, model.prune(_warehouse_form(row))) for row in table(data_dir, "invoice_history")]
+    new = [(False, row) for name, row in _stored_rows(*ingested(data_dir, scope=())) if name == INVOICES]
+
+    def total(values):
+        amounts = [value for value in values if isinstance(value, Decimal)]
+        return sum(amounts) if amounts else None
+
+    def day_and_currency(pair):
+        return pair[1]["CreatedAt"].date() if "CreatedAt" in pair[1] else None, pair[1].get("Data", {}).get("Currency")
+
+    for key, found in groups(old + new, day_and_currency):
+        data = [row.get("Data", {}) for _, row in found]
+        taxes = [d["Tax"].get("Amount") for d in data if isinstance(d.get("Tax"), dict)]
+        yield *key, len(found), sum(is_old for is_old, _ in found), sum("Channel" in d for d in data), total(d.get("Total") for d in data), total(taxes)
+
+
+def merge_replayed_invoices(data_dir):
+    held, seen = {row["event_id"] for row in table(data_dir, "invoice_history")}, set()
+    for m in ingested(data_dir, scope=())[0]:
+        if m.table == INVOICES and m.outcome != "clash":
+            event_id = model.key_text(m.event.get("Id"))
+            yield m.seq, event_id, "no_id" if event_id is None else "already_stored" if event_id in held else "repeated" if event_id in seen else "inserted"
+            seen.add(event_id)
+
+
+def rows_to_json(data_dir):
+    def as_json(value):
+        if isinstance(value, dict):
+            return {key: as_json(member) for key, member in value.items()}
+        if isinstance(value, list):
+            return list(map(as_json, value))
+        if isinstance(value, Decimal):
+            return float(value)
+        return str(value)[:19] if hasattr(value, "year") else value
+
+    for row in table(data_dir, "invoice_history"):
+        message = model.prune(as_json(_warehouse_form({name: value for name, value in row.items() if name != "processing_time"})))
+        paths = [model.field_path(path) for path, _ in leaves(message)]
+        yield row["event_id"], row["processing_time"], by_value(message), sorted(set(paths)), len(paths)
+
+
+def schema_version_history(data_dir):
+    sizes = Counter(row["table_name"] for row in declared(data_dir))
+    versions = Counter()
+    for m in ingested(data_dir, failed)[0]:
+        if m.added:
+            versions[m.table] += 1
+            yield m.table, versions[m.table], m.seq, m.arrived_at, not sizes[m.table], sorted(m.added), sizes[m.table] + len(m.added)
+            sizes[m.table] += len(m.added)
+
+
+def stream_redelivery_dedup(data_dir):
+    return [(m.seq, m.event_time, m.table, len(m.source["payload"].encode())) for m in pubsub(data_dir)]
+
+
+def stream_session_dedup(data_dir):
+    for s in model.sessions(typed(pubsub(data_dir, once=False))):
+        for copies in model.copy_sets(s):
+            yield copies[0].seq, model.dedup_key(s[0].event), copies[0].table, s[0].event_time, s[-1].event_time + GAP, len(copies)
+
+
+def stream_early_panes(data_dir):
+    delay = timedelta(minutes=12)
+    for s in model.sessions(events(failed(data_dir))):
+        panes, end = [], s[-1].event_time + GAP
+        for m in s:
+            if not panes or m.event_time - panes[-1][0].event_time >= delay:
+                panes.append([])
+            panes[-1].append(m)
+        for no, pane in enumerate(panes, 1):
+            fired_at = min(pane[0].event_time + delay, end)
+            yield model.dedup_key(s[0].event), s[0].event_time, no, pane[0].event_time, len(pane), n_different(pane), fired_at, fired_at < end
+
+
+def stream_first_copy_dedup(data_dir):
+    for copies in model.copy_sets(sorted(events(failed(data_dir)), key=lambda m: (m.event_time, m.seq))):
+        passed_at = None
+        for m in copies:
+            if passed_at is None or m.event_time - passed_at >= GAP:
+                passed_at = m.event_time
+                yield m.seq, model.dedup_key(m.event), m.table, m.event_time

@@ -1,0 +1,389 @@
+"""The ingestion rules in the plainest Python, one event at a time. Shares no code with the library."""
+
+import calendar
+import json
+import re
+from collections import defaultdict
+from dataclasses import dataclass
+from datetime import UTC, date, datetime, timedelta, timezone
+from decimal import ROUND_HALF_UP, Context, Decimal
+from zoneinfo import ZoneInfo
+
+ZONE = ZoneInfo("America/Sao_Paulo")
+GAP = timedelta(minutes=10)
+FALLBACK = "fallback_table"
+STAMP_FIELD = {"ProcessingTime": ("DATETIME", "NULLABLE")}
+
+
+def _no_constant(name):
+    raise ValueError(name)
+
+
+def _keep_last(pairs):
+    members = {}
+    for key, value in pairs:
+        members.pop(key, None)
+        members[key] = value
+    return members
+
+
+DECODER = json.JSONDecoder(object_pairs_hook=_keep_last, parse_constant=_no_constant)
+
+
+def parse(payload):
+    try:
+        value, _ = DECODER.raw_decode((payload or "").lstrip(" \t\r\n"))
+    except ValueError:
+        return None
+    return value if isinstance(value, dict) else None
+
+
+def rejection(payload):
+    if not (payload or "").strip(" \t\r\n"):
+        return "empty"
+    try:
+        DECODER.decode(payload)
+    except ValueError:
+        return "malformed"
+    return "not_object"
+
+
+def name_steps(key):
+    snake = key
+    if not key.startswith("_"):
+        snake = re.sub(r"([A-Z]+)([A-Z][a-z])", r"\1_\2", snake)
+        snake = re.sub(r"([a-z0-9])([A-Z])", r"\1_\2", snake)
+        snake = "".join("_" if c in "- \t\n\r\f\v" else c.lower() if c.isascii() else c for c in snake)
+    pascal = snake
+    if not snake.startswith("_"):
+        pascal = "".join((piece[0].upper() if piece[0].isascii() else piece[0]) + piece[1:] for piece in snake.split("_") if piece)
+    legal = "".join(c if c.isascii() and (c.isalpha() or c == "_" or (c.isdigit() and i)) else "_" for i, c in enumerate(pascal))
+    return snake, pascal, legal or "_"
+
+
+def clean(key):
+    return name_steps(key)[2]
+
+
+def to_date(text):
+    found = re.fullmatch(r"(\d{4})-(\d\d)-(\d\d)", text, re.ASCII)
+    if not found:
+        return None
+    year, month, day = map(int, found.groups())
+    if year < 1 or not 1 <= month <= 12 or not 1 <= day <= 31:
+        return None
+    return date(year, month, min(day, calendar.monthrange(year, month)[1]))
+
+
+def to_local(text):
+    found = re.fullmatch(r"(.{10})T(\d\d):(\d\d):(\d\d)(\.\d{1,9})?(Z|[+-]\d\d:\d\d)", text, re.ASCII) or re.fullmatch(
+        r"(.{10}) (\d\d):(\d\d):(\d\d)(\.\d{3,6})?()", text, re.ASCII
+    )
+    if not found or not (day := to_date(found[1])):
+        return None
+    hour, minute, second = int(found[2]), int(found[3]), int(found[4])
+    is_midnight = (hour, minute, second) == (24, 0, 0) and not float(found[5] or 0)
+    if not is_midnight and (hour > 23 or minute > 59 or second > 59):
+        return None
+    zone = UTC if found[6] == "Z" else ZONE
+    if len(found[6]) > 1:
+        offset = timedelta(hours=int(found[6][1:3]), minutes=int(found[6][4:]))
+        if int(found[6][4:]) > 59 or offset > timedelta(hours=18):
+            return None
+        zone = timezone(-offset if found[6][0] == "-" else offset)
+    wall = datetime(day.year, day.month, day.day) + timedelta(hours=hour, minutes=minute, seconds=second)
+    return wall.replace(tzinfo=zone).astimezone(UTC).astimezone(ZONE).replace(tzinfo=None)
+
+
+def string_type(text):
+    return "DATETIME" if to_local(text) else "DATE" if to_date(text) else "STRING"
+
+
+def stamp(utc):
+    return str(utc.replace(tzinfo=UTC, microsecond=0).astimezone(ZONE).replace(tzinfo=None))
+
+
+def is_empty(value):
+    return value is None or value == [] or value == {}
+
+
+def prune(value, rewrite=False):
+    if isinstance(value, list):
+        return [item for item in (prune(item, rewrite) for item in value) if not is_empty(item)]
+    if isinstance(value, dict):
+        members = [(clean(key) if rewrite else key, prune(member, rewrite)) for key, member in value.items()]
+        return {key: member for key, member in members if not is_empty(member)}
+    if rewrite and isinstance(value, str):
+        return str(to_local(value) or value)
+    return value
+
+
+def event_of(payload, rewrite=True):
+    tree = parse(payload)
+    if tree is None:
+        return None
+    return {name: value for name, value in prune(tree, rewrite).items() if name != "ProcessingTime"}
+
+
+def kind(value):
+    kinds = {type(None): "null", bool: "boolean", int: "number", float: "number", str: "string", list: "array", dict: "object"}
+    return kinds[type(value)]
+
+
+def is_long(value):
+    return type(value) is int and -(2**63) <= value < 2**63
+
+
+def text_of(value):
+    """Scalars as text; containers have none."""
+    if isinstance(value, list | dict) or value is None:
+        return None
+    if isinstance(value, float):
+        digits = format(Decimal(repr(value)), "f")
+        return digits if "." in digits else digits + ".0"
+    return value if isinstance(value, str) else json.dumps(value)
+
+
+def key_text(value):
+    if isinstance(value, list | dict):
+        return json.dumps(value, separators=(",", ":"), ensure_ascii=False, sort_keys=True)
+    return text_of(value)
+
+
+def dedup_key(event):
+    return key_text(event["Id"]) if "Id" in event else "NoId"
+
+
+def by_value(value):
+    """A hashable form that is equal for equal JSON values."""
+    if isinstance(value, dict):
+        return "object", tuple(sorted((key, by_value(member)) for key, member in value.items()))
+    if isinstance(value, list):
+        return "array", tuple(map(by_value, value))
+    return kind(value), Decimal(repr(value)) if kind(value) == "number" else value
+
+
+def route(event):
+    source, event_type = (
+        re.sub("[^A-Za-z0-9_]+", "_", key_text(event.get(name, missing))).lower() for name, missing in (("Source", "without_source"), ("Type", FALLBACK))
+    )
+    return FALLBACK if event_type == FALLBACK else f"{source}_{event_type}"
+
+
+def nodes(value, path="", key=None):
+    """Path with positions, nearest key and value of everything inside a container."""
+    if isinstance(value, dict):
+        children = [(f"{path}.{name}".lstrip("."), name, member) for name, member in value.items()]
+    else:
+        children = [(f"{path}[{i}]", key, item) for i, item in enumerate(value)] if isinstance(value, list) else []
+    for child in children:
+        yield child
+        yield from nodes(child[2], child[0], child[1])
+
+
+def leaves(value):
+    return [(path, leaf) for path, _, leaf in nodes(value) if kind(leaf) in ("string", "number", "boolean")]
+
+
+def field_path(path):
+    return re.sub(r"\[\d+\]", "", path)
+
+
+def depth(value):
+    if not isinstance(value, list | dict):
+        return 0
+    return 1 + max(map(depth, value.values() if isinstance(value, dict) else value), default=0)
+
+
+def infer(event):
+    """The fields by path and None, or None and the reason and path that make the event unstorable."""
+    seen, flaws = defaultdict(set), []
+
+    def type_of(value, path):
+        if isinstance(value, list):
+            flaws.append((1, "nested_array", path))
+            for item in value:
+                type_of(item, path)
+            return "ARRAY"
+        if isinstance(value, dict):
+            visit(value, path + ".")
+            return "RECORD"
+        if kind(value) == "number":
+            if Decimal(repr(value)).copy_abs() >= Decimal("1e29"):
+                flaws.append((2, "number_range", path))
+            return "INTEGER" if is_long(value) and path.endswith("Id") else "NUMERIC"
+        return "BOOLEAN" if isinstance(value, bool) else string_type(value)
+
+    def visit(members, prefix):
+        for name, value in members.items():
+            repeated = isinstance(value, list)
+            types = {type_of(item, prefix + name) for item in (value if repeated else [value])}
+            if len(types) > 1 and types <= {"STRING", "DATE", "DATETIME"}:
+                types = {"STRING"}
+            seen[prefix + name] |= {(found, "REPEATED" if repeated else "NULLABLE") for found in types}
+
+    visit(event, "")
+    flaws += [(3, "mixed_types", path) for path, found in seen.items() if len(found) > 1]
+    return (None, min(flaws)[1:]) if flaws else ({path: found.pop() for path, found in seen.items()}, None)
+
+
+def fits(field, column):
+    widens = (field[0], column[0]) == ("INTEGER", "NUMERIC") or (column[0] == "STRING" and field[0] != "RECORD")
+    return field[1] == column[1] and (field[0] == column[0] or widens)
+
+
+class Catalog:
+    def __init__(self, rows=()):
+        self.tables, self.added_by = {}, {}
+        for row in rows:
+            self.tables.setdefault(row["table_name"], {})[row["field_path"]] = (row["field_type"], row["field_mode"])
+
+    def check(self, table, event):
+        fields, _ = infer(event)
+        if fields is None:
+            return "unstorable", None, None
+        columns = self.tables.get(table, {})
+        n_new = sum(path not in columns for path in fields)
+        n_misfit = sum(path in columns and not fits(field, columns[path]) for path, field in fields.items())
+        verdict = "no_table" if not columns else "misfit" if n_misfit else "new_fields" if n_new else "accepted"
+        return verdict, n_new, n_misfit
+
+    def apply(self, table, fields, seq, rule=fits):
+        """The paths added, or None if the fields clash."""
+        columns = self.tables.get(table, {})
+        new = [path for path in fields if path not in columns]
+        if any(path in columns and not rule(field, columns[path]) for path, field in fields.items()):
+            return None
+        if any(other != path and other.lower() == path.lower() for path in new for other in (*columns, *fields)):
+            return None
+        for path in new:
+            self.tables.setdefault(table, {})[path] = fields[path]
+            self.added_by[table, path] = seq
+        return new
+
+    def grow(self, table, event, seq):
+        fields, _ = infer(event)
+        return None if fields is None else self.apply(table, fields | STAMP_FIELD, seq)
+
+    def rows(self):
+        return [(table, path, *column, self.added_by.get((table, path))) for table, columns in self.tables.items() for path, column in columns.items()]
+
+
+@dataclass(eq=False)
+class Message:
+    seq: object
+    event: dict | None
+    event_time: datetime
+    arrived_at: datetime
+    table: str | None
+    source: dict
+    outcome: str | None = None
+    kept_id: object = None
+    added: list | None = None
+
+
+def message(seq, payload, event_time, arrived_at, source):
+    event = event_of(payload)
+    return Message(seq, event, event_time, arrived_at, None if event is None else route(event), source)
+
+
+def sessions(messages, gap=GAP):
+    """Lists of the messages of one session, in order of time."""
+    by_key = defaultdict(list)
+    for item in sorted(messages, key=lambda m: (m.event_time, m.seq)):
+        chains = by_key[dedup_key(item.event)]
+        if not chains or item.event_time - chains[-1][-1].event_time >= gap:
+            chains.append([])
+        chains[-1].append(item)
+    return [chain for chains in by_key.values() for chain in chains]
+
+
+def copy_sets(messages):
+    sets = defaultdict(list)
+    for item in messages:
+        sets[by_value(item.event)].append(item)
+    return list(sets.values())
+
+
+def ingest(messages, declared, scope=("reinserted",)):
+    """Set every message's outcome, taking them in the order given, and return the final catalog."""
+    given, catalog = Catalog(declared), Catalog(declared)
+    for item in messages:
+        item.kept_id = item.added = None
+        if item.event is None:
+            item.outcome = "rejected"
+        elif item.table == FALLBACK:
+            item.outcome = "untyped"
+        else:
+            item.added = catalog.grow(item.table, item.event, item.seq)
+            is_accepted = given.check(item.table, item.event)[0] == "accepted"
+            item.outcome = "stored" if is_accepted else "clash" if item.added is None else "reinserted"
+    for session in sessions([item for item in messages if item.outcome in scope]):
+        for first, *copies in copy_sets(session):
+            for copy in copies:
+                copy.outcome, copy.kept_id = "duplicate", first.seq
+    return catalog
+
+
+def stored(value, columns, path=""):
+    """A value as the table with these columns holds it."""
+    if isinstance(value, dict):
+        return {name: stored(member, columns, f"{path}.{name}".lstrip(".")) for name, member in value.items()}
+    if isinstance(value, list):
+        return [stored(item, columns, path) for item in value]
+    if columns[path][0] == "NUMERIC":
+        return Decimal(repr(value)).quantize(Decimal("1e-9"), ROUND_HALF_UP, Context(prec=40))
+    return {"DATETIME": to_local, "DATE": to_date, "STRING": text_of}.get(columns[path][0], lambda same: same)(value)
+
+
+def fallback_row(item, marked):
+    members = [text_of(item.event.get(name)) for name in ("Id", "Source", "Type", "CreatedAt")]
+    markers = ("WithoutId", "WithoutSource", "WithoutType", "WithoutCreatedAt")
+    event_id, source, event_type, created = (marker if marked and text is None else text for text, marker in zip(members, markers, strict=True))
+    return event_id, source, event_type, by_value(item.event), created, stamp(item.arrived_at), len(leaves(item.event))
+
+
+SPARK_TYPES = {
+    "STRING": "string",
+    "BYTES": "binary",
+    "INTEGER": "bigint",
+    "FLOAT": "double",
+    "NUMERIC": "decimal(38,9)",
+    "BOOLEAN": "boolean",
+    "DATE": "date",
+    "DATETIME": "timestamp_ntz",
+    "TIMESTAMP": "timestamp",
+}
+
+
+def is_field_list(fields):
+    if not isinstance(fields, list) or not fields or not all(isinstance(field, dict) for field in fields):
+        return False
+    for field in fields:
+        if not isinstance(field.get("name"), str) or not re.fullmatch("[A-Za-z_][A-Za-z0-9_]*", field["name"]):
+            return False
+        if field.get("type") not in (*SPARK_TYPES, "RECORD") or field.get("mode") not in (None, "NULLABLE", "REQUIRED", "REPEATED"):
+            return False
+        if not isinstance(field.get("description"), str | None):
+            return False
+        if not (is_field_list(field.get("fields")) if field["type"] == "RECORD" else field.get("fields") is None):
+            return False
+    return len({field["name"].lower() for field in fields}) == len(fields)
+
+
+def document_fields(schema_json):
+    """A valid document's fields by path, parents first, each with its place and mode; else None."""
+
+    def listed(fields, prefix):
+        for no, field in enumerate(fields, 1):
+            yield prefix + field["name"], field | {"no": no, "mode": field.get("mode") or "NULLABLE"}
+            yield from listed(field.get("fields") or [], f"{prefix}{field['name']}.")
+
+    fields = (parse(schema_json) or {}).get("fields")
+    return dict(listed(fields, "")) if is_field_list(fields) else None
+
+
+def column_type(field):
+    members = ",".join(f"{child['name']}:{column_type(child)}" for child in field.get("fields") or [])
+    element = f"struct<{members}>" if field["type"] == "RECORD" else SPARK_TYPES[field["type"]]
+    return f"array<{element}>" if field.get("mode") == "REPEATED" else element

@@ -1,0 +1,104 @@
+"""Every query with a fixed result against the model or its SQL, on ordinary traffic and on odd rows."""
+
+import pytest
+
+from eventweir.queries import backfills, copies, definitions, event_schemas, invoices, message_log, normalization, refused_rows, routing, streams
+from tests import expected
+from tests.rows import assert_same_rows, rows_of, sql_rows
+
+MODELLED = [
+    message_log.parse_messages,
+    message_log.quarantine_bad_messages,
+    message_log.top_level_text,
+    message_log.resume_from_committed_offsets,
+    normalization.clean_field_names,
+    normalization.key_collisions,
+    normalization.localize_datetimes,
+    normalization.classify_strings,
+    normalization.epoch_to_local,
+    normalization.prune_empty_values,
+    normalization.normalize_events,
+    normalization.flatten_events,
+    normalization.stamp_processing_time,
+    normalization.validate_envelopes,
+    routing.route_events,
+    routing.table_name_collisions,
+    event_schemas.infer_event_schemas,
+    event_schemas.unstorable_events,
+    event_schemas.profile_array_fields,
+    event_schemas.check_conformance,
+    event_schemas.evolve_table_schemas,
+    event_schemas.infer_table_schemas,
+    event_schemas.schema_conflicts,
+    event_schemas.schema_drift,
+    event_schemas.distinct_event_shapes,
+    definitions.validate_schema_documents,
+    definitions.convert_schemas,
+    definitions.compare_schemas,
+    definitions.merge_schemas,
+    definitions.fold_schema_proposals,
+    copies.read_failed_rows,
+    copies.session_groups,
+    copies.dedup_in_sessions,
+    copies.reused_event_ids,
+    refused_rows.fallback_untyped_events,
+    refused_rows.fallback_marked_rows,
+    refused_rows.recover_failed_inserts,
+    refused_rows.reinsert_failed_rows,
+    refused_rows.replay_fallback_table,
+    refused_rows.fallback_daily_summary,
+    backfills.ingest_dedup_all,
+    backfills.ingest_two_sources,
+    invoices.append_with_new_columns,
+    invoices.merge_replayed_invoices,
+    invoices.rows_to_json,
+    streams.schema_version_history,
+    streams.stream_redelivery_dedup,
+    streams.stream_session_dedup,
+    streams.stream_early_panes,
+    streams.stream_first_copy_dedup,
+]
+
+VIEWS_OF_THE_BACKFILL = [
+    backfills.ingest_kafka_batch,
+    backfills.reconcile_ingest,
+    backfills.ingest_fallback_contents,
+    backfills.ingest_day_partitions,
+    backfills.ingest_stored_values,
+    invoices.ingest_invoice_table,
+]
+
+STATED_IN_SQL = {
+    message_log.scan_subscribed_topics: message_log.PARTITION_CONTENTS_SQL,
+    definitions.schemas_from_pairs: definitions.REQUEST_SCHEMAS_SQL,
+    definitions.migrate_tables: definitions.MIGRATED_TABLES_SQL,
+    refused_rows.migrate_fallback_table: refused_rows.FALLBACK_FIELDS_SQL,
+    invoices.write_clustered_table: invoices.DAILY_INVOICES_SQL,
+    streams.stream_table_counters: streams.HOURLY_REFUSALS_SQL,
+    streams.stream_late_records: streams.LATE_RECORDS_SQL,
+}
+
+
+def name_of(query):
+    return query.__name__
+
+
+@pytest.fixture(scope="session")
+def backfill_output(data_dir, tmp_path_factory):
+    """One warehouse per data set: a load that is run again on it must find everything done and change nothing."""
+    return str(tmp_path_factory.mktemp("backfill"))
+
+
+@pytest.mark.parametrize("query", MODELLED, ids=name_of)
+def test_query_matches_model(spark, data_dir, query):
+    assert_same_rows(rows_of(query(spark, data_dir)), getattr(expected, name_of(query))(data_dir))
+
+
+@pytest.mark.parametrize("query", VIEWS_OF_THE_BACKFILL, ids=name_of)
+def test_backfill_matches_model(spark, data_dir, backfill_output, query):
+    assert_same_rows(rows_of(query(spark, data_dir, backfill_output)), getattr(expected, name_of(query))(data_dir))
+
+
+@pytest.mark.parametrize("query", STATED_IN_SQL, ids=name_of)
+def test_query_matches_sql(spark, data_dir, query):
+    assert_same_rows(rows_of(query(spark, data_dir)), sql_rows(STATED_IN_SQL[query], data_dir))
