@@ -110,19 +110,17 @@ _ZONE = ZoneInfo(LOCAL_ZONE)
 
 def localize(text: str) -> str:
     """A date-time string as local ``yyyy-MM-dd HH:mm:ss``; any other string unchanged."""
-    match = match_datetime(text)
-    if not match:
+    if text[4:5] != "-" or not (match := match_datetime(text)):
         return text
-    spelled = text[:19] + (match[1] or "")
     try:
-        if text[8:10] > "28":
-            spelled = f"{text[:8]}{min(int(text[8:10]), monthrange(int(text[:4]), int(text[5:7]))[1])}{spelled[10:]}"
-        if text[11:13] == "24":
-            moment = datetime.fromisoformat(f"{spelled[:11]}00{spelled[13:]}") + timedelta(days=1)
-        else:
-            moment = datetime.fromisoformat(spelled)
+        try:
+            moment = datetime.fromisoformat(text)
+        except ValueError:
+            year, month, day, hour = int(text[:4]), int(text[5:7]), int(text[8:10]), int(text[11:13])
+            midnight = f"{text[:8]}{min(day, monthrange(year, month)[1]):02d} 00{text[13:]}"
+            moment = datetime.fromisoformat(midnight) + timedelta(hours=hour)
         if not match[1]:
-            moment = moment.replace(tzinfo=_ZONE).astimezone(UTC)
+            moment = datetime.combine(moment, moment.time(), _ZONE).astimezone(UTC)
         return moment.astimezone(_ZONE).isoformat(" ")[:19]
     except OverflowError:
         return text

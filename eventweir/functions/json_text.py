@@ -1,6 +1,6 @@
 """Expressions on JSON text that need no tree."""
 
-from eventweir.functions.sql import literal, matches
+from eventweir.functions.sql import literal
 
 # Spark reads JSON leniently and limits token sizes unless told otherwise.
 _STRICT = (
@@ -8,12 +8,12 @@ _STRICT = (
     " 'maxNumLen', '2147483647', 'maxStringLen', '2147483647', 'columnNameOfCorruptRecord', 'broken')"
 )
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_SPACE = r"[ \t\r\n]*+"
+_SPACE = " \t\r\n"
 
 
 def is_event(text: str) -> str:
     """Whether a message starts with a complete, strict JSON object. Never null."""
-    opens_object = f"startswith(ltrim({literal(' ' + chr(9) + chr(13) + chr(10))}, {text}), '{{')"
+    opens_object = f"startswith(ltrim({literal(_SPACE)}, {text}), '{{')"
     return f"coalesce({opens_object} AND from_json({text}, 'broken string', {_STRICT})['broken'] IS NULL, false)"
 
 
@@ -29,7 +29,7 @@ def rejection_reason(text: str) -> str:
     as_element = is_event(f"""concat('{{"v":[', {text}, ']}}')""")
     as_member = is_event(f"""concat('{{"v":', {text}, '}}')""")
     return (
-        f"CASE WHEN {text} IS NULL OR {matches(text, _SPACE)} THEN 'empty'"
+        f"CASE WHEN coalesce(ltrim({literal(_SPACE)}, {text}), '') = '' THEN 'empty'"
         f" WHEN {as_element} AND {as_member} THEN 'not_object' ELSE 'malformed' END"
     )
 
@@ -47,11 +47,16 @@ def count_leaves(pruned_json: str) -> str:
 def content_digest(event_json: str) -> str:
     """A digest that is equal for events that are equal as JSON values, where ``1`` equals ``1.0``."""
     needless = rf"({_STRING})|-(?=0\.0[,\]}}])|\.0(?=[,\]}}])"
-    by_value = f"regexp_replace({event_json}, {literal(needless)}, '$1')"
-    return f"unhex(sha2(if(contains({event_json}, '.0'), {by_value}, {event_json}), 256))"
+    by_value = _replace_if(event_json, r"\.0[,\]}]", needless, "$1")
+    return f"unhex(sha2({by_value}, 256))"
 
 
 def quote_fractions(event_json: str) -> str:
-    """Put numbers with a fraction in quotes. ``from_json`` then reads them digit by digit, not as doubles."""
+    """Put fractions in quotes where ``from_json`` would spell one anew, as ``1.0E10``, for a string column."""
     next_fraction = rf'\G((?:{_STRING}|[^"0-9-]++|-?[0-9]++(?!\.))*+)(-?[0-9]++\.[0-9]++)'
-    return f"""regexp_replace({event_json}, {literal(next_fraction)}, '$1"$2"')"""
+    return _replace_if(event_json, r"\.(?:000|[0-9]{9}|(?<=[0-9]{8}\.))", next_fraction, '$1"$2"')
+
+
+def _replace_if(text: str, hint: str, pattern: str, replacement: str) -> str:
+    """A replacement that has to step over strings is slow, so it is made only where a quick search finds a hint."""
+    return f"if({text} RLIKE {literal(hint)}, regexp_replace({text}, {literal(pattern)}, {literal(replacement)}), {text})"

@@ -36,7 +36,8 @@ def table_name(source: str, event_type: str, fallback_table: str = FALLBACK_TABL
         f"lower(regexp_replace(coalesce({text}, {literal(missing)}), '[^A-Za-z0-9_]+', '_'))"
         for text, missing in ((source, MISSING_SOURCE), (event_type, fallback_table))
     )
-    return f"if({type_part} = {literal(fallback_table)}, {literal(fallback_table)}, {source_part} || '_' || {type_part})"
+    fallback = literal(fallback_table)
+    return f"coalesce({source_part} || '_' || nullif({type_part}, {fallback}), {fallback})"
 
 
 def table_address(project: str, dataset: str, table: str) -> str:

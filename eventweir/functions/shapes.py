@@ -16,7 +16,7 @@ def shape_of(outline: str) -> str:
     ``mixed_types``, the first that applies, with the least path at which it does.
     """
     value_type = """
-        CASE kind WHEN 'integer' THEN if(endswith(part[0], 'Id'), 'INTEGER', 'NUMERIC')
+        CASE {} WHEN 'integer' THEN if(endswith(seen.path, 'Id'), 'INTEGER', 'NUMERIC')
                   WHEN 'number' THEN 'NUMERIC' WHEN 'boolean' THEN 'BOOLEAN' WHEN 'object' THEN 'RECORD'
                   WHEN 'string' THEN 'STRING' WHEN 'date' THEN 'DATE' WHEN 'datetime' THEN 'DATETIME'
                   WHEN 'array' THEN 'nested_array' WHEN 'huge' THEN 'number_range' ELSE 'mixed_types' END"""
@@ -26,21 +26,22 @@ def shape_of(outline: str) -> str:
              WHEN array_contains(types, 'number_range') THEN 'number_range'
              WHEN forall(types, type -> type IN ('STRING', 'DATE', 'DATETIME')) THEN 'STRING'
              ELSE 'mixed_types' END"""
-    value_types = f"array_distinct(transform(split(ltrim('[', get(part, 1)), ','), kind -> {value_type}))"
-    field = f"""named_struct(
-        'field_path', part[0],
-        'field_type', {_let("types", value_types, common_type)},
-        'field_mode', if(startswith(get(part, 1), '['), 'REPEATED', 'NULLABLE'))"""
-    entries = f"transform(array_remove(split({outline}, '{ENTRY_BREAK}'), ''), entry -> split(entry, '{PART_BREAK}'))"
+    element_types = f"array_distinct(transform(split(substr(seen.kinds, 2), ','), kind -> {value_type.format('kind')}))"
+    entry = f"(substring_index(entry, '{PART_BREAK}', 1) AS path, substring_index(entry, '{PART_BREAK}', -1) AS kinds)"
+    field = f"""if(startswith(seen.kinds, '['),
+        (seen.path AS field_path, {_let("types", element_types, common_type)} AS field_type, 'REPEATED' AS field_mode),
+        (seen.path AS field_path, {value_type.format("seen.kinds")} AS field_type, 'NULLABLE' AS field_mode))"""
+    sightings = f"transform(transform(array_remove(split({outline}, '{ENTRY_BREAK}'), ''), entry -> {entry}), seen -> {field})"
 
-    # Entries come sorted by path, so fields that disagree about one path are neighbours.
+    # Entries come sorted by path, so fields that agree or disagree about one path are neighbours.
+    found = _let("sighted", sightings, "filter(sighted, (field, i) -> NOT field <=> get(sighted, i + 1))")
     flaws = """transform(found, (field, i) -> CASE
         WHEN field.field_type = 'nested_array' THEN (1 AS rank, 'nested_array' AS flaw, field.field_path AS path)
         WHEN field.field_type = 'number_range' THEN (2 AS rank, 'number_range' AS flaw, field.field_path AS path)
         WHEN field.field_type = 'mixed_types' OR field.field_path = get(found, i + 1).field_path
             THEN (3 AS rank, 'mixed_types' AS flaw, field.field_path AS path) END)"""
     shape = "named_struct('fields', if(worst IS NULL, found, NULL), 'flaw', worst.flaw, 'flaw_path', worst.path)"
-    return _let("found", f"array_distinct(transform({entries}, part -> {field}))", _let("worst", f"array_min({flaws})", shape))
+    return _let("found", found, _let("worst", f"array_min({flaws})", shape))
 
 
 def _let(name: str, value: str, body: str) -> str:

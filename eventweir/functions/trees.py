@@ -20,7 +20,7 @@ ENTRY_BREAK, PART_BREAK = "\x1e", "\x1f"
 
 _KINDS = {type(None): "null", bool: "boolean", int: "integer", float: "number", str: "string", list: "array", dict: "object"}
 _ESCAPE = re.compile(r"\\u[dD][89abAB]..\\u[dD][c-fC-F]..|(\\u[dD][89a-fA-F][0-9a-fA-F]{2})|\\.")
-_MAY_HOLD_EXPONENT = re.compile(r"e[+-][0-9]{2,3}[,\]}]|Infinity").search
+_NEGATIVE_EXPONENT = re.compile(r"e-[0-9]{2,3}[,\]}]")
 _STRING_OR_EXPONENT = re.compile(r'"(?:[^"\\]|\\.)*+"|([0-9.]++e[+-][0-9]+|Infinity)|[0-9.]+')
 _ENCODER = json.JSONEncoder(ensure_ascii=False, check_circular=False, separators=(",", ":"), sort_keys=True)
 
@@ -72,7 +72,7 @@ def dump(value: Any) -> str:
     if type(value) is float:
         return _plain(repr(value))
     text = _ENCODER.encode(value)
-    if _MAY_HOLD_EXPONENT(text):
+    if "e+" in text or "Infinity" in text or _NEGATIVE_EXPONENT.search(text):
         return _STRING_OR_EXPONENT.sub(lambda token: _plain(token[1]) if token[1] else token[0], text)
     return text
 

@@ -91,8 +91,8 @@ def check_shapes(shapes: DataFrame, catalog: DataFrame, fits: FitRule = value_fi
 
 def per_event(events: DataFrame, shapes: DataFrame, *columns: str) -> DataFrame:
     """Hand columns of the shapes back to the events; they are null for events that have none of these shapes."""
-    keyed = events.selectExpr("*", SHAPE_ID).drop("outline")
-    return keyed.join(shapes.select("shape_id", *columns), "shape_id", "left").drop("shape_id")
+    keyed = events if "shape_id" in events.columns else events.selectExpr("*", SHAPE_ID)
+    return keyed.join(shapes.select("shape_id", *columns), "shape_id", "left").drop("shape_id", "outline")
 
 
 def with_verdicts(events: DataFrame, catalog: DataFrame, scratch: Scratch, among: str = "true") -> DataFrame:

@@ -1,7 +1,9 @@
 """Between JSON events and the typed, nested rows of a table."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from datetime import timedelta
 from functools import reduce
+from operator import attrgetter
 
 from pyspark.sql import DataFrame
 
@@ -17,53 +19,58 @@ from eventweir.warehouse.schema import RECORD, SCALAR_TYPES, Field
 
 DAY_OF_INGESTION = f"date(arrived_at) AS {INGEST_DAY}"
 
-# Types whose text Spark's JSON reader is too strict for, and how to read them instead.
-_PARSED_FROM_TEXT = {"DATE": dates.parse_date, "DATETIME": dates.parse_datetime}
+Converters = Mapping[str, Callable[[str], str]]
+
 _JSON_OUTPUT = "map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss', 'ignoreNullFields', 'true')"
 
 
-def typed_rows(events: DataFrame, table: Table) -> DataFrame:
-    """Events that fit the table as its rows, with the processing stamp and ``ingest_day``."""
-    parsed = f"from_json({quote_fractions('event_json')}, {literal(_read_as(table.fields, 'name'))})"
-    renamed = f"cast({parsed} AS {_read_as(table.fields, 'column')}) AS event"
-    columns = [
-        f"{_stamp(f) if f.name == STAMP else _converted(f'event.{identifier(f.column)}', f)} AS {identifier(f.column)}"
-        for f in table.fields
-    ]
-    return events.selectExpr(renamed, "arrived_at").selectExpr(*columns, DAY_OF_INGESTION)
+def typed_rows(events: DataFrame, table: Table, localized: bool = False) -> DataFrame:
+    """Events that fit the table as its rows, with the processing stamp and ``ingest_day``.
+
+    Spark's JSON reader refuses days past the month's end and doesn't convert zones, so dates are read as text
+    and converted afterwards. So are date-times, unless the events are known to be ``localized``.
+    """
+    converters = {"DATE": dates.parse_date} | ({} if localized else {"DATETIME": dates.parse_datetime})
+    by_name, by_column = (_read_as(table.fields, converters, name) for name in (attrgetter("name"), attrgetter("column")))
+    event = f"cast(from_json({quote_fractions('event_json')}, {literal(by_name)}) AS {by_column}) AS event"
+    columns = []
+    for f in table.fields:
+        value = _stamp(f) if f.name == STAMP else _converted(f"event.{identifier(f.column)}", f, converters)
+        columns.append(f"{value} AS {identifier(f.column)}")
+    return events.selectExpr(event, "arrived_at").selectExpr(*columns, DAY_OF_INGESTION)
 
 
-def _read_as(fields: Sequence[Field], name_attribute: str) -> str:
+def _read_as(fields: Sequence[Field], converters: Converters, name: Callable[[Field], str]) -> str:
     members = []
     for f in fields:
         if f.type == RECORD:
-            element = _read_as(f.children, name_attribute)
+            element = _read_as(f.children, converters, name)
         else:
-            element = "string" if f.type in _PARSED_FROM_TEXT else SCALAR_TYPES[f.type].simpleString()
-        members.append(f"{identifier(getattr(f, name_attribute))}: {f'array<{element}>' if f.is_repeated else element}")
+            element = "string" if f.type in converters else SCALAR_TYPES[f.type].simpleString()
+        members.append(f"{identifier(name(f))}: {f'array<{element}>' if f.is_repeated else element}")
     return f"struct<{', '.join(members)}>"
 
 
-def _holds_dates(f: Field) -> bool:
-    return f.type in _PARSED_FROM_TEXT or any(map(_holds_dates, f.children))
-
-
-def _converted(value: str, f: Field) -> str:
-    """Rebuild only those branches of a parsed value that lead to dates."""
-    if not _holds_dates(f):
+def _converted(value: str, f: Field, converters: Converters) -> str:
+    """A parsed value with its dates converted; branches without any are left as they are."""
+    element = converted = "item" if f.is_repeated else value
+    if f.type in converters:
+        converted = converters[f.type](element)
+    elif f.type == RECORD:
+        parsed = [f"{element}.{identifier(child.column)}" for child in f.children]
+        members = [_converted(member, child, converters) for member, child in zip(parsed, f.children, strict=True)]
+        if members != parsed:
+            named = ", ".join(f"{literal(child.column)}, {member}" for member, child in zip(members, f.children, strict=True))
+            converted = f"if({element} IS NULL, NULL, named_struct({named}))"
+    if converted == element:
         return value
-    element = "item" if f.is_repeated else value
-    if f.type == RECORD:
-        members = ", ".join(f"{literal(c.column)}, {_converted(f'{element}.{identifier(c.column)}', c)}" for c in f.children)
-        converted = f"if({element} IS NULL, NULL, named_struct({members}))"
-    else:
-        converted = _PARSED_FROM_TEXT[f.type](element)
     return f"transform({value}, item -> {converted})" if f.is_repeated else converted
 
 
 def _stamp(f: Field) -> str:
     fits = f.type in ("DATETIME", "STRING") and not f.is_repeated
-    return f"cast({dates.processing_time('arrived_at') if fits else 'NULL'} AS {f.spark_type.simpleString()})"
+    stamp = dates.start_of_slot(dates.to_local("arrived_at"), timedelta(seconds=1))
+    return f"cast({stamp if fits else 'NULL'} AS {f.spark_type.simpleString()})"
 
 
 def to_json(fields: Sequence[Field]) -> str:

@@ -17,20 +17,25 @@ log = logging.getLogger(__name__)
 
 # Columns that hold an event's content, as opposed to facts about it.
 CONTENT = ("payload", "event_json", "outline", "envelope", "old_stamp")
-_DERIVED = ("is_event", "is_untyped", "dedup_key", "digest")
+_DERIVED = ("is_event", "is_untyped", "dedup_key", "digest", "shape_id")
+_LARGE_LOAD_BYTES = 64 << 20
 
 
 def sort_out(events: DataFrame, scratch: Scratch) -> Fanout:
-    """Sort events by ``destination`` and day of ingestion, which is how their files will be cut."""
-    return Fanout(events.drop("payload", "outline", "old_stamp"), scratch, together="date(arrived_at)")
+    """Sort events by ``destination`` and, if the job's data is large, by day, which is how their files are cut."""
+    together = "date(arrived_at)" if scratch.size() > _LARGE_LOAD_BYTES else "0"
+    return Fanout(events.drop("payload", "outline", "old_stamp"), scratch, together)
 
 
-def deliver(fanout: Fanout, dataset: Dataset, load_id: str, retry: RetryPolicy, marked: str = "false") -> DataFrame:
+def deliver(
+    fanout: Fanout, dataset: Dataset, load_id: str, retry: RetryPolicy, marked: str = "false", localized: bool = False
+) -> DataFrame:
     """Append events to their destinations: typed to event tables, as six strings to the fallback table.
 
     A table that cannot be written in all attempts has its rows diverted to the fallback table. If that cannot
     be written either, the load fails and can be run again: whatever it did write is then skipped.
-    Returns all rows handed in, with ``is_diverted``.
+    Returns all rows handed in, with ``is_diverted``. ``marked`` is for ``fallback_rows``, ``localized`` for
+    ``typed_rows``.
     """
     tables = dataset.tables([dataset.fallback_table, *fanout.destinations])
     if missing := {dataset.fallback_table, *fanout.destinations} - set(tables):
@@ -44,7 +49,7 @@ def deliver(fanout: Fanout, dataset: Dataset, load_id: str, retry: RetryPolicy,
         if name == fallback.name:
             fallback.append(fallback_rows(rows, marked), load_id)
         elif not fallback.log.has(diversion_of(name)):
-            tables[name].append(typed_rows(rows, tables[name]), load_id)
+            tables[name].append(typed_rows(rows, tables[name], localized), load_id)
 
     def divert(name: str, rows: DataFrame) -> None:
         if name == fallback.name:

@@ -39,7 +39,7 @@ def first_write(messages: DataFrame, dataset: Dataset, load_id: str, retry: Retr
         in_parallel(
             dataset.spark,
             [
-                lambda: deliver(sort_out(stored, scratch), dataset, load_id, retry),
+                lambda: deliver(sort_out(stored, scratch), dataset, load_id, retry, localized=True),
                 lambda: dataset.side_output("retry").append(refused.hint("rebalance"), load_id),
                 lambda: quarantine(events, dataset, load_id),
                 lambda: summary.append(counts, load_id),

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.functions.sql import literal, literals
-from eventweir.operators.conformance import per_event
+from eventweir.operators.conformance import SHAPE_ID, per_event
 from eventweir.operators.events import DEDUP_KEY, DIGEST, read_events, route
 from eventweir.operators.evolution import Growth, evolve
 from eventweir.operators.fallback import fallback_definition
@@ -66,22 +66,28 @@ def load_messages(
 
 
 def load_events(
-    events: DataFrame, dataset: Dataset, load_id: str, settings: LoadSettings = LoadSettings(), earlier: DataFrame | None = None
+    events: DataFrame,
+    dataset: Dataset,
+    load_id: str,
+    settings: LoadSettings = LoadSettings(),
+    earlier: DataFrame | None = None,
+    localized: bool = True,
 ) -> DataFrame:
     """Ingest parsed and routed events, and return this load's part of the ledger.
 
     A load that broke off can be run again under the same id: it decides from the catalog as it first found
     it, and skips the writes that went through. The ledger is written last and marks the load as done.
-    ``earlier`` are ledger rows of previous loads whose sessions may still be open.
+    ``earlier`` are ledger rows of previous loads whose sessions may still be open. Events whose date-times
+    didn't go through normalization are not ``localized``.
     """
     ledger = dataset.side_output("ledger")
     if ledger.has(load_id):
         log.info("load %s was completed before; nothing to do", load_id)
         return ledger.read_load(load_id)
-    dataset.table(dataset.fallback_table)
+    dataset.require_migrated(dataset.fallback_table)
 
     with Scratch(dataset.spark) as scratch:
-        events, counts = scratch.keep_measured(events.selectExpr("*", DEDUP_KEY, DIGEST), rejected="count_if(NOT is_event)")
+        events, counts = scratch.keep_measured(events.selectExpr("*", DEDUP_KEY, DIGEST, SHAPE_ID), rejected="count_if(NOT is_event)")
         growth = evolve(events.where("NOT is_untyped"), dataset.catalog.fields(load_id), scratch)
 
         def decide() -> Fanout:
@@ -97,7 +103,7 @@ def load_events(
             jobs.append(lambda: quarantine(events, dataset, load_id))
         fanout = in_parallel(dataset.spark, jobs)[0]
 
-        delivered = deliver(fanout, dataset, load_id, settings.retry, marked="outcome = 'clash'")
+        delivered = deliver(fanout, dataset, load_id, settings.retry, "outcome = 'clash'", localized)
         entries = delivered.withColumns({"outcome": F.expr("if(is_diverted, 'diverted', outcome)"), "event_id": F.expr("envelope.Id.text")})
         ledger.append(entries.drop(*CONTENT, "destination", "is_diverted", "is_event", "is_untyped"), load_id)
     return ledger.read_load(load_id)

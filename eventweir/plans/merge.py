@@ -52,7 +52,7 @@ def merge_by_id(messages: DataFrame, dataset: Dataset, table_name: str, load_id:
         inserted = decided.where("action = 'inserted'").selectExpr("*", "date(arrived_at) AS day").hint("rebalance", "day")
         writes = [lambda: dataset.side_output("set_aside").append(decided.where("action IN ('no_id', 'clash')"), load_id)]
         if table := tables.get(table_name):
-            writes.append(lambda: table.append(typed_rows(inserted, table), load_id))
+            writes.append(lambda: table.append(typed_rows(inserted, table, localized=True), load_id))
         in_parallel(dataset.spark, writes)
         merges.append(decided.where("action != 'clash'").select("seq", "event_id", "action"), load_id)
     return merges.read_load(load_id)

@@ -49,7 +49,7 @@ class IngestionJob:
 
     def run(self, messages: DataFrame) -> StreamingQuery:
         """Start from the checkpoint, or from the source's beginning if there is none."""
-        self.dataset.table(self.dataset.fallback_table)
+        self.dataset.require_migrated(self.dataset.fallback_table)
         self._stopping.clear()
         self._query = runner.start(messages, self._guarded, self.checkpoint, self.interval)
         return self._query

@@ -59,6 +59,9 @@ class Definitions:
     def __init__(self, folder: Folder):
         self._log = AppendLog(folder, DEFINITION)
 
+    def is_empty(self) -> bool:
+        return not self._log.load_ids()
+
     def current(self) -> DataFrame:
         latest = f"max_by(struct({', '.join(self._log.schema.names[1:])}), {LOAD_ID}) AS latest"
         return self._log.read().groupBy("table_address").agg(F.expr(latest)).select("table_address", "latest.*")

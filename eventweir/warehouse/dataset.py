@@ -145,10 +145,17 @@ class Dataset:
         if existing and layout.day_columns != existing.layout.day_columns and existing.log.load_ids():
             raise ValueError(f"{definition.name} has rows, so its partitioning cannot change")
 
-        self.definitions.upsert(resolved)
-        self._layouts[definition.name] = layout
+        layouts = self._layouts
         if missing := [(definition.name, *row) for row in wanted if row[0] not in stored]:
             self.catalog.declare(local_frame(self.spark, missing, DECLARED_FIELDS).coalesce(1), f"migration-{uuid4().hex}")
+        self.definitions.upsert(resolved)
+        layouts[definition.name] = layout
+
+    def require_migrated(self, name: str) -> None:
+        if name not in self._layouts:
+            del self._layouts
+            if name not in self._layouts:
+                raise UnknownTable(f"table {self._address_prefix}{name} doesn't exist; migrate first")
 
     def table(self, name: str) -> Table:
         found = self.tables([name])
@@ -191,6 +198,9 @@ class Dataset:
 
     @cached_property
     def _layouts(self) -> dict[str, Layout]:
+        """Read once: a job is restarted to follow migrations made elsewhere."""
+        if self.definitions.is_empty():
+            return {}
         own = self.definitions.current().where(f"startswith(table_address, {literal(self._address_prefix)})")
         rows = _collect_bounded(own.select("table_address", *_LAYOUT_COLUMNS))
         return {address.removeprefix(self._address_prefix): Layout(*layout) for address, *layout in rows}
