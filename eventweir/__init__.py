@@ -1,4 +1,8 @@
-"""Load JSON event messages into typed, evolving tables with Spark."""
+"""Load JSON event messages into typed, evolving tables with Spark.
+
+``plans.ingestion`` describes a load, ``streaming.ingestion`` runs one per micro-batch, and ``queries`` holds
+ready-made jobs and reports. ``python -m eventweir --help`` shows the command line.
+"""
 
 import sys
 

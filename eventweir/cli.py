@@ -1,96 +1,191 @@
-"""The command line: ``python -m eventweir MODE --warehouse FOLDER ...``."""
+"""The command line: ``python -m eventweir MODE ...``. ``@FILE`` stands for the options listed in that file."""
 
 import argparse
 import logging
+import pkgutil
+import shlex
 from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from eventweir.functions.names import FALLBACK_TABLE
-from eventweir.operators.sessions import SESSION_GAP
-from eventweir.plans.ingestion import DEDUP_SCOPES, LoadSettings, load_messages
-from eventweir.plans.recovery import as_failed_rows, recover
+from eventweir.plans.fixed_schemas import first_write
+from eventweir.plans.ingestion import DEDUP_SCOPES, DEFAULT_SETTINGS, LoadSettings, load_messages, migrate, verify_load
+from eventweir.plans.recovery import recover
+from eventweir.sources.files import read_message_files
 from eventweir.sources.kafka import KafkaConnection, log_messages, read_brokers
 from eventweir.sources.pubsub import read_subscription
+from eventweir.sources.refused import refused_messages
 from eventweir.sources.replay import Replay
-from eventweir.sources.tables import SCHEMAS
-from eventweir.streaming.ingestion import MODES, IngestionJob
-from eventweir.streaming.panes import FIRING_DELAY
+from eventweir.sources.tables import read_files
+from eventweir.streaming.ingestion import MEMORY, IngestionJob
 from eventweir.warehouse.dataset import Dataset
 from eventweir.warehouse.folders import Folder
-from eventweir.warehouse.retry import RetryPolicy
+from eventweir.warehouse.retry import DEFAULT_RETRY, RetryPolicy
 
-
-def _minutes(text: str) -> timedelta:
-    return timedelta(minutes=float(text))
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="eventweir", description="Load JSON event messages into typed, evolving tables.")
-    parser.add_argument(
-        "mode",
-        choices=(*MODES, "backfill", "recover"),
-        help="migrate: create the fallback table; run: stream messages; update: take over from a stopped run; "
-        "backfill: load a stored log once; recover: load refused rows once",
-    )
-    target = parser.add_argument_group("destination")
-    target.add_argument("--warehouse", required=True, help="the folder that holds the datasets")
-    target.add_argument("--project", help="first part of table addresses")
-    target.add_argument("--dataset", default="events")
-    target.add_argument("--fallback-table", default=FALLBACK_TABLE)
-
-    source = parser.add_argument_group("source")
-    source.add_argument("--topic", action="append", help="a Kafka topic to read; may be repeated")
-    source.add_argument("--kafka", action="append", default=[], metavar="NAME=VALUE", help="a Kafka connection property; may be repeated")
-    source.add_argument("--subscription", help="the folder that a Pub/Sub subscription is exported to")
-    source.add_argument("--input", help="Parquet files: a stored Kafka log or, to recover, refused rows")
-
-    job = parser.add_argument_group("job")
-    job.add_argument("--checkpoint", help="where a stream keeps its progress; by default inside the dataset")
-    job.add_argument("--load-id", default="backfill", help="names a one-off load; running the same id again adds nothing")
-    job.add_argument("--interval", help="time between micro-batches, like '1 minute'; without it the stream ends when it has caught up")
-    job.add_argument("--session-gap", type=_minutes, default=SESSION_GAP, metavar="MINUTES")
-    job.add_argument("--memory", type=_minutes, default=FIRING_DELAY, metavar="MINUTES", help="how long a stream remembers an event")
-    job.add_argument("--dedup-scope", choices=DEDUP_SCOPES, default=LoadSettings.dedup_scope, help="among which events copies are removed")
-    job.add_argument("--write-attempts", type=int, default=RetryPolicy.max_attempts)
-    job.add_argument("--retry-wait", type=float, default=RetryPolicy.wait_seconds, metavar="SECONDS")
-    return parser
+Options = argparse.Namespace
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one mode. An unknown mode or option is reported before Spark is started."""
     parser = _parser()
-    args = parser.parse_args(argv)
-    if args.mode in ("backfill", "recover") and not args.input:
-        parser.error(f"{args.mode} needs --input")
-    if args.mode in ("run", "update") and bool(args.subscription) == bool(args.topic or args.input):
-        parser.error(f"{args.mode} needs either --subscription, or --topic or --input")
+    options = parser.parse_args(argv)
+    if options.action is _stream and bool(options.subscription) == bool(options.topic or options.input):
+        parser.error(f"{options.mode} needs either --subscription, or --topic or --input")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("eventweir").setLevel(logging.INFO)
+    options.action(SparkSession.builder.appName(f"eventweir {options.mode}").getOrCreate(), options)
+    return 0
+
+
+def _migrate(spark: SparkSession, options: Options) -> None:
+    dataset = _dataset(spark, options)
+    if options.declare:
+        dataset.catalog.declare(read_files(spark, options.declare, "dest_fields"))
+    migrate(dataset)
+
 
-    spark = SparkSession.builder.appName(f"eventweir {args.mode}").getOrCreate()
-    dataset = Dataset(spark, args.warehouse, args.dataset, args.project, args.fallback_table)
-    settings = LoadSettings(args.session_gap, args.dedup_scope, RetryPolicy(args.write_attempts, args.retry_wait))
-    if args.mode == "backfill":
-        load_messages(log_messages(_stored_log(spark, args), "topic", "partition_no", "record_offset"), dataset, args.load_id, settings)
-    elif args.mode == "recover":
-        recover(as_failed_rows(spark.read.schema(SCHEMAS["failed_inserts"]).parquet(args.input)), dataset, args.load_id, settings)
+def _stream(spark: SparkSession, options: Options) -> None:
+    checkpoint = Folder(spark, options.checkpoint) if options.checkpoint else None
+    job = IngestionJob(_dataset(spark, options), _settings(options), options.memory, checkpoint)
+    if options.subscription:
+        messages = read_subscription(spark, options.subscription, options.retention)
+    elif options.input:
+        messages = Replay(_stored_log(spark, options), ["seq"], job.checkpoint).stream()
     else:
-        checkpoint = Folder(spark, args.checkpoint) if args.checkpoint else dataset.folder / "checkpoint"
-        job = IngestionJob(dataset, checkpoint, settings, args.memory, args.interval)
-        if query := job.execute(args.mode, None if args.mode == "migrate" else _stream(spark, args, checkpoint)):
-            query.awaitTermination()
-    return 0
+        messages = read_brokers(spark, KafkaConnection.of(options.topic, dict(options.kafka)))
+    job.execute(options.mode, messages, options.interval).awaitTermination()
+
+
+def _backfill(spark: SparkSession, options: Options) -> None:
+    dataset = _dataset(spark, options)
+    load_messages(_stored_log(spark, options), dataset, options.load_id, _settings(options))
+    verify_load(dataset, options.load_id)
+
+
+def _load_files(spark: SparkSession, options: Options) -> None:
+    messages = read_message_files(spark, options.input)
+    first_write(messages, _dataset(spark, options), options.load_id, _retry(options))
+
+
+def _recover(spark: SparkSession, options: Options) -> None:
+    refused = refused_messages(read_files(spark, options.input, "failed_inserts"))
+    recover(refused, _dataset(spark, options), options.load_id, _settings(options))
+
+
+def _report(spark: SparkSession, options: Options) -> None:
+    result = options.query(spark, options.tables)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=60)
+
+
+def _dataset(spark: SparkSession, options: Options) -> Dataset:
+    return Dataset(spark, options.warehouse, options.dataset, options.project, options.fallback_table)
+
+
+def _retry(options: Options) -> RetryPolicy:
+    return RetryPolicy(options.write_attempts, options.retry_wait, options.retry_growth)
+
+
+def _settings(options: Options) -> LoadSettings:
+    return LoadSettings(options.session_gap, options.dedup_scope, _retry(options))
+
+
+def _stored_log(spark: SparkSession, options: Options) -> DataFrame:
+    records = read_files(spark, options.input, "kafka_records")
+    return log_messages(KafkaConnection.of(options.topic).subscribed(records) if options.topic else records)
+
+
+class _Parser(argparse.ArgumentParser):
+    def convert_arg_line_to_args(self, arg_line: str) -> list[str]:
+        return shlex.split(arg_line, comments=True)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = _Parser("eventweir", description=__doc__, fromfile_prefix_chars="@")
+    modes = parser.add_subparsers(dest="mode", required=True)
+    streaming = [_dataset_options, _stream_options, _topic_option, _copy_options, _retry_options]
+    one_off = [_dataset_options, _input_options, _retry_options]
+    for name, action, option_groups, purpose in (
+        ("migrate", _migrate, [_dataset_options, _migrate_options], "create or update the fallback table"),
+        ("run", _stream, streaming, "stream messages into the dataset"),
+        ("update", _stream, streaming, "take over from a stopped run, with new settings or code"),
+        ("backfill", _backfill, [*one_off, _topic_option, _copy_options], "load a stored Kafka log once"),
+        ("load-files", _load_files, one_off, "load text files into the tables as they stand"),
+        ("recover", _recover, [*one_off, _copy_options], "widen tables for refused rows and write those again"),
+        ("report", _report, [_report_options], "run one of the ready-made queries"),
+    ):
+        mode = modes.add_parser(name, help=purpose, description=purpose)
+        mode.set_defaults(action=action)
+        for add_options in option_groups:
+            add_options(mode)
+    return parser
+
+
+def _dataset_options(mode: argparse.ArgumentParser) -> None:
+    mode.add_argument("--warehouse", required=True, metavar="FOLDER", help="holds the datasets")
+    mode.add_argument("--project", help="the first part of table addresses")
+    mode.add_argument("--dataset", default="events")
+    mode.add_argument("--fallback-table", default=FALLBACK_TABLE, metavar="NAME")
+
+
+def _migrate_options(mode: argparse.ArgumentParser) -> None:
+    mode.add_argument("--declare", metavar="PATH", help="Parquet rows with the columns that a new dataset starts with")
+
+
+def _topic_option(mode: argparse.ArgumentParser) -> None:
+    mode.add_argument("--topic", action="append", help="a Kafka topic to read; may be repeated")
+
+
+def _input_options(mode: argparse.ArgumentParser) -> None:
+    mode.add_argument("--input", required=True, metavar="PATH")
+    mode.add_argument("--load-id", required=True, metavar="NAME", help="running the same id again adds nothing")
+
+
+def _stream_options(mode: argparse.ArgumentParser) -> None:
+    mode.add_argument("--kafka", type=_property, action="append", default=[], metavar="NAME=VALUE")
+    mode.add_argument("--input", metavar="PATH", help="a stored Kafka log to read instead of the brokers")
+    mode.add_argument("--subscription", metavar="FOLDER", help="where a Pub/Sub subscription is exported to")
+    mode.add_argument("--retention", type=_minutes, metavar="MINUTES", help="how long the subscription redelivers")
+    mode.add_argument("--checkpoint", metavar="FOLDER", help="keeps the progress; by default inside the dataset")
+    mode.add_argument("--interval", help="between batches, like '1 minute'; without it the job ends once caught up")
+    mode.add_argument("--memory", type=_minutes, default=MEMORY, metavar="MINUTES", help="how long events are recalled")
+
+
+def _copy_options(mode: argparse.ArgumentParser) -> None:
+    mode.add_argument("--session-gap", type=_minutes, default=DEFAULT_SETTINGS.session_gap, metavar="MINUTES")
+    mode.add_argument("--dedup-scope", choices=DEDUP_SCOPES, default=DEFAULT_SETTINGS.dedup_scope)
+
+
+def _retry_options(mode: argparse.ArgumentParser) -> None:
+    mode.add_argument("--write-attempts", type=int, default=DEFAULT_RETRY.max_attempts, metavar="N")
+    mode.add_argument("--retry-wait", type=float, default=DEFAULT_RETRY.wait_seconds, metavar="SECONDS")
+    mode.add_argument("--retry-growth", type=float, default=DEFAULT_RETRY.growth, metavar="FACTOR")
+
+
+def _report_options(mode: argparse.ArgumentParser) -> None:
+    mode.add_argument("query", type=_query, help="module and function, like event_schemas.schema_drift")
+    mode.add_argument("--tables", required=True, metavar="FOLDER", help="holds the stored tables")
+    mode.add_argument("--output", metavar="FOLDER", help="gets the result as Parquet; without it some rows are shown")
+
+
+def _minutes(text: str) -> timedelta:
+    return timedelta(minutes=float(text))
 
 
-def _stored_log(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    records = spark.read.schema(SCHEMAS["kafka_records"]).parquet(args.input)
-    return KafkaConnection.of(args.topic).subscribed(records) if args.topic else records
+def _property(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
 
 
-def _stream(spark: SparkSession, args: argparse.Namespace, checkpoint: Folder) -> DataFrame:
-    if args.subscription:
-        return read_subscription(spark, args.subscription)
-    if args.input:
-        return Replay(log_messages(_stored_log(spark, args)), ["seq"], checkpoint).stream()
-    return read_brokers(spark, KafkaConnection.of(args.topic, dict(pair.split("=", 1) for pair in args.kafka)))
+def _query(name: str) -> object:
+    try:
+        query = pkgutil.resolve_name(f"eventweir.queries.{name}")
+    except (AttributeError, ValueError):
+        query = None
+    if not callable(query):
+        raise argparse.ArgumentTypeError(f"there is no query {name!r}")
+    return query

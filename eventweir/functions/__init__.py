@@ -1,5 +1 @@
-"""Scalar rules.
-
-Functions that build Spark expressions take and return SQL text, so they compose in ``selectExpr``,
-``where`` and the lambdas of higher-order functions alike. None depends on the session time zone.
-"""
+"""Scalar rules, as functions from columns to columns. None depends on the session's time zone."""

@@ -1,126 +1,119 @@
-"""Recognise dates and date-times in text and move them to the warehouse's wall clock.
+"""Recognise dates and date-times in text, and move them to the warehouse's wall clock.
 
 Timestamps are ``timestamp_ntz`` throughout: broker times hold UTC, stored date-times hold local time.
 """
 
-import re
-from calendar import monthrange
-from datetime import UTC, datetime, timedelta
-from zoneinfo import ZoneInfo
+from datetime import datetime, timedelta
 
-from eventweir.functions.sql import literal, matches
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from eventweir.functions.text import ColumnOrName, matches
 
 LOCAL_ZONE = "America/Sao_Paulo"
 
 # Accepted spellings: ISO 8601 with an offset, or a zone-less local time with a space. Any day up to 31
 # passes and is later pulled back to the month's end; 24:00:00 is the next midnight.
-_DATE = "(?!0000)[0-9]{4}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])"
-_CLOCK = r"(?:(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]|24:00:00(?!\.[0-9]*[1-9]))"
-_OFFSET = "(Z|[+-](?:(?:0[0-9]|1[0-7]):[0-5][0-9]|18:00))"
-_DATETIME = rf"{_DATE}(?:T{_CLOCK}(?:\.[0-9]{{1,9}})?{_OFFSET}| {_CLOCK}(?:\.[0-9]{{3,6}})?)"
+DATE_PATTERN = "(?!0000)[0-9]{4}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])"
+CLOCK_PATTERN = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+_CLOCK = rf"(?:{CLOCK_PATTERN}|24:00:00(?!\.[0-9]*[1-9]))"
+_OFFSET = "(?:Z|[+-](?:(?:0[0-9]|1[0-7]):[0-5][0-9]|18:00))"
+DATETIME_PATTERN = rf"{DATE_PATTERN}(?:T{_CLOCK}(?:\.[0-9]{{1,9}})?{_OFFSET}| {_CLOCK}(?:\.[0-9]{{3,6}})?)"
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-_FIRST_INSTANT = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
+_EPOCH = datetime(1970, 1, 1)
+_MICROSECOND = timedelta(microseconds=1)
 
 
-def is_date(text: str) -> str:
-    return matches(text, _DATE)
+def is_date(text: ColumnOrName) -> Column:
+    """Whether a string is ``yyyy-MM-dd``."""
+    return matches(text, DATE_PATTERN)
 
 
-def is_datetime(text: str) -> str:
-    return matches(text, _DATETIME)
+def is_datetime(text: ColumnOrName) -> Column:
+    """Whether a string is a date-time in one of the accepted spellings."""
+    return matches(text, DATETIME_PATTERN)
 
 
-def string_type(text: str) -> str:
+def string_type(text: ColumnOrName) -> Column:
     """The column type that a string asks for: DATETIME, DATE or STRING."""
-    return f"CASE WHEN {is_datetime(text)} THEN 'DATETIME' WHEN {is_date(text)} THEN 'DATE' ELSE 'STRING' END"
+    return F.when(is_datetime(text), "DATETIME").when(is_date(text), "DATE").otherwise("STRING")
 
 
-def parse_date(text: str) -> str:
+def parse_date(text: ColumnOrName) -> Column:
     """The date that a date or date-time string starts with; a day past the month's end is its last day."""
-    month = f"try_cast(substr({text}, 1, 7) AS date)"
-    return f"coalesce(try_cast(substr({text}, 1, 10) AS date), last_day({month}))"
+    day, month = (F.substring(text, 1, length).try_cast("date") for length in (10, 7))
+    return F.coalesce(day, F.last_day(month))
 
 
-def parse_datetime(text: str) -> str:
+def parse_datetime(text: ColumnOrName) -> Column:
     """The local time, cut to the second, of a string for which ``is_datetime`` holds."""
-    clock = ", ".join(f"int(substr({text}, {start}, 2))" for start in (12, 15, 18))
-    wall = f"cast({parse_date(text)} AS timestamp_ntz) + make_dt_interval(0, {clock})"
-    zone = f"CASE WHEN contains({text}, ' ') THEN '{LOCAL_ZONE}' WHEN endswith({text}, 'Z') THEN 'Z' ELSE substr({text}, -6) END"
-    return f"convert_timezone({zone}, '{LOCAL_ZONE}', {wall})"
+    clock = F.substring(text, 12, 8).try_cast("interval hour to second")
+    zone = F.coalesce(F.regexp_substr(text, F.lit("Z$|[+-]..:..$")), F.lit(LOCAL_ZONE))
+    return F.convert_timezone(zone, F.lit(LOCAL_ZONE), F.to_timestamp_ntz(parse_date(text)) + clock)
+
 
+def as_text(time: Column) -> Column:
+    """A timestamp as ``yyyy-MM-dd HH:mm:ss``. ``date_format`` would pass through the session's time zone."""
+    return F.substring(time.cast("string"), 1, 19)
 
-def to_text(timestamp: str) -> str:
-    """A timestamp as ``yyyy-MM-dd HH:mm:ss``. ``date_format`` would pass through the session time zone."""
-    return f"substr(cast({timestamp} AS string), 1, 19)"
 
+def to_local(utc: ColumnOrName) -> Column:
+    """A UTC time as local wall-clock time."""
+    return F.convert_timezone(F.lit("UTC"), F.lit(LOCAL_ZONE), utc)
 
-def to_local(utc: str) -> str:
-    return f"convert_timezone('UTC', '{LOCAL_ZONE}', {utc})"
 
+def from_local(local: ColumnOrName) -> Column:
+    """A local wall-clock time as UTC."""
+    return F.convert_timezone(F.lit(LOCAL_ZONE), F.lit("UTC"), local)
 
-def processing_time(utc: str) -> str:
+
+def processing_time(utc: ColumnOrName) -> Column:
     """The stamp that a row gets when it is handled at the given UTC time, as text."""
-    return to_text(to_local(utc))
+    return as_text(to_local(utc))
 
 
-def epoch_to_local(seconds: str) -> str:
+def epoch_to_local(seconds: Column) -> Column:
     """Epoch seconds as local text; null outside the years 1900-9999, as when milliseconds were sent."""
-    local = to_local(f"{_EPOCH} + INTERVAL 1 SECOND * {seconds}")
-    in_range = f"{local} BETWEEN TIMESTAMP_NTZ '1900-01-01 00:00:00' AND TIMESTAMP_NTZ '9999-12-31 23:59:59'"
-    return f"CASE WHEN {seconds} NOT BETWEEN -1e12 AND 1e12 THEN NULL WHEN {in_range} THEN {to_text(local)} END"
+    without_overflow = F.when(seconds.between(-(10**12), 10**12), seconds)
+    local = to_local(timestamp(_EPOCH) + without_overflow * timedelta(seconds=1))
+    return F.when(F.year(local).between(1900, 9999), as_text(local))
 
 
-def to_utc(instant: str) -> str:
-    """A zoned Spark timestamp, such as a broker's, as zone-less UTC."""
-    return f"({_EPOCH} + INTERVAL 1 MICROSECOND * unix_micros({instant}))"
+def timestamp(value: datetime) -> Column:
+    """A zone-less literal. ``lit`` would read the value in the machine's time zone."""
+    return F.expr(f"TIMESTAMP_NTZ '{value.isoformat(' ')}'")
 
 
-# In a streaming query this is the micro-batch's time, which stays the same when the batch is run again.
-NOW = to_utc("current_timestamp()")
+def from_instant(instant: ColumnOrName) -> Column:
+    """A zoned Spark timestamp, such as a broker's, as zone-less UTC."""
+    return timestamp(_EPOCH) + F.unix_micros(instant) * _MICROSECOND
 
 
-def interval(length: timedelta) -> str:
-    return f"INTERVAL {length // timedelta(microseconds=1)} MICROSECONDS"
+def to_instant(utc: Column) -> Column:
+    """A zone-less UTC time as a zoned Spark timestamp, which is what watermarks need."""
+    return F.timestamp_micros(_whole_units(utc - timestamp(_EPOCH), _MICROSECOND))
 
 
-def timestamp(value: datetime) -> str:
-    return f"TIMESTAMP_NTZ {literal(value.isoformat(' '))}"
+def now() -> Column:
+    """The job's clock in UTC. In a stream it is the micro-batch's time, the same when the batch is run again."""
+    return from_instant(F.current_timestamp())
 
 
-def slot_of(time: str, width: timedelta, origin: str = _FIRST_INSTANT) -> str:
-    """The number of the slot of the given width, counted from ``origin``, that a timestamp falls in."""
-    return f"(({time} - {origin}) div {interval(width)})"
+def slot_of(time: Column, width: timedelta, origin: Column | None = None) -> Column:
+    """The number of the slot of the given width that a time falls in, counted from ``origin`` or the year 1."""
+    return _whole_units(time - (timestamp(datetime.min) if origin is None else origin), width)
 
 
-def start_of_slot(time: str, width: timedelta) -> str:
-    return f"({_FIRST_INSTANT} + {interval(width)} * {slot_of(time, width)})"
+def round_down(time: Column, width: timedelta) -> Column:
+    """The start of a time's second, minute or hour. ``date_trunc`` would pass through the session's time zone."""
+    return timestamp(datetime.min) + slot_of(time, width) * width
 
 
-def millis_between(start: str, end: str) -> str:
+def millis_between(start: Column, end: Column) -> Column:
     """Whole milliseconds from ``start`` to ``end``, rounded down."""
-    return f"floor(cast(({end} - {start}) div INTERVAL 1 MICROSECOND AS decimal(19, 0)) / 1000)::bigint"
-
-
-# The same rules for one string, used while a message's tree is walked.
-match_date = re.compile(_DATE).fullmatch
-match_datetime = re.compile(_DATETIME).fullmatch
-_ZONE = ZoneInfo(LOCAL_ZONE)
-
-
-def localize(text: str) -> str:
-    """A date-time string as local ``yyyy-MM-dd HH:mm:ss``; any other string unchanged."""
-    if text[4:5] != "-" or not (match := match_datetime(text)):
-        return text
-    try:
-        try:
-            moment = datetime.fromisoformat(text)
-        except ValueError:
-            year, month, day, hour = int(text[:4]), int(text[5:7]), int(text[8:10]), int(text[11:13])
-            midnight = f"{text[:8]}{min(day, monthrange(year, month)[1]):02d} 00{text[13:]}"
-            moment = datetime.fromisoformat(midnight) + timedelta(hours=hour)
-        if not match[1]:
-            moment = datetime.combine(moment, moment.time(), _ZONE).astimezone(UTC)
-        return moment.astimezone(_ZONE).isoformat(" ")[:19]
-    except OverflowError:
-        return text
+    micros = _whole_units(end - start, _MICROSECOND)
+    return F.call_function("div", micros - F.pmod(micros, 1000), F.lit(1000))
+
+
+def _whole_units(duration: Column, unit: timedelta) -> Column:
+    return F.call_function("div", duration, F.lit(unit))

@@ -1,62 +1,79 @@
-"""Expressions on JSON text that need no tree."""
-
-from eventweir.functions.sql import literal
-
-# Spark reads JSON leniently and limits token sizes unless told otherwise.
-_STRICT = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
-    " 'maxNumLen', '2147483647', 'maxStringLen', '2147483647', 'columnNameOfCorruptRecord', 'broken')"
-)
+"""What can be told from JSON text inside the JVM, without building its tree."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from eventweir.functions.text import ColumnOrName, digest
+
+# Spark reads JSON leniently and limits the size of tokens unless told otherwise.
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNumLen": str(2**31 - 1),
+    "maxStringLen": str(2**31 - 1),
+    "columnNameOfCorruptRecord": "broken",
+}
+_WHITE_SPACE = " \t\r\n"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_SPACE = " \t\r\n"
+_END_OF_VALUE = r"[,\]}]"
 
 
-def is_event(text: str) -> str:
+def is_event(text: ColumnOrName) -> Column:
     """Whether a message starts with a complete, strict JSON object. Never null."""
-    opens_object = f"startswith(ltrim({literal(_SPACE)}, {text}), '{{')"
-    return f"coalesce({opens_object} AND from_json({text}, 'broken string', {_STRICT})['broken'] IS NULL, false)"
+    opens_object = F.ltrim(text, F.lit(_WHITE_SPACE)).startswith("{")
+    is_sound = F.isnull(F.from_json(text, "broken string", _STRICT)["broken"])
+    return F.coalesce(opens_object & is_sound, F.lit(False))
 
 
-def top_level_keys(event: str) -> str:
+def top_level_keys(event: ColumnOrName) -> Column:
     """The distinct top-level keys of a message for which ``is_event`` holds."""
-    return f"array_distinct(map_keys(from_json({event}, 'map<string, string>', {_STRICT})))"
+    return F.array_distinct(F.map_keys(F.from_json(event, "map<string, string>", _STRICT)))
 
 
-def rejection_reason(text: str) -> str:
+def rejection_reason(text: ColumnOrName) -> Column:
     """Why a message is no event: ``empty``, ``not_object`` (some other JSON value) or ``malformed``."""
-    # The reader ignores what follows an object, so the text is tried in two places: only one whole value
+    is_empty = F.coalesce(F.ltrim(text, F.lit(_WHITE_SPACE)), F.lit("")) == ""
+    # The reader ignores what follows an object, so the text is tried in two places. Only one whole value
     # is valid both as the only element of an array and as the only value of an object.
-    as_element = is_event(f"""concat('{{"v":[', {text}, ']}}')""")
-    as_member = is_event(f"""concat('{{"v":', {text}, '}}')""")
-    return (
-        f"CASE WHEN coalesce(ltrim({literal(_SPACE)}, {text}), '') = '' THEN 'empty'"
-        f" WHEN {as_element} AND {as_member} THEN 'not_object' ELSE 'malformed' END"
-    )
+    as_element = is_event(F.concat(F.lit('{"v":['), text, F.lit("]}")))
+    as_member = is_event(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(is_empty, "empty").when(as_element & as_member, "not_object").otherwise("malformed")
 
 
-def count_tokens(compact_json: str, token: str) -> str:
-    """How often a pattern occurs in compact JSON once every string, key or value, is written as ``s``."""
-    return f"bigint(regexp_count(regexp_replace({compact_json}, {literal(_STRING)}, 's'), {literal(token)}))"
+def count_leaves(pruned_json: ColumnOrName) -> Column:
+    """The number of strings, numbers and booleans in compact JSON without nulls."""
+    next_leaf = rf"\G(?:[\[\]{{}},]|{_STRING}:)*+(?:{_STRING}|[^,\]}}]++)"
+    return F.regexp_count(pruned_json, F.lit(next_leaf)).cast("bigint")
 
 
-def count_leaves(pruned_json: str) -> str:
-    """The number of strings, numbers and booleans in compact JSON without nulls."""
-    return count_tokens(pruned_json, r"[se0-9][,\]}]")
+def count_nulls(json: ColumnOrName) -> Column:
+    """The number of nulls at any depth."""
+    return _count_outside_strings(json, "null")
+
+
+def count_containers(json: ColumnOrName) -> Column:
+    """The number of arrays and objects at any depth."""
+    return _count_outside_strings(json, r"[\[{]")
+
+
+def _count_outside_strings(json: ColumnOrName, pattern: str) -> Column:
+    return F.regexp_count(F.regexp_replace(json, _STRING, ""), F.lit(pattern)).cast("bigint")
 
 
-def content_digest(event_json: str) -> str:
+def content_digest(event_json: Column) -> Column:
     """A digest that is equal for events that are equal as JSON values, where ``1`` equals ``1.0``."""
-    needless = rf"({_STRING})|-(?=0\.0[,\]}}])|\.0(?=[,\]}}])"
-    by_value = _replace_if(event_json, r"\.0[,\]}]", needless, "$1")
-    return f"unhex(sha2({by_value}, 256))"
+    zero_fraction = rf"\.0(?={_END_OF_VALUE})"
+    needless = rf"({_STRING})|-(?=0{zero_fraction})|{zero_fraction}"
+    return digest(_replace_if(event_json, zero_fraction, needless, "$1"))
 
 
-def quote_fractions(event_json: str) -> str:
+def quote_fractions(event_json: Column) -> Column:
     """Put fractions in quotes where ``from_json`` would spell one anew, as ``1.0E10``, for a string column."""
+    tiny_long_or_large = r"\.(?:000|[0-9]{9}|(?<=[0-9]{8}\.))"
     next_fraction = rf'\G((?:{_STRING}|[^"0-9-]++|-?[0-9]++(?!\.))*+)(-?[0-9]++\.[0-9]++)'
-    return _replace_if(event_json, r"\.(?:000|[0-9]{9}|(?<=[0-9]{8}\.))", next_fraction, '$1"$2"')
+    return _replace_if(event_json, tiny_long_or_large, next_fraction, '$1"$2"')
 
 
-def _replace_if(text: str, hint: str, pattern: str, replacement: str) -> str:
+def _replace_if(text: Column, hint: str, pattern: str, replacement: str) -> Column:
     """A replacement that has to step over strings is slow, so it is made only where a quick search finds a hint."""
-    return f"if({text} RLIKE {literal(hint)}, regexp_replace({text}, {literal(pattern)}, {literal(replacement)}), {text})"
+    return F.when(text.rlike(hint), F.regexp_replace(text, pattern, replacement)).otherwise(text)

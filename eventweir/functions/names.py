@@ -1,62 +1,69 @@
 """Turn the keys that producers send into column names, and sources and types into table names."""
 
 import re
+from functools import reduce
+from operator import and_
 from string import ascii_lowercase, ascii_uppercase
 
-from eventweir.functions.sql import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from eventweir.functions.text import ColumnOrName
 
 FALLBACK_TABLE = "fallback_table"
 MISSING_SOURCE = "without_source"
 
 # Where a key breaks into words, and what a column name may not hold.
-_WORD_BREAK = r"(?<=[A-Z])(?=[A-Z][a-z])|(?<=[a-z0-9])(?=[A-Z])|[- \t\n\x0b\f\r]"
-_ILLEGAL = "^[0-9]|[^A-Za-z0-9_]"
+WORD_BREAK = r"(?<=[A-Z])(?=[A-Z][a-z])|(?<=[a-z0-9])(?=[A-Z])|[- \t\n\x0b\f\r]"
+ILLEGAL_IN_COLUMN = "^[0-9]|[^A-Za-z0-9_]"
 
 
-def snake_name(key: str) -> str:
+def snake_name(key: Column) -> Column:
     """``userID`` gives ``user_id``. Only ASCII letters change case; a key starting with ``_`` is kept."""
-    lowered = f"translate(regexp_replace({key}, {literal(_WORD_BREAK)}, '_'), '{ascii_uppercase}', '{ascii_lowercase}')"
-    return f"if(startswith({key}, '_'), {key}, {lowered})"
+    words = F.translate(F.regexp_replace(key, WORD_BREAK, "_"), ascii_uppercase, ascii_lowercase)
+    return F.when(key.startswith("_"), key).otherwise(words)
 
 
-def pascal_name(snake: str) -> str:
+def pascal_name(snake: Column) -> Column:
     """``user_id`` gives ``UserId``; a name starting with ``_`` is kept."""
-    word = f"translate(left(word, 1), '{ascii_lowercase}', '{ascii_uppercase}') || substr(word, 2)"
-    return f"if(startswith({snake}, '_'), {snake}, array_join(transform(split({snake}, '_'), word -> {word}), ''))"
+
+    def capitalized(word: Column) -> Column:
+        initial = F.translate(F.substring(word, 1, 1), ascii_lowercase, ascii_uppercase)
+        return F.concat(initial, F.substr(word, F.lit(2)))
+
+    words = F.array_join(F.transform(F.split(snake, "_"), capitalized), "")
+    return F.when(snake.startswith("_"), snake).otherwise(words)
 
 
-def legal_name(name: str) -> str:
+def legal_name(name: Column) -> Column:
     """A leading digit and each character outside ``A-Za-z0-9_`` become ``_``, and so does an empty name."""
-    return f"if({name} = '', '_', regexp_replace({name}, {literal(_ILLEGAL)}, '_'))"
+    return F.when(name == "", "_").otherwise(F.regexp_replace(name, ILLEGAL_IN_COLUMN, "_"))
 
 
-def table_name(source: str, event_type: str, fallback_table: str = FALLBACK_TABLE) -> str:
+def table_name(source: ColumnOrName, event_type: ColumnOrName, fallback_table: str = FALLBACK_TABLE) -> Column:
     """``<source>_<type>`` in lower case, or the fallback table for an event without a usable type."""
-    source_part, type_part = (
-        f"lower(regexp_replace(coalesce({text}, {literal(missing)}), '[^A-Za-z0-9_]+', '_'))"
-        for text, missing in ((source, MISSING_SOURCE), (event_type, fallback_table))
-    )
-    fallback = literal(fallback_table)
-    return f"coalesce({source_part} || '_' || nullif({type_part}, {fallback}), {fallback})"
 
+    def part(text: ColumnOrName) -> Column:
+        return F.lower(F.regexp_replace(text, "[^A-Za-z0-9_]+", "_"))
 
-def table_address(project: str, dataset: str, table: str) -> str:
-    """``project:dataset.table``, or ``dataset.table`` where the project is null."""
-    return f"concat(coalesce({project} || ':', ''), {dataset}, '.', {table})"
+    fallback = F.lit(fallback_table)
+    source_part = F.coalesce(part(source), F.lit(MISSING_SOURCE))
+    return F.coalesce(F.concat(source_part, F.lit("_"), F.nullif(part(event_type), fallback)), fallback)
 
 
-class _CleanNames(dict):
-    """Snake case, Pascal case and legal name in one go, remembered, for the keys of trees that are being walked."""
+def may_route_to(payload: Column, table: str) -> Column:
+    """A cheap test on raw text that every message of an event table passes, and most others don't.
 
-    def __missing__(self, key: str) -> str:
-        name = key
-        if not name.startswith("_"):
-            name = re.sub(_WORD_BREAK, "_", name).encode().lower().decode()
-        if not name.startswith("_"):
-            name = "".join(word.encode().capitalize().decode() for word in name.split("_"))
-        if len(self) >= 100_000:
-            self.clear()
-        return self.setdefault(key, re.sub(_ILLEGAL, "_", name) or "_")
+    The words of the table's name must be in the text, unless it hides letters in escapes. Only a source or
+    type that is an object can bring in words that were never sent, and it leaves a stray ``_`` in the name.
+    """
+    words = set(re.findall("[a-z]+", table.removeprefix(MISSING_SOURCE)))
+    if not words or "" in table.split("_"):
+        return F.lit(True)
+    has_words = reduce(and_, (payload.rlike(f"(?i){word}") for word in sorted(words, key=len, reverse=True)))
+    return has_words | payload.contains(r"\u00")
 
 
-CLEAN_NAMES = _CleanNames()
+def table_address(project: ColumnOrName, dataset: ColumnOrName, table: ColumnOrName) -> Column:
+    """``project:dataset.table``, or ``dataset.table`` where the project is null."""
+    return F.concat_ws(":", project, F.concat(dataset, F.lit("."), table))

@@ -1,67 +1,85 @@
 """Type the fields of an event, and decide whether a field fits a column.
 
-An event's shape is its set of fields, each with a path (names joined by dots), a type and a mode.
+A field, and likewise a column, is a struct of ``field_path`` (names joined by dots), ``field_type`` and
+``field_mode``. An event's shape is the set of its fields.
 """
 
-from eventweir.functions.trees import ENTRY_BREAK, PART_BREAK
+from collections.abc import Callable
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from eventweir.functions.text import ColumnOrName
+from eventweir.functions.trees import ENTRY_BREAK, IN_ARRAY, PART_BREAK
+
+# The top-level column in which the job records when it handled a row.
 STAMP = "ProcessingTime"
-STAMP_FIELD = f"named_struct('field_path', '{STAMP}', 'field_type', 'DATETIME', 'field_mode', 'NULLABLE')"
+FIELD = ("field_path", "field_type", "field_mode")
+
+FitRule = Callable[[Column, Column], Column]
+
+
+def field_of(path: Column, field_type: Column, mode: Column) -> Column:
+    """A field from its three parts."""
+    return F.struct(*(part.alias(name) for part, name in zip((path, field_type, mode), FIELD, strict=True)))
+
+
+def stamp_field() -> Column:
+    """The field that the job adds to every event."""
+    return field_of(F.lit(STAMP), F.lit("DATETIME"), F.lit("NULLABLE"))
+
+
+def typed_fields(outline: ColumnOrName) -> Column:
+    """The distinct fields of an event's outline, sorted by path. Integers are INTEGER only under an ``...Id``."""
+
+    def field(entry: Column) -> Column:
+        path, field_type = (F.split_part(entry, F.lit(PART_BREAK), F.lit(place)) for place in (1, 2))
+        return field_of(path, field_type, F.when(entry.endswith(IN_ARRAY), "REPEATED").otherwise("NULLABLE"))
+
+    typed = F.regexp_replace(outline, f"{PART_BREAK}INTEGER(?<!Id{PART_BREAK}INTEGER)", f"{PART_BREAK}NUMERIC")
+    return F.transform(F.array_except(F.split(typed, ENTRY_BREAK), F.array(F.lit(""))), field)
 
 
-def shape_of(outline: str) -> str:
-    """A struct of ``fields``, ``flaw`` and ``flaw_path`` for an outline made by ``trees.outline``.
+def first_flaw(fields: ColumnOrName) -> Column:
+    """Why no table can hold an event with these ``typed_fields``, as ``reason`` and ``field_path``; else null.
 
-    An event that no table can hold has null fields, and a flaw: ``nested_array``, ``number_range`` or
-    ``mixed_types``, the first that applies, with the least path at which it does.
+    The reason is the first that applies anywhere: ``nested_array``, ``number_range`` (1e29 or more in size)
+    or ``mixed_types`` (values at one path differ in type or mode). The path is the least at which it does.
     """
-    value_type = """
-        CASE {} WHEN 'integer' THEN if(endswith(seen.path, 'Id'), 'INTEGER', 'NUMERIC')
-                  WHEN 'number' THEN 'NUMERIC' WHEN 'boolean' THEN 'BOOLEAN' WHEN 'object' THEN 'RECORD'
-                  WHEN 'string' THEN 'STRING' WHEN 'date' THEN 'DATE' WHEN 'datetime' THEN 'DATETIME'
-                  WHEN 'array' THEN 'nested_array' WHEN 'huge' THEN 'number_range' ELSE 'mixed_types' END"""
-    common_type = """
-        CASE WHEN size(types) = 1 THEN types[0]
-             WHEN array_contains(types, 'nested_array') THEN 'nested_array'
-             WHEN array_contains(types, 'number_range') THEN 'number_range'
-             WHEN forall(types, type -> type IN ('STRING', 'DATE', 'DATETIME')) THEN 'STRING'
-             ELSE 'mixed_types' END"""
-    element_types = f"array_distinct(transform(split(substr(seen.kinds, 2), ','), kind -> {value_type.format('kind')}))"
-    entry = f"(substring_index(entry, '{PART_BREAK}', 1) AS path, substring_index(entry, '{PART_BREAK}', -1) AS kinds)"
-    field = f"""if(startswith(seen.kinds, '['),
-        (seen.path AS field_path, {_let("types", element_types, common_type)} AS field_type, 'REPEATED' AS field_mode),
-        (seen.path AS field_path, {value_type.format("seen.kinds")} AS field_type, 'NULLABLE' AS field_mode))"""
-    sightings = f"transform(transform(array_remove(split({outline}, '{ENTRY_BREAK}'), ''), entry -> {entry}), seen -> {field})"
-
-    # Entries come sorted by path, so fields that agree or disagree about one path are neighbours.
-    found = _let("sighted", sightings, "filter(sighted, (field, i) -> NOT field <=> get(sighted, i + 1))")
-    flaws = """transform(found, (field, i) -> CASE
-        WHEN field.field_type = 'nested_array' THEN (1 AS rank, 'nested_array' AS flaw, field.field_path AS path)
-        WHEN field.field_type = 'number_range' THEN (2 AS rank, 'number_range' AS flaw, field.field_path AS path)
-        WHEN field.field_type = 'mixed_types' OR field.field_path = get(found, i + 1).field_path
-            THEN (3 AS rank, 'mixed_types' AS flaw, field.field_path AS path) END)"""
-    shape = "named_struct('fields', if(worst IS NULL, found, NULL), 'flaw', worst.flaw, 'flaw_path', worst.path)"
-    return _let("found", found, _let("worst", f"array_min({flaws})", shape))
-
-
-def _let(name: str, value: str, body: str) -> str:
-    """Evaluate ``value`` once and call it ``name`` in ``body``."""
-    return f"transform(array({value}), {name} -> {body})[0]"
-
-
-def value_fits(column: str) -> str:
-    """Whether a row's ``field_type`` and ``field_mode`` can be stored in the column that a struct describes."""
-    return f"""(field_mode = {column}.field_mode AND (
-        field_type = {column}.field_type
-        OR (field_type = 'INTEGER' AND {column}.field_type = 'NUMERIC')
-        OR (field_type != 'RECORD' AND {column}.field_type = 'STRING')))"""
-
-
-def same_type(column: str) -> str:
+
+    def flaw(reason: str, applies: Callable[..., Column]) -> Column:
+        flawed = F.filter(fields, applies)
+        return F.get(F.transform(flawed, lambda f: F.struct(F.lit(reason), f["field_path"])), 0)
+
+    return F.coalesce(
+        flaw("nested_array", lambda f: f["field_type"] == "ARRAY"),
+        flaw("number_range", lambda f: f["field_type"] == "HUGE"),
+        flaw("mixed_types", lambda f, place: f["field_path"] == F.get(fields, place + 1)["field_path"]),
+    ).cast("struct<reason: string, field_path: string>")
+
+
+def value_fits(field: Column, column: Column) -> Column:
+    """Whether a field's values can be stored in a column: as they are, as NUMERIC, or as text."""
+    sent, held = field["field_type"], column["field_type"]
+    widens = ((sent == "INTEGER") & (held == "NUMERIC")) | ((sent != "RECORD") & (held == "STRING"))
+    return (field["field_mode"] == column["field_mode"]) & ((sent == held) | widens)
+
+
+def same_type(field: Column, column: Column) -> Column:
     """The stricter rule for declared schemas: type and mode must both be the column's."""
-    return f"(field_mode = {column}.field_mode AND field_type = {column}.field_type)"
+    return (field["field_mode"] == column["field_mode"]) & (field["field_type"] == column["field_type"])
 
 
-def parent_path(path: str) -> str:
+def parent_path(path: ColumnOrName) -> Column:
     """The path of the record that holds a field; empty at the top level."""
-    return f"regexp_replace({path}, '[.]?[^.]*$', '')"
+    return F.regexp_extract(path, r"(?s)\A(.*)\.", 1)
+
+
+def without_positions(leaf_path: ColumnOrName) -> Column:
+    """``Data.Lines[0].Total`` gives the field path ``Data.Lines.Total``."""
+    return F.regexp_replace(leaf_path, r"\[[0-9]+\]", "")
+
+
+def has_case_twins(names: ColumnOrName) -> Column:
+    """Whether two strings of an array are equal when case is ignored."""
+    return F.size(F.array_distinct(F.transform(names, lambda name: F.lower(name)))) < F.size(names)

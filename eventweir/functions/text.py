@@ -1,0 +1,24 @@
+"""Helpers on text that the other rules share."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+ColumnOrName = Column | str
+
+
+def matches(text: ColumnOrName, pattern: str) -> Column:
+    """Whether the whole text matches. Unlike ``$``, the anchor used here refuses a trailing line feed."""
+    return F.rlike(text, F.lit(rf"\A(?:{pattern})\z"))
+
+
+def digest(text: ColumnOrName) -> Column:
+    """Sixteen bytes that stand for a text of any length in shuffles and joins.
+
+    They are cut from SHA-256; among a trillion texts, the chance of any collision is about 1e-15.
+    """
+    return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
+
+
+def quoted(name: str) -> str:
+    """A column or field name in the form that Spark takes literally, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"

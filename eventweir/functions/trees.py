@@ -1,42 +1,64 @@
-"""Decode one JSON message and walk its tree, inside a task.
+"""Decode one JSON message and walk its tree. This is the only Python that runs per message.
 
-Spark's own JSON types cannot do this step: structs need a schema up front, and VARIANT forgets the order
-of keys, which decides collisions, and whether a number was written as an integer, which decides types.
+Spark's own JSON types cannot take this step. Structs need a schema up front, and VARIANT forgets the order
+of keys, which decides collisions, and rounds numbers of more than 38 digits. The walk only rewrites a message
+and says what it holds; everything that relates messages to each other or to tables is left to Spark.
 """
 
 import json
 import re
 import sys
-from collections.abc import Callable, Iterator
+from calendar import monthrange
+from collections.abc import Callable
+from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from typing import Any
+from zoneinfo import ZoneInfo
 
-from eventweir.functions.dates import match_date, match_datetime
+from eventweir.functions.dates import DATE_PATTERN, DATETIME_PATTERN, LOCAL_ZONE
+from eventweir.functions.names import ILLEGAL_IN_COLUMN, WORD_BREAK
 
 Tree = dict[str, Any]
 
-MAX_DEPTH = 1000  # The limit of Spark's JSON reader too.
-ENTRY_BREAK, PART_BREAK = "\x1e", "\x1f"
-
-_KINDS = {type(None): "null", bool: "boolean", int: "integer", float: "number", str: "string", list: "array", dict: "object"}
+# Spark's JSON reader stops at this depth too.
+MAX_DEPTH = 1000
+
+# An outline's entries are "<path> PART_BREAK <kind> PART_BREAK <IN_ARRAY or nothing>".
+ENTRY_BREAK, PART_BREAK, IN_ARRAY = "\x1e", "\x1f", "*"
+
+JSON_KINDS = {
+    type(None): "null",
+    bool: "boolean",
+    int: "integer",
+    float: "number",
+    str: "string",
+    list: "array",
+    dict: "object",
+}
+CONTAINERS = frozenset((dict, list))
+
+_ZONE = ZoneInfo(LOCAL_ZONE)
+_is_date = re.compile(DATE_PATTERN).fullmatch
+_is_datetime = re.compile(DATETIME_PATTERN).fullmatch
 _ESCAPE = re.compile(r"\\u[dD][89abAB]..\\u[dD][c-fC-F]..|(\\u[dD][89a-fA-F][0-9a-fA-F]{2})|\\.")
-_NEGATIVE_EXPONENT = re.compile(r"e-[0-9]{2,3}[,\]}]")
-_STRING_OR_EXPONENT = re.compile(r'"(?:[^"\\]|\\.)*+"|([0-9.]++e[+-][0-9]+|Infinity)|[0-9.]+')
+_EXPONENT = re.compile(r"e[+-][0-9]{2,3}[,\]}]")
+_STRING_OR_NUMBER = re.compile(r'"(?:[^"\\]|\\.)*+"|([0-9.]++e[+-][0-9]+|Infinity)|[0-9.]+')
 _ENCODER = json.JSONEncoder(ensure_ascii=False, check_circular=False, separators=(",", ":"), sort_keys=True)
 
 
-def decoder() -> Callable[[str | None], Tree | None]:
+def decoder() -> Callable[[str], Tree | None]:
     """A function giving the strict JSON object that a text starts with, or None."""
     sys.set_int_max_str_digits(0)
     sys.setrecursionlimit(max(sys.getrecursionlimit(), 5 * MAX_DEPTH))
     # ``int`` refuses NaN and Infinity, which strict JSON doesn't have.
     raw_decode = json.JSONDecoder(object_pairs_hook=_last_members, parse_constant=int).raw_decode
 
-    def decode(text: str | None) -> Tree | None:
-        text = (text or "").lstrip(" \t\r\n")
+    def decode(text: str) -> Tree | None:
+        text = text.lstrip(" \t\r\n")
         if not text.startswith("{"):
             return None
-        if "\\u" in text:  # Half a surrogate pair cannot be written as UTF-8.
+        if "\\u" in text:
+            # Half a surrogate pair cannot be written as UTF-8.
             text = _ESCAPE.sub(lambda escape: "\\ufffd" if escape[1] else escape[0], text)
         try:
             tree = raw_decode(text)[0]
@@ -55,80 +77,131 @@ def _last_members(pairs: list[tuple[str, Any]]) -> Tree:
     return {key: members[key] for key in reversed(dict(reversed(pairs)))}
 
 
-def prune(value: Any, rename: Callable[[str], str] = str, convert: Callable[[str], str] = str) -> Any:
-    """A value without nulls and empty containers, None if nothing is left, with keys and strings mapped."""
+class _CleanNames(dict):
+    """The steps of ``functions.names`` for one key. Keys repeat, so the answers are remembered."""
+
+    CAPACITY = 100_000
+
+    def __missing__(self, key: str) -> str:
+        name = key
+        if not name.startswith("_"):
+            name = re.sub(WORD_BREAK, "_", name).encode().lower().decode()
+        if not name.startswith("_"):
+            name = "".join(word.encode().capitalize().decode() for word in name.split("_"))
+        if len(self) >= self.CAPACITY:
+            self.clear()
+        return self.setdefault(key, re.sub(ILLEGAL_IN_COLUMN, "_", name) or "_")
+
+
+CLEAN_NAMES = _CleanNames()
+
+
+def localize(text: str) -> str:
+    """A date-time string as local ``yyyy-MM-dd HH:mm:ss``, as in ``dates.parse_datetime``; others unchanged."""
+    if not _is_datetime(text):
+        return text
+    try:
+        moment = _read_datetime(text)
+        if moment.tzinfo is None:
+            moment = datetime.combine(moment, moment.time(), _ZONE).astimezone(UTC)
+        return moment.astimezone(_ZONE).isoformat(" ")[:19]
+    except OverflowError:
+        return text
+
+
+def _read_datetime(text: str) -> datetime:
+    try:
+        return datetime.fromisoformat(text)
+    except ValueError:
+        year, month, day, hour = int(text[:4]), int(text[5:7]), int(text[8:10]), int(text[11:13])
+        day = min(day, monthrange(year, month)[1])
+        return datetime.fromisoformat(f"{text[:8]}{day:02d} 00{text[13:]}") + timedelta(hours=hour)
+
+
+def prune(value: Any, normalize: bool = False) -> Any:
+    """A value without nulls and empty containers, or None if nothing is left.
+
+    With ``normalize``, keys become clean and date-times local. Of keys that get one name, the last wins.
+    """
     kind = type(value)
     if kind is str:
-        return convert(value)
+        return localize(value) if normalize and ":" in value else value
     if kind is dict:
-        return {rename(k): kept for k, v in value.items() if (kept := prune(v, rename, convert)) is not None} or None
+        members = {}
+        for key, member in value.items():
+            if (kept := prune(member, normalize)) is not None:
+                members[CLEAN_NAMES[key] if normalize else key] = kept
+        return members or None
     if kind is list:
-        return [kept for item in value if (kept := prune(item, rename, convert)) is not None] or None
+        return [kept for item in value if (kept := prune(item, normalize)) is not None] or None
     return value
 
 
 def dump(value: Any) -> str:
-    """Compact JSON with sorted keys and numbers without exponents, so equal trees give equal text."""
-    if type(value) is float:
-        return _plain(repr(value))
+    """Compact JSON with sorted keys and numbers without exponents, so that equal trees give equal text."""
     text = _ENCODER.encode(value)
-    if "e+" in text or "Infinity" in text or _NEGATIVE_EXPONENT.search(text):
-        return _STRING_OR_EXPONENT.sub(lambda token: _plain(token[1]) if token[1] else token[0], text)
+    if type(value) is float or "Infinity" in text or _EXPONENT.search(text):
+        return _STRING_OR_NUMBER.sub(lambda token: _without_exponent(token[1]) if token[1] else token[0], text)
     return text
 
 
-def _plain(number: str) -> str:
-    digits = format(Decimal(re.sub("inf|Infinity", "1e309", number)), "f") if "e" in number or "n" in number else number
+def _without_exponent(number: str) -> str:
+    digits = format(Decimal(number.replace("Infinity", "1e309")), "f")
     return digits if "." in digits else digits + ".0"
 
 
 def describe(value: Any) -> tuple[str, str]:
     """A value's JSON kind, with integers told from other numbers, and its text: a string itself, else JSON."""
     kind = type(value)
-    return _KINDS[kind], value if kind is str else str(value) if kind is int else dump(value)
+    return JSON_KINDS[kind], str(value) if kind is str or kind is int else dump(value)
 
 
-def depth(value: Any) -> int:
-    if type(value) not in (dict, list):
-        return 0
-    return 1 + max([depth(child) for child in (value.values() if type(value) is dict else value)], default=0)
+def depth(container: Tree | list) -> int:
+    """The greatest nesting of objects and arrays; 1 for a flat one."""
+    children = container.values() if type(container) is dict else container
+    return 1 + max([depth(child) for child in children if type(child) in CONTAINERS], default=0)
 
 
-def walk(value: Any, path: str = "", key: str = "") -> Iterator[tuple[str, str, Any]]:
-    """Every value inside a container, with its path (``Data.Lines[0].Total``) and its nearest key."""
-    if type(value) is dict:
-        children = [(f"{path}.{name}" if path else name, name, member) for name, member in value.items()]
-    else:
-        children = [(f"{path}[{position}]", key, item) for position, item in enumerate(value)]
-    for child in children:
-        yield child
-        if type(child[2]) in (dict, list):
-            yield from walk(child[2], child[0], child[1])
+def nodes(tree: Tree) -> list[tuple[str, str, Any]]:
+    """Every value at any depth, with its path (``Data.Lines[0].Total``) and its nearest key."""
+    found = [(key, key, value) for key, value in tree.items()]
+    for path, key, value in found:
+        if type(value) is dict:
+            found += [(f"{path}.{name}", name, member) for name, member in value.items()]
+        elif type(value) is list:
+            found += [(f"{path}[{position}]", key, item) for position, item in enumerate(value)]
+    return found
 
 
 def outline(event: Tree) -> str:
-    """Which kinds of values a pruned event holds at which paths. ``functions.shapes`` derives types from it."""
-    entries: set[str] = set()
-    pending = [("", event)]
-    for prefix, members in pending:
+    """Which kinds of values a pruned event holds at which paths, sorted. ``functions.shapes`` reads this."""
+    entries = set()
+    objects = [("", event)]
+    for prefix, members in objects:
         for name, value in members.items():
             if type(value) is list:
-                kinds = "[" + ",".join(sorted(set(map(_storage_kind, value))))
-                pending += [(f"{prefix}{name}.", item) for item in value if type(item) is dict]
+                entries.update(f"{prefix}{name}{PART_BREAK}{kind}{PART_BREAK}{IN_ARRAY}" for kind in _kinds(value))
+                objects += [(f"{prefix}{name}.", item) for item in value if type(item) is dict]
             else:
-                kinds = _storage_kind(value)
-                if kinds == "object":
-                    pending.append((f"{prefix}{name}.", value))
-            entries.add(f"{prefix}{name}{PART_BREAK}{kinds}")
+                entries.add(f"{prefix}{name}{PART_BREAK}{_kind(value)}{PART_BREAK}")
+                if type(value) is dict:
+                    objects.append((f"{prefix}{name}.", value))
     return ENTRY_BREAK.join(sorted(entries))
 
 
-def _storage_kind(value: Any) -> str:
+def _kinds(array: list) -> set[str]:
+    kinds = set(map(_kind, array))
+    return {"STRING"} if len(kinds) > 1 and kinds <= {"STRING", "DATE", "DATETIME"} else kinds
+
+
+def _kind(value: Any) -> str:
     kind = type(value)
     if kind is str:
-        return "string" if value[4:5] != "-" else "datetime" if match_datetime(value) else "date" if match_date(value) else "string"
+        if value[4:5] != "-":
+            return "STRING"
+        return "DATETIME" if _is_datetime(value) else "DATE" if _is_date(value) else "STRING"
     if kind is int:
-        return "integer" if -(2**63) <= value < 2**63 else "number" if abs(value) < 10**29 else "huge"
+        return "INTEGER" if -(2**63) <= value < 2**63 else "NUMERIC" if abs(value) < 10**29 else "HUGE"
     if kind is float:
-        return "number" if abs(value) < 1e29 else "huge"
-    return _KINDS[kind]
+        return "NUMERIC" if abs(value) < 1e29 else "HUGE"
+    return "BOOLEAN" if kind is bool else "RECORD" if kind is dict else "ARRAY"

@@ -1 +1 @@
-"""DataFrame operators that the loads, streams and reports are built from."""
+"""Steps from frames to frames. They write nothing but intermediate results, and only where given a ``Scratch``."""

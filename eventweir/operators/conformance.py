@@ -1,55 +1,75 @@
 """Compare events with the catalog, once per distinct shape rather than once per event.
 
 The catalog is a frame of ``table_name``, ``field_path``, ``field_type`` and ``field_mode``. No join here
-carries a broadcast hint: Spark broadcasts the catalog or the shapes while they are small, and shuffles,
-splitting skewed keys, when they are not.
+carries a broadcast hint: Spark broadcasts the catalog or the shapes while their size allows it, and otherwise
+shuffles and splits the skewed keys.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventweir.functions.shapes import STAMP, STAMP_FIELD, shape_of, value_fits
-from eventweir.warehouse.folders import Scratch
+from eventweir.functions.shapes import (
+    FIELD,
+    STAMP,
+    FitRule,
+    first_flaw,
+    has_case_twins,
+    stamp_field,
+    typed_fields,
+    value_fits,
+)
+from eventweir.functions.text import digest
+from eventweir.warehouse.scratch import Scratch
 
-FitRule = Callable[[str], str]
 
-FIELD = "struct(field_path, field_type, field_mode)"
-SHAPE_ID = "unhex(md5(concat(length(table_name), ':', table_name, outline))) AS shape_id"
+def with_fields(outlines: DataFrame) -> DataFrame:
+    """Replace ``outline`` by ``flaw``, which says why no table can hold the event, or else by its ``fields``."""
+    # Behind a generator, the typing is done once however many later filters and columns use it.
+    typed = outlines.withColumn("fields", F.explode(F.array(typed_fields("outline")))).drop("outline")
+    checked = typed.withColumn("flaw", F.explode(F.array(first_flaw("fields"))))
+    return checked.withColumn("fields", F.when(F.isnull("flaw"), F.col("fields")))
 
 
-def with_fields(outlines: DataFrame) -> DataFrame:
-    """Replace ``outline`` by ``fields``, ``flaw`` and ``flaw_path``."""
-    # A generator keeps later filters from being pushed into, and so repeating, the typing.
-    return outlines.selectExpr("*", f"inline_outer(array({shape_of('outline')}))").drop("outline")
+def with_shape_id(rows: DataFrame) -> DataFrame:
+    """Add ``shape_id``, a short key for a row's ``table_name`` and ``outline``."""
+    return rows.withColumn("shape_id", digest(F.concat_ws(":", F.length("table_name"), "table_name", "outline")))
 
 
-def distinct_shapes(events: DataFrame, *aggregates: str) -> DataFrame:
-    """One row per table and outline, with ``shape_id``, its typed fields and aggregates over its events."""
-    outlines = events.groupBy("table_name", "outline").agg(*map(F.expr, ("count(*) AS n_events", *aggregates)))
-    return with_fields(outlines.selectExpr("*", SHAPE_ID))
+def distinct_shapes(events: DataFrame, *aggregates: Column) -> DataFrame:
+    """One row per table and outline, with ``shape_id``, ``fields``, ``flaw``, ``n_events`` and the aggregates."""
+    outlines = events.groupBy("table_name", "outline").agg(F.count("*").alias("n_events"), *aggregates)
+    return with_fields(with_shape_id(outlines))
 
 
 def with_stamp(shapes: DataFrame) -> DataFrame:
-    """Add the field that the job sets on every row."""
-    return shapes.withColumn("fields", F.expr(f"array_append(fields, {STAMP_FIELD})"))
+    """Add to ``fields`` the one that the job sets on every row."""
+    return shapes.withColumn("fields", F.array_append("fields", stamp_field()))
 
 
 def meet_columns(fields: DataFrame, catalog: DataFrame, fits: FitRule = value_fits) -> DataFrame:
-    """Add to each field the ``column`` of its table that it meets, and a ``status``.
+    """Add to each row's ``field`` the ``column`` of its table that it meets, and a ``status``.
 
     The status is ``fits`` or ``misfit`` where the table has the field's path, ``twin`` where it has only
     paths that differ in case, of which ``column`` is the least, and else ``new``.
     """
-    spellings = catalog.groupBy("table_name", F.expr("lower(field_path) AS path_key")).agg(
-        F.expr(f"sort_array(collect_list({FIELD})) AS spellings")
+    spellings = catalog.groupBy("table_name", F.lower("field_path").alias("path_key")).agg(
+        F.sort_array(F.collect_list(F.struct(*FIELD))).alias("spellings")
+    )
+    field, column = F.col("field"), F.col("column")
+    exact = F.array_position("spellings.field_path", field["field_path"]).cast("int")
+    status = (
+        F.when(F.isnull(column), "new")
+        .when(column["field_path"] != field["field_path"], "twin")
+        .when(fits(field, column), "fits")
+        .otherwise("misfit")
+    )
+    return (
+        fields.withColumn("path_key", F.lower("field.field_path"))
+        .join(spellings, ["table_name", "path_key"], "left")
+        .withColumn("column", F.element_at("spellings", F.greatest(exact, F.lit(1))))
+        .withColumn("status", status)
+        .drop("spellings", "path_key")
     )
-    column = "get(spellings, int(greatest(array_position(spellings.field_path, field_path) - 1, 0))) AS column"
-    status = f"""CASE WHEN column IS NULL THEN 'new' WHEN column.field_path != field_path THEN 'twin'
-                      WHEN {fits("column")} THEN 'fits' ELSE 'misfit' END AS status"""
-    met = fields.selectExpr("*", "lower(field_path) AS path_key").join(spellings, ["table_name", "path_key"], "left")
-    return met.selectExpr("*", column).selectExpr("*", status).drop("spellings", "path_key")
 
 
 def check_shapes(shapes: DataFrame, catalog: DataFrame, fits: FitRule = value_fits) -> DataFrame:
@@ -59,44 +79,46 @@ def check_shapes(shapes: DataFrame, catalog: DataFrame, fits: FitRule = value_fi
     ``n_new``        paths that the table lacks; like ``n_misfit``, null for an unstorable shape
     ``is_blocked``   no added columns could make the table take it
     ``new_fields``   the columns that would have to be added, none if it is blocked
+
+    The job's own stamp has no part in the verdict, but is a column to add like any other.
     """
     carried = [name for name in shapes.columns if name != "fields"]
-    sent = f"field_path != '{STAMP}'"
-    tallies = (
-        meet_columns(shapes.selectExpr(*carried, "inline_outer(fields)"), catalog, fits)
-        .groupBy(*carried)
-        .agg(
-            F.expr(f"count_if(status IN ('new', 'twin') AND {sent}) AS n_new"),
-            F.expr(f"count_if(status = 'misfit' AND {sent}) AS n_misfit"),
-            F.expr("bool_or(status IN ('twin', 'misfit')) AS conflicts"),
-            F.expr(f"collect_list(if(status = 'new', {FIELD}, NULL)) AS unknown"),
-        )
+    met = meet_columns(shapes.withColumn("field", F.explode_outer("fields")).drop("fields"), catalog, fits)
+    status, was_sent = F.col("status"), F.col("field.field_path") != STAMP
+    tallies = met.groupBy(*carried).agg(
+        F.count_if(was_sent & status.isin("new", "twin")).alias("n_new"),
+        F.count_if(was_sent & (status == "misfit")).alias("n_misfit"),
+        F.bool_or(status.isin("twin", "misfit")).alias("has_conflict"),
+        F.collect_list(F.when(status == "new", F.col("field"))).alias("new_fields"),
     )
     tables = catalog.selectExpr("table_name", "true AS table_exists").distinct()
-    has_twins = "size(array_distinct(transform(unknown, field -> lower(field.field_path)))) < size(unknown)"
-    return (
-        tallies.join(tables, "table_name", "left")
-        .selectExpr("*", f"flaw IS NOT NULL OR conflicts OR {has_twins} AS is_blocked")
-        .selectExpr(
-            *carried,
-            """CASE WHEN flaw IS NOT NULL THEN 'unstorable' WHEN table_exists IS NULL THEN 'no_table'
-                    WHEN n_misfit > 0 THEN 'misfit' WHEN n_new > 0 THEN 'new_fields' ELSE 'accepted' END AS verdict""",
-            "if(flaw IS NULL, n_new, NULL) AS n_new",
-            "if(flaw IS NULL, n_misfit, NULL) AS n_misfit",
-            "is_blocked",
-            "if(is_blocked, array(), unknown) AS new_fields",
-        )
+
+    is_storable = F.isnull("flaw")
+    is_blocked = ~is_storable | F.col("has_conflict") | has_case_twins("new_fields.field_path")
+    verdict = (
+        F.when(~is_storable, "unstorable")
+        .when(F.isnull("table_exists"), "no_table")
+        .when(F.col("n_misfit") > 0, "misfit")
+        .when(F.col("n_new") > 0, "new_fields")
+        .otherwise("accepted")
     )
+    findings = {
+        "verdict": verdict,
+        "n_new": F.when(is_storable, F.col("n_new")),
+        "n_misfit": F.when(is_storable, F.col("n_misfit")),
+        "is_blocked": is_blocked,
+        "new_fields": F.when(~is_blocked, F.col("new_fields")).otherwise(F.array()),
+    }
+    return tallies.join(tables, "table_name", "left").withColumns(findings).drop("has_conflict", "table_exists")
 
 
 def per_event(events: DataFrame, shapes: DataFrame, *columns: str) -> DataFrame:
-    """Hand columns of the shapes back to the events; they are null for events that have none of these shapes."""
-    keyed = events if "shape_id" in events.columns else events.selectExpr("*", SHAPE_ID)
-    return keyed.join(shapes.select("shape_id", *columns), "shape_id", "left").drop("shape_id", "outline")
+    """Hand columns of the shapes back to events that have a ``shape_id``; null for events of other shapes."""
+    return events.drop("outline").join(shapes.select("shape_id", *columns), "shape_id", "left").drop("shape_id")
 
 
-def with_verdicts(events: DataFrame, catalog: DataFrame, scratch: Scratch, among: str = "true") -> DataFrame:
-    """Add ``verdict``, ``n_new`` and ``n_misfit`` to the events that meet a condition. They are read twice."""
-    checked = check_shapes(with_stamp(distinct_shapes(events.where(among))), catalog)
+def with_verdicts(events: DataFrame, catalog: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add ``verdict``, ``n_new`` and ``n_misfit`` to stored events that have a ``shape_id``."""
     columns = ("verdict", "n_new", "n_misfit")
+    checked = check_shapes(distinct_shapes(events.where("outline IS NOT NULL")), catalog)
     return per_event(events, scratch.keep(checked.select("shape_id", *columns)), *columns)

@@ -1,19 +1,68 @@
-"""The producer's side: publish rows of an application table as event messages."""
+"""The envelope that producers put around their data: write one, and check one."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from eventweir.functions import dates
-from eventweir.functions.sql import literal
+from eventweir.operators.events import read_events
 
+# The envelope that producers should send: each member, in order, and the kind of value that it holds.
+EXPECTED_ENVELOPE = {
+    "Id": "string",
+    "Source": "string",
+    "Type": "string",
+    "SchemaVersion": "integer",
+    "DataVersion": "integer",
+    "Data": "object",
+    "CreatedAt": "datetime",
+}
 
-def to_messages(rows: DataFrame, source: str, event_id: str, event_type: str, created_at: str, data: str) -> DataFrame:
-    """One JSON envelope per row, from SQL expressions for its id, its type, its UTC time and a struct of its data.
+
+def to_messages(
+    rows: DataFrame, source: str, event_id: Column, event_type: Column, created_at: Column, data: Column
+) -> DataFrame:
+    """Publish each row of an application table as a message, given its id, type, UTC time and a struct of data.
 
     Messages count in the order of their ids, then of their text, and are stamped with the job's clock.
     """
-    instant = f"replace({dates.to_text(created_at)}, ' ', 'T') || 'Z'"
-    envelope = f"named_struct('id', string({event_id}), 'source', {literal(source)}, 'type', {event_type}, 'created_at', {instant}, 'data', {data})"
-    published = rows.selectExpr(f"{event_id} AS id", f"to_json({envelope}, map('ignoreNullFields', 'false')) AS payload", f"{created_at} AS created")
-    return published.selectExpr(
-        "struct(id, xxhash64(payload) AS tie) AS seq", "payload", f"coalesce(created, {dates.NOW}) AS event_time", f"{dates.NOW} AS arrived_at"
+    envelope = F.struct(
+        event_id.cast("string").alias("id"),
+        F.lit(source).alias("source"),
+        event_type.alias("type"),
+        F.concat(F.replace(dates.as_text(created_at), F.lit(" "), F.lit("T")), F.lit("Z")).alias("created_at"),
+        data.alias("data"),
+    )
+    payload = F.to_json(envelope, {"ignoreNullFields": "false"})
+    published = rows.select(event_id.alias("id"), payload.alias("payload"), created_at.alias("created_at"))
+    return published.select(
+        F.struct("id", F.xxhash64("payload").alias("tie")).alias("seq"),
+        "payload",
+        F.coalesce("created_at", dates.now()).alias("event_time"),
+        dates.now().alias("arrived_at"),
     )
+
+
+def check_envelopes(messages: DataFrame) -> DataFrame:
+    """Replace each event's ``payload`` by its envelope, one typed column per member, and by what is wrong with it.
+
+    A member that is missing or holds another kind of value is null, and is listed in ``missing_fields`` or
+    ``mistyped_fields``. ``is_valid`` holds if both lists are empty.
+    """
+    events = read_events(messages, envelope=tuple(EXPECTED_ENVELOPE))
+    was_sent = {name: F.isnotnull(f"envelope.{name}") for name in EXPECTED_ENVELOPE}
+    missing = [F.when(~sent, name) for name, sent in was_sent.items()]
+    mistyped = [F.when(sent & F.isnull(name), name) for name, sent in was_sent.items()]
+    return (
+        events.withColumns({name: _typed_member(name, kind) for name, kind in EXPECTED_ENVELOPE.items()})
+        .withColumn("missing_fields", F.array_compact(F.array(missing)))
+        .withColumn("mistyped_fields", F.array_compact(F.array(mistyped)))
+        .withColumn("is_valid", F.size("missing_fields") + F.size("mistyped_fields") == 0)
+        .drop("envelope", "old_stamp")
+    )
+
+
+def _typed_member(name: str, expected_kind: str) -> Column:
+    kind, text = F.col(f"envelope.{name}.kind"), F.col(f"envelope.{name}.text")
+    if expected_kind == "datetime":
+        return F.when(dates.is_datetime(text), text.try_cast("timestamp_ntz"))
+    return F.when(kind == expected_kind, text.try_cast("bigint") if expected_kind == "integer" else text)

@@ -1,51 +1,50 @@
 """Messages become events: normalized, with their envelope lifted out and their table chosen.
 
-Columns that the operators agree on:
+Columns that sources and operators agree on:
 
 ``seq``          any orderable value, unique per message, giving the order in which messages count
+``payload``      the message's text
 ``event_time``   the broker's time, UTC
 ``arrived_at``   when the job got the message, UTC; it gives the processing stamp and the day of ingestion
 ``event_json``   the event as compact JSON with sorted keys, without a top-level ProcessingTime
 ``outline``      the paths and kinds of its values; events with equal outlines have equal schemas
-``envelope``     top-level members, each a struct of ``kind`` and ``text``, null where missing
+``envelope``     some of its top-level members, each a struct of ``kind`` and ``text``, null where missing
 ``table_name``   its destination
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from eventweir.functions import names
 from eventweir.functions.json_text import content_digest
-from eventweir.functions.names import CLEAN_NAMES, FALLBACK_TABLE, table_name
 from eventweir.functions.shapes import STAMP
-from eventweir.functions.sql import literal
-from eventweir.functions.trees import Tree, depth, describe, dump, outline, walk
-from eventweir.operators.parsing import Fact, Form, normalized, parse, pruned
+from eventweir.functions.trees import CLEAN_NAMES, CONTAINERS, Tree, depth, describe, dump, nodes, outline, prune
+from eventweir.operators.parsing import rows_of_message
+from eventweir.operators.partitioning import spread
 
-ENVELOPE = ("Id", "Source", "Type", "CreatedAt")
+ROUTING = ("Source", "Type")
+ENVELOPE = ("Id", *ROUTING, "CreatedAt")
 NO_ID = "NoId"
-DEDUP_KEY = f"coalesce(envelope.Id.text, '{NO_ID}') AS dedup_key"
-DIGEST = f"{content_digest('event_json')} AS digest"
 
 _MEMBER = "struct<kind: string, text: string>"
 
 
-def _take_stamp(event: Tree) -> tuple[str, str] | None:
-    return describe(event.pop(STAMP)) if STAMP in event else None
+class Fact(NamedTuple):
+    """A column that is computed from each event's tree."""
 
-
-def _envelope_only(members: Sequence[str]) -> Form:
-    """``normalized`` for callers that look at nothing else."""
-    wanted = {*members, STAMP}
-    return lambda tree: normalized({key: value for key, value in tree.items() if CLEAN_NAMES[key] in wanted})
+    sql_type: str
+    compute: Callable[[Tree], Any]
 
 
 def _leaves(event: Tree) -> list[tuple[str, str, str]]:
-    return [(path, *describe(value)) for path, _, value in walk(event) if type(value) not in (dict, list)]
+    return [(path, *describe(value)) for path, _, value in nodes(event) if type(value) not in CONTAINERS]
 
 
 def _arrays(event: Tree) -> list[tuple[str, int]]:
-    return [(path, len(value)) for path, _, value in walk(event) if type(value) is list]
+    return [(path, len(value)) for path, _, value in nodes(event) if type(value) is list]
 
 
 # What a caller may ask to know about each event; only what is asked for is computed.
@@ -62,48 +61,60 @@ FACTS = {
 def read_events(
     messages: DataFrame,
     *facts: str,
-    form: Form = normalized,
-    column: str = "payload",
-    members: Sequence[str] = ENVELOPE,
+    envelope: Sequence[str] = ENVELOPE,
+    normalize: bool = True,
     keep_rejected: bool = False,
 ) -> DataFrame:
-    """Parse messages into events with the named ``FACTS`` and an ``envelope`` of the given members.
-
-    The job stamps rows itself, so a top-level ProcessingTime is moved out of the event into ``old_stamp``.
-    """
-    wanted = {"old_stamp": Fact(_MEMBER, _take_stamp)} | {name: FACTS[name] for name in facts}
-    if members:
-        wanted["envelope"] = Fact(
-            f"struct<{', '.join(f'{name}: {_MEMBER}' for name in members)}>",
-            lambda event: tuple([describe(event[name]) if name in event else None for name in members]),
-        )
-    if form is normalized and not facts:
-        form = _envelope_only(members)
-    return parse(messages, form, wanted, column, keep_rejected)
-
+    """Replace each message's ``payload`` by the named ``FACTS`` and the ``envelope`` of its event.
 
-def read_stored_rows(rows: DataFrame, *facts: str, column: str = "row_json", keep_rejected: bool = False) -> DataFrame:
-    """``read_events`` for rows that were normalized before: keys and strings are not rewritten again."""
-    return read_events(rows, *facts, form=pruned, column=column, keep_rejected=keep_rejected)
+    An event is the JSON object without nulls and empty containers. With ``normalize`` its keys become clean
+    and its date-times local; leave that out for rows that went through it before. The job stamps rows
+    itself, so a top-level ProcessingTime is moved out of the event into ``old_stamp``.
 
-
-def route(events: DataFrame, fallback_table: str = FALLBACK_TABLE) -> DataFrame:
+    Messages that hold no object are dropped. With ``keep_rejected`` they stay, with ``is_event`` false, and
+    they alone keep their ``payload``.
+    """
+    computations = [FACTS[name].compute for name in facts]
+    looked_at = {*envelope, STAMP}
+
+    def one_row(tree: Tree) -> list[tuple]:
+        if normalize and not computations:
+            tree = {key: value for key, value in tree.items() if CLEAN_NAMES[key] in looked_at}
+        event = prune(tree, normalize) or {}
+        old_stamp = describe(event.pop(STAMP)) if STAMP in event else None
+        members = tuple([describe(event[name]) if name in event else None for name in envelope])
+        return [(old_stamp, members, *[compute(event) for compute in computations])]
+
+    member_types = ", ".join(f"{name}: {_MEMBER}" for name in envelope)
+    fact_columns = [f"{name} {FACTS[name].sql_type}" for name in facts]
+    schema = ", ".join([f"old_stamp {_MEMBER}", f"envelope struct<{member_types}>", *fact_columns])
+    parsed = rows_of_message("payload", one_row, schema)
+    if not keep_rejected:
+        return spread(messages).select("*", F.inline(parsed)).drop("payload")
+    is_event = F.isnotnull("envelope")
+    events = spread(messages).select("*", F.inline_outer(parsed))
+    return events.withColumns({"is_event": is_event, "payload": F.when(~is_event, F.col("payload"))})
+
+
+def route(events: DataFrame, fallback_table: str = names.FALLBACK_TABLE) -> DataFrame:
     """Add ``table_name`` and ``is_untyped``; both are null for a message that is no event."""
-    table = table_name("envelope.Source.text", "envelope.Type.text", fallback_table)
-    routed = events.selectExpr("*", f"if(envelope IS NOT NULL, {table}, NULL) AS table_name")
-    return routed.selectExpr("*", f"table_name = {literal(fallback_table)} AS is_untyped")
+    table = names.table_name("envelope.Source.text", "envelope.Type.text", fallback_table)
+    routed = events.withColumn("table_name", F.when(F.isnotnull("envelope"), table))
+    return routed.withColumn("is_untyped", F.col("table_name") == fallback_table)
 
 
-def routed_events(messages: DataFrame, *facts: str, members: Sequence[str] = ("Source", "Type")) -> DataFrame:
-    """The normalized events that have a table of their own, which leaves out the untyped ones."""
-    return route(read_events(messages, *facts, members=members)).where("NOT is_untyped")
+def typed_events(messages: DataFrame, *facts: str, envelope: Sequence[str] = ROUTING) -> DataFrame:
+    """The normalized, routed events that have a table of their own, which leaves out the untyped ones."""
+    return route(read_events(messages, *facts, envelope=envelope)).where("NOT is_untyped")
 
 
-def scalar_text(member: str) -> str:
-    """The text of an envelope member; arrays and objects have none."""
-    return f"if(envelope.{member}.kind IN ('array', 'object'), NULL, envelope.{member}.text)"
+def with_identity(events: DataFrame) -> DataFrame:
+    """Add what the removal of copies goes by: ``dedup_key``, the Id as text, and the ``digest`` of the content."""
+    dedup_key = F.coalesce("envelope.Id.text", F.lit(NO_ID))
+    return events.withColumns({"dedup_key": dedup_key, "digest": content_digest(F.col("event_json"))})
 
 
-def without_positions(leaf_path: str) -> str:
-    """``Data.Lines[0].Total`` gives the field path ``Data.Lines.Total``."""
-    return rf"regexp_replace({leaf_path}, r'\[[0-9]+\]', '')"
+def scalar_text(member: str) -> Column:
+    """The text of an envelope member; arrays and objects have none."""
+    is_container = F.col(f"envelope.{member}.kind").isin("array", "object")
+    return F.when(~is_container, F.col(f"envelope.{member}.text"))

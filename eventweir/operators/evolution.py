@@ -16,15 +16,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventweir.functions.shapes import value_fits
-from eventweir.operators.conformance import FitRule, check_shapes, distinct_shapes, with_stamp
-from eventweir.warehouse.folders import Scratch
+from eventweir.functions.shapes import FIELD, FitRule, value_fits
+from eventweir.operators.conformance import check_shapes, distinct_shapes, with_stamp
+from eventweir.warehouse.scratch import Scratch
 
 
 @dataclass(frozen=True)
 class Growth:
-    """``shapes`` are the shapes as checked, with ``clashes``. ``additions`` are the new catalog rows, with the
-    ``added_by`` (a ``seq``) and ``added_at`` of their event; ``has_grown`` says whether there are any."""
+    """How a catalog grows.
+
+    ``shapes`` are the shapes as checked, without their fields and with ``clashes``. ``additions`` are the new
+    catalog rows, with the ``added_by`` (a ``seq``) and ``added_at`` of their event. ``has_grown`` says whether
+    there are any.
+    """
 
     shapes: DataFrame
     additions: DataFrame
@@ -35,14 +39,14 @@ class Growth:
         return shapes.join(self.shapes.select("table_name", "seq", "clashes"), ["table_name", "seq"])
 
     def catalog_from(self, given: DataFrame) -> DataFrame:
-        """The grown catalog, in which the given columns have a null ``added_by``."""
-        columns = given.select("table_name", "field_path", "field_type", "field_mode")
-        return columns.unionByName(self.additions.drop("added_at"), allowMissingColumns=True)
+        """The grown catalog."""
+        return given.select("table_name", *FIELD).union(self.additions.select("table_name", *FIELD))
 
 
 def first_shapes(events: DataFrame) -> DataFrame:
     """The shapes of routed events as they would be stored, stamp included, each with its first event's place."""
-    return with_stamp(distinct_shapes(events, "min(seq) AS seq", "min_by(arrived_at, seq) AS arrived_at"))
+    first_event = F.min("seq").alias("seq"), F.min_by("arrived_at", "seq").alias("arrived_at")
+    return with_stamp(distinct_shapes(events, *first_event))
 
 
 def evolve(events: DataFrame, catalog: DataFrame, scratch: Scratch) -> Growth:
@@ -52,21 +56,21 @@ def evolve(events: DataFrame, catalog: DataFrame, scratch: Scratch) -> Growth:
 
 def evolve_shapes(shapes: DataFrame, catalog: DataFrame, scratch: Scratch, fits: FitRule = value_fits) -> Growth:
     """Grow the catalog from shapes with ``table_name``, a unique ``seq``, ``arrived_at``, ``fields`` and ``flaw``."""
-    checked = check_shapes(shapes, catalog, fits).selectExpr("*", "false AS loses")
-    standings, measured = scratch.keep_measured(checked, open="count_if(size(new_fields) > 0)")
-    has_grown = measured["open"] > 0
-    while measured["open"]:
-        standings, measured = scratch.keep_measured(_contest(standings, fits), open="count_if(moves_claims)")
+    checked = check_shapes(shapes, catalog, fits).withColumn("loses", F.lit(False))
+    standings, found = scratch.keep_measured(checked, n_open=F.count_if(F.size("new_fields") > 0))
+    has_grown = found["n_open"] > 0
+    claims = _claims(standings)
+    while found["n_open"]:
+        claims = scratch.keep(claims)
+        contest = _contest(standings, claims, fits)
+        standings, found = scratch.keep_measured(contest, n_open=F.count_if("moves_claims"))
         standings = standings.drop("moves_claims")
+        if found["n_open"]:
+            claims = _claims(standings)
     return Growth(
         shapes=standings.selectExpr("*", "is_blocked OR loses AS clashes").drop("is_blocked", "loses", "new_fields"),
-        additions=_claims(standings).selectExpr(
-            "table_name",
-            "claim.field_path",
-            "claim.field_type",
-            "claim.field_mode",
-            "claim.seq AS added_by",
-            "claim.arrived_at AS added_at",
+        additions=claims.selectExpr(
+            "table_name", "claim.field.*", "claim.seq AS added_by", "claim.arrived_at AS added_at"
         ),
         has_grown=has_grown,
     )
@@ -74,25 +78,26 @@ def evolve_shapes(shapes: DataFrame, catalog: DataFrame, scratch: Scratch, fits:
 
 def _claims(standings: DataFrame) -> DataFrame:
     """For each new path, whatever its case, the field of the earliest shape that hasn't lost."""
-    wanted = standings.where("NOT loses").selectExpr("table_name", "seq", "arrived_at", "inline(new_fields)")
-    return wanted.groupBy("table_name", F.expr("lower(field_path) AS path_key")).agg(
-        F.expr("min(struct(seq, arrived_at, field_path, field_type, field_mode)) AS claim")
+    wanted = standings.where("NOT loses").withColumn("field", F.explode("new_fields"))
+    return wanted.groupBy("table_name", F.lower("field.field_path").alias("path_key")).agg(
+        F.min(F.struct("seq", "arrived_at", "field")).alias("claim")
     )
 
 
-def _contest(standings: DataFrame, fits: FitRule) -> DataFrame:
-    """Judge every shape by the current claims, and mark the rulings that may change those claims."""
+def _contest(standings: DataFrame, claims: DataFrame, fits: FitRule) -> DataFrame:
+    """Judge every shape by the claims. ``moves_claims`` marks the rulings that may change those claims."""
     carried = [name for name in standings.columns if name not in ("new_fields", "loses")]
-    wanted = standings.selectExpr(*carried, "loses AS had_lost", "inline_outer(new_fields)")
-    beaten = f"claim.seq < seq AND NOT (claim.field_path = field_path AND {fits('claim')})"
-    return (
-        wanted.selectExpr("*", "lower(field_path) AS path_key")
-        .join(_claims(standings), ["table_name", "path_key"], "left")
+    field, claimed = F.col("field"), F.col("claim.field")
+    suits = (claimed["field_path"] == field["field_path"]) & fits(field, claimed)
+    rulings = (
+        standings.selectExpr(*carried, "loses AS had_lost", "explode_outer(new_fields) AS field")
+        .withColumn("path_key", F.lower("field.field_path"))
+        .join(claims, ["table_name", "path_key"], "left")
         .groupBy(*carried, "had_lost")
         .agg(
-            F.expr("collect_list(if(field_path IS NULL, NULL, struct(field_path, field_type, field_mode))) AS new_fields"),
-            F.expr(f"count_if({beaten}) > 0 AS loses"),
-            F.expr("count_if(claim.seq = seq) > 0 AS has_claims"),
+            F.collect_list(field).alias("new_fields"),
+            (F.count_if(F.expr("claim.seq < seq") & ~suits) > 0).alias("loses"),
+            F.bool_or(F.expr("claim.seq = seq")).alias("has_claims"),
         )
-        .selectExpr(*carried, "new_fields", "loses", "if(loses, has_claims, had_lost) AS moves_claims")
     )
+    return rulings.selectExpr(*carried, "new_fields", "loses", "if(loses, has_claims, had_lost) AS moves_claims")

@@ -1,13 +1,13 @@
 """The fallback table: six strings per event that has no table of its own or that its table cannot hold."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from eventweir.functions import dates
 from eventweir.functions.json_text import count_leaves
 from eventweir.operators.events import scalar_text
-from eventweir.operators.typed_rows import DAY_OF_INGESTION
-from eventweir.warehouse.dataset import TableDefinition
 from eventweir.warehouse.schema import Field
+from eventweir.warehouse.tables import INGEST_DAY, TableDefinition
 
 # The table's columns, in order, and their names in reports and exports.
 FALLBACK_COLUMNS = {
@@ -24,24 +24,29 @@ MARKERS = {"Id": "WithoutId", "Source": "WithoutSource", "Type": "WithoutType",
 
 
 def fallback_definition(name: str) -> TableDefinition:
+    """Six nullable strings, partitioned by day of ingestion."""
     fields = [Field(column, "STRING") for column in FALLBACK_COLUMNS]
     return TableDefinition(name, fields, "Events that could not be stored in a table of their own", is_partitioned=True)
 
 
-def fallback_rows(events: DataFrame, marked: str = "false", carry: tuple[str, ...] = ()) -> DataFrame:
-    """Events as fallback rows. Where the condition ``marked`` holds, missing members get markers, else nulls."""
-    values = {member: f"coalesce({scalar_text(member)}, if({marked}, '{marker}', NULL))" for member, marker in MARKERS.items()}
-    values |= {"MessagePayload": "event_json", "ProcessingTime": dates.processing_time("arrived_at")}
-    return events.selectExpr(*carry, *(f"{values[column]} AS {column}" for column in FALLBACK_COLUMNS), DAY_OF_INGESTION)
+def with_fallback_columns(events: DataFrame, marked: Column | bool = False) -> DataFrame:
+    """Add the fallback table's columns. Where ``marked`` holds, missing members get markers, else nulls."""
+    members = {name: F.coalesce(scalar_text(name), F.when(F.lit(marked), marker)) for name, marker in MARKERS.items()}
+    others = {
+        "MessagePayload": F.col("event_json"),
+        "ProcessingTime": dates.processing_time("arrived_at"),
+        INGEST_DAY: F.to_date("arrived_at"),
+    }
+    return events.withColumns(members | others)
 
 
-def for_report(rows: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def for_report(rows: DataFrame, *keys: str) -> DataFrame:
     """Fallback rows under their report names, with the number of values in each payload."""
-    renamed = [f"{column} AS {name}" for column, name in FALLBACK_COLUMNS.items()]
-    return rows.selectExpr(*carry, *renamed, f"{count_leaves('MessagePayload')} AS n_leaves")
+    renamed = rows.select(*keys, *FALLBACK_COLUMNS).withColumnsRenamed(FALLBACK_COLUMNS)
+    return renamed.withColumn("n_leaves", count_leaves("message_payload"))
 
 
 def from_export(rows: DataFrame) -> DataFrame:
     """Exported fallback rows, unchanged, as rows that are ingested today."""
-    renamed = [f"{name} AS {column}" for column, name in FALLBACK_COLUMNS.items()]
-    return rows.selectExpr(*renamed, f"{dates.NOW} AS arrived_at").selectExpr(*FALLBACK_COLUMNS, DAY_OF_INGESTION)
+    renamed = rows.select(*FALLBACK_COLUMNS.values()).toDF(*FALLBACK_COLUMNS)
+    return renamed.withColumn(INGEST_DAY, F.to_date(dates.now()))

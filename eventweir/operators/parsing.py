@@ -1,78 +1,38 @@
-"""From message text to columns: the one place where rows pass through Python, in Arrow batches."""
+"""From message text to rows: the one place where messages are parsed in Python, in Arrow batches."""
 
-from collections.abc import Callable, Iterator, Mapping
-from typing import Any, NamedTuple
+from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from eventweir.functions.dates import localize
-from eventweir.functions.names import CLEAN_NAMES
-from eventweir.functions.trees import Tree, decoder, prune
+from eventweir.functions.text import ColumnOrName
+from eventweir.functions.trees import Tree, decoder
+from eventweir.operators.partitioning import spread
 
+ListRows = Callable[[Tree], list[tuple] | None]
 
-class Fact(NamedTuple):
-    """A column computed from each message's tree."""
 
-    sql_type: str
-    compute: Callable[[Tree], Any]
-
-
-# A form says how each tree is rewritten before facts are taken from it.
-Form = Callable[[Tree], Tree]
-
-
-def as_sent(tree: Tree) -> Tree:
-    return tree
-
-
-def pruned(tree: Tree) -> Tree:
-    """Without nulls and empty containers; the form of rows whose keys and strings are clean already."""
-    return prune(tree) or {}
-
-
-def normalized(tree: Tree) -> Tree:
-    """Pruned, with clean keys and local date-times. Of keys that get one name, the last in the text wins."""
-    return prune(tree, CLEAN_NAMES.__getitem__, localize) or {}
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out evenly if they come in too few pieces to keep the cluster busy; else spare the shuffle."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.isStreaming or rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
+def rows_of_message(text: ColumnOrName, list_rows: ListRows, row_schema: str) -> Column:
+    """An array of the rows that ``list_rows`` finds in the JSON object that a text starts with; else null.
 
+    Only the text travels to Python, so filters on other columns and their pruning still reach the scan.
+    Equal texts in a batch are parsed once.
+    """
+    result_type = ArrayType(StructType.fromDDL(row_schema))
+    arrow_type = to_arrow_type(result_type)
 
-def parse(
-    messages: DataFrame, form: Form, facts: Mapping[str, Fact], column: str = "payload", keep_rejected: bool = False
-) -> DataFrame:
-    """Replace a column of JSON text by facts about the object it holds, computed in the order given.
+    def parse_json(texts: pa.Array) -> pa.Array:
+        distinct = texts.dictionary_encode()
+        trees = map(decoder(), distinct.dictionary.to_pylist())
+        rows = [None if tree is None else list_rows(tree) for tree in trees]
+        return pa.array(rows, arrow_type).take(distinct.indices)
 
-    Messages that hold no object are dropped. With ``keep_rejected`` they stay, with null facts, ``is_event``
-    false and their text; the text of the others is null, so that it isn't carried along twice.
-    """
-    carried = [field for field in messages.schema if field.name != column]
-    found = StructType.fromDDL(", ".join(f"{name} {fact.sql_type}" for name, fact in facts.items()))
-    arrow_type = to_arrow_type(found)
-    computations = [fact.compute for fact in facts.values()]
+    return F.arrow_udf(parse_json, result_type)(F.make_valid_utf8(text))
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decode = decoder()
-        for batch in batches:
-            rows, rejected = [], []
-            for text in batch.column(column).to_pylist():
-                tree = decode(text)
-                if tree is not None:
-                    tree = form(tree)
-                rows.append(None if tree is None else tuple([compute(tree) for compute in computations]))
-                rejected.append(text if tree is None and keep_rejected else None)
-            others = batch.drop_columns(column).append_column(column, pa.array(rejected, pa.string()))
-            yield others.append_column("found", pa.array(rows, arrow_type))
 
-    names = [f"`{field.name}`" for field in carried]
-    schema = StructType([*carried, messages.schema[column], StructField("found", found)]).toNullable()
-    parsed = spread(messages.selectExpr(*names, f"make_valid_utf8({column}) AS {column}")).mapInArrow(read, schema)
-    if keep_rejected:
-        return parsed.selectExpr(*names, "found IS NOT NULL AS is_event", column, "found.*")
-    return parsed.where("found IS NOT NULL").select(*names, "found.*")
+def explode_messages(messages: DataFrame, list_rows: ListRows, row_schema: str) -> DataFrame:
+    """Replace each message's ``payload`` by the rows found in it. Messages that hold no object give none."""
+    return spread(messages).select("*", F.inline(rows_of_message("payload", list_rows, row_schema))).drop("payload")

@@ -1,29 +1,44 @@
-"""Running sums and maxima over keys that are too large to be sorted in one task."""
+"""Running sums and maxima over keys that are too large to be sorted in one task.
 
-from collections.abc import Sequence
+Rows are ordered by an integer position, which is cut into blocks. They are sorted within their block only,
+and the blocks' totals are chained per key. The input is read twice.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK = 8192
 
-_COMBINE = {"max": "greatest(before_block, in_block)", "sum": "coalesce(before_block, 0) + coalesce(in_block, 0)"}
 
+def with_running_max(rows: DataFrame, name: str, value: str, keys: Sequence[str], position: str) -> DataFrame:
+    """Add ``name``: the greatest ``value`` of the same keys at a lower position, null for the first."""
+    folded = _fold_blocks(rows, F.max, F.col(value), keys, (), position)
+    return folded.withColumn(name, F.greatest("before_block", "in_block")).drop("before_block", "in_block")
+
+
+def with_rank(rows: DataFrame, name: str, keys: Sequence[str], order: Sequence[str], position: str) -> DataFrame:
+    """Add ``name``: a row's rank from 1 among those of its keys, by the ``order`` columns and then by position."""
+    folded = _fold_blocks(rows, F.sum, F.lit(1), keys, order, position)
+    rank = F.zeroifnull("before_block") + F.zeroifnull("in_block") + 1
+    return folded.withColumn(name, rank).drop("before_block", "in_block")
 
-def with_preceding(
-    rows: DataFrame, name: str, fold: str, value: str, keys: Sequence[str], position: str, coarse_order: Sequence[str] = ()
+
+def _fold_blocks(
+    rows: DataFrame,
+    fold: Callable[[Column | str], Column],
+    value: Column,
+    keys: Sequence[str],
+    order: Sequence[str],
+    position: str,
 ) -> DataFrame:
-    """Add ``name``: the ``max`` or ``sum`` of ``value`` over the rows of the same keys that come strictly before.
-
-    Rows are ordered by the ``coarse_order`` columns, then by the integer ``position``. Positions are cut
-    into blocks: rows are sorted within their block only, and the blocks' totals are chained per key.
-    The input is read twice.
-    """
-    blocks = [*coarse_order, "block"]
-    blocked = rows.selectExpr("*", f"floor({position} / {BLOCK}) AS block")
-    chain = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(blocks)} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    totals = blocked.groupBy(*keys, *blocks).agg(F.expr(f"{fold}({value}) AS total"))
-    before_block = totals.selectExpr(*keys, *blocks, f"{fold}(total) OVER ({chain}) AS before_block")
-    inside = f"PARTITION BY {', '.join([*keys, *blocks])} ORDER BY {position} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    joined = blocked.selectExpr("*", f"{fold}({value}) OVER ({inside}) AS in_block").join(before_block, [*keys, *blocks])
-    return joined.selectExpr(*rows.columns, f"{_COMBINE[fold]} AS {name}")
+    """Add the fold over all earlier blocks as ``before_block``, and over the block's earlier rows as ``in_block``."""
+    block = [*keys, *order, "block"]
+    earlier_blocks = Window.partitionBy(*keys).orderBy(*order, "block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_rows = Window.partitionBy(*block).orderBy(position).rangeBetween(Window.unboundedPreceding, -1)
+
+    blocked = rows.withColumn("block", F.floor(F.col(position) / BLOCK))
+    totals = blocked.groupBy(*block).agg(fold(value).alias("total"))
+    chained = totals.withColumn("before_block", fold("total").over(earlier_blocks)).drop("total")
+    return blocked.withColumn("in_block", fold(value).over(earlier_rows)).join(chained, block).drop("block")

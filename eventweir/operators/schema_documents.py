@@ -1,135 +1,165 @@
-"""Schema documents, ``{"fields": [{"name", "type", "mode", "description", "fields"}, ...]}``: check, convert, merge."""
+"""Schema documents, ``{"fields": [{"name", "type", "mode", "description", "fields"}, ...]}``.
 
-from typing import Any
+They are checked, converted to Spark types, and compared with or merged into a catalog. A proposal is a row of
+``proposal_id``, ``table_name``, ``proposed_at`` and the ``fields`` of a valid document.
+"""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventweir.functions.shapes import parent_path, same_type
-from eventweir.functions.sql import literal, literals, matches
+from eventweir.functions.shapes import FIELD, field_of, has_case_twins, parent_path, same_type
+from eventweir.functions.text import matches
 from eventweir.functions.trees import Tree
 from eventweir.operators.evolution import Growth, evolve_shapes
-from eventweir.operators.parsing import Fact, as_sent, parse
-from eventweir.warehouse.folders import Scratch
+from eventweir.operators.parsing import rows_of_message
+from eventweir.operators.partitioning import spread
 from eventweir.warehouse.schema import MODES, RECORD, SCALAR_TYPES
+from eventweir.warehouse.scratch import Scratch
 
-FIELD_NAME = "[A-Za-z_][A-Za-z0-9_]*"
+_LISTED_FIELD = """
+    field_path string, parent string, name string, field_no int, field_type string, field_mode string,
+    description string, has_children boolean"""
 
-_FIELD = (
-    "field_path: string, parent: string, name: string, field_no: int, field_type: string, field_mode: string,"
-    " description: string, has_children: boolean"
-)
 
+def is_field_name(name: Column) -> Column:
+    """Whether a declared name is a legal column name."""
+    return matches(name, "[A-Za-z_][A-Za-z0-9_]*")
 
-def _listed_fields(holder: Tree, parent: str = "") -> list[tuple[Any, ...]] | None:
-    """A document's fields, parents first; None if it isn't built of non-empty lists of objects with text members."""
+
+def scalar_type(field_type: Column) -> Column:
+    """The Spark type, as text, that stores a warehouse type; null for RECORD and for unknown types."""
+    spark_types = [spark_type.simpleString() for spark_type in SCALAR_TYPES.values()]
+    return F.try_element_at(F.map_from_arrays(F.lit(list(SCALAR_TYPES)), F.lit(spark_types)), field_type)
+
+
+def _listed_fields(holder: Tree, parent: str = "") -> list[tuple] | None:
+    """A document's fields, parents first; None unless it is built of non-empty lists of objects with text members."""
     fields, rows = holder.get("fields"), []
     if type(fields) is not list or not fields:
         return None
     for field_no, field in enumerate(fields, 1):
         if type(field) is not dict:
             return None
-        name, field_type, mode, description = texts = [field.get(key) for key in ("name", "type", "mode", "description")]
+        texts = [field.get(key) for key in ("name", "type", "mode", "description")]
+        name, field_type, mode, description = texts
         if name is None or any(text is not None and type(text) is not str for text in texts):
             return None
         path = f"{parent}.{name}" if parent else name
         children = [] if field.get("fields") is None else _listed_fields(field, path)
         if children is None:
             return None
-        rows += [(path, parent, name, field_no, field_type, "NULLABLE" if mode is None else mode, description, bool(children)), *children]
+        mode = "NULLABLE" if mode is None else mode
+        rows += [(path, parent, name, field_no, field_type, mode, description, bool(children)), *children]
     return rows
 
 
 def read_documents(documents: DataFrame, column: str = "schema_json") -> DataFrame:
-    """Replace a column of schema documents by ``fields``, at all depths and parents first; null if it is invalid."""
-    parsed = parse(documents, as_sent, {"listed": Fact(f"array<struct<{_FIELD}>>", _listed_fields)}, column, keep_rejected=True)
-    well_formed = f"""{matches("f.name", FIELD_NAME)} AND f.field_mode IN ({literals(MODES)})
-        AND if(f.has_children, f.field_type = '{RECORD}', f.field_type IN ({literals(SCALAR_TYPES)}))"""
-    is_valid = f"forall(listed, f -> {well_formed}) AND {all_differ('listed.field_path')}"
-    checked = f"inline_outer(array(named_struct('fields', if({is_valid}, listed, NULL))))"
-    return parsed.selectExpr(*(name for name in documents.columns if name != column), checked)
+    """Replace a column of documents by their ``fields``, at all depths and parents first; null for an invalid one."""
 
+    def is_well_formed(field: Column) -> Column:
+        field_type = field["field_type"]
+        has_type = F.when(field["has_children"], field_type == RECORD).otherwise(field_type.isin(*SCALAR_TYPES))
+        return is_field_name(field["name"]) & field["field_mode"].isin(*MODES) & has_type
 
-def all_differ(names: str) -> str:
-    """Whether no two strings of an array are equal when case is ignored."""
-    return f"size(array_distinct(transform({names}, name -> lower(name)))) = size({names})"
+    is_valid = F.forall("listed", is_well_formed) & ~has_case_twins("listed.field_path")
+    listed = spread(documents).withColumn("listed", rows_of_message(column, _listed_fields, _LISTED_FIELD))
+    # Behind a generator, a document is read and checked once however many later filters and columns use it.
+    return listed.withColumn("fields", F.explode(F.array(F.when(is_valid, F.col("listed"))))).drop(column, "listed")
 
 
-def scalar_type(field_type: str) -> str:
-    """The Spark type, as text, that stores a warehouse type other than RECORD."""
-    cases = " ".join(f"WHEN {literal(name)} THEN {literal(spark_type.simpleString())}" for name, spark_type in SCALAR_TYPES.items())
-    return f"CASE {field_type} {cases} END"
+def with_column_types(fields: Column) -> Column:
+    """The ``fields`` of a document, each with its Spark type as text in ``column_type``."""
 
+    def add_type(done: Column, field: Column) -> Column:
+        children = F.filter(done, lambda other: other["parent"] == field["field_path"])
+        members = F.transform(children, lambda child: F.concat_ws(":", child["name"], child["column_type"]))
+        record = F.concat(F.lit("struct<"), F.array_join(members, ","), F.lit(">"))
+        element = F.coalesce(scalar_type(field["field_type"]), record)
+        array = F.concat(F.lit("array<"), element, F.lit(">"))
+        column_type = F.when(field["field_mode"] == "REPEATED", array).otherwise(element)
+        return F.array_prepend(done, F.struct(field["parent"], field["name"], column_type.alias("column_type")))
 
-def column_types(fields: str) -> str:
-    """For an array made by ``read_documents``, each field's Spark type as text, in the same order."""
-    members = "array_join(transform(filter(done, child -> child.parent = f.field_path), child -> child.member), ',')"
-    element = f"if(f.has_children, concat('struct<', {members}, '>'), {scalar_type('f.field_type')})"
-    member = f"format_string(if(f.field_mode = 'REPEATED', '%s:array<%s>', '%s:%s'), f.name, {element})"
     # Going backwards, a record's children are done before it.
-    done = f"""aggregate(reverse({fields}), cast(array() AS array<struct<parent: string, member: string>>),
-        (done, f) -> array_prepend(done, named_struct('parent', f.parent, 'member', {member})))"""
-    return f"transform({done}, f -> substr(f.member, instr(f.member, ':') + 1))"
+    nothing = F.array().cast("array<struct<parent: string, name: string, column_type: string>>")
+    types = F.aggregate(F.reverse(fields), nothing, add_type)["column_type"]
+    return F.zip_with(fields, types, lambda field, column_type: field.withField("column_type", column_type))
 
 
 def _catalog_columns(catalog: DataFrame) -> DataFrame:
-    return catalog.selectExpr("table_name", "field_path", "struct(field_type, field_mode, field_no, description) AS column")
+    column = F.struct("field_type", "field_mode", "field_no", "description")
+    return catalog.select("table_name", "field_path", column.alias("column"))
+
+
+def _proposed_fields(proposals: DataFrame) -> DataFrame:
+    fields = proposals.select("proposal_id", "table_name", F.explode("fields").alias("field"))
+    return fields.withColumn("field_path", F.col("field.field_path"))
 
 
 def compare(proposals: DataFrame, catalog: DataFrame) -> DataFrame:
-    """How each valid proposal differs from its table: paths missing, extra, retyped and redescribed."""
-    met = proposals.selectExpr("proposal_id", "table_name", "inline(fields)").join(_catalog_columns(catalog), ["table_name", "field_path"], "left")
+    """How each proposal differs from its table: the numbers of paths missing, extra, retyped and redescribed."""
+    field, column = F.col("field"), F.col("column")
+    is_redescribed = F.isnotnull(column) & ~field["description"].eqNullSafe(column["description"])
+    met = _proposed_fields(proposals).join(_catalog_columns(catalog), ["table_name", "field_path"], "left")
     counts = met.groupBy("proposal_id", "table_name").agg(
-        F.expr("count(column) AS n_shared"),
-        F.expr("count_if(column IS NULL) AS n_extra"),
-        F.expr(f"count_if(NOT {same_type('column')}) AS n_retyped"),
-        F.expr("count_if(column IS NOT NULL AND description IS DISTINCT FROM column.description) AS n_redescribed"),
+        F.count(column).alias("n_shared"),
+        F.count_if(F.isnull(column)).alias("n_extra"),
+        F.count_if(~same_type(field, column)).alias("n_retyped"),
+        F.count_if(is_redescribed).alias("n_redescribed"),
     )
-    sizes = catalog.groupBy("table_name").agg(F.expr("count(*) AS n_columns"))
+    sizes = catalog.groupBy("table_name").agg(F.count("*").alias("n_columns"))
     return (
         counts.join(sizes, "table_name", "left")
-        .selectExpr("proposal_id", "table_name", "coalesce(n_columns, 0) - n_shared AS n_missing", "n_extra", "n_retyped", "n_redescribed")
-        .selectExpr("*", "n_missing + n_extra + n_retyped + n_redescribed = 0 AS is_equal")
+        .withColumn("n_missing", F.zeroifnull("n_columns") - F.col("n_shared"))
+        .select("proposal_id", "table_name", "n_missing", "n_extra", "n_retyped", "n_redescribed")
+        .withColumn("is_equal", F.expr("n_missing + n_extra + n_retyped + n_redescribed = 0"))
     )
 
 
 def merge(proposals: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Each valid proposal merged, on its own, into its table: one row per field, ``kept``, ``conflict`` or ``added``.
+    """Each proposal merged, on its own, into its table: one row per field, ``kept``, ``conflict`` or ``added``.
 
     Columns keep their types and places. New fields follow their siblings, unless the nearest column above them
-    is no record. The proposals are read twice.
+    is no record. The proposals are read twice, and one shuffle by proposal serves all that follows.
     """
-    stored = proposals.select("proposal_id", "table_name").join(_catalog_columns(catalog), "table_name").drop("table_name")
-    proposed = proposals.selectExpr("proposal_id", "inline(fields)").drop("parent")
-    both = stored.repartition("proposal_id").unionByName(proposed.repartition("proposal_id"), allowMissingColumns=True)
-    paired = both.groupBy("proposal_id", "field_path").agg(
-        *(F.any_value(name, True).alias(name) for name in ("column", "field_type", "field_mode", "field_no", "has_children"))
+    field, column = F.col("field"), F.col("column")
+    held = proposals.select("proposal_id", "table_name").join(_catalog_columns(catalog), "table_name")
+    paired = (
+        held.unionByName(_proposed_fields(proposals), allowMissingColumns=True)
+        .repartition("proposal_id")
+        .groupBy("proposal_id", "field_path")
+        .agg(F.first(field, ignorenulls=True).alias("field"), F.first(column, ignorenulls=True).alias("column"))
     )
-    shared_records = "collect_list(if(has_children AND column IS NOT NULL, struct(field_path, column.field_type), NULL))"
-    nearest = "array_max(filter(shared_records, above -> startswith(field_path, above.field_path || '.')))"
-    placed = (
-        paired.selectExpr("*", f"{shared_records} OVER (PARTITION BY proposal_id) AS shared_records", f"{parent_path('field_path')} AS parent")
-        .where(f"column IS NOT NULL OR coalesce({nearest}.field_type, '{RECORD}') = '{RECORD}'")
-    )
-    siblings = "PARTITION BY proposal_id, parent"
-    appended = f"coalesce(max(column.field_no) OVER ({siblings}), 0) + count_if(column IS NULL) OVER ({siblings} ORDER BY field_no)"
-    return placed.selectExpr(
-        "proposal_id",
-        "field_path",
-        "coalesce(column.field_type, field_type) AS field_type",
-        "coalesce(column.field_mode, field_mode) AS field_mode",
-        f"int(coalesce(column.field_no, {appended})) AS field_no",
-        f"CASE WHEN column IS NULL THEN 'added' WHEN NOT {same_type('column')} THEN 'conflict' ELSE 'kept' END AS status",
+
+    shared_parent = F.when(field["has_children"] & F.isnotnull(column), F.struct("field_path", column["field_type"]))
+    above = F.filter("shared_parents", lambda other: F.startswith("field_path", F.concat(other["field_path"], F.lit("."))))
+    has_place = F.isnotnull(column) | (F.coalesce(F.array_max(above)["field_type"], F.lit(RECORD)) == RECORD)
+    placed = paired.withColumn("shared_parents", F.collect_list(shared_parent).over(Window.partitionBy("proposal_id")))
+
+    siblings = Window.partitionBy("proposal_id", "parent")
+    last_held = F.zeroifnull(F.max(column["field_no"]).over(siblings))
+    place_among_added = F.count_if(F.isnull(column)).over(siblings.orderBy(field["field_no"]))
+    status = F.when(F.isnull(column), "added").when(~same_type(field, column), "conflict").otherwise("kept")
+    return (
+        placed.where(has_place)
+        .withColumn("parent", parent_path("field_path"))
+        .select(
+            "proposal_id",
+            "field_path",
+            F.coalesce("column.field_type", "field.field_type").alias("field_type"),
+            F.coalesce("column.field_mode", "field.field_mode").alias("field_mode"),
+            F.coalesce("column.field_no", last_held + place_among_added).cast("int").alias("field_no"),
+            status.alias("status"),
+        )
     )
 
 
 def distinct_schemas(proposals: DataFrame) -> DataFrame:
-    """One shape per table and set of proposed fields, ordered by its first proposal's time and id."""
-    fields = "sort_array(transform(fields, f -> struct(f.field_path, f.field_type, f.field_mode))) AS fields"
-    schemas = proposals.groupBy("table_name", F.expr(fields)).agg(
-        F.expr("min(struct(proposed_at, proposal_id)) AS seq"), F.expr("count(*) AS n_proposals")
+    """One shape per table and set of proposed fields, with ``n_proposals``, placed by its first proposal."""
+    fields = F.sort_array(F.transform("fields", lambda field: field_of(*(field[part] for part in FIELD))))
+    schemas = proposals.groupBy("table_name", fields.alias("fields")).agg(
+        F.min(F.struct("proposed_at", "proposal_id")).alias("seq"), F.count("*").alias("n_proposals")
     )
-    return schemas.selectExpr("*", "seq.proposed_at AS arrived_at", "cast(NULL AS string) AS flaw")
+    return schemas.withColumns({"arrived_at": F.col("seq.proposed_at"), "flaw": F.lit(None).cast("string")})
 
 
 def fold(schemas: DataFrame, catalog: DataFrame, scratch: Scratch) -> Growth:

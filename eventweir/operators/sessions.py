@@ -1,57 +1,92 @@
 """Sessions per event id, and the removal of copies within them.
 
 A row joins its key's session if it comes less than one gap after the row before. One key may hold much of
-the traffic (all events without an id share one), so rows are never sorted by key. Time is cut into slots
-one gap wide. All rows of a key in one slot are in the same session, so it is enough to chain the slots'
-first and last times, and a key has no more slots than the data's time span holds gaps.
+the traffic (all events without an id share one), so rows are never sorted by key, as ``session_window``
+would. Time is cut into slots one gap wide. All rows of a key in one slot are in the same session, so it is
+enough to chain the slots' first and last times, and a key has no more slots than the time span holds gaps.
 
-The operators read their input more than once: give them a table, or a frame kept in scratch space.
+Rows meet their session in a join that Spark can split where a slot is busy. The operators read their input
+twice: give them a table, or a frame kept in scratch space.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventweir.functions.dates import interval, slot_of
+from eventweir.functions.dates import slot_of
+from eventweir.warehouse.scratch import Scratch
 
 SESSION_GAP = timedelta(minutes=10)
-SESSION = ("dedup_key", "session_start")
+SESSION = ["dedup_key", "session_start"]
+SLOT = ["dedup_key", "slot"]
 
 
-def with_sessions(rows: DataFrame, gap: timedelta = SESSION_GAP, since: str = "event_time") -> DataFrame:
-    """Add ``session_start`` and ``session_end``, which is one gap after the last row, by ``dedup_key``.
+def with_slot(rows: DataFrame, gap: timedelta) -> DataFrame:
+    """Add the ``slot`` that each row's ``event_time`` falls in."""
+    return rows.withColumn("slot", slot_of(F.col("event_time"), gap))
+
+
+def occupied_slots(slotted: DataFrame, *aggregates: Column, since: str = "event_time") -> DataFrame:
+    """One row per ``dedup_key`` and ``slot``, with its ``first_time``, its ``last_time`` and other aggregates.
 
     A row that stands for a whole earlier stretch of its session names the start of that stretch in ``since``.
     """
-    slotted = rows.selectExpr("*", f"{slot_of('event_time', gap)} AS slot")
-    slots = slotted.groupBy("dedup_key", "slot").agg(F.expr(f"min({since}) AS first"), F.expr(f"max(event_time) + {interval(gap)} AS reach"))
-    earlier = "PARTITION BY dedup_key ORDER BY first, slot ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    sessions = (
-        slots.selectExpr("*", f"first < max(reach) OVER ({earlier} 1 PRECEDING) AS continues")
-        .selectExpr("*", f"max(if(continues, NULL, first)) OVER ({earlier} CURRENT ROW) AS session_start")
-        .selectExpr("dedup_key", "slot", "session_start", "max(reach) OVER (PARTITION BY dedup_key, session_start) AS session_end")
+    times = F.min(since).alias("first_time"), F.max("event_time").alias("last_time")
+    return slotted.groupBy(*SLOT).agg(*times, *aggregates)
+
+
+def chain_slots(slots: DataFrame, gap: timedelta) -> DataFrame:
+    """Add to ``occupied_slots`` their ``session_start`` and ``session_end``, which is one gap after the last row."""
+    in_order = Window.partitionBy("dedup_key").orderBy("first_time", "slot")
+    before, so_far = (in_order.rowsBetween(Window.unboundedPreceding, last) for last in (-1, 0))
+    first_time = F.col("first_time")
+    opens_at = F.when(first_time < F.col("reached") + gap, None).otherwise(first_time)
+    return (
+        slots.withColumn("reached", F.max("last_time").over(before))
+        .withColumn("session_start", F.max(opens_at).over(so_far))
+        .withColumn("session_end", F.max("last_time").over(Window.partitionBy(*SESSION)) + gap)
+        .drop("reached")
     )
-    return slotted.join(sessions, ["dedup_key", "slot"]).drop("slot")
 
 
-def first_copies(rows: DataFrame, within: tuple[str, ...], *carry: str, order: str = "event_time, seq") -> DataFrame:
-    """One row per group and ``digest``: the first in ``order``, with the size of its set as ``n_copies``."""
-    first = F.expr(f"min(struct({', '.join((order, *carry))})) AS first")
-    return rows.groupBy(*within, "digest").agg(first, F.expr("count(*) AS n_copies")).select(*within, "digest", "first.*", "n_copies")
+def with_sessions(rows: DataFrame, gap: timedelta = SESSION_GAP, since: str = "event_time") -> DataFrame:
+    """Add ``session_start`` and ``session_end`` to rows that have ``dedup_key`` and ``event_time``."""
+    slotted = with_slot(rows, gap)
+    sessions = chain_slots(occupied_slots(slotted, since=since), gap).drop("first_time", "last_time")
+    return slotted.join(sessions, SLOT).drop("slot")
+
+
+def first_copies(rows: DataFrame, within: Sequence[str], *carry: str) -> DataFrame:
+    """One row per group and ``digest``: the earliest, ties by ``seq``, with the size of its set as ``n_copies``."""
+    first = F.min(F.struct("event_time", "seq", *carry))
+    sets = rows.groupBy(*within, "digest").agg(first.alias("first"), F.count("*").alias("n_copies"))
+    return sets.select(*within, "first.*", "n_copies")
 
 
-def duplicates(rows: DataFrame, gap: timedelta = SESSION_GAP, earlier: DataFrame | None = None) -> DataFrame:
-    """The ``seq`` of every row that repeats an equal row of its session, with the ``kept_id`` of the copy kept.
+def mark_copies(rows: DataFrame, gap: timedelta, scratch: Scratch, earlier: DataFrame | None = None) -> DataFrame:
+    """Add ``kept_id``: for a row that repeats an equal row of its session, the ``seq`` of the copy kept.
 
     The earliest copy is kept, ties by ``seq``. ``earlier`` rows were dealt with before: they prolong sessions
-    and are kept in preference to any new row.
+    and are kept in preference to any new row. Sessions are worked out on keys and times alone; whole rows
+    only meet the list of contents that do have copies.
     """
     columns = ("dedup_key", "event_time", "digest", "seq")
     candidates = rows.selectExpr(*columns, "true AS is_new")
     if earlier is not None:
-        candidates = candidates.union(earlier.selectExpr(*columns, "false"))
-    placed = with_sessions(candidates, gap)
-    kept = first_copies(placed, SESSION, order="is_new, event_time, seq").where("n_copies > 1")
-    copies = placed.where("is_new").join(kept.selectExpr(*SESSION, "digest", "seq AS kept_id"), [*SESSION, "digest"])
-    return copies.where("seq != kept_id").select("seq", "kept_id")
+        candidates = candidates.union(earlier.selectExpr(*columns, "false AS is_new"))
+    slotted = with_slot(candidates, gap)
+
+    first = F.min(F.struct("is_new", "event_time", "seq"))
+    contents = slotted.groupBy("digest", *SLOT).agg(first.alias("first"), F.count("*").alias("n_rows"))
+    # This window holds one row per slot, however many copies there are.
+    same_set = Window.partitionBy("digest", "session_start")
+    repeated = (
+        contents.join(chain_slots(occupied_slots(slotted), gap), SLOT)
+        .withColumns({"kept": F.min("first").over(same_set), "n_copies": F.sum("n_rows").over(same_set)})
+        .where("n_copies > 1")
+        .selectExpr("digest", "slot", "kept.seq AS kept_id")
+    )
+    marked = with_slot(rows, gap).join(scratch.keep(repeated), ["digest", "slot"], "left")
+    return marked.withColumn("kept_id", F.nullif("kept_id", "seq")).drop("slot")

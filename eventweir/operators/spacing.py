@@ -3,51 +3,65 @@
 Every choice depends on the one before, yet a busy key's times must not meet in one task. They needn't:
 counted in steps of one spacing from the last time taken, the next ones to take lie at the very start of
 their steps when times are dense. So only the first few times of each step are gathered and walked. If the
-walk ever needs a time that was left out, it stops, and another pass takes over from there.
+walk ever needs a time that was left out, it stops, and another pass takes over from there. The result is
+exact, and what one task holds of a key is bounded by the time span, not by the number of rows.
 """
 
 from collections.abc import Sequence
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventweir.functions.dates import interval, slot_of
-from eventweir.warehouse.folders import Scratch
+from eventweir.functions.dates import slot_of
+from eventweir.warehouse.scratch import Scratch
 
 TIMES_PER_STEP = 512
 
 
-def spaced_times(
-    rows: DataFrame, keys: Sequence[str], time: str, spacing: timedelta, scratch: Scratch, per_step: int = TIMES_PER_STEP
+def thin_out(
+    points: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    spacing: timedelta,
+    scratch: Scratch,
+    per_step: int = TIMES_PER_STEP,
 ) -> DataFrame:
-    """The keys with each time taken, as ``taken_at``, and its number from 1, as ``taken_no``."""
-    times = rows.selectExpr(*keys, f"{time} AS time").distinct()
-    pending = times.selectExpr("*", f"{slot_of('time', spacing)} AS step", "0 AS n_taken")
+    """Of rows that are unique by keys and time, those taken, numbered per key from 1 in ``taken_no``."""
+    pending = points.withColumns({"step": slot_of(F.col(time), spacing), "n_taken": F.lit(0)})
     passes = []
     while True:
-        walked, measured = scratch.keep_measured(_walk(pending, keys, spacing, per_step), n_stopped="count_if(has_stopped)")
-        passes.append(walked.selectExpr(*keys, "n_taken", "posexplode(taken) AS (place, taken_at)"))
-        if not measured["n_stopped"]:
-            return reduce(DataFrame.union, passes).selectExpr(*keys, "taken_at", "bigint(n_taken + place + 1) AS taken_no")
-        stopped = walked.where("has_stopped").selectExpr(*keys, "array_max(taken) AS origin", "n_taken + size(taken) AS n_taken")
-        ahead = times.join(stopped, list(keys)).where(f"time >= origin + {interval(spacing)}")
-        pending = ahead.selectExpr(*keys, "time", f"{slot_of('time', spacing, 'origin')} AS step", "n_taken")
-
-
-def _walk(pending: DataFrame, keys: Sequence[str], spacing: timedelta, per_step: int) -> DataFrame:
-    rank = f"row_number() OVER (PARTITION BY {', '.join(keys)}, step ORDER BY time) AS rank"
-    heads = pending.selectExpr("*", rank).where(f"rank <= {per_step}")
-    gathered = heads.groupBy(*keys, "n_taken").agg(F.expr(f"sort_array(collect_list(struct(time, step, rank = {per_step} AS is_cut))) AS times"))
-    # Passing over the last gathered time of a step is safe only if that step has had its time taken.
-    walk = f"""aggregate(
-        times,
-        named_struct('taken', cast(array() AS array<timestamp_ntz>), 'step', cast(NULL AS bigint), 'has_stopped', false),
-        (walk, next) -> CASE
-            WHEN walk.has_stopped THEN walk
-            WHEN walk.step IS NULL OR next.time >= element_at(walk.taken, -1) + {interval(spacing)}
-                THEN named_struct('taken', array_append(walk.taken, next.time), 'step', next.step, 'has_stopped', false)
-            WHEN next.is_cut AND next.step > walk.step THEN named_struct('taken', walk.taken, 'step', walk.step, 'has_stopped', true)
-            ELSE walk END) AS walk"""
-    return gathered.selectExpr(*keys, "n_taken", walk).select(*keys, "n_taken", "walk.taken", "walk.has_stopped")
+        walks = _walk(pending, keys, time, spacing, per_step)
+        walks, found = scratch.keep_measured(walks, n_stopped=F.count_if("has_stopped"))
+        passes.append(walks)
+        if not found["n_stopped"]:
+            break
+        origin, n_taken = F.element_at("taken", -1)[time], F.col("n_taken") + F.size("taken")
+        stopped = walks.where("has_stopped").select(*keys, origin.alias("origin"), n_taken.alias("n_taken"))
+        ahead = points.join(stopped, list(keys)).withColumn("step", slot_of(F.col(time), spacing, F.col("origin")))
+        pending = ahead.where("step > 0").select(*points.columns, "step", "n_taken")
+
+    taken = reduce(DataFrame.union, passes).selectExpr(*keys, "n_taken", "posexplode(taken) AS (place, point)")
+    return taken.selectExpr(*keys, "point.*", "bigint(n_taken + place + 1) AS taken_no").drop("step", "rank")
+
+
+def _walk(pending: DataFrame, keys: Sequence[str], time: str, spacing: timedelta, per_step: int) -> DataFrame:
+    """Per key, the points ``taken`` from the heads of its steps, and whether the walk ``has_stopped`` short."""
+    rank = F.row_number().over(Window.partitionBy(*keys, "step").orderBy(time))
+    heads = pending.withColumn("rank", rank).where(F.col("rank") <= per_step)
+    point = F.struct(time, *(name for name in heads.columns if name not in (*keys, time, "n_taken")))
+    gathered = heads.groupBy(*keys, "n_taken").agg(F.sort_array(F.collect_list(point)).alias("points"))
+
+    def advance(walk: Column, point: Column) -> Column:
+        last = F.element_at(walk["taken"], -1)
+        # Passing over the last gathered time of a step is safe only if that step has had its time taken.
+        is_cut_short = (point["rank"] == per_step) & (point["step"] > last["step"])
+        return (
+            F.when(walk["has_stopped"], walk)
+            .when(point[time] >= last[time] + spacing, walk.withField("taken", F.array_append(walk["taken"], point)))
+            .otherwise(walk.withField("has_stopped", is_cut_short))
+        )
+
+    start = F.expr("struct(array(get(points, 0)) AS taken, false AS has_stopped)")
+    return gathered.withColumn("walk", F.aggregate("points", start, advance)).select(*keys, "n_taken", "walk.*")

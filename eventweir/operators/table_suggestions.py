@@ -1,62 +1,66 @@
 """Guess an event's table from the paths of its fields, by multinomial naive Bayes.
 
-Training and scoring work on distinct sets of paths, not on events, and the model is a table that is joined
-on the path. A set is scored only against the tables that were seen with one of its paths.
+Training and scoring work on distinct sets of paths, not on events. The model is a table that is joined on the
+path, so it needn't fit on the driver, and a set is scored only against the tables seen with one of its paths.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventweir.functions.text import ColumnOrName
 from eventweir.functions.trees import ENTRY_BREAK, PART_BREAK
-from eventweir.warehouse.folders import Scratch
 
 SMOOTHING = 0.01
 ANY_PATH = "*"
 
 
-def data_paths(outline: str) -> str:
+def data_paths(outline: ColumnOrName) -> Column:
     """The distinct paths under Data in an event's outline, sorted."""
-    entries = f"filter(split({outline}, '{ENTRY_BREAK}'), entry -> startswith(entry, 'Data.'))"
-    return f"array_distinct(transform({entries}, entry -> substring_index(entry, '{PART_BREAK}', 1)))"
+    return F.array_distinct(F.regexp_extract_all(outline, F.lit(rf"(?:\A|{ENTRY_BREAK})(Data\.[^{PART_BREAK}]*)")))
 
 
-def train(examples: DataFrame, scratch: Scratch) -> DataFrame:
+def train(examples: DataFrame) -> DataFrame:
     """From ``paths``, ``label`` and ``n_events``, count the events of each label that have each path.
 
     The count under ``ANY_PATH`` is that of all the label's events.
     """
-    seen = examples.selectExpr("label", "n_events", f"explode(array_append(paths, '{ANY_PATH}')) AS path")
-    return scratch.keep(seen.groupBy("label", "path").agg(F.expr("sum(n_events) AS n_events")))
+    seen = examples.withColumn("path", F.explode(F.array_append("paths", ANY_PATH)))
+    return seen.groupBy("label", "path").agg(F.sum("n_events").alias("n_events"))
 
 
 def suggest(path_sets: DataFrame, model: DataFrame) -> DataFrame:
-    """For distinct ``paths``, the likeliest label as ``suggested_table``, with its share as ``confidence``.
+    """For each ``set_id`` with its ``paths``, the likeliest label as ``suggested_table``, and its ``confidence``.
 
-    A set none of whose paths was seen gets the commonest label. The sets are read twice.
+    A set none of whose paths was seen gets the commonest label. Both inputs are read several times.
     """
-    counts = model.where(f"path != '{ANY_PATH}'")
-    labels = model.groupBy("label").agg(
-        F.expr(f"sum(if(path = '{ANY_PATH}', n_events, 0)) AS n_labelled"), F.expr(f"sum(if(path = '{ANY_PATH}', 0, n_events)) AS n_paths")
-    )
-    vocabulary = counts.selectExpr("count(DISTINCT path)").scalar()
-    commonest = labels.selectExpr("max(struct(n_labelled, label)).label", "max(n_labelled) / sum(n_labelled)").toDF("label", "share")
+    priors = model.where(F.col("path") == ANY_PATH).selectExpr("label", "n_events AS n_labelled")
+    commonest = priors.select(F.max(F.struct("n_labelled", "label"))["label"]).scalar()
+    its_share = priors.select(F.max("n_labelled") / F.sum("n_labelled")).scalar()
 
-    # Every path costs a label what an unseen one does; each path that the label has seen earns some back.
-    earned = (
-        path_sets.selectExpr("paths", "explode(paths) AS path")
-        .join(counts, "path")
-        .groupBy("paths", "label")
-        .agg(F.expr(f"double(sum(cast(ln(1 + n_events / {SMOOTHING}D) AS decimal(18, 12)))) AS earned"))
-    )
-    scored = earned.join(labels.withColumn("vocabulary", vocabulary), "label").selectExpr(
-        "paths", "label", f"ln(n_labelled) + earned + size(paths) * ln({SMOOTHING}D / (n_paths + {SMOOTHING}D * vocabulary)) AS score"
+    odds = F.exp(F.col("score") - F.max("score").over(Window.partitionBy("set_id")))
+    scores = _scores(path_sets, model.where(F.col("path") != ANY_PATH), priors).withColumn("odds", odds)
+    best = scores.groupBy("set_id").agg(
+        F.max(F.struct("score", "label"))["label"].alias("label"), (1 / F.sum("odds")).alias("share")
     )
-    ranked = scored.groupBy("paths").agg(F.expr("sort_array(collect_list(struct(score, label)), false) AS ranked"))
-    best = ranked.selectExpr(
-        "paths", "ranked[0].label AS label", "1 / aggregate(ranked, 0D, (total, other) -> total + exp(other.score - ranked[0].score)) AS share"
+    return path_sets.join(best, "set_id", "left").select(
+        "set_id",
+        F.coalesce("label", commonest).alias("suggested_table"),
+        F.round(F.coalesce("share", its_share), 9).alias("confidence"),
     )
-    return path_sets.join(best, "paths", "left").select(
-        "paths",
-        F.coalesce("label", commonest.select("label").scalar()).alias("suggested_table"),
-        F.coalesce("share", commonest.select("share").scalar()).alias("confidence"),
+
+
+def _scores(path_sets: DataFrame, counts: DataFrame, priors: DataFrame) -> DataFrame:
+    """Log-probabilities per set and label. Every path costs what an unseen one does; a seen one earns some back."""
+    # A sum of decimals doesn't depend on the order of rows, so neither do ties between labels.
+    earns = F.log1p(F.col("n_events") / SMOOTHING).cast("decimal(18, 12)")
+    earned = (
+        path_sets.select("set_id", F.size("paths").alias("set_size"), F.explode("paths").alias("path"))
+        .join(counts.select("path", "label", earns.alias("earns")), "path")
+        .groupBy("set_id", "set_size", "label")
+        .agg(F.sum("earns").cast("double").alias("earned"))
     )
+    vocabulary = counts.select(F.count_distinct("path")).scalar()
+    sizes = counts.groupBy("label").agg(F.sum("n_events").alias("n_paths"))
+    labels = sizes.withColumn("unseen", F.log(SMOOTHING / (F.col("n_paths") + SMOOTHING * vocabulary)))
+    score = F.log("n_labelled") + F.col("earned") + F.col("set_size") * F.col("unseen")
+    return earned.join(labels.join(priors, "label"), "label").select("set_id", "label", score.alias("score"))

@@ -1,136 +1,72 @@
-"""Between JSON events and the typed, nested rows of a table."""
+"""From JSON events to the typed, nested rows of a table."""
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
-from functools import reduce
 from operator import attrgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from eventweir.functions import dates
 from eventweir.functions.json_text import quote_fractions
 from eventweir.functions.shapes import STAMP
-from eventweir.functions.sql import identifier, literal
-from eventweir.operators.events import FACTS, without_positions
-from eventweir.operators.parsing import as_sent, parse
-from eventweir.warehouse.dataset import INGEST_DAY, Dataset, Table
-from eventweir.warehouse.folders import local_frame
+from eventweir.functions.text import quoted
 from eventweir.warehouse.schema import RECORD, SCALAR_TYPES, Field
+from eventweir.warehouse.tables import INGEST_DAY
 
-DAY_OF_INGESTION = f"date(arrived_at) AS {INGEST_DAY}"
+# No column of a table can have this name.
+_ARRIVAL = "~arrived_at"
 
-Converters = Mapping[str, Callable[[str], str]]
 
-_JSON_OUTPUT = "map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss', 'ignoreNullFields', 'true')"
-
-
-def typed_rows(events: DataFrame, table: Table, localized: bool = False) -> DataFrame:
-    """Events that fit the table as its rows, with the processing stamp and ``ingest_day``.
+class RowTyper:
+    """Reads ``event_json`` under a table's schema, and adds the processing stamp and ``ingest_day``.
 
     Spark's JSON reader refuses days past the month's end and doesn't convert zones, so dates are read as text
-    and converted afterwards. So are date-times, unless the events are known to be ``localized``.
+    and converted afterwards. So are date-times, unless the events are known to be ``localized``. One typer
+    serves all tables of a load, which saves building the expressions that they share again and again.
     """
-    converters = {"DATE": dates.parse_date} | ({} if localized else {"DATETIME": dates.parse_datetime})
-    by_name, by_column = (_read_as(table.fields, converters, name) for name in (attrgetter("name"), attrgetter("column")))
-    event = f"cast(from_json({quote_fractions('event_json')}, {literal(by_name)}) AS {by_column}) AS event"
-    columns = []
-    for f in table.fields:
-        value = _stamp(f) if f.name == STAMP else _converted(f"event.{identifier(f.column)}", f, converters)
-        columns.append(f"{value} AS {identifier(f.column)}")
-    return events.selectExpr(event, "arrived_at").selectExpr(*columns, DAY_OF_INGESTION)
-
-
-def _read_as(fields: Sequence[Field], converters: Converters, name: Callable[[Field], str]) -> str:
-    members = []
-    for f in fields:
-        if f.type == RECORD:
-            element = _read_as(f.children, converters, name)
-        else:
-            element = "string" if f.type in converters else SCALAR_TYPES[f.type].simpleString()
-        members.append(f"{identifier(name(f))}: {f'array<{element}>' if f.is_repeated else element}")
-    return f"struct<{', '.join(members)}>"
-
-
-def _converted(value: str, f: Field, converters: Converters) -> str:
-    """A parsed value with its dates converted; branches without any are left as they are."""
-    element = converted = "item" if f.is_repeated else value
-    if f.type in converters:
-        converted = converters[f.type](element)
-    elif f.type == RECORD:
-        parsed = [f"{element}.{identifier(child.column)}" for child in f.children]
-        members = [_converted(member, child, converters) for member, child in zip(parsed, f.children, strict=True)]
-        if members != parsed:
-            named = ", ".join(f"{literal(child.column)}, {member}" for member, child in zip(members, f.children, strict=True))
-            converted = f"if({element} IS NULL, NULL, named_struct({named}))"
-    if converted == element:
-        return value
-    return f"transform({value}, item -> {converted})" if f.is_repeated else converted
-
-
-def _stamp(f: Field) -> str:
-    fits = f.type in ("DATETIME", "STRING") and not f.is_repeated
-    stamp = dates.start_of_slot(dates.to_local("arrived_at"), timedelta(seconds=1))
-    return f"cast({stamp if fits else 'NULL'} AS {f.spark_type.simpleString()})"
-
-
-def to_json(fields: Sequence[Field]) -> str:
-    """SQL for a row's fields as a JSON object without nulls and empty containers, timestamps cut to the second."""
-    members = ", ".join(f"{literal(f.name)}, {_pruned(identifier(f.column), f)}" for f in fields)
-    return f"to_json(named_struct({members}), {_JSON_OUTPUT})"
-
 
-def _pruned(value: str, f: Field) -> str:
-    element = pruned = "item" if f.is_repeated else value
-    if f.type == RECORD:
-        members = ", ".join(f"{literal(c.name)}, {_pruned(f'{element}.{identifier(c.column)}', c)}" for c in f.children)
-        is_empty = " AND ".join(f"record.{identifier(c.name)} IS NULL" for c in f.children)
-        pruned = f"get(filter(array(named_struct({members})), record -> NOT ({is_empty})), 0)"
-    if f.is_repeated:
-        return f"get(filter(array(array_compact(transform({value}, item -> {pruned}))), items -> size(items) > 0), 0)"
-    return pruned
-
-
-def leaf_counts(fields: Sequence[Field]) -> str:
-    """SQL for an array of ``path`` and ``n``: how many non-null values a row holds at each scalar path."""
-    counts = []
-
-    def visit(f: Field, path: str, value: str, n_arrays: int) -> None:
-        if n_arrays and f.is_repeated:
-            value = f"flatten(array_compact({value}))"
-        n_arrays += f.is_repeated
-        for child in f.children:
-            visit(child, f"{path}.{child.name}", f"{value}.{identifier(child.column)}", n_arrays)
-        if f.type != RECORD:
-            count = f"coalesce(array_size(array_compact({value})), 0)" if n_arrays else f"int({value} IS NOT NULL)"
-            counts.append(f"named_struct('path', {literal(path)}, 'n', {count})")
-
-    for top in fields:
-        visit(top, top.name, identifier(top.column), 0)
-    return f"array({', '.join(counts)})"
-
-
-def stored_values(dataset: Dataset, tables: Collection[Table]) -> DataFrame:
-    """Every non-null value of tables of any schemas, as ``table_name``, ``field_path``, JSON ``kind`` and ``text``."""
-    exports = [local_frame(dataset.spark, [], "table_name string, payload string")]
-    for table in tables:
-        row = f"struct({', '.join(identifier(f.column) for f in table.fields)})"
-        exports.append(table.read().selectExpr(literal(table.name), f"to_json({row}, {_JSON_OUTPUT})"))
-    leaves = parse(reduce(DataFrame.union, exports), as_sent, {"leaves": FACTS["leaves"]}).selectExpr("table_name", "inline(leaves)")
-    return leaves.where("kind != 'null'").selectExpr("table_name", f"replace({without_positions('leaf_path')}, '~') AS field_path", "kind", "text")
-
-
-def column_or_null(table: Table, path: str, field_type: str, mode: str = "NULLABLE", inside: tuple[str, str] | None = None) -> str:
-    """SQL for a field of a table, or a typed null if the table doesn't hold it with that type and mode.
-
-    ``inside`` gives the path of a repeated record and the SQL for one of its elements, to read ``path`` from.
-    """
-    missing = f"cast(NULL AS {Field(path, field_type, mode).spark_type.simpleString()})"
-    walked, steps = ([inside[0]], [inside[1]]) if inside else ([], [])
-    *parents, leaf = path.split(".")
-    for name, wanted in [*((parent, (RECORD, "NULLABLE")) for parent in parents), (leaf, (field_type, mode))]:
-        walked.append(name)
-        found = table.field(".".join(walked))
-        if found is None or (found.type, found.mode) != wanted:
-            return missing
-        steps.append(identifier(found.column))
-    return ".".join(steps)
+    def __init__(self, localized: bool):
+        self._converters = {"DATE": dates.parse_date} | ({} if localized else {"DATETIME": dates.parse_datetime})
+        self._text = quote_fractions(F.col("event_json"))
+        self._stamp = dates.round_down(dates.to_local(quoted(_ARRIVAL)), timedelta(seconds=1))
+        self._day = F.to_date(quoted(_ARRIVAL))
+
+    def rows(self, events: DataFrame, fields: Sequence[Field]) -> DataFrame:
+        """Events that fit the fields as rows of them."""
+        event = F.from_json(self._text, self._read_as(fields, attrgetter("name")))
+        renamed = event.cast(self._read_as(fields, attrgetter("column")))
+        parsed = events.withColumn("event", renamed).selectExpr("event.*", f"arrived_at AS {quoted(_ARRIVAL)}")
+
+        changed = {f.column: self._converted(F.col(quoted(f.column)), f) for f in fields if self._has_dates(f)}
+        for f in fields:
+            if f.name == STAMP and f.type in ("DATETIME", "STRING") and not f.is_repeated:
+                changed[f.column] = self._stamp if f.type == "DATETIME" else dates.as_text(self._stamp)
+        return parsed.withColumns(changed | {INGEST_DAY: self._day}).drop(_ARRIVAL)
+
+    def _read_as(self, fields: Sequence[Field], name: Callable[[Field], str]) -> StructType:
+        struct = StructType()
+        for f in fields:
+            if f.type == RECORD:
+                element = self._read_as(f.children, name)
+            else:
+                element = StringType() if f.type in self._converters else SCALAR_TYPES[f.type]
+            struct.add(name(f), ArrayType(element) if f.is_repeated else element)
+        return struct
+
+    def _has_dates(self, field: Field) -> bool:
+        return field.type in self._converters or any(map(self._has_dates, field.children))
+
+    def _converted(self, value: Column, field: Field) -> Column:
+        """A parsed value with its dates converted; branches without any are left as they are."""
+
+        def convert(element: Column) -> Column:
+            if field.type != RECORD:
+                return self._converters[field.type](element)
+            record = element
+            for child in filter(self._has_dates, field.children):
+                record = record.withField(quoted(child.column), self._converted(element[child.column], child))
+            return record
+
+        return F.transform(value, convert) if field.is_repeated else convert(value)

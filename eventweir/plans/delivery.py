@@ -2,70 +2,77 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from eventweir.functions.json_text import rejection_reason
-from eventweir.functions.sql import literals
-from eventweir.operators.fallback import fallback_rows
-from eventweir.operators.typed_rows import typed_rows
+from eventweir.operators.fallback import with_fallback_columns
+from eventweir.operators.typed_rows import RowTyper
 from eventweir.warehouse.dataset import Dataset, UnknownTable
 from eventweir.warehouse.fanout import Fanout, key_of
-from eventweir.warehouse.folders import Scratch
 from eventweir.warehouse.retry import RetryPolicy
+from eventweir.warehouse.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
-# Columns that hold an event's content, as opposed to facts about it.
+# Columns that hold an event's content, and columns that are worked out from it.
 CONTENT = ("payload", "event_json", "outline", "envelope", "old_stamp")
 _DERIVED = ("is_event", "is_untyped", "dedup_key", "digest", "shape_id")
-_LARGE_LOAD_BYTES = 64 << 20
 
 
-def sort_out(events: DataFrame, scratch: Scratch) -> Fanout:
-    """Sort events by ``destination`` and, if the job's data is large, by day, which is how their files are cut."""
-    together = "date(arrived_at)" if scratch.size() > _LARGE_LOAD_BYTES else "0"
-    return Fanout(events.drop("payload", "outline", "old_stamp"), scratch, together)
+def sort_out(events: DataFrame, n_pieces: int, scratch: Scratch) -> Fanout:
+    """Sort events by ``destination`` and arrival, so that each file of a table holds a short stretch of one day."""
+    return Fanout(events.drop("payload", "outline", "old_stamp"), ["arrived_at", F.xxhash64("seq")], n_pieces, scratch)
 
 
 def deliver(
-    fanout: Fanout, dataset: Dataset, load_id: str, retry: RetryPolicy, marked: str = "false", localized: bool = False
+    fanout: Fanout,
+    dataset: Dataset,
+    load_id: str,
+    retry: RetryPolicy,
+    marked: Column | bool = False,
+    localized: bool = False,
 ) -> DataFrame:
     """Append events to their destinations: typed to event tables, as six strings to the fallback table.
 
     A table that cannot be written in all attempts has its rows diverted to the fallback table. If that cannot
     be written either, the load fails and can be run again: whatever it did write is then skipped.
-    Returns all rows handed in, with ``is_diverted``. ``marked`` is for ``fallback_rows``, ``localized`` for
-    ``typed_rows``.
+
+    ``marked`` says which fallback rows get markers, and ``localized`` that all date-times are local already.
+    Returns all rows handed in, with ``is_diverted``.
     """
-    tables = dataset.tables([dataset.fallback_table, *fanout.destinations])
-    if missing := {dataset.fallback_table, *fanout.destinations} - set(tables):
+    wanted = {dataset.fallback_table, *fanout.destinations}
+    tables = dataset.tables(wanted)
+    if missing := wanted - set(tables):
         raise UnknownTable(f"tables {sorted(missing)} don't exist; migrate first")
-    fallback = tables[dataset.fallback_table]
+    fallback, typer = tables[dataset.fallback_table], RowTyper(localized)
+    diversion_prefix = f"{load_id}.diverted."
+    diversions = set(fallback.loads.load_ids(diversion_prefix))
 
-    def diversion_of(name: str) -> str:
-        return f"{load_id}.diverted.{key_of(name)}"
+    def is_diverted(name: str) -> bool:
+        return diversion_prefix + key_of(name) in diversions
 
-    def write(name: str, rows: DataFrame) -> None:
+    def write(name: str, events: DataFrame) -> None:
         if name == fallback.name:
-            fallback.append(fallback_rows(rows, marked), load_id)
-        elif not fallback.log.has(diversion_of(name)):
-            tables[name].append(typed_rows(rows, tables[name], localized), load_id)
+            fallback.append(with_fallback_columns(events, marked), load_id)
+        elif not is_diverted(name):
+            tables[name].append(typer.rows(events, tables[name].fields), load_id)
 
-    def divert(name: str, rows: DataFrame) -> None:
+    def divert(name: str, events: DataFrame) -> None:
         if name == fallback.name:
             raise OSError(f"load {load_id} could not write the fallback table")
-        if not tables[name].log.has(load_id):
+        if not tables[name].loads.has(load_id):
             log.error("load %s diverts the rows of %s to %s", load_id, name, fallback.name)
-            fallback.append(fallback_rows(rows), diversion_of(name))
+            fallback.append(with_fallback_columns(events), diversion_prefix + key_of(name))
+            diversions.add(diversion_prefix + key_of(name))
 
     fanout.write(write, divert, retry)
-    diversions = set(fallback.log.load_ids(f"{load_id}.diverted."))
-    diverted = [name for name in fanout.destinations if diversion_of(name) in diversions]
-    return fanout.rows().selectExpr("*", f"coalesce(destination IN ({literals(diverted) or 'NULL'}), false) AS is_diverted")
+    was_diverted = F.col("destination").isin(*filter(is_diverted, fanout.destinations))
+    return fanout.rows().withColumn("is_diverted", F.coalesce(was_diverted, F.lit(False)))
 
 
 def quarantine(events: DataFrame, dataset: Dataset, load_id: str) -> None:
     """Set aside the messages that are no events, with their raw text, a reason and their place in the source."""
     origin = [name for name in events.columns if name not in (*CONTENT, *_DERIVED)]
-    rejected = events.where("NOT is_event").selectExpr(*origin, f"{rejection_reason('payload')} AS reason", "payload")
+    rejected = events.where("NOT is_event").select(*origin, rejection_reason("payload").alias("reason"), "payload")
     dataset.side_output("quarantine").append(rejected.hint("rebalance"), load_id)

@@ -4,105 +4,108 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.functions import dates
-from eventweir.functions.shapes import STAMP
-from eventweir.functions.sql import literal
-from eventweir.operators.conformance import with_verdicts
-from eventweir.operators.events import DIGEST, read_events, read_stored_rows, route, scalar_text
+from eventweir.operators.conformance import with_shape_id, with_verdicts
+from eventweir.operators.events import read_events, route, scalar_text, with_identity
 from eventweir.operators.fallback import FALLBACK_COLUMNS
+from eventweir.operators.partitioning import piece_count
 from eventweir.plans.delivery import deliver, quarantine, sort_out
+from eventweir.plans.ingestion import loadable_events
+from eventweir.sources.refused import as_failed_inserts
 from eventweir.warehouse.dataset import Dataset
 from eventweir.warehouse.fanout import in_parallel
-from eventweir.warehouse.folders import Scratch
-from eventweir.warehouse.retry import RetryPolicy
+from eventweir.warehouse.retry import DEFAULT_RETRY, RetryPolicy
+from eventweir.warehouse.scratch import Scratch
+from eventweir.warehouse.tables import INGEST_DAY
 
+_FIRST_WRITE_VERDICT = "CASE WHEN NOT is_event THEN 'rejected' WHEN is_untyped THEN 'untyped' ELSE verdict END"
+_REPLAY_OUTCOME = """
+    CASE WHEN NOT is_event THEN 'unreadable'
+         WHEN is_untyped THEN 'untyped'
+         WHEN verdict = 'accepted' THEN 'restored'
+         ELSE verdict END"""
 
-def first_write(messages: DataFrame, dataset: Dataset, load_id: str, retry: RetryPolicy = RetryPolicy()) -> DataFrame:
+
+def _check(events: DataFrame, dataset: Dataset, scratch: Scratch) -> tuple[DataFrame, int]:
+    """The events, parsed once, with their event table's ``verdict``; and into how many pieces to sort them."""
+    dataset.require_migrated(dataset.fallback_table)
+    kept = scratch.keep(with_shape_id(events))
+    event_tables = dataset.catalog.fields().where(F.col("table_name") != dataset.fallback_table)
+    return with_verdicts(kept, event_tables, scratch).drop("n_new", "n_misfit"), piece_count(kept)
+
+
+def first_write(messages: DataFrame, dataset: Dataset, load_id: str, retry: RetryPolicy = DEFAULT_RETRY) -> DataFrame:
     """Store the messages that their tables accept, and leave the refused ones in the ``retry`` side output.
 
-    Refused rows have the form that ``plans.recovery`` takes. Returns the number of messages per table and
-    verdict; a message that is no event counts as ``rejected`` under the empty table name.
+    Refused rows have the form that ``plans.recovery`` takes. Returns ``n_messages`` per ``table_name`` and
+    ``verdict``; a message that is no event counts as ``rejected`` under the empty table name.
     """
+    summary = dataset.side_output("first_write_counts")
     with Scratch(dataset.spark) as scratch:
-        parsed = read_events(messages, "event_json", "outline", keep_rejected=True)
-        events = scratch.keep(route(parsed, dataset.fallback_table))
-        judged = with_verdicts(events, dataset.catalog.fields(), scratch, among="NOT is_untyped")
-        stored = judged.where("is_untyped OR verdict = 'accepted'").selectExpr("*", "table_name AS destination")
-        stamp = f"""concat('{{"{STAMP}":"', {dates.processing_time("arrived_at")}, '"', if(event_json = '{{}}', '', ','))"""
-        refused = judged.where("verdict != 'accepted'").selectExpr(
-            "table_name", f"{stamp} || substr(event_json, 2) AS row_json", "event_time", "arrived_at AS failed_at"
-        )
-        counts = judged.groupBy(
-            F.expr("coalesce(table_name, '') AS table_name"),
-            F.expr("CASE WHEN NOT is_event THEN 'rejected' WHEN is_untyped THEN 'untyped' ELSE verdict END AS verdict"),
-        ).agg(F.expr("count(*) AS n_messages"))
-        summary = dataset.side_output("first_write_counts", counts.schema)
-        in_parallel(
-            dataset.spark,
-            [
-                lambda: deliver(sort_out(stored, scratch), dataset, load_id, retry, localized=True),
-                lambda: dataset.side_output("retry").append(refused.hint("rebalance"), load_id),
-                lambda: quarantine(events, dataset, load_id),
-                lambda: summary.append(counts, load_id),
-            ],
-        )
-    return summary.read_load(load_id)
+        events, n_pieces = _check(loadable_events(messages, dataset), dataset, scratch)
+        events = events.withColumn("verdict", F.expr(_FIRST_WRITE_VERDICT))
+        stored = events.where("verdict IN ('accepted', 'untyped')").withColumn("destination", F.col("table_name"))
+        refused = as_failed_inserts(events.where("verdict NOT IN ('accepted', 'untyped', 'rejected')"))
+        counts = events.fillna({"table_name": ""}).groupBy("table_name", "verdict").count()
+        writes = [
+            lambda: deliver(sort_out(stored, n_pieces, scratch), dataset, load_id, retry, localized=True),
+            lambda: dataset.side_output("retry").append(refused.hint("rebalance"), load_id),
+            lambda: quarantine(events.drop("verdict"), dataset, load_id),
+            lambda: summary.append(counts.withColumnRenamed("count", "n_messages"), load_id),
+        ]
+        in_parallel(dataset.spark, writes)
+    return summary.read_loads(load_id)
 
 
-def reinsert(failed: DataFrame, dataset: Dataset, load_id: str, retry: RetryPolicy = RetryPolicy()) -> DataFrame:
-    """Try refused rows once more; those still refused go to the fallback table, with nulls for what they lack.
+def reinsert(refused: DataFrame, dataset: Dataset, load_id: str, retry: RetryPolicy = DEFAULT_RETRY) -> DataFrame:
+    """Try refused messages once more; those still refused go to the fallback table, with nulls for what they lack.
 
-    ``failed`` has ``seq``, ``table_name``, ``row_json`` and ``arrived_at``. Returns, for every readable row,
-    its ``verdict``, where it was ``written_to``, its ``event_id`` and its new ``processing_time``.
+    Returns, for every readable row, its ``seq``, ``table_name`` and ``verdict``, where it was ``written_to``,
+    its ``event_id`` and its new ``processing_time``.
     """
-    fallback = literal(dataset.fallback_table)
+    reinsertions, fallback = dataset.side_output("reinsertions"), F.lit(dataset.fallback_table)
     with Scratch(dataset.spark) as scratch:
-        rows = scratch.keep(read_stored_rows(failed, "event_json", "outline"))
-        judged = with_verdicts(rows, dataset.catalog.fields().where(f"table_name != {fallback}"), scratch)
-        routed = judged.selectExpr("*", f"if(verdict = 'accepted', table_name, {fallback}) AS destination")
-        delivered = deliver(sort_out(routed, scratch), dataset, load_id, retry)
-        report = delivered.selectExpr(
+        rows, n_pieces = _check(read_events(refused, "event_json", "outline", normalize=False), dataset, scratch)
+        destination = F.when(F.col("verdict") == "accepted", F.col("table_name")).otherwise(fallback)
+        fanout = sort_out(rows.withColumn("destination", destination), n_pieces, scratch)
+        report = deliver(fanout, dataset, load_id, retry).select(
             "seq",
             "table_name",
             "verdict",
-            f"if(is_diverted, {fallback}, destination) AS written_to",
-            f"{scalar_text('Id')} AS event_id",
-            f"{dates.processing_time('arrived_at')} AS processing_time",
+            F.when(F.col("is_diverted"), fallback).otherwise(F.col("destination")).alias("written_to"),
+            scalar_text("Id").alias("event_id"),
+            dates.processing_time("arrived_at").alias("processing_time"),
         )
-        reinsertions = dataset.side_output("reinsertions")
         reinsertions.append(report, load_id)
-    return reinsertions.read_load(load_id)
+    return reinsertions.read_loads(load_id)
 
 
-def replay_fallback(rows: DataFrame, dataset: Dataset, load_id: str, retry: RetryPolicy = RetryPolicy()) -> DataFrame:
+def replay_fallback(rows: DataFrame, dataset: Dataset, load_id: str, retry: RetryPolicy = DEFAULT_RETRY) -> DataFrame:
     """Restore the fallback rows whose payloads fit their tables by now, each distinct payload once.
 
     ``rows`` come from an earlier fallback table, with ``ingest_day``. Those that still don't fit go unchanged
-    to this dataset's. Returns the number of rows and of distinct payloads per table and outcome.
+    to this dataset's. Returns ``n_rows`` and the distinct ``n_payloads`` per ``table_name`` and ``outcome``.
     """
-    fallback = dataset.table(dataset.fallback_table)
+    summary, fallback = dataset.side_output("replay_counts"), dataset.table(dataset.fallback_table)
+    messages = rows.withColumn("payload", F.col("MessagePayload"))
+    parsed = read_events(messages, "event_json", "outline", normalize=False, keep_rejected=True).drop("payload")
     with Scratch(dataset.spark) as scratch:
-        parsed = read_stored_rows(rows.selectExpr("*", "MessagePayload AS payload"), "event_json", "outline", column="payload", keep_rejected=True)
-        events = scratch.keep(route(parsed.drop("payload"), fallback.name).selectExpr("*", DIGEST))
-        outcome = """CASE WHEN NOT is_event THEN 'unreadable' WHEN is_untyped THEN 'untyped'
-                          WHEN verdict = 'accepted' THEN 'restored' ELSE verdict END AS outcome"""
-        judged = with_verdicts(events, dataset.catalog.fields(), scratch, among="NOT is_untyped").selectExpr("*", outcome)
+        events, n_pieces = _check(with_identity(route(parsed, fallback.name)), dataset, scratch)
+        events = events.withColumn("outcome", F.expr(_REPLAY_OUTCOME)).fillna({"table_name": fallback.name})
         restored = (
-            judged.where("outcome = 'restored'")
-            .groupBy(F.expr("table_name AS destination"), "digest")
-            .agg(F.expr("min(struct(event_json, envelope)) AS event"))
-            .selectExpr("destination", "event.*", f"{dates.NOW} AS arrived_at")
-        )
-        remaining = judged.where("outcome != 'restored'").select(*FALLBACK_COLUMNS, "ingest_day")
-        counts = judged.groupBy(F.expr(f"coalesce(table_name, {literal(fallback.name)}) AS table_name"), "outcome").agg(
-            F.expr("count(*) AS n_rows"), F.expr("count(DISTINCT digest) AS n_payloads")
+            events.where("outcome = 'restored'")
+            .groupBy("table_name", "digest")
+            .agg(F.min(F.struct("event_json", "envelope")).alias("event"))
+            .selectExpr("table_name AS destination", "digest AS seq", "event.*")
+            .withColumn("arrived_at", dates.now())
         )
-        summary = dataset.side_output("replay_counts", counts.schema)
-        in_parallel(
-            dataset.spark,
-            [
-                lambda: deliver(sort_out(restored, scratch), dataset, load_id, retry),
-                lambda: fallback.append(remaining.hint("rebalance", "ingest_day"), load_id),
-                lambda: summary.append(counts, load_id),
-            ],
+        remaining = events.where("outcome != 'restored'").select(*FALLBACK_COLUMNS, INGEST_DAY)
+        counts = events.groupBy("table_name", "outcome").agg(
+            F.count("*").alias("n_rows"), F.count_distinct("digest").alias("n_payloads")
         )
-    return summary.read_load(load_id)
+        writes = [
+            lambda: deliver(sort_out(restored, n_pieces, scratch), dataset, load_id, retry),
+            lambda: fallback.append(remaining.hint("rebalance", INGEST_DAY), load_id),
+            lambda: summary.append(counts, load_id),
+        ]
+        in_parallel(dataset.spark, writes)
+    return summary.read_loads(load_id)

@@ -1,5 +1,8 @@
 """The ingestion itself, for one bounded set of messages: a backfill, or one micro-batch of a stream.
 
+Messages are parsed once. Schemas are then decided on the distinct shapes, and copies on keys and times, so
+the events themselves are shuffled only to be sorted by table.
+
 Every message ends with one outcome, recorded in the dataset's ledger:
 
 ``rejected``    it is no JSON object; its text goes to the quarantine
@@ -13,37 +16,49 @@ Every message ends with one outcome, recorded in the dataset's ledger:
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventweir.functions.sql import literal, literals
-from eventweir.operators.conformance import SHAPE_ID, per_event
-from eventweir.operators.events import DEDUP_KEY, DIGEST, read_events, route
+from eventweir.functions.shapes import STAMP
+from eventweir.operators.conformance import per_event, with_shape_id
+from eventweir.operators.events import read_events, route, with_identity
 from eventweir.operators.evolution import Growth, evolve
 from eventweir.operators.fallback import fallback_definition
-from eventweir.operators.sessions import SESSION_GAP, duplicates
+from eventweir.operators.partitioning import piece_count
+from eventweir.operators.sessions import SESSION_GAP, mark_copies
 from eventweir.plans.delivery import CONTENT, deliver, quarantine, sort_out
 from eventweir.warehouse.dataset import Dataset
 from eventweir.warehouse.fanout import Fanout, in_parallel
-from eventweir.warehouse.folders import Scratch
-from eventweir.warehouse.retry import RetryPolicy
+from eventweir.warehouse.retry import DEFAULT_RETRY, RetryPolicy
+from eventweir.warehouse.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
 # Among which events copies are removed, by the outcome that they would otherwise have.
 DEDUP_SCOPES = {"none": (), "refused": ("reinserted",), "all": ("stored", "reinserted")}
+
+# Conditions on ledger rows.
 IN_OWN_TABLE = "outcome IN ('stored', 'reinserted')"
 IN_FALLBACK = "outcome IN ('untyped', 'clash', 'diverted')"
 
+_OUTCOME_WITH_COPIES = """
+    CASE WHEN NOT is_event THEN 'rejected'
+         WHEN is_untyped THEN 'untyped'
+         WHEN verdict = 'accepted' THEN 'stored'
+         WHEN clashes THEN 'clash'
+         ELSE 'reinserted' END"""
+
 
 @dataclass(frozen=True)
 class LoadSettings:
+    """How copies are removed, and how often a table's write is tried."""
+
     session_gap: timedelta = SESSION_GAP
     dedup_scope: str = "refused"
-    retry: RetryPolicy = field(default_factory=RetryPolicy)
+    retry: RetryPolicy = DEFAULT_RETRY
 
     def __post_init__(self) -> None:
         if self.dedup_scope not in DEDUP_SCOPES:
@@ -52,85 +67,105 @@ class LoadSettings:
             raise ValueError("session_gap must be positive")
 
 
+DEFAULT_SETTINGS = LoadSettings()
+
+
 def migrate(dataset: Dataset) -> None:
     """Create the fallback table, or bring its definition up to date. Loads refuse to run without it."""
     dataset.migrate(fallback_definition(dataset.fallback_table))
 
 
+def loadable_events(messages: DataFrame, dataset: Dataset) -> DataFrame:
+    """Parse and route messages for ``load_events``, keeping those that are no events. Works on streams too."""
+    return route(read_events(messages, "event_json", "outline", keep_rejected=True), dataset.fallback_table)
+
+
 def load_messages(
-    messages: DataFrame, dataset: Dataset, load_id: str, settings: LoadSettings = LoadSettings(), earlier: DataFrame | None = None
+    messages: DataFrame, dataset: Dataset, load_id: str, settings: LoadSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Ingest messages with ``seq``, ``payload``, ``event_time`` and ``arrived_at``; other columns go to the ledger."""
-    events = route(read_events(messages, "event_json", "outline", keep_rejected=True), dataset.fallback_table)
-    return load_events(events, dataset, load_id, settings, earlier)
+    return load_events(loadable_events(messages, dataset), dataset, load_id, settings)
 
 
 def load_events(
     events: DataFrame,
     dataset: Dataset,
     load_id: str,
-    settings: LoadSettings = LoadSettings(),
+    settings: LoadSettings = DEFAULT_SETTINGS,
     earlier: DataFrame | None = None,
     localized: bool = True,
 ) -> DataFrame:
     """Ingest parsed and routed events, and return this load's part of the ledger.
 
-    A load that broke off can be run again under the same id: it decides from the catalog as it first found
-    it, and skips the writes that went through. The ledger is written last and marks the load as done.
+    A load that broke off can be run again under the same id, before any other load starts: it decides from
+    the catalog as it first found it, and skips the writes that went through. The ledger is written last and
+    marks the load as done.
+
     ``earlier`` are ledger rows of previous loads whose sessions may still be open. Events whose date-times
     didn't go through normalization are not ``localized``.
     """
-    ledger = dataset.side_output("ledger")
+    ledger = dataset.ledger
     if ledger.has(load_id):
         log.info("load %s was completed before; nothing to do", load_id)
-        return ledger.read_load(load_id)
+        return ledger.read_loads(load_id)
     dataset.require_migrated(dataset.fallback_table)
 
     with Scratch(dataset.spark) as scratch:
-        events, counts = scratch.keep_measured(events.selectExpr("*", DEDUP_KEY, DIGEST, SHAPE_ID), rejected="count_if(NOT is_event)")
-        growth = evolve(events.where("NOT is_untyped"), dataset.catalog.fields(load_id), scratch)
+        keyed = with_shape_id(with_identity(events)).drop("old_stamp")
+        events, found = scratch.keep_measured(keyed, n_messages=F.count("*"), n_events=F.count_if("is_event"))
+        growth = evolve(events.where("NOT is_untyped"), dataset.catalog.fields(without_load=load_id), scratch)
 
         def decide() -> Fanout:
             decided = _with_outcomes(events, growth, settings, earlier, scratch)
-            destination = f"CASE WHEN {IN_OWN_TABLE} THEN table_name WHEN {IN_FALLBACK} THEN {literal(dataset.fallback_table)} END"
-            return sort_out(decided.selectExpr("*", f"{destination} AS destination"), scratch)
+            return sort_out(_with_destination(decided, dataset), piece_count(events), scratch)
 
         jobs: list[Callable[[], object]] = [decide]
         if growth.has_grown:
             jobs.append(lambda: dataset.catalog.add(growth.additions, load_id))
-        if counts["rejected"]:
-            log.warning("load %s sets aside %d messages that are no JSON objects", load_id, counts["rejected"])
+        if n_rejected := found["n_messages"] - found["n_events"]:
+            log.warning("load %s sets aside %d messages that are no JSON objects", load_id, n_rejected)
             jobs.append(lambda: quarantine(events, dataset, load_id))
         fanout = in_parallel(dataset.spark, jobs)[0]
 
-        delivered = deliver(fanout, dataset, load_id, settings.retry, "outcome = 'clash'", localized)
-        entries = delivered.withColumns({"outcome": F.expr("if(is_diverted, 'diverted', outcome)"), "event_id": F.expr("envelope.Id.text")})
+        delivered = deliver(fanout, dataset, load_id, settings.retry, F.col("outcome") == "clash", localized)
+        entries = delivered.withColumn("outcome", F.expr("if(is_diverted, 'diverted', outcome)"))
         ledger.append(entries.drop(*CONTENT, "destination", "is_diverted", "is_event", "is_untyped"), load_id)
-    return ledger.read_load(load_id)
-
-
-def _with_outcomes(events: DataFrame, growth: Growth, settings: LoadSettings, earlier: DataFrame | None, scratch: Scratch) -> DataFrame:
-    outcome = """CASE WHEN NOT is_event THEN 'rejected' WHEN is_untyped THEN 'untyped' WHEN verdict = 'accepted' THEN 'stored'
-                      WHEN clashes THEN 'clash' ELSE 'reinserted' END AS outcome"""
-    judged = per_event(events, growth.shapes, "verdict", "clashes").selectExpr("*", outcome).drop("verdict", "clashes")
-    without_copies = F.lit(None).cast(events.schema["seq"].dataType)
-    if not DEDUP_SCOPES[settings.dedup_scope] or (settings.dedup_scope == "refused" and not growth.has_grown):
-        return judged.withColumn("kept_id", without_copies)
-
-    # Only events in scope are shuffled for this, and their content only once, to meet the verdict.
-    in_scope = f"outcome IN ({literals(DEDUP_SCOPES[settings.dedup_scope])})"
-    candidates = scratch.keep(judged.where(in_scope).select("dedup_key", "event_time", "digest", "seq"))
-    copies = scratch.keep(duplicates(candidates, settings.session_gap, earlier))
-    checked = judged.where(in_scope).join(copies, "seq", "left").withColumn("outcome", F.expr("if(kept_id IS NULL, outcome, 'duplicate')"))
-    return judged.where(f"NOT {in_scope}").withColumn("kept_id", without_copies).unionByName(checked)
-
-
-def verify_totals(dataset: Dataset) -> None:
-    """Fail unless every table holds exactly the rows that the ledger says it was given."""
-    ledger = dataset.side_output("ledger").read()
-    destination = f"if({IN_OWN_TABLE}, table_name, {literal(dataset.fallback_table)}) AS table_name"
-    given = ledger.where(f"{IN_OWN_TABLE} OR {IN_FALLBACK}").selectExpr(destination, "1 AS given", "0 AS found")
-    found = dataset.scan(dataset.tables().values()).selectExpr("table_name", "0", "1")
-    totals = given.union(found).groupBy("table_name").agg(F.sum("given").alias("given"), F.sum("found").alias("found"))
-    if differences := totals.where("given != found").head(10):
-        raise RuntimeError(f"tables and ledger disagree: {[row.asDict() for row in differences]}")
+    log.info("load %s took %d messages to %d tables", load_id, found["n_messages"], len(fanout.destinations))
+    return ledger.read_loads(load_id)
+
+
+def _with_outcomes(
+    events: DataFrame, growth: Growth, settings: LoadSettings, earlier: DataFrame | None, scratch: Scratch
+) -> DataFrame:
+    """Add each event's ``outcome`` and, for a duplicate, ``kept_id``."""
+    judged = per_event(events, growth.shapes, "verdict", "clashes")
+    judged = judged.withColumn("outcome", F.expr(_OUTCOME_WITH_COPIES)).drop("verdict", "clashes")
+    unchecked = judged.withColumn("kept_id", F.lit(None).cast(events.schema["seq"].dataType))
+    if settings.dedup_scope == "none" or (settings.dedup_scope == "refused" and not growth.has_grown):
+        return unchecked
+
+    in_scope = F.col("outcome").isin(*DEDUP_SCOPES[settings.dedup_scope])
+    checked = mark_copies(judged.where(in_scope), settings.session_gap, scratch, earlier)
+    checked = checked.withColumn("outcome", F.expr("if(kept_id IS NULL, outcome, 'duplicate')"))
+    return unchecked.where(~in_scope).unionByName(checked)
+
+
+def _with_destination(decided: DataFrame, dataset: Dataset) -> DataFrame:
+    """Add the ``destination`` that an ``outcome`` means; rejected messages and duplicates have none."""
+    own_table = F.when(F.expr(IN_OWN_TABLE), F.col("table_name"))
+    return decided.withColumn("destination", own_table.when(F.expr(IN_FALLBACK), dataset.fallback_table))
+
+
+def verify_load(dataset: Dataset, load_id: str) -> None:
+    """Fail unless every table holds exactly as many rows of a load as the ledger says it was given."""
+    given = _with_destination(dataset.ledger.read_loads(load_id), dataset).where("destination IS NOT NULL")
+    stored = dataset.scan(dataset.tables().values(), STAMP)
+    found = stored.where(F.substring_index("load_id", ".diverted.", 1) == load_id)
+    totals = (
+        given.selectExpr("destination", "1 AS given", "0 AS found")
+        .union(found.selectExpr("table_name", "0", "1"))
+        .groupBy("destination")
+        .agg(F.sum("given").alias("given"), F.sum("found").alias("found"))
+    )
+    if examples := totals.where("given != found").head(10):
+        raise RuntimeError(f"tables and ledger disagree about load {load_id}: {[row.asDict() for row in examples]}")

@@ -1,22 +1,29 @@
-"""Merge a replayed log into a table that already has rows."""
+"""Bring a replayed log into one table that already has rows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventweir.functions.sql import literal
-from eventweir.operators.conformance import per_event
-from eventweir.operators.events import read_events, route
+from eventweir.functions.names import may_route_to
+from eventweir.operators.conformance import per_event, with_shape_id
 from eventweir.operators.evolution import evolve
-from eventweir.operators.typed_rows import typed_rows
+from eventweir.operators.typed_rows import RowTyper
+from eventweir.plans.ingestion import loadable_events
 from eventweir.warehouse.dataset import Dataset
 from eventweir.warehouse.fanout import in_parallel
-from eventweir.warehouse.folders import Scratch
+from eventweir.warehouse.scratch import Scratch
+
+_ACTION = """
+    CASE WHEN clashes THEN 'clash'
+         WHEN event_id IS NULL THEN 'no_id'
+         WHEN is_stored THEN 'already_stored'
+         WHEN seq > first_seq THEN 'repeated'
+         ELSE 'inserted' END AS action"""
 
 
 def events_for(messages: DataFrame, dataset: Dataset, table_name: str) -> DataFrame:
-    """The messages' events that are routed to one table."""
-    events = route(read_events(messages, "event_json", "outline"), dataset.fallback_table)
-    return events.where(f"table_name = {literal(table_name)}").selectExpr("*", "true AS is_event")
+    """The events that are routed to one event table. Most other messages are skipped without being parsed."""
+    candidates = messages.where(may_route_to(F.col("payload"), table_name))
+    return loadable_events(candidates, dataset).where(F.col("table_name") == table_name)
 
 
 def merge_by_id(messages: DataFrame, dataset: Dataset, table_name: str, load_id: str) -> DataFrame:
@@ -28,31 +35,38 @@ def merge_by_id(messages: DataFrame, dataset: Dataset, table_name: str, load_id:
     """
     merges = dataset.side_output("merges")
     if merges.has(load_id):
-        return merges.read_load(load_id)
+        return merges.read_loads(load_id)
     with Scratch(dataset.spark) as scratch:
-        events = scratch.keep(events_for(messages, dataset, table_name))
-        growth = evolve(events, dataset.catalog.fields(load_id), scratch)
+        events = scratch.keep(with_shape_id(events_for(messages, dataset, table_name)))
+        growth = evolve(events, dataset.catalog.fields(without_load=load_id), scratch)
         if growth.has_grown:
             dataset.catalog.add(growth.additions, load_id)
-        tables = dataset.tables([table_name])
-
-        judged = per_event(events, growth.shapes, "clashes").selectExpr("*", "envelope.Id.text AS event_id")
-        has_id = "NOT clashes AND event_id IS NOT NULL"
-        stored = dataset.scan(tables.values(), "Id").where(f"load_id != {literal(load_id)} AND value IS NOT NULL")
-        holders = judged.where(has_id).selectExpr("event_id", "seq", "false AS is_stored").unionByName(
-            stored.selectExpr("value AS event_id", "true AS is_stored"), allowMissingColumns=True
-        )
-        firsts = holders.groupBy("event_id").agg(F.expr("min(seq) AS first_seq"), F.expr("bool_or(is_stored) AS is_stored"))
-        action = "CASE WHEN is_stored THEN 'already_stored' WHEN seq > first_seq THEN 'repeated' ELSE 'inserted' END AS action"
-        columns = ("seq", "event_id", "event_json", "arrived_at")
-        keyed = judged.where(has_id).join(firsts, "event_id").selectExpr(*columns, action)
-        others = judged.where(f"NOT ({has_id})").selectExpr(*columns, "if(clashes, 'clash', 'no_id')")
-        decided = scratch.keep(keyed.union(others))
-
-        inserted = decided.where("action = 'inserted'").selectExpr("*", "date(arrived_at) AS day").hint("rebalance", "day")
-        writes = [lambda: dataset.side_output("set_aside").append(decided.where("action IN ('no_id', 'clash')"), load_id)]
-        if table := tables.get(table_name):
-            writes.append(lambda: table.append(typed_rows(inserted, table, localized=True), load_id))
+        table = dataset.table_or_empty(table_name)
+
+        events = per_event(events, growth.shapes, "clashes").withColumn("event_id", F.col("envelope.Id.text"))
+        stored = dataset.scan([table], "Id").where(F.col("load_id") != load_id)
+        taken = scratch.keep(_taken_ids(events.where("NOT clashes"), stored.selectExpr("value AS event_id")))
+        decided = events.join(taken, "event_id", "left")
+        decided = scratch.keep(decided.selectExpr("seq", "event_id", "event_json", "arrived_at", _ACTION))
+
+        inserted = decided.where("action = 'inserted'").withColumn("day", F.to_date("arrived_at"))
+        set_aside = decided.where("action IN ('no_id', 'clash')")
+        writes = [lambda: dataset.side_output("set_aside").append(set_aside.hint("rebalance"), load_id)]
+        if table.fields:
+            typed = RowTyper(localized=True).rows(inserted.hint("rebalance", "day"), table.fields)
+            writes.append(lambda: table.append(typed, load_id))
         in_parallel(dataset.spark, writes)
         merges.append(decided.where("action != 'clash'").select("seq", "event_id", "action"), load_id)
-    return merges.read_load(load_id)
+    return merges.read_loads(load_id)
+
+
+def _taken_ids(events: DataFrame, stored_ids: DataFrame) -> DataFrame:
+    """The events' ids that are stored or sent repeatedly, with ``is_stored`` and the ``first_seq`` sent."""
+    holders = events.select("event_id", "seq").unionByName(stored_ids, allowMissingColumns=True)
+    return (
+        holders.where("event_id IS NOT NULL")
+        .groupBy("event_id")
+        .agg(F.min("seq").alias("first_seq"), F.bool_or(F.isnull("seq")).alias("is_stored"), F.count("*").alias("n"))
+        .where("first_seq IS NOT NULL AND n > 1")
+        .drop("n")
+    )

@@ -1,36 +1,46 @@
 """Create and update table definitions in bulk, from requests that give fields as name and type pairs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.functions.names import table_address
-from eventweir.functions.sql import literals, matches
-from eventweir.operators.schema_documents import FIELD_NAME, all_differ, scalar_type
+from eventweir.functions.shapes import has_case_twins
+from eventweir.operators.schema_documents import is_field_name, scalar_type
 from eventweir.warehouse.catalog import Definitions, resolve_layout
-from eventweir.warehouse.folders import Scratch
 from eventweir.warehouse.schema import SCALAR_TYPES
+from eventweir.warehouse.scratch import Scratch
 
-ADDRESS = f"{table_address('project_id', 'dataset_id', 'table_name')} AS table_address"
-SCHEMA_TEXT = f"concat('struct<', array_join(transform(field_pairs, f -> f.field_name || ':' || {scalar_type('f.field_type')}), ','), '>')"
+_DEFINITION = ("description", "field_pairs", "is_partitioned", "partition_field", "clustering_fields")
 
-_DEFINITION = "description, field_pairs, is_partitioned, partition_field, clustering_fields"
+
+def _with_address(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("table_address", table_address("project_id", "dataset_id", "table_name"))
 
 
 def check_requests(requests: DataFrame) -> DataFrame:
-    """Add ``table_address``, and ``is_valid``: there are fields, with legal, different names and known scalar types."""
-    legal = f"{matches('f.field_name', FIELD_NAME)} AND f.field_type IN ({literals(SCALAR_TYPES)})"
-    is_valid = f"size(field_pairs) > 0 AND forall(field_pairs, f -> {legal}) AND {all_differ('field_pairs.field_name')}"
-    return requests.selectExpr("*", ADDRESS, f"coalesce({is_valid}, false) AS is_valid")
+    """Add ``table_address``, and ``is_valid``: there are fields, with legal, different names and scalar types."""
+
+    def is_legal(pair: Column) -> Column:
+        return is_field_name(pair["field_name"]) & pair["field_type"].isin(*SCALAR_TYPES)
+
+    has_fields = F.size("field_pairs") > 0
+    is_valid = has_fields & F.forall("field_pairs", is_legal) & ~has_case_twins("field_pairs.field_name")
+    return _with_address(requests).withColumn("is_valid", F.coalesce(is_valid, F.lit(False)))
+
+
+def schema_text(field_pairs: Column) -> Column:
+    """Valid pairs as a Spark type, like ``struct<Id:string,Amount:decimal(38,9)>``."""
+    members = F.transform(field_pairs, lambda pair: F.concat_ws(":", pair["field_name"], scalar_type(pair["field_type"])))
+    return F.concat(F.lit("struct<"), F.array_join(members, ","), F.lit(">"))
 
 
 def existing_definitions(tables: DataFrame, fields: DataFrame) -> DataFrame:
     """Definitions for tables that were made elsewhere, from a list of them and of their columns."""
-    ordered = "sort_array(collect_list(struct(field_no, field_path AS field_name, field_type)))"
-    top_level = fields.where("NOT contains(field_path, '.')").groupBy("table_name").agg(
-        F.expr(f"transform({ordered}, f -> struct(f.field_name, f.field_type)) AS field_pairs")
-    )
-    described = tables.join(top_level, "table_name", "left").withColumn("field_pairs", F.expr("coalesce(field_pairs, array())"))
-    return resolve_layout(described.selectExpr("*", ADDRESS))
+    numbered_pair = F.struct("field_no", F.col("field_path").alias("field_name"), "field_type")
+    pairs = F.transform(F.sort_array(F.collect_list(numbered_pair)), lambda pair: pair.dropFields("field_no"))
+    top_level = fields.where(~F.col("field_path").contains(".")).groupBy("table_name").agg(pairs.alias("field_pairs"))
+    described = tables.join(top_level, "table_name", "left")
+    return resolve_layout(_with_address(described.withColumn("field_pairs", F.coalesce("field_pairs", F.array()))))
 
 
 def apply_requests(requests: DataFrame, definitions: Definitions, scratch: Scratch) -> DataFrame:
@@ -39,12 +49,18 @@ def apply_requests(requests: DataFrame, definitions: Definitions, scratch: Scrat
     Returns all definitions afterwards, with ``action`` (``created``, ``updated`` or ``untouched``),
     ``n_applied`` and ``last_request_id``.
     """
-    latest = check_requests(requests).where("is_valid").groupBy("table_address").agg(
-        F.expr("count(*) AS n_applied"),
-        F.expr(f"max_by(struct(request_id AS last_request_id, {_DEFINITION}), struct(requested_at, request_id)) AS last"),
+    last = F.max_by(F.struct("request_id", *_DEFINITION), F.struct("requested_at", "request_id"))
+    latest = (
+        check_requests(requests)
+        .where("is_valid")
+        .groupBy("table_address")
+        .agg(F.count("*").alias("n_applied"), last.alias("last"))
+        .select("table_address", "n_applied", "last.*")
     )
     known = definitions.current().selectExpr("table_address", "true AS existed")
-    changes = scratch.keep(resolve_layout(latest.select("table_address", "n_applied", "last.*")).join(known, "table_address", "left"))
+    changes = scratch.keep(resolve_layout(latest).join(known, "table_address", "left"))
     definitions.upsert(changes)
-    applied = changes.selectExpr("table_address", "if(existed, 'updated', 'created') AS action", "n_applied", "last_request_id")
+    applied = changes.selectExpr(
+        "table_address", "if(existed, 'updated', 'created') AS action", "n_applied", "request_id AS last_request_id"
+    )
     return definitions.current().join(applied, "table_address", "left").fillna({"action": "untouched", "n_applied": 0})

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.functions import dates
-from eventweir.functions.sql import literal
-from eventweir.operators.events import read_events, route
-from eventweir.sources.kafka import PARTITION, committed_offsets
+from eventweir.operators.events import ROUTING, read_events, route
+from eventweir.operators.partitioning import spread
+from eventweir.sources.kafka import PARTITION, PLACE, committed_offsets
 from eventweir.sources.tables import SCHEMAS
-from eventweir.warehouse.folders import AppendLog, Folder, Scratch
+from eventweir.warehouse.folders import LOAD_ID, AppendLog, Folder
+from eventweir.warehouse.scratch import Scratch
 
 
 def commit_log(output: Folder) -> AppendLog:
@@ -20,41 +21,43 @@ def resume(records: DataFrame, commits: DataFrame, group_id: str, output: Folder
     """Read every partition from the group's latest commit, write its events, and then commit the new position.
 
     Commits of earlier runs on the same ``output`` count too, so a further run reads only what is new. Returns
-    per partition the ``start_offset``, what was read, and the ``new_offset``.
+    per partition the ``start_offset``, counts of what was read, and the ``new_offset``.
     """
-    own = commit_log(output)
-    commits = commits.unionByName(own.read().where(f"load_id != {literal(load_id)}").drop("load_id"))
-    progress = AppendLog(output / "progress")
-    with Scratch(records.sparkSession) as scratch:
-        positions = committed_offsets(commits, group_id)
-        starts = scratch.keep(records.select(*PARTITION).distinct().join(positions, PARTITION, "left"))
-        unread = records.join(starts, PARTITION).where("start_offset IS NULL OR record_offset >= start_offset")
-        messages = unread.select("record_id", *PARTITION, "record_offset", "create_time", "payload")
-        read = AppendLog(output / "events")
-        read.append(route(read_events(messages, "event_json", keep_rejected=True)).drop("envelope", "old_stamp"), load_id, ["is_event"])
-
-        counts = read.read_load(load_id).groupBy(*PARTITION).agg(
-            F.expr("count(*) AS n_read"),
-            F.expr("count(table_name) AS n_events"),
-            F.expr("count_if(is_untyped) AS n_untyped"),
-            F.expr("max(record_offset) + 1 AS next_offset"),
-        )
-        report = starts.join(counts, PARTITION, "left").selectExpr(
-            *PARTITION,
-            "start_offset",
-            *(f"coalesce({name}, 0) AS {name}" for name in ("n_read", "n_events", "n_untyped")),
-            "coalesce(next_offset, start_offset) AS new_offset",
-        )
-        progress.append(report, load_id)
-
-    # A new commit has to be the latest, even if the clock that dated the old ones ran ahead.
-    last_id, last_time = (commits.selectExpr(f"max({column})").scalar() for column in ("commit_id", "committed_at"))
-    new_commits = progress.read_load(load_id).where("n_read > 0").select(
+    own_commits, events, progress = commit_log(output), AppendLog(output / "events"), AppendLog(output / "progress")
+    commits = commits.unionByName(own_commits.read().where(F.col(LOAD_ID) != load_id).drop(LOAD_ID))
+    with Scratch(output.spark) as scratch:
+        partitions = records.select(*PARTITION).distinct()
+        starts = scratch.keep(partitions.join(committed_offsets(commits, group_id), PARTITION, "left"))
+        unread = spread(records).join(starts, PARTITION).where("start_offset IS NULL OR record_offset >= start_offset")
+        messages = unread.select("record_id", *PLACE, "create_time", "payload")
+        routed = route(read_events(messages, "event_json", envelope=ROUTING, keep_rejected=True))
+        events.append(routed.drop("envelope", "old_stamp"), load_id, partition_by=["is_event"])
+        progress.append(_progress(starts, events.read_loads(load_id)), load_id)
+    own_commits.append(_new_commits(progress.read_loads(load_id), commits, group_id), load_id)
+    return progress.read_loads(load_id)
+
+
+def _progress(starts: DataFrame, read: DataFrame) -> DataFrame:
+    counts = read.groupBy(*PARTITION).agg(
+        F.count("*").alias("n_read"),
+        F.count("table_name").alias("n_events"),
+        F.count_if("is_untyped").alias("n_untyped"),
+        (F.max("record_offset") + 1).alias("new_offset"),
+    )
+    return (
+        starts.join(counts, PARTITION, "left")
+        .fillna(0, ["n_read", "n_events", "n_untyped"])
+        .withColumn("new_offset", F.coalesce("new_offset", "start_offset"))
+    )
+
+
+def _new_commits(progress: DataFrame, commits: DataFrame, group_id: str) -> DataFrame:
+    """A new commit has to be the latest, even if the clock that dated the old ones ran ahead."""
+    last_id, last_time = (commits.select(F.max(column)).scalar() for column in ("commit_id", "committed_at"))
+    return progress.where("n_read > 0").select(
         (F.coalesce(last_id, F.lit(0)) + 1 + F.monotonically_increasing_id()).alias("commit_id"),
         F.lit(group_id).alias("group_id"),
         *PARTITION,
         F.col("new_offset").alias("next_offset"),
-        F.greatest(F.expr(dates.NOW), last_time).alias("committed_at"),
+        F.greatest(dates.now(), last_time).alias("committed_at"),
     )
-    own.append(new_commits, load_id)
-    return progress.read_load(load_id)

@@ -1,38 +1,32 @@
 """Load the stored log in one go, and look at the result from different sides."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.functions.shapes import STAMP
-from eventweir.functions.sql import literal
 from eventweir.operators.fallback import for_report
-from eventweir.operators.typed_rows import stored_values
-from eventweir.plans.ingestion import IN_FALLBACK, IN_OWN_TABLE, LoadSettings, load_messages, verify_totals
-from eventweir.queries.common import kafka_messages, migrated_dataset
-from eventweir.sources.pubsub import subscription_messages
-from eventweir.sources.tables import read_table
+from eventweir.plans.audits import column_profiles, table_contents
+from eventweir.plans.ingestion import (
+    DEFAULT_SETTINGS,
+    IN_FALLBACK,
+    IN_OWN_TABLE,
+    LoadSettings,
+    load_messages,
+    verify_load,
+)
+from eventweir.queries.inputs import kafka_messages, migrated_dataset, pubsub_messages
 from eventweir.warehouse.dataset import Dataset
-from eventweir.warehouse.schema import RECORD
 
 BACKFILL = "backfill"
 _OUTCOMES = ("rejected", "untyped", "stored", "clash", "duplicate", "reinserted")
 
 
-def backfill(spark: SparkSession, data_dir: str, output: str | None, settings: LoadSettings = LoadSettings()) -> tuple[Dataset, DataFrame]:
+def backfill(
+    spark: SparkSession, data_dir: str, output: str | None, settings: LoadSettings = DEFAULT_SETTINGS
+) -> tuple[Dataset, DataFrame]:
     """Ingest the Kafka log into the declared tables; returns the dataset and the load's ledger."""
     dataset = migrated_dataset(spark, data_dir, output)
-    return dataset, load_messages(kafka_messages(spark, data_dir, "topic", "partition_no", "record_offset"), dataset, BACKFILL, settings)
-
-
-def table_contents(dataset: Dataset) -> DataFrame:
-    """Per table, as read back: ``n_fields``, ``n_rows``, and how many rows have an Id and how many Ids differ."""
-    rows = dataset.scan(dataset.tables().values(), "Id").groupBy("table_name").agg(
-        F.expr("count(*) AS n_rows"), F.expr("count(value) AS n_with_id"), F.expr("count(DISTINCT value) AS n_ids")
-    )
-    fields = dataset.catalog.fields().groupBy("table_name").agg(F.expr("count(*) AS n_fields"))
-    return fields.join(rows, "table_name", "left").fillna(0)
+    return dataset, load_messages(kafka_messages(spark, data_dir), dataset, BACKFILL, settings)
 
 
 def ingest_kafka_batch(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -44,12 +38,12 @@ def ingest_kafka_batch(spark: SparkSession, data_dir: str, output: str | None =
 def reconcile_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Account for every record of a load per topic and day. Fails if the tables don't hold what the ledger says."""
     dataset, ledger = backfill(spark, data_dir, output)
-    verify_totals(dataset)
-    return ledger.groupBy("topic", F.expr("date(arrived_at) AS ingest_day")).agg(
-        F.expr("count(*) AS n_records"),
-        *(F.expr(f"count_if(outcome = '{outcome}') AS n_{outcome}") for outcome in _OUTCOMES),
-        F.expr(f"count(DISTINCT if({IN_OWN_TABLE}, table_name, NULL)) AS n_tables"),
-        F.expr(f"count_if({IN_FALLBACK}) / count(*) AS fallback_share"),
+    verify_load(dataset, BACKFILL)
+    return ledger.groupBy("topic", F.to_date("arrived_at").alias("ingest_day")).agg(
+        F.count("*").alias("n_records"),
+        *(F.count_if(F.col("outcome") == outcome).alias(f"n_{outcome}") for outcome in _OUTCOMES),
+        F.count_distinct(F.when(F.expr(IN_OWN_TABLE), F.col("table_name"))).alias("n_tables"),
+        (F.count_if(F.expr(IN_FALLBACK)) / F.count("*")).alias("fallback_share"),
     )
 
 
@@ -63,31 +57,26 @@ def ingest_day_partitions(spark: SparkSession, data_dir: str, output: str | None
     """The day partitions of all tables after a load and a repetition of it, which must add nothing."""
     dataset, _ = backfill(spark, data_dir, output)
     load_messages(kafka_messages(spark, data_dir), dataset, BACKFILL)
-    return dataset.scan(dataset.tables().values(), STAMP).groupBy("table_name", "ingest_day").agg(
-        F.expr("count(*) AS n_rows"), F.expr("min(value) AS first_stamp"), F.expr("max(value) AS last_stamp")
+    stamps = dataset.scan(dataset.tables().values(), STAMP)
+    return stamps.groupBy("table_name", "ingest_day").agg(
+        F.count("*").alias("n_rows"), F.min("value").alias("first_stamp"), F.max("value").alias("last_stamp")
     )
 
 
 def ingest_stored_values(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count and bound the typed values of every column of every event table after a load."""
     dataset, _ = backfill(spark, data_dir, output)
-    is_number = "kind IN ('integer', 'number')"
-    columns = dataset.catalog.fields().where(f"field_type != '{RECORD}' AND table_name != {literal(dataset.fallback_table)}")
-    values = stored_values(dataset, [table for table in dataset.tables().values() if table.name != dataset.fallback_table])
-    totals = values.groupBy("table_name", "field_path").agg(
-        F.expr("count(*) AS n_values"),
-        F.expr(f"sum(if({is_number}, double(text), NULL)) AS number_sum"),
-        F.expr(f"min(if({is_number}, NULL, text)) AS min_text"),
-        F.expr(f"max(if({is_number}, NULL, text)) AS max_text"),
-    )
-    return columns.select("table_name", "field_path", "field_type").join(totals, ["table_name", "field_path"], "left").fillna({"n_values": 0})
+    return column_profiles(dataset)
 
 
 def ingest_dedup_all(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Ingest with copies removed from all events, not only from refused ones, and count them per table."""
     dataset, ledger = backfill(spark, data_dir, output, LoadSettings(dedup_scope="all"))
-    events = ledger.where(f"{IN_OWN_TABLE} OR outcome = 'duplicate'").groupBy("table_name").agg(
-        F.expr("count(*) AS n_events"), F.expr("count_if(outcome = 'duplicate') AS n_duplicates")
+    is_duplicate = F.col("outcome") == "duplicate"
+    events = (
+        ledger.where(F.expr(IN_OWN_TABLE) | is_duplicate)
+        .groupBy("table_name")
+        .agg(F.count("*").alias("n_events"), F.count_if(is_duplicate).alias("n_duplicates"))
     )
     return events.join(table_contents(dataset), "table_name").selectExpr(
         "table_name", "n_events", "n_duplicates", "n_rows AS n_stored", "n_rows - n_with_id AS n_without_id"
@@ -96,18 +85,24 @@ def ingest_dedup_all(spark: SparkSession, data_dir: str, output: str | None = No
 
 def ingest_two_sources(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load Kafka and Pub/Sub traffic into shared tables, storing an event once when it comes through both."""
-    sources = (kafka_messages(spark, data_dir), subscription_messages(read_table(spark, data_dir, "pubsub_messages")))
-    tagged = [source.withColumn("seq", F.expr(f"struct({rank} AS source, seq AS id)")) for rank, source in enumerate(sources)]
-    dataset = migrated_dataset(spark, data_dir, output)
-    ledger = load_messages(reduce(DataFrame.union, tagged), dataset, BACKFILL, LoadSettings(dedup_scope="all"))
 
-    contents = ledger.where("outcome NOT IN ('rejected', 'untyped')").groupBy("table_name", "digest").agg(
-        F.expr("count_if(seq.source = 0) AS n_kafka"), F.expr("count_if(seq.source = 1) AS n_pubsub"), F.expr("count_if(outcome = 'clash') AS n_clash")
-    )
-    tables = contents.groupBy("table_name").agg(
-        *(F.expr(f"sum({name}) AS {name}") for name in ("n_kafka", "n_pubsub", "n_clash")),
-        F.expr("count_if(n_kafka > 0 AND n_pubsub > 0) AS n_shared"),
-    )
-    return tables.join(table_contents(dataset), "table_name", "left").fillna(0).selectExpr(
-        "table_name", "n_kafka", "n_pubsub", "n_clash", "n_rows AS n_stored", "n_shared", "n_fields"
+    def tagged(messages: DataFrame, source: str) -> DataFrame:
+        seq = F.struct(F.lit(source).alias("source"), F.col("seq").alias("id"))
+        return messages.select(seq.alias("seq"), "payload", "event_time", "arrived_at")
+
+    # Sources count in the order of their names, so Kafka's events are the first to fix types.
+    kafka, pubsub = tagged(kafka_messages(spark, data_dir), "kafka"), tagged(pubsub_messages(spark, data_dir), "pubsub")
+    dataset = migrated_dataset(spark, data_dir, output)
+    ledger = load_messages(kafka.union(pubsub), dataset, BACKFILL, LoadSettings(dedup_scope="all"))
+
+    counts = {"n_kafka": "seq.source = 'kafka'", "n_pubsub": "seq.source = 'pubsub'", "n_clash": "outcome = 'clash'"}
+    is_shared = F.expr("n_kafka > 0 AND n_pubsub > 0")
+    tables = (
+        ledger.where("outcome NOT IN ('rejected', 'untyped')")
+        .groupBy("table_name", "digest")
+        .agg(*(F.count_if(F.expr(condition)).alias(name) for name, condition in counts.items()))
+        .groupBy("table_name")
+        .agg(F.count_if(is_shared).alias("n_shared"), *(F.sum(name).alias(name) for name in counts))
     )
+    summary = tables.join(table_contents(dataset), "table_name", "left").fillna(0)
+    return summary.selectExpr("table_name", *counts, "n_rows AS n_stored", "n_shared", "n_fields")

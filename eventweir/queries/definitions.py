@@ -4,36 +4,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.operators import schema_documents
-from eventweir.plans.migrations import SCHEMA_TEXT, apply_requests, check_requests, existing_definitions
-from eventweir.queries.common import declared_dataset, declared_fields, empty_dataset
-from eventweir.queries.event_schemas import stored_columns
+from eventweir.plans.migrations import apply_requests, check_requests, existing_definitions, schema_text
+from eventweir.queries.event_schemas import COLUMN, stored_columns
+from eventweir.queries.inputs import declared_dataset, declared_fields, open_dataset
 from eventweir.sources.tables import read_table
-from eventweir.warehouse.folders import Scratch
+from eventweir.warehouse.scratch import Scratch
 
-_VALID_REQUESTS_SQL = """
+_CHECKED_REQUESTS_SQL = """
 SELECT *, coalesce(project_id || ':', '') || dataset_id || '.' || table_name AS table_address,
-       coalesce(len(field_pairs) > 0
+       coalesce(
+           len(field_pairs) > 0
            AND len(list_distinct([lower(f.field_name) FOR f IN field_pairs])) = len(field_pairs)
-           AND len([f FOR f IN field_pairs IF regexp_full_match(f.field_name, '[A-Za-z_][A-Za-z0-9_]*') AND f.field_type IN
-               ('STRING', 'BYTES', 'INTEGER', 'FLOAT', 'NUMERIC', 'BOOLEAN', 'DATE', 'DATETIME', 'TIMESTAMP')]) = len(field_pairs),
-           false) AS is_valid
+           AND len(field_pairs) = len([
+               f FOR f IN field_pairs
+               IF regexp_full_match(f.field_name, '[A-Za-z_][A-Za-z0-9_]*') AND f.field_type IN
+                   ('STRING', 'BYTES', 'INTEGER', 'FLOAT', 'NUMERIC', 'BOOLEAN', 'DATE', 'DATETIME', 'TIMESTAMP')
+           ]),
+           false
+       ) AS is_valid
 FROM migration_requests
 """
 
 REQUEST_SCHEMAS_SQL = f"""
 SELECT request_id, table_address, is_valid,
-       if(is_valid, 'struct<' || array_to_string([f.field_name || ':' || CASE f.field_type
-           WHEN 'BYTES' THEN 'binary' WHEN 'INTEGER' THEN 'bigint' WHEN 'FLOAT' THEN 'double' WHEN 'NUMERIC' THEN 'decimal(38,9)'
-           WHEN 'DATETIME' THEN 'timestamp_ntz' ELSE lower(f.field_type) END FOR f IN field_pairs], ',') || '>', NULL) AS schema_text,
+       if(is_valid, 'struct<' || array_to_string([
+           f.field_name || ':' || CASE f.field_type
+               WHEN 'BYTES' THEN 'binary' WHEN 'INTEGER' THEN 'bigint' WHEN 'FLOAT' THEN 'double'
+               WHEN 'NUMERIC' THEN 'decimal(38,9)' WHEN 'DATETIME' THEN 'timestamp_ntz' ELSE lower(f.field_type) END
+           FOR f IN field_pairs
+       ], ',') || '>', NULL) AS schema_text,
        if(is_valid, len(field_pairs), NULL) AS n_fields
-FROM ({_VALID_REQUESTS_SQL})
+FROM ({_CHECKED_REQUESTS_SQL})
 """
 
 MIGRATED_TABLES_SQL = f"""
 WITH versions AS (
     SELECT table_address, request_id, requested_at, description, [f.field_name FOR f IN field_pairs] AS field_names,
            is_partitioned, partition_field, clustering_fields
-    FROM ({_VALID_REQUESTS_SQL}) WHERE is_valid
+    FROM ({_CHECKED_REQUESTS_SQL}) WHERE is_valid
     UNION ALL
     SELECT project_id || ':' || dataset_id || '.' || table_name, NULL, NULL, description,
            (SELECT coalesce(list(field_path ORDER BY field_no, field_path), []) FROM dest_fields f
@@ -42,9 +50,11 @@ WITH versions AS (
     FROM dest_tables t
 )
 SELECT table_address,
-       CASE WHEN count(*) OVER w = count(request_id) OVER w THEN 'created' WHEN request_id IS NULL THEN 'untouched' ELSE 'updated' END AS action,
+       CASE WHEN count(*) OVER w = count(request_id) OVER w THEN 'created'
+            WHEN request_id IS NULL THEN 'untouched' ELSE 'updated' END AS action,
        count(request_id) OVER w AS n_applied, request_id AS last_request_id, description, field_names,
-       CASE WHEN NOT is_partitioned THEN 'none' WHEN v.partition_field IS NULL THEN 'ingest_day' ELSE 'by_field' END AS partitioning,
+       CASE WHEN NOT is_partitioned THEN 'none'
+            WHEN v.partition_field IS NULL THEN 'ingest_day' ELSE 'by_field' END AS partitioning,
        if(partitioning = 'by_field', v.partition_field, NULL) AS partition_field,
        if(partitioning = 'by_field', coalesce(v.clustering_fields, []), []) AS clustering_fields
 FROM versions v
@@ -63,60 +73,66 @@ def _valid_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_schema_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each proposed schema is well formed and, if so, how many fields and levels it has."""
-    return _proposals(spark, data_dir).selectExpr(
+    depths = F.transform("fields.field_path", lambda path: F.size(F.split(path, r"\.")))
+    return _proposals(spark, data_dir).select(
         "proposal_id",
         "table_name",
-        "fields IS NOT NULL AS is_valid",
-        "bigint(array_size(fields)) AS n_fields",
-        "array_max(transform(fields, f -> 1 + length(f.field_path) - length(replace(f.field_path, '.', '')))) AS depth",
+        F.isnotnull("fields").alias("is_valid"),
+        F.array_size("fields").cast("bigint").alias("n_fields"),
+        F.array_max(depths).alias("depth"),
     )
 
 
 def convert_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field of every valid proposal as a Spark column: place, type, nullability and description."""
-    typed = f"zip_with(fields, {schema_documents.column_types('fields')}, (f, column_type) -> struct(f, column_type))"
-    return _valid_proposals(spark, data_dir).selectExpr("proposal_id", f"inline({typed}) AS (f, column_type)").selectExpr(
-        "proposal_id", "f.field_path", "f.field_no", "column_type", "f.field_mode != 'REQUIRED' AS is_nullable", "f.description"
+    typed = schema_documents.with_column_types(F.col("fields"))
+    fields = _valid_proposals(spark, data_dir).select("proposal_id", F.inline(typed))
+    return fields.selectExpr(
+        "proposal_id", "field_path", "field_no", "column_type", "field_mode != 'REQUIRED' AS is_nullable", "description"
     )
 
 
 def merge_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid proposal merged into its table's schema: old fields first, new ones appended, conflicts flagged."""
-    return schema_documents.merge(Scratch(spark).keep(_valid_proposals(spark, data_dir)), declared_fields(spark, data_dir))
+    proposals = Scratch(spark).keep(_valid_proposals(spark, data_dir))
+    return schema_documents.merge(proposals, declared_fields(spark, data_dir))
 
 
 def compare_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each valid proposal equals its table's schema in any field order, so that needless updates are skipped."""
+    """Whether each valid proposal equals its table's schema in any field order, to skip needless updates."""
     return schema_documents.compare(_valid_proposals(spark, data_dir), declared_fields(spark, data_dir))
 
 
 def fold_schema_proposals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Apply all valid proposals to the catalog in time order, refusing whole any that conflicts with earlier ones."""
-    catalog, scratch = declared_dataset(spark, data_dir, output).catalog, Scratch(spark)
+    catalog, scratch, load_id = declared_dataset(spark, data_dir, output).catalog, Scratch(spark), "proposals"
     schemas = scratch.keep(schema_documents.distinct_schemas(_valid_proposals(spark, data_dir)))
-    growth = schema_documents.fold(schemas, catalog.fields("proposals"), scratch)
-    catalog.add(growth.additions, "proposals", label="added_by.proposal_id")
-    applied = growth.judge(schemas).where("NOT clashes").selectExpr("table_name", "n_proposals", "explode(fields.field_path) AS field_path")
-    support = applied.groupBy("table_name", "field_path").agg(F.expr("sum(n_proposals) AS n_proposals"))
-    return stored_columns(catalog).join(support, ["table_name", "field_path"], "left").fillna({"n_proposals": 0})
+    growth = schema_documents.fold(schemas, catalog.fields(without_load=load_id), scratch)
+    catalog.add(growth.additions, load_id, label="added_by.proposal_id")
+
+    applied = growth.judge(schemas).where("NOT clashes").withColumn("field_path", F.explode("fields.field_path"))
+    support = applied.groupBy(*COLUMN).agg(F.sum("n_proposals").alias("n_proposals"))
+    return stored_columns(catalog).join(support, COLUMN, "left").fillna({"n_proposals": 0})
 
 
 def schemas_from_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each migration request's table address and, if its name and type pairs are valid, its flat schema."""
-    return check_requests(read_table(spark, data_dir, "migration_requests")).selectExpr(
+    valid_pairs = F.when(F.col("is_valid"), F.col("field_pairs"))
+    return check_requests(read_table(spark, data_dir, "migration_requests")).select(
         "request_id",
         "table_address",
         "is_valid",
-        f"if(is_valid, {SCHEMA_TEXT}, NULL) AS schema_text",
-        "if(is_valid, bigint(size(field_pairs)), NULL) AS n_fields",
+        schema_text(valid_pairs).alias("schema_text"),
+        F.array_size(valid_pairs).cast("bigint").alias("n_fields"),
     )
 
 
 def migrate_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the existing tables' definitions, apply the migration requests to them, and report the result."""
-    definitions = empty_dataset(spark, output).definitions
-    definitions.upsert(existing_definitions(read_table(spark, data_dir, "dest_tables"), declared_fields(spark, data_dir)))
-    return apply_requests(read_table(spark, data_dir, "migration_requests"), definitions, Scratch(spark)).selectExpr(
+    tables, requests = (read_table(spark, data_dir, name) for name in ("dest_tables", "migration_requests"))
+    definitions = open_dataset(spark, output).definitions
+    definitions.upsert(existing_definitions(tables, declared_fields(spark, data_dir)))
+    return apply_requests(requests, definitions, Scratch(spark)).selectExpr(
         "table_address",
         "action",
         "n_applied",

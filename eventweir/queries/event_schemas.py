@@ -3,90 +3,99 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventweir.functions.shapes import STAMP, parent_path
-from eventweir.operators.conformance import distinct_shapes, meet_columns, per_event, with_fields, with_verdicts
-from eventweir.operators.events import read_events, route, routed_events, without_positions
+from eventweir.functions.shapes import STAMP, parent_path, without_positions
+from eventweir.operators.conformance import distinct_shapes, meet_columns, with_fields, with_shape_id, with_verdicts
+from eventweir.operators.events import ROUTING, read_events, route, typed_events
 from eventweir.operators.evolution import evolve, evolve_shapes, first_shapes
-from eventweir.operators.running import with_preceding
-from eventweir.queries.common import declared_dataset, declared_fields, empty_dataset, payloads
-from eventweir.sources.pubsub import subscription_messages
-from eventweir.sources.tables import read_table
+from eventweir.operators.running import with_rank
+from eventweir.queries.inputs import (
+    declared_dataset,
+    declared_fields,
+    kafka_messages,
+    kafka_records,
+    open_dataset,
+    pubsub_messages,
+)
 from eventweir.warehouse.catalog import Catalog
-from eventweir.warehouse.folders import Scratch
+from eventweir.warehouse.scratch import Scratch
 
-_COLUMN = ["table_name", "field_path"]
+COLUMN = ["table_name", "field_path"]
 
-
-def _events_with_shapes(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """All events, untyped ones too, with columns of their shapes; each distinct outline is typed once."""
-    parsed = route(read_events(payloads(spark, data_dir, "record_id"), "outline", members=("Source", "Type")))
-    events = Scratch(spark).keep(parsed.select("record_id", "table_name", "outline"))
-    return per_event(events, distinct_shapes(events), *columns)
-
-
-def _ordered_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return routed_events(payloads(spark, data_dir, "record_id AS seq", "landed_at AS arrived_at"), "outline")
+# Sketches of 2^12 registers have a standard error below 2%.
+_SKETCH_BITS = 12
 
 
 def stored_columns(catalog: Catalog) -> DataFrame:
     """A catalog that was grown from numbered messages, as read back."""
-    return catalog.fields().selectExpr(*_COLUMN, "field_type", "field_mode", "bigint(added_by) AS added_by")
+    return catalog.fields().selectExpr(*COLUMN, "field_type", "field_mode", "bigint(added_by) AS added_by")
 
 
 def infer_event_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed, nested schema of every storable event, one row per field."""
-    return _events_with_shapes(spark, data_dir, "fields").selectExpr("record_id", "inline(fields)")
+    events = read_events(kafka_records(spark, data_dir), "outline", envelope=())
+    return with_fields(events).select("record_id", F.inline("fields"))
 
 
 def unstorable_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events that no table can hold, with the reason and the first offending field."""
-    events = _events_with_shapes(spark, data_dir, "flaw", "flaw_path").where("flaw IS NOT NULL")
-    return events.selectExpr("record_id", "table_name", "flaw AS reason", "flaw_path AS field_path")
+    events = route(read_events(kafka_records(spark, data_dir), "outline", envelope=ROUTING))
+    return with_fields(events).where("flaw IS NOT NULL").select("record_id", "table_name", "flaw.*")
 
 
 def check_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each event's table, as declared, takes it at first write, and if not, why."""
     scratch = Scratch(spark)
-    events = scratch.keep(routed_events(payloads(spark, data_dir, "record_id"), "outline").select("record_id", "table_name", "outline"))
-    return with_verdicts(events, declared_fields(spark, data_dir), scratch)
+    events = typed_events(kafka_records(spark, data_dir), "outline").select("record_id", "table_name", "outline")
+    return with_verdicts(scratch.keep(with_shape_id(events)), declared_fields(spark, data_dir), scratch)
 
 
-def evolve_table_schemas(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Grow the declared catalog from the log: missing tables and fields are added, the first writer fixing each type."""
-    catalog = declared_dataset(spark, data_dir, output).catalog
+def grown_catalog(spark: SparkSession, data_dir: str, output: str | None) -> Catalog:
+    """The declared catalog, grown from the Kafka log and written."""
+    catalog, load_id = declared_dataset(spark, data_dir, output).catalog, "log"
+    events = typed_events(kafka_messages(spark, data_dir), "outline")
     with Scratch(spark) as scratch:
-        catalog.add(evolve(_ordered_events(spark, data_dir), catalog.fields("log"), scratch).additions, "log")
-    return stored_columns(catalog)
+        catalog.add(evolve(events, catalog.fields(without_load=load_id), scratch).additions, load_id)
+    return catalog
+
+
+def evolve_table_schemas(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Grow the catalog from the log: missing tables and fields are added, the first writer fixing each type."""
+    return stored_columns(grown_catalog(spark, data_dir, output))
 
 
 def infer_table_schemas(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Derive a new dataset's catalog from a subscription's messages alone, with how often each field is filled."""
-    catalog, scratch = empty_dataset(spark, output).catalog, Scratch(spark)
-    messages = subscription_messages(read_table(spark, data_dir, "pubsub_messages"))
-    shapes = scratch.keep(first_shapes(routed_events(messages, "outline")))
-    growth = evolve_shapes(shapes, catalog.fields("subscription"), scratch)
-    catalog.add(growth.additions, "subscription")
+    catalog, scratch, load_id = open_dataset(spark, output).catalog, Scratch(spark), "subscription"
+    shapes = scratch.keep(first_shapes(typed_events(pubsub_messages(spark, data_dir), "outline")))
+    growth = evolve_shapes(shapes, catalog.fields(without_load=load_id), scratch)
+    catalog.add(growth.additions, load_id)
 
-    accepted = growth.judge(shapes).where("NOT clashes").selectExpr("table_name", "n_events", "explode(fields.field_path) AS field_path")
-    filled = accepted.groupBy(*_COLUMN).agg(F.expr("sum(n_events) AS n_events"))
-    totals = filled.where(f"field_path = '{STAMP}'").selectExpr("table_name", "n_events AS n_total")
-    columns = stored_columns(catalog)
-    return columns.join(filled, _COLUMN).join(totals, "table_name").selectExpr(*columns.columns, "n_events", "n_events / n_total AS fill_rate")
+    accepted = growth.judge(shapes).where("NOT clashes").withColumn("field_path", F.explode("fields.field_path"))
+    filled = scratch.keep(accepted.groupBy(*COLUMN).agg(F.sum("n_events").alias("n_events")))
+    totals = filled.where(F.col("field_path") == STAMP).selectExpr("table_name", "n_events AS n_total")
+    columns = stored_columns(catalog).join(filled, COLUMN).join(totals, "table_name")
+    return columns.withColumn("fill_rate", F.col("n_events") / F.col("n_total")).drop("n_total")
 
 
 def schema_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields that send events to the fallback table: the type sent against the column that the table ends up with."""
+    """The fields that send events to the fallback table: the type sent against the table's final column."""
     scratch, declared = Scratch(spark), declared_fields(spark, data_dir)
-    shapes = scratch.keep(first_shapes(_ordered_events(spark, data_dir)))
+    shapes = scratch.keep(first_shapes(typed_events(kafka_messages(spark, data_dir), "outline")))
     growth = evolve_shapes(shapes, declared, scratch)
-    sent = growth.judge(shapes).where("clashes").selectExpr("table_name", "n_events", "seq", "inline(fields)")
-    variants = sent.where(f"field_path != '{STAMP}'").groupBy(*_COLUMN, "field_type", "field_mode").agg(
-        F.expr("sum(n_events) AS n_events"), F.expr("min(seq) AS first_record_id")
+    variants = (
+        growth.judge(shapes)
+        .where("clashes")
+        .withColumn("field", F.explode("fields"))
+        .where(F.col("field.field_path") != STAMP)
+        .groupBy("table_name", "field")
+        .agg(F.sum("n_events").alias("n_events"), F.min("seq").alias("first_record_id"))
     )
-    return meet_columns(variants, growth.catalog_from(declared)).where("status IN ('misfit', 'twin')").selectExpr(
-        *_COLUMN,
-        "field_type AS sent_type",
-        "field_mode AS sent_mode",
+    conflicts = meet_columns(variants, growth.catalog_from(declared)).where("status IN ('misfit', 'twin')")
+    return conflicts.selectExpr(
+        "table_name",
+        "field.field_path",
+        "field.field_type AS sent_type",
+        "field.field_mode AS sent_mode",
         "column.field_path AS column_path",
         "column.field_type AS column_type",
         "column.field_mode AS column_mode",
@@ -97,66 +106,79 @@ def schema_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run before a load: which fields are new to the catalog, unused, misfitting or as expected."""
-    declared = declared_fields(spark, data_dir).where(f"field_path != '{STAMP}'")
-    events = routed_events(payloads(spark, data_dir, "create_time"), "outline")
-    shapes = distinct_shapes(events, "min(create_time) AS first_seen", "max(create_time) AS last_seen")
-    sent = shapes.selectExpr("table_name", "n_events", "first_seen", "last_seen", "inline(fields)")
-    traffic = meet_columns(sent, declared).groupBy(*_COLUMN).agg(
-        F.expr("sum(n_events) AS n_events"),
-        F.expr("sum(if(status = 'misfit', n_events, 0)) AS n_misfit"),
-        F.expr("sort_array(collect_set(field_type)) AS sent_types"),
-        F.expr("min(first_seen) AS first_seen"),
-        F.expr("max(last_seen) AS last_seen"),
+    declared = declared_fields(spark, data_dir).where(F.col("field_path") != STAMP)
+    events = typed_events(kafka_records(spark, data_dir), "outline")
+    shapes = distinct_shapes(events, F.min("create_time").alias("first_seen"), F.max("create_time").alias("last_seen"))
+    sent = meet_columns(shapes.withColumn("field", F.explode("fields")), declared)
+    traffic = sent.groupBy("table_name", "field.field_path").agg(
+        F.sum("n_events").alias("n_events"),
+        F.sum(F.when(F.col("status") == "misfit", F.col("n_events"))).alias("n_misfit"),
+        F.sort_array(F.collect_set("field.field_type")).alias("sent_types"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
     )
-    return traffic.join(declared.selectExpr(*_COLUMN, "true AS is_declared"), _COLUMN, "full").selectExpr(
-        *_COLUMN,
-        """CASE WHEN is_declared IS NULL THEN 'new' WHEN n_events IS NULL THEN 'unused'
-                WHEN n_misfit > 0 THEN 'misfit' ELSE 'known' END AS status""",
-        "coalesce(n_events, 0) AS n_events",
-        "coalesce(n_misfit, 0) AS n_misfit",
-        "coalesce(sent_types, array()) AS sent_types",
-        "first_seen",
-        "last_seen",
+    status = (
+        F.when(F.isnull("is_declared"), "new")
+        .when(F.col("n_events") == 0, "unused")
+        .when(F.col("n_misfit") > 0, "misfit")
+        .otherwise("known")
+    )
+    return (
+        traffic.join(declared.selectExpr(*COLUMN, "true AS is_declared"), COLUMN, "full")
+        .fillna(0, ["n_events", "n_misfit"])
+        .withColumns({"status": status, "sent_types": F.coalesce("sent_types", F.array())})
+        .select(*COLUMN, "status", "n_events", "n_misfit", "sent_types", "first_seen", "last_seen")
     )
 
 
 def distinct_event_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The different schemas that each table's storable events have, ranked by how many events have them."""
-    outlines = distinct_shapes(routed_events(payloads(spark, data_dir, "record_id"), "outline"), "min(record_id) AS first_record_id")
-    shapes = outlines.where("flaw IS NULL").groupBy("table_name", "fields").agg(
-        F.expr("min(first_record_id) AS first_record_id"), F.expr("sum(n_events) AS n_events")
+    events = typed_events(kafka_records(spark, data_dir), "outline")
+    outlines = distinct_shapes(events, F.min("record_id").alias("first_record_id")).where("flaw IS NULL")
+    shapes = outlines.groupBy("table_name", "fields").agg(
+        F.min("first_record_id").alias("first_record_id"), F.sum("n_events").alias("n_events")
     )
+    sizes = shapes.selectExpr("*", "bigint(size(fields)) AS n_fields", "-n_events AS rarity").drop("fields")
     # Where keys are data, a table has nearly as many shapes as events, too many to rank in one task.
-    kept = Scratch(spark).keep(shapes.selectExpr("*", "bigint(size(fields)) AS n_fields", "-n_events AS rarity").drop("fields"))
-    ranked = with_preceding(kept, "n_ahead", "sum", "1", ["table_name"], "first_record_id", coarse_order=["rarity"])
-    return ranked.selectExpr("first_record_id", "table_name", "n_events", "n_fields", "n_ahead + 1 AS shape_rank")
+    ranked = with_rank(Scratch(spark).keep(sizes), "shape_rank", ["table_name"], ["rarity"], "first_record_id")
+    return ranked.select("first_record_id", "table_name", "n_events", "n_fields", "shape_rank")
 
 
 def profile_array_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated fields of each table: element type, lengths, and the merged members of arrays of objects."""
-    events = routed_events(payloads(spark, data_dir, "record_id").where("contains(payload, '[')"), "outline", "arrays")
-    arrays = events.selectExpr("record_id", "table_name", "outline", "inline(arrays)")
-    by_outline = arrays.groupBy("table_name", "outline", F.expr(f"{without_positions('leaf_path')} AS field_path")).agg(
-        F.expr("count(DISTINCT record_id) AS n_events"),
-        F.expr("count(*) AS n_arrays"),
-        F.expr("sum(length) AS n_elements"),
-        F.expr("max(length) AS max_length"),
-    )
-    children = f"filter(fields.field_path, path -> {parent_path('path')} = field_path)"
-    typed = with_fields(by_outline).where("flaw IS NULL").selectExpr(
-        "*", "get(filter(fields, f -> f.field_path = field_path), 0).field_type AS field_type", f"posexplode_outer({children}) AS (place, child)"
+    with_arrays = kafka_records(spark, data_dir).where(F.col("payload").contains("["))
+    events = with_fields(typed_events(with_arrays, "outline", "arrays"))
+    path = F.col("field_path")
+    lengths = F.filter("arrays", lambda array: without_positions(array["leaf_path"]) == path)["length"]
+    children = F.filter("fields.field_path", lambda other: other.startswith(path) & (parent_path(other) == path))
+    repeated = events.select("*", F.inline(F.filter("fields", lambda field: field["field_mode"] == "REPEATED")))
+
+    # Events with the same members are totalled first, so that the names are gathered from few rows.
+    variants = (
+        repeated.withColumns({"lengths": lengths, "children": children})
+        .groupBy(*COLUMN, "field_type", "children")
+        .agg(
+            F.count("*").alias("n_events"),
+            F.sum(F.size("lengths")).alias("n_arrays"),
+            F.sum(F.aggregate("lengths", F.lit(0).cast("bigint"), lambda total, n: total + n)).alias("n_elements"),
+            F.max(F.array_max("lengths")).alias("max_length"),
+        )
+        .select("*", F.posexplode_outer("children").alias("place", "child"))
     )
-    return typed.groupBy(*_COLUMN, "field_type").agg(
-        *(F.expr(f"sum(if(place > 0, 0, {name})) AS {name}") for name in ("n_events", "n_arrays", "n_elements")),
-        F.expr("max(max_length) AS max_length"),
-        F.expr("sort_array(collect_set(substring_index(child, '.', -1))) AS child_names"),
+    is_first = F.zeroifnull("place") == 0
+    return variants.groupBy(*COLUMN, "field_type").agg(
+        *(F.sum(F.when(is_first, F.col(name))).alias(name) for name in ("n_events", "n_arrays", "n_elements")),
+        F.max("max_length").alias("max_length"),
+        F.sort_array(F.collect_set(F.substring_index("child", ".", -1))).alias("child_names"),
     )
 
 
 def approx_field_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different values each field of each table has, to choose clustering fields."""
-    leaves = routed_events(payloads(spark, data_dir), "leaves").selectExpr("table_name", "inline(leaves)")
-    value = "if(kind IN ('integer', 'number'), xxhash64(double(text)), xxhash64(kind, text))"
-    return leaves.groupBy("table_name", F.expr(f"{without_positions('leaf_path')} AS field_path")).agg(
-        F.expr("count(*) AS n_values"), F.expr(f"least(hll_sketch_estimate(hll_sketch_agg({value}, 12)), count(*)) AS approx_distinct")
+    leaves = typed_events(kafka_records(spark, data_dir), "leaves").select("table_name", F.inline("leaves"))
+    is_number = F.col("kind").isin("integer", "number")
+    value = F.when(is_number, F.xxhash64(F.col("text").cast("double"))).otherwise(F.xxhash64("kind", "text"))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(value, _SKETCH_BITS))
+    return leaves.groupBy("table_name", without_positions("leaf_path").alias("field_path")).agg(
+        F.count("*").alias("n_values"), F.least(estimate, F.count("*")).alias("approx_distinct")
     )

@@ -1,31 +1,54 @@
 """Work on one stored table, the issued invoices: read it, extend it, rewrite it and export it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventweir.functions import dates
 from eventweir.functions.shapes import STAMP
-from eventweir.operators.typed_rows import column_or_null, leaf_counts, to_json
+from eventweir.operators.stored_rows import leaf_counts, to_json
 from eventweir.plans.ingestion import LoadSettings, load_events, migrate
 from eventweir.plans.merge import events_for, merge_by_id
 from eventweir.queries.backfills import backfill
-from eventweir.queries.common import declared_dataset, empty_dataset, kafka_messages
+from eventweir.queries.inputs import declared_dataset, kafka_messages, open_dataset
 from eventweir.sources.tables import read_table
-from eventweir.warehouse.dataset import Dataset, TableDefinition
+from eventweir.warehouse.dataset import Dataset
 from eventweir.warehouse.schema import RECORD, fields_of
+from eventweir.warehouse.tables import INGEST_DAY, TableDefinition, column_or_null, find_field
 
 INVOICES = "billing_invoice_was_issued"
 HISTORY = "history"
 
 # The columns of ``invoice_history``, in its order, under the names that the warehouse has for them.
-WAREHOUSE_ROW = """Id string, Source string, Type string, SchemaVersion decimal(38,9), DataVersion decimal(38,9),
+_WAREHOUSE_ROW = """
+    Id string, Source string, Type string, SchemaVersion decimal(38,9), DataVersion decimal(38,9),
     CreatedAt timestamp_ntz,
-    Data struct<AccountId: bigint, InvoiceId: bigint, Total: decimal(38,9), Currency: string, DueDate: date,
+    Data struct<
+        AccountId: bigint, InvoiceId: bigint, Total: decimal(38,9), Currency: string, DueDate: date,
         IssuedAt: timestamp_ntz, Paid: boolean, Tags: array<string>,
         Lines: array<struct<ProductId: bigint, Quantity: decimal(38,9), UnitPrice: decimal(38,9)>>>,
     ProcessingTime timestamp_ntz"""
 
+# What analysts read of an invoice and of each of its lines: path, type and, unless NULLABLE, mode.
+_ANALYST_COLUMNS = {
+    "event_id": ("Id", "STRING"),
+    "created_at": ("CreatedAt", "DATETIME"),
+    "processing_time": (STAMP, "DATETIME"),
+    "account_id": ("Data.AccountId", "INTEGER"),
+    "invoice_id": ("Data.InvoiceId", "INTEGER"),
+    "total": ("Data.Total", "NUMERIC"),
+    "currency": ("Data.Currency", "STRING"),
+    "due_date": ("Data.DueDate", "DATE"),
+    "issued_at": ("Data.IssuedAt", "DATETIME"),
+    "paid": ("Data.Paid", "BOOLEAN"),
+    "tags": ("Data.Tags", "STRING", "REPEATED"),
+}
+_LINE_COLUMNS = {
+    "product_id": ("ProductId", "INTEGER"),
+    "quantity": ("Quantity", "NUMERIC"),
+    "unit_price": ("UnitPrice", "NUMERIC"),
+}
+
 DAILY_INVOICES_SQL = """
 SELECT created_at::DATE AS created_day, count(*) AS n_rows, count(DISTINCT event_id) AS n_ids,
        min(event_id) AS min_id, max(event_id) AS max_id, sum(event_data.total) AS total_sum
@@ -35,40 +58,37 @@ GROUP BY created_day
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
-    renamed = F.struct("*").cast(StructType.fromDDL(WAREHOUSE_ROW))
+    renamed = F.struct("*").cast(StructType.fromDDL(_WAREHOUSE_ROW))
     return read_table(spark, data_dir, "invoice_history").select(renamed.alias("row")).select("row.*")
 
 
 def _dataset_with_history(spark: SparkSession, data_dir: str, output: str | None) -> Dataset:
     """The declared tables, with the old invoices in theirs, each under the day on which it was first written."""
-    dataset = declared_dataset(spark, data_dir, output)
-    table = dataset.table(INVOICES)
-    day = f"date(convert_timezone('{dates.LOCAL_ZONE}', 'UTC', {STAMP})) AS ingest_day"
-    table.append(_history(spark, data_dir).selectExpr("*", day).to(table.log.schema).hint("rebalance", "ingest_day"), HISTORY)
+    dataset, history = declared_dataset(spark, data_dir, output), _history(spark, data_dir)
+    table = dataset.table_or_empty(INVOICES)
+    if not table.fields:
+        dataset.migrate(TableDefinition(INVOICES, fields_of(history.schema), is_partitioned=True))
+        table = dataset.table(INVOICES)
+    rows = history.withColumn(INGEST_DAY, F.to_date(dates.from_local(STAMP))).to(table.loads.schema)
+    table.append(rows.hint("rebalance", INGEST_DAY), HISTORY)
     return dataset
 
 
 def ingest_invoice_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Ingest the log and read the invoices back as a typed, nested table, as an analyst would."""
     dataset, _ = backfill(spark, data_dir, output)
-    table = dataset.table(INVOICES)
-    line = ", ".join(
-        f"'{name}', {column_or_null(table, path, field_type, inside=('Data.Lines', 'line'))}"
-        for name, path, field_type in (("product_id", "ProductId", "INTEGER"), ("quantity", "Quantity", "NUMERIC"), ("unit_price", "UnitPrice", "NUMERIC"))
-    )
-    return table.read().selectExpr(
-        f"{column_or_null(table, 'Id', 'STRING')} AS event_id",
-        f"{column_or_null(table, 'CreatedAt', 'DATETIME')} AS created_at",
-        f"{column_or_null(table, STAMP, 'DATETIME')} AS processing_time",
-        f"{column_or_null(table, 'Data.AccountId', 'INTEGER')} AS account_id",
-        f"{column_or_null(table, 'Data.InvoiceId', 'INTEGER')} AS invoice_id",
-        f"{column_or_null(table, 'Data.Total', 'NUMERIC')} AS total",
-        f"{column_or_null(table, 'Data.Currency', 'STRING')} AS currency",
-        f"{column_or_null(table, 'Data.DueDate', 'DATE')} AS due_date",
-        f"{column_or_null(table, 'Data.IssuedAt', 'DATETIME')} AS issued_at",
-        f"{column_or_null(table, 'Data.Paid', 'BOOLEAN')} AS paid",
-        f"{column_or_null(table, 'Data.Tags', 'STRING', 'REPEATED')} AS tags",
-        f"transform({column_or_null(table, 'Data.Lines', RECORD, 'REPEATED')}, line -> named_struct({line})) AS invoice_lines",
+    table = dataset.table_or_empty(INVOICES)
+    to_lines = find_field(table.fields, "Data.Lines")
+    line_fields = to_lines[-1].children if to_lines else []
+
+    def read_line(line: Column) -> Column:
+        return F.struct(
+            *(column_or_null(line_fields, *wanted, record=line).alias(name) for name, wanted in _LINE_COLUMNS.items())
+        )
+
+    return table.read().select(
+        *(column_or_null(table.fields, *wanted).alias(name) for name, wanted in _ANALYST_COLUMNS.items()),
+        F.transform(column_or_null(table.fields, "Data.Lines", RECORD, "REPEATED"), read_line).alias("invoice_lines"),
     )
 
 
@@ -76,62 +96,67 @@ def append_with_new_columns(spark: SparkSession, data_dir: str, output: str | No
     """Append the log's invoices, with their new fields, to the old ones, and total both under the final schema."""
     dataset = _dataset_with_history(spark, data_dir, output)
     migrate(dataset)
-    load_events(events_for(kafka_messages(spark, data_dir), dataset, INVOICES), dataset, "log", LoadSettings(dedup_scope="none"))
+    events = events_for(kafka_messages(spark, data_dir), dataset, INVOICES)
+    load_events(events, dataset, "log", LoadSettings(dedup_scope="none"))
+
     table = dataset.table(INVOICES)
     # Channel is counted whatever type its first writer gave it.
-    channel = table.field("Data.Channel")
-    channels = column_or_null(table, "Data.Channel", *((channel.type, channel.mode) if channel else ("STRING",)))
-    return table.read().groupBy(
-        F.expr(f"date({column_or_null(table, 'CreatedAt', 'DATETIME')}) AS created_day"),
-        F.expr(f"{column_or_null(table, 'Data.Currency', 'STRING')} AS currency"),
-    ).agg(
-        F.expr("count(*) AS n_rows"),
-        F.expr(f"count_if(load_id = '{HISTORY}') AS n_old"),
-        F.expr(f"count({channels}) AS n_channel"),
-        F.expr(f"sum({column_or_null(table, 'Data.Total', 'NUMERIC')}) AS total_sum"),
-        F.expr(f"sum({column_or_null(table, 'Data.Tax.Amount', 'NUMERIC')}) AS tax_sum"),
+    to_channel = find_field(table.fields, "Data.Channel")
+    channel_kind = (to_channel[-1].type, to_channel[-1].mode) if to_channel else ("STRING",)
+    days = table.read().groupBy(
+        F.to_date(column_or_null(table.fields, "CreatedAt", "DATETIME")).alias("created_day"),
+        column_or_null(table.fields, "Data.Currency", "STRING").alias("currency"),
+    )
+    return days.agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(F.col("load_id") == HISTORY).alias("n_old"),
+        F.count(column_or_null(table.fields, "Data.Channel", *channel_kind)).alias("n_channel"),
+        F.sum(column_or_null(table.fields, "Data.Total", "NUMERIC")).alias("total_sum"),
+        F.sum(column_or_null(table.fields, "Data.Tax.Amount", "NUMERIC")).alias("tax_sum"),
     )
 
 
-def merge_replayed_invoices(spark: SparkSession, data_dir: str, output: str | None = None, load_id: str = "replay") -> DataFrame:
+def merge_replayed_invoices(
+    spark: SparkSession, data_dir: str, output: str | None = None, load_id: str = "replay"
+) -> DataFrame:
     """Merge the log into the old invoices by event id, and report what was done with each event."""
     dataset = _dataset_with_history(spark, data_dir, output)
-    return merge_by_id(kafka_messages(spark, data_dir), dataset, INVOICES, load_id).withColumnRenamed("seq", "record_id")
+    actions = merge_by_id(kafka_messages(spark, data_dir), dataset, INVOICES, load_id)
+    return actions.withColumnRenamed("seq", "record_id")
 
 
 def write_clustered_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rewrite the old invoices by day of creation, clustered by source and id, and describe each partition."""
-    history, dataset = read_table(spark, data_dir, "invoice_history"), empty_dataset(spark, output)
-    dataset.migrate(
-        TableDefinition(
-            "invoice_history",
-            fields_of(history.schema),
-            description="Issued invoices by day of creation",
-            is_partitioned=True,
-            partition_field="created_at",
-            clustering_fields=("event_source", "event_id"),
-        )
+    history, dataset = read_table(spark, data_dir, "invoice_history"), open_dataset(spark, output)
+    definition = TableDefinition(
+        "invoice_history",
+        fields_of(history.schema),
+        description="Issued invoices by day of creation",
+        is_partitioned=True,
+        partition_field="created_at",
+        clustering_fields=("event_source", "event_id"),
     )
-    table = dataset.table("invoice_history")
+    dataset.migrate(definition)
+    table = dataset.table(definition.name)
     table.append(history, HISTORY)
-    return table.read().groupBy("created_day").agg(
-        F.expr("count(*) AS n_rows"),
-        F.expr("count(DISTINCT event_id) AS n_ids"),
-        F.expr("min(event_id) AS min_id"),
-        F.expr("max(event_id) AS max_id"),
-        F.expr("sum(event_data.total) AS total_sum"),
+    days = table.read().groupBy("created_day")
+    return days.agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct("event_id").alias("n_ids"),
+        F.min("event_id").alias("min_id"),
+        F.max("event_id").alias("max_id"),
+        F.sum("event_data.total").alias("total_sum"),
     )
 
 
 def rows_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The old invoices as JSON messages again, for republishing or export, with the paths that each one fills."""
     history = _history(spark, data_dir)
-    fields = [f for f in fields_of(history.schema) if f.name != STAMP]
-    rows = history.selectExpr("Id AS event_id", f"{STAMP} AS processing_time", f"{to_json(fields)} AS row_json", f"{leaf_counts(fields)} AS counts")
-    return rows.selectExpr(
-        "event_id",
-        "processing_time",
-        "row_json",
-        "sort_array(filter(counts, leaf -> leaf.n > 0).path) AS field_paths",
-        "aggregate(counts, 0L, (total, leaf) -> total + leaf.n) AS n_leaves",
+    fields = [field for field in fields_of(history.schema) if field.name != STAMP]
+    return history.withColumn("filled", F.map_filter(leaf_counts(fields), lambda _, n: n > 0)).select(
+        F.col("Id").alias("event_id"),
+        F.col(STAMP).alias("processing_time"),
+        to_json(fields).alias("row_json"),
+        F.sort_array(F.map_keys("filled")).alias("field_paths"),
+        F.aggregate(F.map_values("filled"), F.lit(0).cast("bigint"), lambda total, n: total + n).alias("n_leaves"),
     )

@@ -5,19 +5,23 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventweir.functions import dates
+from eventweir.functions.dates import millis_between
 from eventweir.functions.json_text import is_event, rejection_reason, top_level_keys
-from eventweir.functions.trees import Tree, describe
-from eventweir.operators.parsing import Fact, as_sent, parse, spread
+from eventweir.operators.partitioning import spread
+from eventweir.operators.raw_messages import top_level_members
 from eventweir.plans.resume import resume
-from eventweir.queries.common import output_folder, payloads
-from eventweir.sources.kafka import PARTITION, KafkaConnection
+from eventweir.queries.inputs import kafka_records, output_folder
+from eventweir.sources.kafka import PARTITION, PLACE, KafkaConnection
 from eventweir.sources.tables import read_table
 from eventweir.warehouse.folders import AppendLog
 
 SUBSCRIBED_TOPICS = ("billing.events", "document.events")
 CONSUMER_GROUP = "event-loader"
 
+# The quantiles reported, and an accuracy that keeps their ranks within 0.05%.
+_QUANTILES = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
+_ACCURACY = 2000
+
 PARTITION_CONTENTS_SQL = """
 SELECT topic, partition_no, count(*) AS n_records, count(*) - count(payload) AS n_null,
        coalesce(sum(strlen(payload)), 0)::BIGINT AS n_bytes,
@@ -31,69 +35,67 @@ GROUP BY topic, partition_no
 
 
 def scan_subscribed_topics(
-    spark: SparkSession, data_dir: str, topic: str | Sequence[str] = SUBSCRIBED_TOPICS, properties: Mapping[str, object] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    topic: str | Sequence[str] = SUBSCRIBED_TOPICS,
+    properties: Mapping[str, object] | None = None,
 ) -> DataFrame:
     """What every partition of the subscribed topics holds: records, bytes, offsets with their gaps, and times."""
-    records = KafkaConnection.of(topic, properties).subscribed(read_table(spark, data_dir, "kafka_records"))
-    messages = spread(records.selectExpr(*PARTITION, "record_offset", "create_time", "octet_length(payload) AS size"))
+    records = KafkaConnection.of(topic, properties).subscribed(kafka_records(spark, data_dir))
+    messages = spread(records.select(*PLACE, "create_time", F.octet_length("payload").alias("size")))
+    first_offset, last_offset = F.min("record_offset"), F.max("record_offset")
     return messages.groupBy(*PARTITION).agg(
-        F.expr("count(*) AS n_records"),
-        F.expr("count_if(size IS NULL) AS n_null"),
-        F.expr("coalesce(sum(size), 0) AS n_bytes"),
-        F.expr("min(record_offset) AS first_offset"),
-        F.expr("max(record_offset) AS last_offset"),
-        F.expr("max(record_offset) - min(record_offset) + 1 - count(DISTINCT record_offset) AS n_skipped"),
-        F.expr("min(create_time) AS first_time"),
-        F.expr("max(create_time) AS last_time"),
+        F.count("*").alias("n_records"),
+        F.count_if(F.isnull("size")).alias("n_null"),
+        F.zeroifnull(F.sum("size")).alias("n_bytes"),
+        first_offset.alias("first_offset"),
+        last_offset.alias("last_offset"),
+        (last_offset - first_offset + 1 - F.count_distinct("record_offset")).alias("n_skipped"),
+        F.min("create_time").alias("first_time"),
+        F.max("create_time").alias("last_time"),
     )
 
 
 def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that start with a strict JSON object, with its number of members and the payload's length."""
-    events = payloads(spark, data_dir, "record_id", "topic").where(is_event("payload"))
-    return events.selectExpr("record_id", "topic", f"bigint(size({top_level_keys('payload')})) AS n_keys", "bigint(length(payload)) AS n_chars")
+    events = kafka_records(spark, data_dir).where(is_event("payload"))
+    return events.select(
+        "record_id",
+        "topic",
+        F.size(top_level_keys("payload")).cast("bigint").alias("n_keys"),
+        F.length("payload").cast("bigint").alias("n_chars"),
+    )
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the raw text of the records that are no events, with the reason and their place in the log."""
-    place = ("record_id", *PARTITION, "record_offset")
-    rejected = payloads(spark, data_dir, *place).where(f"NOT {is_event('payload')}")
+    rejected = kafka_records(spark, data_dir).where(~is_event("payload"))
     quarantine = AppendLog(output_folder(spark, output) / "quarantine")
-    quarantine.append(rejected.selectExpr(*place, f"{rejection_reason('payload')} AS reason", "payload"), "log")
-    return quarantine.read_load("log")
-
-
-def _members(tree: Tree) -> list[tuple[str, str, str]]:
-    """Containers are emptied first, as only their kind is wanted."""
-    return [(key, *describe(type(value)() if type(value) in (dict, list) else value)) for key, value in tree.items()]
+    quarantine.append(rejected.select("record_id", *PLACE, rejection_reason("payload").alias("reason"), "payload"), "log")
+    return quarantine.read_loads("log")
 
 
 def top_level_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every top-level member as sent, as a key, a JSON kind and text, for searching envelopes without a schema."""
-    members = Fact("array<struct<raw_key: string, kind: string, text: string>>", _members)
-    events = parse(payloads(spark, data_dir, "record_id"), as_sent, {"members": members})
-    return events.selectExpr("record_id", "inline(members)").selectExpr(
-        "record_id",
-        "raw_key",
-        "if(kind = 'integer', 'number', kind) AS json_kind",
-        "CASE WHEN kind = 'null' THEN '' WHEN kind NOT IN ('array', 'object') THEN text END AS member_text",
-    )
+    return top_level_members(kafka_records(spark, data_dir).select("record_id", "payload"))
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late records land, per topic, to choose the allowed disorder and the session gap."""
-    records = read_table(spark, data_dir, "kafka_records")
-    delays = records.selectExpr("topic", f"{dates.millis_between('create_time', 'landed_at')} AS delay")
-    topics = delays.groupBy("topic").agg(
-        F.expr("count(*) AS n_records"),
-        F.expr("max(delay) AS max_ms"),
-        F.expr("count_if(delay > 60000) AS n_over_minute"),
-        F.expr("approx_percentile(delay, array(0.5, 0.9, 0.99), 2000) AS quantiles"),
+    delay = millis_between(F.col("create_time"), F.col("landed_at"))
+    delays = kafka_records(spark, data_dir).withColumn("delay", delay)
+    quantiles = F.approx_percentile("delay", list(_QUANTILES.values()), _ACCURACY)
+    return delays.groupBy("topic").agg(
+        F.count("*").alias("n_records"),
+        F.max("delay").alias("max_ms"),
+        F.count_if(F.col("delay") > 60_000).alias("n_over_minute"),
+        *(quantiles[place].alias(name) for place, name in enumerate(_QUANTILES)),
     )
-    return topics.selectExpr("*", "quantiles[0] AS p50_ms", "quantiles[1] AS p90_ms", "quantiles[2] AS p99_ms").drop("quantiles")
 
 
-def resume_from_committed_offsets(spark: SparkSession, data_dir: str, output: str | None = None, load_id: str = "resumed") -> DataFrame:
+def resume_from_committed_offsets(
+    spark: SparkSession, data_dir: str, output: str | None = None, load_id: str = "resumed"
+) -> DataFrame:
     """Read on from where the loader's consumer group stopped, write the events, and commit the new positions."""
-    records, commits = (read_table(spark, data_dir, name) for name in ("kafka_records", "offset_commits"))
-    return resume(records, commits, CONSUMER_GROUP, output_folder(spark, output), load_id)
+    commits = read_table(spark, data_dir, "offset_commits")
+    return resume(kafka_records(spark, data_dir), commits, CONSUMER_GROUP, output_folder(spark, output), load_id)

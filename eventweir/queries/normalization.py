@@ -1,171 +1,118 @@
 """The steps that bring an event into warehouse form, each on its own, and what they do to the traffic."""
 
-from collections import defaultdict
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.functions import dates, names
-from eventweir.functions.json_text import count_leaves, count_tokens
-from eventweir.functions.names import CLEAN_NAMES
-from eventweir.functions.trees import Tree, dump, prune, walk
+from eventweir.functions.json_text import count_leaves
+from eventweir.operators.envelopes import check_envelopes
 from eventweir.operators.events import read_events
-from eventweir.operators.parsing import Fact, as_sent, parse, pruned
-from eventweir.operators.typed_rows import DAY_OF_INGESTION
-from eventweir.queries.common import payloads
-
-# The envelope that producers should send: each member, in order, and the kind of value that it holds.
-EXPECTED_ENVELOPE = {
-    "Id": "string",
-    "Source": "string",
-    "Type": "string",
-    "SchemaVersion": "integer",
-    "DataVersion": "integer",
-    "Data": "object",
-    "CreatedAt": "datetime",
-}
-
-_KEYS = Fact("array<string>", lambda tree: list({key for _, key, _ in walk(tree)}))
-_STRINGS = Fact("array<struct<raw_key: string, text: string>>", lambda tree: [(k, v) for _, k, v in walk(tree) if type(v) is str])
+from eventweir.operators.raw_messages import colliding_keys, distinct_keys, prune_messages, string_values
+from eventweir.queries.inputs import kafka_records
 
 
 def clean_field_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every key that producers send, at any depth, in snake case, in Pascal case and as its column's name."""
-    keys = parse(payloads(spark, data_dir), as_sent, {"keys": _KEYS}).selectExpr("explode(keys) AS raw_key")
     return (
-        keys.groupBy("raw_key")
-        .agg(F.expr("count(*) AS n_events"))
-        .selectExpr("*", f"{names.snake_name('raw_key')} AS snake_name")
-        .selectExpr("*", f"{names.pascal_name('snake_name')} AS pascal_name")
-        .selectExpr("raw_key", "snake_name", "pascal_name", f"{names.legal_name('pascal_name')} AS clean_name", "n_events")
+        distinct_keys(kafka_records(spark, data_dir))
+        .groupBy("raw_key")
+        .agg(F.count("*").alias("n_events"))
+        .withColumn("snake_name", names.snake_name(F.col("raw_key")))
+        .withColumn("pascal_name", names.pascal_name(F.col("snake_name")))
+        .withColumn("clean_name", names.legal_name(F.col("pascal_name")))
+        .select("raw_key", "snake_name", "pascal_name", "clean_name", "n_events")
     )
 
 
-def _collisions(tree: Tree) -> list[tuple[str, list[str], int]]:
-    """Per object and clean name that several keys share: its path, the keys, and how many of them hold a value."""
-    found, pending = [], [("", tree)]
-    for prefix, value in pending:
-        if type(value) is list:
-            pending += [(prefix, item) for item in value]
-        elif type(value) is dict:
-            keys_of = defaultdict(list)
-            for key, member in value.items():
-                keys_of[CLEAN_NAMES[key]].append(key)
-                if type(member) in (dict, list):
-                    pending.append((f"{prefix}{CLEAN_NAMES[key]}.", member))
-            found += [(prefix + name, keys, sum(prune(value[k]) is not None for k in keys)) for name, keys in keys_of.items() if keys[1:]]
-    return found
-
-
 def key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events in which different keys of one object get the same column name, and how many values that loses."""
-    collisions = Fact("array<struct<field_path: string, keys: array<string>, n_values: bigint>>", _collisions)
-    events = parse(payloads(spark, data_dir, "record_id"), as_sent, {"collisions": collisions})
-    return events.selectExpr("record_id", "inline(collisions)").groupBy("record_id", "field_path").agg(
-        F.expr("count(*) AS n_objects"),
-        F.expr("sort_array(array_distinct(flatten(collect_list(keys)))) AS raw_keys"),
-        F.expr("sum(greatest(n_values - 1, 0)) AS n_lost"),
+    collisions = colliding_keys(kafka_records(spark, data_dir))
+    return collisions.groupBy("record_id", "field_path").agg(
+        F.count("*").alias("n_objects"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("keys")))).alias("raw_keys"),
+        F.sum(F.greatest(F.col("n_values") - 1, F.lit(0))).alias("n_lost"),
     )
 
 
-def _string_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse(payloads(spark, data_dir), as_sent, {"strings": _STRINGS}).selectExpr("inline(strings)")
-
-
 def localize_datetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct date-time string in the events, and the local wall-clock text that it becomes."""
-    found = _string_values(spark, data_dir).where(dates.is_datetime("text")).groupBy("text").agg(F.expr("count(*) AS n_values"))
-    return found.selectExpr("text AS raw_text", f"{dates.to_text(dates.parse_datetime('text'))} AS local_text", "n_values")
+    found = string_values(kafka_records(spark, data_dir)).where(dates.is_datetime("raw_text"))
+    counts = found.groupBy("raw_text").agg(F.count("*").alias("n_values"))
+    return counts.select("raw_text", dates.as_text(dates.parse_datetime("raw_text")).alias("local_text"), "n_values")
 
 
 def classify_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date-times, dates and plain strings per key, to see which keys carry mixed formats."""
-    values = _string_values(spark, data_dir).groupBy("raw_key", "text").agg(F.expr("count(*) AS n"))
-    return values.groupBy("raw_key", F.expr(f"{dates.string_type('text')} AS string_type")).agg(
-        F.expr("sum(n) AS n_values"), F.expr("count(*) AS n_distinct"), F.expr("min(text) AS min_text"), F.expr("max(text) AS max_text")
+    distinct = string_values(kafka_records(spark, data_dir)).groupBy("raw_key", "raw_text").count()
+    return distinct.groupBy("raw_key", dates.string_type("raw_text").alias("string_type")).agg(
+        F.sum("count").alias("n_values"),
+        F.count("*").alias("n_distinct"),
+        F.min("raw_text").alias("min_text"),
+        F.max("raw_text").alias("max_text"),
     )
 
 
-def _leaves(messages: DataFrame) -> DataFrame:
-    return read_events(messages, "leaves", members=()).selectExpr("record_id", "inline(leaves)").selectExpr(
-        "*", "if(kind = 'integer', try_cast(text AS bigint), NULL) AS integer_value"
-    )
+def _leaves(records: DataFrame) -> DataFrame:
+    leaves = read_events(records, "leaves", envelope=()).select("record_id", F.inline("leaves"))
+    return leaves.withColumn("integer_value", F.when(F.col("kind") == "integer", F.col("text").try_cast("bigint")))
 
 
 def flatten_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value of every normalized event with its path: one long table for all event types."""
-    is_number = "kind IN ('integer', 'number')"
-    return _leaves(payloads(spark, data_dir, "record_id")).selectExpr(
+    is_number, text = F.col("kind").isin("integer", "number"), F.col("text")
+    return _leaves(kafka_records(spark, data_dir)).select(
         "record_id",
         "leaf_path",
-        f"if({is_number}, 'number', kind) AS json_kind",
-        f"if({is_number}, NULL, text) AS text_value",
-        f"if({is_number}, double(text), NULL) AS number_value",
+        F.when(is_number, "number").otherwise(F.col("kind")).alias("json_kind"),
+        F.when(~is_number, text).alias("text_value"),
+        F.when(is_number, text.cast("double")).alias("number_value"),
         "integer_value",
     )
 
 
 def epoch_to_local(spark: SparkSession, data_dir: str) -> DataFrame:
     """Integer members whose names end in Epoch, read as seconds since 1970 and written as local time."""
-    # A key that is cleaned to such a name spells the word, or hides it in escapes; other payloads needn't be parsed.
-    messages = payloads(spark, data_dir, "record_id").where(r"payload RLIKE r'(?i)epoch|\\u00[4-7]'")
-    epochs = _leaves(messages).where("endswith(leaf_path, 'Epoch') AND integer_value IS NOT NULL")
-    return epochs.selectExpr("record_id", "leaf_path", "integer_value AS epoch_seconds", f"{dates.epoch_to_local('integer_value')} AS local_text")
+    # A key that is cleaned to such a name spells the word or hides it in escapes; other payloads needn't be parsed.
+    candidates = kafka_records(spark, data_dir).where(F.col("payload").rlike(r"(?i)epoch|\\u00[4-7]"))
+    seconds = F.col("integer_value")
+    epochs = _leaves(candidates).where(F.col("leaf_path").endswith("Epoch") & F.isnotnull(seconds))
+    return epochs.select(
+        "record_id", "leaf_path", seconds.alias("epoch_seconds"), dates.epoch_to_local(seconds).alias("local_text")
+    )
 
 
 def prune_empty_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events without nulls, empty arrays and empty objects, which have no type, and how many of those went."""
-    texts = {"sent": Fact("string", dump), "pruned_json": Fact("string", lambda tree: dump(pruned(tree)))}
-    containers = r"[\[{]"
-    return parse(payloads(spark, data_dir, "record_id"), as_sent, texts).selectExpr(
-        "record_id",
-        "pruned_json",
-        f"{count_leaves('pruned_json')} AS n_leaves",
-        f"if(sent = pruned_json, 0, {count_tokens('sent', 'null')}) AS n_nulls",
-        f"if(sent = pruned_json, 0, {count_tokens('sent', containers)} - {count_tokens('pruned_json', containers)}) AS n_containers",
-    )
+    return prune_messages(kafka_records(spark, data_dir).select("record_id", "payload"))
 
 
 def normalize_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events in warehouse form: local date-times, clean Pascal-case keys and no empty values, at any depth."""
-    events = read_events(payloads(spark, data_dir, "record_id"), "event_json", "field_names", "depth", members=())
-    return events.selectExpr("record_id", "event_json", "field_names", f"{count_leaves('event_json')} AS n_leaves", "depth")
+    events = read_events(kafka_records(spark, data_dir), "event_json", "field_names", "depth", envelope=())
+    return events.select("record_id", "event_json", "field_names", count_leaves("event_json").alias("n_leaves"), "depth")
 
 
 def stamp_processing_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's processing stamp and day of ingestion, and whether the producer had sent a stamp of its own."""
-    events = read_events(payloads(spark, data_dir, "record_id", "landed_at AS arrived_at"), members=())
-    return events.selectExpr(
-        "record_id", f"{dates.processing_time('arrived_at')} AS processing_time", DAY_OF_INGESTION, "old_stamp IS NOT NULL AS was_replaced"
+    return read_events(kafka_records(spark, data_dir), envelope=()).select(
+        "record_id",
+        dates.processing_time("landed_at").alias("processing_time"),
+        F.to_date("landed_at").alias("ingest_day"),
+        F.isnotnull("old_stamp").alias("was_replaced"),
     )
 
 
 def validate_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which members of the expected envelope each event lacks or mistypes, and the others as typed columns."""
-
-    def typed(member: str) -> str:
-        kind, text, expected = f"envelope.{member}.kind", f"envelope.{member}.text", EXPECTED_ENVELOPE[member]
-        if expected == "datetime":
-            return f"if({dates.is_datetime(text)}, {dates.parse_datetime(text)}, NULL)"
-        return f"if({kind} = '{expected}', try_cast({text} AS {'bigint' if expected == 'integer' else 'string'}), NULL)"
-
-    def members_where(condition: str) -> str:
-        listed = ", ".join(f"if({condition.format(member)}, '{member}', NULL)" for member in EXPECTED_ENVELOPE)
-        return f"array_compact(array({listed}))"
-
-    events = read_events(payloads(spark, data_dir, "record_id"), members=tuple(EXPECTED_ENVELOPE))
-    return (
-        events.selectExpr("record_id", "envelope", *(f"{typed(member)} AS {member}" for member in EXPECTED_ENVELOPE))
-        .selectExpr(
-            "record_id",
-            "Id AS event_id",
-            "Source AS event_source",
-            "Type AS event_type",
-            "SchemaVersion AS schema_version",
-            "DataVersion AS data_version",
-            "CreatedAt AS created_at",
-            f"{members_where('envelope.{0} IS NULL')} AS missing_fields",
-            f"{members_where('envelope.{0} IS NOT NULL AND {0} IS NULL')} AS mistyped_fields",
-        )
-        .selectExpr("*", "size(missing_fields) + size(mistyped_fields) = 0 AS is_valid")
+    return check_envelopes(kafka_records(spark, data_dir)).selectExpr(
+        "record_id",
+        "Id AS event_id",
+        "Source AS event_source",
+        "Type AS event_type",
+        "SchemaVersion AS schema_version",
+        "DataVersion AS data_version",
+        "CreatedAt AS created_at",
+        "missing_fields",
+        "mistyped_fields",
+        "is_valid",
     )

@@ -4,37 +4,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.functions.names import table_address
-from eventweir.functions.sql import literal
+from eventweir.functions.text import digest
 from eventweir.operators import table_suggestions
-from eventweir.operators.events import read_events, route, routed_events
-from eventweir.queries.common import DATASET_ID, PROJECT_ID, output_folder, payloads
-from eventweir.warehouse.folders import AppendLog, Scratch
+from eventweir.operators.events import ROUTING, read_events, route, typed_events
+from eventweir.queries.inputs import DATASET_ID, PROJECT_ID, kafka_records, output_folder
+from eventweir.warehouse.folders import AppendLog
+from eventweir.warehouse.scratch import Scratch
 
 HOLD_OUT_EVERY = 5
 
 
 def route_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each event's table and its address. Untyped events and the others are written to separate folders."""
-    events = route(read_events(payloads(spark, data_dir, "record_id"), "event_json", members=("Source", "Type")))
-    address = table_address(literal(PROJECT_ID), literal(DATASET_ID), "table_name")
+    events = route(read_events(kafka_records(spark, data_dir), "event_json", envelope=ROUTING))
+    address = table_address(F.lit(PROJECT_ID), F.lit(DATASET_ID), "table_name")
+    rows = events.select("record_id", "table_name", address.alias("table_address"), "event_json", "is_untyped")
     routed = AppendLog(output_folder(spark, output) / "routed")
-    routed.append(events.selectExpr("record_id", "table_name", f"{address} AS table_address", "event_json", "is_untyped"), "log", ["is_untyped"])
-    return routed.read_load("log").drop("event_json")
+    routed.append(rows, "log", partition_by=["is_untyped"])
+    return routed.read_loads("log").drop("event_json")
 
 
 def table_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tables that are fed by several spellings of source and type, with each spelling and the main one marked."""
-    events = routed_events(payloads(spark, data_dir, "record_id"))
     spellings = Scratch(spark).keep(
-        events.groupBy("table_name", F.expr("envelope.Source.text AS source_text"), F.expr("envelope.Type.text AS type_text")).agg(
-            F.expr("count(*) AS n_events"), F.expr("min(record_id) AS first_record_id")
-        )
+        typed_events(kafka_records(spark, data_dir))
+        .withColumns({"source_text": F.col("envelope.Source.text"), "type_text": F.col("envelope.Type.text")})
+        .groupBy("table_name", "source_text", "type_text")
+        .agg(F.count("*").alias("n_events"), F.min("record_id").alias("first_record_id"))
     )
-    tables = spellings.groupBy("table_name").agg(
-        F.expr("count(*) AS n_spellings"), F.expr("min_by(first_record_id, struct(-n_events, first_record_id)) AS main")
-    )
-    return spellings.join(tables.where("n_spellings > 1"), "table_name").selectExpr(
-        "first_record_id", "table_name", "source_text", "type_text", "n_events", "n_spellings", "first_record_id = main AS is_main"
+    main = F.min_by("first_record_id", F.struct(-F.col("n_events"), "first_record_id"))
+    tables = spellings.groupBy("table_name").agg(F.count("*").alias("n_spellings"), main.alias("main"))
+    return (
+        spellings.join(tables.where("n_spellings > 1"), "table_name")
+        .withColumn("is_main", F.col("first_record_id") == F.col("main"))
+        .select("first_record_id", "table_name", "source_text", "type_text", "n_events", "n_spellings", "is_main")
     )
 
 
@@ -43,17 +46,19 @@ def suggest_table_for_untyped(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every fifth routed event is held out of training and gets a suggestion too, which shows how far to trust them.
     """
-    scratch = Scratch(spark)
-    parsed = route(read_events(payloads(spark, data_dir, "record_id"), "outline", members=("Source", "Type")))
-    events = scratch.keep(
-        parsed.selectExpr(
-            "record_id",
-            "if(is_untyped, NULL, table_name) AS label",
-            f"NOT is_untyped AND record_id % {HOLD_OUT_EVERY} != 0 AS trains",
-            f"{table_suggestions.data_paths('outline')} AS paths",
-        )
+    scratch, is_labelled = Scratch(spark), ~F.col("is_untyped")
+    parsed = route(read_events(kafka_records(spark, data_dir), "outline", envelope=ROUTING)).select(
+        "record_id",
+        F.when(is_labelled, F.col("table_name")).alias("label"),
+        (is_labelled & (F.col("record_id") % HOLD_OUT_EVERY != 0)).alias("trains"),
+        table_suggestions.data_paths("outline").alias("paths"),
     )
-    model = table_suggestions.train(events.where("trains").groupBy("paths", "label").agg(F.expr("count(*) AS n_events")), scratch)
+    events = scratch.keep(parsed.withColumn("set_id", digest(F.array_join("paths", " "))))
+    examples = events.where("trains").groupBy("paths", "label").agg(F.count("*").alias("n_events"))
+    model = scratch.keep(table_suggestions.train(examples))
+
     asked = events.where("NOT trains")
-    suggestions = table_suggestions.suggest(asked.select("paths").distinct(), model)
-    return asked.join(suggestions, "paths").selectExpr("record_id", "label AS true_table", "suggested_table", "confidence")
+    suggestions = scratch.keep(table_suggestions.suggest(asked.select("set_id", "paths").distinct(), model))
+    return asked.join(suggestions, "set_id").selectExpr(
+        "record_id", "label AS true_table", "suggested_table", "confidence"
+    )

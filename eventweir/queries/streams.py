@@ -1,30 +1,35 @@
-"""The streaming jobs, run to the end on replays of the stored tables."""
+"""The streaming jobs, run over the stored tables until they have caught up."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventweir.functions import dates
-from eventweir.functions.sql import literal
-from eventweir.operators.events import DEDUP_KEY, DIGEST, read_stored_rows, routed_events
-from eventweir.plans.ingestion import IN_FALLBACK, IN_OWN_TABLE, LoadSettings
-from eventweir.queries.backfills import table_contents
-from eventweir.queries.common import declared_dataset, failed_rows, kafka_messages, migrated_dataset, output_folder
-from eventweir.sources.kafka import PARTITION
-from eventweir.sources.pubsub import subscription_messages
+from eventweir.operators.events import ROUTING, read_events, typed_events
+from eventweir.plans.audits import table_contents
+from eventweir.plans.ingestion import DEFAULT_SETTINGS, IN_FALLBACK, IN_OWN_TABLE, LoadSettings
+from eventweir.queries.inputs import (
+    declared_dataset,
+    failed_rows,
+    kafka_messages,
+    kafka_records,
+    migrated_dataset,
+    output_folder,
+)
+from eventweir.sources.kafka import PARTITION, PLACE
+from eventweir.sources.pubsub import delivery_messages, once_per_message
 from eventweir.sources.replay import Replay
-from eventweir.sources.tables import read_table
+from eventweir.sources.tables import read_table, stream_table
+from eventweir.streaming.closed_sessions import SessionDedup
 from eventweir.streaming.counters import TableCounters
 from eventweir.streaming.first_copies import FirstCopies
 from eventweir.streaming.ingestion import IngestionJob
 from eventweir.streaming.lateness import LateRecords
-from eventweir.streaming.panes import FIRING_DELAY, PANE, PaneSettings, SessionPanes
+from eventweir.streaming.panes import PANE, EarlyPanes, PaneSettings
 from eventweir.streaming.redeliveries import RoutedMessages
-from eventweir.streaming.runner import run_to_end
 from eventweir.streaming.schema_versions import SchemaVersions
 from eventweir.warehouse.dataset import Dataset
-from eventweir.warehouse.folders import Folder
+from eventweir.warehouse.folders import LOAD_ID, Folder
 
 HOURLY_REFUSALS_SQL = """
 SELECT table_name, date_trunc('hour', failed_at) AS hour_start, count(*) AS n_rows,
@@ -34,7 +39,8 @@ GROUP BY table_name, hour_start
 """
 
 LATE_RECORDS_SQL = """
-SELECT record_id, topic, partition_no, watermark_at, (epoch_us(watermark_at) - epoch_us(create_time)) // 1000 AS behind_ms,
+SELECT record_id, topic, partition_no, watermark_at,
+       (epoch_us(watermark_at) - epoch_us(create_time)) // 1000 AS behind_ms,
        create_time + INTERVAL 10 MINUTE <= watermark_at AS is_expired
 FROM (
     SELECT *, max(create_time) OVER (
@@ -48,163 +54,160 @@ WHERE create_time < watermark_at
 
 def ingestion_summary(dataset: Dataset) -> DataFrame:
     """Per table that events were routed to: how many, how many went to the fallback table, and what it holds."""
-    routed = dataset.side_output("ledger").read().where("table_name IS NOT NULL").groupBy("table_name").agg(
-        F.expr("count(*) AS n_routed"), F.expr(f"count_if({IN_FALLBACK}) AS n_fallback")
-    )
-    contents = table_contents(dataset).where(f"table_name != {literal(dataset.fallback_table)}")
-    return routed.join(contents, "table_name", "left").fillna(0).selectExpr(
-        "table_name", "n_routed", "n_fallback", "n_fields", "n_ids", "n_rows AS n_stored"
+    events = dataset.outcomes().where("table_name IS NOT NULL")
+    routed = events.groupBy("table_name").agg(
+        F.count("*").alias("n_routed"), F.count_if(F.expr(IN_FALLBACK)).alias("n_fallback")
     )
+    contents = table_contents(dataset).where(F.col("table_name") != dataset.fallback_table)
+    summary = routed.join(contents, "table_name", "left").fillna(0)
+    return summary.selectExpr("table_name", "n_routed", "n_fallback", "n_fields", "n_ids", "n_rows AS n_stored")
 
 
 def _ingest(dataset: Dataset, messages: DataFrame, settings: LoadSettings) -> DataFrame:
-    job = IngestionJob(dataset, dataset.folder / "checkpoint", settings)
+    job = IngestionJob(dataset, settings)
     job.execute("migrate")
     job.execute("run", messages).awaitTermination()
     return ingestion_summary(dataset)
 
 
-def ingest_kafka_stream(spark: SparkSession, data_dir: str, output: str | None = None, settings: LoadSettings = LoadSettings()) -> DataFrame:
+def _deliveries(spark: SparkSession, data_dir: str, folder: Folder) -> Replay:
+    """Deliveries by message id. They are numbered so that the many of one message can be cut into several files."""
+    numbered = read_table(spark, data_dir, "pubsub_messages").withColumn("delivery_no", F.monotonically_increasing_id())
+    return Replay(numbered, ["message_id", "delivery_no"], folder)
+
+
+def _failed_event_stream(spark: SparkSession, data_dir: str, time: str, folder: Folder) -> DataFrame:
+    rows = Replay(failed_rows(spark, data_dir), [time, "seq"], folder).stream()
+    return read_events(rows, "event_json", envelope=["Id"], normalize=False)
+
+
+def _pane_sizes(job: EarlyPanes) -> DataFrame:
+    return job.emitted.read().groupBy(*PANE).agg(F.sum("n_copies").alias("n_rows"), F.count("*").alias("n_emitted"))
+
+
+def ingest_kafka_stream(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: LoadSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The main job: stream the Kafka log into one typed, evolving table per source and type, and sum up each."""
     dataset = declared_dataset(spark, data_dir, output)
     return _ingest(dataset, Replay(kafka_messages(spark, data_dir), ["seq"], dataset.folder).stream(), settings)
 
 
-def ingest_pubsub_stream(spark: SparkSession, data_dir: str, output: str | None = None, settings: LoadSettings = LoadSettings()) -> DataFrame:
+def ingest_pubsub_stream(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: LoadSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The same ingestion from a subscription, whose redeliveries are dropped first."""
     dataset = declared_dataset(spark, data_dir, output)
-    return _ingest(dataset, subscription_messages(_deliveries(spark, data_dir, dataset.folder).stream()), settings)
+    deliveries = _deliveries(spark, data_dir, dataset.folder).stream()
+    return _ingest(dataset, delivery_messages(once_per_message(deliveries)), settings)
 
 
 def update_running_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replace a running ingestion by one with a longer session gap, and count what each of the two did per table.
 
-    The successor reads on where its predecessor stopped, and removes copies of what that one had written.
+    The old job is stopped while it waits for its second batch. Its successor reads on from there, and removes
+    copies of what the old one had written.
     """
     dataset = migrated_dataset(spark, data_dir, output)
-    checkpoint, replay = dataset.folder / "checkpoint", Replay(kafka_messages(spark, data_dir), ["seq"], dataset.folder)
-    ledger = dataset.side_output("ledger")
+    messages = Replay(kafka_messages(spark, data_dir), ["seq"], dataset.folder).stream()
 
-    old = IngestionJob(dataset, checkpoint, LoadSettings(dedup_scope="all"), interval="1 day")
-    running = old.execute("run", replay.stream())
-    while not running.lastProgress and not running.awaitTermination(0.1):
-        continue
+    old = IngestionJob(dataset, LoadSettings(dedup_scope="all")).execute("run", messages, interval="365 days")
+    while not old.lastProgress:
+        old.awaitTermination(0.05)
     old.stop()
-    last_old_load = max(ledger.load_ids())
-    new = IngestionJob(dataset, checkpoint, LoadSettings(timedelta(minutes=30), dedup_scope="all"), memory=timedelta(hours=1))
-    new.execute("update", replay.stream()).awaitTermination()
-
-    version = F.expr(f"if(load_id <= {literal(last_old_load)}, 'before', 'after') AS job_version")
-    return ledger.read().where("table_name IS NOT NULL").groupBy("table_name", version).agg(
-        F.expr("count(*) AS n_routed"),
-        F.expr(f"count_if({IN_OWN_TABLE}) AS n_stored"),
-        F.expr("count_if(outcome = 'duplicate') AS n_duplicates"),
-        F.expr(f"count_if({IN_FALLBACK}) AS n_fallback"),
+    old_loads = dataset.ledger.load_ids()
+    new = IngestionJob(dataset, LoadSettings(timedelta(minutes=30), dedup_scope="all"), memory=timedelta(hours=1))
+    new.execute("update", messages).awaitTermination()
+
+    version = F.when(F.col(LOAD_ID).isin(*old_loads), "before").otherwise("after")
+    events = dataset.outcomes().where("table_name IS NOT NULL")
+    return events.groupBy("table_name", version.alias("job_version")).agg(
+        F.count("*").alias("n_routed"),
+        F.count_if(F.expr(IN_OWN_TABLE)).alias("n_stored"),
+        F.count_if(F.col("outcome") == "duplicate").alias("n_duplicates"),
+        F.count_if(F.expr(IN_FALLBACK)).alias("n_fallback"),
     )
 
 
 def schema_version_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Follow refused rows as a stream, and list every schema change of every table as a numbered version."""
     dataset = declared_dataset(spark, data_dir, output)
-    run_to_end(Replay(failed_rows(spark, data_dir), ["seq"], dataset.folder).stream(), SchemaVersions(dataset.catalog), dataset.folder / "checkpoint")
+    SchemaVersions(dataset).run_to_end(Replay(failed_rows(spark, data_dir), ["seq"], dataset.folder).stream())
     return dataset.catalog.history().selectExpr(
-        "table_name", "version_no", "bigint(added_by) AS insert_id", "added_at AS failed_at", "is_creation", "added_paths", "n_fields"
+        "table_name",
+        "version_no",
+        "bigint(added_by) AS insert_id",
+        "added_at AS failed_at",
+        "is_creation",
+        "added_paths",
+        "n_fields",
     )
 
 
-def _deliveries(spark: SparkSession, data_dir: str, folder: Folder) -> Replay:
-    return Replay(read_table(spark, data_dir, "pubsub_messages"), ["message_id"], folder)
-
-
-def _failed_row_stream(spark: SparkSession, data_dir: str, order: str, folder: Folder) -> DataFrame:
-    rows = Replay(failed_rows(spark, data_dir), [order, "seq"], folder).stream()
-    return read_stored_rows(rows, "event_json").selectExpr("*", DEDUP_KEY, DIGEST)
-
-
-def _run_panes(rows: DataFrame, folder: Folder, settings: PaneSettings) -> SessionPanes:
-    panes = SessionPanes(folder / "checkpoint", folder, settings)
-    run_to_end(rows, panes, folder / "checkpoint")
-    panes.finish()
-    return panes
-
-
-def _pane_sizes(panes: SessionPanes) -> DataFrame:
-    return panes.emitted.read().groupBy(*PANE).agg(F.expr("sum(n_copies) AS n_rows"), F.expr("count(*) AS n_emitted"))
-
-
 def stream_session_dedup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Remove copies from a subscription in sessions per event id, emitting each session's events when it closes.
 
     The watermark allows for all the disorder that the backlog has, so no message is late.
     """
     folder = output_folder(spark, output)
-    replay = _deliveries(spark, data_dir, folder)
-    messages = replay.stream().selectExpr("message_id AS seq", "payload", "publish_time AS event_time")
-    events = routed_events(messages, "event_json", members=("Id", "Source", "Type")).selectExpr("*", DEDUP_KEY, DIGEST)
-    panes = _run_panes(events, folder, PaneSettings(disorder=replay.disorder("publish_time")))
-    return panes.emitted.read().selectExpr("seq AS message_id", "dedup_key", "table_name", "session_start", "session_end", "n_copies")
+    deliveries = _deliveries(spark, data_dir, folder)
+    job = SessionDedup(folder, disorder=deliveries.disorder("publish_time"))
+    job.run_to_end(typed_events(delivery_messages(deliveries.stream()), "event_json", envelope=["Id", *ROUTING]))
+    return job.emitted.read().selectExpr(
+        "seq AS message_id", "dedup_key", "table_name", "session_start", "session_end", "n_copies"
+    )
 
 
 def stream_early_panes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Emit long sessions of refused rows early, in panes of twelve minutes of event time, and describe each pane."""
-    folder = output_folder(spark, output)
-    settings = PaneSettings(disorder=timedelta(0), firing_delay=FIRING_DELAY)
-    return _pane_sizes(_run_panes(_failed_row_stream(spark, data_dir, "event_time", folder), folder, settings)).selectExpr(
-        "dedup_key",
-        "session_start",
-        "pane_no",
-        "opened_at",
-        "n_rows",
-        "n_emitted",
-        f"if(is_early, opened_at + {dates.interval(FIRING_DELAY)}, session_end) AS fired_at",
-        "is_early",
-    )
+    folder, settings = output_folder(spark, output), PaneSettings(disorder=timedelta(0))
+    job = EarlyPanes(folder, settings)
+    job.run_to_end(_failed_event_stream(spark, data_dir, "event_time", folder))
+    panes = _pane_sizes(job).withColumn("fired_at", F.least(F.col("opened_at") + settings.firing_delay, "session_end"))
+    return panes.select("dedup_key", "session_start", "pane_no", "opened_at", "n_rows", "n_emitted", "fired_at", "is_early")
 
 
 def early_firing_wall_clock(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Sessions as a live job sees them: panes fire twelve minutes after their first row arrived, and late rows are dropped.
+    """Sessions as a live job sees them: panes fire twelve minutes after their first row came, late rows are dropped.
 
     Rows come in the order in which they were refused, and that time is the wall clock. One row per pane, whose
     ``firing`` is ``early`` or ``on_time``, and one per late row, whose ``firing`` is ``dropped``.
     """
     folder = output_folder(spark, output)
-    settings = PaneSettings(firing_delay=FIRING_DELAY, clock="arrived_at", drop_late=True)
-    panes = _run_panes(_failed_row_stream(spark, data_dir, "arrived_at", folder), folder, settings)
-    fired = _pane_sizes(panes).selectExpr(
-        "dedup_key", "session_start", "pane_no", "opened_at", "if(is_early, 'early', 'on_time') AS firing", "n_rows", "n_emitted"
-    )
-    return fired.union(panes.late.read().selectExpr("dedup_key", "event_time", "NULL", "clock", "'dropped'", "1", "0"))
+    job = EarlyPanes(folder, PaneSettings(clock="arrived_at", drop_late=True))
+    job.run_to_end(_failed_event_stream(spark, data_dir, "arrived_at", folder))
+    panes = _pane_sizes(job).withColumn("firing", F.when(F.col("is_early"), "early").otherwise("on_time"))
+    fired = panes.select("dedup_key", "session_start", "pane_no", "opened_at", "firing", "n_rows", "n_emitted")
+    return fired.union(job.late.read().selectExpr("dedup_key", "event_time", "NULL", "clock", "'dropped'", "1", "0"))
 
 
 def stream_first_copy_dedup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The refused rows that pass when a first copy goes through at once and holds back its equals for ten minutes."""
     folder = output_folder(spark, output)
-    copies = FirstCopies(folder / "checkpoint", folder)
-    run_to_end(_failed_row_stream(spark, data_dir, "event_time", folder), copies, folder / "checkpoint")
-    return copies.passed.read().selectExpr("seq AS insert_id", "dedup_key", "table_name", "event_time")
+    job = FirstCopies(folder)
+    job.run_to_end(_failed_event_stream(spark, data_dir, "event_time", folder))
+    return job.passed.read().selectExpr("seq AS insert_id", "dedup_key", "table_name", "event_time")
 
 
 def stream_late_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The records that come more than a minute behind the event time that their partition had reached."""
     folder = output_folder(spark, output)
-    records = read_table(spark, data_dir, "kafka_records").select("record_id", *PARTITION, "record_offset", "create_time")
-    lateness = LateRecords(folder / "checkpoint", folder)
-    run_to_end(Replay(records, ["record_offset"], folder).stream(), lateness, folder / "checkpoint")
-    return lateness.late.read().drop("load_id")
+    records = kafka_records(spark, data_dir).select("record_id", *PLACE, "create_time")
+    job = LateRecords(folder)
+    job.run_to_end(Replay(records, ["record_offset", *PARTITION], folder).stream())
+    return job.late.read().drop(LOAD_ID)
 
 
 def stream_table_counters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A running count of refused rows per table and hour."""
-    folder = output_folder(spark, output)
-    rows = read_table(spark, data_dir, "failed_inserts").select("insert_id", "table_name", "failed_at")
-    counters = TableCounters(folder)
-    counters.start(Replay(rows, ["insert_id"], folder).stream(), folder / "checkpoint").awaitTermination()
-    return counters.read()
+    job = TableCounters(output_folder(spark, output))
+    job.run_to_end(stream_table(spark, data_dir, "failed_inserts"))
+    return job.read()
 
 
 def stream_redelivery_dedup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every message of the subscription exactly once, with its table and size."""
-    folder = output_folder(spark, output)
-    routed = RoutedMessages(folder)
-    routed.start(_deliveries(spark, data_dir, folder).stream(), folder / "checkpoint").awaitTermination()
-    return routed.log.read().selectExpr("message_id", "publish_time", "table_name", "bigint(octet_length(payload)) AS n_bytes")
+    job = RoutedMessages(output_folder(spark, output))
+    job.run_to_end(stream_table(spark, data_dir, "pubsub_messages"))
+    size = F.octet_length("raw_text").cast("bigint")
+    return job.routed.read().select("message_id", "publish_time", "table_name", size.alias("n_bytes"))

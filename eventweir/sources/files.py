@@ -1,15 +1,20 @@
 """Messages in text files, one per line."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventweir.functions import dates
 
 
 def read_message_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line as a message, with its file's name. A file's modification time is its lines' event time."""
-    return spark.read.text(folder).selectExpr(
-        "value AS payload",
+    """Every line as a message, with its ``file_name``. A file's modification time is its lines' event time.
+
+    Lines are numbered as they are scanned, so a task that is run again gives them the same ``seq``.
+    """
+    return spark.read.text(folder).select(
+        F.monotonically_increasing_id().alias("seq"),
+        F.col("value").alias("payload"),
+        dates.from_instant("_metadata.file_modification_time").alias("event_time"),
+        dates.now().alias("arrived_at"),
         "_metadata.file_name",
-        f"{dates.to_utc('_metadata.file_modification_time')} AS event_time",
-        f"{dates.NOW} AS arrived_at",
     )

@@ -1,5 +1,7 @@
 """Messages from Kafka: from the brokers, or from a stored copy of the log."""
 
+from __future__ import annotations
+
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -7,30 +9,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.functions import dates
-from eventweir.functions.sql import literal, literals
 
 PARTITION = ["topic", "partition_no"]
+PLACE = [*PARTITION, "record_offset"]
 
 
 @dataclass(frozen=True)
 class KafkaConnection:
+    """The topics to subscribe to, and the client's properties as text."""
+
     topics: tuple[str, ...]
     properties: Mapping[str, str]
 
     @classmethod
-    def of(cls, topic: object, properties: Mapping[str, object] | None = None) -> "KafkaConnection":
-        """``topic`` is one name or a list of names; properties are scalars and become text."""
+    def of(cls, topic: object, properties: Mapping[str, object] | None = None) -> KafkaConnection:
+        """Check settings as a user gives them: ``topic`` is one name or a list, and properties are scalars."""
         topics = [topic] if isinstance(topic, str) else topic
-        if not isinstance(topics, list | tuple) or not topics or not all(isinstance(name, str) and name for name in topics):
+        if not (isinstance(topics, list | tuple) and topics and all(isinstance(t, str) and t for t in topics)):
             raise ValueError(f"topic must be a name or a list of names, not {topic!r}")
         return cls(tuple(topics), {name: _property_text(name, value) for name, value in (properties or {}).items()})
 
     def reader_options(self) -> dict[str, str]:
-        return {"subscribe": ",".join(self.topics)} | {f"kafka.{name}": value for name, value in self.properties.items()}
+        """The options for Spark's Kafka source."""
+        return {"subscribe": ",".join(self.topics)} | {f"kafka.{name}": text for name, text in self.properties.items()}
 
     def subscribed(self, records: DataFrame) -> DataFrame:
         """The records of a stored log that this connection would receive."""
-        return records.where(f"topic IN ({literals(self.topics)})")
+        return records.where(F.col("topic").isin(*self.topics))
 
 
 def _property_text(name: str, value: object) -> str:
@@ -41,32 +46,35 @@ def _property_text(name: str, value: object) -> str:
     return str(value).lower() if isinstance(value, bool) else str(value)
 
 
-def read_brokers(spark: SparkSession, connection: KafkaConnection, max_records_per_batch: int = 10_000_000) -> DataFrame:
+def read_brokers(spark: SparkSession, connection: KafkaConnection, records_per_core: int = 500_000) -> DataFrame:
     """Stream messages from the brokers; needs the ``spark-sql-kafka-0-10`` package.
 
     Offset ranges are cut into at least as many pieces as there are cores, so that a busy key or partition is
     spread without a shuffle. Progress is kept in the query's checkpoint.
     """
-    limits = {"minPartitions": spark.sparkContext.defaultParallelism, "maxOffsetsPerTrigger": max_records_per_batch}
-    return broker_messages(spark.readStream.format("kafka").options(**limits, **connection.reader_options()).load())
+    cores = spark.sparkContext.defaultParallelism
+    reader = spark.readStream.format("kafka").options(minPartitions=cores, maxOffsetsPerTrigger=cores * records_per_core)
+    return broker_messages(reader.options(**connection.reader_options()).load())
 
 
 def broker_messages(records: DataFrame) -> DataFrame:
-    """Rows of Spark's Kafka source as messages; the key is dropped."""
-    return records.selectExpr(
-        "struct(unix_micros(timestamp) AS created, topic, partition, offset) AS seq",
-        "string(value) AS payload",
-        f"{dates.to_utc('timestamp')} AS event_time",
-        f"{dates.NOW} AS arrived_at",
+    """Rows of Spark's Kafka source as messages. The key is dropped, and ``seq`` holds the place in the log."""
+    return records.select(
+        F.struct(F.unix_micros("timestamp").alias("created"), "topic", "partition", "offset").alias("seq"),
+        F.col("value").cast("string").alias("payload"),
+        dates.from_instant("timestamp").alias("event_time"),
+        dates.now().alias("arrived_at"),
     )
 
 
-def log_messages(records: DataFrame, *carry: str) -> DataFrame:
-    """Records of a stored log as messages; the time at which they landed stands in for the clock."""
-    return records.selectExpr("record_id AS seq", "payload", "create_time AS event_time", "landed_at AS arrived_at", *carry)
+def log_messages(records: DataFrame) -> DataFrame:
+    """Records of a stored log as messages with their ``PLACE``. The time of landing stands in for the clock."""
+    return records.selectExpr(
+        "record_id AS seq", "payload", "create_time AS event_time", "landed_at AS arrived_at", *PLACE
+    )
 
 
 def committed_offsets(commits: DataFrame, group_id: str) -> DataFrame:
     """Where a consumer group stands: per partition, the ``start_offset`` of its latest commit, even a rewind."""
-    latest = F.expr("max_by(next_offset, struct(committed_at, commit_id)) AS start_offset")
-    return commits.where(f"group_id = {literal(group_id)}").groupBy(*PARTITION).agg(latest)
+    latest = F.max_by("next_offset", F.struct("committed_at", "commit_id"))
+    return commits.where(F.col("group_id") == group_id).groupBy(*PARTITION).agg(latest.alias("start_offset"))

@@ -1,35 +1,51 @@
 """Messages from a Pub/Sub subscription, which may deliver a message more than once.
 
 Spark has no reader for the broker itself. A subscription is therefore a folder that its deliveries are
-exported to, as files with ``message_id``, ``payload`` and ``publish_time``.
+exported to, as Parquet files with ``message_id``, ``payload`` and ``publish_time``.
 """
 
 from collections.abc import Iterator
+from datetime import timedelta
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventweir.functions import dates
-from eventweir.sources.tables import SCHEMAS
+from eventweir.sources.tables import stream_files
 
 
-def read_subscription(spark: SparkSession, subscription: str, max_files_per_batch: int = 1000) -> DataFrame:
+def read_subscription(spark: SparkSession, subscription: str, retention: timedelta | None = None) -> DataFrame:
     """Stream a subscription's messages, each once, stamped with the job's clock."""
-    reader = spark.readStream.schema(SCHEMAS["pubsub_messages"]).option("maxFilesPerTrigger", max_files_per_batch)
-    return subscription_messages(reader.parquet(subscription), clock=dates.NOW)
-
-
-def subscription_messages(deliveries: DataFrame, clock: str = "publish_time") -> DataFrame:
-    """Deliveries as messages, each once. For stored deliveries, the time of publishing stands in for the clock."""
-    return once_per_message(deliveries).selectExpr("message_id AS seq", "payload", "publish_time AS event_time", f"{clock} AS arrived_at")
-
-
-def once_per_message(deliveries: DataFrame) -> DataFrame:
-    """Drop redeliveries, however late they come. In a stream the ids seen are kept in the query's state."""
-    if deliveries.isStreaming:
-        deliveries = deliveries.mapInArrow(_once_per_arrow_batch, deliveries.schema)
-    return deliveries.dropDuplicates(["message_id"])
+    deliveries = stream_files(spark, subscription, "pubsub_messages")
+    return delivery_messages(once_per_message(deliveries, retention)).withColumn("arrived_at", dates.now())
+
+
+def delivery_messages(deliveries: DataFrame) -> DataFrame:
+    """Stored deliveries as messages. The time of publishing stands in for the clock."""
+    return deliveries.selectExpr(
+        "message_id AS seq", "payload", "publish_time AS event_time", "publish_time AS arrived_at"
+    )
+
+
+def once_per_message(deliveries: DataFrame, retention: timedelta | None = None) -> DataFrame:
+    """Drop redeliveries. In a stream, the ids seen are kept in the query's state, by default for ever.
+
+    A broker delivers nothing that is older than the subscription's ``retention``. Given that, older ids are
+    forgotten, and the state stops growing.
+    """
+    if not deliveries.isStreaming:
+        return deliveries.dropDuplicates(["message_id"])
+    thinned = deliveries.mapInArrow(_once_per_arrow_batch, deliveries.schema)
+    if retention is None:
+        return thinned.dropDuplicates(["message_id"])
+    return (
+        thinned.withColumn("published", dates.to_instant(F.col("publish_time")))
+        .withWatermark("published", f"{retention // timedelta(milliseconds=1)} milliseconds")
+        .dropDuplicatesWithinWatermark(["message_id"])
+        .drop("published")
+    )
 
 
 def _once_per_arrow_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,13 +1,14 @@
-"""Replay a stored table as a stream, in a chosen order."""
+"""Catch up on a stored backlog with a streaming job: the table is streamed in order, a bounded part at a time."""
 
 import math
 import time
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventweir.operators.partitioning import piece_count
 from eventweir.warehouse.folders import Folder
 
 # A micro-batch takes no more files than this per core, so that its size follows the cluster's, not the table's.
@@ -15,37 +16,42 @@ FILES_PER_CORE = 4
 
 
 class Replay:
-    """The rows are written once as files holding consecutive ranges of ``order``, and streamed file by file.
+    """The rows are written once, as files holding consecutive ranges of ``order``, for Spark's file source.
 
     The stream has at least ``min_batches`` micro-batches if there are rows enough, and rows that are equal in
     ``order`` share one. Opening the same folder again reuses the files, as a restarted query needs.
     """
 
     def __init__(self, rows: DataFrame, order: Sequence[str], folder: Folder, min_batches: int = 2):
-        self._spark, self._schema, self._folder = rows.sparkSession, rows.schema, folder / "replay"
+        self._spark = rows.sparkSession
+        self._schema = rows.schema
+        self._folder = folder / "replay"
         cores = self._spark.sparkContext.defaultParallelism
 
         def write(draft: Folder) -> None:
-            n_files = min_batches * math.ceil(max(cores, rows.rdd.getNumPartitions()) / min_batches)
+            n_files = min_batches * math.ceil(max(cores, piece_count(rows)) / min_batches)
             rows.repartitionByRange(n_files, *order).write.parquet(draft.path)
             # The file source goes by modification time; the files' names carry the order of the ranges.
             names = sorted(draft.names("part-"), key=lambda name: int(name.split("-")[1]))
-            start = int(time.time()) - len(names)
-            for place, name in enumerate(names):
-                (draft / name).set_modified(1000 * (start + place))
+            for second, name in enumerate(names, start=int(time.time()) - len(names)):
+                (draft / name).set_modified(second)
 
         folder.publish("replay", write)
-        self._files_per_batch = max(1, min(len(self._folder.names("part-")) // min_batches, FILES_PER_CORE * cores))
+        n_files = len(self._folder.names("part-"))
+        self._files_per_batch = max(1, min(n_files // min_batches, FILES_PER_CORE * cores))
 
     def stream(self) -> DataFrame:
+        """The rows as a stream."""
         reader = self._spark.readStream.schema(self._schema)
         return reader.options(maxFilesPerTrigger=self._files_per_batch, maxFileAge="36500d").parquet(self._folder.path)
 
     def disorder(self, time_column: str) -> timedelta:
         """The most by which a row lags behind the rows of earlier files: allow this much, and none is late."""
         rows = self._spark.read.schema(self._schema).parquet(self._folder.path)
-        files = rows.groupBy(F.expr("_metadata.file_modification_time AS place")).agg(
+        files = rows.groupBy(F.col("_metadata.file_modification_time").alias("place")).agg(
             F.min(time_column).alias("first"), F.max(time_column).alias("last")
         )
-        lag = "max(last) OVER (ORDER BY place ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - first AS lag"
-        return max(files.selectExpr(lag).agg(F.max("lag")).first()[0] or timedelta(0), timedelta(0))
+        # This window holds one row per file.
+        earlier_files = Window.orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+        lags = files.withColumn("lag", F.max("last").over(earlier_files) - F.col("first"))
+        return max(lags.agg(F.max("lag")).first()[0] or timedelta(0), timedelta(0))

@@ -1,31 +1,62 @@
-"""Stored logs and exports, read with their schemas from ``<data_dir>/<name>.parquet``."""
+"""Stored logs and exports, which are Parquet files that are always read with their schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventweir.warehouse.catalog import DECLARED_FIELDS
+from eventweir.warehouse.catalog import DECLARED_FIELDS, FIELD_PAIRS
 
 SCHEMAS = {
-    "kafka_records": """record_id bigint, topic string, partition_no bigint, record_offset bigint, msg_key string,
+    "kafka_records": """
+        record_id bigint, topic string, partition_no bigint, record_offset bigint, msg_key string,
         payload string, create_time timestamp_ntz, landed_at timestamp_ntz""",
     "pubsub_messages": "message_id bigint, payload string, publish_time timestamp_ntz",
-    "offset_commits": "commit_id bigint, group_id string, topic string, partition_no bigint, next_offset bigint, committed_at timestamp_ntz",
-    "failed_inserts": "insert_id bigint, table_name string, row_json string, event_time timestamp_ntz, failed_at timestamp_ntz",
-    "fallback_events": "event_id string, event_source string, event_type string, message_payload string, created_at string, processing_time string",
-    "invoice_history": """event_id string, event_source string, event_type string, schema_version decimal(38,9),
+    "offset_commits": """
+        commit_id bigint, group_id string, topic string, partition_no bigint, next_offset bigint,
+        committed_at timestamp_ntz""",
+    "failed_inserts": """
+        insert_id bigint, table_name string, row_json string, event_time timestamp_ntz, failed_at timestamp_ntz""",
+    "fallback_events": """
+        event_id string, event_source string, event_type string, message_payload string, created_at string,
+        processing_time string""",
+    "invoice_history": """
+        event_id string, event_source string, event_type string, schema_version decimal(38,9),
         data_version decimal(38,9), created_at timestamp_ntz,
-        event_data struct<account_id: bigint, invoice_id: bigint, total: decimal(38,9), currency: string, due_date: date,
+        event_data struct<
+            account_id: bigint, invoice_id: bigint, total: decimal(38,9), currency: string, due_date: date,
             issued_at: timestamp_ntz, paid: boolean, tags: array<string>,
             invoice_lines: array<struct<product_id: bigint, quantity: decimal(38,9), unit_price: decimal(38,9)>>>,
         processing_time timestamp_ntz""",
-    "dest_tables": """table_name string, project_id string, dataset_id string, description string, is_partitioned boolean,
+    "dest_tables": """
+        table_name string, project_id string, dataset_id string, description string, is_partitioned boolean,
         partition_field string, clustering_fields array<string>, created_at timestamp_ntz""",
     "dest_fields": DECLARED_FIELDS,
     "schema_proposals": "proposal_id bigint, table_name string, schema_json string, proposed_at timestamp_ntz",
-    "migration_requests": """request_id bigint, project_id string, dataset_id string, table_name string,
-        field_pairs array<struct<field_name: string, field_type: string>>, description string, is_partitioned boolean,
-        partition_field string, clustering_fields array<string>, requested_at timestamp_ntz""",
+    "migration_requests": f"""
+        request_id bigint, project_id string, dataset_id string, table_name string, field_pairs {FIELD_PAIRS},
+        description string, is_partitioned boolean, partition_field string, clustering_fields array<string>,
+        requested_at timestamp_ntz""",
 }
 
+# How much of a folder one micro-batch takes.
+MEGABYTES_PER_CORE = 256
+
+
+def read_files(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A file or folder that holds the table of this name."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """The table stored as ``<data_dir>/<name>.parquet``."""
+    return read_files(spark, f"{data_dir}/{name}.parquet", name)
+
+
+def stream_files(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A folder's files as a stream, in the order in which they arrive there."""
+    limit = f"{MEGABYTES_PER_CORE * spark.sparkContext.defaultParallelism << 20}"
+    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", limit).parquet(path)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A stored table as a stream, for jobs that don't mind the order of its rows."""
+    # The file source takes a single file only when it is named by a pattern.
+    return stream_files(spark, f"{data_dir}/{{{name}.parquet}}", name)

@@ -2,27 +2,36 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from eventweir.functions.dates import start_of_slot
-from eventweir.streaming import runner
+from eventweir.functions.dates import round_down
+from eventweir.streaming.jobs import Batch, StreamingJob
 from eventweir.warehouse.folders import AppendLog, Folder
 
 
-class TableCounters:
-    """The counts are a streaming aggregate without a watermark; each batch appends those that it changed."""
+class TableCounters(StreamingJob):
+    """Takes rows with ``table_name`` and ``failed_at``, in any order.
 
-    def __init__(self, output: Folder):
-        self._updates = AppendLog(output / "hourly_counts", "table_name string, hour_start timestamp_ntz, n_rows bigint")
+    The counts are a streaming aggregate without a watermark, so no row is late; the state is one number per
+    table and hour. Each batch appends the counts that it changed.
+    """
 
-    def start(self, failed_inserts: DataFrame, checkpoint: Folder, interval: str | None = None) -> StreamingQuery:
-        hour = F.expr(f"{start_of_slot('failed_at', timedelta(hours=1))} AS hour_start")
-        counts = failed_inserts.groupBy("table_name", hour).agg(F.expr("count(*) AS n_rows"))
-        return runner.start(counts, lambda batch: batch.append_to(self._updates), checkpoint, interval, "update")
+    output_mode = "update"
+
+    def __init__(self, folder: Folder):
+        super().__init__(folder / "checkpoint")
+        self._updates = AppendLog(folder / "hourly_counts", "table_name string, hour_start timestamp_ntz, n_rows bigint")
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        hours = stream.withColumn("hour_start", round_down(F.col("failed_at"), timedelta(hours=1)))
+        return hours.groupBy("table_name", "hour_start").agg(F.count("*").alias("n_rows"))
+
+    def process(self, batch: Batch) -> None:
+        batch.append_to(self._updates)
 
     def read(self) -> DataFrame:
         """The latest count of every table and hour, and the table's total up to and including that hour."""
-        latest = self._updates.read().groupBy("table_name", "hour_start").agg(F.expr("max(n_rows) AS n_rows"))
-        return latest.selectExpr("*", "sum(n_rows) OVER (PARTITION BY table_name ORDER BY hour_start) AS running_total")
+        latest = self._updates.read().groupBy("table_name", "hour_start").agg(F.max("n_rows").alias("n_rows"))
+        so_far = Window.partitionBy("table_name").orderBy("hour_start")
+        return latest.withColumn("running_total", F.sum("n_rows").over(so_far))

@@ -2,19 +2,22 @@
 
 from datetime import timedelta
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.functions import dates
+from eventweir.operators.events import with_identity
 from eventweir.operators.sessions import SESSION_GAP
-from eventweir.operators.spacing import spaced_times
-from eventweir.streaming.runner import Batch, StateTable
-from eventweir.warehouse.folders import AppendLog, Folder, Scratch
+from eventweir.operators.spacing import thin_out
+from eventweir.streaming.jobs import Batch, CarryOver, StreamingJob
+from eventweir.warehouse.folders import AppendLog, Folder
+from eventweir.warehouse.scratch import Scratch
 
-_PASSED = "seq bigint, dedup_key string, table_name string, event_time timestamp_ntz, event_json string"
+_PASSED = "seq {seq_type}, dedup_key string, table_name string, event_time timestamp_ntz, event_json string"
 
 
-class FirstCopies:
-    """Takes batches, in event-time order, of the columns of ``passed`` and ``digest``.
+class FirstCopies(StreamingJob):
+    """Takes routed events in event-time order, and appends those that pass to ``passed``.
 
     A copy passes if it comes ``wait`` or more after the last one that passed; copies that are held back don't
     prolong the wait. The state is the digest and time of what passed less than ``wait`` ago.
@@ -23,23 +26,27 @@ class FirstCopies:
     how the stream is cut, and would send all copies of one row to one task.
     """
 
-    def __init__(self, checkpoint: Folder, output: Folder, wait: timedelta = SESSION_GAP):
+    def __init__(self, folder: Folder, wait: timedelta = SESSION_GAP, seq_type: str = "bigint"):
+        super().__init__(folder / "checkpoint")
         self._wait = wait
-        self._state = StateTable(checkpoint, "waiting")
-        self._spark = checkpoint.spark
-        self.passed = AppendLog(output / "passed", _PASSED)
-
-    def __call__(self, batch: Batch) -> None:
-        with Scratch(self._spark) as scratch:
-            rows, latest = scratch.keep_measured(batch.rows, event_time="max(event_time)")
-            if latest["event_time"] is None:
+        self._holding = CarryOver(self.checkpoint, "holding")
+        self.passed = AppendLog(folder / "passed", _PASSED.format(seq_type=seq_type))
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return with_identity(stream).select("digest", *self.passed.schema.names)
+
+    def process(self, batch: Batch) -> None:
+        with Scratch(self.spark) as scratch:
+            rows, found = scratch.keep_measured(batch.rows, latest=F.max("event_time"))
+            if found["latest"] is None:
                 return
-            # Rows that passed before come first at their time, and have no seq, so they don't pass again.
-            candidates = rows.select("digest", "event_time", "seq")
-            if (waiting := self._state.before(batch.number).rows) is not None:
-                candidates = candidates.unionByName(waiting, allowMissingColumns=True)
-            taken = spaced_times(candidates, ["digest"], "event_time", self._wait, scratch).selectExpr("digest", "taken_at AS event_time")
-            firsts = candidates.groupBy("digest", "event_time").agg(F.expr("if(count(seq) = count(*), min(seq), NULL) AS seq"))
-            passing = firsts.where("seq IS NOT NULL").join(taken, ["digest", "event_time"], "left_semi")
-            self.passed.append(rows.join(passing, "seq", "left_semi").select(self.passed.schema.names), batch.load_id)
-            self._state.save(batch.number, taken.where(f"event_time > {dates.timestamp(latest['event_time'] - self._wait)}"))
+            points = rows.groupBy("digest", "event_time").agg(F.min("seq").alias("seq"))
+            if (holding := self._holding.latest(before=batch.step).rows) is not None:
+                # A row that passed before takes its time's place. It has no seq, so it doesn't pass again.
+                others = points.join(holding, ["digest", "event_time"], "left_anti")
+                points = others.unionByName(holding, allowMissingColumns=True)
+            taken = thin_out(points, ["digest"], "event_time", self._wait, scratch)
+
+            self.passed.append(rows.join(taken, "seq", "left_semi").drop("digest"), batch.load_id)
+            still_holds = F.col("event_time") + self._wait > dates.timestamp(found["latest"])
+            self._holding.save(batch.step, taken.where(still_holds).select("digest", "event_time"))

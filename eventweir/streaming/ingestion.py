@@ -1,87 +1,82 @@
 """The streaming ingestion: every micro-batch is one load."""
 
-import threading
-from dataclasses import dataclass, field
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventweir.functions.dates import interval
-from eventweir.functions.sql import literals
-from eventweir.plans.ingestion import DEDUP_SCOPES, LoadSettings, load_messages, migrate
-from eventweir.streaming import runner
-from eventweir.streaming.panes import FIRING_DELAY
+from eventweir.plans.ingestion import DEDUP_SCOPES, DEFAULT_SETTINGS, LoadSettings, load_events, loadable_events, migrate
+from eventweir.streaming.jobs import Batch, CarryOver, StreamingJob
 from eventweir.warehouse.dataset import Dataset
 from eventweir.warehouse.folders import Folder
 
 MODES = ("migrate", "run", "update")
+MEMORY = timedelta(minutes=12)
 
 
-@dataclass
-class IngestionJob:
+class IngestionJob(StreamingJob):
     """Streams messages into a dataset, exactly once, however often it is stopped and started.
 
     No event waits for its session to close. The first copy is written with its batch, and is remembered for
     ``memory`` of the job's clock, so that copies in later batches are removed too. The memory is part of the
-    checkpoint. With the scope ``refused`` it seldom matters: by then the table takes the copy at first write.
+    checkpoint, which by default lies inside the dataset.
     """
 
-    dataset: Dataset
-    checkpoint: Folder
-    settings: LoadSettings = field(default_factory=LoadSettings)
-    memory: timedelta = FIRING_DELAY
-    interval: str | None = None
+    def __init__(
+        self,
+        dataset: Dataset,
+        settings: LoadSettings = DEFAULT_SETTINGS,
+        memory: timedelta = MEMORY,
+        checkpoint: Folder | None = None,
+    ):
+        super().__init__(checkpoint or dataset.folder / "checkpoint")
+        self.dataset = dataset
+        self._settings = settings
+        self._memory = memory
+        self._rules = {"gap_seconds": settings.session_gap.total_seconds(), "dedup_scope": settings.dedup_scope}
+        self._rules_by_batch = CarryOver(self.checkpoint, "rules")
+        self._recent_events = CarryOver(self.checkpoint, "recent_events")
 
-    def __post_init__(self) -> None:
-        self._recent = runner.StateTable(self.checkpoint, "recent_events")
-        self._query: StreamingQuery | None = None
-        self._in_batch, self._stopping = threading.Lock(), threading.Event()
+    def execute(self, mode: str, messages: DataFrame | None = None, interval: str | None = None) -> StreamingQuery | None:
+        """Do what one of the ``MODES`` asks for, and return the query if it starts one.
 
-    def execute(self, mode: str, messages: DataFrame | None = None) -> StreamingQuery | None:
-        """``migrate`` prepares the dataset; ``run`` and ``update`` start the query on a stream of messages."""
+        ``migrate`` prepares the dataset. ``run`` starts the job, or starts it again as it was. ``update`` takes
+        the place of a stopped job that had other settings or older code, keeping its progress and its memory.
+        """
         if mode not in MODES:
             raise ValueError(f"unknown mode {mode!r}; expected one of {', '.join(MODES)}")
         if mode == "migrate":
-            return migrate(self.dataset)
-        return self.run(messages) if mode == "run" else self.update(messages)
-
-    def run(self, messages: DataFrame) -> StreamingQuery:
-        """Start from the checkpoint, or from the source's beginning if there is none."""
+            migrate(self.dataset)
+            return None
         self.dataset.require_migrated(self.dataset.fallback_table)
-        self._stopping.clear()
-        self._query = runner.start(messages, self._guarded, self.checkpoint, self.interval)
-        return self._query
-
-    def update(self, messages: DataFrame) -> StreamingQuery:
-        """Take the place of a stopped job, whatever its settings were, with its progress and its memory."""
-        if not (self.checkpoint / "progress").exists():
+        last_rules = self._rules_by_batch.latest().values
+        if mode == "run" and last_rules and last_rules != self._rules:
+            raise ValueError(f"the job at {self.checkpoint.path} runs with {last_rules}; update it to change that")
+        if mode == "update" and not self.was_started():
             raise ValueError(f"there is no job to update at {self.checkpoint.path}")
-        return self.run(messages)
+        return self.start(messages, interval)
 
-    def stop(self) -> None:
-        """Stop after the current batch, so that a successor with other settings finds no batch half written."""
-        self._stopping.set()
-        with self._in_batch:
-            query = self._query
-        if query:
-            query.stop()
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return loadable_events(stream, self.dataset)
 
-    def _guarded(self, batch: runner.Batch) -> None:
-        with self._in_batch:
-            if self._stopping.is_set():
-                raise InterruptedError("the job is being stopped")
-            self.process(batch)
-
-    def process(self, batch: runner.Batch) -> None:
-        if self.dataset.side_output("ledger").has(batch.load_id):
+    def process(self, batch: Batch) -> None:
+        settings = self._settings_for(batch)
+        if self.dataset.ledger.has(batch.load_id):
             batch.skip()
-        earlier = self._recent.before(batch.number).rows
-        ledger = load_messages(batch.rows, self.dataset, batch.load_id, self.settings, earlier)
-        if in_scope := DEDUP_SCOPES[self.settings.dedup_scope]:
-            columns = ("dedup_key", "event_time", "digest", "seq", "arrived_at")
-            seen = ledger.where(f"outcome IN ({literals((*in_scope, 'duplicate'))})").select(*columns)
+        earlier = self._recent_events.latest(before=batch.step).rows
+        ledger = load_events(batch.rows, self.dataset, batch.load_id, settings, earlier)
+        if in_scope := DEDUP_SCOPES[settings.dedup_scope]:
+            seen = ledger.where(F.col("outcome").isin(*in_scope, "duplicate"))
+            seen = seen.select("dedup_key", "event_time", "digest", "seq", "arrived_at")
             seen = seen if earlier is None else seen.union(earlier)
-            horizon = ledger.selectExpr(f"max(arrived_at) - {interval(self.memory)}").scalar()
-            self._recent.save(batch.number, seen.where(horizon.isNull() | (F.col("arrived_at") > horizon)))
+            horizon = ledger.select(F.max("arrived_at") - self._memory).scalar()
+            self._recent_events.save(batch.step, seen.where(F.isnull(horizon) | (F.col("arrived_at") > horizon)))
+
+    def _settings_for(self, batch: Batch) -> LoadSettings:
+        """A batch is finished under the rules that it was begun with, so a job may be updated at any moment."""
+        self._rules_by_batch.save(batch.step, **self._rules)
+        rules = self._rules_by_batch.latest().values
+        gap = timedelta(seconds=rules["gap_seconds"])
+        return replace(self._settings, session_gap=gap, dedup_scope=rules["dedup_scope"])

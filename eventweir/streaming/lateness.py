@@ -2,51 +2,59 @@
 
 from datetime import timedelta
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventweir.functions import dates
-from eventweir.operators.running import with_preceding
+from eventweir.functions.dates import millis_between
+from eventweir.operators.running import with_running_max
 from eventweir.operators.sessions import SESSION_GAP
-from eventweir.sources.kafka import PARTITION
-from eventweir.streaming.panes import ALLOWED_DISORDER
-from eventweir.streaming.runner import Batch, StateTable
-from eventweir.warehouse.folders import AppendLog, Folder, Scratch
+from eventweir.sources.kafka import PARTITION, PLACE
+from eventweir.streaming.jobs import Batch, CarryOver, StreamingJob
+from eventweir.warehouse.folders import AppendLog, Folder
+from eventweir.warehouse.scratch import Scratch
 
-_LATE = "record_id bigint, topic string, partition_no bigint, watermark_at timestamp_ntz, behind_ms bigint, is_expired boolean"
+ALLOWED_DISORDER = timedelta(minutes=1)
 
+_LATE = """
+    record_id bigint, topic string, partition_no bigint, watermark_at timestamp_ntz, behind_ms bigint,
+    is_expired boolean"""
 
-class LateRecords:
-    """Takes batches of log records, each partition in offset order, and appends the late ones to ``late``.
+
+class LateRecords(StreamingJob):
+    """Takes log records, each partition in offset order, and appends the late ones to ``late``.
 
     A record's watermark is the greatest time at a lower offset of its partition, less ``disorder``. Spark's
     own watermark is one for all partitions and moves only between batches, so it cannot tell this. A record
     has expired if a session of it alone would have closed. The state is one time per partition.
     """
 
-    def __init__(self, checkpoint: Folder, output: Folder, disorder: timedelta = ALLOWED_DISORDER, gap: timedelta = SESSION_GAP):
-        self._disorder, self._gap = disorder, gap
-        self._state = StateTable(checkpoint, "partition_times")
-        self._spark = checkpoint.spark
-        self.late = AppendLog(output / "late", _LATE)
+    def __init__(self, folder: Folder, disorder: timedelta = ALLOWED_DISORDER, gap: timedelta = SESSION_GAP):
+        super().__init__(folder / "checkpoint")
+        self._disorder = disorder
+        self._gap = gap
+        self._partition_times = CarryOver(self.checkpoint, "partition_times")
+        self.late = AppendLog(folder / "late", _LATE)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select("record_id", *PLACE, "create_time")
 
-    def __call__(self, batch: Batch) -> None:
-        with Scratch(self._spark) as scratch:
-            records = scratch.keep(batch.rows.select("record_id", *PARTITION, "record_offset", "create_time"))
+    def process(self, batch: Batch) -> None:
+        with Scratch(self.spark) as scratch:
+            records = scratch.keep(batch.rows)
             times = records.selectExpr(*PARTITION, "create_time AS reached")
-            placed = with_preceding(records, "progress", "max", "create_time", PARTITION, "record_offset")
-            if (reached := self._state.before(batch.number).rows) is not None:
-                placed = placed.join(reached, PARTITION, "left").withColumn("progress", F.expr("greatest(progress, reached)"))
-                times = times.union(reached)
-            late = (
-                placed.selectExpr("*", f"progress - {dates.interval(self._disorder)} AS watermark_at")
-                .where("create_time < watermark_at")
-                .selectExpr(
-                    "record_id",
-                    *PARTITION,
-                    "watermark_at",
-                    f"{dates.millis_between('create_time', 'watermark_at')} AS behind_ms",
-                    f"create_time + {dates.interval(self._gap)} <= watermark_at AS is_expired",
-                )
-            )
-            self.late.append(late, batch.load_id)
-            self._state.save(batch.number, times.groupBy(*PARTITION).agg(F.expr("max(reached) AS reached")))
+            placed = with_running_max(records, "progress", "create_time", PARTITION, "record_offset")
+            if (before := self._partition_times.latest(before=batch.step).rows) is not None:
+                placed = placed.join(before, PARTITION, "left").withColumn("progress", F.greatest("progress", "reached"))
+                times = times.union(before)
+            self.late.append(self._late_ones(placed), batch.load_id)
+            self._partition_times.save(batch.step, times.groupBy(*PARTITION).agg(F.max("reached").alias("reached")))
+
+    def _late_ones(self, records: DataFrame) -> DataFrame:
+        created, watermark = F.col("create_time"), F.col("progress") - self._disorder
+        return records.where(created < watermark).select(
+            "record_id",
+            *PARTITION,
+            watermark.alias("watermark_at"),
+            millis_between(created, watermark).alias("behind_ms"),
+            (created + self._gap <= watermark).alias("is_expired"),
+        )

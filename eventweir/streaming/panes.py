@@ -1,30 +1,32 @@
-"""Remove copies in sessions per event id, emitting a session when it closes or, pane by pane, earlier."""
+"""Emit long sessions early, in panes that are deduplicated one by one and then forgotten."""
 
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.functions import dates
-from eventweir.operators.running import with_preceding
+from eventweir.operators.events import with_identity
+from eventweir.operators.running import with_running_max
 from eventweir.operators.sessions import SESSION, SESSION_GAP, first_copies, with_sessions
-from eventweir.operators.spacing import spaced_times
-from eventweir.streaming.runner import Batch, StateTable
-from eventweir.warehouse.folders import AppendLog, Folder, Scratch
+from eventweir.operators.spacing import thin_out
+from eventweir.streaming.jobs import END, Batch, CarryOver, StreamingJob, latest_time
+from eventweir.streaming.lateness import ALLOWED_DISORDER
+from eventweir.warehouse.fanout import in_parallel
+from eventweir.warehouse.folders import AppendLog, Folder
+from eventweir.warehouse.scratch import Scratch
 
 FIRING_DELAY = timedelta(minutes=12)
-ALLOWED_DISORDER = timedelta(minutes=1)
 
-PANE = (*SESSION, "session_end", "pane_no", "opened_at", "is_early")
-_ROW = ("dedup_key", "event_time", "clock", "seq", "digest", "table_name", "event_json")
-_EMITTED = """dedup_key string, session_start timestamp_ntz, session_end timestamp_ntz, pane_no bigint, opened_at timestamp_ntz,
-    is_early boolean, event_time timestamp_ntz, seq {seq_type}, table_name string, event_json string, n_copies bigint"""
-_LATE = """dedup_key string, event_time timestamp_ntz, clock timestamp_ntz, seq {seq_type}, digest binary, table_name string,
-    event_json string"""
-# A producer whose clock runs ahead must not close everyone's sessions.
-_PROGRESS = "if(event_time > clock, clock, event_time)"
-_END_OF_TIME = datetime(9000, 1, 1)
+PANE = [*SESSION, "session_end", "pane_no", "opened_at", "is_early"]
+_EMITTED = """
+    dedup_key string, session_start timestamp_ntz, session_end timestamp_ntz, pane_no bigint,
+    opened_at timestamp_ntz, is_early boolean, event_time timestamp_ntz, seq {seq_type}, table_name string,
+    event_json string, n_copies bigint"""
+_ROW = """
+    dedup_key string, event_time timestamp_ntz, clock timestamp_ntz, seq {seq_type}, digest binary,
+    table_name string, event_json string"""
 
 
 @dataclass(frozen=True)
@@ -32,116 +34,121 @@ class PaneSettings:
     """How sessions are cut and when they are emitted.
 
     The watermark trails the latest event time by ``disorder``, and a session closes when the watermark reaches
-    its end. With a ``firing_delay``, a session's first row opens a pane that takes rows for that long by the
-    ``clock`` column, and is then emitted and forgotten; the next row opens the next pane. With ``drop_late``,
-    a row whose session of its own would have closed already goes to the late output; else it starts anew.
+    its end. A session's first row opens a pane that takes rows for ``firing_delay`` by the ``clock`` column,
+    and is then emitted; the next row opens the next pane. With ``drop_late``, a row whose session of its own
+    would have closed already goes to the late output; otherwise it starts a new session.
     """
 
     gap: timedelta = SESSION_GAP
     disorder: timedelta = ALLOWED_DISORDER
-    firing_delay: timedelta | None = None
+    firing_delay: timedelta = FIRING_DELAY
     clock: str = "event_time"
     drop_late: bool = False
 
 
-class SessionPanes:
-    """Takes batches of ``dedup_key``, ``event_time``, ``seq``, ``digest``, ``table_name`` and ``event_json``.
+class EarlyPanes(StreamingJob):
+    """Takes routed events in clock order. ``emitted`` gets each pane's different events, with ``n_copies``.
 
-    ``emitted`` gets the first copy of each different row of a pane, with ``n_copies`` and the ``PANE`` columns.
-    The state is the rows of panes not yet emitted, and one bookmark per open session that has emitted some.
-    Rows without a digest only move the clock, which lets panes fire while the source is quiet.
+    The state is the rows of panes not yet emitted, so at most one firing delay's worth of traffic, and one
+    bookmark per open session that has emitted some. A bookmark is a row without content that spans its session
+    from ``since`` to ``event_time`` and counts its panes in ``n_fired``.
     """
 
-    def __init__(self, checkpoint: Folder, output: Folder, settings: PaneSettings = PaneSettings(), seq_type: str = "bigint"):
+    def __init__(self, folder: Folder, settings: PaneSettings, seq_type: str = "bigint"):
+        super().__init__(folder / "checkpoint")
         self._settings = settings
-        self._state = StateTable(checkpoint, "open_sessions")
-        self._spark = checkpoint.spark
-        self.emitted = AppendLog(output / "emitted", _EMITTED.format(seq_type=seq_type))
-        self.late = AppendLog(output / "late", _LATE.format(seq_type=seq_type))
-
-    def __call__(self, batch: Batch) -> None:
-        settings, step = self._settings, 2 * batch.number
-        state = self._state.before(step)
-        with Scratch(self._spark) as scratch:
-            rows = batch.rows.selectExpr("*", f"{settings.clock} AS clock").select(*_ROW)
-            rows, latest = scratch.keep_measured(rows, progress=f"max({_PROGRESS})", clock="max(clock)")
-            rows = rows.where("digest IS NOT NULL")
-            if settings.drop_late:
-                judged = scratch.keep(self._with_lateness(rows, state.times.get("watermark")))
-                self.late.append(judged.where("is_late").select(*_ROW), batch.load_id)
-                rows = judged.where("NOT is_late").select(*_ROW)
+        self._open_panes = CarryOver(self.checkpoint, "open_panes")
+        self.emitted = AppendLog(folder / "emitted", _EMITTED.format(seq_type=seq_type))
+        self.late = AppendLog(folder / "late", _ROW.format(seq_type=seq_type))
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return with_identity(stream).withColumn("clock", F.col(self._settings.clock)).select(self.late.schema.names)
 
-            now = _latest(state.times.get("now"), latest["clock"])
-            watermark = _latest(state.times.get("watermark"), latest["progress"] and latest["progress"] - settings.disorder)
-            rows = rows.selectExpr("*", "event_time AS since", "bigint(0) AS n_fired")
-            self._advance(rows if state.rows is None else rows.union(state.rows), watermark, now, step, batch.load_id, scratch)
+    def process(self, batch: Batch) -> None:
+        state = self._open_panes.latest(before=batch.step)
+        with Scratch(self.spark) as scratch:
+            rows, found = scratch.keep_measured(batch.rows, progress=F.max(_progress()), now=F.max("clock"))
+            rows = rows.where("digest IS NOT NULL")
+            if self._settings.drop_late:
+                judged = self._with_lateness(rows, state.time("progress") or datetime.min, scratch)
+                self.late.append(judged.where("is_late").select(rows.columns), batch.load_id)
+                rows = judged.where("NOT is_late").select(rows.columns)
+            rows = rows.selectExpr("*", "event_time AS since", "0L AS n_fired")
+            if state.rows is not None:
+                rows = rows.unionByName(state.rows)
+
+            times = {name: latest_time(state.time(name), found[name]) or datetime.min for name in ("progress", "now")}
+            is_closed = F.col("session_end") + self._settings.disorder <= dates.timestamp(times["progress"])
+            emitted, still_open = self._fire(rows, is_closed, times["now"], scratch)
+            writes = [
+                lambda: self.emitted.append(emitted, batch.load_id),
+                lambda: self._open_panes.save(batch.step, still_open, **times),
+            ]
+            in_parallel(self.spark, writes)
 
     def finish(self) -> None:
         """The stream has ended: close all sessions."""
-        last = self._state.last_step()
-        if last is not None and last % 2 == 0:
-            state = self._state.before(last + 1)
-            with Scratch(self._spark) as scratch:
-                self._advance(state.rows, _END_OF_TIME, state.times.get("now"), last + 1, f"end.{last:09d}", scratch)
-
-    def _with_lateness(self, rows: DataFrame, watermark: datetime | None) -> DataFrame:
-        """Add ``is_late``, by the watermark that the rows of earlier batches and earlier clock times had set."""
-        timed = rows.selectExpr("*", "0 AS stream", f"{dates.slot_of('clock', timedelta(milliseconds=1))} AS tick")
-        ticks = timed.groupBy("stream", "tick").agg(F.expr(f"max({_PROGRESS}) AS reached"))
-        before = with_preceding(ticks, "progress", "max", "reached", ["stream"], "tick").select("tick", "progress")
-        current = f"greatest(progress - {dates.interval(self._settings.disorder)}, {dates.timestamp(watermark or datetime.min)})"
-        return timed.join(before, "tick").selectExpr(*_ROW, f"event_time + {dates.interval(self._settings.gap)} <= {current} AS is_late")
-
-    def _advance(
-        self, rows: DataFrame, watermark: datetime | None, now: datetime | None, step: int, load_id: str, scratch: Scratch
-    ) -> None:
-        settings = self._settings
-        is_closed = f"session_end <= {dates.timestamp(watermark)}" if watermark else "false"
-        placed = scratch.keep(with_sessions(rows, settings.gap, since="since"))
-        if settings.firing_delay:
-            paned = scratch.keep(self._with_panes(placed, scratch))
-            deadline = f"opened_at + {dates.interval(settings.firing_delay)}"
-            is_due = f"{is_closed} OR {deadline} <= {dates.timestamp(now or datetime.min)}"
-            is_early = f"NOT ({is_closed}) OR {deadline} < session_end + {dates.interval(settings.disorder)}"
-        else:
-            paned = placed.selectExpr("*", "bigint(1) AS pane_no", "session_start AS opened_at")
-            is_due, is_early = is_closed, "false"
-
-        due = paned.where(is_due).selectExpr("*", f"{is_early} AS is_early")
-        emitted = first_copies(due, PANE, "table_name", "event_json").select(self.emitted.schema.names)
-        # A bookmark is a row without content that spans its session so far and counts the panes emitted.
-        passed = due.selectExpr(*SESSION, "session_end", "event_time", "pane_no").union(
-            placed.where("digest IS NULL").select(*SESSION, "session_end", "event_time", "n_fired")
-        )
-        bookmarks = passed.where(f"NOT ({is_closed})").groupBy("dedup_key", F.expr("session_start AS since")).agg(
-            F.expr("max(event_time) AS event_time"), F.expr("max(pane_no) AS n_fired")
+        state = self._open_panes.latest()
+        if state.rows is not None:
+            with Scratch(self.spark) as scratch:
+                emitted, _ = self._fire(state.rows, F.lit(True), state.time("now"), scratch)
+                self.emitted.append(emitted, state.step + END)
+            self._open_panes.save(state.step + END, **state.values)
+
+    def _with_lateness(self, rows: DataFrame, earlier_progress: datetime, scratch: Scratch) -> DataFrame:
+        """Add ``is_late``, by the watermark that the rows of earlier batches and earlier clock ticks had set."""
+        timed = rows.withColumn("tick", dates.slot_of(F.col("clock"), timedelta(milliseconds=1)))
+        ticks = timed.groupBy("tick").agg(F.max(_progress()).alias("reached"))
+        before = scratch.keep(with_running_max(ticks, "progress", "reached", [], "tick").select("tick", "progress"))
+        closes_at = F.col("event_time") + self._settings.gap + self._settings.disorder
+        progress = F.greatest("progress", dates.timestamp(earlier_progress))
+        return timed.join(before, "tick").withColumn("is_late", closes_at <= progress)
+
+    def _fire(self, rows: DataFrame, is_closed: Column, now: datetime, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+        """Split rows and bookmarks into what is emitted now and what is carried over."""
+        placed = scratch.keep(with_sessions(rows, self._settings.gap, since="since"))
+        bookmarks = placed.where("digest IS NULL")
+        paned = self._with_panes(placed.where("digest IS NOT NULL"), bookmarks, scratch)
+
+        deadline = F.col("opened_at") + self._settings.firing_delay
+        is_due = is_closed | (deadline <= dates.timestamp(now))
+        is_early = ~is_closed | (deadline < F.col("session_end") + self._settings.disorder)
+        due = paned.where(is_due).withColumn("is_early", is_early)
+
+        session = [*SESSION, "session_end", "event_time"]
+        next_bookmarks = (
+            due.select(*session, "pane_no")
+            .union(bookmarks.select(*session, "n_fired"))
+            .where(~is_closed)
+            .groupBy("dedup_key", F.col("session_start").alias("since"))
+            .agg(F.max("event_time").alias("event_time"), F.max("pane_no").alias("n_fired"))
         )
-        still_open = paned.where(f"NOT ({is_due})").select(rows.columns).unionByName(bookmarks, allowMissingColumns=True)
-        saved_watermark = None if watermark == _END_OF_TIME else watermark
-        self.emitted.append(emitted, load_id)
-        self._state.save(step, still_open, watermark=saved_watermark, now=now)
+        still_open = paned.where(~is_due).select(rows.columns).unionByName(next_bookmarks, allowMissingColumns=True)
+        return first_copies(due, PANE, "table_name", "event_json"), still_open
 
-    def _with_panes(self, placed: DataFrame, scratch: Scratch) -> DataFrame:
-        """The rows with content, each with the ``pane_no`` and ``opened_at`` of the pane that takes it."""
+    def _with_panes(self, rows: DataFrame, bookmarks: DataFrame, scratch: Scratch) -> DataFrame:
+        """Add the ``pane_no`` and ``opened_at`` of the pane that takes each row."""
         delay = self._settings.firing_delay
-        rows = placed.where("digest IS NOT NULL")
-        fired = placed.where("digest IS NULL").groupBy(*SESSION).agg(F.expr("max(n_fired) AS fired_before"))
-        slot = dates.slot_of("taken_at", delay)
-        # A pane reaches into two slots, so joining on the slot pairs a row with at most two panes.
-        panes = (
-            spaced_times(rows, SESSION, "clock", delay, scratch)
-            .join(fired, list(SESSION), "left")
-            .selectExpr(*SESSION, "taken_no + coalesce(fired_before, 0) AS pane_no", "taken_at AS opened_at", f"explode(array({slot}, {slot} + 1)) AS slot")
+        openings = thin_out(rows.select(*SESSION, "clock").distinct(), SESSION, "clock", delay, scratch)
+        fired = bookmarks.groupBy(*SESSION).agg(F.max("n_fired").alias("fired_before"))
+        # A pane reaches into two slots of the clock, so joining on the slot pairs a row with at most two panes.
+        clock, slot = F.col("clock"), dates.slot_of(F.col("clock"), delay)
+        panes = openings.join(fired, SESSION, "left").select(
+            *SESSION,
+            (F.col("taken_no") + F.zeroifnull("fired_before")).alias("pane_no"),
+            clock.alias("opened_at"),
+            F.explode(F.array(slot, slot + 1)).alias("slot"),
         )
-        paired = rows.selectExpr("*", f"{dates.slot_of('clock', delay)} AS slot").join(panes, [*SESSION, "slot"])
-        return paired.where(f"clock >= opened_at AND clock < opened_at + {dates.interval(delay)}").drop("slot")
+        is_inside = (clock >= F.col("opened_at")) & (clock < F.col("opened_at") + delay)
+        return rows.withColumn("slot", slot).join(panes, [*SESSION, "slot"]).where(is_inside).drop("slot")
 
 
-def _latest(*times: datetime | None) -> datetime | None:
-    return max(filter(None, times), default=None)
+def _progress() -> Column:
+    """A row's event time, but no later than the clock: a producer that runs ahead must not close all sessions."""
+    return F.expr("if(event_time > clock, clock, event_time)")
 
 
-def with_heartbeat(rows: DataFrame) -> DataFrame:
-    """Add an empty row each second to a live stream, with the time in ``arrived_at``, so that timers keep running."""
-    beats = rows.sparkSession.readStream.format("rate").option("numPartitions", 1).load()
-    return rows.unionByName(beats.selectExpr(f"{dates.NOW} AS arrived_at"), allowMissingColumns=True)
+def with_heartbeat(events: DataFrame) -> DataFrame:
+    """Add an empty row each second to a live stream, so that panes timed by ``arrived_at`` fire while it is quiet."""
+    beats = events.sparkSession.readStream.format("rate").option("numPartitions", 1).load()
+    return events.unionByName(beats.select(dates.now().alias("arrived_at")), allowMissingColumns=True)

@@ -1,23 +1,32 @@
 """Turn an at-least-once subscription into a routed table that holds each message once."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
 
-from eventweir.operators.events import read_events, route
+from eventweir.operators.events import ROUTING, read_events, route
 from eventweir.sources.pubsub import once_per_message
-from eventweir.streaming import runner
+from eventweir.streaming.jobs import Batch, StreamingJob
 from eventweir.warehouse.folders import AppendLog, Folder
 
-_ROUTED = "message_id bigint, publish_time timestamp_ntz, table_name string, payload string"
+_ROUTED = "message_id bigint, publish_time timestamp_ntz, table_name string, raw_text string"
+
+
+class RoutedMessages(StreamingJob):
+    """Takes deliveries in any order. ``routed`` gets each message's text and table, null if it is no event.
 
+    The ids seen are kept in Spark's state: for ever, or for the subscription's ``retention``.
+    """
 
-class RoutedMessages:
-    """``log`` gets every message with its raw payload and its table, which is null if it is no event."""
+    def __init__(self, folder: Folder, retention: timedelta | None = None):
+        super().__init__(folder / "checkpoint")
+        self._retention = retention
+        self.routed = AppendLog(folder / "routed", _ROUTED)
 
-    def __init__(self, output: Folder):
-        self.log = AppendLog(output / "routed", _ROUTED)
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        messages = once_per_message(stream, self._retention).withColumn("raw_text", F.col("payload"))
+        return route(read_events(messages, envelope=ROUTING, keep_rejected=True)).select(self.routed.schema.names)
 
-    def start(self, deliveries: DataFrame, checkpoint: Folder, interval: str | None = None) -> StreamingQuery:
-        messages = once_per_message(deliveries).selectExpr("*", "payload AS text")
-        routed = route(read_events(messages, column="text", members=("Source", "Type"), keep_rejected=True))
-        return runner.start(routed.select(self.log.schema.names), lambda batch: batch.append_to(self.log), checkpoint, interval)
+    def process(self, batch: Batch) -> None:
+        batch.append_to(self.routed)

@@ -1,24 +1,30 @@
 """Follow refused rows and record every schema change that they call for."""
 
-from dataclasses import dataclass
+from pyspark.sql import DataFrame
 
-from eventweir.operators.events import read_stored_rows
+from eventweir.operators.events import read_events
 from eventweir.operators.evolution import evolve
-from eventweir.streaming.runner import Batch
-from eventweir.warehouse.catalog import Catalog
-from eventweir.warehouse.folders import Scratch
+from eventweir.streaming.jobs import Batch, StreamingJob
+from eventweir.warehouse.dataset import Dataset
+from eventweir.warehouse.scratch import Scratch
 
 
-@dataclass(frozen=True)
-class SchemaVersions:
-    """Takes batches of failed rows in ``seq`` order. A batch that adds no column writes nothing."""
+class SchemaVersions(StreamingJob):
+    """Takes refused messages in ``seq`` order, and grows the dataset's catalog, which is all the state there is.
 
-    catalog: Catalog
+    A batch that adds no column writes nothing.
+    """
 
-    def __call__(self, batch: Batch) -> None:
-        fields = self.catalog.fields(batch.load_id)
-        with Scratch(fields.sparkSession) as scratch:
-            rows = read_stored_rows(batch.rows.select("seq", "table_name", "arrived_at", "row_json"), "outline")
-            growth = evolve(rows, fields, scratch)
+    def __init__(self, dataset: Dataset):
+        super().__init__(dataset.folder / "schema_versions_checkpoint")
+        self._catalog = dataset.catalog
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        rows = read_events(stream, "outline", envelope=(), normalize=False)
+        return rows.select("seq", "arrived_at", "table_name", "outline")
+
+    def process(self, batch: Batch) -> None:
+        with Scratch(self.spark) as scratch:
+            growth = evolve(batch.rows, self._catalog.fields(without_load=batch.load_id), scratch)
             if growth.has_grown:
-                self.catalog.add(growth.additions, batch.load_id)
+                self._catalog.add(growth.additions, batch.load_id)

@@ -1 +1 @@
-"""Where rows end up: Parquet tables, their catalog, and writes that can be repeated safely."""
+"""Where rows end up: Parquet tables, the catalog of their columns, and scratch space on the way there."""

@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventweir.functions.sql import literal
 from eventweir.warehouse.folders import LOAD_ID, AppendLog, Folder
 
-DECLARED_FIELDS = "table_name string, field_path string, field_type string, field_mode string, field_no int, description string"
-DEFINITION = (
-    "table_address string, description string, field_pairs array<struct<field_name: string, field_type: string>>,"
-    " partitioning string, partition_field string, clustering_fields array<string>"
-)
+DECLARED_FIELDS = """
+    table_name string, field_path string, field_type string, field_mode string, field_no int, description string"""
+FIELD_PAIRS = "array<struct<field_name: string, field_type: string>>"
+
+_COLUMN = f"{DECLARED_FIELDS}, version_no bigint, added_by string, added_at timestamp_ntz"
+_DEFINITION = f"""
+    table_address string, description string, field_pairs {FIELD_PAIRS},
+    partitioning string, partition_field string, clustering_fields array<string>"""
 
 
 class Catalog:
@@ -21,54 +23,58 @@ class Catalog:
     """
 
     def __init__(self, folder: Folder):
-        self._log = AppendLog(folder, f"{DECLARED_FIELDS}, version_no bigint, added_by string, added_at timestamp_ntz")
+        self._log = AppendLog(folder, _COLUMN)
 
-    def fields(self, before_load: str | None = None) -> DataFrame:
-        """All columns, or all but those of one load: what that load found, also when it is run again."""
+    def fields(self, without_load: str | None = None) -> DataFrame:
+        """All columns, or all but those that one load added: what that load found, also when it is run again."""
         fields = self._log.read()
-        return fields if before_load is None else fields.where(f"{LOAD_ID} != {literal(before_load)}")
+        return fields if without_load is None else fields.where(F.col(LOAD_ID) != without_load)
 
     def declare(self, fields: DataFrame, load_id: str = "declared") -> None:
         """Take over columns that are given as ``DECLARED_FIELDS`` and not yet in the catalog."""
-        self._append(fields.selectExpr("*", "0 AS version_no"), load_id)
+        self._log.append(fields.withColumn("version_no", F.lit(0)).to(self._log.schema), load_id)
 
     def add(self, additions: DataFrame, load_id: str, label: str = "added_by") -> None:
-        """Record the columns that a load added. Versions follow ``added_by``, which is stored as ``label``."""
-        versions = self.fields(load_id).groupBy("table_name").agg(F.expr("max(version_no) AS latest"))
-        rank = F.dense_rank().over(Window.partitionBy("table_name").orderBy("added_by"))
-        numbered = additions.withColumn("rank", rank).join(versions, "table_name", "left")
-        self._append(numbered.withColumns({"version_no": F.expr("coalesce(latest, 0) + rank"), "added_by": F.expr(label)}), load_id)
+        """Record the columns that a load added. Versions follow ``added_by``, of which ``label`` is stored."""
+        latest = self.fields(load_id).groupBy("table_name").agg(F.max("version_no").alias("latest"))
+        place = F.dense_rank().over(Window.partitionBy("table_name").orderBy("added_by"))
+        versions = (
+            additions.join(latest, "table_name", "left")
+            .withColumn("version_no", F.zeroifnull("latest") + place)
+            .withColumn("added_by", F.col(label).cast("string"))
+        )
+        self._log.append(versions.to(self._log.schema), load_id)
 
     def history(self) -> DataFrame:
         """One row per schema change: the paths that it added and the table's size afterwards."""
-        versions = self.fields().groupBy("table_name", "version_no", "added_by", "added_at").agg(
-            F.expr("sort_array(collect_list(field_path)) AS added_paths")
+        versions = self.fields().groupBy("table_name", "version_no", "added_by", "added_at")
+        so_far = Window.partitionBy("table_name").orderBy("version_no")
+        return (
+            versions.agg(F.sort_array(F.collect_list("field_path")).alias("added_paths"))
+            .withColumn("n_fields", F.sum(F.size("added_paths")).over(so_far))
+            .withColumn("is_creation", F.col("n_fields") == F.size("added_paths"))
+            .where("version_no > 0")
         )
-        so_far = "sum(size(added_paths)) OVER (PARTITION BY table_name ORDER BY version_no) AS n_fields"
-        return versions.selectExpr("*", so_far).where("version_no > 0").selectExpr("*", "n_fields = size(added_paths) AS is_creation")
-
-    def _append(self, fields: DataFrame, load_id: str) -> None:
-        given = set(fields.columns)
-        columns = [f"cast({f.name if f.name in given else 'NULL'} AS {f.dataType.simpleString()}) AS {f.name}" for f in self._log.schema]
-        self._log.append(fields.selectExpr(*columns), load_id)
 
 
 class Definitions:
     """Description, top-level fields, partitioning and clustering of tables, by address, for any datasets."""
 
     def __init__(self, folder: Folder):
-        self._log = AppendLog(folder, DEFINITION)
+        self._log = AppendLog(folder, _DEFINITION)
 
     def is_empty(self) -> bool:
         return not self._log.load_ids()
 
     def current(self) -> DataFrame:
-        latest = f"max_by(struct({', '.join(self._log.schema.names[1:])}), {LOAD_ID}) AS latest"
-        return self._log.read().groupBy("table_address").agg(F.expr(latest)).select("table_address", "latest.*")
+        """The latest definition at each address."""
+        latest = F.max_by(F.struct(*self._log.schema.names), LOAD_ID)
+        return self._log.read().groupBy("table_address").agg(latest.alias("latest")).select("latest.*")
 
     def upsert(self, definitions: DataFrame) -> None:
         """Create or wholly replace definitions, given once per address."""
-        if not self._log.append(definitions.select(self._log.schema.names), f"{len(self._log.load_ids()):012d}"):
+        revision = f"{len(self._log.load_ids()):012d}"
+        if not self._log.append(definitions.select(self._log.schema.names), revision):
             raise RuntimeError("another migration changed the definitions meanwhile")
 
 
@@ -77,11 +83,11 @@ def resolve_layout(requests: DataFrame) -> DataFrame:
 
     A partition field counts only in a partitioned table, and clustering only together with a partition field.
     """
-    by_field = "is_partitioned AND partition_field IS NOT NULL"
-    return requests.withColumns(
-        {
-            "partitioning": F.expr(f"CASE WHEN {by_field} THEN 'by_field' WHEN is_partitioned THEN 'ingest_day' ELSE 'none' END"),
-            "partition_field": F.expr(f"if({by_field}, partition_field, NULL)"),
-            "clustering_fields": F.expr(f"coalesce(if({by_field}, clustering_fields, NULL), array())"),
-        }
-    ).drop("is_partitioned")
+    is_partitioned = F.col("is_partitioned")
+    by_field = is_partitioned & F.isnotnull("partition_field")
+    layout = {
+        "partitioning": F.when(by_field, "by_field").when(is_partitioned, "ingest_day").otherwise("none"),
+        "partition_field": F.when(by_field, F.col("partition_field")),
+        "clustering_fields": F.coalesce(F.when(by_field, F.col("clustering_fields")), F.array()),
+    }
+    return requests.withColumns(layout).drop("is_partitioned")

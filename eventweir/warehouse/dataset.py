@@ -2,115 +2,56 @@
 
 ::
 
-    <root>/definitions/                                          descriptions and layouts
-    <root>/<dataset>/catalog/                                    columns
+    <root>/definitions/                                   descriptions and layouts
+    <root>/<dataset>/catalog/                             columns
     <root>/<dataset>/tables/table=<name>/load_id=<load>/ingest_day=<day>/
-    <root>/<dataset>/<side output>/load_id=<load>/               ledger, quarantine, retry
+    <root>/<dataset>/<side output>/load_id=<load>/        ledger, quarantine, retry and others
 
 One job at a time may change a dataset's schemas. Any number may read.
 """
 
-from __future__ import annotations
-
-import hashlib
 import re
 from collections import defaultdict
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
-from functools import cached_property, reduce
+from collections.abc import Collection
+from functools import reduce
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from eventweir.functions import names
-from eventweir.functions.sql import identifier, literal, literals
-from eventweir.warehouse.catalog import DECLARED_FIELDS, Catalog, Definitions, resolve_layout
+from eventweir.functions.names import FALLBACK_TABLE
+from eventweir.functions.text import quoted
+from eventweir.warehouse.catalog import DECLARED_FIELDS, FIELD_PAIRS, Catalog, Definitions, resolve_layout
+from eventweir.warehouse.fanout import key_of
 from eventweir.warehouse.folders import LOAD_ID, AppendLog, Folder, local_frame
-from eventweir.warehouse.schema import Field, flatten, nest, struct_type
-
-INGEST_DAY = "ingest_day"
+from eventweir.warehouse.schema import CatalogRow, Field, flatten
+from eventweir.warehouse.tables import INGEST_DAY, Layout, Table, TableDefinition, find_field
 
 # Spark needs a table's schema in one piece to read or write it. Beyond this many columns in all, producers
 # are sending data as keys, and the job stops rather than run out of memory.
 MAX_COLUMNS = 1_000_000
 
+_LAYOUT = ("partitioning", "partition_field", "clustering_fields")
+_REQUEST = f"""
+    table_address string, description string, field_pairs {FIELD_PAIRS},
+    is_partitioned boolean, partition_field string, clustering_fields array<string>"""
+
 
 class UnknownTable(LookupError):
     """The table hasn't been created."""
 
 
-@dataclass(frozen=True)
-class TableDefinition:
-    """A partitioned table is split by the day of ``partition_field``, or else by the day of ingestion."""
-
-    name: str
-    fields: Sequence[Field]
-    description: str | None = None
-    is_partitioned: bool = False
-    partition_field: str | None = None
-    clustering_fields: Sequence[str] = ()
-
-
-@dataclass(frozen=True)
-class Layout:
-    """How a table's files are arranged. Tables that events create have the default."""
-
-    partitioning: str = INGEST_DAY
-    partition_field: str | None = None
-    clustering_fields: Sequence[str] = ()
-
-    @property
-    def day_columns(self) -> list[str]:
-        """The partition column, if any: ``ingest_day``, or ``created_day`` for the field ``CreatedAt``."""
-        if self.partition_field:
-            return [re.sub("(_at|At)$", "", self.partition_field).lower() + "_day"]
-        return [INGEST_DAY] if self.partitioning == INGEST_DAY else []
-
-
-class Table:
-    """One table under the schema that it had when it was looked up."""
-
-    def __init__(self, name: str, folder: Folder, columns: Sequence[tuple[str, str, str, str | None]], layout: Layout):
-        self.name = name
-        self.layout = layout
-        self.n_fields = len(columns)
-        self.fields = nest(columns, reserved=(LOAD_ID, INGEST_DAY, *layout.day_columns))
-        self.schema = struct_type(self.fields)
-        self.log = AppendLog(folder, StructType([*self.schema, *(StructField(day, DateType()) for day in layout.day_columns)]))
-
-    def read(self) -> DataFrame:
-        """All rows, with the partition column and ``load_id``. Rows older than a column are null in it."""
-        return self.log.read()
-
-    def append(self, rows: DataFrame, load_id: str) -> bool:
-        """Append rows that have the table's columns and ``ingest_day``, unless this load is there already."""
-        columns, days = [identifier(name) for name in self.schema.names], self.layout.day_columns
-        if not self.layout.partition_field:
-            return self.log.append(rows.select(*columns, *days), load_id, days)
-        rows = rows.selectExpr(*columns, f"date({identifier(self.layout.partition_field)}) AS {days[0]}")
-        order = [*days, *map(identifier, self.layout.clustering_fields)]
-        # Files get ranges of the clustering fields; the hash cuts up a value that is too common for one file.
-        ranges = rows.repartitionByRange(*order, F.xxhash64(*columns))
-        return self.log.append(ranges.sortWithinPartitions(*order), load_id, days)
-
-    def field(self, path: str) -> Field | None:
-        found, siblings = None, self.fields
-        for name in path.split("."):
-            found = next((f for f in siblings if f.name == name), None)
-            siblings = found.children if found else []
-        return found
-
-
 class Dataset:
+    """The tables under ``<root>/<dataset_id>``. Making this object reads and writes nothing."""
+
     def __init__(
         self,
         spark: SparkSession,
         root: str,
         dataset_id: str = "events",
         project_id: str | None = None,
-        fallback_table: str = names.FALLBACK_TABLE,
+        fallback_table: str = FALLBACK_TABLE,
     ):
         if not re.fullmatch("[a-z0-9_]+", fallback_table):
             raise ValueError(f"the fallback table's name may hold only a-z, 0-9 and '_': {fallback_table!r}")
@@ -120,108 +61,141 @@ class Dataset:
         self.catalog = Catalog(self.folder / "catalog")
         self.definitions = Definitions(Folder(spark, root) / "definitions")
         self._address_prefix = f"{project_id}:{dataset_id}." if project_id else f"{dataset_id}."
+        self._layouts: dict[str, Layout] = {}
+
+    @property
+    def ledger(self) -> AppendLog:
+        """What became of every message of every completed load."""
+        return self.side_output("ledger")
+
+    def outcomes(self) -> DataFrame:
+        """``load_id``, ``table_name`` and ``outcome`` of the whole ledger; its other columns depend on the source."""
+        return AppendLog(self.ledger.folder, "table_name string, outcome string").read()
 
-    def side_output(self, name: str, schema: StructType | str | None = None) -> AppendLog:
-        return AppendLog(self.folder / name, schema)
+    def side_output(self, name: str) -> AppendLog:
+        """An output beside the tables, which has the schema of whatever is written to it."""
+        return AppendLog(self.folder / name)
 
     def migrate(self, definition: TableDefinition) -> None:
         """Create a table, or update it in place: its rows stay, and missing columns are added."""
-        existing = self.tables([definition.name]).get(definition.name)
-        stored = {path: kind for path, *kind, _, _ in flatten(existing.fields)} if existing else {}
-        wanted = list(flatten(definition.fields))
-        if retyped := [path for path, *kind, _, _ in wanted if stored.get(path, kind) != kind]:
-            raise ValueError(f"columns of {definition.name} cannot change type or mode: {retyped}")
-
-        request = (
-            self._address_prefix + definition.name,
-            definition.description,
-            [(f.name, f.type) for f in definition.fields],
-            definition.is_partitioned,
-            definition.partition_field,
-            list(definition.clustering_fields),
-        )
-        resolved = resolve_layout(local_frame(self.spark, [request], _REQUEST))
-        layout = Layout(*resolved.select(_LAYOUT_COLUMNS).collect()[0])
-        if existing and layout.day_columns != existing.layout.day_columns and existing.log.load_ids():
+        resolved = resolve_layout(self._as_request(definition))
+        layout = Layout(*resolved.select(*_LAYOUT).first())
+        existing = self.table_or_empty(definition.name)
+        if layout.day_columns != existing.layout.day_columns and existing.loads.load_ids():
             raise ValueError(f"{definition.name} has rows, so its partitioning cannot change")
-
-        layouts = self._layouts
-        if missing := [(definition.name, *row) for row in wanted if row[0] not in stored]:
-            self.catalog.declare(local_frame(self.spark, missing, DECLARED_FIELDS).coalesce(1), f"migration-{uuid4().hex}")
+        if missing := _missing_columns(existing, definition):
+            rows = [(definition.name, *column) for column in missing]
+            self.catalog.declare(local_frame(self.spark, rows, DECLARED_FIELDS), f"migration-{uuid4().hex}")
+        layouts = self._known_layouts()
         self.definitions.upsert(resolved)
         layouts[definition.name] = layout
 
     def require_migrated(self, name: str) -> None:
-        if name not in self._layouts:
-            del self._layouts
-            if name not in self._layouts:
-                raise UnknownTable(f"table {self._address_prefix}{name} doesn't exist; migrate first")
+        """Raise ``UnknownTable`` unless a migration has created the table."""
+        if name not in self._known_layouts() and name not in self._known_layouts(refresh=True):
+            raise self._unknown(name)
 
     def table(self, name: str) -> Table:
+        """A table that exists, under its present schema."""
         found = self.tables([name])
         if name not in found:
-            raise UnknownTable(f"table {self._address_prefix}{name} doesn't exist; migrate first")
+            raise self._unknown(name)
         return found[name]
 
+    def table_or_empty(self, name: str) -> Table:
+        """Like ``table``, but one that was never created reads as having no fields and no rows."""
+        return self.tables([name]).get(name) or self._open(name, [])
+
     def tables(self, wanted: Collection[str] | None = None) -> dict[str, Table]:
         """Those of the wanted tables that exist, by name; all tables if none are named."""
-        fields = self.catalog.fields()
+        fields = self.catalog.fields().select("version_no", "table_name", *CatalogRow._fields)
         if wanted is not None:
-            fields = fields.where(f"table_name IN ({literals(wanted) or 'NULL'})")
+            fields = fields.where(F.col("table_name").isin(*wanted))
         columns = defaultdict(list)
-        for row in sorted(_collect_bounded(fields), key=lambda row: (row.version_no, row.field_no or 0, row.field_path)):
-            columns[row.table_name].append((row.field_path, row.field_type, row.field_mode, row.description))
-        return {name: Table(name, self._table_folder(name), found, self._layouts.get(name, Layout())) for name, found in columns.items()}
+        for row in sorted(_metadata(fields), key=lambda row: (row.version_no, row.field_no or 0, row.field_path)):
+            columns[row.table_name].append(CatalogRow(*row[2:]))
+        return {name: self._open(name, found) for name, found in columns.items()}
+
+    def event_tables(self) -> list[Table]:
+        """All tables but the fallback table."""
+        return [table for name, table in self.tables().items() if name != self.fallback_table]
 
-    def scan(self, tables: Collection[Table], column: str | None = None) -> DataFrame:
-        """``table_name``, ``load_id`` and ``ingest_day`` of all rows of many tables, and one column's ``value`` as text.
+    def create_views(self) -> None:
+        """Make every table, as it is now, a temporary view for ``spark.sql``."""
+        for name, table in self.tables().items():
+            table.read().createOrReplaceTempView(quoted(name))
 
-        Tables that agree on the layout and on that column's type are read in one scan.
+    def scan(self, tables: Collection[Table], column: str) -> DataFrame:
+        """One top-level column of many tables: ``table_name``, ``load_id``, ``ingest_day`` and ``value`` as text.
+
+        Tables that agree on the layout and on that column's type are read in one scan, so the plan stays
+        small however many tables there are. Tables without the column give nulls.
         """
         groups = defaultdict(list)
         for table in tables:
-            if table.log.folder.exists():
-                found = table.field(column) if column else None
-                stored = f"{identifier(found.column)} {found.spark_type.simpleString()}," if found else ""
-                groups[stored, found and found.column, *table.layout.day_columns].append(table)
-        scans = [local_frame(self.spark, [], f"table_name string, {LOAD_ID} string, {INGEST_DAY} date, value string")]
-        for (stored, name, *_), members in groups.items():
-            reader = self.spark.read.schema(f"{stored} table string, {LOAD_ID} string, {INGEST_DAY} date").option("basePath", (self.folder / "tables").path)
-            escaped = [text for table in members if _folder_name(table.name) != table.name for text in (_folder_name(table.name), table.name)]
-            table_name = f"coalesce(try_element_at(map({literals(escaped)}), table), table)" if escaped else "table"
-            rows = reader.parquet(*(table.log.folder.path for table in members))
-            scans.append(rows.selectExpr(table_name, LOAD_ID, INGEST_DAY, f"string({identifier(name) if name else 'NULL'})"))
-        return reduce(DataFrame.union, scans)
-
-    def _table_folder(self, name: str) -> Folder:
-        return self.folder / "tables" / f"table={_folder_name(name)}"
-
-    @cached_property
-    def _layouts(self) -> dict[str, Layout]:
-        """Read once: a job is restarted to follow migrations made elsewhere."""
-        if self.definitions.is_empty():
-            return {}
-        own = self.definitions.current().where(f"startswith(table_address, {literal(self._address_prefix)})")
-        rows = _collect_bounded(own.select("table_address", *_LAYOUT_COLUMNS))
-        return {address.removeprefix(self._address_prefix): Layout(*layout) for address, *layout in rows}
-
-
-_REQUEST = (
-    "table_address string, description string, field_pairs array<struct<field_name: string, field_type: string>>,"
-    " is_partitioned boolean, partition_field string, clustering_fields array<string>"
-)
-_LAYOUT_COLUMNS = ["partitioning", "partition_field", "clustering_fields"]
+            if table.loads.folder.exists():
+                (field,) = find_field(table.fields, column) or [Field("~absent", "STRING")]
+                groups[field.column, field.spark_type, *table.layout.day_columns].append(table)
+
+        keys = StructType.fromDDL(f"table string, {LOAD_ID} string, {INGEST_DAY} date")
+        scans = [local_frame(self.spark, [], StructType([*keys]).add("value", "string"))]
+        for (name, spark_type, *_), members in groups.items():
+            reader = self.spark.read.schema(StructType([*keys]).add(name, spark_type))
+            paths = [table.loads.folder.path for table in members]
+            rows = reader.option("basePath", (self.folder / "tables").path).parquet(*paths)
+            scans.append(rows.select(*keys.names, F.col(quoted(name)).cast("string")))
+        rows = reduce(DataFrame.union, scans).withColumnRenamed("table", "table_name")
+        shortened = {_folder_name(table.name): table.name for table in tables if _folder_name(table.name) != table.name}
+        return rows.replace(shortened, subset="table_name") if shortened else rows
+
+    def _open(self, name: str, columns: list[CatalogRow]) -> Table:
+        folder = self.folder / "tables" / f"table={_folder_name(name)}"
+        return Table(name, folder, columns, self._known_layouts().get(name, Layout()))
+
+    def _known_layouts(self, refresh: bool = False) -> dict[str, Layout]:
+        """Layouts are read once: a job is restarted to follow migrations made elsewhere."""
+        if (refresh or not self._layouts) and not self.definitions.is_empty():
+            own = self.definitions.current().where(F.col("table_address").startswith(self._address_prefix))
+            for address, *layout in _metadata(own.select("table_address", *_LAYOUT)):
+                self._layouts[address.removeprefix(self._address_prefix)] = Layout(*layout)
+        return self._layouts
+
+    def _as_request(self, definition: TableDefinition) -> DataFrame:
+        request = (
+            self._address_prefix + definition.name,
+            definition.description,
+            [(field.name, field.type) for field in definition.fields],
+            definition.is_partitioned,
+            definition.partition_field,
+            list(definition.clustering_fields),
+        )
+        return local_frame(self.spark, [request], _REQUEST)
+
+    def _unknown(self, name: str) -> UnknownTable:
+        return UnknownTable(f"table {self._address_prefix}{name} doesn't exist; migrate first")
+
+
+def _missing_columns(table: Table, definition: TableDefinition) -> list[CatalogRow]:
+    """The columns that a definition adds to a table. Fails if it would change one."""
+    held = {row.field_path: (row.field_type, row.field_mode) for row in flatten(table.fields)}
+    missing = []
+    for row in flatten(definition.fields):
+        if row.field_path not in held:
+            missing.append(row)
+        elif held[row.field_path] != (row.field_type, row.field_mode):
+            raise ValueError(f"column {row.field_path} of {table.name} cannot change type or mode")
+    return missing
 
 
 def _folder_name(table_name: str) -> str:
     """Table names come from producers; one that is too long or odd for a folder is told by its hash."""
     if re.fullmatch("[a-z0-9_]{1,128}", table_name):
         return table_name
-    return f"{re.sub('[^a-z0-9_]', '_', table_name[:64].lower())}-{hashlib.sha256(table_name.encode()).hexdigest()[:32]}"
+    return f"{re.sub('[^a-z0-9_]', '_', table_name[:64].lower())}-{key_of(table_name)}"
 
 
-def _collect_bounded(metadata: DataFrame) -> list:
-    rows = metadata.coalesce(1).limit(MAX_COLUMNS + 1).collect()
-    if len(rows) > MAX_COLUMNS:
+def _metadata(rows: DataFrame) -> list[Row]:
+    found = rows.head(MAX_COLUMNS + 1)
+    if len(found) > MAX_COLUMNS:
         raise ValueError(f"the tables asked for have more than {MAX_COLUMNS} columns in all")
-    return rows
+    return found

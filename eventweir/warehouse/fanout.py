@@ -1,17 +1,17 @@
 """Write one frame to many destinations, each with its own schema and its own failures."""
 
 import hashlib
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventweir.warehouse.folders import Scratch
 from eventweir.warehouse.retry import Attempts, RetryPolicy
+from eventweir.warehouse.scratch import Scratch, observe
 
 Result = TypeVar("Result")
 Write = Callable[[str, DataFrame], object]
@@ -28,30 +28,34 @@ def in_parallel(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> li
 
 def key_of(destination: str) -> str:
     """A short, file-safe stand-in for a destination's name."""
-    return hashlib.md5(destination.encode()).hexdigest()
+    return hashlib.sha224(destination.encode()).hexdigest()
 
 
 class Fanout:
-    """Rows sorted into one scratch folder per ``destination``; rows with a null destination have none.
+    """Rows sorted into one scratch folder per ``destination``; rows with a null destination are written nowhere.
 
-    The input is read once however many destinations there are, and each write or repeated write reads only
-    its own rows. Rebalancing merges small groups and splits large ones, so a destination that gets a third
-    of the rows is written by a third of the tasks. ``together`` names what else files shouldn't mix.
+    However many destinations there are, each write or repeated write then reads only its own rows. The rows
+    are cut into ``n_pieces`` ranges of equal size, by destination and then by ``order``, which should end in
+    something that differs from row to row. So small destinations share a task and get one file each, and a
+    destination with a third of the rows is written by a third of the tasks.
     """
 
-    def __init__(self, rows: DataFrame, scratch: Scratch, together: str = "0"):
-        self._spark, self._schema, self._folder = scratch.spark, rows.schema, scratch.new("fanout")
-        keyed = rows.selectExpr("*", "coalesce(md5(destination), 'none') AS fanout_key", f"{together} AS fanout_group")
-        balanced = keyed.hint("rebalance", "fanout_key", "fanout_group").drop("fanout_group")
-        observation = Observation()
-        observed = balanced.observe(observation, F.expr("collect_set(destination) AS destinations"))
-        observed.write.partitionBy("fanout_key").parquet(self._folder.path)
-        self.destinations: list[str] = sorted(observation.get["destinations"])
+    def __init__(self, rows: DataFrame, order: Sequence[Column | str], n_pieces: int, scratch: Scratch):
+        self._spark = scratch.spark
+        self._schema = rows.schema
+        self._folder = scratch.folder.new("fanout")
+        pieces = rows.repartitionByRange(n_pieces, "destination", *order)
+        pieces, seen = observe(pieces, destinations=F.collect_set("destination"))
+        keyed = pieces.withColumn("fanout_key", F.sha2("destination", 224))
+        keyed.write.partitionBy("fanout_key").parquet(self._folder.path)
+        self.destinations: list[str] = sorted(seen.get["destinations"])
 
     def rows(self, destination: str | None = None) -> DataFrame:
         """The rows of one destination, or all rows."""
-        folder = self._folder if destination is None else self._folder / f"fanout_key={key_of(destination)}"
-        return self._spark.read.schema(self._schema).parquet(folder.path).drop("fanout_key")
+        reader = self._spark.read.schema(self._schema)
+        if destination is None:
+            return reader.parquet(self._folder.path).drop("fanout_key")
+        return reader.parquet((self._folder / f"fanout_key={key_of(destination)}").path)
 
     def write(self, write: Write, divert: Write, retry: RetryPolicy) -> dict[str, Attempts]:
         """Call ``write`` for every destination, with retries, and ``divert`` for those where all attempts fail."""

@@ -1,16 +1,15 @@
-"""Folders on the cluster's file system: all-or-nothing publishing, append logs and scratch space."""
+"""Folders on the cluster's file system, and Parquet outputs that take each load only once."""
 
 from __future__ import annotations
 
 import re
-import tempfile
 from collections.abc import Callable, Iterable, Sequence
+from functools import cached_property
 from typing import Any
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -27,85 +26,88 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
-    def _resolve(self) -> tuple[Any, Any]:
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+    @cached_property
+    def _hadoop_path(self) -> Any:
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _file_system(self) -> Any:
+        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
-        file_system, path = self._resolve()
-        return file_system.exists(path)
+        return self._file_system.exists(self._hadoop_path)
 
     def names(self, prefix: str = "") -> list[str]:
         """The sorted names of the entries that start with ``prefix``; none if the folder is absent."""
-        file_system, path = (self / f"{prefix}*")._resolve()
-        return sorted(status.getPath().getName() for status in file_system.globStatus(path) or ())
-
-    def size(self) -> int:
-        """The bytes of all files below."""
-        file_system, path = self._resolve()
-        return file_system.getContentSummary(path).getLength() if file_system.exists(path) else 0
+        entries = self._file_system.globStatus((self / f"{prefix}*")._hadoop_path)
+        return sorted(entry.getPath().getName() for entry in entries or ())
 
-    def set_modified(self, epoch_millis: int) -> None:
-        file_system, path = self._resolve()
-        file_system.setTimes(path, epoch_millis, -1)
+    def set_modified(self, epoch_seconds: int) -> None:
+        """Set a file's modification time. Fails on file systems that ignore this, as some object stores do."""
+        self._file_system.setTimes(self._hadoop_path, 1000 * epoch_seconds, -1)
+        if self._file_system.getFileStatus(self._hadoop_path).getModificationTime() != 1000 * epoch_seconds:
+            raise OSError(f"the file system of {self.path} doesn't keep modification times")
 
     def write_text(self, text: str) -> None:
-        file_system, path = self._resolve()
-        stream = file_system.create(path, False)
+        """Create a small file. Fails if it exists."""
+        stream = self._file_system.create(self._hadoop_path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
 
     def read_text(self) -> str:
-        file_system, path = self._resolve()
-        stream = file_system.open(path)
+        stream = self._file_system.open(self._hadoop_path)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def publish(self, name: str, write: Callable[[Folder], None]) -> bool:
-        """Make the subfolder ``name`` appear whole, unless it is there already. Returns whether it was made.
+    def new(self, label: str) -> OwnFolder:
+        """A subfolder under a name that nothing else can hold."""
+        return OwnFolder(self.spark, f"{self.path}/{label}-{uuid4().hex}")
+
+    def publish(self, name: str, write: Callable[[Folder], None]) -> OwnFolder | None:
+        """Make the subfolder ``name`` appear whole and return it, or return None if it is there already.
 
         ``write`` fills a hidden draft, which is then renamed, so a failed attempt leaves nothing to read.
         """
-        file_system, target = (self / name)._resolve()
-        if file_system.exists(target):
-            return False
-        draft = OwnFolder(self, "_draft")
+        target = self / name
+        if target.exists():
+            return None
+        draft = self.new("_draft")
         try:
             write(draft)
-            if not file_system.rename(draft._resolve()[1], target):
-                raise OSError(f"could not publish {self.path}/{name}")
+            if target.exists() or not target._file_system.rename(draft._hadoop_path, target._hadoop_path):
+                raise OSError(f"could not publish {target.path}")
         except BaseException:
             draft.remove()
             raise
-        return True
+        return OwnFolder(self.spark, target.path)
 
 
 class OwnFolder(Folder):
-    """A folder under a name that nothing else can hold. Only such folders are ever removed."""
-
-    def __init__(self, parent: Folder, label: str):
-        super().__init__(parent.spark, f"{parent.path}/{label}-{uuid4().hex}")
+    """A folder that this run made. No other folder is ever removed."""
 
     def remove(self) -> None:
-        file_system, path = self._resolve()
-        file_system.delete(path, True)
+        self._file_system.delete(self._hadoop_path, True)
 
 
 class AppendLog:
-    """A Parquet table that grows by named loads. Appending a load again changes nothing."""
+    """A Parquet folder partitioned by ``load_id``. Appending under an id that is there changes nothing.
+
+    That is all it takes to repeat a load or a micro-batch without doubling its rows.
+    """
 
     def __init__(self, folder: Folder, schema: StructType | str | None = None):
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
-    def append(self, rows: DataFrame, load_id: str, partition_by: Sequence[str] = ()) -> bool:
-        """Returns whether the load was new."""
+    def append(self, rows: DataFrame, load_id: str, partition_by: Sequence[str] = ()) -> OwnFolder | None:
+        """Write a load and return its folder, or return None if it was written before."""
         self.schema = self.schema or rows.schema
-        return self.folder.publish(_load_folder(load_id), lambda draft: rows.write.partitionBy(*partition_by).parquet(draft.path))
+        writer = rows.write.partitionBy(*partition_by) if partition_by else rows.write
+        return self.folder.publish(_load_folder(load_id), lambda draft: writer.parquet(draft.path))
 
     def has(self, load_id: str) -> bool:
         return (self.folder / _load_folder(load_id)).exists()
@@ -119,12 +121,16 @@ class AppendLog:
         if self.schema is None:
             return spark.read.parquet(self.folder.path)
         schema = StructType([*self.schema, StructField(LOAD_ID, StringType())]).toNullable()
-        return spark.read.schema(schema).parquet(self.folder.path) if self.folder.exists() else local_frame(spark, [], schema)
+        if not self.folder.exists():
+            return local_frame(spark, [], schema)
+        return spark.read.schema(schema).parquet(self.folder.path)
 
-    def read_load(self, load_id: str) -> DataFrame:
-        """The rows of one load, without listing the others."""
+    def read_loads(self, *load_ids: str) -> DataFrame:
+        """The rows of some loads, without listing the others."""
         reader = self.folder.spark.read
-        return (reader.schema(self.schema) if self.schema else reader).parquet((self.folder / _load_folder(load_id)).path)
+        if self.schema:
+            reader = reader.schema(self.schema)
+        return reader.parquet(*((self.folder / _load_folder(load_id)).path for load_id in load_ids))
 
 
 def _load_folder(load_id: str) -> str:
@@ -133,51 +139,6 @@ def _load_folder(load_id: str) -> str:
     return f"{LOAD_ID}={load_id}"
 
 
-class Scratch(OwnFolder):
-    """Room for the intermediate results of one job, in the cluster's shared checkpoint folder.
-
-    Results are written rather than cached: they outlive lost executors, later steps read only the columns
-    they need, and the planner sees their true size when it decides whether to broadcast one. As a context
-    manager it removes itself at the end; otherwise it stays for the frames that read from it.
-    """
-
-    def __init__(self, spark: SparkSession):
-        super().__init__(shared_folder(spark), "scratch")
-
-    def __enter__(self) -> Scratch:
-        return self
-
-    def __exit__(self, *_: object) -> None:
-        self.remove()
-
-    def new(self, label: str) -> OwnFolder:
-        return OwnFolder(self, label)
-
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` once and return a frame that reads the result."""
-        path = self.new("step").path
-        rows.write.parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
-
-    def keep_measured(self, rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
-        """``keep``, with aggregates of the rows taken on the way."""
-        observation = Observation()
-        kept = self.keep(rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items())))
-        return kept, observation.get
-
-
-def shared_folder(spark: SparkSession) -> Folder:
-    """The folder that ``spark.checkpoint.dir`` names. Only a local session may go without one."""
-    context = spark.sparkContext
-    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not path:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="eventweir-"))
-        path = context.getCheckpointDir()
-    return Folder(spark, path)
-
-
 def local_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str) -> DataFrame:
     """A few rows of metadata as a frame that takes no Python tasks to read."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

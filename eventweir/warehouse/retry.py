@@ -12,7 +12,7 @@ log = logging.getLogger(__name__)
 class Attempts(NamedTuple):
     """How many attempts were made, and the last error if none succeeded."""
 
-    count: int
+    made: int
     error: Exception | None = None
 
 
@@ -29,14 +29,19 @@ class RetryPolicy:
             raise ValueError(f"needs at least one attempt, and waits that neither are negative nor shrink: {self}")
 
     def run(self, action: Callable[[], object], label: str) -> Attempts:
-        attempt = 1
-        while True:
+        """Call ``action`` until it returns or the attempts run out, logging each failure under ``label``."""
+        last_error = None
+        for attempt in range(1, self.max_attempts + 1):
+            if last_error:
+                time.sleep(self.wait_seconds * self.growth ** (attempt - 2))
             try:
                 action()
-                return Attempts(attempt)
             except Exception as error:
                 log.warning("attempt %d of %d to %s failed: %s", attempt, self.max_attempts, label, error)
-                if attempt == self.max_attempts:
-                    return Attempts(attempt, error)
-            time.sleep(self.wait_seconds * self.growth ** (attempt - 1))
-            attempt += 1
+                last_error = error
+            else:
+                return Attempts(attempt)
+        return Attempts(self.max_attempts, last_error)
+
+
+DEFAULT_RETRY = RetryPolicy()

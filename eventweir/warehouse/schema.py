@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import types as T
 
@@ -24,10 +25,23 @@ SCALAR_TYPES: dict[str, T.DataType] = {
 }
 
 
+class CatalogRow(NamedTuple):
+    """One field of a table, at any depth. ``field_no`` is its place among its siblings."""
+
+    field_path: str
+    field_type: str
+    field_mode: str
+    field_no: int | None
+    description: str | None
+
+
 @dataclass
 class Field:
-    """``column`` is the name in the files. It differs from ``name`` only where Spark would take the name for
-    another column's, and then ends in ``~``, which no clean name holds."""
+    """A field with the fields inside it.
+
+    ``column`` is its name in the files. That differs from ``name`` only where Spark, which ignores case,
+    would take the name for another column's, and then ends in ``~``, which no clean name holds.
+    """
 
     name: str
     type: str
@@ -50,9 +64,11 @@ class Field:
 
 
 def struct_type(fields: Iterable[Field]) -> T.StructType:
-    return T.StructType(
-        [T.StructField(f.column, f.spark_type, metadata={"comment": f.description} if f.description else None) for f in fields]
-    )
+    """The Spark struct that stores the fields, with their descriptions as comments."""
+    struct = T.StructType()
+    for f in fields:
+        struct.add(f.column, f.spark_type, metadata={"comment": f.description} if f.description else None)
+    return struct
 
 
 def fields_of(struct: T.StructType) -> list[Field]:
@@ -65,33 +81,38 @@ def fields_of(struct: T.StructType) -> list[Field]:
         children = fields_of(element) if isinstance(element, T.StructType) else []
         if not children and element not in type_names:
             raise ValueError(f"no warehouse type for {member.simpleString()}")
+        field_type = RECORD if children else type_names[element]
         mode = "REPEATED" if is_repeated else "NULLABLE"
-        fields.append(Field(member.name, RECORD if children else type_names[element], mode, member.metadata.get("comment"), children))
+        fields.append(Field(member.name, field_type, mode, member.metadata.get("comment"), children))
     return fields
 
 
-def flatten(fields: Sequence[Field], prefix: str = "") -> Iterator[tuple[str, str, str, int, str | None]]:
-    """Rows of path, type, mode, place among siblings and description, parents first."""
+def flatten(fields: Sequence[Field], prefix: str = "") -> Iterator[CatalogRow]:
+    """The catalog rows for a tree of fields, parents first."""
     for field_no, f in enumerate(fields, 1):
-        yield prefix + f.name, f.type, f.mode, field_no, f.description
+        yield CatalogRow(prefix + f.name, f.type, f.mode, field_no, f.description)
         yield from flatten(f.children, f"{prefix}{f.name}.")
 
 
-def nest(rows: Iterable[tuple[str, str, str, str | None]], reserved: Collection[str] = ()) -> list[Field]:
-    """The tree for rows of path, type, mode and description; siblings keep the order given.
+def nest(rows: Iterable[CatalogRow], reserved: Collection[str] = ()) -> list[Field]:
+    """The tree of fields for catalog rows; siblings keep the order given.
 
     ``reserved`` are top-level column names that the table needs for itself. Records without any values
     inside are left out, as Parquet cannot store them.
     """
-    by_path = {path: Field(path, *rest) for path, *rest in rows}
-    top: list[Field] = []
+    by_path = {row.field_path: Field(row.field_path, row.field_type, row.field_mode, row.description) for row in rows}
+    records = {path for path, f in by_path.items() if f.type == RECORD}
+    top_level: list[Field] = []
     for path, f in by_path.items():
         parent = path.rpartition(".")[0]
-        while parent and (parent not in by_path or by_path[parent].type != RECORD):
+        while parent and parent not in records:
             parent = parent.rpartition(".")[0]
-        f.name = path[len(parent) + 1 :] if parent else path
-        (by_path[parent].children if parent else top).append(f)
-    return _storable(top, reserved)
+        if parent:
+            f.name = path[len(parent) + 1 :]
+            by_path[parent].children.append(f)
+        else:
+            top_level.append(f)
+    return _storable(top_level, reserved)
 
 
 def _storable(fields: list[Field], reserved: Collection[str] = ()) -> list[Field]:
