@@ -1,4 +1,4 @@
-"""Helpers on text that the other rules share."""
+"""Small helpers on columns that the other rules share."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +19,15 @@ def digest(text: ColumnOrName) -> Column:
     return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
 
 
+def once(value: Column) -> Column:
+    """A costly value for ``withColumn`` that is computed once per row.
+
+    Spark would otherwise copy the expression into every later filter on the column. It doesn't look behind a
+    generator, while filters on other columns still pass it.
+    """
+    return F.explode(F.array(value))
+
+
 def quoted(name: str) -> str:
     """A column or field name in the form that Spark takes literally, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"

@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from eventweir.functions.text import ColumnOrName, matches
+from eventweir.functions.columns import ColumnOrName, matches
 
 LOCAL_ZONE = "America/Sao_Paulo"
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from eventweir.functions.text import ColumnOrName, digest
+from eventweir.functions.columns import ColumnOrName, digest
 
 # Spark reads JSON leniently and limits the size of tokens unless told otherwise.
 _STRICT = {
@@ -15,7 +15,6 @@ _STRICT = {
 }
 _WHITE_SPACE = " \t\r\n"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_END_OF_VALUE = r"[,\]}]"
 
 
 def is_event(text: ColumnOrName) -> Column:
@@ -62,18 +61,15 @@ def _count_outside_strings(json: ColumnOrName, pattern: str) -> Column:
 
 def content_digest(event_json: Column) -> Column:
     """A digest that is equal for events that are equal as JSON values, where ``1`` equals ``1.0``."""
-    zero_fraction = rf"\.0(?={_END_OF_VALUE})"
-    needless = rf"({_STRING})|-(?=0{zero_fraction})|{zero_fraction}"
-    return digest(_replace_if(event_json, zero_fraction, needless, "$1"))
+    zero_fraction = r"\.0(?=[,\]}])"
+    by_value = F.regexp_replace(event_json, rf"({_STRING})|-(?=0{zero_fraction})|{zero_fraction}", "$1")
+    # Stepping over strings is slow, so it is done only where a plain search finds a reason.
+    may_change = event_json.contains(".0,") | event_json.contains(".0]") | event_json.contains(".0}")
+    return digest(F.when(may_change, by_value).otherwise(event_json))
 
 
 def quote_fractions(event_json: Column) -> Column:
     """Put fractions in quotes where ``from_json`` would spell one anew, as ``1.0E10``, for a string column."""
-    tiny_long_or_large = r"\.(?:000|[0-9]{9}|(?<=[0-9]{8}\.))"
+    has_tiny_long_or_large = event_json.rlike(r"\.(?:000|[0-9]{9}|(?<=[0-9]{8}\.))")
     next_fraction = rf'\G((?:{_STRING}|[^"0-9-]++|-?[0-9]++(?!\.))*+)(-?[0-9]++\.[0-9]++)'
-    return _replace_if(event_json, tiny_long_or_large, next_fraction, '$1"$2"')
-
-
-def _replace_if(text: Column, hint: str, pattern: str, replacement: str) -> Column:
-    """A replacement that has to step over strings is slow, so it is made only where a quick search finds a hint."""
-    return F.when(text.rlike(hint), F.regexp_replace(text, pattern, replacement)).otherwise(text)
+    return F.when(has_tiny_long_or_large, F.regexp_replace(event_json, next_fraction, '$1"$2"')).otherwise(event_json)

@@ -8,7 +8,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from eventweir.functions.text import ColumnOrName
+from eventweir.functions.columns import ColumnOrName
 
 FALLBACK_TABLE = "fallback_table"
 MISSING_SOURCE = "without_source"
@@ -40,15 +40,15 @@ def legal_name(name: Column) -> Column:
     return F.when(name == "", "_").otherwise(F.regexp_replace(name, ILLEGAL_IN_COLUMN, "_"))
 
 
-def table_name(source: ColumnOrName, event_type: ColumnOrName, fallback_table: str = FALLBACK_TABLE) -> Column:
-    """``<source>_<type>`` in lower case, or the fallback table for an event without a usable type."""
+def name_part(text: ColumnOrName) -> Column:
+    """A source or type as part of a table name: in lower case, with one ``_`` for each run of other characters."""
+    return F.lower(F.regexp_replace(text, "[^A-Za-z0-9_]+", "_"))
 
-    def part(text: ColumnOrName) -> Column:
-        return F.lower(F.regexp_replace(text, "[^A-Za-z0-9_]+", "_"))
 
-    fallback = F.lit(fallback_table)
-    source_part = F.coalesce(part(source), F.lit(MISSING_SOURCE))
-    return F.coalesce(F.concat(source_part, F.lit("_"), F.nullif(part(event_type), fallback)), fallback)
+def table_name(source_part: Column, type_part: Column, fallback_table: str = FALLBACK_TABLE) -> Column:
+    """``<source>_<type>`` from two ``name_part`` values, or the fallback table for an event without a usable type."""
+    own_table = F.concat_ws("_", F.coalesce(source_part, F.lit(MISSING_SOURCE)), type_part)
+    return F.when(type_part != fallback_table, own_table).otherwise(fallback_table)
 
 
 def may_route_to(payload: Column, table: str) -> Column:

@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from eventweir.functions.text import ColumnOrName
+from eventweir.functions.columns import ColumnOrName
 from eventweir.functions.trees import ENTRY_BREAK, IN_ARRAY, PART_BREAK
 
 # The top-level column in which the job records when it handled a row.
@@ -75,11 +75,6 @@ def parent_path(path: ColumnOrName) -> Column:
     return F.regexp_extract(path, r"(?s)\A(.*)\.", 1)
 
 
-def without_positions(leaf_path: ColumnOrName) -> Column:
-    """``Data.Lines[0].Total`` gives the field path ``Data.Lines.Total``."""
-    return F.regexp_replace(leaf_path, r"\[[0-9]+\]", "")
-
-
 def has_case_twins(names: ColumnOrName) -> Column:
     """Whether two strings of an array are equal when case is ignored."""
     return F.size(F.array_distinct(F.transform(names, lambda name: F.lower(name)))) < F.size(names)

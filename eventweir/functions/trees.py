@@ -137,23 +137,30 @@ def prune(value: Any, normalize: bool = False) -> Any:
     return value
 
 
-def dump(value: Any) -> str:
+def dump(container: Tree | list) -> str:
     """Compact JSON with sorted keys and numbers without exponents, so that equal trees give equal text."""
-    text = _ENCODER.encode(value)
-    if type(value) is float or "Infinity" in text or _EXPONENT.search(text):
+    text = _ENCODER.encode(container)
+    if "Infinity" in text or _EXPONENT.search(text):
         return _STRING_OR_NUMBER.sub(lambda token: _without_exponent(token[1]) if token[1] else token[0], text)
     return text
 
 
 def _without_exponent(number: str) -> str:
-    digits = format(Decimal(number.replace("Infinity", "1e309")), "f")
+    if "e" not in number and "n" not in number:
+        return number
+    # A number beyond the range of doubles is written as the least power of ten that is.
+    digits = format(Decimal(re.sub("inf|Infinity", "1e309", number)), "f")
     return digits if "." in digits else digits + ".0"
 
 
 def describe(value: Any) -> tuple[str, str]:
     """A value's JSON kind, with integers told from other numbers, and its text: a string itself, else JSON."""
     kind = type(value)
-    return JSON_KINDS[kind], str(value) if kind is str or kind is int else dump(value)
+    if kind is str:
+        return "string", value
+    if kind is float:
+        return "number", _without_exponent(repr(value))
+    return JSON_KINDS[kind], str(value).lower() if kind is int or kind is bool else dump(value)
 
 
 def depth(container: Tree | list) -> int:
@@ -162,14 +169,20 @@ def depth(container: Tree | list) -> int:
     return 1 + max([depth(child) for child in children if type(child) in CONTAINERS], default=0)
 
 
-def nodes(tree: Tree) -> list[tuple[str, str, Any]]:
-    """Every value at any depth, with its path (``Data.Lines[0].Total``) and its nearest key."""
+def n_leaves(container: Tree | list) -> int:
+    """The number of values at any depth that are no containers."""
+    children = container.values() if type(container) is dict else container
+    return sum([n_leaves(child) if type(child) in CONTAINERS else 1 for child in children])
+
+
+def nodes(tree: Tree, positions: bool = True) -> list[tuple[str, str, Any]]:
+    """Every value at any depth, with its path (``Data.Lines[0].Total`` or ``Data.Lines.Total``) and nearest key."""
     found = [(key, key, value) for key, value in tree.items()]
     for path, key, value in found:
         if type(value) is dict:
             found += [(f"{path}.{name}", name, member) for name, member in value.items()]
         elif type(value) is list:
-            found += [(f"{path}[{position}]", key, item) for position, item in enumerate(value)]
+            found += [(f"{path}[{place}]" if positions else path, key, item) for place, item in enumerate(value)]
     return found
 
 

@@ -18,16 +18,18 @@ from eventweir.functions.shapes import (
     typed_fields,
     value_fits,
 )
-from eventweir.functions.text import digest
+from eventweir.functions.columns import digest, once
 from eventweir.warehouse.scratch import Scratch
 
 
 def with_fields(outlines: DataFrame) -> DataFrame:
     """Replace ``outline`` by ``flaw``, which says why no table can hold the event, or else by its ``fields``."""
-    # Behind a generator, the typing is done once however many later filters and columns use it.
-    typed = outlines.withColumn("fields", F.explode(F.array(typed_fields("outline")))).drop("outline")
-    checked = typed.withColumn("flaw", F.explode(F.array(first_flaw("fields"))))
-    return checked.withColumn("fields", F.when(F.isnull("flaw"), F.col("fields")))
+    return (
+        outlines.withColumn("fields", once(typed_fields("outline")))
+        .withColumn("flaw", once(first_flaw("fields")))
+        .withColumn("fields", F.when(F.isnull("flaw"), F.col("fields")))
+        .drop("outline")
+    )
 
 
 def with_shape_id(rows: DataFrame) -> DataFrame:

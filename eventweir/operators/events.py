@@ -12,16 +12,19 @@ Columns that sources and operators agree on:
 ``table_name``   its destination
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventweir.functions import names
+from eventweir.functions import names, trees
+from eventweir.functions.columns import once
 from eventweir.functions.json_text import content_digest
 from eventweir.functions.shapes import STAMP
-from eventweir.functions.trees import CLEAN_NAMES, CONTAINERS, Tree, depth, describe, dump, nodes, outline, prune
+from eventweir.functions.trees import CLEAN_NAMES, CONTAINERS, Tree, describe, nodes, prune
 from eventweir.operators.parsing import rows_of_message
 from eventweir.operators.partitioning import spread
 
@@ -39,22 +42,28 @@ class Fact(NamedTuple):
     compute: Callable[[Tree], Any]
 
 
-def _leaves(event: Tree) -> list[tuple[str, str, str]]:
-    return [(path, *describe(value)) for path, _, value in nodes(event) if type(value) not in CONTAINERS]
+def _leaves(event: Tree, positions: bool = True) -> list[tuple[str, str, str]]:
+    return [(path, *describe(value)) for path, _, value in nodes(event, positions) if type(value) not in CONTAINERS]
 
 
-def _arrays(event: Tree) -> list[tuple[str, int]]:
-    return [(path, len(value)) for path, _, value in nodes(event) if type(value) is list]
+def _arrays(event: Tree) -> list[tuple[str, list[int]]]:
+    lengths = defaultdict(list)
+    for path, _, value in nodes(event, positions=False):
+        if type(value) is list:
+            lengths[path].append(len(value))
+    return list(lengths.items())
 
 
 # What a caller may ask to know about each event; only what is asked for is computed.
 FACTS = {
-    "event_json": Fact("string", dump),
-    "outline": Fact("string", outline),
-    "depth": Fact("int", depth),
+    "event_json": Fact("string", trees.dump),
+    "outline": Fact("string", trees.outline),
+    "depth": Fact("int", trees.depth),
+    "n_leaves": Fact("bigint", trees.n_leaves),
     "field_names": Fact("array<string>", sorted),
     "leaves": Fact("array<struct<leaf_path: string, kind: string, text: string>>", _leaves),
-    "arrays": Fact("array<struct<leaf_path: string, length: bigint>>", _arrays),
+    "values": Fact("array<struct<field_path: string, kind: string, text: string>>", partial(_leaves, positions=False)),
+    "arrays": Fact("array<struct<field_path: string, lengths: array<int>>>", _arrays),
 }
 
 
@@ -98,9 +107,13 @@ def read_events(
 
 def route(events: DataFrame, fallback_table: str = names.FALLBACK_TABLE) -> DataFrame:
     """Add ``table_name`` and ``is_untyped``; both are null for a message that is no event."""
-    table = names.table_name("envelope.Source.text", "envelope.Type.text", fallback_table)
-    routed = events.withColumn("table_name", F.when(F.isnotnull("envelope"), table))
-    return routed.withColumn("is_untyped", F.col("table_name") == fallback_table)
+    table = names.table_name(names.name_part("envelope.Source.text"), F.col("type_part"), fallback_table)
+    return (
+        events.withColumn("type_part", names.name_part("envelope.Type.text"))
+        .withColumn("table_name", once(F.when(F.isnotnull("envelope"), table)))
+        .withColumn("is_untyped", F.col("table_name") == fallback_table)
+        .drop("type_part")
+    )
 
 
 def typed_events(messages: DataFrame, *facts: str, envelope: Sequence[str] = ROUTING) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
-from eventweir.functions.text import ColumnOrName
+from eventweir.functions.columns import ColumnOrName
 from eventweir.functions.trees import Tree, decoder
 from eventweir.operators.partitioning import spread
 

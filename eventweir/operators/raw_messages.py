@@ -8,8 +8,8 @@ from collections import defaultdict
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventweir.functions.json_text import count_containers, count_leaves, count_nulls
-from eventweir.functions.trees import CLEAN_NAMES, CONTAINERS, JSON_KINDS, Tree, describe, dump, nodes, prune
+from eventweir.functions.json_text import count_containers, count_nulls
+from eventweir.functions.trees import CLEAN_NAMES, CONTAINERS, JSON_KINDS, Tree, describe, dump, n_leaves, nodes, prune
 from eventweir.operators.parsing import explode_messages
 
 
@@ -79,12 +79,11 @@ def prune_messages(messages: DataFrame) -> DataFrame:
 
     def before_and_after(tree: Tree) -> list[tuple]:
         pruned = prune(tree) or {}
-        return [(None if pruned == tree else dump(tree), dump(pruned))]
+        return [(None if pruned == tree else dump(tree), dump(pruned), n_leaves(pruned))]
 
     counts = {
-        "n_leaves": count_leaves("pruned_json"),
         "n_nulls": F.zeroifnull(count_nulls("changed_from")),
         "n_containers": F.zeroifnull(count_containers("changed_from") - count_containers("pruned_json")),
     }
-    texts = explode_messages(messages, before_and_after, "changed_from string, pruned_json string")
+    texts = explode_messages(messages, before_and_after, "changed_from string, pruned_json string, n_leaves bigint")
     return texts.withColumns(counts).drop("changed_from")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventweir.functions.shapes import FIELD, field_of, has_case_twins, parent_path, same_type
-from eventweir.functions.text import matches
+from eventweir.functions.columns import matches, once
 from eventweir.functions.trees import Tree
 from eventweir.operators.evolution import Growth, evolve_shapes
 from eventweir.operators.parsing import rows_of_message
@@ -63,8 +63,7 @@ def read_documents(documents: DataFrame, column: str = "schema_json") -> DataFra
 
     is_valid = F.forall("listed", is_well_formed) & ~has_case_twins("listed.field_path")
     listed = spread(documents).withColumn("listed", rows_of_message(column, _listed_fields, _LISTED_FIELD))
-    # Behind a generator, a document is read and checked once however many later filters and columns use it.
-    return listed.withColumn("fields", F.explode(F.array(F.when(is_valid, F.col("listed"))))).drop(column, "listed")
+    return listed.withColumn("fields", once(F.when(is_valid, F.col("listed")))).drop(column, "listed")
 
 
 def with_column_types(fields: Column) -> Column:
@@ -85,6 +84,32 @@ def with_column_types(fields: Column) -> Column:
     return F.zip_with(fields, types, lambda field, column_type: field.withField("column_type", column_type))
 
 
+def write_documents(catalog: DataFrame) -> DataFrame:
+    """The reverse of ``read_documents``: per ``table_name``, its ``n_fields`` and its ``schema_json``.
+
+    Siblings come in the order of ``version_no`` and ``field_no``, which is that of the table's columns.
+    """
+
+    def members_of(parent: Column | str, done: Column) -> Column:
+        members = F.filter(done, lambda field: field["parent"] == parent)["json"]
+        return F.concat(F.lit('"fields":['), F.array_join(members, ","), F.lit("]}"))
+
+    def add_members(done: Column, field: Column) -> Column:
+        record = F.concat(F.rtrim(field["json"], F.lit("}")), F.lit(","), members_of(field["field_path"], done))
+        text = F.when(field["field_type"] == RECORD, record).otherwise(field["json"])
+        return F.array_append(done, F.struct(field["parent"], text.alias("json")))
+
+    name = F.substring_index("field_path", ".", -1).alias("name")
+    members = F.struct(name, F.col("field_type").alias("type"), F.col("field_mode").alias("mode"), "description")
+    fields = catalog.withColumns({"parent": parent_path("field_path"), "json": F.to_json(members)})
+    # Longer parents sort first, so a record's members are done before it.
+    entry = F.struct(-F.length("parent"), "version_no", "field_no", "field_path", "field_type", "parent", "json")
+    tables = fields.groupBy("table_name").agg(F.count("*").alias("n_fields"), F.collect_list(entry).alias("fields"))
+    nothing = F.array().cast("array<struct<parent: string, json: string>>")
+    document = F.concat(F.lit("{"), members_of("", F.aggregate(F.sort_array("fields"), nothing, add_members)))
+    return tables.select("table_name", "n_fields", document.alias("schema_json"))
+
+
 def _catalog_columns(catalog: DataFrame) -> DataFrame:
     column = F.struct("field_type", "field_mode", "field_no", "description")
     return catalog.select("table_name", "field_path", column.alias("column"))
@@ -130,8 +155,9 @@ def merge(proposals: DataFrame, catalog: DataFrame) -> DataFrame:
         .agg(F.first(field, ignorenulls=True).alias("field"), F.first(column, ignorenulls=True).alias("column"))
     )
 
-    shared_parent = F.when(field["has_children"] & F.isnotnull(column), F.struct("field_path", column["field_type"]))
-    above = F.filter("shared_parents", lambda other: F.startswith("field_path", F.concat(other["field_path"], F.lit("."))))
+    prefix = F.concat("field_path", F.lit(".")).alias("prefix")
+    shared_parent = F.when(field["has_children"] & F.isnotnull(column), F.struct(prefix, column["field_type"]))
+    above = F.filter("shared_parents", lambda parent: F.startswith("field_path", parent["prefix"]))
     has_place = F.isnotnull(column) | (F.coalesce(F.array_max(above)["field_type"], F.lit(RECORD)) == RECORD)
     placed = paired.withColumn("shared_parents", F.collect_list(shared_parent).over(Window.partitionBy("proposal_id")))
 

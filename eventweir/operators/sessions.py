@@ -55,7 +55,8 @@ def with_sessions(rows: DataFrame, gap: timedelta = SESSION_GAP, since: str = "e
     """Add ``session_start`` and ``session_end`` to rows that have ``dedup_key`` and ``event_time``."""
     slotted = with_slot(rows, gap)
     sessions = chain_slots(occupied_slots(slotted, since=since), gap).drop("first_time", "last_time")
-    return slotted.join(sessions, SLOT).drop("slot")
+    # Every row has a match. The join is an outer one only so that it is never the rows that are broadcast.
+    return slotted.join(sessions, SLOT, "left").drop("slot")
 
 
 def first_copies(rows: DataFrame, within: Sequence[str], *carry: str) -> DataFrame:

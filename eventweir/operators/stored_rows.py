@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventweir.functions.text import quoted
+from eventweir.functions.columns import quoted
 from eventweir.warehouse.schema import RECORD, Field
 
 _JSON_OUTPUT = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss", "ignoreNullFields": "true"}

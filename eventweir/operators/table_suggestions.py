@@ -7,7 +7,7 @@ path, so it needn't fit on the driver, and a set is scored only against the tabl
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventweir.functions.text import ColumnOrName
+from eventweir.functions.columns import ColumnOrName
 from eventweir.functions.trees import ENTRY_BREAK, PART_BREAK
 
 SMOOTHING = 0.01

@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 from eventweir.functions import dates
 from eventweir.functions.json_text import quote_fractions
 from eventweir.functions.shapes import STAMP
-from eventweir.functions.text import quoted
+from eventweir.functions.columns import quoted
 from eventweir.warehouse.schema import RECORD, SCALAR_TYPES, Field
 from eventweir.warehouse.tables import INGEST_DAY
 

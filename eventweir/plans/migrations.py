@@ -30,8 +30,11 @@ def check_requests(requests: DataFrame) -> DataFrame:
 
 def schema_text(field_pairs: Column) -> Column:
     """Valid pairs as a Spark type, like ``struct<Id:string,Amount:decimal(38,9)>``."""
-    members = F.transform(field_pairs, lambda pair: F.concat_ws(":", pair["field_name"], scalar_type(pair["field_type"])))
-    return F.concat(F.lit("struct<"), F.array_join(members, ","), F.lit(">"))
+
+    def member(pair: Column) -> Column:
+        return F.concat_ws(":", pair["field_name"], scalar_type(pair["field_type"]))
+
+    return F.concat(F.lit("struct<"), F.array_join(F.transform(field_pairs, member), ","), F.lit(">"))
 
 
 def existing_definitions(tables: DataFrame, fields: DataFrame) -> DataFrame:

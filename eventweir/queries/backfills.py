@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from eventweir.functions.shapes import STAMP
 from eventweir.operators.fallback import for_report
 from eventweir.plans.audits import column_profiles, table_contents
+from eventweir.plans.fixed_schemas import first_write
 from eventweir.plans.ingestion import (
     DEFAULT_SETTINGS,
     IN_FALLBACK,
@@ -14,7 +15,9 @@ from eventweir.plans.ingestion import (
     load_messages,
     verify_load,
 )
+from eventweir.plans.recovery import recover
 from eventweir.queries.inputs import kafka_messages, migrated_dataset, pubsub_messages
+from eventweir.sources.refused import refused_messages
 from eventweir.warehouse.dataset import Dataset
 
 BACKFILL = "backfill"
@@ -83,6 +86,22 @@ def ingest_dedup_all(spark: SparkSession, data_dir: str, output: str | None = No
     )
 
 
+def ingest_in_two_passes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load the log without any schema change first, and then recover what the tables refused, as a separate load.
+
+    This suits teams that look at schema changes before they are made. Per table that holds rows: how many came
+    with the first write, and how many with the recovery.
+    """
+    dataset, first, second = migrated_dataset(spark, data_dir, output), "first_write", "recovery"
+    first_write(kafka_messages(spark, data_dir), dataset, first)
+    recover(refused_messages(dataset.side_output("retry").read_loads(first)), dataset, second)
+    tables = dataset.scan(dataset.tables().values(), STAMP).groupBy("table_name")
+    return tables.agg(
+        F.count_if(F.col("load_id") == first).alias("n_first_write"),
+        F.count_if(F.col("load_id") == second).alias("n_recovered"),
+    )
+
+
 def ingest_two_sources(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load Kafka and Pub/Sub traffic into shared tables, storing an event once when it comes through both."""
 

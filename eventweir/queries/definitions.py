@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from eventweir.operators import schema_documents
 from eventweir.plans.migrations import apply_requests, check_requests, existing_definitions, schema_text
-from eventweir.queries.event_schemas import COLUMN, stored_columns
+from eventweir.queries.event_schemas import COLUMN, grown_catalog, stored_columns
 from eventweir.queries.inputs import declared_dataset, declared_fields, open_dataset
 from eventweir.sources.tables import read_table
 from eventweir.warehouse.scratch import Scratch
@@ -115,6 +115,11 @@ def fold_schema_proposals(spark: SparkSession, data_dir: str, output: str | None
     return stored_columns(catalog).join(support, COLUMN, "left").fillna({"n_proposals": 0})
 
 
+def export_table_schemas(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every table's schema, as the log has grown it, as a document for creating that table in another warehouse."""
+    return schema_documents.write_documents(grown_catalog(spark, data_dir, output).fields())
+
+
 def schemas_from_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each migration request's table address and, if its name and type pairs are valid, its flat schema."""
     valid_pairs = F.when(F.col("is_valid"), F.col("field_pairs"))

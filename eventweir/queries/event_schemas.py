@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventweir.functions.shapes import STAMP, parent_path, without_positions
+from eventweir.functions import dates
+from eventweir.functions.shapes import STAMP, parent_path
 from eventweir.operators.conformance import distinct_shapes, meet_columns, with_fields, with_shape_id, with_verdicts
 from eventweir.operators.events import ROUTING, read_events, route, typed_events
 from eventweir.operators.evolution import evolve, evolve_shapes, first_shapes
@@ -30,16 +31,22 @@ def stored_columns(catalog: Catalog) -> DataFrame:
     return catalog.fields().selectExpr(*COLUMN, "field_type", "field_mode", "bigint(added_by) AS added_by")
 
 
+def _events_with_shapes(spark: SparkSession, data_dir: str, condition: str, column: str) -> DataFrame:
+    """The events, untyped ones too, whose shapes meet a condition, with a column of theirs. Shapes are typed once."""
+    scratch = Scratch(spark)
+    routed = route(read_events(kafka_records(spark, data_dir), "outline", envelope=ROUTING))
+    events = scratch.keep(with_shape_id(routed.select("record_id", "table_name", "outline")))
+    return events.join(scratch.keep(distinct_shapes(events).where(condition).select("shape_id", column)), "shape_id")
+
+
 def infer_event_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed, nested schema of every storable event, one row per field."""
-    events = read_events(kafka_records(spark, data_dir), "outline", envelope=())
-    return with_fields(events).select("record_id", F.inline("fields"))
+    return _events_with_shapes(spark, data_dir, "flaw IS NULL", "fields").select("record_id", F.inline("fields"))
 
 
 def unstorable_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events that no table can hold, with the reason and the first offending field."""
-    events = route(read_events(kafka_records(spark, data_dir), "outline", envelope=ROUTING))
-    return with_fields(events).where("flaw IS NOT NULL").select("record_id", "table_name", "flaw.*")
+    return _events_with_shapes(spark, data_dir, "flaw IS NOT NULL", "flaw").select("record_id", "table_name", "flaw.*")
 
 
 def check_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,6 +138,37 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every string, number and boolean of the typed events, with its ``field_path``, ``kind`` and ``text``."""
+    return typed_events(kafka_records(spark, data_dir), "values").select("record_id", "table_name", F.inline("values"))
+
+
+def altered_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run for the changes that a load makes silently: values that a declared column wouldn't keep as they are.
+
+    The ``change`` is ``rounded`` to nine decimals, ``day_clamped`` to the month's end, or ``stored_as_text``.
+    """
+    text, is_string = F.col("text"), F.col("kind") == "string"
+    traits = {
+        "is_long_fraction": (F.col("kind") == "number") & (F.length(F.substring_index(text, ".", -1)) > 9),
+        "is_no_real_day": is_string & (F.length(text) == 10) & dates.is_date(text) & F.isnull(text.try_cast("date")),
+        "is_string": is_string,
+    }
+    groups = _values(spark, data_dir).withColumns(traits).groupBy(*COLUMN, *traits)
+    sent = groups.agg(F.count("*").alias("n_values"), F.min("record_id").alias("first_record_id"))
+    change = """
+        CASE WHEN field_type = 'NUMERIC' AND is_long_fraction THEN 'rounded'
+             WHEN field_type = 'DATE' AND is_no_real_day THEN 'day_clamped'
+             WHEN field_type = 'STRING' AND NOT is_string THEN 'stored_as_text' END"""
+    return (
+        sent.join(declared_fields(spark, data_dir), COLUMN)
+        .withColumn("change", F.expr(change))
+        .where("change IS NOT NULL")
+        .groupBy(*COLUMN, "change")
+        .agg(F.sum("n_values").alias("n_values"), F.min("first_record_id").alias("first_record_id"))
+    )
+
+
 def distinct_event_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The different schemas that each table's storable events have, ranked by how many events have them."""
     events = typed_events(kafka_records(spark, data_dir), "outline")
@@ -147,23 +185,21 @@ def distinct_event_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_array_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated fields of each table: element type, lengths, and the merged members of arrays of objects."""
     with_arrays = kafka_records(spark, data_dir).where(F.col("payload").contains("["))
-    events = with_fields(typed_events(with_arrays, "outline", "arrays"))
+    arrays = typed_events(with_arrays, "outline", "arrays").select("table_name", "outline", F.inline("arrays"))
+    by_shape = arrays.groupBy(*COLUMN, "outline").agg(
+        F.count("*").alias("n_events"),
+        F.sum(F.size("lengths")).alias("n_arrays"),
+        F.sum(F.aggregate("lengths", F.lit(0), lambda total, length: total + length)).alias("n_elements"),
+        F.max(F.array_max("lengths")).cast("bigint").alias("max_length"),
+    )
     path = F.col("field_path")
-    lengths = F.filter("arrays", lambda array: without_positions(array["leaf_path"]) == path)["length"]
-    children = F.filter("fields.field_path", lambda other: other.startswith(path) & (parent_path(other) == path))
-    repeated = events.select("*", F.inline(F.filter("fields", lambda field: field["field_mode"] == "REPEATED")))
-
-    # Events with the same members are totalled first, so that the names are gathered from few rows.
+    own_field = F.get(F.filter("fields", lambda field: field["field_path"] == path), 0)
+    children = F.filter("fields.field_path", lambda other: parent_path(other) == path)
     variants = (
-        repeated.withColumns({"lengths": lengths, "children": children})
-        .groupBy(*COLUMN, "field_type", "children")
-        .agg(
-            F.count("*").alias("n_events"),
-            F.sum(F.size("lengths")).alias("n_arrays"),
-            F.sum(F.aggregate("lengths", F.lit(0).cast("bigint"), lambda total, n: total + n)).alias("n_elements"),
-            F.max(F.array_max("lengths")).alias("max_length"),
-        )
-        .select("*", F.posexplode_outer("children").alias("place", "child"))
+        with_fields(by_shape)
+        .where("flaw IS NULL")
+        .withColumn("field_type", own_field["field_type"])
+        .select("*", F.posexplode_outer(children).alias("place", "child"))
     )
     is_first = F.zeroifnull("place") == 0
     return variants.groupBy(*COLUMN, "field_type").agg(
@@ -175,10 +211,8 @@ def profile_array_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_field_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different values each field of each table has, to choose clustering fields."""
-    leaves = typed_events(kafka_records(spark, data_dir), "leaves").select("table_name", F.inline("leaves"))
     is_number = F.col("kind").isin("integer", "number")
     value = F.when(is_number, F.xxhash64(F.col("text").cast("double"))).otherwise(F.xxhash64("kind", "text"))
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg(value, _SKETCH_BITS))
-    return leaves.groupBy("table_name", without_positions("leaf_path").alias("field_path")).agg(
-        F.count("*").alias("n_values"), F.least(estimate, F.count("*")).alias("approx_distinct")
-    )
+    fields = _values(spark, data_dir).groupBy(*COLUMN)
+    return fields.agg(F.count("*").alias("n_values"), F.least(estimate, F.count("*")).alias("approx_distinct"))

@@ -69,9 +69,10 @@ def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the raw text of the records that are no events, with the reason and their place in the log."""
-    rejected = kafka_records(spark, data_dir).where(~is_event("payload"))
+    records = kafka_records(spark, data_dir)
+    rejected = records.where(~is_event("payload")).withColumn("reason", rejection_reason("payload"))
     quarantine = AppendLog(output_folder(spark, output) / "quarantine")
-    quarantine.append(rejected.select("record_id", *PLACE, rejection_reason("payload").alias("reason"), "payload"), "log")
+    quarantine.append(rejected.select("record_id", *PLACE, "reason", "payload"), "log")
     return quarantine.read_loads("log")
 
 

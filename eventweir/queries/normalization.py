@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.functions import dates, names
-from eventweir.functions.json_text import count_leaves
 from eventweir.operators.envelopes import check_envelopes
 from eventweir.operators.events import read_events
 from eventweir.operators.raw_messages import colliding_keys, distinct_keys, prune_messages, string_values
@@ -88,8 +87,8 @@ def prune_empty_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events in warehouse form: local date-times, clean Pascal-case keys and no empty values, at any depth."""
-    events = read_events(kafka_records(spark, data_dir), "event_json", "field_names", "depth", envelope=())
-    return events.select("record_id", "event_json", "field_names", count_leaves("event_json").alias("n_leaves"), "depth")
+    facts = ("event_json", "field_names", "n_leaves", "depth")
+    return read_events(kafka_records(spark, data_dir), *facts, envelope=()).select("record_id", *facts)
 
 
 def stamp_processing_time(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """Which table each event goes to."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventweir.functions.names import table_address
-from eventweir.functions.text import digest
+from eventweir.functions.columns import digest
 from eventweir.operators import table_suggestions
 from eventweir.operators.events import ROUTING, read_events, route, typed_events
 from eventweir.queries.inputs import DATASET_ID, PROJECT_ID, kafka_records, output_folder
@@ -41,6 +41,19 @@ def table_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def partition_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after their own day each table's events land, and the share that has landed by then.
+
+    Tables are partitioned by day of ingestion, so this tells a reader who wants one day's events how many
+    partitions to scan.
+    """
+    events = typed_events(kafka_records(spark, data_dir))
+    lags = events.groupBy("table_name", F.date_diff(F.to_date("landed_at"), F.to_date("create_time")).alias("lag_days"))
+    table = Window.partitionBy("table_name")
+    share = F.sum("n_events").over(table.orderBy("lag_days")) / F.sum("n_events").over(table)
+    return lags.agg(F.count("*").alias("n_events")).withColumn("share_landed", share)
+
+
 def suggest_table_for_untyped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest a table for events that lost their type, from the paths under Data alone.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.operators.events import ROUTING, read_events, typed_events
+from eventweir.operators.sessions import SESSION
 from eventweir.plans.audits import table_contents
 from eventweir.plans.ingestion import DEFAULT_SETTINGS, IN_FALLBACK, IN_OWN_TABLE, LoadSettings
 from eventweir.queries.inputs import (
@@ -164,7 +165,7 @@ def stream_early_panes(spark: SparkSession, data_dir: str, output: str | None =
     job = EarlyPanes(folder, settings)
     job.run_to_end(_failed_event_stream(spark, data_dir, "event_time", folder))
     panes = _pane_sizes(job).withColumn("fired_at", F.least(F.col("opened_at") + settings.firing_delay, "session_end"))
-    return panes.select("dedup_key", "session_start", "pane_no", "opened_at", "n_rows", "n_emitted", "fired_at", "is_early")
+    return panes.select(*SESSION, "pane_no", "opened_at", "n_rows", "n_emitted", "fired_at", "is_early")
 
 
 def early_firing_wall_clock(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -177,7 +178,7 @@ def early_firing_wall_clock(spark: SparkSession, data_dir: str, output: str | No
     job = EarlyPanes(folder, PaneSettings(clock="arrived_at", drop_late=True))
     job.run_to_end(_failed_event_stream(spark, data_dir, "arrived_at", folder))
     panes = _pane_sizes(job).withColumn("firing", F.when(F.col("is_early"), "early").otherwise("on_time"))
-    fired = panes.select("dedup_key", "session_start", "pane_no", "opened_at", "firing", "n_rows", "n_emitted")
+    fired = panes.select(*SESSION, "pane_no", "opened_at", "firing", "n_rows", "n_emitted")
     return fired.union(job.late.read().selectExpr("dedup_key", "event_time", "NULL", "clock", "'dropped'", "1", "0"))
 
 

@@ -53,8 +53,8 @@ def read_brokers(spark: SparkSession, connection: KafkaConnection, records_per_c
     spread without a shuffle. Progress is kept in the query's checkpoint.
     """
     cores = spark.sparkContext.defaultParallelism
-    reader = spark.readStream.format("kafka").options(minPartitions=cores, maxOffsetsPerTrigger=cores * records_per_core)
-    return broker_messages(reader.options(**connection.reader_options()).load())
+    limits = {"minPartitions": cores, "maxOffsetsPerTrigger": cores * records_per_core}
+    return broker_messages(spark.readStream.format("kafka").options(**limits, **connection.reader_options()).load())
 
 
 def broker_messages(records: DataFrame) -> DataFrame:

@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from eventweir.functions import dates
 from eventweir.operators.events import with_identity
-from eventweir.operators.sessions import SESSION, SESSION_GAP, SLOT, chain_slots, first_copies, occupied_slots, with_slot
+from eventweir.operators.sessions import (
+    SESSION,
+    SESSION_GAP,
+    SLOT,
+    chain_slots,
+    first_copies,
+    occupied_slots,
+    with_slot,
+)
 from eventweir.streaming.jobs import END, Batch, CarryOver, StreamingJob, latest_time
 from eventweir.streaming.lateness import ALLOWED_DISORDER
 from eventweir.warehouse.folders import AppendLog, Folder, OwnFolder
@@ -76,12 +84,12 @@ class SessionDedup(StreamingJob):
 
     def _close(self, slots: DataFrame, is_closed: Column, load_id: str) -> int | None:
         """Emit the closed sessions, and return the number of the oldest batch that open ones still have rows in."""
-        first_batch = F.col("first_batch")
-        closed_since, open_since = slots.agg(*(F.min(F.when(kind, first_batch)) for kind in (is_closed, ~is_closed))).first()
+        oldest_batches = [F.min(F.when(among, F.col("first_batch"))) for among in (is_closed, ~is_closed)]
+        closed_since, open_since = slots.agg(*oldest_batches).first()
         if closed_since is not None:
-            waiting = self._waiting.read_loads(*(step for step in self._waiting.load_ids() if int(step) >= closed_since))
+            steps = [step for step in self._waiting.load_ids() if int(step) >= closed_since]
             # A slot that a late row has opened again must not bring back the rows that it emitted before.
-            rows = waiting.join(slots.where(is_closed), SLOT).where("batch_no >= first_batch")
+            rows = self._waiting.read_loads(*steps).join(slots.where(is_closed), SLOT).where("batch_no >= first_batch")
             self.emitted.append(first_copies(rows, [*SESSION, "session_end"], "table_name", "event_json"), load_id)
         return open_since
 

@@ -9,6 +9,8 @@ from eventweir.functions.dates import round_down
 from eventweir.streaming.jobs import Batch, StreamingJob
 from eventweir.warehouse.folders import AppendLog, Folder
 
+_COUNTS = "table_name string, hour_start timestamp_ntz, n_rows bigint"
+
 
 class TableCounters(StreamingJob):
     """Takes rows with ``table_name`` and ``failed_at``, in any order.
@@ -21,7 +23,7 @@ class TableCounters(StreamingJob):
 
     def __init__(self, folder: Folder):
         super().__init__(folder / "checkpoint")
-        self._updates = AppendLog(folder / "hourly_counts", "table_name string, hour_start timestamp_ntz, n_rows bigint")
+        self._updates = AppendLog(folder / "hourly_counts", _COUNTS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         hours = stream.withColumn("hour_start", round_down(F.col("failed_at"), timedelta(hours=1)))

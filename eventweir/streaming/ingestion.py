@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventweir.plans.ingestion import DEDUP_SCOPES, DEFAULT_SETTINGS, LoadSettings, load_events, loadable_events, migrate
+from eventweir.plans.ingestion import (
+    DEDUP_SCOPES,
+    DEFAULT_SETTINGS,
+    LoadSettings,
+    load_events,
+    loadable_events,
+    migrate,
+)
 from eventweir.streaming.jobs import Batch, CarryOver, StreamingJob
 from eventweir.warehouse.dataset import Dataset
 from eventweir.warehouse.folders import Folder
@@ -39,7 +46,9 @@ class IngestionJob(StreamingJob):
         self._rules_by_batch = CarryOver(self.checkpoint, "rules")
         self._recent_events = CarryOver(self.checkpoint, "recent_events")
 
-    def execute(self, mode: str, messages: DataFrame | None = None, interval: str | None = None) -> StreamingQuery | None:
+    def execute(
+        self, mode: str, messages: DataFrame | None = None, interval: str | None = None
+    ) -> StreamingQuery | None:
         """Do what one of the ``MODES`` asks for, and return the query if it starts one.
 
         ``migrate`` prepares the dataset. ``run`` starts the job, or starts it again as it was. ``update`` takes

@@ -117,9 +117,10 @@ class CarryOver:
             return Snapshot()
         folder = self._folder / f"step-{step}"
         values = json.loads((folder / "values.json").read_text())
+        rows = None
         if schema := values.pop("schema"):
-            return Snapshot(step, folder.spark.read.schema(StructType.fromJson(schema)).parquet((folder / "rows").path), values)
-        return Snapshot(step, None, values)
+            rows = folder.spark.read.schema(StructType.fromJson(schema)).parquet((folder / "rows").path)
+        return Snapshot(step, rows, values)
 
     def save(self, step: str, rows: DataFrame | None = None, **values: Any) -> None:
         """Save a step's snapshot, unless an earlier attempt did. Those that this run no longer needs are removed."""

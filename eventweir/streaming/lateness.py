@@ -44,7 +44,8 @@ class LateRecords(StreamingJob):
             times = records.selectExpr(*PARTITION, "create_time AS reached")
             placed = with_running_max(records, "progress", "create_time", PARTITION, "record_offset")
             if (before := self._partition_times.latest(before=batch.step).rows) is not None:
-                placed = placed.join(before, PARTITION, "left").withColumn("progress", F.greatest("progress", "reached"))
+                placed = placed.join(before, PARTITION, "left")
+                placed = placed.withColumn("progress", F.greatest("progress", "reached"))
                 times = times.union(before)
             self.late.append(self._late_ones(placed), batch.load_id)
             self._partition_times.save(batch.step, times.groupBy(*PARTITION).agg(F.max("reached").alias("reached")))

@@ -131,16 +131,18 @@ class EarlyPanes(StreamingJob):
         delay = self._settings.firing_delay
         openings = thin_out(rows.select(*SESSION, "clock").distinct(), SESSION, "clock", delay, scratch)
         fired = bookmarks.groupBy(*SESSION).agg(F.max("n_fired").alias("fired_before"))
-        # A pane reaches into two slots of the clock, so joining on the slot pairs a row with at most two panes.
-        clock, slot = F.col("clock"), dates.slot_of(F.col("clock"), delay)
-        panes = openings.join(fired, SESSION, "left").select(
-            *SESSION,
-            (F.col("taken_no") + F.zeroifnull("fired_before")).alias("pane_no"),
-            clock.alias("opened_at"),
-            F.explode(F.array(slot, slot + 1)).alias("slot"),
+        slot = dates.slot_of(F.col("clock"), delay)
+        pane_no = F.col("taken_no") + F.zeroifnull("fired_before")
+        # A pane reaches into two slots of the clock, so a slot has at most two panes for its rows to choose from.
+        panes_by_slot = (
+            openings.join(fired, SESSION, "left")
+            .withColumn("slot", F.explode(F.array(slot, slot + 1)))
+            .groupBy(*SESSION, "slot")
+            .agg(F.collect_list(F.struct(F.col("clock").alias("opened_at"), pane_no.alias("pane_no"))).alias("panes"))
         )
-        is_inside = (clock >= F.col("opened_at")) & (clock < F.col("opened_at") + delay)
-        return rows.withColumn("slot", slot).join(panes, [*SESSION, "slot"]).where(is_inside).drop("slot")
+        latest_open = F.array_max(F.filter("panes", lambda pane: pane["opened_at"] <= F.col("clock")))
+        paired = rows.withColumn("slot", slot).join(scratch.keep(panes_by_slot), [*SESSION, "slot"], "left")
+        return paired.withColumn("pane", latest_open).select(*rows.columns, "pane.*")
 
 
 def _progress() -> Column:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventweir.functions.names import FALLBACK_TABLE
-from eventweir.functions.text import quoted
+from eventweir.functions.columns import quoted
 from eventweir.warehouse.catalog import DECLARED_FIELDS, FIELD_PAIRS, Catalog, Definitions, resolve_layout
 from eventweir.warehouse.fanout import key_of
 from eventweir.warehouse.folders import LOAD_ID, AppendLog, Folder, local_frame
@@ -84,8 +84,8 @@ class Dataset:
         if layout.day_columns != existing.layout.day_columns and existing.loads.load_ids():
             raise ValueError(f"{definition.name} has rows, so its partitioning cannot change")
         if missing := _missing_columns(existing, definition):
-            rows = [(definition.name, *column) for column in missing]
-            self.catalog.declare(local_frame(self.spark, rows, DECLARED_FIELDS), f"migration-{uuid4().hex}")
+            rows = local_frame(self.spark, [(definition.name, *column) for column in missing], DECLARED_FIELDS)
+            self.catalog.declare(rows.hint("rebalance"), f"migration-{uuid4().hex}")
         layouts = self._known_layouts()
         self.definitions.upsert(resolved)
         layouts[definition.name] = layout

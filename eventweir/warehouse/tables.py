@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from eventweir.functions.text import quoted
+from eventweir.functions.columns import quoted
 from eventweir.warehouse.folders import LOAD_ID, AppendLog, Folder
 from eventweir.warehouse.schema import RECORD, CatalogRow, Field, nest, struct_type
 

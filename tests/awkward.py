@@ -4,6 +4,7 @@ import json
 import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from itertools import product
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,37 +13,47 @@ from pyspark.sql.types import StructType
 
 from eventweir.sources.tables import SCHEMAS
 
-# An hour before local clocks jump forward, which they do at 03:00 UTC; UTC's own day changes too.
+# Half an hour before UTC's day changes; local clocks jump forward at 03:00 UTC.
 START = datetime(2018, 11, 3, 23, 30)
 INVOICES = "billing_invoice_was_issued"
 
 NOT_EVENTS = [
-    None, "", " \r\n\t", "null", "42", " true ", '"{}"', "[]", '[{"a":1}]', "[1] x", "1,2", '1]} x', "1}", "oops", "\ufeff{}", "\x0b{}",
-    '{"a":1,}', "{'a':1}", '{"a":NaN}', '{"a":-Infinity}', '{"a":01}', '{"a":1.}', '{"a":"x\ty"}', '{"a":"\\x"}', '{"a":[1,2', '{"a":1 /* c */}',
-    '{"a":"b', "{a:1}", '1,"w":2',
+    *(None, "", " \r\n\t"),
+    *("null", "42", " true ", '"{}"', "[]", '[{"a":1}]'),
+    *("[1] x", "1,2", "1]} x", "1}", "oops", "\ufeff{}", "\x0b{}"),
+    *('{"a":1,}', "{'a':1}", '{"a":NaN}', '{"a":-Infinity}', '{"a":01}', '{"a":1.}', '{"a":"x\ty"}', '{"a":"\\x"}'),
+    *('{"a":[1,2', '{"a":1 /* c */}', '{"a":"b', "{a:1}", '1,"w":2'),
 ]
 
 DATE_TEXTS = [
-    "2018-05-03 10:00:00", "2018-12-03 10:00:00.333", "2018-05-03 10:00:00.3", "2018-05-03 10:00:00.1234567", "2000-1-1 11:11", "2000-01-01",
-    "2019-13-01", "2019-02-31", "0000-01-01", "2019-02-31 10:00:00", "2020-02-30T10:00:00Z", "2017-01-18T00:00:00-02:00",
-    "2017-05-08T03:00:00+03:00", "2018-11-04 00:30:00", "2018-02-17 23:30:00", "2018-02-18T02:30:00Z", "2018-05-03 24:00:00", "2018-12-31T24:00:00Z",
-    "2018-05-03 24:00:01", "2018-05-03 24:00:00.001", "2018-05-03T10:00:00.123456789Z", "2018-05-03T10:00:00.1234567890Z", "2018-05-03T10:00:00",
-    "2018-05-03T10:00:00+0300", "2018-05-03T10:00:00z", "2018-05-03T10:00:00+18:00", "2018-05-03T10:00:00-18:01", "2018-05-03T10:00:00-00:00",
-    "2018-05-03 10:00:60", "2018-05-03 10:00:00\n", " 2018-05-03", "２018-05-03", "1900-01-01T00:00:00Z", "0987-06-05 04:03:02", "2018-11-03 24:00:00",
+    *("2018-05-03 10:00:00", "2018-12-03 10:00:00.333", "2018-05-03 10:00:00.3", "2018-05-03 10:00:00.1234567"),
+    *("2000-1-1 11:11", "2000-01-01", "2019-13-01", "2019-02-31", "0000-01-01"),
+    *("2019-02-31 10:00:00", "2020-02-30T10:00:00Z", "2017-01-18T00:00:00-02:00", "2017-05-08T03:00:00+03:00"),
+    *("2018-11-04 00:30:00", "2018-02-17 23:30:00", "2018-02-18T02:30:00Z"),
+    *("2018-05-03 24:00:00", "2018-12-31T24:00:00Z", "2018-05-03 24:00:01", "2018-05-03 24:00:00.001"),
+    *("2018-05-03T10:00:00.123456789Z", "2018-05-03T10:00:00.1234567890Z", "2018-05-03T10:00:00"),
+    *("2018-05-03T10:00:00+0300", "2018-05-03T10:00:00z", "2018-05-03T10:00:00+18:00", "2018-05-03T10:00:00-18:01"),
+    *("2018-05-03T10:00:00-00:00", "2018-05-03 10:00:60", "2018-05-03 10:00:00\n", " 2018-05-03", "２018-05-03"),
+    *("1900-01-01T00:00:00Z", "0987-06-05 04:03:02", "2018-11-03 24:00:00"),
 ]
 
 ODD_KEYS = [
-    "userID", "VAT", "event-name", "a__b", "1st", "a.b", "preço", "_rev", "-lead", "tail_", "", " ", "HTTPStatusCode2xx", "ok🙂", 'it\'s "odd"`',
-    "Éa b\tc", "x\u00a0y", "ǅ_ß", "İi",
+    *("userID", "VAT", "event-name", "a__b", "1st", "a.b", "preço", "_rev", "-lead", "tail_", "", " "),
+    *("HTTPStatusCode2xx", "ok🙂", 'it\'s "odd"`', "Éa b\tc", "x\u00a0y", "ǅ_ß", "İi"),
 ]
 
+
+def _typed(event_type, members):
+    return f'{{"source":"s","type":"{event_type}",{members}}}'
+
+
 RAW_EVENTS = [
     "{}",
     ' \n{"type":"t","source":"s"} and more {"x":1}',
     '{"type":"t","type":null,"source":"s"}',
     '{"Type":"first","type":"second","TYPE":null,"source":"s"}',
-    '{"source":"s","type":"dup","a_b":1,"aB":2,"a_b":3,"c":{"x_y":{"p_q":1,"pQ":2},"xY":[{"r_s":1,"rS":null},{"r_s":1,"RS":2}]}}',
-    '{"source":"s","t\\u0079pe":"escaped","opened_\\u0065poch":1541300400,"k":"\\ud83d\\ude42 \\\\ud83d \\"q\\""}',
+    _typed("dup", '"a_b":1,"aB":2,"a_b":3,"c":{"x_y":{"p_q":1,"pQ":2},"xY":[{"r_s":1,"rS":null},{"r_s":1,"RS":2}]}'),
+    r'{"source":"s","t\u0079pe":"escaped","opened_\u0065poch":1541300400,"k":"\ud83d\ude42 \\ud83d \"q\""}',
     '{"source":"a","type":["b",1]}',
     '{"source":{"x":1},"type":5,"id":[1,"a"],"created_at":{"a":1}}',
     '{"source":"","type":"","id":""}',
@@ -50,72 +61,106 @@ RAW_EVENTS = [
     '{"source":"App.x","type":"a--WasSent"}',
     '{"source":"app x","type":"A wassent"}',
     '{"source":"s","type":"' + "long" * 100 + '"}',
-    '{"source":"s","type":"num","a":1e3,"b":1.5E-7,"c":-0.0,"d":1e22,"e":123456789012345678901234567,"f":0.1234567895,"g":-0.0000000005}',
-    '{"source":"s","type":"num","big_id":18446744073709551617,"max_id":9223372036854775807,"whole_id":7.0}',
-    '{"source":"s","type":"num","z":1e29,"grid":[[],[null]],"y":[1,"a"]}',
-    '{"source":"s","type":"num","z":' + "9" * 29 + "}",
-    '{"source":"s","type":"num","z":1' + "0" * 1200 + ',"a":{"b":[[1]]}}',
-    '{"source":"s","type":"arr","x_id":[1,2.5]}',
-    '{"source":"s","type":"arr","x":[1,2.5],"d":["2018-01-01","2018-01-01 10:00:00"],"e":["2019-02-31",null]}',
-    '{"source":"s","type":"arr","l":[{"a":"2018-01-01"},{"a":"x"}]}',
-    '{"source":"s","type":"arr","l":[{"a":[1]},{"a":1}],"k":[{"a":1},2]}',
-    '{"source":"s","type":"arr","l":[{"m":[{"at":"2018-11-04T03:00:00Z"},{"on":["2019-02-30"]}]},{},{"m":[{"n":1}],"o":{"on":"2018-01-01"}}]}',
-    '{"source":"s","type":"text","v":"x","w":["x"]}',
-    '{"source":"s","type":"text","v":1e10,"w":[1.0,2.5e-5,3]}',
-    '{"source":"s","type":"text","v":true,"w":["1.5",": 2.0,"]}',
-    '{"source":"s","type":"text","v":"2018-05-03T10:00:00Z"}',
-    '{"source":"s","type":"text","v":{"a":1}}',
-    '{"source":"s","type":"names","ingest.day":"x","load.id":1,"arrived.at":"y","event":{"item":"2018-01-01"},"table":2}',
-    '{"source":"s","type":"names","processingtime":"x"}',
-    '{"source":"s","type":"names","user_id":1,"userid":2}',
-    '{"source":"s","type":"names","processing_time":{"a":1},"data":{"processing_time":"kept"}}',
-    '{"source":"s","type":"names","ProcessingTime":[null],"a_epoch":-2208988800,"b_epoch":1541300399000,"c_epoch":[1],"d_epoch":1.0,"EPOCH":0}',
-    '{"source":"s","type":"names","e_epoch":-9223372036854775808,"f_epoch":253402300799,"g_epoch":"5","schema_version":"1","data_version":1.0}',
-    '{"source":"s","type":"empty","a":[[],{},[{}],null],"b":{"c":{"d":null}},"e":[1,{},null],"f":"","g":0,"h":false,"i":"null [] {}"}',
-    '{"source":"s","type":"large","text":"' + 'many \\"words\\" 1.0, ' * 8000 + '"}',
-    '{"source":"s","type":"deep","a":' + '{"b":[' * 12 + '"2018-01-01"' + "]}" * 12 + "}",
+    _typed(
+        "num", '"a":1e3,"b":1.5E-7,"c":-0.0,"d":1e22,"e":123456789012345678901234567,"f":0.1234567895,"g":-0.0000000005'
+    ),
+    _typed("num", '"big_id":18446744073709551617,"max_id":9223372036854775807,"whole_id":7.0'),
+    _typed("num", '"z":1e29,"grid":[[],[null]],"y":[1,"a"]'),
+    _typed("num", '"z":' + "9" * 29),
+    _typed("num", '"z":1' + "0" * 1200 + ',"a":{"b":[[1]]}'),
+    _typed("arr", '"x_id":[1,2.5]'),
+    _typed("arr", '"x":[1,2.5],"d":["2018-01-01","2018-01-01 10:00:00"],"e":["2019-02-31",null]'),
+    _typed("arr", '"l":[{"a":"2018-01-01"},{"a":"x"}]'),
+    _typed("arr", '"l":[{"a":[1]},{"a":1}],"k":[{"a":1},2]'),
+    _typed(
+        "arr",
+        '"l":[{"m":[{"at":"2018-11-04T03:00:00Z"},{"on":["2019-02-30"]}]},{},{"m":[{"n":1}],"o":{"on":"2018-01-01"}}]',
+    ),
+    _typed("text", '"v":"x","w":["x"]'),
+    _typed("text", '"v":1e10,"w":[1.0,2.5e-5,3]'),
+    _typed("text", '"v":true,"w":["1.5",": 2.0,"]'),
+    _typed("text", '"v":"2018-05-03T10:00:00Z"'),
+    _typed("text", '"v":{"a":1}'),
+    _typed("names", '"ingest.day":"x","load.id":1,"arrived.at":"y","event":{"item":"2018-01-01"},"table":2'),
+    _typed("names", '"processingtime":"x"'),
+    _typed("names", '"user_id":1,"userid":2'),
+    _typed("names", '"processing_time":{"a":1},"data":{"processing_time":"kept"}'),
+    _typed(
+        "names",
+        '"ProcessingTime":[null],"a_epoch":-2208988800,"b_epoch":1541300399000,"c_epoch":[1],"d_epoch":1.0,"EPOCH":0',
+    ),
+    _typed(
+        "names",
+        '"e_epoch":-9223372036854775808,"f_epoch":253402300799,"g_epoch":"5","schema_version":"1","data_version":1.0',
+    ),
+    _typed(
+        "empty", '"a":[[],{},[{}],null],"b":{"c":{"d":null}},"e":[1,{},null],"f":"","g":0,"h":false,"i":"null [] {}"'
+    ),
+    _typed("large", '"text":"' + 'many \\"words\\" 1.0, ' * 8000 + '"'),
+    _typed("deep", '"a":' + '{"b":[' * 12 + '"2018-01-01"' + "]}" * 12),
     '{"id":"7","source":"s","type":"same","n":1,"at":"2018-11-04T03:00:00Z"}',
     '{"At":"2018-11-04 01:00:00","N":1.0,"TYPE":"same","SOURCE":"s","ID":"7","x":null}',
     '{"id":7,"source":"s","type":"same","n":1,"at":"2018-11-04T03:00:00Z"}',
     '{"id":"NoId","source":"s","type":"same","n":"1"}',
 ]
 
+# Columns as path, type and mode, where STRING and NULLABLE go without saying.
 DECLARED = {
-    INVOICES: """Id Source Type SchemaVersion:NUMERIC DataVersion:NUMERIC CreatedAt:DATETIME Data:RECORD Data.AccountId:INTEGER
-        Data.InvoiceId:INTEGER Data.Total:NUMERIC Data.Currency Data.DueDate:DATE Data.IssuedAt:DATETIME Data.Paid:BOOLEAN Data.Tags:STRING:REPEATED
-        Data.Lines:RECORD:REPEATED Data.Lines.ProductId:INTEGER Data.Lines.Quantity:NUMERIC Data.Lines.UnitPrice:NUMERIC ProcessingTime:DATETIME""",
+    INVOICES: """
+        Id Source Type SchemaVersion:NUMERIC DataVersion:NUMERIC CreatedAt:DATETIME Data:RECORD Data.AccountId:INTEGER
+        Data.InvoiceId:INTEGER Data.Total:NUMERIC Data.Currency Data.DueDate:DATE Data.IssuedAt:DATETIME
+        Data.Paid:BOOLEAN Data.Tags:STRING:REPEATED Data.Lines:RECORD:REPEATED Data.Lines.ProductId:INTEGER
+        Data.Lines.Quantity:NUMERIC Data.Lines.UnitPrice:NUMERIC ProcessingTime:DATETIME""",
     "s_mix": "Id Source Type Data:RECORD Data.A:NUMERIC Hollow:RECORD ProcessingTime:DATETIME",
     "s_twins": "Id Source Type UserId:INTEGER Userid:BOOLEAN ProcessingTime:DATETIME",
     "s_unused": "Id ProcessingTime:DATETIME",
 }
 
+OFFSET_COMMITS = [
+    (1, "event-loader", "billing.events", 0, 900_000, START),
+    (2, "event-loader", "billing.events", 0, 500_001, START),
+    (3, "event-loader", "billing.events", 1, 10**9, datetime(2999, 1, 1)),
+    (4, "event-loader", "billing.events", 1, 0, START),
+    (5, "Event-Loader", "document.events", 0, 10**9, START),
+    (6, "event-loader", "gone.events", 0, 1, START),
+]
+
 
 def _mixed_events(rng, n):
     """Events that fight over a few paths, in many types and spellings, and repeat one another."""
+    keys = ["a", "b", "c_id", "cid", "d", "e", "f", "g", "h"]
     values = [1, 2.5, "x", True, "2018-01-01", [1], ["x"], {"k": 1}, {"k": "x"}, None]
     for _ in range(n):
-        data = {key: rng.choice(values) for key in rng.sample(["a", "b", "c_id", "cid", "d", "e", "f", "g", "h"], rng.randint(0, 3))}
-        event = {"id": rng.choice(["1", "2", None, None]), "source": "s", "type": rng.choice(["mix", "new", "other"]), "data": data}
+        data = {key: rng.choice(values) for key in rng.sample(keys, rng.randint(0, 3))}
+        event_id, event_type = rng.choice(["1", "2", None, None]), rng.choice(["mix", "new", "other"])
         for _ in range(rng.choice([1, 1, 2, 3])):
-            yield json.dumps(event)
+            yield json.dumps({"id": event_id, "source": "s", "type": event_type, "data": data})
 
 
 def _invoice_events():
-    full = {"account_id": 1, "total": 10.25, "currency": "BRL", "due_date": "2019-02-31", "lines": [{"product_id": 1, "quantity": 2}, {"unit_price": 1e-9}]}
-    variants = [full, full | {"channel": "web", "tax": {"amount": 1.5}}, full | {"total": "much"}, {"currency": 986, "tags": ["a", "2018-01-01"]}, None]
-    for event_id in ("old-1", "new-1", "new-1", 7, "7", None):
-        for data in variants:
-            yield json.dumps({"id": event_id, "source": "billing", "type": "invoice-was-issued", "created_at": "2018-11-04T02:59:59Z", "data": data})
+    lines = [{"product_id": 1, "quantity": 2}, {"unit_price": 1e-9}]
+    full = {"account_id": 1, "total": 10.25, "currency": "BRL", "due_date": "2019-02-31", "lines": lines}
+    variants = [
+        full,
+        full | {"channel": "web", "tax": {"amount": 1.5}},
+        full | {"total": "much"},
+        {"currency": 986, "tags": ["a", "2018-01-01"]},
+        None,
+    ]
+    envelope = {"source": "billing", "type": "invoice-was-issued", "created_at": "2018-11-04T02:59:59Z"}
+    for event_id, data in product(("old-1", "new-1", "new-1", 7, "7", None), variants):
+        yield json.dumps({"id": event_id, **envelope, "data": data})
 
 
 def _payloads(rng):
+    twins = {"user_id": 1, "userid": True}, {"USERID": 1}, {"user-i-d": 1}
     return [
         *NOT_EVENTS,
         *RAW_EVENTS,
         json.dumps({"source": "s", "type": "dates", "all": DATE_TEXTS}),
         *(json.dumps({"source": "s", "type": "dates", "created_at": text}) for text in DATE_TEXTS),
         json.dumps({"source": "s", "type": "keys", "data": dict.fromkeys(ODD_KEYS, 1)}),
-        *(json.dumps({"source": "s", "type": "twins", **members}) for members in ({"user_id": 1, "userid": True}, {"USERID": 1}, {"user-i-d": 1})),
+        *(json.dumps({"source": "s", "type": "twins", **members}) for members in twins),
         *_invoice_events(),
         *_mixed_events(rng, 120),
     ]
@@ -123,62 +168,122 @@ def _payloads(rng):
 
 def _time(rng, minute):
     """Mostly whole minutes, so that ties and gaps of exactly ten or twelve minutes occur."""
-    return START + timedelta(minutes=minute + rng.choice([0, 0, 0, 1, -2, -11, -30]), microseconds=rng.choice([0, 0, 0, 0, 1, 999_999]))
+    minutes = minute + rng.choice([0, 0, 0, 1, -2, -11, -30])
+    return START + timedelta(minutes=minutes, microseconds=rng.choice([0, 0, 0, 0, 1, 999_999]))
+
+
+def _kafka_records(rng, payloads):
+    for i, payload in enumerate(payloads):
+        topic = rng.choice(["billing.events", "Billing.events", "document.events"])
+        yield i + 1, topic, i % 2, 5000 * i, None, payload, _time(rng, i // 2), START + timedelta(seconds=40 * i)
+
+
+def _deliveries(rng, payloads):
+    once = [(i, payload, _time(rng, i // 2)) for i, payload in enumerate(reversed(payloads)) if payload is not None]
+    return once + 3 * once[::9]
 
 
 def _failed_rows(rng):
     rows = [("s_mix", text) for text in ("{}", "[]", "{", '{"ProcessingTime":5}', '{"Id":null,"Data":{"A":[[1]]}}')]
-    rows += [("Odd/../Table", '{"Id":"x","Raw key":"2018-11-04T03:00:00Z","ProcessingTime":"then"}'), ("", '{"Id":{"b":1,"a":2}}')]
+    rows.append(("Odd/../Table", '{"Id":"x","Raw key":"2018-11-04T03:00:00Z","ProcessingTime":"then"}'))
+    rows.append(("", '{"Id":{"b":1,"a":2}}'))
     for _ in range(260):
-        row = {"Id": rng.choice(["1", 1, "2", None, None, None]), "Data": {rng.choice("AABC"): rng.choice([1, 1.0, "1"])}}
-        row["ProcessingTime"] = f"2018-11-03 21:{rng.randint(10, 59)}:00"
-        rows.append((rng.choice(["s_mix", "s_mix", "s_new", "twelve_chars", "thirteen_char"]), json.dumps(dict(rng.sample(list(row.items()), 3)))))
-    for insert_id, (table_name, row_json) in enumerate(rows):
-        time = _time(rng, insert_id)
-        yield 3 * insert_id, table_name, row_json, time, START + timedelta(minutes=insert_id, seconds=20)
+        row = {
+            "Id": rng.choice(["1", 1, "2", None, None, None]),
+            "Data": {rng.choice("AABC"): rng.choice([1, 1.0, "1"])},
+            "ProcessingTime": f"2018-11-03 21:{rng.randint(10, 59)}:00",
+        }
+        table_name = rng.choice(["s_mix", "s_mix", "s_new", "twelve_chars", "thirteen_char"])
+        rows.append((table_name, json.dumps(dict(rng.sample(list(row.items()), 3)))))
+    for i, (table_name, row_json) in enumerate(rows):
+        yield 3 * i, table_name, row_json, _time(rng, i), START + timedelta(minutes=i, seconds=20)
+
+
+def _fallback_rows(rng):
+    payloads = [
+        *(None, "{", "{}", '{"Source":"s","Type":"mix","Data":{"A":1}}'),
+        *('{"Type":"mix","Source":"s","Data":{"A":1.0},"ProcessingTime":"x"}', '{"source":"s","type":"mix"}'),
+        *('{"Source":"s","Type":"mix","Data":{"A":"x"}}', '{"Source":"s","Type":"gone"}'),
+    ]
+    stamps = [
+        *(None, "2018-11-04 00:30:00", "2018-02-30 10:00:00", "2018-11-04 24:00:00"),
+        *("2018-11-04 10:00:00.5", "2018-11-04", "2018-11-04 10:00:00\n"),
+    ]
+    markers = ["WithoutId", "WithoutSource", "WithoutType", "WithoutCreatedAt"]
+    for _ in range(90):
+        *envelope, created_at = (rng.choice([marker, None, "", "a", marker.lower()]) for marker in markers)
+        yield *envelope, rng.choice(payloads), created_at, rng.choice(stamps)
+
+
+def _declared_fields():
+    specs = [(table_name, spec.split(":")) for table_name, listed in DECLARED.items() for spec in listed.split()]
+    for no, (table_name, (path, *given)) in enumerate(specs):
+        yield table_name, path, *given, *["STRING", "NULLABLE"][len(given) :], no % 7 + 1, "" if path == "Id" else None
 
 
 def _schema_documents(rng):
     def field(name, field_type="STRING", **others):
         return {"name": name, "type": field_type, **others}
 
-    inner = [field("A", "NUMERIC", mode="REQUIRED"), field("Z", "RECORD", mode="REPEATED", fields=[field("Y", "BYTES", description="é")])]
+    def record(name, *fields, **others):
+        return field(name, "RECORD", **others, fields=list(fields))
+
+    repeated = record("Z", field("Y", "BYTES", description="é"), mode="REPEATED")
     lists = [
-        [field("Data", "RECORD", fields=inner), field("New", "TIMESTAMP", mode=None, fields=None, extra=1), field("Id", description="")],
-        [field("Id", "RECORD", fields=[field("Deep", "RECORD", fields=[field("Er")])]), field("Hollow", "RECORD", fields=[field("B"), field("A")])],
+        [
+            record("Data", field("A", "NUMERIC", mode="REQUIRED"), repeated),
+            field("New", "TIMESTAMP", mode=None, fields=None, extra=1),
+            field("Id", description=""),
+        ],
+        [record("Id", record("Deep", field("Er"))), record("Hollow", field("B"), field("A"))],
         [field("Data"), field("source")],
-        [], [1], "x", [field("a"), field("A")], [field("1a")], [field("a\n")], [field("a.b")], [field("")], [field(True)], [field("a", "string")],
-        [field("a", None)], [field("a", mode="")], [field("a", mode=1)], [field("a", description=1)], [field("a", "RECORD")],
-        [field("a", "RECORD", fields=[])], [field("a", fields=[])], [field("a", fields=[field("b")])], [{"type": "STRING"}],
+        *([], [1], "x", [field("a"), field("A")]),
+        *([field(name)] for name in ("1a", "a\n", "a.b", "", True)),
+        *([field("a", "string")], [field("a", None)], [field("a", mode="")], [field("a", mode=1)]),
+        *([field("a", description=1)], [field("a", "RECORD")], [record("a")], [field("a", fields=[])]),
+        *([field("a", fields=[field("b")])], [{"type": "STRING"}]),
     ]
     for _ in range(40):
-        lists.append([field(rng.choice([name, name.lower()]), rng.choice(["STRING", "FLOAT"])) for name in rng.sample("PQRSTUV", 2)])
-    return [None, "", '{"fields":', "[]", "{}", '{"fields":[],"fields":[{"name":"a","type":"DATE"}]} x', *(json.dumps({"fields": f}) for f in lists)]
+        names = rng.sample("PQRSTUV", 2)
+        lists.append([field(rng.choice([name, name.lower()]), rng.choice(["STRING", "FLOAT"])) for name in names])
+    texts = [None, "", '{"fields":', "[]", "{}", '{"fields":[],"fields":[{"name":"a","type":"DATE"}]} x']
+    return texts + [json.dumps({"fields": fields}) for fields in lists]
+
+
+def _schema_proposals(rng):
+    for proposal_id, (text, table_name) in enumerate(product(_schema_documents(rng), ("s_mix", "unknown"))):
+        yield proposal_id, table_name, text, START + timedelta(days=rng.randint(0, 3))
 
 
 def _migration_requests(rng):
-    pairs = [None, [], [None], [("a", "RECORD")], [("a", "STRING"), ("A", "DATE")], [("a b", "STRING")], [(None, "DATE")], [("a", None)], [("a\n", "DATE")]]
+    pairs = [None, [], [None], [("a", "RECORD")], [("a", "STRING"), ("A", "DATE")], [("a b", "STRING")]]
+    pairs += [[(None, "DATE")], [("a", None)], [("a\n", "DATE")]]
     pairs += 4 * [[("Id", "STRING"), ("_n", "NUMERIC"), ("At", "DATETIME")], [("b", "BYTES")]]
+    addresses = ["demo", "demo", None, ""], ["events", "Events"], ["s_mix", "fresh", " t"]
     for request_id in range(80):
-        place = rng.choice(["demo", "demo", None, ""]), rng.choice(["events", "Events"]), rng.choice(["s_mix", "fresh", " t"])
+        address = [rng.choice(choices) for choices in addresses]
         layout = rng.random() < 0.7, rng.choice([None, "At"]), rng.choice([None, [], ["Id", "x"]])
-        yield request_id, *place, rng.choice(pairs), rng.choice([None, "text"]), *layout, START + timedelta(days=rng.randint(0, 2))
+        definition = rng.choice(pairs), rng.choice([None, "text"]), *layout
+        yield request_id, *address, *definition, START + timedelta(days=rng.randint(0, 2))
 
 
 def _invoice_history():
-    one, created = Decimal(1), datetime(2018, 11, 4, 0, 30, 0, 999_999)
+    created = datetime(2018, 11, 4, 0, 30, 0, 999_999)
     lines = [None, (None, None, None), (5, Decimal("0"), Decimal("-0.000000001"))]
-    data = [
+    contents = [
         (424, 1, Decimal("1234567.891"), "BRL", date(2018, 10, 1), created, False, ["a", None, ""], lines),
         (None, None, None, None, None, None, None, [], [None]),
         None,
     ]
-    rows = [(event_id, "billing", "t", one, None, time, d, START) for event_id, time in (("old-1", created), (None, None), ("é", START)) for d in data]
+    rows = [
+        (event_id, "billing", "t", Decimal(1), None, time, data, START)
+        for (event_id, time), data in product((("old-1", created), (None, None), ("é", START)), contents)
+    ]
     return [*rows, rows[0], (*[None] * 7, START)]
 
 
 def _as_record(value, spark_type):
-    if value is None or not isinstance(value, list | tuple):
+    if not isinstance(value, list | tuple):
         return value
     if isinstance(spark_type, StructType):
         return {f.name: _as_record(member, f.dataType) for f, member in zip(spark_type, value, strict=True)}
@@ -186,48 +291,29 @@ def _as_record(value, spark_type):
 
 
 def write_table(folder, name, rows):
-    schema = StructType.fromDDL(SCHEMAS[name])
-    pq.write_table(pa.Table.from_pylist([_as_record(row, schema) for row in rows], to_arrow_schema(schema)), f"{folder}/{name}.parquet")
+    """Write tuples as the stored table of this name, and return its path."""
+    schema, path = StructType.fromDDL(SCHEMAS[name]), f"{folder}/{name}.parquet"
+    pq.write_table(pa.Table.from_pylist([_as_record(row, schema) for row in rows], to_arrow_schema(schema)), path)
+    return path
 
 
 def write_tables(folder, seed=7):
     rng = random.Random(seed)
     payloads = _payloads(rng)
-    records = [
-        (i + 1, rng.choice(["billing.events", "Billing.events", "document.events"]), i % 2, 5000 * i, None, payload, _time(rng, i // 2), START + timedelta(seconds=40 * i))
-        for i, payload in enumerate(payloads)
-    ]
-    deliveries = [(i, payload, _time(rng, i // 2)) for i, payload in enumerate(reversed(payloads)) if payload is not None]
-    failed = list(_failed_rows(rng))
-    markers = ["WithoutId", "WithoutSource", "WithoutType", "WithoutCreatedAt"]
-    fallback_payloads = [None, "{", "{}", '{"Source":"s","Type":"mix","Data":{"A":1}}', '{"Type":"mix","Source":"s","Data":{"A":1.0},"ProcessingTime":"x"}']
-    fallback_payloads += ['{"source":"s","type":"mix"}', '{"Source":"s","Type":"mix","Data":{"A":"x"}}', '{"Source":"s","Type":"gone"}']
-    stamps = [None, "2018-11-04 00:30:00", "2018-02-30 10:00:00", "2018-11-04 24:00:00", "2018-11-04 10:00:00.5", "2018-11-04", "2018-11-04 10:00:00\n"]
-    fallback = []
-    for _ in range(90):
-        event_id, source, event_type, created_at = (rng.choice([marker, None, "", "a", marker.lower()]) for marker in markers)
-        fallback.append((event_id, source, event_type, rng.choice(fallback_payloads), created_at, rng.choice(stamps)))
-    fields = [(name, *(spec.split(":") + ["STRING", "NULLABLE"][spec.count(":") :])) for name, specs in DECLARED.items() for spec in specs.split()]
+    logs = {
+        "kafka_records": list(_kafka_records(rng, payloads)),
+        "pubsub_messages": _deliveries(rng, payloads),
+        "failed_inserts": list(_failed_rows(rng)),
+    }
+    known_tables = [*DECLARED, "s_bare"]
     tables = {
-        "kafka_records": rng.sample(records, len(records)),
-        "pubsub_messages": rng.sample(deliveries + 3 * deliveries[::9], len(deliveries) + 3 * len(deliveries[::9])),
-        "failed_inserts": rng.sample(failed, len(failed)),
-        "fallback_events": fallback,
-        "offset_commits": [
-            (1, "event-loader", "billing.events", 0, 900_000, START),
-            (2, "event-loader", "billing.events", 0, 500_001, START),
-            (3, "event-loader", "billing.events", 1, 10**9, datetime(2999, 1, 1)),
-            (4, "event-loader", "billing.events", 1, 0, START),
-            (5, "Event-Loader", "document.events", 0, 10**9, START),
-            (6, "event-loader", "gone.events", 0, 1, START),
-        ],
+        "fallback_events": list(_fallback_rows(rng)),
+        **{name: rng.sample(rows, len(rows)) for name, rows in logs.items()},
+        "offset_commits": OFFSET_COMMITS,
         "invoice_history": _invoice_history(),
-        "dest_fields": [(*row, no % 7 + 1, "" if row[1] == "Id" else None) for no, row in enumerate(fields)],
-        "dest_tables": [(name, "demo", "events", None, name != "s_unused", "Id", None, START) for name in (*DECLARED, "s_bare")],
-        "schema_proposals": [
-            (i, name, text, START + timedelta(days=rng.randint(0, 3)))
-            for i, (name, text) in enumerate((name, text) for text in _schema_documents(rng) for name in ("s_mix", "unknown"))
-        ],
+        "dest_fields": _declared_fields(),
+        "dest_tables": [(name, "demo", "events", None, name != "s_unused", "Id", None, START) for name in known_tables],
+        "schema_proposals": _schema_proposals(rng),
         "migration_requests": _migration_requests(rng),
     }
     for name, rows in tables.items():

@@ -1,46 +1,73 @@
+"""Fixtures. Query tests run on the odd rows of ``awkward`` and on ``sf0.001`` in ``TEST_DATA_DIR``.
+
+``TEST_TABLES=sf0.01,sf0.1`` runs them on other folders of ``TEST_DATA_DIR`` instead.
+"""
+
 import os
 
+import hypothesis
 import pytest
 from pyspark.sql import SparkSession
 
+from eventweir.plans.ingestion import migrate
+from eventweir.warehouse.dataset import Dataset
+from eventweir.warehouse.folders import Folder
+from eventweir.warehouse.scratch import Scratch
 from tests import awkward
+from tests.model.tables import Tables
+
+# Examples share the machine with a JVM, so the time that they take says nothing.
+hypothesis.settings.register_profile("untimed", deadline=None, suppress_health_check=[hypothesis.HealthCheck.too_slow])
+hypothesis.settings.load_profile("untimed")
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    builder = SparkSession.builder.master("local[*]").appName("eventweir tests")
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone whose clocks jump within the test data, so that any dependence on it shows.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
     }
-    session = builder.config(map=settings).getOrCreate()
-    session.sparkContext.setLogLevel("ERROR")
+    session = SparkSession.builder.master("local[*]").appName("eventweir tests").config(map=settings).getOrCreate()
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
-@pytest.fixture(scope="session")
-def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+@pytest.fixture(scope="session", params=os.environ.get("TEST_TABLES", "awkward,sf0.001").split(","))
+def tables(request, spark, tmp_path_factory):
+    if request.param != "awkward":
+        return Tables(os.path.join(os.environ["TEST_DATA_DIR"], request.param))
+    path = tmp_path_factory.mktemp("awkward")
+    awkward.write_tables(path)
+    return Tables(path)
 
 
 @pytest.fixture(scope="session")
-def larger_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def larger_tables():
+    return Tables(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
-@pytest.fixture(scope="session")
-def awkward_dir(spark, tmp_path_factory):
-    folder = str(tmp_path_factory.mktemp("awkward"))
-    awkward.write_tables(folder)
-    return folder
+@pytest.fixture
+def folder(spark, tmp_path):
+    return Folder(spark, tmp_path)
+
+
+@pytest.fixture
+def scratch(spark):
+    with Scratch(spark) as room:
+        yield room
 
 
-@pytest.fixture(scope="session", params=["awkward_dir", "sample_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
+@pytest.fixture
+def dataset(spark, tmp_path):
+    """A dataset with nothing but its fallback table."""
+    migrated = Dataset(spark, str(tmp_path / "warehouse"))
+    migrate(migrated)
+    return migrated

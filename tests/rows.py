@@ -1,13 +1,54 @@
-"""Compare results as bags of rows."""
+"""Build small frames, and compare results as bags of rows."""
 
 import json
 from collections import Counter
+from contextlib import contextmanager
+from datetime import datetime, timedelta
+from pathlib import Path
 
 import duckdb
 
-from tests.model import by_value
+from eventweir.warehouse.folders import local_frame
+from tests.model.values import by_value
 
 JSON_COLUMNS = {"event_json", "pruned_json", "row_text", "row_json", "message_payload"}
+MESSAGE = "seq bigint, payload string, event_time timestamp_ntz, arrived_at timestamp_ntz"
+
+
+def minute(number):
+    """A time on a day on which no clocks change."""
+    return datetime(2018, 11, 6, 12) + timedelta(minutes=number)
+
+
+def messages_of(spark, events, minutes=None, first_seq=0):
+    """Made-up events, as objects or as text, as numbered messages, by default a minute apart."""
+    times = map(minute, range(len(events)) if minutes is None else minutes)
+    payloads = [json.dumps(event) if isinstance(event, dict) else event for event in events]
+    numbered = enumerate(zip(payloads, times, strict=True), first_seq)
+    return local_frame(spark, [(seq, payload, time, time) for seq, (payload, time) in numbered], MESSAGE)
+
+
+def evaluate(spark, texts, *columns):
+    """The values that expressions on a column ``text`` take for each of the texts, in order."""
+    frame = local_frame(spark, enumerate(texts), "place int, text string").repartition(1).sortWithinPartitions("place")
+    rows = frame.select(*columns).collect()
+    return [row[0] if len(columns) == 1 else tuple(row) for row in rows]
+
+
+@contextmanager
+def configured(spark, settings):
+    """Change session settings for a while."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def _comparable(value):
@@ -21,12 +62,13 @@ def _comparable(value):
 def rows_of(frame):
     """A frame's rows as tuples, with JSON text replaced by its value."""
     return [
-        tuple(by_value(json.loads(value)) if name in JSON_COLUMNS else value for name, value in row.items()) for row in frame.toArrow().to_pylist()
+        tuple(by_value(json.loads(value)) if name in JSON_COLUMNS else value for name, value in row.items())
+        for row in frame.toArrow().to_pylist()
     ]
 
 
-def assert_same_rows(actual, expected):
-    actual, expected = (Counter(map(_comparable, rows)) for rows in (actual, expected))
+def assert_rows(frame, expected):
+    actual, expected = (Counter(map(_comparable, rows)) for rows in (rows_of(frame), expected))
     unexpected, missing = (sorted(map(str, rows))[:5] for rows in (actual - expected, expected - actual))
     assert not unexpected and not missing, f"unexpected rows: {unexpected}\nmissing rows: {missing}"
 
@@ -34,6 +76,6 @@ def assert_same_rows(actual, expected):
 def sql_rows(sql, data_dir):
     """Run DuckDB SQL with the folder's tables as views."""
     with duckdb.connect() as connection:
-        for (path,) in connection.execute("SELECT file FROM glob(?)", [f"{data_dir}/*.parquet"]).fetchall():
-            connection.read_parquet(path).create_view(path.rpartition("/")[2].removesuffix(".parquet"))
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.execute(sql).fetchall()
