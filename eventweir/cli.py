@@ -6,6 +6,7 @@ import pkgutil
 import shlex
 from collections.abc import Sequence
 from datetime import timedelta
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +19,7 @@ from eventweir.sources.kafka import KafkaConnection, log_messages, read_brokers
 from eventweir.sources.pubsub import read_subscription
 from eventweir.sources.refused import refused_messages
 from eventweir.sources.replay import Replay
-from eventweir.sources.tables import read_files
+from eventweir.sources.tables import read_files, stream_files
 from eventweir.streaming.ingestion import MEMORY, IngestionJob
 from eventweir.warehouse.dataset import Dataset
 from eventweir.warehouse.folders import Folder
@@ -31,8 +32,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one mode. An unknown mode or option is reported before Spark is started."""
     parser = _parser()
     options = parser.parse_args(argv)
-    if options.action is _stream and bool(options.subscription) == bool(options.topic or options.input):
-        parser.error(f"{options.mode} needs either --subscription, or --topic or --input")
+    if options.action is _stream and bool(options.subscription) == any((options.topic, options.input, options.follow)):
+        parser.error(f"{options.mode} needs either --subscription, or --topic, --input or --follow")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("eventweir").setLevel(logging.INFO)
     options.action(SparkSession.builder.appName(f"eventweir {options.mode}").getOrCreate(), options)
@@ -42,7 +43,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _migrate(spark: SparkSession, options: Options) -> None:
     dataset = _dataset(spark, options)
     if options.declare:
-        dataset.catalog.declare(read_files(spark, options.declare, "dest_fields"))
+        dataset.catalog.declare(read_files(spark, options.declare, "dest_fields"), f"declared-{uuid4().hex}")
     migrate(dataset)
 
 
@@ -53,6 +54,8 @@ def _stream(spark: SparkSession, options: Options) -> None:
         messages = read_subscription(spark, options.subscription, options.retention)
     elif options.input:
         messages = Replay(_stored_log(spark, options), ["seq"], job.checkpoint).stream()
+    elif options.follow:
+        messages = _subscribed(stream_files(spark, options.follow, "kafka_records"), options)
     else:
         messages = read_brokers(spark, KafkaConnection.of(options.topic, dict(options.kafka)))
     job.execute(options.mode, messages, options.interval).awaitTermination()
@@ -95,7 +98,10 @@ def _settings(options: Options) -> LoadSettings:
 
 
 def _stored_log(spark: SparkSession, options: Options) -> DataFrame:
-    records = read_files(spark, options.input, "kafka_records")
+    return _subscribed(read_files(spark, options.input, "kafka_records"), options)
+
+
+def _subscribed(records: DataFrame, options: Options) -> DataFrame:
     return log_messages(KafkaConnection.of(options.topic).subscribed(records) if options.topic else records)
 
 
@@ -147,7 +153,9 @@ def _input_options(mode: argparse.ArgumentParser) -> None:
 
 def _stream_options(mode: argparse.ArgumentParser) -> None:
     mode.add_argument("--kafka", type=_property, action="append", default=[], metavar="NAME=VALUE")
-    mode.add_argument("--input", metavar="PATH", help="a stored Kafka log to read instead of the brokers")
+    stored_log = mode.add_mutually_exclusive_group()
+    stored_log.add_argument("--input", metavar="PATH", help="a complete Kafka log, streamed in the order of its ids")
+    stored_log.add_argument("--follow", metavar="FOLDER", help="a growing Kafka log, streamed as its files arrive")
     mode.add_argument("--subscription", metavar="FOLDER", help="where a Pub/Sub subscription is exported to")
     mode.add_argument("--retention", type=_minutes, metavar="MINUTES", help="how long the subscription redelivers")
     mode.add_argument("--checkpoint", metavar="FOLDER", help="keeps the progress; by default inside the dataset")

@@ -41,8 +41,8 @@ def legal_name(name: Column) -> Column:
 
 
 def name_part(text: ColumnOrName) -> Column:
-    """A source or type as part of a table name: in lower case, with one ``_`` for each run of other characters."""
-    return F.lower(F.regexp_replace(text, "[^A-Za-z0-9_]+", "_"))
+    """A source or type as part of a table name: in lower case, with one ``_`` for each run outside ``A-Za-z0-9_``."""
+    return F.lower(F.regexp_replace(text, r"\W+", "_"))
 
 
 def table_name(source_part: Column, type_part: Column, fallback_table: str = FALLBACK_TABLE) -> Column:

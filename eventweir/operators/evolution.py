@@ -4,11 +4,18 @@ The rule: in ``seq`` order, an event adds the paths that its table lacks, unless
 fit the table as grown so far, in which case it clashes and adds nothing at all.
 
 Columns never change once added, so only the first event of each shape can add any, and a shape that
-clashes once always does. What remains is a contest for the new paths. Each goes to the earliest shape that
-wants it; a shape loses if an earlier one's claim doesn't suit it; a loser's claims pass to the next in
-line. Whether a shape loses depends on earlier shapes only, so repeating this settles, from the earliest
-shape onwards, on the one-by-one result. It takes one pass, plus one per link in the longest chain of losers
-who had claims, and each pass is an aggregate and a join: no table's shapes are gathered in one place.
+clashes once always does. What remains is a contest for the disputed paths: the new ones that shapes want in
+different types, modes or spellings.
+
+1. Each such path is claimed by the earliest shape that wants it and hasn't lost.
+2. A shape loses if an earlier shape's claim doesn't suit it.
+3. If that changes who may claim, the steps are repeated.
+
+Say shape A sends ``x`` as a number, B sends ``x`` and ``y`` as booleans, and C sends ``y`` as a number. The first
+pass has B lose to A, and C to B. In the second, B claims nothing, so C gets ``y``.
+
+Whether a shape loses depends on earlier shapes only, so the passes settle on the one-by-one result. Each is an
+aggregate and a join: no table's shapes are gathered in one place.
 """
 
 from dataclasses import dataclass
@@ -57,16 +64,11 @@ def evolve(events: DataFrame, catalog: DataFrame, scratch: Scratch) -> Growth:
 def evolve_shapes(shapes: DataFrame, catalog: DataFrame, scratch: Scratch, fits: FitRule = value_fits) -> Growth:
     """Grow the catalog from shapes with ``table_name``, a unique ``seq``, ``arrived_at``, ``fields`` and ``flaw``."""
     checked = check_shapes(shapes, catalog, fits).withColumn("loses", F.lit(False))
-    standings, found = scratch.keep_measured(checked, n_open=F.count_if(F.size("new_fields") > 0))
-    has_grown = found["n_open"] > 0
+    standings, found = scratch.keep_measured(checked, n_wanting=F.count_if(F.size("new_fields") > 0))
+    has_grown = found["n_wanting"] > 0
+    if has_grown:
+        standings = _settle(standings, fits, scratch)
     claims = _claims(standings)
-    while found["n_open"]:
-        claims = scratch.keep(claims)
-        contest = _contest(standings, claims, fits)
-        standings, found = scratch.keep_measured(contest, n_open=F.count_if("moves_claims"))
-        standings = standings.drop("moves_claims")
-        if found["n_open"]:
-            claims = _claims(standings)
     return Growth(
         shapes=standings.selectExpr("*", "is_blocked OR loses AS clashes").drop("is_blocked", "loses", "new_fields"),
         additions=claims.selectExpr(
@@ -76,12 +78,26 @@ def evolve_shapes(shapes: DataFrame, catalog: DataFrame, scratch: Scratch, fits:
     )
 
 
+def _settle(standings: DataFrame, fits: FitRule, scratch: Scratch) -> DataFrame:
+    """Repeat the contest until ``loses`` is final for every shape."""
+    while True:
+        disputed, found = scratch.keep_measured(_claims(standings).where("is_disputed"), n_paths=F.count("*"))
+        if not found["n_paths"]:
+            return standings
+        rulings, found = scratch.keep_measured(_contest(standings, disputed, fits), n_moving=F.count_if("moves_claims"))
+        standings = rulings.drop("moves_claims")
+        if not found["n_moving"]:
+            return standings
+
+
 def _claims(standings: DataFrame) -> DataFrame:
-    """For each new path, whatever its case, the field of the earliest shape that hasn't lost."""
-    wanted = standings.where("NOT loses").withColumn("field", F.explode("new_fields"))
-    return wanted.groupBy("table_name", F.lower("field.field_path").alias("path_key")).agg(
-        F.min(F.struct("seq", "arrived_at", "field")).alias("claim")
+    """Per new path, in any case: the ``claim`` of the earliest shape that hasn't lost, and ``is_disputed``."""
+    wanted = standings.withColumn("field", F.explode("new_fields"))
+    paths = wanted.groupBy("table_name", F.lower("field.field_path").alias("path_key")).agg(
+        F.min(F.when(~F.col("loses"), F.struct("seq", "arrived_at", "field"))).alias("claim"),
+        (F.min("field") != F.max("field")).alias("is_disputed"),
     )
+    return paths.where("claim IS NOT NULL")
 
 
 def _contest(standings: DataFrame, claims: DataFrame, fits: FitRule) -> DataFrame:

@@ -24,13 +24,13 @@ def rows_of_message(text: ColumnOrName, list_rows: ListRows, row_schema: str) ->
     result_type = ArrayType(StructType.fromDDL(row_schema))
     arrow_type = to_arrow_type(result_type)
 
-    def parse_json(texts: pa.Array) -> pa.Array:
+    def walk_messages(texts: pa.Array) -> pa.Array:
         distinct = texts.dictionary_encode()
         trees = map(decoder(), distinct.dictionary.to_pylist())
         rows = [None if tree is None else list_rows(tree) for tree in trees]
         return pa.array(rows, arrow_type).take(distinct.indices)
 
-    return F.arrow_udf(parse_json, result_type)(F.make_valid_utf8(text))
+    return F.arrow_udf(walk_messages, result_type)(F.make_valid_utf8(text))
 
 
 def explode_messages(messages: DataFrame, list_rows: ListRows, row_schema: str) -> DataFrame:

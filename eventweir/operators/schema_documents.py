@@ -7,14 +7,12 @@ They are checked, converted to Spark types, and compared with or merged into a c
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventweir.functions.shapes import FIELD, field_of, has_case_twins, parent_path, same_type
 from eventweir.functions.columns import matches, once
+from eventweir.functions.shapes import FIELD, field_of, has_case_twins, parent_path, same_type
 from eventweir.functions.trees import Tree
-from eventweir.operators.evolution import Growth, evolve_shapes
 from eventweir.operators.parsing import rows_of_message
 from eventweir.operators.partitioning import spread
 from eventweir.warehouse.schema import MODES, RECORD, SCALAR_TYPES
-from eventweir.warehouse.scratch import Scratch
 
 _LISTED_FIELD = """
     field_path string, parent string, name string, field_no int, field_type string, field_mode string,
@@ -22,8 +20,8 @@ _LISTED_FIELD = """
 
 
 def is_field_name(name: Column) -> Column:
-    """Whether a declared name is a legal column name."""
-    return matches(name, "[A-Za-z_][A-Za-z0-9_]*")
+    """Whether a declared name is a legal column name: ASCII letters, digits and ``_``, and no digit first."""
+    return matches(name, r"(?!\d)\w+")
 
 
 def scalar_type(field_type: Column) -> Column:
@@ -186,8 +184,3 @@ def distinct_schemas(proposals: DataFrame) -> DataFrame:
         F.min(F.struct("proposed_at", "proposal_id")).alias("seq"), F.count("*").alias("n_proposals")
     )
     return schemas.withColumns({"arrived_at": F.col("seq.proposed_at"), "flaw": F.lit(None).cast("string")})
-
-
-def fold(schemas: DataFrame, catalog: DataFrame, scratch: Scratch) -> Growth:
-    """Apply ``distinct_schemas`` in order, refusing whole any that disagrees with what came before."""
-    return evolve_shapes(schemas, catalog, scratch, fits=same_type)

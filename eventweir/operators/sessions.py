@@ -81,10 +81,13 @@ def mark_copies(rows: DataFrame, gap: timedelta, scratch: Scratch, earlier: Data
 
     first = F.min(F.struct("is_new", "event_time", "seq"))
     contents = slotted.groupBy("digest", *SLOT).agg(first.alias("first"), F.count("*").alias("n_rows"))
+    slots = chain_slots(occupied_slots(slotted, F.count("*").alias("n_in_slot")), gap)
+    # Most sessions are a single row, which has no copies.
+    shared_slots = slots.where((F.col("n_in_slot") > 1) | (F.col("session_end") > F.col("session_start") + gap))
     # This window holds one row per slot, however many copies there are.
     same_set = Window.partitionBy("digest", "session_start")
     repeated = (
-        contents.join(chain_slots(occupied_slots(slotted), gap), SLOT)
+        contents.join(shared_slots, SLOT)
         .withColumns({"kept": F.min("first").over(same_set), "n_copies": F.sum("n_rows").over(same_set)})
         .where("n_copies > 1")
         .selectExpr("digest", "slot", "kept.seq AS kept_id")

@@ -1,6 +1,6 @@
 """Look inside the typed, nested rows of a table of any schema: export them as JSON, or profile their values."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
@@ -102,6 +102,6 @@ def _pruned(value: Column, field: Field) -> Column:
     return _kept_if(F.array_compact(F.transform(value, element)), lambda items: F.size(items) > 0)
 
 
-def _kept_if(value: Column, condition) -> Column:
+def _kept_if(value: Column, condition: Callable[[Column], Column]) -> Column:
     """A value, or null if it fails a condition. Unlike ``when``, this computes the value once."""
     return F.get(F.filter(F.array(value), condition), 0)

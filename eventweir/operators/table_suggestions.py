@@ -1,7 +1,7 @@
 """Guess an event's table from the paths of its fields, by multinomial naive Bayes.
 
 Training and scoring work on distinct sets of paths, not on events. The model is a table that is joined on the
-path, so it needn't fit on the driver, and a set is scored only against the tables seen with one of its paths.
+path, so it needn't fit in memory, and a set is scored only against the tables seen with one of its paths.
 """
 
 from pyspark.sql import Column, DataFrame, Window

@@ -15,7 +15,6 @@ Every message ends with one outcome, recorded in the dataset's ledger:
 """
 
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -25,18 +24,22 @@ from pyspark.sql import functions as F
 from eventweir.functions.shapes import STAMP
 from eventweir.operators.conformance import per_event, with_shape_id
 from eventweir.operators.events import read_events, route, with_identity
-from eventweir.operators.evolution import Growth, evolve
+from eventweir.operators.evolution import Growth, first_shapes
 from eventweir.operators.fallback import fallback_definition
 from eventweir.operators.partitioning import piece_count
 from eventweir.operators.sessions import SESSION_GAP, mark_copies
 from eventweir.plans.delivery import CONTENT, deliver, quarantine, sort_out
+from eventweir.plans.schema_changes import grow_catalog
 from eventweir.warehouse.dataset import Dataset
-from eventweir.warehouse.fanout import Fanout, in_parallel
+from eventweir.warehouse.fanout import in_parallel
+from eventweir.warehouse.folders import AppendLog
 from eventweir.warehouse.retry import DEFAULT_RETRY, RetryPolicy
-from eventweir.warehouse.scratch import Scratch
+from eventweir.warehouse.scratch import Scratch, observe
 
 log = logging.getLogger(__name__)
 
+OUTCOMES = ("rejected", "untyped", "stored", "clash", "duplicate", "reinserted", "diverted")
+
 # Among which events copies are removed, by the outcome that they would otherwise have.
 DEDUP_SCOPES = {"none": (), "refused": ("reinserted",), "all": ("stored", "reinserted")}
 
@@ -97,9 +100,8 @@ def load_events(
 ) -> DataFrame:
     """Ingest parsed and routed events, and return this load's part of the ledger.
 
-    A load that broke off can be run again under the same id, before any other load starts: it decides from
-    the catalog as it first found it, and skips the writes that went through. The ledger is written last and
-    marks the load as done.
+    A load that broke off can be run again under the same id: it decides as it did before, and skips the writes
+    that went through. The ledger is written last and marks the load as done.
 
     ``earlier`` are ledger rows of previous loads whose sessions may still be open. Events whose date-times
     didn't go through normalization are not ``localized``.
@@ -112,28 +114,29 @@ def load_events(
 
     with Scratch(dataset.spark) as scratch:
         keyed = with_shape_id(with_identity(events)).drop("old_stamp")
-        events, found = scratch.keep_measured(keyed, n_messages=F.count("*"), n_events=F.count_if("is_event"))
-        growth = evolve(events.where("NOT is_untyped"), dataset.catalog.fields(without_load=load_id), scratch)
-
-        def decide() -> Fanout:
-            decided = _with_outcomes(events, growth, settings, earlier, scratch)
-            return sort_out(_with_destination(decided, dataset), piece_count(events), scratch)
-
-        jobs: list[Callable[[], object]] = [decide]
-        if growth.has_grown:
-            jobs.append(lambda: dataset.catalog.add(growth.additions, load_id))
-        if n_rejected := found["n_messages"] - found["n_events"]:
-            log.warning("load %s sets aside %d messages that are no JSON objects", load_id, n_rejected)
+        events, found = scratch.keep_measured(keyed, n_rejected=F.count_if(~F.col("is_event")))
+        shapes = first_shapes(events.where("NOT is_untyped"))
+        jobs = [lambda: grow_catalog(dataset.catalog, shapes, load_id, scratch)]
+        if found["n_rejected"]:
             jobs.append(lambda: quarantine(events, dataset, load_id))
-        fanout = in_parallel(dataset.spark, jobs)[0]
+        growth, *_ = in_parallel(dataset.spark, jobs)
 
+        decided = _with_destination(_with_outcomes(events, growth, settings, earlier, scratch), dataset)
+        fanout = sort_out(decided, piece_count(events), scratch)
         delivered = deliver(fanout, dataset, load_id, settings.retry, F.col("outcome") == "clash", localized)
-        entries = delivered.withColumn("outcome", F.expr("if(is_diverted, 'diverted', outcome)"))
-        ledger.append(entries.drop(*CONTENT, "destination", "is_diverted", "is_event", "is_untyped"), load_id)
-    log.info("load %s took %d messages to %d tables", load_id, found["n_messages"], len(fanout.destinations))
+        _record(delivered, ledger, load_id)
     return ledger.read_loads(load_id)
 
 
+def _record(delivered: DataFrame, ledger: AppendLog, load_id: str) -> None:
+    """Write every message's outcome, without its content, and log the totals."""
+    outcomes = delivered.withColumn("outcome", F.expr("if(is_diverted, 'diverted', outcome)"))
+    entries = outcomes.drop(*CONTENT, "destination", "is_diverted", "is_event", "is_untyped")
+    entries, totals = observe(entries, **{outcome: F.count_if(F.col("outcome") == outcome) for outcome in OUTCOMES})
+    if ledger.append(entries, load_id):
+        log.info("load %s is complete: %s", load_id, totals.get)
+
+
 def _with_outcomes(
     events: DataFrame, growth: Growth, settings: LoadSettings, earlier: DataFrame | None, scratch: Scratch
 ) -> DataFrame:

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from eventweir.functions.names import may_route_to
 from eventweir.operators.conformance import per_event, with_shape_id
-from eventweir.operators.evolution import evolve
+from eventweir.operators.evolution import first_shapes
 from eventweir.operators.typed_rows import RowTyper
 from eventweir.plans.ingestion import loadable_events
+from eventweir.plans.schema_changes import grow_catalog
 from eventweir.warehouse.dataset import Dataset
 from eventweir.warehouse.fanout import in_parallel
 from eventweir.warehouse.scratch import Scratch
@@ -38,9 +39,7 @@ def merge_by_id(messages: DataFrame, dataset: Dataset, table_name: str, load_id:
         return merges.read_loads(load_id)
     with Scratch(dataset.spark) as scratch:
         events = scratch.keep(with_shape_id(events_for(messages, dataset, table_name)))
-        growth = evolve(events, dataset.catalog.fields(without_load=load_id), scratch)
-        if growth.has_grown:
-            dataset.catalog.add(growth.additions, load_id)
+        growth = grow_catalog(dataset.catalog, first_shapes(events), load_id, scratch)
         table = dataset.table_or_empty(table_name)
 
         events = per_event(events, growth.shapes, "clashes").withColumn("event_id", F.col("envelope.Id.text"))

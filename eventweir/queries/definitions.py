@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventweir.functions.shapes import same_type
 from eventweir.operators import schema_documents
 from eventweir.plans.migrations import apply_requests, check_requests, existing_definitions, schema_text
+from eventweir.plans.schema_changes import grow_catalog
 from eventweir.queries.event_schemas import COLUMN, grown_catalog, stored_columns
 from eventweir.queries.inputs import declared_dataset, declared_fields, open_dataset
 from eventweir.sources.tables import read_table
@@ -105,10 +107,9 @@ def compare_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fold_schema_proposals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Apply all valid proposals to the catalog in time order, refusing whole any that conflicts with earlier ones."""
-    catalog, scratch, load_id = declared_dataset(spark, data_dir, output).catalog, Scratch(spark), "proposals"
+    catalog, scratch = declared_dataset(spark, data_dir, output).catalog, Scratch(spark)
     schemas = scratch.keep(schema_documents.distinct_schemas(_valid_proposals(spark, data_dir)))
-    growth = schema_documents.fold(schemas, catalog.fields(without_load=load_id), scratch)
-    catalog.add(growth.additions, load_id, label="added_by.proposal_id")
+    growth = grow_catalog(catalog, schemas, "proposals", scratch, fits=same_type, label="added_by.proposal_id")
 
     applied = growth.judge(schemas).where("NOT clashes").withColumn("field_path", F.explode("fields.field_path"))
     support = applied.groupBy(*COLUMN).agg(F.sum("n_proposals").alias("n_proposals"))

@@ -7,8 +7,9 @@ from eventweir.functions import dates
 from eventweir.functions.shapes import STAMP, parent_path
 from eventweir.operators.conformance import distinct_shapes, meet_columns, with_fields, with_shape_id, with_verdicts
 from eventweir.operators.events import ROUTING, read_events, route, typed_events
-from eventweir.operators.evolution import evolve, evolve_shapes, first_shapes
+from eventweir.operators.evolution import evolve_shapes, first_shapes
 from eventweir.operators.running import with_rank
+from eventweir.plans.schema_changes import grow_catalog
 from eventweir.queries.inputs import (
     declared_dataset,
     declared_fields,
@@ -56,12 +57,15 @@ def check_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_verdicts(scratch.keep(with_shape_id(events)), declared_fields(spark, data_dir), scratch)
 
 
+def _logged_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return first_shapes(typed_events(kafka_messages(spark, data_dir), "outline"))
+
+
 def grown_catalog(spark: SparkSession, data_dir: str, output: str | None) -> Catalog:
     """The declared catalog, grown from the Kafka log and written."""
-    catalog, load_id = declared_dataset(spark, data_dir, output).catalog, "log"
-    events = typed_events(kafka_messages(spark, data_dir), "outline")
+    catalog = declared_dataset(spark, data_dir, output).catalog
     with Scratch(spark) as scratch:
-        catalog.add(evolve(events, catalog.fields(without_load=load_id), scratch).additions, load_id)
+        grow_catalog(catalog, _logged_shapes(spark, data_dir), "log", scratch)
     return catalog
 
 
@@ -72,10 +76,9 @@ def evolve_table_schemas(spark: SparkSession, data_dir: str, output: str | None
 
 def infer_table_schemas(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Derive a new dataset's catalog from a subscription's messages alone, with how often each field is filled."""
-    catalog, scratch, load_id = open_dataset(spark, output).catalog, Scratch(spark), "subscription"
+    catalog, scratch = open_dataset(spark, output).catalog, Scratch(spark)
     shapes = scratch.keep(first_shapes(typed_events(pubsub_messages(spark, data_dir), "outline")))
-    growth = evolve_shapes(shapes, catalog.fields(without_load=load_id), scratch)
-    catalog.add(growth.additions, load_id)
+    growth = grow_catalog(catalog, shapes, "subscription", scratch)
 
     accepted = growth.judge(shapes).where("NOT clashes").withColumn("field_path", F.explode("fields.field_path"))
     filled = scratch.keep(accepted.groupBy(*COLUMN).agg(F.sum("n_events").alias("n_events")))
@@ -87,7 +90,7 @@ def infer_table_schemas(spark: SparkSession, data_dir: str, output: str | None =
 def schema_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that send events to the fallback table: the type sent against the table's final column."""
     scratch, declared = Scratch(spark), declared_fields(spark, data_dir)
-    shapes = scratch.keep(first_shapes(typed_events(kafka_messages(spark, data_dir), "outline")))
+    shapes = scratch.keep(_logged_shapes(spark, data_dir))
     growth = evolve_shapes(shapes, declared, scratch)
     variants = (
         growth.judge(shapes)

@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from eventweir.functions import dates
 from eventweir.functions.shapes import STAMP
+from eventweir.operators.partitioning import spread
 from eventweir.operators.stored_rows import leaf_counts, to_json
 from eventweir.plans.ingestion import LoadSettings, load_events, migrate
 from eventweir.plans.merge import events_for, merge_by_id
@@ -151,7 +152,7 @@ def write_clustered_table(spark: SparkSession, data_dir: str, output: str | None
 
 def rows_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The old invoices as JSON messages again, for republishing or export, with the paths that each one fills."""
-    history = _history(spark, data_dir)
+    history = spread(_history(spark, data_dir))
     fields = [field for field in fields_of(history.schema) if field.name != STAMP]
     return history.withColumn("filled", F.map_filter(leaf_counts(fields), lambda _, n: n > 0)).select(
         F.col("Id").alias("event_id"),

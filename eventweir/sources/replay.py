@@ -29,7 +29,7 @@ class Replay:
         cores = self._spark.sparkContext.defaultParallelism
 
         def write(draft: Folder) -> None:
-            n_files = min_batches * math.ceil(max(cores, piece_count(rows)) / min_batches)
+            n_files = min_batches * max(piece_count(rows), math.ceil(cores / min_batches))
             rows.repartitionByRange(n_files, *order).write.parquet(draft.path)
             # The file source goes by modification time; the files' names carry the order of the ranges.
             names = sorted(draft.names("part-"), key=lambda name: int(name.split("-")[1]))

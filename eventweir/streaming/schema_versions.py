@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from eventweir.operators.events import read_events
-from eventweir.operators.evolution import evolve
+from eventweir.operators.evolution import first_shapes
+from eventweir.plans.schema_changes import grow_catalog
 from eventweir.streaming.jobs import Batch, StreamingJob
 from eventweir.warehouse.dataset import Dataset
 from eventweir.warehouse.scratch import Scratch
@@ -25,6 +26,4 @@ class SchemaVersions(StreamingJob):
 
     def process(self, batch: Batch) -> None:
         with Scratch(self.spark) as scratch:
-            growth = evolve(batch.rows, self._catalog.fields(without_load=batch.load_id), scratch)
-            if growth.has_grown:
-                self._catalog.add(growth.additions, batch.load_id)
+            grow_catalog(self._catalog, first_shapes(batch.rows), batch.load_id, scratch)

@@ -2,13 +2,15 @@
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from eventweir.warehouse.folders import LOAD_ID, AppendLog, Folder
+from eventweir.warehouse.folders import LOAD_ID, AppendLog, Folder, load_folder
 
 DECLARED_FIELDS = """
     table_name string, field_path string, field_type string, field_mode string, field_no int, description string"""
 FIELD_PAIRS = "array<struct<field_name: string, field_type: string>>"
 
+_REVISION = "revision="
 _COLUMN = f"{DECLARED_FIELDS}, version_no bigint, added_by string, added_at timestamp_ntz"
 _DEFINITION = f"""
     table_address string, description string, field_pairs {FIELD_PAIRS},
@@ -20,30 +22,51 @@ class Catalog:
 
     Columns are never dropped or retyped, so the catalog is a log of additions. Declared columns have
     version 0; each event that adds columns makes the next version of its table.
+
+    All that one load adds is one numbered revision. A load reads the revisions below a free number and then
+    takes that number, which only one can do. So jobs that share a dataset never give a path two types.
     """
 
     def __init__(self, folder: Folder):
-        self._log = AppendLog(folder, _COLUMN)
+        self._folder = folder
 
-    def fields(self, without_load: str | None = None) -> DataFrame:
-        """All columns, or all but those that one load added: what that load found, also when it is run again."""
-        fields = self._log.read()
-        return fields if without_load is None else fields.where(F.col(LOAD_ID) != without_load)
+    def fields(self, before: int | None = None) -> DataFrame:
+        """All columns with the ``load_id`` that added them, or those that there were before a revision."""
+        fields = AppendLog(self._folder, f"{_COLUMN}, revision int").read()
+        return fields if before is None else fields.where(F.col("revision") < before)
 
-    def declare(self, fields: DataFrame, load_id: str = "declared") -> None:
-        """Take over columns that are given as ``DECLARED_FIELDS`` and not yet in the catalog."""
-        self._log.append(fields.withColumn("version_no", F.lit(0)).to(self._log.schema), load_id)
+    def revision_for(self, load_id: str) -> int:
+        """The revision that an earlier attempt of this load made, or else the next free one."""
+        made = [name for name in self._folder.holders_of(load_folder(load_id)) if name.startswith(_REVISION)]
+        return int(made[0].removeprefix(_REVISION)) if made else len(self._folder.names(_REVISION))
 
-    def add(self, additions: DataFrame, load_id: str, label: str = "added_by") -> None:
-        """Record the columns that a load added. Versions follow ``added_by``, of which ``label`` is stored."""
-        latest = self.fields(load_id).groupBy("table_name").agg(F.max("version_no").alias("latest"))
+    def declare(self, fields: DataFrame, load_id: str = "declared") -> None:
+        """Take over columns that are given as ``DECLARED_FIELDS``. Those that the catalog has stay as they are."""
+        while True:
+            revision = self.revision_for(load_id)
+            missing = fields.join(self.fields(revision), ["table_name", "field_path"], "left_anti")
+            if self._append(missing.withColumn("version_no", F.lit(0)), load_id, revision):
+                return
+
+    def add(self, additions: DataFrame, load_id: str, revision: int, label: str = "added_by") -> bool:
+        """Record the columns that a load adds, or return False if another load has taken the revision.
+
+        Versions follow ``added_by``, of which ``label`` is stored.
+        """
+        latest = self.fields(revision).groupBy("table_name").agg(F.max("version_no").alias("latest"))
         place = F.dense_rank().over(Window.partitionBy("table_name").orderBy("added_by"))
         versions = (
             additions.join(latest, "table_name", "left")
             .withColumn("version_no", F.zeroifnull("latest") + place)
             .withColumn("added_by", F.col(label).cast("string"))
         )
-        self._log.append(versions.to(self._log.schema), load_id)
+        return self._append(versions, load_id, revision)
+
+    def _append(self, columns: DataFrame, load_id: str, revision: int) -> bool:
+        name, load = f"{_REVISION}{revision}", load_folder(load_id)
+        writer = columns.to(StructType.fromDDL(_COLUMN)).write
+        self._folder.publish(name, lambda draft: writer.parquet((draft / load).path))
+        return (self._folder / name / load).exists()
 
     def history(self) -> DataFrame:
         """One row per schema change: the paths that it added and the table's size afterwards."""

@@ -3,11 +3,11 @@
 ::
 
     <root>/definitions/                                   descriptions and layouts
-    <root>/<dataset>/catalog/                             columns
+    <root>/<dataset>/catalog/revision=<n>/                columns
     <root>/<dataset>/tables/table=<name>/load_id=<load>/ingest_day=<day>/
     <root>/<dataset>/<side output>/load_id=<load>/        ledger, quarantine, retry and others
 
-One job at a time may change a dataset's schemas. Any number may read.
+Several jobs may load into one dataset at the same time.
 """
 
 import re
@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eventweir.functions.names import FALLBACK_TABLE
 from eventweir.functions.columns import quoted
+from eventweir.functions.names import FALLBACK_TABLE
 from eventweir.warehouse.catalog import DECLARED_FIELDS, FIELD_PAIRS, Catalog, Definitions, resolve_layout
 from eventweir.warehouse.fanout import key_of
 from eventweir.warehouse.folders import LOAD_ID, AppendLog, Folder, local_frame

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.warehouse.retry import Attempts, RetryPolicy
-from eventweir.warehouse.scratch import Scratch, observe
+from eventweir.warehouse.scratch import Scratch, observe, splittable_writer
 
 Result = TypeVar("Result")
 Write = Callable[[str, DataFrame], object]
@@ -47,7 +47,7 @@ class Fanout:
         pieces = rows.repartitionByRange(n_pieces, "destination", *order)
         pieces, seen = observe(pieces, destinations=F.collect_set("destination"))
         keyed = pieces.withColumn("fanout_key", F.sha2("destination", 224))
-        keyed.write.partitionBy("fanout_key").parquet(self._folder.path)
+        splittable_writer(keyed).partitionBy("fanout_key").parquet(self._folder.path)
         self.destinations: list[str] = sorted(seen.get["destinations"])
 
     def rows(self, destination: str | None = None) -> DataFrame:

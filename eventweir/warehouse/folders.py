@@ -26,6 +26,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     @cached_property
     def _hadoop_path(self) -> Any:
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
@@ -39,8 +43,14 @@ class Folder:
 
     def names(self, prefix: str = "") -> list[str]:
         """The sorted names of the entries that start with ``prefix``; none if the folder is absent."""
-        entries = self._file_system.globStatus((self / f"{prefix}*")._hadoop_path)
-        return sorted(entry.getPath().getName() for entry in entries or ())
+        return sorted(path.getName() for path in self._glob(f"{prefix}*"))
+
+    def holders_of(self, name: str) -> list[str]:
+        """The sorted names of the subfolders that have an entry of this name."""
+        return sorted(path.getParent().getName() for path in self._glob(f"*/{name}"))
+
+    def _glob(self, pattern: str) -> list[Any]:
+        return [entry.getPath() for entry in self._file_system.globStatus((self / pattern)._hadoop_path) or ()]
 
     def set_modified(self, epoch_seconds: int) -> None:
         """Set a file's modification time. Fails on file systems that ignore this, as some object stores do."""
@@ -68,7 +78,7 @@ class Folder:
         return OwnFolder(self.spark, f"{self.path}/{label}-{uuid4().hex}")
 
     def publish(self, name: str, write: Callable[[Folder], None]) -> OwnFolder | None:
-        """Make the subfolder ``name`` appear whole and return it, or return None if it is there already.
+        """Make the subfolder ``name`` appear whole and return it, or return None if someone else did first.
 
         ``write`` fills a hidden draft, which is then renamed, so a failed attempt leaves nothing to read.
         """
@@ -78,17 +88,27 @@ class Folder:
         draft = self.new("_draft")
         try:
             write(draft)
-            if target.exists() or not target._file_system.rename(draft._hadoop_path, target._hadoop_path):
-                raise OSError(f"could not publish {target.path}")
-        except BaseException:
+            return draft.rename(target)
+        finally:
             draft.remove()
-            raise
-        return OwnFolder(self.spark, target.path)
 
 
 class OwnFolder(Folder):
     """A folder that this run made. No other folder is ever removed."""
 
+    def rename(self, target: Folder) -> OwnFolder | None:
+        """This folder under a new path, or None if that path is taken."""
+        if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            if target.exists():
+                return None
+            raise OSError(f"could not rename {self.path} to {target.path}")
+        # Where the path is taken by a folder, Hadoop reports success and puts this one inside it.
+        misplaced = OwnFolder(self.spark, (target / self.name).path)
+        if misplaced.exists():
+            misplaced.remove()
+            return None
+        return OwnFolder(self.spark, target.path)
+
     def remove(self) -> None:
         self._file_system.delete(self._hadoop_path, True)
 
@@ -107,10 +127,10 @@ class AppendLog:
         """Write a load and return its folder, or return None if it was written before."""
         self.schema = self.schema or rows.schema
         writer = rows.write.partitionBy(*partition_by) if partition_by else rows.write
-        return self.folder.publish(_load_folder(load_id), lambda draft: writer.parquet(draft.path))
+        return self.folder.publish(load_folder(load_id), lambda draft: writer.parquet(draft.path))
 
     def has(self, load_id: str) -> bool:
-        return (self.folder / _load_folder(load_id)).exists()
+        return (self.folder / load_folder(load_id)).exists()
 
     def load_ids(self, prefix: str = "") -> list[str]:
         return [name.removeprefix(f"{LOAD_ID}=") for name in self.folder.names(f"{LOAD_ID}={prefix}")]
@@ -130,10 +150,11 @@ class AppendLog:
         reader = self.folder.spark.read
         if self.schema:
             reader = reader.schema(self.schema)
-        return reader.parquet(*((self.folder / _load_folder(load_id)).path for load_id in load_ids))
+        return reader.parquet(*((self.folder / load_folder(load_id)).path for load_id in load_ids))
 
 
-def _load_folder(load_id: str) -> str:
+def load_folder(load_id: str) -> str:
+    """The name of the partition that holds a load."""
     if not re.fullmatch(r"[A-Za-z0-9_.-]+", load_id):
         raise ValueError(f"a load id may hold only letters, digits, '_', '.' and '-': {load_id!r}")
     return f"{LOAD_ID}={load_id}"

@@ -6,10 +6,13 @@ import re
 import tempfile
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 
 from eventweir.warehouse.folders import Folder
 
+# A file can be shared among tasks only at row groups, so they are as small as the splits of a scan get.
+ROW_GROUP_BYTES = 4 << 20
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may go without one."""
@@ -44,7 +47,7 @@ class Scratch:
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and return a frame that reads the result."""
         path = self.folder.new("step").path
-        rows.write.parquet(path)
+        splittable_writer(rows).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def keep_measured(self, rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -53,6 +56,11 @@ class Scratch:
         return self.keep(observed), observation.get
 
 
+def splittable_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer of Parquet files that many tasks can read, however few wrote them."""
+    return rows.write.option("parquet.block.size", ROW_GROUP_BYTES)
+
+
 def observe(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation]:
     """Rows whose next action also computes the named aggregates, which spares a second pass."""
     observation = Observation()

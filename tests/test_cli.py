@@ -1,13 +1,16 @@
 """The command line, run inside the tests' session. The messages are made up."""
 
 import json
+import shutil
 
 import pytest
+from pyspark.sql.streaming import DataStreamReader
 
 from eventweir.cli import main
 from eventweir.warehouse.dataset import Dataset
 from tests.awkward import START, write_table
 from tests.contents import row_counts
+from tests.rows import assert_rows
 
 PLAIN = json.dumps({"id": "1", "source": "s", "type": "t"})
 WIDER = json.dumps({"id": "2", "source": "s", "type": "t", "extra": 1})
@@ -47,6 +50,30 @@ def test_run_on_one_topic_of_a_stored_log(target, shop, log):
     assert row_counts(shop) == {"s_t": 2, "lost": 1}
 
 
+def test_run_follows_a_growing_log(target, shop, log, tmp_path):
+    growing = tmp_path / "growing"
+    growing.mkdir()
+    for n_files in (1, 2):
+        shutil.copy(log, growing / f"{n_files}.parquet")
+        main(["run", target, "--follow", str(growing), "--topic", "a"])
+        assert row_counts(shop) == {"s_t": 2 * n_files, "lost": n_files}
+
+
+def test_run_on_the_brokers(spark, target, shop, tmp_path, monkeypatch):
+    """Files with the columns of Spark's Kafka source stand in for the brokers."""
+    sent = [PLAIN, WIDER, WIDER, None]
+    records = [(b"key", text and text.encode(), "a", 0, offset, START) for offset, text in enumerate(sent)]
+    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+    spark.createDataFrame(records, schema).write.parquet(str(tmp_path / "brokers"))
+    brokers = spark.readStream.schema(schema).parquet(str(tmp_path / "brokers"))
+    monkeypatch.setattr(DataStreamReader, "load", lambda reader: brokers)
+
+    main(["run", target, "--topic", "a", "--kafka", "bootstrap.servers=broker:9092"])
+    outcomes = [(0, "stored", None), (1, "reinserted", None), (2, "duplicate", 1), (3, "rejected", None)]
+    assert_rows(shop.ledger.read().selectExpr("seq.offset", "outcome", "kept_id.offset AS kept"), outcomes)
+    assert row_counts(shop) == {"s_t": 2}
+
+
 def test_run_on_a_subscription(target, shop, tmp_path):
     subscription = tmp_path / "subscription"
     subscription.mkdir()

@@ -110,11 +110,8 @@ def test_panes_do_not_depend_on_batches(folder, inbox):
     for events in random_batches(3, 4):
         job = catch_up(EarlyPanes(folder, PaneSettings(disorder=timedelta(0))), inbox.send_events(*events))
     job.finish()
-    expected = [
-        (
-            *pane.name, equal[0].seq, len(equal)
-        ) for pane in model.panes(inbox.sent) for equal in loads.copy_sets(pane.rows)
-    ]
+    panes = model.panes(inbox.sent)
+    expected = [(*pane.name, equal[0].seq, len(equal)) for pane in panes for equal in loads.copy_sets(pane.rows)]
     columns = "dedup_key", "session_start", "pane_no", "opened_at", "seq", "n_copies"
     assert_rows(job.emitted.read().select(*columns), expected)
 

@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from eventweir.plans.ingestion import migrate
 from eventweir.warehouse import retry
+from eventweir.warehouse.catalog import DECLARED_FIELDS
 from eventweir.warehouse.dataset import Dataset, UnknownTable
 from eventweir.warehouse.folders import AppendLog, local_frame
 from eventweir.warehouse.retry import RetryPolicy
@@ -29,6 +30,23 @@ def test_a_failed_write_leaves_nothing_behind(spark, folder):
     assert not log.has("first") and log.folder.names() == []
 
 
+def test_of_two_writers_only_the_first_publishes(folder):
+    def write_slowly(draft):
+        (draft / "author").write_text("slow")
+        assert folder.publish("result", lambda other: (other / "author").write_text("fast"))
+
+    assert folder.publish("result", write_slowly) is None
+    assert (folder.names(), (folder / "result").names()) == (["result"], ["author"])
+    assert (folder / "result" / "author").read_text() == "fast"
+
+
+def test_declaring_a_column_again_does_not_change_it(spark, dataset):
+    for load_id, columns in (("first", {"A": "DATE"}), ("second", {"A": "STRING", "B": "STRING"})):
+        rows = [("t", path, field_type, "NULLABLE", 1, None) for path, field_type in columns.items()]
+        dataset.catalog.declare(local_frame(spark, rows, DECLARED_FIELDS), load_id)
+    assert dataset.table("t").fields == [Field("A", "DATE"), Field("B", "STRING")]
+
+
 def test_a_load_id_cannot_leave_its_folder(spark, folder):
     with pytest.raises(ValueError, match="load id"):
         AppendLog(folder).append(spark.range(1), "../elsewhere")
