@@ -15,6 +15,8 @@ from eventweir.functions.trees import ENTRY_BREAK, IN_ARRAY, PART_BREAK
 # The top-level column in which the job records when it handled a row.
 STAMP = "ProcessingTime"
 FIELD = ("field_path", "field_type", "field_mode")
+# The key of a catalog row.
+COLUMN = ["table_name", "field_path"]
 
 FitRule = Callable[[Column, Column], Column]
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventweir.functions.columns import matches, once
-from eventweir.functions.shapes import FIELD, field_of, has_case_twins, parent_path, same_type
+from eventweir.functions.shapes import COLUMN, FIELD, field_of, has_case_twins, parent_path, same_type
 from eventweir.functions.trees import Tree
 from eventweir.operators.parsing import rows_of_message
 from eventweir.operators.partitioning import spread
@@ -122,7 +122,7 @@ def compare(proposals: DataFrame, catalog: DataFrame) -> DataFrame:
     """How each proposal differs from its table: the numbers of paths missing, extra, retyped and redescribed."""
     field, column = F.col("field"), F.col("column")
     is_redescribed = F.isnotnull(column) & ~field["description"].eqNullSafe(column["description"])
-    met = _proposed_fields(proposals).join(_catalog_columns(catalog), ["table_name", "field_path"], "left")
+    met = _proposed_fields(proposals).join(_catalog_columns(catalog), COLUMN, "left")
     counts = met.groupBy("proposal_id", "table_name").agg(
         F.count(column).alias("n_shared"),
         F.count_if(F.isnull(column)).alias("n_extra"),

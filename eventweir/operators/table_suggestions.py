@@ -1,19 +1,35 @@
 """Guess an event's table from the paths of its fields, by multinomial naive Bayes.
 
-Training and scoring work on distinct sets of paths, not on events. The model is a table that is joined on the
+Training and scoring work on distinct outlines, not on events. The model is a table that is joined on the
 path, so it needn't fit in memory, and a set is scored only against the tables seen with one of its paths.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventweir.functions.columns import ColumnOrName
+from eventweir.functions.columns import ColumnOrName, digest
 from eventweir.functions.trees import ENTRY_BREAK, PART_BREAK
+from eventweir.warehouse.scratch import Scratch
 
 SMOOTHING = 0.01
 ANY_PATH = "*"
 
 
+def suggest_tables(events: DataFrame, scratch: Scratch) -> DataFrame:
+    """Learn the ``label`` of events from their ``outline``, on those for which ``trains`` holds.
+
+    Returns the other events, with a ``suggested_table`` and its ``confidence``.
+    """
+    events = scratch.keep(events.withColumn("set_id", digest("outline")))
+    examples = events.where("trains").groupBy("outline", "label").agg(F.count("*").alias("n_events"))
+    model = scratch.keep(train(examples.withColumn("paths", data_paths("outline"))))
+
+    asked = events.where("NOT trains")
+    path_sets = asked.select("set_id", "outline").distinct().select("set_id", data_paths("outline").alias("paths"))
+    suggestions = scratch.keep(suggest(scratch.keep(path_sets), model))
+    return asked.join(suggestions, "set_id", "left").drop("set_id", "outline", "trains")
+
+
 def data_paths(outline: ColumnOrName) -> Column:
     """The distinct paths under Data in an event's outline, sorted."""
     return F.array_distinct(F.regexp_extract_all(outline, F.lit(rf"(?:\A|{ENTRY_BREAK})(Data\.[^{PART_BREAK}]*)")))

@@ -1,17 +1,20 @@
 """Read a whole dataset back, to see what loads have really written."""
 
-from functools import partial
+from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventweir.functions.shapes import COLUMN
 from eventweir.operators.stored_rows import PROFILE, profile_values
+from eventweir.plans.ingestion import IN_FALLBACK
 from eventweir.warehouse.dataset import Dataset
 from eventweir.warehouse.fanout import in_parallel, key_of
 from eventweir.warehouse.folders import LOAD_ID, AppendLog
-from eventweir.warehouse.schema import RECORD
+from eventweir.warehouse.schema import RECORD, Field
 from eventweir.warehouse.scratch import Scratch
-from eventweir.warehouse.tables import Table
+from eventweir.warehouse.tables import Table, column_or_null
 
 
 def table_contents(dataset: Dataset) -> DataFrame:
@@ -24,6 +27,30 @@ def table_contents(dataset: Dataset) -> DataFrame:
     return fields.join(rows, "table_name", "left").fillna(0)
 
 
+def destinations(dataset: Dataset) -> DataFrame:
+    """The ``table_contents`` of the fallback table and of every table that events were routed to, created or not.
+
+    ``n_routed`` counts those events, and ``n_fallback`` the ones among them that went to the fallback table.
+    """
+    events = dataset.outcomes().where("table_name IS NOT NULL")
+    routed = events.groupBy("table_name").agg(
+        F.count("*").alias("n_routed"), F.count_if(F.expr(IN_FALLBACK)).alias("n_fallback")
+    )
+    tables = routed.join(table_contents(dataset), "table_name", "full").fillna(0)
+    return tables.where((F.col("n_routed") > 0) | (F.col("table_name") == dataset.fallback_table))
+
+
+def read_across(dataset: Dataset, **wanted: tuple[str, str]) -> DataFrame:
+    """The rows of all event tables, with ``table_name`` and the named fields, each given as its path and type."""
+
+    def select(rows: DataFrame, name: str, fields: Sequence[Field]) -> DataFrame:
+        columns = [column_or_null(fields, *field).alias(alias) for alias, field in wanted.items()]
+        return rows.select(F.lit(name).alias("table_name"), *columns)
+
+    tables = [select(table.read(), table.name, table.fields) for table in dataset.event_tables()]
+    return reduce(DataFrame.union, tables, select(dataset.spark.range(0), "", []))
+
+
 def column_profiles(dataset: Dataset) -> DataFrame:
     """Per event table and column that is no record: its type, ``n_values``, and their sum or their bounds.
 
@@ -40,7 +67,7 @@ def column_profiles(dataset: Dataset) -> DataFrame:
     return (
         dataset.catalog.fields()
         .where((F.col("field_type") != RECORD) & (F.col("table_name") != dataset.fallback_table))
-        .select("table_name", "field_path", "field_type")
-        .join(profiles.read().drop(LOAD_ID), ["table_name", "field_path"], "left")
+        .select(*COLUMN, "field_type")
+        .join(profiles.read().drop(LOAD_ID), COLUMN, "left")
         .fillna({"n_values": 0})
     )

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventweir.functions.shapes import same_type
+from eventweir.functions.shapes import COLUMN, same_type
 from eventweir.operators import schema_documents
 from eventweir.plans.migrations import apply_requests, check_requests, existing_definitions, schema_text
 from eventweir.plans.schema_changes import grow_catalog
-from eventweir.queries.event_schemas import COLUMN, grown_catalog, stored_columns
+from eventweir.queries.event_schemas import grown_catalog, stored_columns
 from eventweir.queries.inputs import declared_dataset, declared_fields, open_dataset
 from eventweir.sources.tables import read_table
 from eventweir.warehouse.scratch import Scratch

@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventweir.functions import dates
-from eventweir.functions.shapes import STAMP, parent_path
-from eventweir.operators.conformance import distinct_shapes, meet_columns, with_fields, with_shape_id, with_verdicts
+from eventweir.functions.shapes import COLUMN, STAMP
+from eventweir.operators.conformance import distinct_shapes, with_shape_id, with_verdicts
 from eventweir.operators.events import ROUTING, read_events, route, typed_events
-from eventweir.operators.evolution import evolve_shapes, first_shapes
-from eventweir.operators.running import with_rank
+from eventweir.operators.evolution import first_shapes
 from eventweir.plans.schema_changes import grow_catalog
 from eventweir.queries.inputs import (
     declared_dataset,
@@ -18,13 +16,18 @@ from eventweir.queries.inputs import (
     open_dataset,
     pubsub_messages,
 )
+from eventweir.reports import schemas, values
 from eventweir.warehouse.catalog import Catalog
 from eventweir.warehouse.scratch import Scratch
 
-COLUMN = ["table_name", "field_path"]
-
-# Sketches of 2^12 registers have a standard error below 2%.
-_SKETCH_BITS = 12
+_FIELD_AND_COLUMN = (
+    "field.field_path",
+    "field.field_type AS sent_type",
+    "field.field_mode AS sent_mode",
+    "column.field_path AS column_path",
+    "column.field_type AS column_type",
+    "column.field_mode AS column_mode",
+)
 
 
 def stored_columns(catalog: Catalog) -> DataFrame:
@@ -57,15 +60,11 @@ def check_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_verdicts(scratch.keep(with_shape_id(events)), declared_fields(spark, data_dir), scratch)
 
 
-def _logged_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return first_shapes(typed_events(kafka_messages(spark, data_dir), "outline"))
-
-
 def grown_catalog(spark: SparkSession, data_dir: str, output: str | None) -> Catalog:
     """The declared catalog, grown from the Kafka log and written."""
     catalog = declared_dataset(spark, data_dir, output).catalog
     with Scratch(spark) as scratch:
-        grow_catalog(catalog, _logged_shapes(spark, data_dir), "log", scratch)
+        grow_catalog(catalog, first_shapes(typed_events(kafka_messages(spark, data_dir), "outline")), "log", scratch)
     return catalog
 
 
@@ -89,133 +88,51 @@ def infer_table_schemas(spark: SparkSession, data_dir: str, output: str | None =
 
 def schema_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that send events to the fallback table: the type sent against the table's final column."""
-    scratch, declared = Scratch(spark), declared_fields(spark, data_dir)
-    shapes = scratch.keep(_logged_shapes(spark, data_dir))
-    growth = evolve_shapes(shapes, declared, scratch)
-    variants = (
-        growth.judge(shapes)
-        .where("clashes")
-        .withColumn("field", F.explode("fields"))
-        .where(F.col("field.field_path") != STAMP)
-        .groupBy("table_name", "field")
-        .agg(F.sum("n_events").alias("n_events"), F.min("seq").alias("first_record_id"))
-    )
-    conflicts = meet_columns(variants, growth.catalog_from(declared)).where("status IN ('misfit', 'twin')")
-    return conflicts.selectExpr(
-        "table_name",
-        "field.field_path",
-        "field.field_type AS sent_type",
-        "field.field_mode AS sent_mode",
-        "column.field_path AS column_path",
-        "column.field_type AS column_type",
-        "column.field_mode AS column_mode",
-        "n_events",
-        "first_record_id",
-    )
+    found = schemas.conflicts(kafka_messages(spark, data_dir), declared_fields(spark, data_dir), Scratch(spark))
+    return found.selectExpr("table_name", *_FIELD_AND_COLUMN, "n_events", "first_seq AS first_record_id")
+
+
+def outvoted_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns that refuse most of what is sent for them, as when an odd first event fixed their type.
+
+    Declaring such a column with the type sent, before the load, keeps those events out of the fallback table.
+    """
+    found = schemas.outvoted_columns(kafka_messages(spark, data_dir), declared_fields(spark, data_dir), Scratch(spark))
+    return found.selectExpr("table_name", *_FIELD_AND_COLUMN, "n_sent", "n_fitting")
+
+
+def map_like_records(spark: SparkSession, data_dir: str, sparseness: float = 10) -> DataFrame:
+    """How many keys each record has had against how many one event fills, to find producers that send data as keys.
+
+    Every key becomes a column, so a record that ``is_map_like``, with ``sparseness`` times as many keys as an
+    event fills, widens its table without end.
+    """
+    records = schemas.record_widths(kafka_messages(spark, data_dir), Scratch(spark))
+    return records.withColumn("is_map_like", F.col("n_keys") >= sparseness * F.col("keys_per_event"))
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run before a load: which fields are new to the catalog, unused, misfitting or as expected."""
-    declared = declared_fields(spark, data_dir).where(F.col("field_path") != STAMP)
-    events = typed_events(kafka_records(spark, data_dir), "outline")
-    shapes = distinct_shapes(events, F.min("create_time").alias("first_seen"), F.max("create_time").alias("last_seen"))
-    sent = meet_columns(shapes.withColumn("field", F.explode("fields")), declared)
-    traffic = sent.groupBy("table_name", "field.field_path").agg(
-        F.sum("n_events").alias("n_events"),
-        F.sum(F.when(F.col("status") == "misfit", F.col("n_events"))).alias("n_misfit"),
-        F.sort_array(F.collect_set("field.field_type")).alias("sent_types"),
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-    )
-    status = (
-        F.when(F.isnull("is_declared"), "new")
-        .when(F.col("n_events") == 0, "unused")
-        .when(F.col("n_misfit") > 0, "misfit")
-        .otherwise("known")
-    )
-    return (
-        traffic.join(declared.selectExpr(*COLUMN, "true AS is_declared"), COLUMN, "full")
-        .fillna(0, ["n_events", "n_misfit"])
-        .withColumns({"status": status, "sent_types": F.coalesce("sent_types", F.array())})
-        .select(*COLUMN, "status", "n_events", "n_misfit", "sent_types", "first_seen", "last_seen")
-    )
-
-
-def _values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every string, number and boolean of the typed events, with its ``field_path``, ``kind`` and ``text``."""
-    return typed_events(kafka_records(spark, data_dir), "values").select("record_id", "table_name", F.inline("values"))
+    return schemas.drift(kafka_messages(spark, data_dir), declared_fields(spark, data_dir))
 
 
 def altered_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run for the changes that a load makes silently: values that a declared column wouldn't keep as they are.
-
-    The ``change`` is ``rounded`` to nine decimals, ``day_clamped`` to the month's end, or ``stored_as_text``.
-    """
-    text, is_string = F.col("text"), F.col("kind") == "string"
-    traits = {
-        "is_long_fraction": (F.col("kind") == "number") & (F.length(F.substring_index(text, ".", -1)) > 9),
-        "is_no_real_day": is_string & (F.length(text) == 10) & dates.is_date(text) & F.isnull(text.try_cast("date")),
-        "is_string": is_string,
-    }
-    groups = _values(spark, data_dir).withColumns(traits).groupBy(*COLUMN, *traits)
-    sent = groups.agg(F.count("*").alias("n_values"), F.min("record_id").alias("first_record_id"))
-    change = """
-        CASE WHEN field_type = 'NUMERIC' AND is_long_fraction THEN 'rounded'
-             WHEN field_type = 'DATE' AND is_no_real_day THEN 'day_clamped'
-             WHEN field_type = 'STRING' AND NOT is_string THEN 'stored_as_text' END"""
-    return (
-        sent.join(declared_fields(spark, data_dir), COLUMN)
-        .withColumn("change", F.expr(change))
-        .where("change IS NOT NULL")
-        .groupBy(*COLUMN, "change")
-        .agg(F.sum("n_values").alias("n_values"), F.min("first_record_id").alias("first_record_id"))
-    )
+    """A dry run for the changes that a load makes silently: values that a declared column wouldn't keep as they are."""
+    found = values.alterations(kafka_messages(spark, data_dir), declared_fields(spark, data_dir))
+    return found.withColumnRenamed("first_seq", "first_record_id")
 
 
 def distinct_event_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The different schemas that each table's storable events have, ranked by how many events have them."""
-    events = typed_events(kafka_records(spark, data_dir), "outline")
-    outlines = distinct_shapes(events, F.min("record_id").alias("first_record_id")).where("flaw IS NULL")
-    shapes = outlines.groupBy("table_name", "fields").agg(
-        F.min("first_record_id").alias("first_record_id"), F.sum("n_events").alias("n_events")
-    )
-    sizes = shapes.selectExpr("*", "bigint(size(fields)) AS n_fields", "-n_events AS rarity").drop("fields")
-    # Where keys are data, a table has nearly as many shapes as events, too many to rank in one task.
-    ranked = with_rank(Scratch(spark).keep(sizes), "shape_rank", ["table_name"], ["rarity"], "first_record_id")
-    return ranked.select("first_record_id", "table_name", "n_events", "n_fields", "shape_rank")
+    shapes = schemas.ranked_shapes(kafka_messages(spark, data_dir), Scratch(spark))
+    return shapes.selectExpr("first_seq AS first_record_id", "table_name", "n_events", "n_fields", "shape_rank")
 
 
 def profile_array_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated fields of each table: element type, lengths, and the merged members of arrays of objects."""
-    with_arrays = kafka_records(spark, data_dir).where(F.col("payload").contains("["))
-    arrays = typed_events(with_arrays, "outline", "arrays").select("table_name", "outline", F.inline("arrays"))
-    by_shape = arrays.groupBy(*COLUMN, "outline").agg(
-        F.count("*").alias("n_events"),
-        F.sum(F.size("lengths")).alias("n_arrays"),
-        F.sum(F.aggregate("lengths", F.lit(0), lambda total, length: total + length)).alias("n_elements"),
-        F.max(F.array_max("lengths")).cast("bigint").alias("max_length"),
-    )
-    path = F.col("field_path")
-    own_field = F.get(F.filter("fields", lambda field: field["field_path"] == path), 0)
-    children = F.filter("fields.field_path", lambda other: parent_path(other) == path)
-    variants = (
-        with_fields(by_shape)
-        .where("flaw IS NULL")
-        .withColumn("field_type", own_field["field_type"])
-        .select("*", F.posexplode_outer(children).alias("place", "child"))
-    )
-    is_first = F.zeroifnull("place") == 0
-    return variants.groupBy(*COLUMN, "field_type").agg(
-        *(F.sum(F.when(is_first, F.col(name))).alias(name) for name in ("n_events", "n_arrays", "n_elements")),
-        F.max("max_length").alias("max_length"),
-        F.sort_array(F.collect_set(F.substring_index("child", ".", -1))).alias("child_names"),
-    )
+    return schemas.array_profiles(kafka_messages(spark, data_dir))
 
 
 def approx_field_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different values each field of each table has, to choose clustering fields."""
-    is_number = F.col("kind").isin("integer", "number")
-    value = F.when(is_number, F.xxhash64(F.col("text").cast("double"))).otherwise(F.xxhash64("kind", "text"))
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(value, _SKETCH_BITS))
-    fields = _values(spark, data_dir).groupBy(*COLUMN)
-    return fields.agg(F.count("*").alias("n_values"), F.least(estimate, F.count("*")).alias("approx_distinct"))
+    return values.cardinalities(kafka_messages(spark, data_dir))

@@ -5,12 +5,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventweir.functions.dates import millis_between
 from eventweir.functions.json_text import is_event, rejection_reason, top_level_keys
 from eventweir.operators.partitioning import spread
 from eventweir.operators.raw_messages import top_level_members
 from eventweir.plans.resume import resume
-from eventweir.queries.inputs import kafka_records, output_folder
+from eventweir.queries.inputs import kafka_messages, kafka_records, output_folder
+from eventweir.reports import traffic
 from eventweir.sources.kafka import PARTITION, PLACE, KafkaConnection
 from eventweir.sources.tables import read_table
 from eventweir.warehouse.folders import AppendLog
@@ -18,10 +18,6 @@ from eventweir.warehouse.folders import AppendLog
 SUBSCRIBED_TOPICS = ("billing.events", "document.events")
 CONSUMER_GROUP = "event-loader"
 
-# The quantiles reported, and an accuracy that keeps their ranks within 0.05%.
-_QUANTILES = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
-_ACCURACY = 2000
-
 PARTITION_CONTENTS_SQL = """
 SELECT topic, partition_no, count(*) AS n_records, count(*) - count(payload) AS n_null,
        coalesce(sum(strlen(payload)), 0)::BIGINT AS n_bytes,
@@ -83,15 +79,7 @@ def top_level_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late records land, per topic, to choose the allowed disorder and the session gap."""
-    delay = millis_between(F.col("create_time"), F.col("landed_at"))
-    delays = kafka_records(spark, data_dir).withColumn("delay", delay)
-    quantiles = F.approx_percentile("delay", list(_QUANTILES.values()), _ACCURACY)
-    return delays.groupBy("topic").agg(
-        F.count("*").alias("n_records"),
-        F.max("delay").alias("max_ms"),
-        F.count_if(F.col("delay") > 60_000).alias("n_over_minute"),
-        *(quantiles[place].alias(name) for place, name in enumerate(_QUANTILES)),
-    )
+    return traffic.delays(kafka_messages(spark, data_dir), "topic")
 
 
 def resume_from_committed_offsets(

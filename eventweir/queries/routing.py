@@ -1,13 +1,13 @@
 """Which table each event goes to."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventweir.functions.columns import digest
 from eventweir.functions.names import table_address
-from eventweir.operators import table_suggestions
-from eventweir.operators.events import ROUTING, read_events, route, typed_events
-from eventweir.queries.inputs import DATASET_ID, PROJECT_ID, kafka_records, output_folder
+from eventweir.operators.events import ROUTING, read_events, route
+from eventweir.operators.table_suggestions import suggest_tables
+from eventweir.queries.inputs import DATASET_ID, PROJECT_ID, kafka_messages, kafka_records, output_folder
+from eventweir.reports import traffic
 from eventweir.warehouse.folders import AppendLog
 from eventweir.warehouse.scratch import Scratch
 
@@ -26,19 +26,8 @@ def route_events(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def table_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tables that are fed by several spellings of source and type, with each spelling and the main one marked."""
-    spellings = Scratch(spark).keep(
-        typed_events(kafka_records(spark, data_dir))
-        .withColumns({"source_text": F.col("envelope.Source.text"), "type_text": F.col("envelope.Type.text")})
-        .groupBy("table_name", "source_text", "type_text")
-        .agg(F.count("*").alias("n_events"), F.min("record_id").alias("first_record_id"))
-    )
-    main = F.min_by("first_record_id", F.struct(-F.col("n_events"), "first_record_id"))
-    tables = spellings.groupBy("table_name").agg(F.count("*").alias("n_spellings"), main.alias("main"))
-    return (
-        spellings.join(tables.where("n_spellings > 1"), "table_name")
-        .withColumn("is_main", F.col("first_record_id") == F.col("main"))
-        .select("first_record_id", "table_name", "source_text", "type_text", "n_events", "n_spellings", "is_main")
-    )
+    spellings = traffic.shared_tables(kafka_messages(spark, data_dir), Scratch(spark))
+    return spellings.withColumnRenamed("first_seq", "first_record_id")
 
 
 def partition_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,11 +36,7 @@ def partition_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     Tables are partitioned by day of ingestion, so this tells a reader who wants one day's events how many
     partitions to scan.
     """
-    events = typed_events(kafka_records(spark, data_dir))
-    lags = events.groupBy("table_name", F.date_diff(F.to_date("landed_at"), F.to_date("create_time")).alias("lag_days"))
-    table = Window.partitionBy("table_name")
-    share = F.sum("n_events").over(table.orderBy("lag_days")) / F.sum("n_events").over(table)
-    return lags.agg(F.count("*").alias("n_events")).withColumn("share_landed", share)
+    return traffic.day_lags(kafka_messages(spark, data_dir))
 
 
 def suggest_table_for_untyped(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,19 +44,12 @@ def suggest_table_for_untyped(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every fifth routed event is held out of training and gets a suggestion too, which shows how far to trust them.
     """
-    scratch, is_labelled = Scratch(spark), ~F.col("is_untyped")
-    parsed = route(read_events(kafka_records(spark, data_dir), "outline", envelope=ROUTING)).select(
+    is_labelled = ~F.col("is_untyped")
+    events = route(read_events(kafka_records(spark, data_dir), "outline", envelope=ROUTING)).select(
         "record_id",
+        "outline",
         F.when(is_labelled, F.col("table_name")).alias("label"),
         (is_labelled & (F.col("record_id") % HOLD_OUT_EVERY != 0)).alias("trains"),
-        table_suggestions.data_paths("outline").alias("paths"),
-    )
-    events = scratch.keep(parsed.withColumn("set_id", digest(F.array_join("paths", " "))))
-    examples = events.where("trains").groupBy("paths", "label").agg(F.count("*").alias("n_events"))
-    model = scratch.keep(table_suggestions.train(examples))
-
-    asked = events.where("NOT trains")
-    suggestions = scratch.keep(table_suggestions.suggest(asked.select("set_id", "paths").distinct(), model))
-    return asked.join(suggestions, "set_id").selectExpr(
-        "record_id", "label AS true_table", "suggested_table", "confidence"
     )
+    suggested = suggest_tables(events, Scratch(spark))
+    return suggested.selectExpr("record_id", "label AS true_table", "suggested_table", "confidence")

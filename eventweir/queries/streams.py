@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventweir.operators.events import ROUTING, read_events, typed_events
 from eventweir.operators.sessions import SESSION
-from eventweir.plans.audits import table_contents
+from eventweir.plans.audits import destinations
 from eventweir.plans.ingestion import DEFAULT_SETTINGS, IN_FALLBACK, IN_OWN_TABLE, LoadSettings
 from eventweir.queries.inputs import (
     declared_dataset,
@@ -53,22 +53,16 @@ WHERE create_time < watermark_at
 """
 
 
-def ingestion_summary(dataset: Dataset) -> DataFrame:
-    """Per table that events were routed to: how many, how many went to the fallback table, and what it holds."""
-    events = dataset.outcomes().where("table_name IS NOT NULL")
-    routed = events.groupBy("table_name").agg(
-        F.count("*").alias("n_routed"), F.count_if(F.expr(IN_FALLBACK)).alias("n_fallback")
-    )
-    contents = table_contents(dataset).where(F.col("table_name") != dataset.fallback_table)
-    summary = routed.join(contents, "table_name", "left").fillna(0)
-    return summary.selectExpr("table_name", "n_routed", "n_fallback", "n_fields", "n_ids", "n_rows AS n_stored")
-
-
 def _ingest(dataset: Dataset, messages: DataFrame, settings: LoadSettings) -> DataFrame:
+    """Run the job, and report per table what was routed to it and, for event tables, what they hold."""
     job = IngestionJob(dataset, settings)
     job.execute("migrate")
     job.execute("run", messages).awaitTermination()
-    return ingestion_summary(dataset)
+
+    tables = destinations(dataset).where("n_routed > 0").withColumnRenamed("n_rows", "n_stored")
+    is_fallback = F.col("table_name") == dataset.fallback_table
+    held = [F.when(is_fallback, 0).otherwise(F.col(name)).alias(name) for name in ("n_fields", "n_ids", "n_stored")]
+    return tables.select("table_name", "n_routed", "n_fallback", *held)
 
 
 def _deliveries(spark: SparkSession, data_dir: str, folder: Folder) -> Replay:

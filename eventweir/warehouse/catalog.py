@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from eventweir.functions.shapes import COLUMN
 from eventweir.warehouse.folders import LOAD_ID, AppendLog, Folder, load_folder
 
 DECLARED_FIELDS = """
@@ -44,7 +45,7 @@ class Catalog:
         """Take over columns that are given as ``DECLARED_FIELDS``. Those that the catalog has stay as they are."""
         while True:
             revision = self.revision_for(load_id)
-            missing = fields.join(self.fields(revision), ["table_name", "field_path"], "left_anti")
+            missing = fields.join(self.fields(revision), COLUMN, "left_anti")
             if self._append(missing.withColumn("version_no", F.lit(0)), load_id, revision):
                 return
 

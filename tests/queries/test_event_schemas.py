@@ -52,20 +52,57 @@ def test_infer_table_schemas(spark, tables):
     assert_rows(event_schemas.infer_table_schemas(spark, tables.path), expected)
 
 
+def column_met(path, columns):
+    twins = [other for other in columns if other.lower() == path.lower()]
+    return path if path in columns else min(twins, default=None)
+
+
 def test_schema_conflicts(spark, tables):
     messages, catalog = tables.ingested()
     conflicts = defaultdict(list)
     for m in loads.storable([m for m in messages if m.outcome == "clash"]):
         columns = catalog.tables.get(m.table, {})
         for path, field in m.fields.items():
-            twins = [other for other in columns if other.lower() == path.lower()]
-            met = path if path in columns else min(twins, default=None)
+            met = column_met(path, columns)
             if met and (met != path or not schemas.fits(field, columns[path])):
                 conflicts[m.table, path, *field, met, *columns[met]].append(m.seq)
     expected = [(*conflict, len(ids), min(ids)) for conflict, ids in conflicts.items()]
     assert_rows(event_schemas.schema_conflicts(spark, tables.path), expected)
 
 
+def test_outvoted_columns(spark, tables):
+    messages, catalog = tables.ingested()
+    fitting, refused = Counter(), defaultdict(Counter)
+    for m in loads.storable(loads.typed(messages)):
+        columns = catalog.tables.get(m.table, {})
+        for path, field in m.fields.items():
+            met = column_met(path, columns)
+            if met == path and schemas.fits(field, columns[path]):
+                fitting[m.table, met] += 1
+            elif met:
+                refused[m.table, met][path, *field] += 1
+    expected = []
+    for (name, met), variants in refused.items():
+        n_sent, field = max((n, field) for field, n in variants.items())
+        if n_sent > fitting[name, met]:
+            expected.append((name, *field, met, *catalog.tables[name][met], n_sent, fitting[name, met]))
+    assert_rows(event_schemas.outvoted_columns(spark, tables.path), expected)
+
+
+def test_map_like_records(spark, tables):
+    members = defaultdict(list)
+    for m in loads.storable(loads.typed(tables.kafka())):
+        for parent, paths in loads.groups(m.fields, lambda path: path.rpartition(".")[0]):
+            if parent:
+                members[m.table, parent].append(paths)
+    expected = []
+    for record, events in members.items():
+        n_keys, keys_per_event = len(set().union(*events)), sum(map(len, events)) / len(events)
+        expected.append((*record, len(events), n_keys, keys_per_event, n_keys >= 3 * keys_per_event))
+    assert {row[-1] for row in expected} == {True, False}
+    assert_rows(event_schemas.map_like_records(spark, tables.path, sparseness=3), expected)
+
+
 def test_schema_drift(spark, tables):
     columns = {row[:2]: row[2:4] for row in tables.catalog().rows() if row[1] != "ProcessingTime"}
     sent = defaultdict(list)
