@@ -10,7 +10,9 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventweir.functions import dates
 from eventweir.functions.names import FALLBACK_TABLE
+from eventweir.operators.events import read_events
 from eventweir.plans.fixed_schemas import first_write
 from eventweir.plans.ingestion import DEDUP_SCOPES, DEFAULT_SETTINGS, LoadSettings, load_messages, migrate, verify_load
 from eventweir.plans.recovery import recover
@@ -21,6 +23,7 @@ from eventweir.sources.refused import refused_messages
 from eventweir.sources.replay import Replay
 from eventweir.sources.tables import read_files, stream_files
 from eventweir.streaming.ingestion import MEMORY, IngestionJob
+from eventweir.streaming.panes import EarlyPanes, PaneSettings, with_heartbeat
 from eventweir.warehouse.dataset import Dataset
 from eventweir.warehouse.folders import Folder
 from eventweir.warehouse.retry import DEFAULT_RETRY, RetryPolicy
@@ -77,6 +80,17 @@ def _recover(spark: SparkSession, options: Options) -> None:
     recover(refused, _dataset(spark, options), options.load_id, _settings(options))
 
 
+def _deduplicate(spark: SparkSession, options: Options) -> None:
+    refused = refused_messages(stream_files(spark, options.follow, "failed_inserts"))
+    events = read_events(refused, "event_json", normalize=False).withColumn("arrived_at", dates.now())
+    settings = PaneSettings(options.session_gap, options.disorder, options.firing_delay, "arrived_at", drop_late=True)
+    job = EarlyPanes(Folder(spark, options.output), settings)
+    if options.interval:
+        job.start(with_heartbeat(events), options.interval).awaitTermination()
+    else:
+        job.run_to_end(events)
+
+
 def _report(spark: SparkSession, options: Options) -> None:
     result = options.query(spark, options.tables)
     if options.output:
@@ -122,6 +136,7 @@ def _parser() -> argparse.ArgumentParser:
         ("backfill", _backfill, [*one_off, _topic_option, _copy_options], "load a stored Kafka log once"),
         ("load-files", _load_files, one_off, "load text files into the tables as they stand"),
         ("recover", _recover, [*one_off, _copy_options], "widen tables for refused rows and write those again"),
+        ("deduplicate", _deduplicate, [_pane_options], "stream refused rows through sessions that fire early"),
         ("report", _report, [_report_options], "run one of the ready-made queries"),
     ):
         mode = modes.add_parser(name, help=purpose, description=purpose)
@@ -139,7 +154,7 @@ def _dataset_options(mode: argparse.ArgumentParser) -> None:
 
 
 def _migrate_options(mode: argparse.ArgumentParser) -> None:
-    mode.add_argument("--declare", metavar="PATH", help="Parquet rows with the columns that a new dataset starts with")
+    mode.add_argument("--declare", metavar="PATH", help="Parquet rows with columns to create ahead of their events")
 
 
 def _topic_option(mode: argparse.ArgumentParser) -> None:
@@ -168,6 +183,15 @@ def _copy_options(mode: argparse.ArgumentParser) -> None:
     mode.add_argument("--dedup-scope", choices=DEDUP_SCOPES, default=DEFAULT_SETTINGS.dedup_scope)
 
 
+def _pane_options(mode: argparse.ArgumentParser) -> None:
+    mode.add_argument("--follow", required=True, metavar="FOLDER", help="where files of refused rows arrive")
+    mode.add_argument("--output", required=True, metavar="FOLDER", help="gets the emitted rows and the late ones")
+    mode.add_argument("--interval", help="between batches; without it all sessions are closed once caught up")
+    mode.add_argument("--session-gap", type=_minutes, default=PaneSettings.gap, metavar="MINUTES")
+    mode.add_argument("--firing-delay", type=_minutes, default=PaneSettings.firing_delay, metavar="MINUTES")
+    mode.add_argument("--disorder", type=_minutes, default=PaneSettings.disorder, metavar="MINUTES")
+
+
 def _retry_options(mode: argparse.ArgumentParser) -> None:
     mode.add_argument("--write-attempts", type=int, default=DEFAULT_RETRY.max_attempts, metavar="N")
     mode.add_argument("--retry-wait", type=float, default=DEFAULT_RETRY.wait_seconds, metavar="SECONDS")

@@ -45,20 +45,6 @@ def count_leaves(pruned_json: ColumnOrName) -> Column:
     return F.regexp_count(pruned_json, F.lit(next_leaf)).cast("bigint")
 
 
-def count_nulls(json: ColumnOrName) -> Column:
-    """The number of nulls at any depth."""
-    return _count_outside_strings(json, "null")
-
-
-def count_containers(json: ColumnOrName) -> Column:
-    """The number of arrays and objects at any depth."""
-    return _count_outside_strings(json, r"[\[{]")
-
-
-def _count_outside_strings(json: ColumnOrName, pattern: str) -> Column:
-    return F.regexp_count(F.regexp_replace(json, _STRING, ""), F.lit(pattern)).cast("bigint")
-
-
 def content_digest(event_json: Column) -> Column:
     """A digest that is equal for events that are equal as JSON values, where ``1`` equals ``1.0``."""
     zero_fraction = r"\.0(?=[,\]}])"

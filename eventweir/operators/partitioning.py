@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame
 
 MEGABYTE = 1 << 20
 LARGEST_PIECE = 64 * MEGABYTE
-# Spark's file scans make no splits smaller than this.
-SMALLEST_SPLIT = 4 * MEGABYTE
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -22,11 +20,11 @@ def piece_count(stored_rows: DataFrame) -> int:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out evenly if their files are too small to keep every core busy; else spare the shuffle.
+    """Deal rows out evenly if they may lie in too few row groups to keep every core busy; else spare the shuffle.
 
     A stream is left as it is: its source decides how a micro-batch is split.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or estimated_bytes(rows) >= cores * SMALLEST_SPLIT:
+    if rows.isStreaming or estimated_bytes(rows) >= cores * LARGEST_PIECE:
         return rows
     return rows.repartition(cores)

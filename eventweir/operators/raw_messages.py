@@ -3,12 +3,11 @@
 Each operator replaces ``payload`` and keeps the other columns. Messages that are no events give no rows.
 """
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventweir.functions.json_text import count_containers, count_nulls
 from eventweir.functions.trees import CLEAN_NAMES, CONTAINERS, JSON_KINDS, Tree, describe, dump, n_leaves, nodes, prune
 from eventweir.operators.parsing import explode_messages
 
@@ -77,13 +76,13 @@ def colliding_keys(messages: DataFrame) -> DataFrame:
 def prune_messages(messages: DataFrame) -> DataFrame:
     """Each event as ``pruned_json``, with ``n_leaves`` left and the ``n_nulls`` and ``n_containers`` removed."""
 
-    def before_and_after(tree: Tree) -> list[tuple]:
+    def kinds(tree: Tree) -> Counter:
+        return Counter(JSON_KINDS[type(value)] for _, _, value in nodes(tree))
+
+    def pruned_row(tree: Tree) -> list[tuple]:
         pruned = prune(tree) or {}
-        return [(None if pruned == tree else dump(tree), dump(pruned), n_leaves(pruned))]
-
-    counts = {
-        "n_nulls": F.zeroifnull(count_nulls("changed_from")),
-        "n_containers": F.zeroifnull(count_containers("changed_from") - count_containers("pruned_json")),
-    }
-    texts = explode_messages(messages, before_and_after, "changed_from string, pruned_json string, n_leaves bigint")
-    return texts.withColumns(counts).drop("changed_from")
+        removed = Counter() if pruned == tree else kinds(tree) - kinds(pruned)
+        return [(dump(pruned), n_leaves(pruned), removed["null"], removed["array"] + removed["object"])]
+
+    columns = "pruned_json string, n_leaves bigint, n_nulls bigint, n_containers bigint"
+    return explode_messages(messages, pruned_row, columns)

@@ -66,31 +66,37 @@ def first_copies(rows: DataFrame, within: Sequence[str], *carry: str) -> DataFra
     return sets.select(*within, "first.*", "n_copies")
 
 
-def mark_copies(rows: DataFrame, gap: timedelta, scratch: Scratch, earlier: DataFrame | None = None) -> DataFrame:
+def mark_copies(
+    rows: DataFrame, gap: timedelta, scratch: Scratch, earlier: DataFrame | None = None, among: Column | bool = True
+) -> DataFrame:
     """Add ``kept_id``: for a row that repeats an equal row of its session, the ``seq`` of the copy kept.
 
-    The earliest copy is kept, ties by ``seq``. ``earlier`` rows were dealt with before: they prolong sessions
-    and are kept in preference to any new row. Sessions are worked out on keys and times alone; whole rows
-    only meet the list of contents that do have copies.
+    Only rows for which ``among`` holds take part. The earliest copy is kept, ties by ``seq``. ``earlier`` rows
+    were dealt with before: they prolong sessions and are kept in preference to any new row. Sessions are worked
+    out on keys and times alone; whole rows only meet the list of contents that do have copies.
     """
     columns = ("dedup_key", "event_time", "digest", "seq")
-    candidates = rows.selectExpr(*columns, "true AS is_new")
+    candidates = rows.where(F.lit(among)).selectExpr(*columns, "true AS is_new")
     if earlier is not None:
         candidates = candidates.union(earlier.selectExpr(*columns, "false AS is_new"))
-    slotted = with_slot(candidates, gap)
+    repeated = scratch.keep(_repeated_contents(with_slot(candidates, gap), gap))
+    marked = with_slot(rows, gap).join(repeated, ["digest", "slot"], "left")
+    return marked.withColumn("kept_id", F.when(F.lit(among), F.nullif("kept_id", "seq"))).drop("slot")
 
-    first = F.min(F.struct("is_new", "event_time", "seq"))
-    contents = slotted.groupBy("digest", *SLOT).agg(first.alias("first"), F.count("*").alias("n_rows"))
+
+def _repeated_contents(slotted: DataFrame, gap: timedelta) -> DataFrame:
+    """The ``digest`` and ``slot`` of the rows whose content occurs more than once in its session, with ``kept_id``."""
     slots = chain_slots(occupied_slots(slotted, F.count("*").alias("n_in_slot")), gap)
     # Most sessions are a single row, which has no copies.
     shared_slots = slots.where((F.col("n_in_slot") > 1) | (F.col("session_end") > F.col("session_start") + gap))
+
+    first = F.min(F.struct("is_new", "event_time", "seq"))
+    contents = slotted.groupBy("digest", *SLOT).agg(first.alias("first"), F.count("*").alias("n_rows"))
     # This window holds one row per slot, however many copies there are.
     same_set = Window.partitionBy("digest", "session_start")
-    repeated = (
+    return (
         contents.join(shared_slots, SLOT)
         .withColumns({"kept": F.min("first").over(same_set), "n_copies": F.sum("n_rows").over(same_set)})
         .where("n_copies > 1")
         .selectExpr("digest", "slot", "kept.seq AS kept_id")
     )
-    marked = with_slot(rows, gap).join(scratch.keep(repeated), ["digest", "slot"], "left")
-    return marked.withColumn("kept_id", F.nullif("kept_id", "seq")).drop("slot")

@@ -143,14 +143,13 @@ def _with_outcomes(
     """Add each event's ``outcome`` and, for a duplicate, ``kept_id``."""
     judged = per_event(events, growth.shapes, "verdict", "clashes")
     judged = judged.withColumn("outcome", F.expr(_OUTCOME_WITH_COPIES)).drop("verdict", "clashes")
-    unchecked = judged.withColumn("kept_id", F.lit(None).cast(events.schema["seq"].dataType))
+    # Where no table had to grow, every event was either stored or is bound for the fallback table.
     if settings.dedup_scope == "none" or (settings.dedup_scope == "refused" and not growth.has_grown):
-        return unchecked
+        return judged.withColumn("kept_id", F.lit(None).cast(events.schema["seq"].dataType))
 
     in_scope = F.col("outcome").isin(*DEDUP_SCOPES[settings.dedup_scope])
-    checked = mark_copies(judged.where(in_scope), settings.session_gap, scratch, earlier)
-    checked = checked.withColumn("outcome", F.expr("if(kept_id IS NULL, outcome, 'duplicate')"))
-    return unchecked.where(~in_scope).unionByName(checked)
+    marked = mark_copies(judged, settings.session_gap, scratch, earlier, among=in_scope)
+    return marked.withColumn("outcome", F.expr("if(kept_id IS NULL, outcome, 'duplicate')"))
 
 
 def _with_destination(decided: DataFrame, dataset: Dataset) -> DataFrame:

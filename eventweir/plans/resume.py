@@ -26,9 +26,7 @@ def resume(records: DataFrame, commits: DataFrame, group_id: str, output: Folder
     own_commits, events, progress = commit_log(output), AppendLog(output / "events"), AppendLog(output / "progress")
     commits = commits.unionByName(own_commits.read().where(F.col(LOAD_ID) != load_id).drop(LOAD_ID))
     with Scratch(output.spark) as scratch:
-        partitions = records.select(*PARTITION).distinct()
-        starts = scratch.keep(partitions.join(committed_offsets(commits, group_id), PARTITION, "left"))
-        unread = spread(records).join(starts, PARTITION).where("start_offset IS NULL OR record_offset >= start_offset")
+        starts, unread = _unread(records, scratch.keep(committed_offsets(commits, group_id)), scratch)
         messages = unread.select("record_id", *PLACE, "create_time", "payload")
         routed = route(read_events(messages, "event_json", envelope=ROUTING, keep_rejected=True))
         events.append(routed.drop("envelope", "old_stamp"), load_id, partition_by=["is_event"])
@@ -37,6 +35,20 @@ def resume(records: DataFrame, commits: DataFrame, group_id: str, output: Folder
     return progress.read_loads(load_id)
 
 
+def _unread(records: DataFrame, offsets: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The log's partitions with their ``start_offset``, and the records from there on.
+
+    A first pass, over ids and offsets only, finds the first unread record, so that the scan of the payloads
+    can skip the files and row groups before it.
+    """
+    is_unread = F.expr("start_offset IS NULL OR record_offset >= start_offset")
+    partitions = records.join(offsets, PARTITION, "left").groupBy(*PARTITION, "start_offset")
+    starts = partitions.agg(F.min(F.when(is_unread, F.col("record_id"))).alias("first_id"))
+    starts, found = scratch.keep_measured(starts, first_id=F.min("first_id"))
+    tail = records.where(F.col("record_id") >= F.lit(found["first_id"]))
+    return starts.drop("first_id"), spread(tail).join(offsets, PARTITION, "left").where(is_unread)
+
+
 def _progress(starts: DataFrame, read: DataFrame) -> DataFrame:
     counts = read.groupBy(*PARTITION).agg(
         F.count("*").alias("n_read"),

@@ -13,6 +13,10 @@ from eventweir.functions import dates
 PARTITION = ["topic", "partition_no"]
 PLACE = [*PARTITION, "record_offset"]
 
+# Client properties that Spark's source refuses, because it positions, decodes and commits by itself.
+_OFFSET_RESET = "auto.offset.reset"
+_SET_BY_SPARK = (_OFFSET_RESET, "enable.auto.commit", "key.deserializer", "value.deserializer")
+
 
 @dataclass(frozen=True)
 class KafkaConnection:
@@ -30,8 +34,11 @@ class KafkaConnection:
         return cls(tuple(topics), {name: _property_text(name, value) for name, value in (properties or {}).items()})
 
     def reader_options(self) -> dict[str, str]:
-        """The options for Spark's Kafka source."""
-        return {"subscribe": ",".join(self.topics)} | {f"kafka.{name}": text for name, text in self.properties.items()}
+        """The options for Spark's Kafka source. ``auto.offset.reset`` says where a job without progress starts."""
+        options = {f"kafka.{name}": text for name, text in self.properties.items() if name not in _SET_BY_SPARK}
+        if _OFFSET_RESET in self.properties:
+            options["startingOffsets"] = self.properties[_OFFSET_RESET]
+        return options | {"subscribe": ",".join(self.topics)}
 
     def subscribed(self, records: DataFrame) -> DataFrame:
         """The records of a stored log that this connection would receive."""

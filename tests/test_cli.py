@@ -2,6 +2,7 @@
 
 import json
 import shutil
+from datetime import timedelta
 
 import pytest
 from pyspark.sql.streaming import DataStreamReader
@@ -90,6 +91,15 @@ def test_load_files_and_recover_what_was_refused(target, shop, tmp_path):
     assert row_counts(shop) == {"s_t": 2}
 
 
+def test_deduplicate(spark, tmp_path):
+    refused = tmp_path / "refused"
+    refused.mkdir()
+    rows = [(i, "s_t", '{"Id":"1"}', START + timedelta(minutes=at), START) for i, at in enumerate((0, 2, 5))]
+    write_table(refused, "failed_inserts", rows)
+    main(["deduplicate", "--follow", str(refused), "--output", str(tmp_path / "out"), "--session-gap", "3"])
+    assert_rows(spark.read.parquet(str(tmp_path / "out/emitted")).select("seq", "n_copies"), [(0, 2), (2, 1)])
+
+
 def test_report(spark, log, tmp_path):
     main(["report", "message_log.parse_messages", "--tables", str(tmp_path), "--output", str(tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out")).count() == 4

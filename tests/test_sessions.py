@@ -31,6 +31,12 @@ def test_copies_are_marked_within_their_session_only(spark, scratch):
     assert_rows(marked.select("seq", "kept_id"), [(seq, case[3]) for seq, case in enumerate(cases)])
 
 
+def test_rows_outside_the_scope_neither_bridge_sessions_nor_are_marked(spark, scratch):
+    rows = keyed_rows(spark, [("k", 0, "a"), ("k", 1, "a"), ("k", 15, "a"), ("k", 2, "a"), ("k", 8, "b")])
+    marked = mark_copies(rows, SESSION_GAP, scratch, among=F.col("seq") < 3)
+    assert_rows(marked.where("kept_id IS NOT NULL").select("seq", "kept_id"), [(1, 0)])
+
+
 def test_a_row_that_was_written_before_is_kept_even_if_its_copy_is_older(spark, scratch):
     earlier = keyed_rows(spark, [("k", 5, "a")])
     marked = mark_copies(keyed_rows(spark, [("k", 0, "a"), ("k", 30, "a")], first_seq=1), SESSION_GAP, scratch, earlier)

@@ -22,6 +22,11 @@ def test_kafka_settings_become_reader_options():
     assert KafkaConnection.of("a").topics == ("a",)
 
 
+def test_consumer_properties_that_spark_refuses_are_translated_or_left_out():
+    connection = KafkaConnection.of("a", {"auto.offset.reset": "earliest", "enable.auto.commit": False})
+    assert connection.reader_options() == {"subscribe": "a", "startingOffsets": "earliest"}
+
+
 @pytest.mark.parametrize("settings", [(None,), (5,), ([],), (["a", 1],), ({"a": 1},), ("",), ("a", {"nested": {}})])
 def test_other_kafka_settings_are_refused(settings):
     with pytest.raises(ValueError):
