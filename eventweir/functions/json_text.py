@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from eventweir.functions.columns import ColumnOrName, digest
 
 # Spark reads JSON leniently and limits the size of tokens unless told otherwise.
+ANY_SIZE = {"maxNumLen": str(2**31 - 1), "maxStringLen": str(2**31 - 1)}
 _STRICT = {
+    **ANY_SIZE,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "maxNumLen": str(2**31 - 1),
-    "maxStringLen": str(2**31 - 1),
     "columnNameOfCorruptRecord": "broken",
 }
 _WHITE_SPACE = " \t\r\n"
@@ -41,6 +41,7 @@ def rejection_reason(text: ColumnOrName) -> Column:
 
 def count_leaves(pruned_json: ColumnOrName) -> Column:
     """The number of strings, numbers and booleans in compact JSON without nulls."""
+    # From where the last match ended: skip brackets, commas and keys, then take one value.
     next_leaf = rf"\G(?:[\[\]{{}},]|{_STRING}:)*+(?:{_STRING}|[^,\]}}]++)"
     return F.regexp_count(pruned_json, F.lit(next_leaf)).cast("bigint")
 
@@ -48,6 +49,7 @@ def count_leaves(pruned_json: ColumnOrName) -> Column:
 def content_digest(event_json: Column) -> Column:
     """A digest that is equal for events that are equal as JSON values, where ``1`` equals ``1.0``."""
     zero_fraction = r"\.0(?=[,\]}])"
+    # Strings are kept; a fraction of zero goes, and so does the sign of ``-0.0``.
     by_value = F.regexp_replace(event_json, rf"({_STRING})|-(?=0{zero_fraction})|{zero_fraction}", "$1")
     # Stepping over strings is slow, so it is done only where a plain search finds a reason.
     may_change = event_json.contains(".0,") | event_json.contains(".0]") | event_json.contains(".0}")
@@ -57,5 +59,6 @@ def content_digest(event_json: Column) -> Column:
 def quote_fractions(event_json: Column) -> Column:
     """Put fractions in quotes where ``from_json`` would spell one anew, as ``1.0E10``, for a string column."""
     has_tiny_long_or_large = event_json.rlike(r"\.(?:000|[0-9]{9}|(?<=[0-9]{8}\.))")
+    # From where the last match ended: group 1 skips strings, punctuation and integers, and group 2 is a fraction.
     next_fraction = rf'\G((?:{_STRING}|[^"0-9-]++|-?[0-9]++(?!\.))*+)(-?[0-9]++\.[0-9]++)'
     return F.when(has_tiny_long_or_large, F.regexp_replace(event_json, next_fraction, '$1"$2"')).otherwise(event_json)

@@ -18,6 +18,9 @@ FIELD = ("field_path", "field_type", "field_mode")
 # The key of a catalog row.
 COLUMN = ["table_name", "field_path"]
 
+# The most records and arrays that a column may nest. Spark fails to plan the write of a table not far beyond this.
+MAX_NESTING = 160
+
 FitRule = Callable[[Column, Column], Column]
 
 
@@ -39,7 +42,9 @@ def typed_fields(outline: ColumnOrName) -> Column:
         return field_of(path, field_type, F.when(entry.endswith(IN_ARRAY), "REPEATED").otherwise("NULLABLE"))
 
     typed = F.regexp_replace(outline, f"{PART_BREAK}INTEGER(?<!Id{PART_BREAK}INTEGER)", f"{PART_BREAK}NUMERIC")
-    return F.transform(F.array_except(F.split(typed, ENTRY_BREAK), F.array(F.lit(""))), field)
+    # This drops the entries that have become equal, and the one that splitting an empty outline gives.
+    entries = F.array_except(F.split(typed, ENTRY_BREAK), F.array(F.lit("")))
+    return F.transform(entries, field)
 
 
 def first_flaw(fields: ColumnOrName) -> Column:
@@ -60,6 +65,13 @@ def first_flaw(fields: ColumnOrName) -> Column:
     ).cast("struct<reason: string, field_path: string>")
 
 
+def is_too_deep(fields: ColumnOrName) -> Column:
+    """Whether the records of the longest path, with as many arrays as could lie between them, pass ``MAX_NESTING``."""
+    n_records = F.array_max(F.transform(fields, lambda f: F.regexp_count(f["field_path"], F.lit(r"\."))))
+    n_arrays = F.size(F.filter(fields, lambda f: f["field_mode"] == "REPEATED"))
+    return F.zeroifnull(n_records + F.least(n_records, n_arrays)) > MAX_NESTING
+
+
 def value_fits(field: Column, column: Column) -> Column:
     """Whether a field's values can be stored in a column: as they are, as NUMERIC, or as text."""
     sent, held = field["field_type"], column["field_type"]

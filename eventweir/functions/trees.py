@@ -40,7 +40,9 @@ CONTAINERS = frozenset((dict, list))
 _ZONE = ZoneInfo(LOCAL_ZONE)
 _is_date = re.compile(DATE_PATTERN).fullmatch
 _is_datetime = re.compile(DATETIME_PATTERN).fullmatch
+# Every escape in a string; group 1 is half a surrogate pair that lacks its other half.
 _ESCAPE = re.compile(r"\\u[dD][89abAB]..\\u[dD][c-fC-F]..|(\\u[dD][89a-fA-F][0-9a-fA-F]{2})|\\.")
+# A quick test for a number with an exponent, and a scan past strings in which group 1 is such a number.
 _EXPONENT = re.compile(r"e[+-][0-9]{2,3}[,\]}]")
 _STRING_OR_NUMBER = re.compile(r'"(?:[^"\\]|\\.)*+"|([0-9.]++e[+-][0-9]+|Infinity)|[0-9.]+')
 _ENCODER = json.JSONEncoder(ensure_ascii=False, check_circular=False, separators=(",", ":"), sort_keys=True)
@@ -83,6 +85,7 @@ class _CleanNames(dict):
     CAPACITY = 100_000
 
     def __missing__(self, key: str) -> str:
+        # Case is changed on bytes, where only ASCII letters have one.
         name = key
         if not name.startswith("_"):
             name = re.sub(WORD_BREAK, "_", name).encode().lower().decode()
@@ -106,10 +109,19 @@ def localize(text: str) -> str:
             moment = datetime.combine(moment, moment.time(), _ZONE).astimezone(UTC)
         return moment.astimezone(_ZONE).isoformat(" ")[:19]
     except OverflowError:
-        return text
+        return _localize_at_calendar_end(text)
+
+
+def _localize_at_calendar_end(text: str) -> str:
+    """For sentinels whose UTC time lies outside the years 1 to 9999. A local time outside them is pulled back."""
+    if not text.startswith("9999"):
+        return "0001-01-01 00:00:00"
+    a_year_earlier = min(localize("9998" + text[4:]), "9998-12-31 23:59:59")
+    return "9999" + a_year_earlier[4:]
 
 
 def _read_datetime(text: str) -> datetime:
+    """Also takes a day past the month's end, and hour 24."""
     try:
         return datetime.fromisoformat(text)
     except ValueError:
@@ -146,7 +158,7 @@ def dump(container: Tree | list) -> str:
 
 
 def _without_exponent(number: str) -> str:
-    if "e" not in number and "n" not in number:
+    if "e" not in number and "." in number:
         return number
     # A number beyond the range of doubles is written as the least power of ten that is.
     digits = format(Decimal(re.sub("inf|Infinity", "1e309", number)), "f")

@@ -15,6 +15,7 @@ from eventweir.functions.shapes import (
     FitRule,
     first_flaw,
     has_case_twins,
+    is_too_deep,
     stamp_field,
     typed_fields,
     value_fits,
@@ -96,7 +97,8 @@ def check_shapes(shapes: DataFrame, catalog: DataFrame, fits: FitRule = value_fi
     tables = catalog.selectExpr("table_name", "true AS table_exists").distinct()
 
     is_storable = F.isnull("flaw")
-    is_blocked = ~is_storable | F.col("has_conflict") | has_case_twins("new_fields.field_path")
+    cannot_be_added = has_case_twins("new_fields.field_path") | is_too_deep("new_fields")
+    is_blocked = ~is_storable | F.col("has_conflict") | cannot_be_added
     verdict = (
         F.when(~is_storable, "unstorable")
         .when(F.isnull("table_exists"), "no_table")

@@ -1,6 +1,6 @@
 """From JSON events to the typed, nested rows of a table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 from operator import attrgetter
 
@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 
 from eventweir.functions import dates
 from eventweir.functions.columns import quoted
-from eventweir.functions.json_text import quote_fractions
+from eventweir.functions.json_text import ANY_SIZE, quote_fractions
 from eventweir.functions.shapes import STAMP
 from eventweir.warehouse.schema import RECORD, SCALAR_TYPES, Field
 from eventweir.warehouse.tables import INGEST_DAY
@@ -18,6 +18,9 @@ from eventweir.warehouse.tables import INGEST_DAY
 # No column of a table can have this name.
 _ARRIVAL = "~arrived_at"
 
+# Long chains of ``withField``, across a record or down a path, take minutes to compile or overflow the stack.
+_LONGEST_CHAIN = 8
+
 
 class RowTyper:
     """Reads ``event_json`` under a table's schema, and adds the processing stamp and ``ingest_day``.
@@ -35,7 +38,7 @@ class RowTyper:
 
     def rows(self, events: DataFrame, fields: Sequence[Field]) -> DataFrame:
         """Events that fit the fields as rows of them."""
-        event = F.from_json(self._text, self._read_as(fields, attrgetter("name")))
+        event = F.from_json(self._text, self._read_as(fields, attrgetter("name")), ANY_SIZE)
         renamed = event.cast(self._read_as(fields, attrgetter("column")))
         parsed = events.withColumn("event", renamed).selectExpr("event.*", f"arrived_at AS {quoted(_ARRIVAL)}")
 
@@ -58,15 +61,27 @@ class RowTyper:
     def _has_dates(self, field: Field) -> bool:
         return field.type in self._converters or any(map(self._has_dates, field.children))
 
-    def _converted(self, value: Column, field: Field) -> Column:
+    def _converted(self, value: Column, field: Field, level: int = 1) -> Column:
         """A parsed value with its dates converted; branches without any are left as they are."""
 
         def convert(element: Column) -> Column:
             if field.type != RECORD:
                 return self._converters[field.type](element)
-            record = element
-            for child in filter(self._has_dates, field.children):
-                record = record.withField(quoted(child.column), self._converted(element[child.column], child))
-            return record
+            dated = filter(self._has_dates, field.children)
+            changed = {child.column: self._converted(element[child.column], child, level + 1) for child in dated}
+            return _with_members(element, field, changed)
+
+        if field.is_repeated:
+            return F.transform(value, convert)
+        # Every member repeats the path above it, until a lambda gives that path a name.
+        return convert(value) if level % _LONGEST_CHAIN else F.transform(F.array(value), convert)[0]
+
 
-        return F.transform(value, convert) if field.is_repeated else convert(value)
+def _with_members(record: Column, field: Field, changed: Mapping[str, Column]) -> Column:
+    """A record with some members replaced: one after another if they are few, else by building it anew."""
+    if len(changed) > _LONGEST_CHAIN:
+        members = [changed.get(child.column, record[child.column]).alias(child.column) for child in field.children]
+        return F.when(F.isnotnull(record), F.struct(*members))
+    for name, member in changed.items():
+        record = record.withField(quoted(name), member)
+    return record

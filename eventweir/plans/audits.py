@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from eventweir.functions.shapes import COLUMN
 from eventweir.operators.stored_rows import PROFILE, profile_values
 from eventweir.plans.ingestion import IN_FALLBACK
+from eventweir.runtime import in_parallel
+from eventweir.warehouse.append_log import LOAD_ID, AppendLog
 from eventweir.warehouse.dataset import Dataset
-from eventweir.warehouse.fanout import in_parallel, key_of
-from eventweir.warehouse.folders import LOAD_ID, AppendLog
+from eventweir.warehouse.fanout import key_of
 from eventweir.warehouse.schema import RECORD, Field
 from eventweir.warehouse.scratch import Scratch
 from eventweir.warehouse.tables import Table, column_or_null

@@ -10,9 +10,9 @@ from eventweir.operators.fallback import FALLBACK_COLUMNS
 from eventweir.operators.partitioning import piece_count
 from eventweir.plans.delivery import deliver, quarantine, sort_out
 from eventweir.plans.ingestion import loadable_events
+from eventweir.runtime import in_parallel
 from eventweir.sources.refused import as_failed_inserts
 from eventweir.warehouse.dataset import Dataset
-from eventweir.warehouse.fanout import in_parallel
 from eventweir.warehouse.retry import DEFAULT_RETRY, RetryPolicy
 from eventweir.warehouse.scratch import Scratch
 from eventweir.warehouse.tables import INGEST_DAY

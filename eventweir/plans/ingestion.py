@@ -30,11 +30,11 @@ from eventweir.operators.partitioning import piece_count
 from eventweir.operators.sessions import SESSION_GAP, mark_copies
 from eventweir.plans.delivery import CONTENT, deliver, quarantine, sort_out
 from eventweir.plans.schema_changes import grow_catalog
+from eventweir.runtime import in_parallel, observe
+from eventweir.warehouse.append_log import AppendLog
 from eventweir.warehouse.dataset import Dataset
-from eventweir.warehouse.fanout import in_parallel
-from eventweir.warehouse.folders import AppendLog
 from eventweir.warehouse.retry import DEFAULT_RETRY, RetryPolicy
-from eventweir.warehouse.scratch import Scratch, observe
+from eventweir.warehouse.scratch import Scratch
 
 log = logging.getLogger(__name__)
 

@@ -9,8 +9,8 @@ from eventweir.operators.evolution import first_shapes
 from eventweir.operators.typed_rows import RowTyper
 from eventweir.plans.ingestion import loadable_events
 from eventweir.plans.schema_changes import grow_catalog
+from eventweir.runtime import in_parallel
 from eventweir.warehouse.dataset import Dataset
-from eventweir.warehouse.fanout import in_parallel
 from eventweir.warehouse.scratch import Scratch
 
 _ACTION = """

@@ -8,7 +8,8 @@ from eventweir.operators.events import ROUTING, read_events, route
 from eventweir.operators.partitioning import spread
 from eventweir.sources.kafka import PARTITION, PLACE, committed_offsets
 from eventweir.sources.tables import SCHEMAS
-from eventweir.warehouse.folders import LOAD_ID, AppendLog, Folder
+from eventweir.warehouse.append_log import LOAD_ID, AppendLog
+from eventweir.warehouse.folders import Folder
 from eventweir.warehouse.scratch import Scratch
 
 

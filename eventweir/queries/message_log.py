@@ -13,7 +13,7 @@ from eventweir.queries.inputs import kafka_messages, kafka_records, output_folde
 from eventweir.reports import traffic
 from eventweir.sources.kafka import PARTITION, PLACE, KafkaConnection
 from eventweir.sources.tables import read_table
-from eventweir.warehouse.folders import AppendLog
+from eventweir.warehouse.append_log import AppendLog
 
 SUBSCRIBED_TOPICS = ("billing.events", "document.events")
 CONSUMER_GROUP = "event-loader"

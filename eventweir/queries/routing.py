@@ -8,7 +8,7 @@ from eventweir.operators.events import ROUTING, read_events, route
 from eventweir.operators.table_suggestions import suggest_tables
 from eventweir.queries.inputs import DATASET_ID, PROJECT_ID, kafka_messages, kafka_records, output_folder
 from eventweir.reports import traffic
-from eventweir.warehouse.folders import AppendLog
+from eventweir.warehouse.append_log import AppendLog
 from eventweir.warehouse.scratch import Scratch
 
 HOLD_OUT_EVERY = 5

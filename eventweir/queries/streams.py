@@ -29,8 +29,9 @@ from eventweir.streaming.lateness import LateRecords
 from eventweir.streaming.panes import PANE, EarlyPanes, PaneSettings
 from eventweir.streaming.redeliveries import RoutedMessages
 from eventweir.streaming.schema_versions import SchemaVersions
+from eventweir.warehouse.append_log import LOAD_ID
 from eventweir.warehouse.dataset import Dataset
-from eventweir.warehouse.folders import LOAD_ID, Folder
+from eventweir.warehouse.folders import Folder
 
 HOURLY_REFUSALS_SQL = """
 SELECT table_name, date_trunc('hour', failed_at) AS hour_start, count(*) AS n_rows,

@@ -18,7 +18,8 @@ from eventweir.operators.sessions import (
 )
 from eventweir.streaming.jobs import END, Batch, CarryOver, StreamingJob, latest_time
 from eventweir.streaming.lateness import ALLOWED_DISORDER
-from eventweir.warehouse.folders import AppendLog, Folder, OwnFolder
+from eventweir.warehouse.append_log import AppendLog
+from eventweir.warehouse.folders import Folder, OwnFolder
 from eventweir.warehouse.scratch import Scratch
 
 _EMITTED = """

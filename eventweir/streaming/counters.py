@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from eventweir.functions.dates import round_down
 from eventweir.streaming.jobs import Batch, StreamingJob
-from eventweir.warehouse.folders import AppendLog, Folder
+from eventweir.warehouse.append_log import AppendLog
+from eventweir.warehouse.folders import Folder
 
 _COUNTS = "table_name string, hour_start timestamp_ntz, n_rows bigint"
 

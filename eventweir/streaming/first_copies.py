@@ -10,7 +10,8 @@ from eventweir.operators.events import with_identity
 from eventweir.operators.sessions import SESSION_GAP
 from eventweir.operators.spacing import thin_out
 from eventweir.streaming.jobs import Batch, CarryOver, StreamingJob
-from eventweir.warehouse.folders import AppendLog, Folder
+from eventweir.warehouse.append_log import AppendLog
+from eventweir.warehouse.folders import Folder
 from eventweir.warehouse.scratch import Scratch
 
 _PASSED = "seq {seq_type}, dedup_key string, table_name string, event_time timestamp_ntz, event_json string"

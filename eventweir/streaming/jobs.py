@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from eventweir.warehouse.folders import AppendLog, Folder, OwnFolder
+from eventweir.warehouse.append_log import AppendLog
+from eventweir.warehouse.folders import Folder, OwnFolder
 
 # Added to the last batch's step for what a job does when its stream has ended.
 END = ".end"

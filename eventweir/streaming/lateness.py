@@ -10,7 +10,8 @@ from eventweir.operators.running import with_running_max
 from eventweir.operators.sessions import SESSION_GAP
 from eventweir.sources.kafka import PARTITION, PLACE
 from eventweir.streaming.jobs import Batch, CarryOver, StreamingJob
-from eventweir.warehouse.folders import AppendLog, Folder
+from eventweir.warehouse.append_log import AppendLog
+from eventweir.warehouse.folders import Folder
 from eventweir.warehouse.scratch import Scratch
 
 ALLOWED_DISORDER = timedelta(minutes=1)

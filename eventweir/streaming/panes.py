@@ -11,10 +11,11 @@ from eventweir.operators.events import with_identity
 from eventweir.operators.running import with_running_max
 from eventweir.operators.sessions import SESSION, SESSION_GAP, first_copies, with_sessions
 from eventweir.operators.spacing import thin_out
+from eventweir.runtime import in_parallel
 from eventweir.streaming.jobs import END, Batch, CarryOver, StreamingJob, latest_time
 from eventweir.streaming.lateness import ALLOWED_DISORDER
-from eventweir.warehouse.fanout import in_parallel
-from eventweir.warehouse.folders import AppendLog, Folder
+from eventweir.warehouse.append_log import AppendLog
+from eventweir.warehouse.folders import Folder
 from eventweir.warehouse.scratch import Scratch
 
 FIRING_DELAY = timedelta(minutes=12)

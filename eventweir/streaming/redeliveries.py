@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from eventweir.operators.events import ROUTING, read_events, route
 from eventweir.sources.pubsub import once_per_message
 from eventweir.streaming.jobs import Batch, StreamingJob
-from eventweir.warehouse.folders import AppendLog, Folder
+from eventweir.warehouse.append_log import AppendLog
+from eventweir.warehouse.folders import Folder
 
 _ROUTED = "message_id bigint, publish_time timestamp_ntz, table_name string, raw_text string"
 

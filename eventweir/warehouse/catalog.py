@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventweir.functions.shapes import COLUMN
-from eventweir.warehouse.folders import LOAD_ID, AppendLog, Folder, load_folder
+from eventweir.warehouse.append_log import LOAD_ID, AppendLog, load_folder
+from eventweir.warehouse.folders import Folder
 
 DECLARED_FIELDS = """
     table_name string, field_path string, field_type string, field_mode string, field_no int, description string"""

@@ -22,9 +22,11 @@ from pyspark.sql.types import StructType
 
 from eventweir.functions.columns import quoted
 from eventweir.functions.names import FALLBACK_TABLE
+from eventweir.runtime import local_frame
+from eventweir.warehouse.append_log import LOAD_ID, AppendLog
 from eventweir.warehouse.catalog import DECLARED_FIELDS, FIELD_PAIRS, Catalog, Definitions, resolve_layout
 from eventweir.warehouse.fanout import key_of
-from eventweir.warehouse.folders import LOAD_ID, AppendLog, Folder, local_frame
+from eventweir.warehouse.folders import Folder
 from eventweir.warehouse.schema import CatalogRow, Field, flatten
 from eventweir.warehouse.tables import INGEST_DAY, Layout, Table, TableDefinition, find_field
 

@@ -1,30 +1,18 @@
 """Write one frame to many destinations, each with its own schema and its own failures."""
 
 import hashlib
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Sequence
 from functools import partial
-from typing import TypeVar
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventweir.runtime import in_parallel, observe
 from eventweir.warehouse.retry import Attempts, RetryPolicy
-from eventweir.warehouse.scratch import Scratch, observe, splittable_writer
+from eventweir.warehouse.scratch import Scratch, splittable_writer
 
-Result = TypeVar("Result")
 Write = Callable[[str, DataFrame], object]
 
-CONCURRENT_JOBS = 12
-
-
-def in_parallel(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Run independent Spark jobs side by side, so that small ones don't leave the cluster idle."""
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-    return [job.result() for job in running]
-
 
 def key_of(destination: str) -> str:
     """A short, file-safe stand-in for a destination's name."""

@@ -1,19 +1,13 @@
-"""Folders on the cluster's file system, and Parquet outputs that take each load only once."""
+"""Folders on the cluster's file system."""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable
 from functools import cached_property
 from typing import Any
 from uuid import uuid4
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StringType, StructField, StructType
-
-LOAD_ID = "load_id"
+from pyspark.sql import SparkSession
 
 
 class Folder:
@@ -111,57 +105,3 @@ class OwnFolder(Folder):
 
     def remove(self) -> None:
         self._file_system.delete(self._hadoop_path, True)
-
-
-class AppendLog:
-    """A Parquet folder partitioned by ``load_id``. Appending under an id that is there changes nothing.
-
-    That is all it takes to repeat a load or a micro-batch without doubling its rows.
-    """
-
-    def __init__(self, folder: Folder, schema: StructType | str | None = None):
-        self.folder = folder
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-
-    def append(self, rows: DataFrame, load_id: str, partition_by: Sequence[str] = ()) -> OwnFolder | None:
-        """Write a load and return its folder, or return None if it was written before."""
-        self.schema = self.schema or rows.schema
-        writer = rows.write.partitionBy(*partition_by) if partition_by else rows.write
-        return self.folder.publish(load_folder(load_id), lambda draft: writer.parquet(draft.path))
-
-    def has(self, load_id: str) -> bool:
-        return (self.folder / load_folder(load_id)).exists()
-
-    def load_ids(self, prefix: str = "") -> list[str]:
-        return [name.removeprefix(f"{LOAD_ID}=") for name in self.folder.names(f"{LOAD_ID}={prefix}")]
-
-    def read(self) -> DataFrame:
-        """All rows, each with its ``load_id``. Columns that older loads lack are null."""
-        spark = self.folder.spark
-        if self.schema is None:
-            return spark.read.parquet(self.folder.path)
-        schema = StructType([*self.schema, StructField(LOAD_ID, StringType())]).toNullable()
-        if not self.folder.exists():
-            return local_frame(spark, [], schema)
-        return spark.read.schema(schema).parquet(self.folder.path)
-
-    def read_loads(self, *load_ids: str) -> DataFrame:
-        """The rows of some loads, without listing the others."""
-        reader = self.folder.spark.read
-        if self.schema:
-            reader = reader.schema(self.schema)
-        return reader.parquet(*((self.folder / load_folder(load_id)).path for load_id in load_ids))
-
-
-def load_folder(load_id: str) -> str:
-    """The name of the partition that holds a load."""
-    if not re.fullmatch(r"[A-Za-z0-9_.-]+", load_id):
-        raise ValueError(f"a load id may hold only letters, digits, '_', '.' and '-': {load_id!r}")
-    return f"{LOAD_ID}={load_id}"
-
-
-def local_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str) -> DataFrame:
-    """A few rows of metadata as a frame that takes no Python tasks to read."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

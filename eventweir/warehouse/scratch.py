@@ -6,8 +6,9 @@ import re
 import tempfile
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 
+from eventweir.runtime import observe
 from eventweir.warehouse.folders import Folder
 
 # A file can be shared among tasks only at row groups, so they are as small as the splits of a scan get.
@@ -59,9 +60,3 @@ class Scratch:
 def splittable_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer of Parquet files that many tasks can read, however few wrote them."""
     return rows.write.option("parquet.block.size", ROW_GROUP_BYTES)
-
-
-def observe(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation]:
-    """Rows whose next action also computes the named aggregates, which spares a second pass."""
-    observation = Observation()
-    return rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())), observation

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from eventweir.functions.columns import quoted
-from eventweir.warehouse.folders import LOAD_ID, AppendLog, Folder
+from eventweir.warehouse.append_log import LOAD_ID, AppendLog
+from eventweir.warehouse.folders import Folder
 from eventweir.warehouse.schema import RECORD, CatalogRow, Field, nest, struct_type
 
 INGEST_DAY = "ingest_day"

@@ -3,7 +3,7 @@
 from collections import Counter
 from functools import partial
 
-from eventweir.warehouse.fanout import in_parallel
+from eventweir.runtime import in_parallel
 
 
 def row_counts(dataset):

@@ -8,7 +8,7 @@ from pathlib import Path
 
 import duckdb
 
-from eventweir.warehouse.folders import local_frame
+from eventweir.runtime import local_frame
 from tests.model.values import by_value
 
 JSON_COLUMNS = {"event_json", "pruned_json", "row_text", "row_json", "message_payload"}

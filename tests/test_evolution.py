@@ -9,8 +9,8 @@ from eventweir.operators import schema_documents
 from eventweir.operators.conformance import per_event, with_shape_id
 from eventweir.operators.events import typed_events
 from eventweir.operators.evolution import evolve
+from eventweir.runtime import local_frame
 from eventweir.warehouse.catalog import DECLARED_FIELDS
-from eventweir.warehouse.folders import local_frame
 from tests.model import loads
 from tests.rows import assert_rows, messages_of
 

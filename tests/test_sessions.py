@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from eventweir.operators.running import BLOCK, with_rank, with_running_max
 from eventweir.operators.sessions import SESSION_GAP, mark_copies, with_sessions
 from eventweir.operators.spacing import thin_out
-from eventweir.warehouse.folders import local_frame
+from eventweir.runtime import local_frame
 from tests.rows import assert_rows, minute, rows_of
 
 

@@ -14,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 from eventweir.functions import dates
 from eventweir.operators.events import typed_events
 from eventweir.plans.ingestion import LoadSettings
+from eventweir.runtime import local_frame
 from eventweir.sources.tables import SCHEMAS
 from eventweir.streaming.closed_sessions import SessionDedup
 from eventweir.streaming.counters import TableCounters
@@ -22,7 +23,7 @@ from eventweir.streaming.ingestion import IngestionJob
 from eventweir.streaming.jobs import CarryOver
 from eventweir.streaming.panes import EarlyPanes, PaneSettings, with_heartbeat
 from eventweir.streaming.redeliveries import RoutedMessages
-from eventweir.warehouse.folders import AppendLog, local_frame
+from eventweir.warehouse.append_log import AppendLog
 from tests.contents import row_counts
 from tests.model import loads
 from tests.model import streams as model

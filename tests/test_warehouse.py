@@ -5,10 +5,11 @@ import pytest
 from pyspark.sql.types import StructType
 
 from eventweir.plans.ingestion import migrate
+from eventweir.runtime import local_frame
 from eventweir.warehouse import retry
+from eventweir.warehouse.append_log import AppendLog
 from eventweir.warehouse.catalog import DECLARED_FIELDS
 from eventweir.warehouse.dataset import Dataset, UnknownTable
-from eventweir.warehouse.folders import AppendLog, local_frame
 from eventweir.warehouse.retry import RetryPolicy
 from eventweir.warehouse.schema import CatalogRow, Field, fields_of, flatten, nest, struct_type
 from eventweir.warehouse.scratch import Scratch, shared_folder
