@@ -4,7 +4,7 @@ They are checked, converted to Spark types, and compared with or merged into a c
 ``proposal_id``, ``table_name``, ``proposed_at`` and the ``fields`` of a valid document.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from eventweir.functions.columns import matches, once
@@ -13,6 +13,7 @@ from eventweir.functions.trees import Tree
 from eventweir.operators.parsing import rows_of_message
 from eventweir.operators.partitioning import spread
 from eventweir.warehouse.schema import MODES, RECORD, SCALAR_TYPES
+from eventweir.warehouse.scratch import Scratch
 
 _LISTED_FIELD = """
     field_path string, parent string, name string, field_no int, field_type string, field_mode string,
@@ -108,22 +109,18 @@ def write_documents(catalog: DataFrame) -> DataFrame:
     return tables.select("table_name", "n_fields", document.alias("schema_json"))
 
 
-def _catalog_columns(catalog: DataFrame) -> DataFrame:
-    column = F.struct("field_type", "field_mode", "field_no", "description")
-    return catalog.select("table_name", "field_path", column.alias("column"))
-
-
-def _proposed_fields(proposals: DataFrame) -> DataFrame:
-    fields = proposals.select("proposal_id", "table_name", F.explode("fields").alias("field"))
-    return fields.withColumn("field_path", F.col("field.field_path"))
+def _paired_fields(proposals: DataFrame, catalog: DataFrame) -> GroupedData:
+    """Every proposed ``field`` with the ``column`` of its path, if there is one, grouped by proposal."""
+    fields = proposals.withColumn("field", F.explode("fields")).withColumn("field_path", F.col("field.field_path"))
+    columns = catalog.select(*COLUMN, F.struct("field_type", "field_mode", "description").alias("column"))
+    return fields.join(columns, COLUMN, "left").groupBy("proposal_id", "table_name")
 
 
 def compare(proposals: DataFrame, catalog: DataFrame) -> DataFrame:
     """How each proposal differs from its table: the numbers of paths missing, extra, retyped and redescribed."""
     field, column = F.col("field"), F.col("column")
     is_redescribed = F.isnotnull(column) & ~field["description"].eqNullSafe(column["description"])
-    met = _proposed_fields(proposals).join(_catalog_columns(catalog), COLUMN, "left")
-    counts = met.groupBy("proposal_id", "table_name").agg(
+    counts = _paired_fields(proposals, catalog).agg(
         F.count(column).alias("n_shared"),
         F.count_if(F.isnull(column)).alias("n_extra"),
         F.count_if(~same_type(field, column)).alias("n_retyped"),
@@ -138,42 +135,35 @@ def compare(proposals: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def merge(proposals: DataFrame, catalog: DataFrame) -> DataFrame:
+def merge(proposals: DataFrame, catalog: DataFrame, scratch: Scratch) -> DataFrame:
     """Each proposal merged, on its own, into its table: one row per field, ``kept``, ``conflict`` or ``added``.
 
-    Columns keep their types and places. New fields follow their siblings, unless the nearest column above them
-    is no record. The proposals are read twice, and one shuffle by proposal serves all that follows.
+    Columns keep their types and places. Only what a proposal changes is shuffled, not the whole merged schema.
     """
     field, column = F.col("field"), F.col("column")
-    held = proposals.select("proposal_id", "table_name").join(_catalog_columns(catalog), "table_name")
-    paired = (
-        held.unionByName(_proposed_fields(proposals), allowMissingColumns=True)
-        .repartition("proposal_id")
-        .groupBy("proposal_id", "field_path")
-        .agg(F.first(field, ignorenulls=True).alias("field"), F.first(column, ignorenulls=True).alias("column"))
+    held_as = F.struct(F.concat("field_path", F.lit(".")).alias("prefix"), column["field_type"])
+    changes = scratch.keep(
+        _paired_fields(proposals, catalog).agg(
+            F.collect_list(F.when(~same_type(field, column), F.col("field_path"))).alias("conflicts"),
+            F.collect_list(F.when(F.isnull(column), field)).alias("new_fields"),
+            F.collect_list(F.when(field["has_children"] & F.isnotnull(column), held_as)).alias("held_parents"),
+        )
     )
+    status = F.when(F.array_contains("conflicts", F.col("field_path")), "conflict").otherwise("kept")
+    held = changes.join(catalog, "table_name").select("proposal_id", *FIELD, "field_no", status.alias("status"))
+    return held.union(_added_fields(changes, catalog))
 
-    prefix = F.concat("field_path", F.lit(".")).alias("prefix")
-    shared_parent = F.when(field["has_children"] & F.isnotnull(column), F.struct(prefix, column["field_type"]))
-    above = F.filter("shared_parents", lambda parent: F.startswith("field_path", parent["prefix"]))
-    has_place = F.isnotnull(column) | (F.coalesce(F.array_max(above)["field_type"], F.lit(RECORD)) == RECORD)
-    placed = paired.withColumn("shared_parents", F.collect_list(shared_parent).over(Window.partitionBy("proposal_id")))
 
-    siblings = Window.partitionBy("proposal_id", "parent")
-    last_held = F.zeroifnull(F.max(column["field_no"]).over(siblings))
-    place_among_added = F.count_if(F.isnull(column)).over(siblings.orderBy(field["field_no"]))
-    status = F.when(F.isnull(column), "added").when(~same_type(field, column), "conflict").otherwise("kept")
+def _added_fields(changes: DataFrame, catalog: DataFrame) -> DataFrame:
+    """New fields follow their siblings. Those whose nearest column above is no record have no place."""
+    nearest_above = F.array_max(F.filter("held_parents", lambda parent: F.startswith("field_path", parent["prefix"])))
+    siblings = catalog.groupBy("table_name", parent_path("field_path").alias("parent"))
+    place_among_added = F.row_number().over(Window.partitionBy("proposal_id", "parent").orderBy("field_no"))
     return (
-        placed.where(has_place)
-        .withColumn("parent", parent_path("field_path"))
-        .select(
-            "proposal_id",
-            "field_path",
-            F.coalesce("column.field_type", "field.field_type").alias("field_type"),
-            F.coalesce("column.field_mode", "field.field_mode").alias("field_mode"),
-            F.coalesce("column.field_no", last_held + place_among_added).cast("int").alias("field_no"),
-            status.alias("status"),
-        )
+        changes.select("proposal_id", "table_name", "held_parents", F.inline("new_fields"))
+        .where(F.coalesce(nearest_above["field_type"], F.lit(RECORD)) == RECORD)
+        .join(siblings.agg(F.max("field_no").alias("last_held")), ["table_name", "parent"], "left")
+        .select("proposal_id", *FIELD, F.zeroifnull("last_held") + place_among_added, F.lit("added"))
     )
 
 

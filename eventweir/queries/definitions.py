@@ -96,8 +96,7 @@ def convert_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid proposal merged into its table's schema: old fields first, new ones appended, conflicts flagged."""
-    proposals = Scratch(spark).keep(_valid_proposals(spark, data_dir))
-    return schema_documents.merge(proposals, declared_fields(spark, data_dir))
+    return schema_documents.merge(_valid_proposals(spark, data_dir), declared_fields(spark, data_dir), Scratch(spark))
 
 
 def compare_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
