@@ -25,11 +25,11 @@ _REPLAY_OUTCOME = """
          ELSE verdict END"""
 
 
-def _check(events: DataFrame, dataset: Dataset, scratch: Scratch) -> tuple[DataFrame, int]:
+def _check(events: DataFrame, dataset: Dataset, load_id: str, scratch: Scratch) -> tuple[DataFrame, int]:
     """The events, parsed once, with their event table's ``verdict``; and into how many pieces to sort them."""
     dataset.require_migrated(dataset.fallback_table)
     kept = scratch.keep(with_shape_id(events))
-    event_tables = dataset.catalog.fields().where(F.col("table_name") != dataset.fallback_table)
+    event_tables = dataset.catalog.pin(load_id).where(F.col("table_name") != dataset.fallback_table)
     return with_verdicts(kept, event_tables, scratch).drop("n_new", "n_misfit"), piece_count(kept)
 
 
@@ -41,7 +41,7 @@ def first_write(messages: DataFrame, dataset: Dataset, load_id: str, retry: Retr
     """
     summary = dataset.side_output("first_write_counts")
     with Scratch(dataset.spark) as scratch:
-        events, n_pieces = _check(loadable_events(messages, dataset), dataset, scratch)
+        events, n_pieces = _check(loadable_events(messages, dataset), dataset, load_id, scratch)
         events = events.withColumn("verdict", F.expr(_FIRST_WRITE_VERDICT))
         stored = events.where("verdict IN ('accepted', 'untyped')").withColumn("destination", F.col("table_name"))
         refused = as_failed_inserts(events.where("verdict NOT IN ('accepted', 'untyped', 'rejected')"))
@@ -63,8 +63,9 @@ def reinsert(refused: DataFrame, dataset: Dataset, load_id: str, retry: RetryPol
     its ``event_id`` and its new ``processing_time``.
     """
     reinsertions, fallback = dataset.side_output("reinsertions"), F.lit(dataset.fallback_table)
+    parsed = read_events(refused, "event_json", "outline", normalize=False)
     with Scratch(dataset.spark) as scratch:
-        rows, n_pieces = _check(read_events(refused, "event_json", "outline", normalize=False), dataset, scratch)
+        rows, n_pieces = _check(parsed, dataset, load_id, scratch)
         destination = F.when(F.col("verdict") == "accepted", F.col("table_name")).otherwise(fallback)
         fanout = sort_out(rows.withColumn("destination", destination), n_pieces, scratch)
         report = deliver(fanout, dataset, load_id, retry).select(
@@ -89,7 +90,7 @@ def replay_fallback(rows: DataFrame, dataset: Dataset, load_id: str, retry: Retr
     messages = rows.withColumn("payload", F.col("MessagePayload"))
     parsed = read_events(messages, "event_json", "outline", normalize=False, keep_rejected=True).drop("payload")
     with Scratch(dataset.spark) as scratch:
-        events, n_pieces = _check(with_identity(route(parsed, fallback.name)), dataset, scratch)
+        events, n_pieces = _check(with_identity(route(parsed, fallback.name)), dataset, load_id, scratch)
         events = events.withColumn("outcome", F.expr(_REPLAY_OUTCOME)).fillna({"table_name": fallback.name})
         restored = (
             events.where("outcome = 'restored'")

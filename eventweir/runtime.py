@@ -7,6 +7,7 @@ from typing import Any, TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -22,6 +23,16 @@ def in_parallel(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> li
     return [job.result() for job in running]
 
 
+def in_ranges(rows: DataFrame, order: Sequence[Column | str], n_ranges: int | None = None) -> DataFrame:
+    """``repartitionByRange``, in which even exact copies are shared out, by the task that they come from.
+
+    Unlike a random number, that is the same when a lost task is run again.
+    """
+    tagged, keys = rows.withColumn("~origin", F.spark_partition_id()), [*order, "~origin"]
+    ranged = tagged.repartitionByRange(n_ranges, *keys) if n_ranges else tagged.repartitionByRange(*keys)
+    return ranged.drop("~origin")
+
+
 def observe(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation]:
     """Rows whose next action also computes the named aggregates, which spares a second pass."""
     observation = Observation()

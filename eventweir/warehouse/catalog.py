@@ -1,5 +1,7 @@
 """What is known about tables: their columns, which only grow, and their definitions, which are replaced."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,7 +15,7 @@ DECLARED_FIELDS = """
 FIELD_PAIRS = "array<struct<field_name: string, field_type: string>>"
 
 _REVISION = "revision="
-_COLUMN = f"{DECLARED_FIELDS}, version_no bigint, added_by string, added_at timestamp_ntz"
+_CATALOG_ROW = f"{DECLARED_FIELDS}, version_no bigint, added_by string, added_at timestamp_ntz"
 _DEFINITION = f"""
     table_address string, description string, field_pairs {FIELD_PAIRS},
     partitioning string, partition_field string, clustering_fields array<string>"""
@@ -34,7 +36,7 @@ class Catalog:
 
     def fields(self, before: int | None = None) -> DataFrame:
         """All columns with the ``load_id`` that added them, or those that there were before a revision."""
-        fields = AppendLog(self._folder, f"{_COLUMN}, revision int").read()
+        fields = AppendLog(self._folder, f"{_CATALOG_ROW}, revision int").read()
         return fields if before is None else fields.where(F.col("revision") < before)
 
     def revision_for(self, load_id: str) -> int:
@@ -42,11 +44,18 @@ class Catalog:
         made = [name for name in self._folder.holders_of(load_folder(load_id)) if name.startswith(_REVISION)]
         return int(made[0].removeprefix(_REVISION)) if made else len(self._folder.names(_REVISION))
 
+    def pin(self, load_id: str) -> DataFrame:
+        """The columns for a load that adds none. It takes an empty revision, so as to find the same if run again."""
+        while True:
+            revision = self.revision_for(load_id)
+            if self._take(revision, load_id, lambda folder: (folder / "_SUCCESS").write_text("")):
+                return self.fields(before=revision)
+
     def declare(self, fields: DataFrame, load_id: str = "declared") -> None:
         """Take over columns that are given as ``DECLARED_FIELDS``. Those that the catalog has stay as they are."""
         while True:
             revision = self.revision_for(load_id)
-            missing = fields.join(self.fields(revision), COLUMN, "left_anti")
+            missing = fields.join(self.fields(before=revision), COLUMN, "left_anti")
             if self._append(missing.withColumn("version_no", F.lit(0)), load_id, revision):
                 return
 
@@ -55,7 +64,7 @@ class Catalog:
 
         Versions follow ``added_by``, of which ``label`` is stored.
         """
-        latest = self.fields(revision).groupBy("table_name").agg(F.max("version_no").alias("latest"))
+        latest = self.fields(before=revision).groupBy("table_name").agg(F.max("version_no").alias("latest"))
         place = F.dense_rank().over(Window.partitionBy("table_name").orderBy("added_by"))
         versions = (
             additions.join(latest, "table_name", "left")
@@ -65,9 +74,13 @@ class Catalog:
         return self._append(versions, load_id, revision)
 
     def _append(self, columns: DataFrame, load_id: str, revision: int) -> bool:
+        writer = columns.to(StructType.fromDDL(_CATALOG_ROW)).write
+        return self._take(revision, load_id, lambda folder: writer.parquet(folder.path))
+
+    def _take(self, revision: int, load_id: str, write: Callable[[Folder], None]) -> bool:
+        """Write a revision unless it exists, and return whether it is this load's."""
         name, load = f"{_REVISION}{revision}", load_folder(load_id)
-        writer = columns.to(StructType.fromDDL(_COLUMN)).write
-        self._folder.publish(name, lambda draft: writer.parquet((draft / load).path))
+        self._folder.publish(name, lambda draft: write(draft / load))
         return (self._folder / name / load).exists()
 
     def history(self) -> DataFrame:

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventweir.runtime import in_parallel, observe
+from eventweir.runtime import in_parallel, in_ranges, observe
 from eventweir.warehouse.retry import Attempts, RetryPolicy
 from eventweir.warehouse.scratch import Scratch, splittable_writer
 
@@ -32,7 +32,7 @@ class Fanout:
         self._spark = scratch.spark
         self._schema = rows.schema
         self._folder = scratch.folder.new("fanout")
-        pieces = rows.repartitionByRange(n_pieces, "destination", *order)
+        pieces = in_ranges(rows, ["destination", *order], n_pieces)
         pieces, seen = observe(pieces, destinations=F.collect_set("destination"))
         keyed = pieces.withColumn("fanout_key", F.sha2("destination", 224))
         splittable_writer(keyed).partitionBy("fanout_key").parquet(self._folder.path)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from eventweir.functions.columns import quoted
+from eventweir.runtime import in_ranges
 from eventweir.warehouse.append_log import LOAD_ID, AppendLog
 from eventweir.warehouse.folders import Folder
 from eventweir.warehouse.schema import RECORD, CatalogRow, Field, nest, struct_type
@@ -80,7 +81,7 @@ class Table:
         """Give each file a range of days and clustering values. A value too common for one file gets several."""
         order = [*self.layout.day_columns, *map(quoted, self.layout.clustering_fields)]
         whole_row = F.xxhash64(*map(quoted, rows.columns))
-        return rows.repartitionByRange(*order, whole_row).sortWithinPartitions(*order)
+        return in_ranges(rows, [*order, whole_row]).sortWithinPartitions(*order)
 
 
 def find_field(fields: Sequence[Field], path: str) -> list[Field]:

@@ -193,6 +193,18 @@ def test_a_half_written_batch_is_finished_under_its_old_settings(dataset, inbox,
     assert row_counts(dataset) == {"s_t": 2}
 
 
+def test_two_jobs_that_share_a_dataset_agree_on_one_type(dataset, folder):
+    queries = []
+    for name, value in (("numbers", "1"), ("flags", "true")):
+        messages = Inbox(folder / name).put([(0, f'{{"source":"s","type":"t","a":{value}}}', minute(0), minute(0))])
+        queries.append(IngestionJob(dataset, checkpoint=folder / name).execute("run", messages))
+    for query in queries:
+        query.awaitTermination()
+    assert_rows(dataset.outcomes().select("outcome"), [("reinserted",), ("clash",)])
+    assert dataset.catalog.fields().where("field_path = 'A'").count() == 1
+    assert dataset.table("s_t").read().first().A == 1
+
+
 def test_an_unknown_mode_is_reported(dataset):
     with pytest.raises(ValueError, match="unknown mode 'deploy'"):
         IngestionJob(dataset).execute("deploy")
