@@ -98,11 +98,11 @@ def sessions(messages, gap=GAP):
     return [chain for chains in by_key.values() for chain in chains]
 
 
-def stretches(messages, length):
+def stretches(messages, length, time=lambda m: m.event_time):
     """Cut messages in time order: each stretch takes all that come less than ``length`` after its first."""
     cut = []
     for m in messages:
-        if not cut or m.event_time - cut[-1][0].event_time >= length:
+        if not cut or time(m) - time(cut[-1][0]) >= length:
             cut.append([])
         cut[-1].append(m)
     return cut

@@ -60,3 +60,27 @@ def late_arrivals(events):
         late += [m for m in together if m.event_time + GAP + DISORDER <= progress]
         progress = max(progress, *(min(m.event_time, m.arrived_at) for m in together))
     return late
+
+
+def wall_clock_panes(batches):
+    """Key, pane number, opening time, seq and number of copies of every event emitted when arrival is the clock.
+
+    Sessions close only between batches, so this does depend on how the stream is cut.
+    """
+    late = set(late_arrivals([m for batch in batches for m in batch]))
+    seen, closed, pane_of, emitted = [], set(), {}, []
+    for batch in [*batches, None]:
+        seen += batch or []
+        now, progress = max(m.arrived_at for m in seen), max(min(m.event_time, m.arrived_at) for m in seen)
+        for session in loads.sessions(set(seen) - late - closed):
+            is_closed = batch is None or session.end + DISORDER <= progress
+            waiting = sorted(set(session) - set(pane_of), key=lambda m: m.arrived_at)
+            n_fired = max(pane_of.get(m, 0) for m in session)
+            for number, rows in enumerate(loads.stretches(waiting, FIRING_DELAY, lambda m: m.arrived_at), n_fired + 1):
+                if is_closed or rows[0].arrived_at + FIRING_DELAY <= now:
+                    pane_of |= dict.fromkeys(rows, number)
+                    for equal in loads.copy_sets(loads.in_time_order(rows)):
+                        emitted.append((session.key, number, rows[0].arrived_at, equal[0].seq, len(equal)))
+            if is_closed:
+                closed.update(session)
+    return emitted

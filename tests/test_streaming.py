@@ -129,6 +129,19 @@ def test_panes_follow_the_wall_clock_and_late_rows_are_set_aside(folder, inbox):
     assert_rows(job.late.read().select("seq"), [(4,)])
 
 
+def test_wall_clock_panes_of_rows_that_arrive_out_of_order(folder, inbox):
+    rng, batches = random.Random(8), []
+    for start in range(0, 100, 25):
+        arrivals = sorted(rng.choices(range(start, start + 25), k=150))
+        events = [(rng.randrange(rng.choice([2, 60])), rng.choice("xy"), at - rng.randrange(14), at) for at in arrivals]
+        job = catch_up(EarlyPanes(folder, PaneSettings(clock="arrived_at", drop_late=True)), inbox.send_events(*events))
+        batches.append(inbox.sent[-len(events) :])
+    job.finish()
+    emitted = job.emitted.read().select("dedup_key", "pane_no", "opened_at", "seq", "n_copies")
+    assert_rows(emitted, model.wall_clock_panes(batches))
+    assert_rows(job.late.read().select("seq"), [(m.seq,) for m in model.late_arrivals(inbox.sent)])
+
+
 def test_a_pane_fires_while_the_source_is_quiet(folder, inbox):
     job = EarlyPanes(folder, PaneSettings(firing_delay=timedelta(seconds=1), clock="arrived_at"))
     live = inbox.send_events(("a", "x", 0), ("a", "x", 1)).withColumn("arrived_at", dates.now())
