@@ -1,5 +1,7 @@
 """What can be told from JSON text inside the JVM, without building its tree."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,6 +31,16 @@ def top_level_keys(event: ColumnOrName) -> Column:
     return F.array_distinct(F.map_keys(F.from_json(event, "map<string, string>", _STRICT)))
 
 
+def member_texts(event_json: Column, names: Iterable[str]) -> Column:
+    """A struct of some top-level members as text: a string itself, anything else as it is written."""
+    return F.from_json(quote_fractions(event_json), ", ".join(f"{name} string" for name in names), ANY_SIZE)
+
+
+def is_string_member(event_json: Column, name: str) -> Column:
+    """Whether a top-level member is a string."""
+    return F.schema_of_variant(F.from_json(event_json, f"{name} variant", ANY_SIZE)[name]) == "STRING"
+
+
 def rejection_reason(text: ColumnOrName) -> Column:
     """Why a message is no event: ``empty``, ``not_object`` (some other JSON value) or ``malformed``."""
     is_empty = F.coalesce(F.ltrim(text, F.lit(_WHITE_SPACE)), F.lit("")) == ""

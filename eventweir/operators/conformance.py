@@ -13,9 +13,9 @@ from eventweir.functions.shapes import (
     FIELD,
     STAMP,
     FitRule,
+    exceeds_limits,
     first_flaw,
     has_case_twins,
-    is_too_deep,
     stamp_field,
     typed_fields,
     value_fits,
@@ -97,7 +97,7 @@ def check_shapes(shapes: DataFrame, catalog: DataFrame, fits: FitRule = value_fi
     tables = catalog.selectExpr("table_name", "true AS table_exists").distinct()
 
     is_storable = F.isnull("flaw")
-    cannot_be_added = has_case_twins("new_fields.field_path") | is_too_deep("new_fields")
+    cannot_be_added = has_case_twins("new_fields.field_path") | exceeds_limits("new_fields")
     is_blocked = ~is_storable | F.col("has_conflict") | cannot_be_added
     verdict = (
         F.when(~is_storable, "unstorable")

@@ -28,8 +28,10 @@ from eventweir.functions.trees import CLEAN_NAMES, CONTAINERS, Tree, describe, n
 from eventweir.operators.parsing import rows_of_message
 from eventweir.operators.partitioning import spread
 
+# The top-level members that choose an event's table, and those that a load needs.
 ROUTING = ("Source", "Type")
-ENVELOPE = ("Id", *ROUTING, "CreatedAt")
+ENVELOPE = ("Id", *ROUTING)
+# The session key of all events without an Id.
 NO_ID = "NoId"
 
 _MEMBER = "struct<kind: string, text: string>"

@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.functions import dates
-from eventweir.functions.json_text import count_leaves
-from eventweir.operators.events import scalar_text
+from eventweir.functions.json_text import count_leaves, is_string_member, member_texts
 from eventweir.warehouse.schema import Field
 from eventweir.warehouse.tables import INGEST_DAY, TableDefinition
 
@@ -30,14 +29,23 @@ def fallback_definition(name: str) -> TableDefinition:
 
 
 def with_fallback_columns(events: DataFrame, marked: Column | bool = False) -> DataFrame:
-    """Add the fallback table's columns. Where ``marked`` holds, missing members get markers, else nulls."""
-    members = {name: F.coalesce(scalar_text(name), F.when(F.lit(marked), marker)) for name, marker in MARKERS.items()}
-    others = {
-        "MessagePayload": F.col("event_json"),
+    """Add the fallback table's columns, from ``event_json`` and ``arrived_at``.
+
+    An array or object counts as a missing member. Where ``marked`` holds, missing members get markers, else nulls.
+    """
+    event = F.col("event_json")
+
+    def member(name: str) -> Column:
+        text = F.col(f"members.{name}")
+        is_scalar = ~F.substring(text, 1, 1).isin("[", "{") | is_string_member(event, name)
+        return F.when(is_scalar, text).when(F.lit(marked), MARKERS[name])
+
+    columns = {name: member(name) for name in MARKERS} | {
+        "MessagePayload": event,
         "ProcessingTime": dates.processing_time("arrived_at"),
         INGEST_DAY: F.to_date("arrived_at"),
     }
-    return events.withColumns(members | others)
+    return events.withColumn("members", member_texts(event, MARKERS)).withColumns(columns).drop("members")
 
 
 def for_report(rows: DataFrame, *keys: str) -> DataFrame:

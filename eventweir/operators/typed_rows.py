@@ -15,6 +15,9 @@ from eventweir.functions.shapes import STAMP
 from eventweir.warehouse.schema import RECORD, SCALAR_TYPES, Field
 from eventweir.warehouse.tables import INGEST_DAY
 
+# Events were checked before, so one that cannot be read is a fault, and must not be stored as nulls.
+_READER = {**ANY_SIZE, "mode": "FAILFAST"}
+
 # No column of a table can have this name.
 _ARRIVAL = "~arrived_at"
 
@@ -38,7 +41,7 @@ class RowTyper:
 
     def rows(self, events: DataFrame, fields: Sequence[Field]) -> DataFrame:
         """Events that fit the fields as rows of them."""
-        event = F.from_json(self._text, self._read_as(fields, attrgetter("name")), ANY_SIZE)
+        event = F.from_json(self._text, self._read_as(fields, attrgetter("name")), _READER)
         renamed = event.cast(self._read_as(fields, attrgetter("column")))
         parsed = events.withColumn("event", renamed).selectExpr("event.*", f"arrived_at AS {quoted(_ARRIVAL)}")
 

@@ -16,13 +16,13 @@ from eventweir.warehouse.scratch import Scratch
 log = logging.getLogger(__name__)
 
 # Columns that hold an event's content, and columns that are worked out from it.
-CONTENT = ("payload", "event_json", "outline", "envelope", "old_stamp")
+_CONTENT = ("payload", "event_json", "outline", "envelope", "old_stamp")
 _DERIVED = ("is_event", "is_untyped", "dedup_key", "digest", "shape_id")
 
 
 def sort_out(events: DataFrame, n_pieces: int, scratch: Scratch) -> Fanout:
     """Sort events by ``destination`` and arrival, so that each file of a table holds a short stretch of one day."""
-    return Fanout(events.drop("payload", "outline", "old_stamp"), ["arrived_at", F.xxhash64("seq")], n_pieces, scratch)
+    return Fanout(events.drop("payload"), ["arrived_at", F.xxhash64("seq")], n_pieces, scratch)
 
 
 def deliver(
@@ -73,6 +73,6 @@ def deliver(
 
 def quarantine(events: DataFrame, dataset: Dataset, load_id: str) -> None:
     """Set aside the messages that are no events, with their raw text, a reason and their place in the source."""
-    origin = [name for name in events.columns if name not in (*CONTENT, *_DERIVED)]
+    origin = [name for name in events.columns if name not in (*_CONTENT, *_DERIVED)]
     rejected = events.where("NOT is_event").select(*origin, rejection_reason("payload").alias("reason"), "payload")
     dataset.side_output("quarantine").append(rejected.hint("rebalance"), load_id)

@@ -28,7 +28,7 @@ _REPLAY_OUTCOME = """
 def _check(events: DataFrame, dataset: Dataset, load_id: str, scratch: Scratch) -> tuple[DataFrame, int]:
     """The events, parsed once, with their event table's ``verdict``; and into how many pieces to sort them."""
     dataset.require_migrated(dataset.fallback_table)
-    kept = scratch.keep(with_shape_id(events))
+    kept = scratch.keep(with_shape_id(events).drop("envelope", "old_stamp"))
     event_tables = dataset.catalog.pin(load_id).where(F.col("table_name") != dataset.fallback_table)
     return with_verdicts(kept, event_tables, scratch).drop("n_new", "n_misfit"), piece_count(kept)
 
@@ -63,7 +63,7 @@ def reinsert(refused: DataFrame, dataset: Dataset, load_id: str, retry: RetryPol
     its ``event_id`` and its new ``processing_time``.
     """
     reinsertions, fallback = dataset.side_output("reinsertions"), F.lit(dataset.fallback_table)
-    parsed = read_events(refused, "event_json", "outline", normalize=False)
+    parsed = read_events(refused, "event_json", "outline", normalize=False).withColumn("event_id", scalar_text("Id"))
     with Scratch(dataset.spark) as scratch:
         rows, n_pieces = _check(parsed, dataset, load_id, scratch)
         destination = F.when(F.col("verdict") == "accepted", F.col("table_name")).otherwise(fallback)
@@ -73,7 +73,7 @@ def reinsert(refused: DataFrame, dataset: Dataset, load_id: str, retry: RetryPol
             "table_name",
             "verdict",
             F.when(F.col("is_diverted"), fallback).otherwise(F.col("destination")).alias("written_to"),
-            scalar_text("Id").alias("event_id"),
+            "event_id",
             dates.processing_time("arrived_at").alias("processing_time"),
         )
         reinsertions.append(report, load_id)
@@ -95,8 +95,8 @@ def replay_fallback(rows: DataFrame, dataset: Dataset, load_id: str, retry: Retr
         restored = (
             events.where("outcome = 'restored'")
             .groupBy("table_name", "digest")
-            .agg(F.min(F.struct("event_json", "envelope")).alias("event"))
-            .selectExpr("table_name AS destination", "digest AS seq", "event.*")
+            .agg(F.min("event_json").alias("event_json"))
+            .selectExpr("table_name AS destination", "digest AS seq", "event_json")
             .withColumn("arrived_at", dates.now())
         )
         remaining = events.where("outcome != 'restored'").select(*FALLBACK_COLUMNS, INGEST_DAY)

@@ -1,7 +1,7 @@
 """The ingestion itself, for one bounded set of messages: a backfill, or one micro-batch of a stream.
 
-Messages are parsed once. Schemas are then decided on the distinct shapes, and copies on keys and times, so
-the events themselves are shuffled only to be sorted by table.
+Messages are parsed once. Schemas are then decided on the distinct shapes, and copies on keys and times. Whole
+events are only joined with those decisions, which are usually small enough to broadcast, and sorted by table.
 
 Every message ends with one outcome, recorded in the dataset's ledger:
 
@@ -28,7 +28,7 @@ from eventweir.operators.evolution import Growth, first_shapes
 from eventweir.operators.fallback import fallback_definition
 from eventweir.operators.partitioning import piece_count
 from eventweir.operators.sessions import SESSION_GAP, mark_copies
-from eventweir.plans.delivery import CONTENT, deliver, quarantine, sort_out
+from eventweir.plans.delivery import deliver, quarantine, sort_out
 from eventweir.plans.schema_changes import grow_catalog
 from eventweir.runtime import in_parallel, observe
 from eventweir.warehouse.append_log import AppendLog
@@ -47,7 +47,7 @@ DEDUP_SCOPES = {"none": (), "refused": ("reinserted",), "all": ("stored", "reins
 IN_OWN_TABLE = "outcome IN ('stored', 'reinserted')"
 IN_FALLBACK = "outcome IN ('untyped', 'clash', 'diverted')"
 
-_OUTCOME_WITH_COPIES = """
+_OUTCOME_BEFORE_DEDUP = """
     CASE WHEN NOT is_event THEN 'rejected'
          WHEN is_untyped THEN 'untyped'
          WHEN verdict = 'accepted' THEN 'stored'
@@ -113,7 +113,7 @@ def load_events(
     dataset.require_migrated(dataset.fallback_table)
 
     with Scratch(dataset.spark) as scratch:
-        keyed = with_shape_id(with_identity(events)).drop("old_stamp")
+        keyed = with_shape_id(with_identity(events)).drop("envelope", "old_stamp")
         events, found = scratch.keep_measured(keyed, n_rejected=F.count_if(~F.col("is_event")))
         shapes = first_shapes(events.where("NOT is_untyped"))
         jobs = [lambda: grow_catalog(dataset.catalog, shapes, load_id, scratch)]
@@ -122,7 +122,7 @@ def load_events(
         growth, *_ = in_parallel(dataset.spark, jobs)
 
         decided = _with_destination(_with_outcomes(events, growth, settings, earlier, scratch), dataset)
-        fanout = sort_out(decided, piece_count(events), scratch)
+        fanout = sort_out(decided.drop("is_event", "is_untyped"), piece_count(events), scratch)
         delivered = deliver(fanout, dataset, load_id, settings.retry, F.col("outcome") == "clash", localized)
         _record(delivered, ledger, load_id)
     return ledger.read_loads(load_id)
@@ -131,7 +131,7 @@ def load_events(
 def _record(delivered: DataFrame, ledger: AppendLog, load_id: str) -> None:
     """Write every message's outcome, without its content, and log the totals."""
     outcomes = delivered.withColumn("outcome", F.expr("if(is_diverted, 'diverted', outcome)"))
-    entries = outcomes.drop(*CONTENT, "destination", "is_diverted", "is_event", "is_untyped")
+    entries = outcomes.drop("event_json", "destination", "is_diverted")
     entries, totals = observe(entries, **{outcome: F.count_if(F.col("outcome") == outcome) for outcome in OUTCOMES})
     if ledger.append(entries, load_id):
         log.info("load %s is complete: %s", load_id, totals.get)
@@ -142,7 +142,7 @@ def _with_outcomes(
 ) -> DataFrame:
     """Add each event's ``outcome`` and, for a duplicate, ``kept_id``."""
     judged = per_event(events, growth.shapes, "verdict", "clashes")
-    judged = judged.withColumn("outcome", F.expr(_OUTCOME_WITH_COPIES)).drop("verdict", "clashes")
+    judged = judged.withColumn("outcome", F.expr(_OUTCOME_BEFORE_DEDUP)).drop("verdict", "clashes")
     # Where no table had to grow, every event was either stored or is bound for the fallback table.
     if settings.dedup_scope == "none" or (settings.dedup_scope == "refused" and not growth.has_grown):
         return judged.withColumn("kept_id", F.lit(None).cast(events.schema["seq"].dataType))

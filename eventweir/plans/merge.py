@@ -38,11 +38,12 @@ def merge_by_id(messages: DataFrame, dataset: Dataset, table_name: str, load_id:
     if merges.has(load_id):
         return merges.read_loads(load_id)
     with Scratch(dataset.spark) as scratch:
-        events = scratch.keep(with_shape_id(events_for(messages, dataset, table_name)))
+        parsed = events_for(messages, dataset, table_name).withColumn("event_id", F.col("envelope.Id.text"))
+        events = scratch.keep(with_shape_id(parsed).drop("envelope", "old_stamp"))
         growth = grow_catalog(dataset.catalog, first_shapes(events), load_id, scratch)
         table = dataset.table_or_empty(table_name)
 
-        events = per_event(events, growth.shapes, "clashes").withColumn("event_id", F.col("envelope.Id.text"))
+        events = per_event(events, growth.shapes, "clashes")
         stored = dataset.scan([table], "Id").where(F.col("load_id") != load_id)
         taken = scratch.keep(_taken_ids(events.where("NOT clashes"), stored.selectExpr("value AS event_id")))
         decided = events.join(taken, "event_id", "left")

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventweir.operators.events import ROUTING, read_events, typed_events
+from eventweir.operators.events import ENVELOPE, read_events, typed_events
 from eventweir.operators.sessions import SESSION
 from eventweir.plans.audits import destinations
 from eventweir.plans.ingestion import DEFAULT_SETTINGS, IN_FALLBACK, IN_OWN_TABLE, LoadSettings
@@ -148,7 +148,7 @@ def stream_session_dedup(spark: SparkSession, data_dir: str, output: str | None
     folder = output_folder(spark, output)
     deliveries = _deliveries(spark, data_dir, folder)
     job = SessionDedup(folder, disorder=deliveries.disorder("publish_time"))
-    job.run_to_end(typed_events(delivery_messages(deliveries.stream()), "event_json", envelope=["Id", *ROUTING]))
+    job.run_to_end(typed_events(delivery_messages(deliveries.stream()), "event_json", envelope=ENVELOPE))
     return job.emitted.read().selectExpr(
         "seq AS message_id", "dedup_key", "table_name", "session_start", "session_end", "n_copies"
     )

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from eventweir.functions.columns import approx_distinct
 from eventweir.functions.dates import millis_between
-from eventweir.operators.events import ROUTING, read_events, route, with_identity
+from eventweir.operators.events import read_events, route, with_identity
 from eventweir.operators.sessions import SESSION, with_sessions
 from eventweir.warehouse.scratch import Scratch
 
 
 def _events(messages: DataFrame) -> DataFrame:
-    events = route(read_events(messages, "event_json", envelope=["Id", *ROUTING]))
+    events = route(read_events(messages, "event_json"))
     return with_identity(events).withColumn("event_id", F.col("envelope.Id.text"))
 
 

@@ -58,6 +58,8 @@ RAW_EVENTS = [
     '{"source":{"x":1},"type":5,"id":[1,"a"],"created_at":{"a":1}}',
     '{"source":"","type":"","id":""}',
     '{"source":"s","type":"Fallback Table","id":1.50,"created_at":true}',
+    '{"source":"[1]","id":"{}","created_at":[1]}',
+    '{"source":1e-5,"id":' + "7" * 1200 + ',"created_at":12345678.5}',
     '{"source":"App.x","type":"a--WasSent"}',
     '{"source":"app x","type":"A wassent"}',
     '{"source":"s","type":"' + "long" * 100 + '"}',

@@ -73,3 +73,11 @@ def test_sentinel_times_at_both_ends_of_the_calendar_are_stored(spark, dataset):
     }
     load_messages(messages_of(spark, [{"source": "s", "type": "t", "at": list(times)}]), dataset, "load", NO_WAITING)
     assert list(map(str, dataset.table("s_t").read().first().At)) == list(times.values())
+
+
+def test_a_key_too_long_for_spark_sends_only_its_event_to_the_fallback_table(spark, dataset):
+    events = [{"source": "s", "type": "t", "k" * length: 1} for length in (50_000, 50_001)]
+    ledger = load_messages(messages_of(spark, events), dataset, "load", NO_WAITING)
+    assert_rows(ledger.select("seq", "outcome"), [(0, "reinserted"), (1, "clash")])
+    assert dataset.table("s_t").read().first()[0] == 1
+    assert len(dataset.table("fallback_table").read().first().MessagePayload) > 50_001
