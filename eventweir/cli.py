@@ -2,7 +2,6 @@
 
 import argparse
 import logging
-import pkgutil
 import shlex
 from collections.abc import Sequence
 from datetime import timedelta
@@ -16,6 +15,7 @@ from eventweir.operators.events import read_events
 from eventweir.plans.fixed_schemas import first_write
 from eventweir.plans.ingestion import DEDUP_SCOPES, DEFAULT_SETTINGS, LoadSettings, load_messages, migrate, verify_load
 from eventweir.plans.recovery import recover
+from eventweir.queries import listing
 from eventweir.sources.files import read_message_files
 from eventweir.sources.kafka import KafkaConnection, log_messages, read_brokers
 from eventweir.sources.pubsub import read_subscription
@@ -35,11 +35,15 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one mode. An unknown mode or option is reported before Spark is started."""
     parser = _parser()
     options = parser.parse_args(argv)
+    if options.mode == "list":
+        print(listing.overview())
+        return 0
     if options.action is _stream and bool(options.subscription) == any((options.topic, options.input, options.follow)):
         parser.error(f"{options.mode} needs either --subscription, or --topic, --input or --follow")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("eventweir").setLevel(logging.INFO)
-    options.action(SparkSession.builder.appName(f"eventweir {options.mode}").getOrCreate(), options)
+    builder = SparkSession.builder.appName(f"eventweir {options.mode}").config("spark.ui.enabled", options.ui)
+    options.action(builder.getOrCreate(), options)
     return 0
 
 
@@ -126,6 +130,7 @@ class _Parser(argparse.ArgumentParser):
 
 def _parser() -> argparse.ArgumentParser:
     parser = _Parser("eventweir", description=__doc__, fromfile_prefix_chars="@")
+    parser.add_argument("--ui", action="store_true", help="serve Spark's web page while the job runs")
     modes = parser.add_subparsers(dest="mode", required=True)
     streaming = [_dataset_options, _stream_options, _topic_option, _copy_options, _retry_options]
     one_off = [_dataset_options, _input_options, _retry_options]
@@ -143,6 +148,7 @@ def _parser() -> argparse.ArgumentParser:
         mode.set_defaults(action=action)
         for add_options in option_groups:
             add_options(mode)
+    modes.add_parser("list", help="say what each of the ready-made queries does")
     return parser
 
 
@@ -213,11 +219,8 @@ def _property(text: str) -> tuple[str, str]:
     return name, value
 
 
-def _query(name: str) -> object:
-    try:
-        query = pkgutil.resolve_name(f"eventweir.queries.{name}")
-    except (AttributeError, ValueError):
-        query = None
-    if not callable(query):
-        raise argparse.ArgumentTypeError(f"there is no query {name!r}")
-    return query
+def _query(name: str) -> listing.Query:
+    queries = listing.all_queries()
+    if name not in queries:
+        raise argparse.ArgumentTypeError(f"there is no query {name!r}; see 'eventweir list'")
+    return queries[name]

@@ -3,6 +3,7 @@
 import json
 import shutil
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql.streaming import DataStreamReader
@@ -105,6 +106,11 @@ def test_report(spark, log, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).count() == 4
 
 
+def test_the_page_of_queries_is_what_list_prints(capsys):
+    main(["list"])
+    assert capsys.readouterr().out == (Path(__file__).parent.parent / "docs/queries.md").read_text()
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [
