@@ -28,7 +28,9 @@ def is_event(text: ColumnOrName) -> Column:
 
 def top_level_keys(event: ColumnOrName) -> Column:
     """The distinct top-level keys of a message for which ``is_event`` holds."""
-    return F.array_distinct(F.map_keys(F.from_json(event, "map<string, string>", _STRICT)))
+    # The quick way gives up on very long numbers and strings.
+    thorough = F.map_keys(F.from_json(event, "map<string, string>", _STRICT))
+    return F.array_distinct(F.coalesce(F.json_object_keys(event), thorough))
 
 
 def member_texts(event_json: Column, names: Iterable[str]) -> Column:
