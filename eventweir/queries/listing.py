@@ -40,11 +40,15 @@ def overview() -> str:
 
 
 def _queries_in(module: ModuleType) -> dict[str, Query]:
-    """The public functions of a module that return a frame."""
     area = module.__name__.rpartition(".")[2]
     own = [f for f in vars(module).values() if inspect.isfunction(f) and f.__module__ == module.__name__]
-    public = [f for f in own if not f.__name__.startswith("_")]
-    return {f"{area}.{f.__name__}": f for f in public if inspect.signature(f).return_annotation is DataFrame}
+    return {f"{area}.{f.__name__}": f for f in own if _is_query(f)}
+
+
+def _is_query(function: Callable) -> bool:
+    """Whether a function is public, takes the folder of tables and returns a frame."""
+    signature, is_public = inspect.signature(function), not function.__name__.startswith("_")
+    return is_public and "data_dir" in signature.parameters and signature.return_annotation is DataFrame
 
 
 def _summary(documented: object) -> str:
