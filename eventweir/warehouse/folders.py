@@ -105,3 +105,9 @@ class OwnFolder(Folder):
 
     def remove(self) -> None:
         self._file_system.delete(self._hadoop_path, True)
+        self._file_system.cancelDeleteOnExit(self._hadoop_path)
+
+    def remove_at_exit(self) -> None:
+        """Make the folder now, and have it removed when the application ends."""
+        self._file_system.mkdirs(self._hadoop_path)
+        self._file_system.deleteOnExit(self._hadoop_path)

@@ -16,15 +16,13 @@ ROW_GROUP_BYTES = 4 << 20
 
 
 def shared_folder(spark: SparkSession) -> Folder:
-    """The folder that ``spark.checkpoint.dir`` names. Only a local session may go without one."""
+    """The folder that ``spark.checkpoint.dir`` names. Only a session without a cluster may go without one."""
     context = spark.sparkContext
-    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not path:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="eventweir-"))
-        path = context.getCheckpointDir()
-    return Folder(spark, path)
+    if path := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return Folder(spark, path)
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
+    return Folder(spark, f"file://{tempfile.gettempdir()}")
 
 
 class Scratch:
@@ -32,12 +30,14 @@ class Scratch:
 
     Results are written rather than cached: they outlive lost executors, later steps read only the columns
     they need, and the planner sees their size when it decides whether to broadcast one. As a context manager
-    the room is removed at the end; otherwise it stays for the frames that read from it.
+    the room is removed at the end. Otherwise it stays for the frames that read from it, until the application ends.
     """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, compression: str = "snappy"):
         self.spark = spark
+        self.compression = compression
         self.folder = shared_folder(spark).new("scratch")
+        self.folder.remove_at_exit()
 
     def __enter__(self) -> Scratch:
         return self
@@ -48,7 +48,7 @@ class Scratch:
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and return a frame that reads the result."""
         path = self.folder.new("step").path
-        splittable_writer(rows).parquet(path)
+        splittable_writer(rows).parquet(path, compression=self.compression)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def keep_measured(self, rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
