@@ -101,10 +101,11 @@ def hamming_links(
 def group_masks(n_groups: float, radius: int) -> list[int]:
     """Bit masks that each make about ``n_groups`` groups, and of which ``radius`` changed bits leave one untouched.
 
-    Those bits fall into at most ``radius`` blocks, so every choice of all blocks but that many is a mask. The
-    single mask 0, which makes one group, is chosen where that is less work.
+    Those bits fall into at most ``radius`` blocks, so every choice of all blocks but that many is a mask. A small
+    corpus gets the fewest groups that save any comparisons. Only for a radius so wide that none do is there just
+    the mask 0, which makes one group.
     """
-    wanted_bits = math.ceil(math.log2(max(1, n_groups)))
+    wanted_bits = math.ceil(math.log2(max(radius + 2, n_groups)))
     best, least_work = [0], 1.0
     for n_agreeing in range(1, min(wanted_bits, BITS - radius) + 1):
         n_blocks = n_agreeing + radius
