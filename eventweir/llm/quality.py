@@ -82,10 +82,9 @@ class QualityModel:
 def text_statistics(text: ColumnOrName = "text") -> Column:
     """The ``STATISTICS`` of a whole text, each from 0 to 1. A null or empty text has no share of anything."""
 
-    def measure_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def measure_texts(texts: pa.Array) -> pa.Array:
         kinds = np.array([CHARACTER_KINDS.index(_kind(chr(point))) for point in range(1 << 16)], np.uint8)
-        for texts in batches:
-            yield as_lists(np.array([_measure(text, kinds) for text in each(texts)]).reshape(-1, len(STATISTICS)))
+        return as_lists(np.array([_measure(text, kinds) for text in each(texts)]).reshape(-1, len(STATISTICS)))
 
     return F.arrow_udf(measure_texts, "array<double>")(whole_text(text))
 
