@@ -1,7 +1,8 @@
 """Thin out each key's times: take the first, then the first that is at least a given spacing later, and so on.
 
-Every choice depends on the one before, yet a busy key's times must not meet in one task. They needn't:
-counted in steps of one spacing from the last time taken, the next ones to take lie at the very start of
+Every choice depends on the one before, yet a busy key's times must not meet in one task. They needn't.
+A time that follows a gap of one spacing is always taken, so the stretches between such gaps are walked side by
+side. And counted in steps of one spacing from the last time taken, the next ones to take lie at the very start of
 their steps when times are dense. So only the first few times of each step are gathered and walked. If the
 walk ever needs a time that was left out, it stops, and another pass takes over from there. The result is
 exact, and what one task holds of a key is bounded by the time span, not by the number of rows.
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventweir.functions.dates import slot_of
+from eventweir.operators.sessions import with_sessions
 from eventweir.warehouse.scratch import Scratch
 
 TIMES_PER_STEP = 512
@@ -29,29 +31,30 @@ def thin_out(
     per_step: int = TIMES_PER_STEP,
 ) -> DataFrame:
     """Of rows that are unique by keys and time, those taken, numbered per key from 1 in ``taken_no``."""
-    pending = points.withColumns({"step": slot_of(F.col(time), spacing), "n_taken": F.lit(0)})
-    passes = []
+    keyed = points.select(F.struct(*keys), time, F.struct("*")).toDF("dedup_key", "event_time", "point")
+    stretched = scratch.keep(with_sessions(keyed, spacing).selectExpr("point.*", "session_start AS stretch"))
+    pending = stretched.withColumn("step", slot_of(F.col(time), spacing, F.col("stretch")))
+    stretch, passes = [*keys, "stretch"], []
     while True:
-        walks = _walk(pending, keys, time, spacing, per_step)
+        walks = _walk(pending, stretch, time, spacing, per_step)
         walks, found = scratch.keep_measured(walks, n_stopped=F.count_if("has_stopped"))
         passes.append(walks)
         if not found["n_stopped"]:
             break
-        origin, n_taken = F.element_at("taken", -1)[time], F.col("n_taken") + F.size("taken")
-        stopped = walks.where("has_stopped").select(*keys, origin.alias("origin"), n_taken.alias("n_taken"))
-        ahead = points.join(stopped, list(keys)).withColumn("step", slot_of(F.col(time), spacing, F.col("origin")))
-        pending = ahead.where("step > 0").select(*points.columns, "step", "n_taken")
+        stopped = walks.where("has_stopped").select(*stretch, F.element_at("taken", -1)[time].alias("origin"))
+        ahead = stretched.join(stopped, stretch).withColumn("step", slot_of(F.col(time), spacing, F.col("origin")))
+        pending = ahead.where("step > 0").select(*stretched.columns, "step")
 
-    taken = reduce(DataFrame.union, passes).selectExpr(*keys, "n_taken", "posexplode(taken) AS (place, point)")
-    return taken.selectExpr(*keys, "point.*", "bigint(n_taken + place + 1) AS taken_no").drop("step", "rank")
+    taken = reduce(DataFrame.union, passes).select(*keys, F.inline("taken")).drop("step", "rank")
+    return taken.withColumn("taken_no", F.row_number().over(Window.partitionBy(*keys).orderBy(time)).cast("bigint"))
 
 
 def _walk(pending: DataFrame, keys: Sequence[str], time: str, spacing: timedelta, per_step: int) -> DataFrame:
     """Per key, the points ``taken`` from the heads of its steps, and whether the walk ``has_stopped`` short."""
     rank = F.row_number().over(Window.partitionBy(*keys, "step").orderBy(time))
     heads = pending.withColumn("rank", rank).where(F.col("rank") <= per_step)
-    point = F.struct(time, *(name for name in heads.columns if name not in (*keys, time, "n_taken")))
-    gathered = heads.groupBy(*keys, "n_taken").agg(F.sort_array(F.collect_list(point)).alias("points"))
+    point = F.struct(time, *(name for name in heads.columns if name not in (*keys, time)))
+    gathered = heads.groupBy(*keys).agg(F.sort_array(F.collect_list(point)).alias("points"))
 
     def advance(walk: Column, point: Column) -> Column:
         last = F.element_at(walk["taken"], -1)
@@ -64,4 +67,4 @@ def _walk(pending: DataFrame, keys: Sequence[str], time: str, spacing: timedelta
         )
 
     start = F.expr("struct(array(get(points, 0)) AS taken, false AS has_stopped)")
-    return gathered.withColumn("walk", F.aggregate("points", start, advance)).select(*keys, "n_taken", "walk.*")
+    return gathered.withColumn("walk", F.aggregate("points", start, advance)).select(*keys, "walk.*")

@@ -66,6 +66,15 @@ def test_thinning_is_exact_however_few_times_a_step_may_gather(spark, scratch, p
     assert_rows(thin_out(frame, ["key"], "time", spacing, scratch, per_step), expected)
 
 
+def test_bursts_of_one_key_are_thinned_in_one_pass(spark, scratch):
+    points = [("k", minute(61 * burst + step)) for burst in range(50) for step in range(30)]
+    frame = local_frame(spark, points, "key string, time timestamp_ntz")
+    taken = [minute(61 * burst + step) for burst in range(50) for step in (0, 12, 24)]
+    thinned = thin_out(frame, ["key"], "time", timedelta(minutes=12), scratch, per_step=3)
+    assert_rows(thinned, [("k", time, number) for number, time in enumerate(taken, 1)])
+    assert len(scratch.folder.names("step")) == 2
+
+
 def test_block_wise_folds_equal_plain_windows(spark):
     rng = random.Random(6)
     positions = rng.sample(range(-3 * BLOCK, 5 * BLOCK), 400)
