@@ -15,6 +15,7 @@ from eventweir.operators.events import read_events
 from eventweir.plans.fixed_schemas import first_write
 from eventweir.plans.ingestion import DEDUP_SCOPES, DEFAULT_SETTINGS, LoadSettings, load_messages, migrate, verify_load
 from eventweir.plans.recovery import recover
+from eventweir.plans.resume import ingest_unread
 from eventweir.queries import listing
 from eventweir.sources.files import read_message_files
 from eventweir.sources.kafka import KafkaConnection, log_messages, read_brokers
@@ -60,7 +61,7 @@ def _stream(spark: SparkSession, options: Options) -> None:
     if options.subscription:
         messages = read_subscription(spark, options.subscription, options.retention)
     elif options.input:
-        messages = Replay(_stored_log(spark, options), ["seq"], job.checkpoint).stream()
+        messages = Replay(_stored_log(spark, options), "seq", job.checkpoint)
     elif options.follow:
         messages = _subscribed(stream_files(spark, options.follow, "kafka_records"), options)
     else:
@@ -74,6 +75,12 @@ def _backfill(spark: SparkSession, options: Options) -> None:
     verify_load(dataset, options.load_id)
 
 
+def _resume(spark: SparkSession, options: Options) -> None:
+    records = read_files(spark, options.input, "kafka_records")
+    commits = read_files(spark, options.commits, "offset_commits")
+    ingest_unread(records, commits, options.group, _dataset(spark, options), _settings(options))
+
+
 def _load_files(spark: SparkSession, options: Options) -> None:
     messages = read_message_files(spark, options.input)
     first_write(messages, _dataset(spark, options), options.load_id, _retry(options))
@@ -104,7 +111,7 @@ def _report(spark: SparkSession, options: Options) -> None:
 
 
 def _dataset(spark: SparkSession, options: Options) -> Dataset:
-    return Dataset(spark, options.warehouse, options.dataset, options.project, options.fallback_table)
+    return Dataset(spark, options.warehouse, options.dataset, options.project, options.fallback_table, options.database)
 
 
 def _retry(options: Options) -> RetryPolicy:
@@ -134,11 +141,13 @@ def _parser() -> argparse.ArgumentParser:
     modes = parser.add_subparsers(dest="mode", required=True)
     streaming = [_dataset_options, _stream_options, _topic_option, _copy_options, _retry_options]
     one_off = [_dataset_options, _input_options, _retry_options]
+    resuming = [_dataset_options, _resume_options, _copy_options, _retry_options]
     for name, action, option_groups, purpose in (
         ("migrate", _migrate, [_dataset_options, _migrate_options], "create or update the fallback table"),
         ("run", _stream, streaming, "stream messages into the dataset"),
         ("update", _stream, streaming, "take over from a stopped run, with new settings or code"),
         ("backfill", _backfill, [*one_off, _topic_option, _copy_options], "load a stored Kafka log once"),
+        ("resume", _resume, resuming, "load what a consumer group hasn't read of a stored log, and commit"),
         ("load-files", _load_files, one_off, "load text files into the tables as they stand"),
         ("recover", _recover, [*one_off, _copy_options], "widen tables for refused rows and write those again"),
         ("deduplicate", _deduplicate, [_pane_options], "stream refused rows through sessions that fire early"),
@@ -157,6 +166,13 @@ def _dataset_options(mode: argparse.ArgumentParser) -> None:
     mode.add_argument("--project", help="the first part of table addresses")
     mode.add_argument("--dataset", default="events")
     mode.add_argument("--fallback-table", default=FALLBACK_TABLE, metavar="NAME")
+    mode.add_argument("--database", metavar="NAME", help="where in Spark's catalog other sessions find the tables")
+
+
+def _resume_options(mode: argparse.ArgumentParser) -> None:
+    mode.add_argument("--input", required=True, metavar="PATH")
+    mode.add_argument("--commits", required=True, metavar="PATH", help="the offsets that consumer groups committed")
+    mode.add_argument("--group", required=True, metavar="ID", help="the consumer group to take over from")
 
 
 def _migrate_options(mode: argparse.ArgumentParser) -> None:

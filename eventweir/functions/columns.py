@@ -19,6 +19,12 @@ def digest(text: ColumnOrName) -> Column:
     return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
 
 
+def checksum(*columns: ColumnOrName) -> Column:
+    """An aggregate: a short text that changes with the rows' values, but not with their order."""
+    total = F.sum(F.xxhash64(*columns).cast("decimal(28)"))
+    return F.substring(F.sha2(F.concat_ws(":", F.count("*"), total), 256), 1, 32)
+
+
 def approx_distinct(value: ColumnOrName, bits: int = 14) -> Column:
     """An aggregate: about how many values differ. The standard error is 0.8% at 14 bits, and 1.6% at 12."""
     return F.least(F.hll_sketch_estimate(F.hll_sketch_agg(value, bits)), F.count(value))

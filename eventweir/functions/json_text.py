@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from eventweir.functions.columns import ColumnOrName, digest
 
 # Spark reads JSON leniently and limits the size of tokens unless told otherwise.
-ANY_SIZE = {"maxNumLen": str(2**31 - 1), "maxStringLen": str(2**31 - 1)}
+ANY_SIZE = dict.fromkeys(("maxNumLen", "maxStringLen", "maxNestingDepth"), str(2**31 - 1))
+# Its limit on keys cannot be lifted: 50,000 UTF-16 units, and so at least this many characters.
+LONGEST_KEY = 25_000
 _STRICT = {
     **ANY_SIZE,
     "allowSingleQuotes": "false",
@@ -22,25 +24,20 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 def is_event(text: ColumnOrName) -> Column:
     """Whether a message starts with a complete, strict JSON object. Never null."""
     opens_object = F.ltrim(text, F.lit(_WHITE_SPACE)).startswith("{")
-    is_sound = F.isnull(F.from_json(text, "broken string", _STRICT)["broken"])
+    is_sound = F.isnull(F.from_json(_without_long_keys(text), "broken string", _STRICT)["broken"])
     return F.coalesce(opens_object & is_sound, F.lit(False))
 
 
-def top_level_keys(event: ColumnOrName) -> Column:
-    """The distinct top-level keys of a message for which ``is_event`` holds."""
-    # The quick way gives up on very long numbers and strings.
-    thorough = F.map_keys(F.from_json(event, "map<string, string>", _STRICT))
-    return F.array_distinct(F.coalesce(F.json_object_keys(event), thorough))
-
-
 def member_texts(event_json: Column, names: Iterable[str]) -> Column:
     """A struct of some top-level members as text: a string itself, anything else as it is written."""
-    return F.from_json(quote_fractions(event_json), ", ".join(f"{name} string" for name in names), ANY_SIZE)
+    schema = ", ".join(f"{name} string" for name in names)
+    return F.from_json(_without_long_keys(quote_fractions(event_json)), schema, ANY_SIZE)
 
 
 def is_string_member(event_json: Column, name: str) -> Column:
     """Whether a top-level member is a string."""
-    return F.schema_of_variant(F.from_json(event_json, f"{name} variant", ANY_SIZE)[name]) == "STRING"
+    member = F.from_json(_without_long_keys(event_json), f"{name} variant", ANY_SIZE)[name]
+    return F.schema_of_variant(member) == "STRING"
 
 
 def rejection_reason(text: ColumnOrName) -> Column:
@@ -74,5 +71,14 @@ def quote_fractions(event_json: Column) -> Column:
     """Put fractions in quotes where ``from_json`` would spell one anew, as ``1.0E10``, for a string column."""
     has_tiny_long_or_large = event_json.rlike(r"\.(?:000|[0-9]{9}|(?<=[0-9]{8}\.))")
     # From where the last match ended: group 1 skips strings, punctuation and integers, and group 2 is a fraction.
-    next_fraction = rf'\G((?:{_STRING}|[^"0-9-]++|-?[0-9]++(?!\.))*+)(-?[0-9]++\.[0-9]++)'
+    next_fraction = rf'\G((?:{_STRING}|[^"0-9-]++|-?[0-9]++(?!\.))*+)(-?[0-9]++\.[-+0-9eE]++)'
     return F.when(has_tiny_long_or_large, F.regexp_replace(event_json, next_fraction, '$1"$2"')).otherwise(event_json)
+
+
+def _without_long_keys(text: ColumnOrName) -> Column:
+    """The text with its sound keys that are too long for Spark made empty, which leaves it as valid as it was."""
+    character = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
+    # From where the last match ended: group 1 skips all but long keys. Matching ends at a string that is unsound.
+    others = rf'[^"]++|"{character}{{0,{LONGEST_KEY}}}+"|"{character}*+"(?!\s*:)'
+    emptied = F.regexp_replace(text, rf'\G((?:{others})*+)"{character}*+"', '$1""')
+    return F.coalesce(F.when(F.octet_length(text) > LONGEST_KEY, emptied), text)

@@ -18,10 +18,6 @@ FIELD = ("field_path", "field_type", "field_mode")
 # The key of a catalog row.
 COLUMN = ["table_name", "field_path"]
 
-# What Spark can store: the records and arrays that a column may nest, and the longest key that its JSON reader takes.
-MAX_NESTING = 160
-MAX_PATH_LENGTH = 50_000
-
 FitRule = Callable[[Column, Column], Column]
 
 
@@ -66,14 +62,6 @@ def first_flaw(fields: ColumnOrName) -> Column:
     ).cast("struct<reason: string, field_path: string>")
 
 
-def exceeds_limits(fields: ColumnOrName) -> Column:
-    """Whether a path is too long, or too deep with as many arrays as could lie between its records. Never null."""
-    n_records = F.array_max(F.transform(fields, lambda f: F.regexp_count(f["field_path"], F.lit(r"\."))))
-    n_arrays = F.size(F.filter(fields, lambda f: f["field_mode"] == "REPEATED"))
-    is_too_deep = F.zeroifnull(n_records + F.least(n_records, n_arrays)) > MAX_NESTING
-    return is_too_deep | F.exists(fields, lambda f: F.length(f["field_path"]) > MAX_PATH_LENGTH)
-
-
 def value_fits(field: Column, column: Column) -> Column:
     """Whether a field's values can be stored in a column: as they are, as NUMERIC, or as text."""
     sent, held = field["field_type"], column["field_type"]

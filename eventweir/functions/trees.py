@@ -6,10 +6,12 @@ and says what it holds; everything that relates messages to each other or to tab
 """
 
 import json
+import math
 import re
 import sys
 from calendar import monthrange
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from typing import Any
@@ -20,17 +22,25 @@ from eventweir.functions.names import ILLEGAL_IN_COLUMN, WORD_BREAK
 
 Tree = dict[str, Any]
 
-# Spark's JSON reader stops at this depth too.
-MAX_DEPTH = 1000
+
+@dataclass(frozen=True)
+class Numeral:
+    """A number that is kept as it was written, because a double would not hold it."""
+
+    text: str
+
 
 # An outline's entries are "<path> PART_BREAK <kind> PART_BREAK <IN_ARRAY or nothing>".
 ENTRY_BREAK, PART_BREAK, IN_ARRAY = "\x1e", "\x1f", "*"
+# How a key that was never cleaned is spelled in a path, so that no path stands for two fields.
+PATH_ESCAPES = {character: f"%{ord(character):02X}" for character in ("%", ".", ENTRY_BREAK, PART_BREAK)}
 
 JSON_KINDS = {
     type(None): "null",
     bool: "boolean",
     int: "integer",
     float: "number",
+    Numeral: "number",
     str: "string",
     list: "array",
     dict: "object",
@@ -38,22 +48,33 @@ JSON_KINDS = {
 CONTAINERS = frozenset((dict, list))
 
 _ZONE = ZoneInfo(LOCAL_ZONE)
+_PATH_SPELLING = str.maketrans(PATH_ESCAPES)
 _is_date = re.compile(DATE_PATTERN).fullmatch
 _is_datetime = re.compile(DATETIME_PATTERN).fullmatch
 # Every escape in a string; group 1 is half a surrogate pair that lacks its other half.
 _ESCAPE = re.compile(r"\\u[dD][89abAB]..\\u[dD][c-fC-F]..|(\\u[dD][89a-fA-F][0-9a-fA-F]{2})|\\.")
 # A quick test for a number with an exponent, and a scan past strings in which group 1 is such a number.
 _EXPONENT = re.compile(r"e[+-][0-9]{2,3}[,\]}]")
-_STRING_OR_NUMBER = re.compile(r'"(?:[^"\\]|\\.)*+"|([0-9.]++e[+-][0-9]+|Infinity)|[0-9.]+')
+_STRING_OR_NUMBER = re.compile(r'"(?:[^"\\]|\\.)*+"|([0-9.]++e[+-][0-9]+)|[0-9.]+')
 _ENCODER = json.JSONEncoder(ensure_ascii=False, check_circular=False, separators=(",", ":"), sort_keys=True)
 
 
-def decoder() -> Callable[[str], Tree | None]:
-    """A function giving the strict JSON object that a text starts with, or None."""
+def decoder(exact: bool = False) -> Callable[[str], Tree | None]:
+    """A function giving the strict JSON object that a text starts with, however deep it is, or None.
+
+    Fractions become doubles unless they are beyond their range or, if ``exact``, would be rounded.
+    """
     sys.set_int_max_str_digits(0)
-    sys.setrecursionlimit(max(sys.getrecursionlimit(), 5 * MAX_DEPTH))
+
+    def read_fraction(text: str) -> float | Numeral:
+        value = float(text)
+        return Numeral(text) if math.isinf(value) or (exact and _is_rounded(value, text)) else value
+
     # ``int`` refuses NaN and Infinity, which strict JSON doesn't have.
-    raw_decode = json.JSONDecoder(object_pairs_hook=_last_members, parse_constant=int).raw_decode
+    hooks = {"object_pairs_hook": _last_members, "parse_constant": int, "parse_float": read_fraction}
+    fast, deep = json.JSONDecoder(**hooks), json.JSONDecoder(**hooks)
+    # Unlike the scanner in C, this one and the walks below keep their frames on the heap.
+    deep.scan_once = json.scanner.py_make_scanner(deep)
 
     def decode(text: str) -> Tree | None:
         text = text.lstrip(" \t\r\n")
@@ -62,15 +83,25 @@ def decoder() -> Callable[[str], Tree | None]:
         if "\\u" in text:
             # Half a surrogate pair cannot be written as UTF-8.
             text = _ESCAPE.sub(lambda escape: "\\ufffd" if escape[1] else escape[0], text)
+        if (n_frames := 1000 + 2 * len(text)) > sys.getrecursionlimit():
+            sys.setrecursionlimit(n_frames)
         try:
-            tree = raw_decode(text)[0]
-            return tree if len(text) <= 2 * MAX_DEPTH or depth(tree) <= MAX_DEPTH else None
-        except (ValueError, RecursionError):
+            try:
+                return fast.raw_decode(text)[0]
+            except RecursionError:
+                return deep.raw_decode(text)[0]
+        except ValueError:
             return None
 
     return decode
 
 
+def _is_rounded(value: float, text: str) -> bool:
+    if value == 0:
+        return re.match("[-0.]*[1-9]", text) is not None
+    return Decimal(repr(value)) != Decimal(text)
+
+
 def _last_members(pairs: list[tuple[str, Any]]) -> Tree:
     """Of a repeated key, only the last member counts, and it counts at its own place."""
     members = dict(pairs)
@@ -151,17 +182,33 @@ def prune(value: Any, normalize: bool = False) -> Any:
 
 def dump(container: Tree | list) -> str:
     """Compact JSON with sorted keys and numbers without exponents, so that equal trees give equal text."""
-    text = _ENCODER.encode(container)
-    if "Infinity" in text or _EXPONENT.search(text):
+    try:
+        text = _ENCODER.encode(container)
+    except (TypeError, RecursionError):
+        return "".join(_spell(container, []))
+    if _EXPONENT.search(text):
         return _STRING_OR_NUMBER.sub(lambda token: _without_exponent(token[1]) if token[1] else token[0], text)
     return text
 
 
+def _spell(value: Any, parts: list[str]) -> list[str]:
+    """Append the text of what the encoder in C cannot write: a value that holds a ``Numeral`` or is very deep."""
+    kind = type(value)
+    if kind not in CONTAINERS:
+        parts.append(_ENCODER.encode(value) if kind is str or value is None else describe(value)[1])
+        return parts
+    parts.append("{" if kind is dict else "[")
+    for place, item in enumerate(sorted(value) if kind is dict else value):
+        parts.append(("," if place else "") + (f"{_ENCODER.encode(item)}:" if kind is dict else ""))
+        _spell(value[item] if kind is dict else item, parts)
+    parts.append("}" if kind is dict else "]")
+    return parts
+
+
 def _without_exponent(number: str) -> str:
     if "e" not in number and "." in number:
         return number
-    # A number beyond the range of doubles is written as the least power of ten that is.
-    digits = format(Decimal(re.sub("inf|Infinity", "1e309", number)), "f")
+    digits = format(Decimal(number), "f")
     return digits if "." in digits else digits + ".0"
 
 
@@ -172,6 +219,8 @@ def describe(value: Any) -> tuple[str, str]:
         return "string", value
     if kind is float:
         return "number", _without_exponent(repr(value))
+    if kind is Numeral:
+        return "number", value.text
     return JSON_KINDS[kind], str(value).lower() if kind is int or kind is bool else dump(value)
 
 
@@ -187,6 +236,16 @@ def n_leaves(container: Tree | list) -> int:
     return sum([n_leaves(child) if type(child) in CONTAINERS else 1 for child in children])
 
 
+def has_values(value: Any) -> bool:
+    """Whether pruning would leave anything of a value."""
+    if type(value) not in CONTAINERS:
+        return value is not None
+    for child in value.values() if type(value) is dict else value:
+        if has_values(child):
+            return True
+    return False
+
+
 def nodes(tree: Tree, positions: bool = True) -> list[tuple[str, str, Any]]:
     """Every value at any depth, with its path (``Data.Lines[0].Total`` or ``Data.Lines.Total``) and nearest key."""
     found = [(key, key, value) for key, value in tree.items()]
@@ -203,7 +262,8 @@ def outline(event: Tree) -> str:
     entries = set()
     objects = [("", event)]
     for prefix, members in objects:
-        for name, value in members.items():
+        for key, value in members.items():
+            name = key if key.isalnum() else key.translate(_PATH_SPELLING)
             if type(value) is list:
                 entries.update(f"{prefix}{name}{PART_BREAK}{kind}{PART_BREAK}{IN_ARRAY}" for kind in _kinds(value))
                 objects += [(f"{prefix}{name}.", item) for item in value if type(item) is dict]
@@ -229,4 +289,4 @@ def _kind(value: Any) -> str:
         return "INTEGER" if -(2**63) <= value < 2**63 else "NUMERIC" if abs(value) < 10**29 else "HUGE"
     if kind is float:
         return "NUMERIC" if abs(value) < 1e29 else "HUGE"
-    return "BOOLEAN" if kind is bool else "RECORD" if kind is dict else "ARRAY"
+    return "BOOLEAN" if kind is bool else "RECORD" if kind is dict else "ARRAY" if kind is list else "HUGE"

@@ -48,7 +48,7 @@ def check_envelopes(messages: DataFrame) -> DataFrame:
     A member that is missing or holds another kind of value is null, and is listed in ``missing_fields`` or
     ``mistyped_fields``. ``is_valid`` holds if both lists are empty.
     """
-    events = read_events(messages, envelope=tuple(EXPECTED_ENVELOPE))
+    events = read_events(messages, envelope=tuple(EXPECTED_ENVELOPE), kind_only=["Data"])
     was_sent = {name: F.isnotnull(f"envelope.{name}") for name in EXPECTED_ENVELOPE}
     missing = [F.when(~sent, name) for name, sent in was_sent.items()]
     mistyped = [F.when(sent & F.isnull(name), name) for name, sent in was_sent.items()]

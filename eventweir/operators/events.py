@@ -24,7 +24,7 @@ from eventweir.functions import names, trees
 from eventweir.functions.columns import once
 from eventweir.functions.json_text import content_digest
 from eventweir.functions.shapes import STAMP
-from eventweir.functions.trees import CLEAN_NAMES, CONTAINERS, Tree, describe, nodes, prune
+from eventweir.functions.trees import CLEAN_NAMES, CONTAINERS, Tree, describe, has_values, nodes, prune
 from eventweir.operators.parsing import rows_of_message
 from eventweir.operators.partitioning import spread
 
@@ -75,6 +75,7 @@ def read_events(
     envelope: Sequence[str] = ENVELOPE,
     normalize: bool = True,
     keep_rejected: bool = False,
+    kind_only: Sequence[str] = (),
 ) -> DataFrame:
     """Replace each message's ``payload`` by the named ``FACTS`` and the ``envelope`` of its event.
 
@@ -83,14 +84,19 @@ def read_events(
     itself, so a top-level ProcessingTime is moved out of the event into ``old_stamp``.
 
     Messages that hold no object are dropped. With ``keep_rejected`` they stay, with ``is_event`` false, and
-    they alone keep their ``payload``.
+    they alone keep their ``payload``. An object or array in one of the members ``kind_only`` is not normalized,
+    and has no meaningful text.
     """
     computations = [FACTS[name].compute for name in facts]
     looked_at = {*envelope, STAMP}
 
     def one_row(tree: Tree) -> list[tuple]:
         if normalize and not computations:
-            tree = {key: value for key, value in tree.items() if CLEAN_NAMES[key] in looked_at}
+            tree = {
+                key: _stand_in(value) if CLEAN_NAMES[key] in kind_only else value
+                for key, value in tree.items()
+                if CLEAN_NAMES[key] in looked_at
+            }
         event = prune(tree, normalize) or {}
         old_stamp = describe(event.pop(STAMP)) if STAMP in event else None
         members = tuple([describe(event[name]) if name in event else None for name in envelope])
@@ -107,6 +113,13 @@ def read_events(
     return events.withColumns({"is_event": is_event, "payload": F.when(~is_event, F.col("payload"))})
 
 
+def _stand_in(value: Any) -> Any:
+    """A small value of the same kind, which pruning treats the same."""
+    if type(value) not in CONTAINERS:
+        return value
+    return None if not has_values(value) else [True] if type(value) is list else {"_": True}
+
+
 def route(events: DataFrame, fallback_table: str = names.FALLBACK_TABLE) -> DataFrame:
     """Add ``table_name`` and ``is_untyped``; both are null for a message that is no event."""
     table = names.table_name(names.name_part("envelope.Source.text"), F.col("type_part"), fallback_table)

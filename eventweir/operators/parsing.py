@@ -15,24 +15,25 @@ from eventweir.operators.partitioning import spread
 ListRows = Callable[[Tree], list[tuple] | None]
 
 
-def rows_of_message(text: ColumnOrName, list_rows: ListRows, row_schema: str) -> Column:
+def rows_of_message(text: ColumnOrName, list_rows: ListRows, row_schema: str, exact: bool = False) -> Column:
     """An array of the rows that ``list_rows`` finds in the JSON object that a text starts with; else null.
 
     Only the text travels to Python, so filters on other columns and their pruning still reach the scan.
-    Equal texts in a batch are parsed once.
+    Equal texts in a batch are parsed once. With ``exact``, no number is rounded.
     """
     result_type = ArrayType(StructType.fromDDL(row_schema))
     arrow_type = to_arrow_type(result_type)
 
     def walk_messages(texts: pa.Array) -> pa.Array:
         distinct = texts.dictionary_encode()
-        trees = map(decoder(), distinct.dictionary.to_pylist())
+        trees = map(decoder(exact), distinct.dictionary.to_pylist())
         rows = [None if tree is None else list_rows(tree) for tree in trees]
         return pa.array(rows, arrow_type).take(distinct.indices)
 
     return F.arrow_udf(walk_messages, result_type)(F.make_valid_utf8(text))
 
 
-def explode_messages(messages: DataFrame, list_rows: ListRows, row_schema: str) -> DataFrame:
+def explode_messages(messages: DataFrame, list_rows: ListRows, row_schema: str, exact: bool = False) -> DataFrame:
     """Replace each message's ``payload`` by the rows found in it. Messages that hold no object give none."""
-    return spread(messages).select("*", F.inline(rows_of_message("payload", list_rows, row_schema))).drop("payload")
+    rows = rows_of_message("payload", list_rows, row_schema, exact)
+    return spread(messages).select("*", F.inline(rows)).drop("payload")

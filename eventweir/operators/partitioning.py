@@ -1,11 +1,8 @@
-"""Choose numbers of tasks and files from the size of the input, so that one job serves megabytes and terabytes."""
-
-import math
+"""Choose the number of tasks from the size of the input, so that one job serves megabytes and terabytes."""
 
 from pyspark.sql import DataFrame
 
 MEGABYTE = 1 << 20
-LARGEST_PIECE = 64 * MEGABYTE
 # Spark's file scans make no splits smaller than this.
 SMALLEST_SPLIT = 4 * MEGABYTE
 
@@ -15,12 +12,6 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def piece_count(stored_rows: DataFrame) -> int:
-    """Into how many pieces to cut stored rows: one per core unless that makes them tiny, more if they are large."""
-    size, cores = estimated_bytes(stored_rows), stored_rows.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(cores, math.ceil(size / MEGABYTE)), math.ceil(size / LARGEST_PIECE))
-
-
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out evenly if their files are too small to keep every core busy; else spare the shuffle.
 

@@ -1,6 +1,6 @@
 """Messages as they were sent, taken apart into rows: members, keys, strings, and what normalization would lose.
 
-Each operator replaces ``payload`` and keeps the other columns. Messages that are no events give no rows.
+Each operator that makes rows replaces ``payload`` and keeps the other columns. Other messages than events give none.
 """
 
 from collections import Counter, defaultdict
@@ -8,8 +8,9 @@ from collections import Counter, defaultdict
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventweir.functions.columns import once
 from eventweir.functions.trees import CLEAN_NAMES, CONTAINERS, JSON_KINDS, Tree, describe, dump, n_leaves, nodes, prune
-from eventweir.operators.parsing import explode_messages
+from eventweir.operators.parsing import explode_messages, rows_of_message
 
 
 def top_level_members(messages: DataFrame) -> DataFrame:
@@ -30,6 +31,15 @@ def top_level_members(messages: DataFrame) -> DataFrame:
     )
 
 
+def with_key_count(events: DataFrame) -> DataFrame:
+    """Add ``n_keys``, the number of distinct top-level keys, to messages that are known to be events."""
+    counted = events.withColumn("n_keys", once(F.array_size(F.array_distinct(F.json_object_keys("payload")))))
+    # Spark gives up on very long tokens and very deep events. Only those go to Python.
+    given_up = F.when(F.isnull("n_keys"), F.col("payload"))
+    recounted = rows_of_message(given_up, lambda tree: [(len(tree),)], "n_keys bigint")[0]["n_keys"]
+    return counted.withColumn("n_keys", F.coalesce("n_keys", recounted))
+
+
 def distinct_keys(messages: DataFrame) -> DataFrame:
     """Each ``raw_key`` that a message holds at any depth, once per message."""
 
@@ -81,8 +91,8 @@ def prune_messages(messages: DataFrame) -> DataFrame:
 
     def pruned_row(tree: Tree) -> list[tuple]:
         pruned = prune(tree) or {}
-        removed = Counter() if pruned == tree else kinds(tree) - kinds(pruned)
+        removed = kinds(tree) - kinds(pruned)
         return [(dump(pruned), n_leaves(pruned), removed["null"], removed["array"] + removed["object"])]
 
     columns = "pruned_json string, n_leaves bigint, n_nulls bigint, n_containers bigint"
-    return explode_messages(messages, pruned_row, columns)
+    return explode_messages(messages, pruned_row, columns, exact=True)

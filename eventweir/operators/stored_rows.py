@@ -86,7 +86,7 @@ def _total(leaf: Leaf) -> str:
 
 def to_json(fields: Sequence[Field]) -> Column:
     """A row's fields as a JSON object without nulls and empty containers, timestamps cut to the second."""
-    members = [_pruned(F.col(quoted(f.column)), f).alias(f.name) for f in fields]
+    members = [_pruned(F.col(quoted(f.column)), f).alias(f.key) for f in fields]
     return F.to_json(F.struct(*members), _JSON_OUTPUT)
 
 
@@ -94,8 +94,8 @@ def _pruned(value: Column, field: Field) -> Column:
     def element(item: Column) -> Column:
         if field.type != RECORD:
             return item
-        record = F.struct(*(_pruned(item[child.column], child).alias(child.name) for child in field.children))
-        return _kept_if(record, lambda kept: reduce(or_, (F.isnotnull(kept[child.name]) for child in field.children)))
+        record = F.struct(*(_pruned(item[child.column], child).alias(child.key) for child in field.children))
+        return _kept_if(record, lambda kept: reduce(or_, (F.isnotnull(kept[child.key]) for child in field.children)))
 
     if not field.is_repeated:
         return element(value)

@@ -1,8 +1,10 @@
 """From JSON events to the typed, nested rows of a table."""
 
+import hashlib
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 from operator import attrgetter
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,16 +12,18 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 
 from eventweir.functions import dates
 from eventweir.functions.columns import quoted
-from eventweir.functions.json_text import ANY_SIZE, quote_fractions
+from eventweir.functions.json_text import ANY_SIZE, LONGEST_KEY, quote_fractions
 from eventweir.functions.shapes import STAMP
-from eventweir.warehouse.schema import RECORD, SCALAR_TYPES, Field
+from eventweir.functions.trees import dump
+from eventweir.operators.parsing import rows_of_message
+from eventweir.warehouse.schema import MAX_NESTING, RECORD, SCALAR_TYPES, Field
 from eventweir.warehouse.tables import INGEST_DAY
 
 # Events were checked before, so one that cannot be read is a fault, and must not be stored as nulls.
 _READER = {**ANY_SIZE, "mode": "FAILFAST"}
 
-# No column of a table can have this name.
-_ARRIVAL = "~arrived_at"
+# No column of a table can have these names.
+_ARRIVAL, _UNREAD = "~arrived_at", "~unread"
 
 # Long chains of ``withField``, across a record or down a path, take minutes to compile or overflow the stack.
 _LONGEST_CHAIN = 8
@@ -41,7 +45,7 @@ class RowTyper:
 
     def rows(self, events: DataFrame, fields: Sequence[Field]) -> DataFrame:
         """Events that fit the fields as rows of them."""
-        event = F.from_json(self._text, self._read_as(fields, attrgetter("name")), _READER)
+        event = F.from_json(self._text_for(fields), self._read_as(fields, _key_to_read), _READER)
         renamed = event.cast(self._read_as(fields, attrgetter("column")))
         parsed = events.withColumn("event", renamed).selectExpr("event.*", f"arrived_at AS {quoted(_ARRIVAL)}")
 
@@ -51,6 +55,19 @@ class RowTyper:
                 changed[f.column] = self._stamp if f.type == "DATETIME" else dates.as_text(self._stamp)
         return parsed.withColumns(changed | {INGEST_DAY: self._day}).drop(_ARRIVAL)
 
+    def can_read(self, fields: Sequence[Field]) -> Column:
+        """Whether ``rows`` would take an event rather than fail."""
+        schema = self._read_as(fields, _key_to_read).add(_UNREAD, StringType())
+        event = F.from_json(self._text_for(fields), schema, {**ANY_SIZE, "columnNameOfCorruptRecord": _UNREAD})
+        return F.isnull(event[_UNREAD])
+
+    def _text_for(self, fields: Sequence[Field]) -> Column:
+        """Only the events of a table that outgrows Spark's reader pass through Python again."""
+        if not any(map(_outgrows_reader, fields)):
+            return self._text
+        folded = rows_of_message("event_json", lambda event: [(dump(_folded(event)),)], "text string")
+        return quote_fractions(folded[0]["text"])
+
     def _read_as(self, fields: Sequence[Field], name: Callable[[Field], str]) -> StructType:
         struct = StructType()
         for f in fields:
@@ -80,6 +97,29 @@ class RowTyper:
         return convert(value) if level % _LONGEST_CHAIN else F.transform(F.array(value), convert)[0]
 
 
+def _outgrows_reader(field: Field) -> bool:
+    return field.is_folded or len(field.key) > LONGEST_KEY or any(map(_outgrows_reader, field.children))
+
+
+def _key_to_read(field: Field) -> str:
+    return _shortened(field.key)
+
+
+def _shortened(key: str) -> str:
+    return key if len(key) <= LONGEST_KEY else "~" + hashlib.sha256(key.encode()).hexdigest()
+
+
+def _folded(value: Any, nesting: int = 0) -> Any:
+    """A value with short stand-ins for very long keys, and with the objects that lie too deep as JSON text."""
+    if type(value) is list:
+        return [_folded(item, nesting + 1) for item in value]
+    if type(value) is not dict:
+        return value
+    if nesting > MAX_NESTING:
+        return dump(value)
+    return {_shortened(key): _folded(member, nesting + 1) for key, member in value.items()}
+
+
 def _with_members(record: Column, field: Field, changed: Mapping[str, Column]) -> Column:
     """A record with some members replaced: one after another if they are few, else by building it anew."""
     if len(changed) > _LONGEST_CHAIN:

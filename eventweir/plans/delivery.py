@@ -1,74 +1,145 @@
 """The last step of every load: rows go to the table that was decided on for them."""
 
 import logging
+from collections.abc import Callable, Collection
+from functools import partial, reduce
+from itertools import batched
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventweir.functions.columns import checksum
 from eventweir.functions.json_text import rejection_reason
 from eventweir.operators.fallback import with_fallback_columns
 from eventweir.operators.typed_rows import RowTyper
+from eventweir.runtime import in_parallel
 from eventweir.warehouse.dataset import Dataset, UnknownTable
-from eventweir.warehouse.fanout import Fanout, key_of
-from eventweir.warehouse.retry import RetryPolicy
+from eventweir.warehouse.fanout import key_of
+from eventweir.warehouse.retry import RetryPolicy, java_causes
 from eventweir.warehouse.scratch import Scratch
+from eventweir.warehouse.tables import Table
 
 log = logging.getLogger(__name__)
 
+# What a load writes to a table after its first attempt has the load's id, then this, and then more.
+PART = ".part."
+# For how many tables the schemas are fetched at a time.
+TABLES_PER_STEP = 256
+
 # Columns that hold an event's content, and columns that are worked out from it.
 _CONTENT = ("payload", "event_json", "outline", "envelope", "old_stamp")
 _DERIVED = ("is_event", "is_untyped", "dedup_key", "digest", "shape_id")
 
 
-def sort_out(events: DataFrame, n_pieces: int, scratch: Scratch) -> Fanout:
-    """Sort events by ``destination`` and arrival, so that each file of a table holds a short stretch of one day."""
-    return Fanout(events.drop("payload"), ["arrived_at", F.xxhash64("seq")], n_pieces, scratch)
+class TypedWriter:
+    """Appends events to their table as typed rows. Their date-times may be known to be ``localized`` already."""
+
+    def __init__(self, localized: bool = False):
+        self._typer = RowTyper(localized)
 
+    def append(self, table: Table, events: DataFrame, load_id: str, attempt: int) -> DataFrame | None:
+        """Store the sound events, and hand back those that failed, if any, with whether the fault ``is_transient``.
 
-def deliver(
-    fanout: Fanout,
-    dataset: Dataset,
-    load_id: str,
-    retry: RetryPolicy,
-    marked: Column | bool = False,
-    localized: bool = False,
-) -> DataFrame:
-    """Append events to their destinations: typed to event tables, as six strings to the fallback table.
+        Here that is an event that cannot be read under the table's schema. A writer to another store overrides this.
+        """
+        own_id = load_id if attempt == 1 else f"{load_id}{PART}{attempt}"
+        try:
+            table.append(self._typer.rows(events, table.fields), own_id)
+            return None
+        except Exception as error:
+            if not any("MALFORMED_RECORD_IN_PARSING" in cause.toString() for cause in java_causes(error)):
+                raise
+        is_sound = self._typer.can_read(table.fields)
+        # Under an id of its own, so that a load that is run again finds the unsound events again.
+        table.append(self._typer.rows(events.where(is_sound), table.fields), f"{own_id}{PART}sound")
+        return events.where(~is_sound).withColumn("is_transient", F.lit(False))
 
-    A table that cannot be written in all attempts has its rows diverted to the fallback table. If that cannot
-    be written either, the load fails and can be run again: whatever it did write is then skipped.
 
-    ``marked`` says which fallback rows get markers, and ``localized`` that all date-times are local already.
-    Returns all rows handed in, with ``is_diverted``.
+class Delivery:
+    """Appends one load's events to their destinations: typed to event tables, as six strings to the fallback table.
+
+    Events that the writer hands back are tried again if their fault is transient. Those that never get through, and
+    those of a table that cannot be written at all, are diverted to the fallback table. If that cannot be written
+    either, the load fails and can be run again: whatever it did write is then skipped.
     """
-    wanted = {dataset.fallback_table, *fanout.destinations}
-    tables = dataset.tables(wanted)
-    if missing := wanted - set(tables):
-        raise UnknownTable(f"tables {sorted(missing)} don't exist; migrate first")
-    fallback, typer = tables[dataset.fallback_table], RowTyper(localized)
-    diversion_prefix = f"{load_id}.diverted."
-    diversions = set(fallback.loads.load_ids(diversion_prefix))
-
-    def is_diverted(name: str) -> bool:
-        return diversion_prefix + key_of(name) in diversions
-
-    def write(name: str, events: DataFrame) -> None:
-        if name == fallback.name:
-            fallback.append(with_fallback_columns(events, marked), load_id)
-        elif not is_diverted(name):
-            tables[name].append(typer.rows(events, tables[name].fields), load_id)
-
-    def divert(name: str, events: DataFrame) -> None:
-        if name == fallback.name:
-            raise OSError(f"load {load_id} could not write the fallback table")
-        if not tables[name].loads.has(load_id):
-            log.error("load %s diverts the rows of %s to %s", load_id, name, fallback.name)
-            fallback.append(with_fallback_columns(events), diversion_prefix + key_of(name))
-            diversions.add(diversion_prefix + key_of(name))
-
-    fanout.write(write, divert, retry)
-    was_diverted = F.col("destination").isin(*filter(is_diverted, fanout.destinations))
-    return fanout.rows().withColumn("is_diverted", F.coalesce(was_diverted, F.lit(False)))
+
+    def __init__(self, dataset: Dataset, load_id: str, retry: RetryPolicy, writer: TypedWriter, scratch: Scratch):
+        self._dataset = dataset
+        self._load_id = load_id
+        self._retry = retry
+        self._writer = writer
+        self._scratch = scratch
+        self._diversions = dataset.side_output("diversions")
+        self._diversion_prefix = f"{load_id}{PART}diverted."
+        self._diversion_ids: list[str] = []
+
+    def run(self, names: Collection[str], events_of: Callable[[str], DataFrame], marked: Column | bool = False) -> None:
+        """Write the events of each named table. ``marked`` says which of the fallback table's own get markers."""
+        fallback = self._dataset.fallback_table
+
+        def serve(tables: dict[str, Table], name: str) -> None:
+            if name == fallback:
+                self._fall_back(tables[name], with_fallback_columns(events_of(name), marked), self._load_id)
+            else:
+                self._serve(tables[name], events_of(name), tables[fallback])
+
+        for some in batched(names, TABLES_PER_STEP):
+            tables = self._dataset.tables({fallback, *some})
+            if missing := {fallback, *some} - set(tables):
+                raise UnknownTable(f"tables {sorted(missing)} don't exist; migrate first")
+            in_parallel(self._dataset.spark, [partial(serve, tables, name) for name in some])
+            self._diversion_ids = tables[fallback].loads.load_ids(self._diversion_prefix)
+            self._dataset.publish(tables.values())
+
+    def with_diversions(self, rows: DataFrame) -> DataFrame:
+        """Add ``is_diverted`` to rows that have the ``seq`` of this load's events."""
+        if not self._diversion_ids:
+            return rows.withColumn("is_diverted", F.lit(False))
+        diverted = self._diversions.read_loads(*self._diversion_ids).withColumn("is_diverted", F.lit(True))
+        return rows.join(diverted, "seq", "left").fillna({"is_diverted": False})
+
+    def _serve(self, table: Table, events: DataFrame, fallback: Table) -> None:
+        """The diverted events are listed beside the tables. A list counts once the fallback table has its events."""
+        prefix = self._diversion_prefix + key_of(table.name)
+        if fallback.loads.load_ids(prefix) or not (refused := self._store(table, events)):
+            return
+        diversion = f"{prefix}.{uuid4().hex}"
+        self._diversions.append(reduce(DataFrame.union, refused).distinct(), diversion)
+        log.error("load %s diverts rows of %s to %s", self._load_id, table.name, fallback.name)
+        diverted = events.join(self._diversions.read_loads(diversion), "seq", "left_semi")
+        self._fall_back(fallback, with_fallback_columns(diverted), diversion)
+
+    def _store(self, table: Table, events: DataFrame) -> list[DataFrame]:
+        """Write events until none is left to try again, and return the ``seq`` of those that were not stored."""
+        refused = []
+        for attempt in self._retry.attempts():
+            write = partial(self._writer.append, table, events, self._load_id, attempt)
+            _, error, failed = self._retry.run(write, f"write {table.name}")
+            if error:
+                break
+            if failed is None:
+                return refused
+            counts = {"n_transient": F.count_if("is_transient"), "n_lasting": F.count_if(~F.col("is_transient"))}
+            failed, found = self._scratch.keep_measured(failed, **counts)
+            if found["n_lasting"]:
+                refused.append(failed.where("NOT is_transient").select("seq"))
+            if not found["n_transient"]:
+                return refused
+            events = failed.where("is_transient").drop("is_transient")
+        # A last attempt may have gone through although it reported a fault.
+        if error and attempt == 1 and table.loads.has(self._load_id):
+            return refused
+        return [*refused, events.select("seq")]
+
+    def _fall_back(self, fallback: Table, rows: DataFrame, load_id: str) -> None:
+        if error := self._retry.run(partial(fallback.append, rows, load_id), f"write {fallback.name}").error:
+            raise OSError(f"load {self._load_id} could not write the fallback table") from error
+
+
+def input_checksum() -> Column:
+    """An aggregate over parsed and routed events that tells whether a load has the input that it had before."""
+    return checksum("table_name", "event_json")
 
 
 def quarantine(events: DataFrame, dataset: Dataset, load_id: str) -> None:

@@ -7,12 +7,12 @@ from eventweir.functions import dates
 from eventweir.operators.conformance import with_shape_id, with_verdicts
 from eventweir.operators.events import read_events, route, scalar_text, with_identity
 from eventweir.operators.fallback import FALLBACK_COLUMNS
-from eventweir.operators.partitioning import piece_count
-from eventweir.plans.delivery import deliver, quarantine, sort_out
+from eventweir.plans.delivery import Delivery, TypedWriter, input_checksum, quarantine
 from eventweir.plans.ingestion import loadable_events
 from eventweir.runtime import in_parallel
 from eventweir.sources.refused import as_failed_inserts
 from eventweir.warehouse.dataset import Dataset
+from eventweir.warehouse.fanout import Fanout
 from eventweir.warehouse.retry import DEFAULT_RETRY, RetryPolicy
 from eventweir.warehouse.scratch import Scratch
 from eventweir.warehouse.tables import INGEST_DAY
@@ -25,12 +25,23 @@ _REPLAY_OUTCOME = """
          ELSE verdict END"""
 
 
-def _check(events: DataFrame, dataset: Dataset, load_id: str, scratch: Scratch) -> tuple[DataFrame, int]:
-    """The events, parsed once, with their event table's ``verdict``; and into how many pieces to sort them."""
+def _check(events: DataFrame, dataset: Dataset, load_id: str, scratch: Scratch) -> DataFrame:
+    """The events, parsed once, with their event table's ``verdict``. Fails if the load has had other events."""
     dataset.require_migrated(dataset.fallback_table)
-    kept = scratch.keep(with_shape_id(events).drop("envelope", "old_stamp"))
+    kept, found = scratch.keep_measured(with_shape_id(events).drop("envelope", "old_stamp"), checksum=input_checksum())
+    dataset.claim(load_id, found["checksum"])
     event_tables = dataset.catalog.pin(load_id).where(F.col("table_name") != dataset.fallback_table)
-    return with_verdicts(kept, event_tables, scratch).drop("n_new", "n_misfit"), piece_count(kept)
+    return with_verdicts(kept, event_tables, scratch).drop("n_new", "n_misfit")
+
+
+def _deliver(
+    events: DataFrame, dataset: Dataset, load_id: str, retry: RetryPolicy, scratch: Scratch, localized: bool = False
+) -> DataFrame:
+    """Write events to their ``destination``, and return them with ``is_diverted``."""
+    fanout = Fanout(events.drop("payload"), scratch)
+    delivery = Delivery(dataset, load_id, retry, TypedWriter(localized), scratch)
+    delivery.run(fanout.destinations, fanout.rows)
+    return delivery.with_diversions(fanout.rows())
 
 
 def first_write(messages: DataFrame, dataset: Dataset, load_id: str, retry: RetryPolicy = DEFAULT_RETRY) -> DataFrame:
@@ -41,13 +52,13 @@ def first_write(messages: DataFrame, dataset: Dataset, load_id: str, retry: Retr
     """
     summary = dataset.side_output("first_write_counts")
     with Scratch(dataset.spark) as scratch:
-        events, n_pieces = _check(loadable_events(messages, dataset), dataset, load_id, scratch)
+        events = _check(loadable_events(messages, dataset), dataset, load_id, scratch)
         events = events.withColumn("verdict", F.expr(_FIRST_WRITE_VERDICT))
         stored = events.where("verdict IN ('accepted', 'untyped')").withColumn("destination", F.col("table_name"))
         refused = as_failed_inserts(events.where("verdict NOT IN ('accepted', 'untyped', 'rejected')"))
         counts = events.fillna({"table_name": ""}).groupBy("table_name", "verdict").count()
         writes = [
-            lambda: deliver(sort_out(stored, n_pieces, scratch), dataset, load_id, retry, localized=True),
+            lambda: _deliver(stored, dataset, load_id, retry, scratch, localized=True),
             lambda: dataset.side_output("retry").append(refused.hint("rebalance"), load_id),
             lambda: quarantine(events.drop("verdict"), dataset, load_id),
             lambda: summary.append(counts.withColumnRenamed("count", "n_messages"), load_id),
@@ -65,10 +76,9 @@ def reinsert(refused: DataFrame, dataset: Dataset, load_id: str, retry: RetryPol
     reinsertions, fallback = dataset.side_output("reinsertions"), F.lit(dataset.fallback_table)
     parsed = read_events(refused, "event_json", "outline", normalize=False).withColumn("event_id", scalar_text("Id"))
     with Scratch(dataset.spark) as scratch:
-        rows, n_pieces = _check(parsed, dataset, load_id, scratch)
+        rows = _check(parsed, dataset, load_id, scratch)
         destination = F.when(F.col("verdict") == "accepted", F.col("table_name")).otherwise(fallback)
-        fanout = sort_out(rows.withColumn("destination", destination), n_pieces, scratch)
-        report = deliver(fanout, dataset, load_id, retry).select(
+        report = _deliver(rows.withColumn("destination", destination), dataset, load_id, retry, scratch).select(
             "seq",
             "table_name",
             "verdict",
@@ -90,7 +100,7 @@ def replay_fallback(rows: DataFrame, dataset: Dataset, load_id: str, retry: Retr
     messages = rows.withColumn("payload", F.col("MessagePayload"))
     parsed = read_events(messages, "event_json", "outline", normalize=False, keep_rejected=True).drop("payload")
     with Scratch(dataset.spark) as scratch:
-        events, n_pieces = _check(with_identity(route(parsed, fallback.name)), dataset, load_id, scratch)
+        events = _check(with_identity(route(parsed, fallback.name)), dataset, load_id, scratch)
         events = events.withColumn("outcome", F.expr(_REPLAY_OUTCOME)).fillna({"table_name": fallback.name})
         restored = (
             events.where("outcome = 'restored'")
@@ -104,7 +114,7 @@ def replay_fallback(rows: DataFrame, dataset: Dataset, load_id: str, retry: Retr
             F.count("*").alias("n_rows"), F.count_distinct("digest").alias("n_payloads")
         )
         writes = [
-            lambda: deliver(sort_out(restored, n_pieces, scratch), dataset, load_id, retry),
+            lambda: _deliver(restored, dataset, load_id, retry, scratch),
             lambda: fallback.append(remaining.hint("rebalance", INGEST_DAY), load_id),
             lambda: summary.append(counts, load_id),
         ]

@@ -1,7 +1,7 @@
 """The ingestion itself, for one bounded set of messages: a backfill, or one micro-batch of a stream.
 
-Messages are parsed once. Schemas are then decided on the distinct shapes, and copies on keys and times. Whole
-events are only joined with those decisions, which are usually small enough to broadcast, and sorted by table.
+Messages are parsed once, and sorted by table into one scratch copy. Schemas are then decided on the distinct shapes,
+and copies on keys and times. Each table's write reads its own events, less the few that were withheld.
 
 Every message ends with one outcome, recorded in the dataset's ledger:
 
@@ -11,14 +11,15 @@ Every message ends with one outcome, recorded in the dataset's ledger:
 ``clash``       no added columns can make its table take it; it goes to the fallback table, with markers
 ``duplicate``   it repeats an equal event of the same session, whose ``seq`` is in ``kept_id``
 ``reinserted``  its table was created or widened, and then took it
-``diverted``    its table could not be written; it goes to the fallback table
+``diverted``    it could not be written to its table; it goes to the fallback table
 """
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.functions.shapes import STAMP
@@ -26,13 +27,13 @@ from eventweir.operators.conformance import per_event, with_shape_id
 from eventweir.operators.events import read_events, route, with_identity
 from eventweir.operators.evolution import Growth, first_shapes
 from eventweir.operators.fallback import fallback_definition
-from eventweir.operators.partitioning import piece_count
 from eventweir.operators.sessions import SESSION_GAP, mark_copies
-from eventweir.plans.delivery import deliver, quarantine, sort_out
+from eventweir.plans.delivery import PART, Delivery, TypedWriter, input_checksum, quarantine
 from eventweir.plans.schema_changes import grow_catalog
 from eventweir.runtime import in_parallel, observe
 from eventweir.warehouse.append_log import AppendLog
 from eventweir.warehouse.dataset import Dataset
+from eventweir.warehouse.fanout import Fanout
 from eventweir.warehouse.retry import DEFAULT_RETRY, RetryPolicy
 from eventweir.warehouse.scratch import Scratch
 
@@ -47,6 +48,9 @@ DEDUP_SCOPES = {"none": (), "refused": ("reinserted",), "all": ("stored", "reins
 IN_OWN_TABLE = "outcome IN ('stored', 'reinserted')"
 IN_FALLBACK = "outcome IN ('untyped', 'clash', 'diverted')"
 
+# Up to this many withheld events of a load are broadcast to the tables' writes.
+MAX_BROADCAST_ROWS = 1 << 20
+
 _OUTCOME_BEFORE_DEDUP = """
     CASE WHEN NOT is_event THEN 'rejected'
          WHEN is_untyped THEN 'untyped'
@@ -57,11 +61,12 @@ _OUTCOME_BEFORE_DEDUP = """
 
 @dataclass(frozen=True)
 class LoadSettings:
-    """How copies are removed, and how often a table's write is tried."""
+    """How copies are removed, how often a write is tried, and what writes the event tables."""
 
     session_gap: timedelta = SESSION_GAP
     dedup_scope: str = "refused"
     retry: RetryPolicy = DEFAULT_RETRY
+    writer: Callable[[bool], TypedWriter] = TypedWriter
 
     def __post_init__(self) -> None:
         if self.dedup_scope not in DEDUP_SCOPES:
@@ -76,6 +81,7 @@ DEFAULT_SETTINGS = LoadSettings()
 def migrate(dataset: Dataset) -> None:
     """Create the fallback table, or bring its definition up to date. Loads refuse to run without it."""
     dataset.migrate(fallback_definition(dataset.fallback_table))
+    dataset.publish()
 
 
 def loadable_events(messages: DataFrame, dataset: Dataset) -> DataFrame:
@@ -97,41 +103,89 @@ def load_events(
     settings: LoadSettings = DEFAULT_SETTINGS,
     earlier: DataFrame | None = None,
     localized: bool = True,
+    check_input: bool = True,
 ) -> DataFrame:
     """Ingest parsed and routed events, and return this load's part of the ledger.
 
     A load that broke off can be run again under the same id: it decides as it did before, and skips the writes
-    that went through. The ledger is written last and marks the load as done.
+    that went through. The ledger is written last and marks the load as done. Other events under the same id
+    raise ``InputChanged``; a stream, whose batches Spark repeats exactly, needn't ``check_input``.
 
     ``earlier`` are ledger rows of previous loads whose sessions may still be open. Events whose date-times
     didn't go through normalization are not ``localized``.
     """
     ledger = dataset.ledger
     if ledger.has(load_id):
+        if check_input:
+            dataset.claim(load_id, events.agg(input_checksum()).first()[0])
         log.info("load %s was completed before; nothing to do", load_id)
         return ledger.read_loads(load_id)
     dataset.require_migrated(dataset.fallback_table)
 
     with Scratch(dataset.spark) as scratch:
         keyed = with_shape_id(with_identity(events)).drop("envelope", "old_stamp")
-        events, found = scratch.keep_measured(keyed, n_rejected=F.count_if(~F.col("is_event")))
+        routed = keyed.withColumn("destination", F.when(F.col("is_event"), F.col("table_name")))
+        parsed = Fanout(routed, scratch, n_rejected=F.count_if(~F.col("is_event")), checksum=input_checksum())
+        if check_input:
+            dataset.claim(load_id, parsed.measured["checksum"])
+
+        events = parsed.rows().drop("destination")
         shapes = first_shapes(events.where("NOT is_untyped"))
         jobs = [lambda: grow_catalog(dataset.catalog, shapes, load_id, scratch)]
-        if found["n_rejected"]:
+        if parsed.measured["n_rejected"]:
             jobs.append(lambda: quarantine(events, dataset, load_id))
         growth, *_ = in_parallel(dataset.spark, jobs)
 
-        decided = _with_destination(_with_outcomes(events, growth, settings, earlier, scratch), dataset)
-        fanout = sort_out(decided.drop("is_event", "is_untyped"), piece_count(events), scratch)
-        delivered = deliver(fanout, dataset, load_id, settings.retry, F.col("outcome") == "clash", localized)
-        _record(delivered, ledger, load_id)
+        keys = events.drop("payload", "event_json").withColumn("shape", F.col("shape_id"))
+        decided = _with_outcomes(keys, growth, settings, earlier, scratch).drop("is_event", "is_untyped")
+        delivery = Delivery(dataset, load_id, settings.retry, settings.writer(localized), scratch)
+        decided = _deliver(parsed, decided, dataset.fallback_table, delivery, scratch)
+        _record(delivery.with_diversions(decided), ledger, load_id)
     return ledger.read_loads(load_id)
 
 
+def _deliver(parsed: Fanout, decided: DataFrame, fallback: str, delivery: Delivery, scratch: Scratch) -> DataFrame:
+    """Write the parsed events as their outcomes say, and return those outcomes, computed once."""
+    decided, tables = scratch.keep_measured(
+        decided,
+        receiving=F.collect_set(F.when(F.expr(IN_OWN_TABLE), F.col("table_name"))),
+        refusing=F.collect_set(F.when(F.expr(IN_FALLBACK), F.col("table_name"))),
+    )
+    exceptions = decided.where("outcome IN ('clash', 'duplicate')")
+    exceptions = exceptions.selectExpr("table_name AS destination", "seq", "shape AS shape_id", "outcome")
+    withheld = Fanout(exceptions, scratch, n_rows=F.count("*"))
+    withholding, are_few = set(withheld.destinations), withheld.measured["n_rows"] <= MAX_BROADCAST_ROWS
+
+    def events_of(name: str) -> DataFrame:
+        if name == fallback:
+            clashing = withheld.rows().where("outcome = 'clash'").select("shape_id", "outcome").distinct()
+            events = parsed.rows(*tables["refusing"]).join(scratch.keep(clashing), "shape_id", "left")
+            return events.where("is_untyped OR outcome = 'clash'")
+        return without(parsed.rows(name), withheld.rows(name), are_few) if name in withholding else parsed.rows(name)
+
+    names = [fallback] if tables["refusing"] else []
+    delivery.run(names + sorted(tables["receiving"]), events_of, marked=~F.col("is_untyped"))
+    return decided.drop("shape")
+
+
+def without(events: DataFrame, withheld: DataFrame, are_few: bool) -> DataFrame:
+    """The events whose ``seq`` is not withheld. If those are too many to broadcast, only their shapes are shuffled."""
+    if are_few:
+        return events.join(F.broadcast(withheld), "seq", "left_anti")
+    shapes = F.broadcast(withheld.select(_shape_bucket().alias("bucket")).distinct())
+    is_touched = _shape_bucket() == shapes["bucket"]
+    sifted = events.join(shapes, is_touched, "left_semi").join(withheld, "seq", "left_anti")
+    return events.join(shapes, is_touched, "left_anti").unionByName(sifted)
+
+
+def _shape_bucket() -> Column:
+    """Stands for a shape in a broadcast, which is thereby bounded however many shapes there are."""
+    return F.pmod(F.xxhash64("shape_id"), MAX_BROADCAST_ROWS)
+
+
 def _record(delivered: DataFrame, ledger: AppendLog, load_id: str) -> None:
     """Write every message's outcome, without its content, and log the totals."""
-    outcomes = delivered.withColumn("outcome", F.expr("if(is_diverted, 'diverted', outcome)"))
-    entries = outcomes.drop("event_json", "destination", "is_diverted")
+    entries = delivered.withColumn("outcome", F.expr("if(is_diverted, 'diverted', outcome)")).drop("is_diverted")
     entries, totals = observe(entries, **{outcome: F.count_if(F.col("outcome") == outcome) for outcome in OUTCOMES})
     if ledger.append(entries, load_id):
         log.info("load %s is complete: %s", load_id, totals.get)
@@ -162,7 +216,7 @@ def verify_load(dataset: Dataset, load_id: str) -> None:
     """Fail unless every table holds exactly as many rows of a load as the ledger says it was given."""
     given = _with_destination(dataset.ledger.read_loads(load_id), dataset).where("destination IS NOT NULL")
     stored = dataset.scan(dataset.tables().values(), STAMP)
-    found = stored.where(F.substring_index("load_id", ".diverted.", 1) == load_id)
+    found = stored.where((F.col("load_id") == load_id) | F.col("load_id").startswith(load_id + PART))
     totals = (
         given.selectExpr("destination", "1 AS given", "0 AS found")
         .union(found.selectExpr("table_name", "0", "1"))

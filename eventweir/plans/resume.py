@@ -1,14 +1,19 @@
 """Take over a stored log from a consumer group that has stopped."""
 
+import json
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.functions import dates
 from eventweir.operators.events import ROUTING, read_events, route
 from eventweir.operators.partitioning import spread
-from eventweir.sources.kafka import PARTITION, PLACE, committed_offsets
+from eventweir.plans.ingestion import DEFAULT_SETTINGS, LoadSettings, load_messages
+from eventweir.sources.kafka import PARTITION, PLACE, committed_offsets, log_messages
 from eventweir.sources.tables import SCHEMAS
-from eventweir.warehouse.append_log import LOAD_ID, AppendLog
+from eventweir.warehouse.append_log import LOAD_ID, AppendLog, load_folder
+from eventweir.warehouse.dataset import Dataset
 from eventweir.warehouse.folders import Folder
 from eventweir.warehouse.scratch import Scratch
 
@@ -18,20 +23,53 @@ def commit_log(output: Folder) -> AppendLog:
     return AppendLog(output / "commits", SCHEMAS["offset_commits"])
 
 
-def resume(records: DataFrame, commits: DataFrame, group_id: str, output: Folder, load_id: str) -> DataFrame:
+def resume(
+    records: DataFrame, commits: DataFrame, group_id: str, output: Folder, load_id: str | None = None
+) -> DataFrame:
     """Read every partition from the group's latest commit, write its events, and then commit the new position.
 
     Commits of earlier runs on the same ``output`` count too, so a further run reads only what is new. Returns
     per partition the ``start_offset``, counts of what was read, and the ``new_offset``.
     """
-    own_commits, events, progress = commit_log(output), AppendLog(output / "events"), AppendLog(output / "progress")
+
+    def write_events(unread: DataFrame, load_id: str) -> DataFrame:
+        events, messages = AppendLog(output / "events"), unread.select("record_id", *PLACE, "create_time", "payload")
+        routed = route(read_events(messages, "event_json", envelope=ROUTING, keep_rejected=True))
+        events.append(routed.drop("envelope", "old_stamp"), load_id, partition_by=["is_event"])
+        return events.read_loads(load_id)
+
+    return _resume(records, commits, group_id, output, load_id, write_events)
+
+
+def ingest_unread(
+    records: DataFrame, commits: DataFrame, group_id: str, dataset: Dataset, settings: LoadSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Like ``resume``, but what is read is one load into the dataset's typed tables, which also keeps the commits."""
+
+    def load(unread: DataFrame, load_id: str) -> DataFrame:
+        ledger = load_messages(log_messages(unread), dataset, load_id, settings)
+        return ledger.withColumn("is_untyped", F.col("outcome") == "untyped")
+
+    return _resume(records, commits, group_id, dataset.folder, None, load)
+
+
+def _resume(
+    records: DataFrame,
+    commits: DataFrame,
+    group_id: str,
+    output: Folder,
+    load_id: str | None,
+    write: Callable[[DataFrame, str], DataFrame],
+) -> DataFrame:
+    """Runs are numbered by their commits. One that broke off is done again, up to where the log ended for it."""
+    own_commits, progress = commit_log(output), AppendLog(output / "progress")
+    load_id = load_id or f"resumed-{len(own_commits.load_ids())}"
+    last_id = (output / "log_ends").remember(load_folder(load_id), json.dumps(records.agg(F.max("record_id")).first()))
+    records = records.where(F.col("record_id") <= F.lit(*json.loads(last_id)))
     commits = commits.unionByName(own_commits.read().where(F.col(LOAD_ID) != load_id).drop(LOAD_ID))
     with Scratch(output.spark) as scratch:
         starts, unread = _unread(records, scratch.keep(committed_offsets(commits, group_id)), scratch)
-        messages = unread.select("record_id", *PLACE, "create_time", "payload")
-        routed = route(read_events(messages, "event_json", envelope=ROUTING, keep_rejected=True))
-        events.append(routed.drop("envelope", "old_stamp"), load_id, partition_by=["is_event"])
-        progress.append(_progress(starts, events.read_loads(load_id)), load_id)
+        progress.append(_progress(starts, write(unread, load_id)), load_id)
     own_commits.append(_new_commits(progress.read_loads(load_id), commits, group_id), load_id)
     return progress.read_loads(load_id)
 

@@ -1,11 +1,15 @@
 """Load the stored log in one go, and look at the result from different sides."""
 
+from datetime import datetime
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventweir.functions.shapes import STAMP
+from eventweir.functions import dates
+from eventweir.functions.shapes import COLUMN, STAMP
 from eventweir.operators.fallback import for_report
-from eventweir.plans.audits import column_profiles, table_contents
+from eventweir.plans.audits import column_profiles, destinations, table_contents
 from eventweir.plans.fixed_schemas import first_write
 from eventweir.plans.ingestion import (
     DEFAULT_SETTINGS,
@@ -16,25 +20,38 @@ from eventweir.plans.ingestion import (
     verify_load,
 )
 from eventweir.plans.recovery import recover
-from eventweir.queries.inputs import kafka_messages, migrated_dataset, pubsub_messages
+from eventweir.plans.resume import ingest_unread
+from eventweir.queries.inputs import CONSUMER_GROUP, kafka_messages, kafka_records, migrated_dataset, pubsub_messages
+from eventweir.reports.published import visible_fields
 from eventweir.sources.refused import refused_messages
+from eventweir.sources.tables import read_table
 from eventweir.warehouse.dataset import Dataset
 
 BACKFILL = "backfill"
+SECOND_RUN_FROM = datetime(2018, 11, 4)
 _OUTCOMES = ("rejected", "untyped", "stored", "clash", "duplicate", "reinserted")
 
 
 def backfill(
-    spark: SparkSession, data_dir: str, output: str | None, settings: LoadSettings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None,
+    settings: LoadSettings = DEFAULT_SETTINGS,
+    load_id: str = BACKFILL,
 ) -> tuple[Dataset, DataFrame]:
     """Ingest the Kafka log into the declared tables; returns the dataset and the load's ledger."""
     dataset = migrated_dataset(spark, data_dir, output)
-    return dataset, load_messages(kafka_messages(spark, data_dir), dataset, BACKFILL, settings)
+    return dataset, load_messages(kafka_messages(spark, data_dir), dataset, load_id, settings)
+
 
+def ingest_kafka_batch(
+    spark: SparkSession, data_dir: str, output: str | None = None, load_id: str = BACKFILL
+) -> DataFrame:
+    """Run the whole ingestion once over the stored log, and report what became of every record.
 
-def ingest_kafka_batch(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run the whole ingestion once over the stored log, and report what became of every record."""
-    _, ledger = backfill(spark, data_dir, output)
+    Each further log that is loaded onto the same ``output`` needs a ``load_id`` of its own.
+    """
+    _, ledger = backfill(spark, data_dir, output, load_id=load_id)
     return ledger.selectExpr("seq AS record_id", "table_name", "outcome", "kept_id")
 
 
@@ -125,3 +142,37 @@ def ingest_two_sources(spark: SparkSession, data_dir: str, output: str | None =
     )
     summary = tables.join(table_contents(dataset), "table_name", "left").fillna(0)
     return summary.selectExpr("table_name", *counts, "n_rows AS n_stored", "n_shared", "n_fields")
+
+
+def ingest_from_committed_offsets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Catch up for the loader's stopped consumer group until nothing is unread, and sum up each table."""
+    dataset = migrated_dataset(spark, data_dir, output)
+    records, commits = kafka_records(spark, data_dir), read_table(spark, data_dir, "offset_commits")
+    while not ingest_unread(records, commits, CONSUMER_GROUP, dataset).where("n_read > 0").isEmpty():
+        pass
+    counts = (F.count_if(F.col("outcome") == outcome).alias(f"n_{outcome}") for outcome in ("clash", "duplicate"))
+    stamps = dataset.scan(dataset.tables().values(), STAMP).groupBy("table_name")
+    return (
+        destinations(dataset)
+        .join(dataset.outcomes().groupBy("table_name").agg(*counts), "table_name", "left")
+        .join(stamps.agg(F.min("value").alias("first_stamp"), F.max("value").alias("last_stamp")), "table_name", "left")
+        .fillna(0)
+        .select("table_name", "n_routed", "n_clash", "n_duplicate", "n_rows", "n_fields", "first_stamp", "last_stamp")
+    )
+
+
+def publish_tables(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    database: str | None = None,
+    second_run_from: datetime = SECOND_RUN_FROM,
+) -> DataFrame:
+    """Load the log in two runs into tables that other sessions read by name, and count what they see after each."""
+    dataset = migrated_dataset(spark, data_dir, output, database or f"events_{uuid4().hex}")
+    is_early, seen = F.col("arrived_at") < dates.timestamp(second_run_from), {}
+    for run, in_run in (("before", is_early), ("after", ~is_early.eqNullSafe(True))):
+        load_messages(kafka_messages(spark, data_dir).where(in_run), dataset, run, LoadSettings(dedup_scope="none"))
+        seen[run] = visible_fields(spark, dataset.database).withColumnRenamed("n_rows", f"n_{run}")
+    both = seen["after"].join(seen["before"].select(*COLUMN, "n_before"), COLUMN, "left")
+    return both.select(*COLUMN, "field_type", "field_mode", "n_before", "n_after")

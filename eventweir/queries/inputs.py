@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventweir.functions.columns import checksum
 from eventweir.plans.ingestion import migrate
 from eventweir.sources.kafka import log_messages
 from eventweir.sources.pubsub import delivery_messages, once_per_message
@@ -9,10 +10,11 @@ from eventweir.sources.refused import refused_messages
 from eventweir.sources.tables import read_table
 from eventweir.warehouse.dataset import Dataset
 from eventweir.warehouse.folders import Folder
-from eventweir.warehouse.scratch import shared_folder
+from eventweir.warehouse.scratch import Scratch
 
 PROJECT_ID = "demo"
 DATASET_ID = "events"
+CONSUMER_GROUP = "event-loader"
 
 
 def kafka_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,24 +43,34 @@ def declared_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def output_folder(spark: SparkSession, output: str | None) -> Folder:
-    """The folder that the caller named, or else a new one."""
-    return Folder(spark, output) if output else shared_folder(spark).new("output")
+    """The folder that the caller named, or else a new one that lasts as long as the application."""
+    return Folder(spark, output) if output else Scratch(spark).folder
 
 
-def open_dataset(spark: SparkSession, output: str | None) -> Dataset:
+def claim_output(output: str | None, name: str, rows: DataFrame) -> None:
+    """Raise ``InputChanged`` if a folder that the caller named has had other rows under this name."""
+    if output:
+        Folder(rows.sparkSession, output).claim(name, _checksum_of(rows))
+
+
+def open_dataset(spark: SparkSession, output: str | None, database: str | None = None) -> Dataset:
     """The dataset in an output folder, which has no tables if the folder is new."""
-    return Dataset(spark, output_folder(spark, output).path, DATASET_ID, PROJECT_ID)
+    return Dataset(spark, output_folder(spark, output).path, DATASET_ID, PROJECT_ID, database=database)
 
 
-def declared_dataset(spark: SparkSession, data_dir: str, output: str | None) -> Dataset:
+def declared_dataset(spark: SparkSession, data_dir: str, output: str | None, database: str | None = None) -> Dataset:
     """A dataset in which the tables of ``dest_fields`` exist."""
-    dataset = open_dataset(spark, output)
-    dataset.catalog.declare(declared_fields(spark, data_dir))
+    dataset, fields = open_dataset(spark, output, database), declared_fields(spark, data_dir)
+    dataset.catalog.declare(fields, f"declared-{_checksum_of(fields)}" if output else "declared")
     return dataset
 
 
-def migrated_dataset(spark: SparkSession, data_dir: str, output: str | None) -> Dataset:
+def migrated_dataset(spark: SparkSession, data_dir: str, output: str | None, database: str | None = None) -> Dataset:
     """A dataset that is ready for loads: the declared tables and the fallback table."""
-    dataset = declared_dataset(spark, data_dir, output)
+    dataset = declared_dataset(spark, data_dir, output, database)
     migrate(dataset)
     return dataset
+
+
+def _checksum_of(rows: DataFrame) -> str:
+    return rows.agg(checksum(*rows.columns)).first()[0]

@@ -11,7 +11,7 @@ from eventweir.operators.stored_rows import leaf_counts, to_json
 from eventweir.plans.ingestion import LoadSettings, load_events, migrate
 from eventweir.plans.merge import events_for, merge_by_id
 from eventweir.queries.backfills import backfill
-from eventweir.queries.inputs import declared_dataset, kafka_messages, open_dataset
+from eventweir.queries.inputs import claim_output, declared_dataset, kafka_messages, open_dataset
 from eventweir.sources.tables import read_table
 from eventweir.warehouse.dataset import Dataset
 from eventweir.warehouse.schema import RECORD, fields_of
@@ -66,6 +66,7 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
 def _dataset_with_history(spark: SparkSession, data_dir: str, output: str | None) -> Dataset:
     """The declared tables, with the old invoices in theirs, each under the day on which it was first written."""
     dataset, history = declared_dataset(spark, data_dir, output), _history(spark, data_dir)
+    claim_output(output, INVOICES, history)
     table = dataset.table_or_empty(INVOICES)
     if not table.fields:
         dataset.migrate(TableDefinition(INVOICES, fields_of(history.schema), is_partitioned=True))
@@ -122,6 +123,7 @@ def merge_replayed_invoices(
 ) -> DataFrame:
     """Merge the log into the old invoices by event id, and report what was done with each event."""
     dataset = _dataset_with_history(spark, data_dir, output)
+    claim_output(output, f"merge-{load_id}", kafka_messages(spark, data_dir))
     actions = merge_by_id(kafka_messages(spark, data_dir), dataset, INVOICES, load_id)
     return actions.withColumnRenamed("seq", "record_id")
 
@@ -137,6 +139,7 @@ def write_clustered_table(spark: SparkSession, data_dir: str, output: str | None
         partition_field="created_at",
         clustering_fields=("event_source", "event_id"),
     )
+    claim_output(output, definition.name, history)
     dataset.migrate(definition)
     table = dataset.table(definition.name)
     table.append(history, HISTORY)

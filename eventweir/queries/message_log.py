@@ -5,18 +5,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventweir.functions.json_text import is_event, rejection_reason, top_level_keys
-from eventweir.operators.partitioning import spread
-from eventweir.operators.raw_messages import top_level_members
+from eventweir.functions.json_text import is_event, rejection_reason
+from eventweir.operators.raw_messages import top_level_members, with_key_count
 from eventweir.plans.resume import resume
-from eventweir.queries.inputs import kafka_messages, kafka_records, output_folder
+from eventweir.queries.inputs import CONSUMER_GROUP, claim_output, kafka_messages, kafka_records, output_folder
 from eventweir.reports import traffic
 from eventweir.sources.kafka import PARTITION, PLACE, KafkaConnection
 from eventweir.sources.tables import read_table
 from eventweir.warehouse.append_log import AppendLog
 
 SUBSCRIBED_TOPICS = ("billing.events", "document.events")
-CONSUMER_GROUP = "event-loader"
 
 PARTITION_CONTENTS_SQL = """
 SELECT topic, partition_no, count(*) AS n_records, count(*) - count(payload) AS n_null,
@@ -38,7 +36,7 @@ def scan_subscribed_topics(
 ) -> DataFrame:
     """What every partition of the subscribed topics holds: records, bytes, offsets with their gaps, and times."""
     records = KafkaConnection.of(topic, properties).subscribed(kafka_records(spark, data_dir))
-    messages = spread(records.select(*PLACE, "create_time", F.octet_length("payload").alias("size")))
+    messages = records.select(*PLACE, "create_time", F.octet_length("payload").alias("size")).hint("rebalance")
     first_offset, last_offset = F.min("record_offset"), F.max("record_offset")
     return messages.groupBy(*PARTITION).agg(
         F.count("*").alias("n_records"),
@@ -55,18 +53,15 @@ def scan_subscribed_topics(
 def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that start with a strict JSON object, with its number of members and the payload's length."""
     events = kafka_records(spark, data_dir).where(is_event("payload"))
-    return events.select(
-        "record_id",
-        "topic",
-        F.size(top_level_keys("payload")).cast("bigint").alias("n_keys"),
-        F.length("payload").cast("bigint").alias("n_chars"),
-    )
+    measured = events.withColumn("n_chars", F.length("payload").cast("bigint"))
+    return with_key_count(measured).select("record_id", "topic", "n_keys", "n_chars")
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the raw text of the records that are no events, with the reason and their place in the log."""
     records = kafka_records(spark, data_dir)
     rejected = records.where(~is_event("payload")).withColumn("reason", rejection_reason("payload"))
+    claim_output(output, "quarantine", records)
     quarantine = AppendLog(output_folder(spark, output) / "quarantine")
     quarantine.append(rejected.select("record_id", *PLACE, "reason", "payload"), "log")
     return quarantine.read_loads("log")
@@ -83,7 +78,7 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_from_committed_offsets(
-    spark: SparkSession, data_dir: str, output: str | None = None, load_id: str = "resumed"
+    spark: SparkSession, data_dir: str, output: str | None = None, load_id: str | None = None
 ) -> DataFrame:
     """Read on from where the loader's consumer group stopped, write the events, and commit the new positions."""
     commits = read_table(spark, data_dir, "offset_commits")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from eventweir.functions.names import table_address
 from eventweir.operators.events import ROUTING, read_events, route
 from eventweir.operators.table_suggestions import suggest_tables
-from eventweir.queries.inputs import DATASET_ID, PROJECT_ID, kafka_messages, kafka_records, output_folder
+from eventweir.queries.inputs import DATASET_ID, PROJECT_ID, claim_output, kafka_messages, kafka_records, output_folder
 from eventweir.reports import traffic
 from eventweir.warehouse.append_log import AppendLog
 from eventweir.warehouse.scratch import Scratch
@@ -19,6 +19,7 @@ def route_events(spark: SparkSession, data_dir: str, output: str | None = None)
     events = route(read_events(kafka_records(spark, data_dir), "event_json", envelope=ROUTING))
     address = table_address(F.lit(PROJECT_ID), F.lit(DATASET_ID), "table_name")
     rows = events.select("record_id", "table_name", address.alias("table_address"), "event_json", "is_untyped")
+    claim_output(output, "routed", kafka_records(spark, data_dir))
     routed = AppendLog(output_folder(spark, output) / "routed")
     routed.append(rows, "log", partition_by=["is_untyped"])
     return routed.read_loads("log").drop("event_json")

@@ -17,7 +17,7 @@ from eventweir.queries.inputs import (
     migrated_dataset,
     output_folder,
 )
-from eventweir.sources.kafka import PARTITION, PLACE
+from eventweir.sources.kafka import PLACE
 from eventweir.sources.pubsub import delivery_messages, once_per_message
 from eventweir.sources.replay import Replay
 from eventweir.sources.tables import read_table, stream_table
@@ -54,7 +54,7 @@ WHERE create_time < watermark_at
 """
 
 
-def _ingest(dataset: Dataset, messages: DataFrame, settings: LoadSettings) -> DataFrame:
+def _ingest(dataset: Dataset, messages: Replay, settings: LoadSettings) -> DataFrame:
     """Run the job, and report per table what was routed to it and, for event tables, what they hold."""
     job = IngestionJob(dataset, settings)
     job.execute("migrate")
@@ -66,15 +66,11 @@ def _ingest(dataset: Dataset, messages: DataFrame, settings: LoadSettings) -> Da
     return tables.select("table_name", "n_routed", "n_fallback", *held)
 
 
-def _deliveries(spark: SparkSession, data_dir: str, folder: Folder) -> Replay:
-    """Deliveries by message id. They are numbered so that the many of one message can be cut into several files."""
-    numbered = read_table(spark, data_dir, "pubsub_messages").withColumn("delivery_no", F.monotonically_increasing_id())
-    return Replay(numbered, ["message_id", "delivery_no"], folder)
+def _failed_event_stream(spark: SparkSession, data_dir: str, time: str, folder: Folder) -> Replay:
+    def parse(rows: DataFrame) -> DataFrame:
+        return read_events(rows, "event_json", envelope=["Id"], normalize=False)
 
-
-def _failed_event_stream(spark: SparkSession, data_dir: str, time: str, folder: Folder) -> DataFrame:
-    rows = Replay(failed_rows(spark, data_dir), [time, "seq"], folder).stream()
-    return read_events(rows, "event_json", envelope=["Id"], normalize=False)
+    return Replay(failed_rows(spark, data_dir), time, folder, parse)
 
 
 def _pane_sizes(job: EarlyPanes) -> DataFrame:
@@ -86,7 +82,7 @@ def ingest_kafka_stream(
 ) -> DataFrame:
     """The main job: stream the Kafka log into one typed, evolving table per source and type, and sum up each."""
     dataset = declared_dataset(spark, data_dir, output)
-    return _ingest(dataset, Replay(kafka_messages(spark, data_dir), ["seq"], dataset.folder).stream(), settings)
+    return _ingest(dataset, Replay(kafka_messages(spark, data_dir), "seq", dataset.folder), settings)
 
 
 def ingest_pubsub_stream(
@@ -94,8 +90,10 @@ def ingest_pubsub_stream(
 ) -> DataFrame:
     """The same ingestion from a subscription, whose redeliveries are dropped first."""
     dataset = declared_dataset(spark, data_dir, output)
-    deliveries = _deliveries(spark, data_dir, dataset.folder).stream()
-    return _ingest(dataset, delivery_messages(once_per_message(deliveries)), settings)
+    deliveries = read_table(spark, data_dir, "pubsub_messages")
+    # All deliveries of a message are in one batch, so no ids need to be remembered.
+    messages = Replay(deliveries, "message_id", dataset.folder, lambda rows: delivery_messages(once_per_message(rows)))
+    return _ingest(dataset, messages, settings)
 
 
 def update_running_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -105,7 +103,7 @@ def update_running_job(spark: SparkSession, data_dir: str, output: str | None =
     copies of what the old one had written.
     """
     dataset = migrated_dataset(spark, data_dir, output)
-    messages = Replay(kafka_messages(spark, data_dir), ["seq"], dataset.folder).stream()
+    messages = Replay(kafka_messages(spark, data_dir), "seq", dataset.folder)
 
     old = IngestionJob(dataset, LoadSettings(dedup_scope="all")).execute("run", messages, interval="365 days")
     while not old.lastProgress:
@@ -128,7 +126,7 @@ def update_running_job(spark: SparkSession, data_dir: str, output: str | None =
 def schema_version_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Follow refused rows as a stream, and list every schema change of every table as a numbered version."""
     dataset = declared_dataset(spark, data_dir, output)
-    SchemaVersions(dataset).run_to_end(Replay(failed_rows(spark, data_dir), ["seq"], dataset.folder).stream())
+    SchemaVersions(dataset).run_to_end(Replay(failed_rows(spark, data_dir), "seq", dataset.folder))
     return dataset.catalog.history().selectExpr(
         "table_name",
         "version_no",
@@ -143,12 +141,15 @@ def schema_version_history(spark: SparkSession, data_dir: str, output: str | Non
 def stream_session_dedup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Remove copies from a subscription in sessions per event id, emitting each session's events when it closes.
 
-    The watermark allows for all the disorder that the backlog has, so no message is late.
+    The backlog is read in the order of publishing, so no message is late and only the last sessions stay open.
     """
+
+    def parse(deliveries: DataFrame) -> DataFrame:
+        return typed_events(delivery_messages(deliveries), "event_json", envelope=ENVELOPE)
+
     folder = output_folder(spark, output)
-    deliveries = _deliveries(spark, data_dir, folder)
-    job = SessionDedup(folder, disorder=deliveries.disorder("publish_time"))
-    job.run_to_end(typed_events(delivery_messages(deliveries.stream()), "event_json", envelope=ENVELOPE))
+    job = SessionDedup(folder, disorder=timedelta(0))
+    job.run_to_end(Replay(read_table(spark, data_dir, "pubsub_messages"), "publish_time", folder, parse))
     return job.emitted.read().selectExpr(
         "seq AS message_id", "dedup_key", "table_name", "session_start", "session_end", "n_copies"
     )
@@ -190,7 +191,7 @@ def stream_late_records(spark: SparkSession, data_dir: str, output: str | None =
     folder = output_folder(spark, output)
     records = kafka_records(spark, data_dir).select("record_id", *PLACE, "create_time")
     job = LateRecords(folder)
-    job.run_to_end(Replay(records, ["record_offset", *PARTITION], folder).stream())
+    job.run_to_end(Replay(records, "record_offset", folder))
     return job.late.read().drop(LOAD_ID)
 
 

@@ -23,14 +23,12 @@ def in_parallel(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> li
     return [job.result() for job in running]
 
 
-def in_ranges(rows: DataFrame, order: Sequence[Column | str], n_ranges: int | None = None) -> DataFrame:
+def in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """``repartitionByRange``, in which even exact copies are shared out, by the task that they come from.
 
     Unlike a random number, that is the same when a lost task is run again.
     """
-    tagged, keys = rows.withColumn("~origin", F.spark_partition_id()), [*order, "~origin"]
-    ranged = tagged.repartitionByRange(n_ranges, *keys) if n_ranges else tagged.repartitionByRange(*keys)
-    return ranged.drop("~origin")
+    return rows.withColumn("~origin", F.spark_partition_id()).repartitionByRange(*order, "~origin").drop("~origin")
 
 
 def observe(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation]:

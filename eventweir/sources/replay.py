@@ -1,57 +1,100 @@
 """Catch up on a stored backlog with a streaming job: the table is streamed in order, a bounded part at a time."""
 
+import hashlib
+import json
 import math
-import time
-from collections.abc import Sequence
-from datetime import timedelta
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegralType
 
-from eventweir.operators.partitioning import piece_count
+from eventweir.functions.columns import checksum
+from eventweir.operators.partitioning import MEGABYTE, estimated_bytes
+from eventweir.sources.tables import MEGABYTES_PER_CORE
 from eventweir.warehouse.folders import Folder
 
-# A micro-batch takes no more files than this per core, so that its size follows the cluster's, not the table's.
-FILES_PER_CORE = 4
+# Sorting a table into its ranges costs about as much as reading it this many times.
+COST_OF_COPY = 3
+
+_RANGE = "replay_range"
 
 
 class Replay:
-    """The rows are written once, as files holding consecutive ranges of ``order``, for Spark's file source.
+    """A source for a ``StreamingJob`` whose micro-batches are consecutive ranges of a table's ``order`` column.
+
+    The ranges' bounds are found once, from that column alone, and kept in ``folder``. Spark streams one tick per
+    range, and so keeps the progress. Each batch reads its range where it lies, with a filter that reaches the scan,
+    and passes it through ``transform``. Only a table whose files mix many ranges is first sorted into them.
 
-    The stream has at least ``min_batches`` micro-batches if there are rows enough, and rows that are equal in
-    ``order`` share one. Opening the same folder again reuses the files, as a restarted query needs.
+    A batch's size follows the cluster's, not the table's. There are at least ``min_batches`` if the values allow it.
+    Rows that are equal in ``order`` share a batch, and nulls come first. Opening the folder again with other rows
+    raises ``InputChanged``.
     """
 
-    def __init__(self, rows: DataFrame, order: Sequence[str], folder: Folder, min_batches: int = 2):
-        self._spark = rows.sparkSession
-        self._schema = rows.schema
+    def __init__(
+        self,
+        rows: DataFrame,
+        order: str,
+        folder: Folder,
+        transform: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        min_batches: int = 2,
+    ):
+        self._rows, self._order, self._transform = rows, order, transform
         self._folder = folder / "replay"
-        cores = self._spark.sparkContext.defaultParallelism
-
-        def write(draft: Folder) -> None:
-            n_files = min_batches * max(piece_count(rows), math.ceil(cores / min_batches))
-            rows.repartitionByRange(n_files, *order).write.parquet(draft.path)
-            # The file source goes by modification time; the files' names carry the order of the ranges.
-            names = sorted(draft.names("part-"), key=lambda name: int(name.split("-")[1]))
-            for second, name in enumerate(names, start=int(time.time()) - len(names)):
-                (draft / name).set_modified(second)
-
-        folder.publish("replay", write)
-        n_files = len(self._folder.names("part-"))
-        self._files_per_batch = max(1, min(n_files // min_batches, FILES_PER_CORE * cores))
-
-    def stream(self) -> DataFrame:
-        """The rows as a stream."""
-        reader = self._spark.readStream.schema(self._schema)
-        return reader.options(maxFilesPerTrigger=self._files_per_batch, maxFileAge="36500d").parquet(self._folder.path)
-
-    def disorder(self, time_column: str) -> timedelta:
-        """The most by which a row lags behind the rows of earlier files: allow this much, and none is late."""
-        rows = self._spark.read.schema(self._schema).parquet(self._folder.path)
-        files = rows.groupBy(F.col("_metadata.file_modification_time").alias("place")).agg(
-            F.min(time_column).alias("first"), F.max(time_column).alias("last")
-        )
-        # This window holds one row per file.
-        earlier_files = Window.orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-        lags = files.withColumn("lag", F.max("last").over(earlier_files) - F.col("first"))
-        return max(lags.agg(F.max("lag")).first()[0] or timedelta(0), timedelta(0))
+        self._bounds = self._plan(min_batches)
+        self._folder.publish("ticks", self._write_ticks)
+        self._is_copied = (self._folder / "ranges").exists() or self._is_scattered()
+        if self._is_copied:
+            writer = rows.withColumn(_RANGE, self._range_number()).hint("rebalance", _RANGE).write.partitionBy(_RANGE)
+            self._folder.publish("ranges", lambda draft: writer.parquet(draft.path))
+
+    def ticks(self) -> DataFrame:
+        """A stream with one micro-batch per range. Only the batches' numbers matter."""
+        return self._folder.spark.readStream.option("maxFilesPerTrigger", 1).text((self._folder / "ticks").path)
+
+    def batch(self, number: int) -> DataFrame:
+        """The transformed rows of one range."""
+        if self._is_copied:
+            copy = self._folder.spark.read.parquet((self._folder / "ranges").path)
+            return self._transform(copy.where(F.col(_RANGE) == number).drop(_RANGE))
+        rows, order, bounds = self._rows, F.col(self._order), self._typed_bounds()
+        if number > 0:
+            rows = rows.where(order > bounds[number - 1])
+        if number < len(self._bounds):
+            rows = rows.where(order.isNull() | (order <= bounds[number]))
+        return self._transform(rows)
+
+    def _plan(self, min_batches: int) -> list[str]:
+        """The greatest value of each range but the last, as text."""
+        size, cores = estimated_bytes(self._rows), self._folder.spark.sparkContext.defaultParallelism
+        n_batches = max(min_batches, math.ceil(size / (cores * MEGABYTES_PER_CORE * MEGABYTE)))
+        shares = [number / n_batches for number in range(1, n_batches + 1)]
+        ends = F.percentile_approx(self._order, shares, max(10_000, 10 * n_batches))
+        bounds = F.array_remove(F.array_distinct(ends), F.max(self._order)).cast("array<string>")
+        bounds, contents = self._rows.agg(bounds, checksum(self._order)).first()
+        source = json.dumps([sorted(self._rows.inputFiles()), size, contents])
+        self._folder.claim("backlog", hashlib.sha256(source.encode()).hexdigest())
+        return json.loads(self._folder.remember("bounds", json.dumps(bounds or [])))
+
+    def _write_ticks(self, draft: Folder) -> None:
+        for number in range(len(self._bounds) + 1):
+            (draft / str(number)).write_text("tick")
+
+    def _is_scattered(self) -> bool:
+        """Whether the filters would skip so little that reading in place costs more than a copy."""
+        if len(self._bounds) < COST_OF_COPY:
+            return False
+        if not isinstance(self._rows.schema[self._order].dataType, IntegralType):
+            # Parquet's statistics are not used for times without a zone.
+            return True
+        split = F.struct(F.input_file_name(), F.input_file_block_start()).alias("split")
+        splits = self._rows.select(split, self._range_number().alias(_RANGE)).groupBy("split")
+        reads = splits.agg(F.count("*").alias("n_rows"), (F.max(_RANGE) - F.min(_RANGE) + 1).alias("n_reads"))
+        return reads.selectExpr("sum(n_rows * n_reads) / sum(n_rows)").first()[0] > COST_OF_COPY
+
+    def _range_number(self) -> Column:
+        return F.size(F.filter(self._typed_bounds(), lambda bound: bound < F.col(self._order)))
+
+    def _typed_bounds(self) -> Column:
+        return F.lit(self._bounds).cast(ArrayType(self._rows.schema[self._order].dataType))

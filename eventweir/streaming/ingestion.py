@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eventweir.operators.sessions import with_sessions
 from eventweir.plans.ingestion import (
     DEDUP_SCOPES,
     DEFAULT_SETTINGS,
@@ -15,6 +16,7 @@ from eventweir.plans.ingestion import (
     loadable_events,
     migrate,
 )
+from eventweir.sources.replay import Replay
 from eventweir.streaming.jobs import Batch, CarryOver, StreamingJob
 from eventweir.warehouse.dataset import Dataset
 from eventweir.warehouse.folders import Folder
@@ -26,9 +28,9 @@ MEMORY = timedelta(minutes=12)
 class IngestionJob(StreamingJob):
     """Streams messages into a dataset, exactly once, however often it is stopped and started.
 
-    No event waits for its session to close. The first copy is written with its batch, and is remembered for
-    ``memory`` of the job's clock, so that copies in later batches are removed too. The memory is part of the
-    checkpoint, which by default lies inside the dataset.
+    No event waits for its session to close. The first copy is written with its batch, and is remembered so that
+    copies in later batches are removed too. It is forgotten only when both the end of its session and its arrival
+    lie ``memory`` back. The memory is part of the checkpoint, which by default lies inside the dataset.
     """
 
     def __init__(
@@ -47,7 +49,7 @@ class IngestionJob(StreamingJob):
         self._recent_events = CarryOver(self.checkpoint, "recent_events")
 
     def execute(
-        self, mode: str, messages: DataFrame | None = None, interval: str | None = None
+        self, mode: str, messages: DataFrame | Replay | None = None, interval: str | None = None
     ) -> StreamingQuery | None:
         """Do what one of the ``MODES`` asks for, and return the query if it starts one.
 
@@ -75,13 +77,19 @@ class IngestionJob(StreamingJob):
         if self.dataset.ledger.has(batch.load_id):
             batch.skip()
         earlier = self._recent_events.latest(before=batch.step).rows
-        ledger = load_events(batch.rows, self.dataset, batch.load_id, settings, earlier)
+        ledger = load_events(batch.rows, self.dataset, batch.load_id, settings, earlier, check_input=False)
         if in_scope := DEDUP_SCOPES[settings.dedup_scope]:
             seen = ledger.where(F.col("outcome").isin(*in_scope, "duplicate"))
             seen = seen.select("dedup_key", "event_time", "digest", "seq", "arrived_at")
             seen = seen if earlier is None else seen.union(earlier)
-            horizon = ledger.select(F.max("arrived_at") - self._memory).scalar()
-            self._recent_events.save(batch.step, seen.where(F.isnull(horizon) | (F.col("arrived_at") > horizon)))
+            self._recent_events.save(batch.step, self._worth_remembering(seen, ledger, settings.session_gap))
+
+    def _worth_remembering(self, seen: DataFrame, ledger: DataFrame, gap: timedelta) -> DataFrame:
+        clock = ledger.select(F.max("arrived_at")).scalar()
+        # A producer whose clock runs ahead must not close the sessions of the others.
+        watermark = F.least(ledger.select(F.max("event_time")).scalar(), clock) - self._memory
+        is_forgotten = (F.col("session_end") <= watermark) & (F.col("arrived_at") <= clock - self._memory)
+        return with_sessions(seen, gap).where(~is_forgotten.eqNullSafe(True)).select(seen.columns)
 
     def _settings_for(self, batch: Batch) -> LoadSettings:
         """A batch is finished under the rules that it was begun with, so a job may be updated at any moment."""

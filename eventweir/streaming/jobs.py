@@ -6,20 +6,26 @@ be busy, a job runs the batch operators instead, which split such keys, and keep
 
 import json
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from eventweir.sources.replay import Replay
 from eventweir.warehouse.append_log import AppendLog
 from eventweir.warehouse.folders import Folder, OwnFolder
 
 # Added to the last batch's step for what a job does when its stream has ended.
 END = ".end"
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -74,18 +80,22 @@ class StreamingJob(ABC):
         """Whether the checkpoint belongs to a query already."""
         return self._progress.exists()
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def start(self, stream: DataFrame | Replay, interval: str | None = None) -> StreamingQuery:
         """Start from the checkpoint. The query runs every ``interval`` or, without one, until it has caught up."""
-        context = self.spark.sparkContext
+        context, is_replay = self.spark.sparkContext, isinstance(stream, Replay)
+        self.checkpoint.claim("source", "replay" if is_replay else "stream")
 
         def on_batch(rows: DataFrame, number: int) -> None:
+            rows = self.prepare(stream.batch(number)) if is_replay else rows
             self.process(Batch(rows, number, context.getLocalProperty("sql.streaming.queryId")))
 
-        writer = self.prepare(stream).writeStream.foreachBatch(on_batch).outputMode(self.output_mode)
+        source = stream.ticks() if is_replay else self.prepare(stream)
+        writer = source.writeStream.foreachBatch(on_batch).outputMode(self.output_mode)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", self._progress.path).start()
+        with _state_off_heap(self.spark):
+            return writer.option("checkpointLocation", self._progress.path).start()
 
-    def run_to_end(self, stream: DataFrame) -> None:
+    def run_to_end(self, stream: DataFrame | Replay) -> None:
         """Process a stream that has ended, such as a stored backlog."""
         self.start(stream).awaitTermination()
         self.finish()
@@ -139,6 +149,19 @@ class CarryOver:
             self._saved.pop(0).remove()
 
 
+@contextmanager
+def _state_off_heap(spark: SparkSession) -> Iterator[None]:
+    """Have a query that starts now keep its state, such as all ids seen, in RocksDB, unless a store was chosen."""
+    if spark.conf.get(_STATE_STORE, None):
+        yield
+        return
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE)
+
+
 def latest_time(*times: datetime | None) -> datetime | None:
     """The latest of the times that are known."""
     return max(filter(None, times), default=None)

@@ -13,27 +13,24 @@ Several jobs may load into one dataset at the same time.
 import re
 from collections import defaultdict
 from collections.abc import Collection
-from functools import reduce
+from functools import partial, reduce
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventweir.functions.columns import quoted
 from eventweir.functions.names import FALLBACK_TABLE
-from eventweir.runtime import local_frame
-from eventweir.warehouse.append_log import LOAD_ID, AppendLog
+from eventweir.runtime import in_parallel, local_frame
+from eventweir.warehouse.append_log import LOAD_ID, AppendLog, load_folder
 from eventweir.warehouse.catalog import DECLARED_FIELDS, FIELD_PAIRS, Catalog, Definitions, resolve_layout
 from eventweir.warehouse.fanout import key_of
 from eventweir.warehouse.folders import Folder
+from eventweir.warehouse.metastore import create_database, register
 from eventweir.warehouse.schema import CatalogRow, Field, flatten
 from eventweir.warehouse.tables import INGEST_DAY, Layout, Table, TableDefinition, find_field
 
-# Spark needs a table's schema in one piece to read or write it. Beyond this many columns in all, producers
-# are sending data as keys, and the job stops rather than run out of memory.
-MAX_COLUMNS = 1_000_000
-
 _LAYOUT = ("partitioning", "partition_field", "clustering_fields")
 _REQUEST = f"""
     table_address string, description string, field_pairs {FIELD_PAIRS},
@@ -45,7 +42,10 @@ class UnknownTable(LookupError):
 
 
 class Dataset:
-    """The tables under ``<root>/<dataset_id>``. Making this object reads and writes nothing."""
+    """The tables under ``<root>/<dataset_id>``. Making this object reads and writes nothing.
+
+    Given a ``database`` of Spark's own catalog, migrations and loads keep the tables readable there by name.
+    """
 
     def __init__(
         self,
@@ -54,11 +54,13 @@ class Dataset:
         dataset_id: str = "events",
         project_id: str | None = None,
         fallback_table: str = FALLBACK_TABLE,
+        database: str | None = None,
     ):
         if not re.fullmatch("[a-z0-9_]+", fallback_table):
             raise ValueError(f"the fallback table's name may hold only a-z, 0-9 and '_': {fallback_table!r}")
         self.spark = spark
         self.fallback_table = fallback_table
+        self.database = database
         self.folder = Folder(spark, root) / dataset_id
         self.catalog = Catalog(self.folder / "catalog")
         self.definitions = Definitions(Folder(spark, root) / "definitions")
@@ -78,6 +80,18 @@ class Dataset:
         """An output beside the tables, which has the schema of whatever is written to it."""
         return AppendLog(self.folder / name)
 
+    def claim(self, load_id: str, fingerprint: str) -> None:
+        """Raise ``InputChanged`` if the load has been given input with another fingerprint before."""
+        self.folder.claim(load_folder(load_id), fingerprint)
+
+    def publish(self, tables: Collection[Table] | None = None) -> None:
+        """Show the present columns and rows of some or all tables in the ``database``, if there is one."""
+        if self.database:
+            create_database(self.database, self.folder / "database")
+            tables = self.tables().values() if tables is None else tables
+            jobs = [partial(register, table, self.database, _folder_name(table.name)) for table in tables]
+            in_parallel(self.spark, jobs)
+
     def migrate(self, definition: TableDefinition) -> None:
         """Create a table, or update it in place: its rows stay, and missing columns are added."""
         resolved = resolve_layout(self._as_request(definition))
@@ -114,7 +128,7 @@ class Dataset:
         if wanted is not None:
             fields = fields.where(F.col("table_name").isin(*wanted))
         columns = defaultdict(list)
-        for row in sorted(_metadata(fields), key=lambda row: (row.version_no, row.field_no or 0, row.field_path)):
+        for row in sorted(fields.collect(), key=lambda row: (row.version_no, row.field_no or 0, row.field_path)):
             columns[row.table_name].append(CatalogRow(*row[2:]))
         return {name: self._open(name, found) for name, found in columns.items()}
 
@@ -158,7 +172,7 @@ class Dataset:
         """Layouts are read once: a job is restarted to follow migrations made elsewhere."""
         if (refresh or not self._layouts) and not self.definitions.is_empty():
             own = self.definitions.current().where(F.col("table_address").startswith(self._address_prefix))
-            for address, *layout in _metadata(own.select("table_address", *_LAYOUT)):
+            for address, *layout in own.select("table_address", *_LAYOUT).collect():
                 self._layouts[address.removeprefix(self._address_prefix)] = Layout(*layout)
         return self._layouts
 
@@ -194,10 +208,3 @@ def _folder_name(table_name: str) -> str:
     if re.fullmatch("[a-z0-9_]{1,128}", table_name):
         return table_name
     return f"{re.sub('[^a-z0-9_]', '_', table_name[:64].lower())}-{key_of(table_name)}"
-
-
-def _metadata(rows: DataFrame) -> list[Row]:
-    found = rows.head(MAX_COLUMNS + 1)
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"the tables asked for have more than {MAX_COLUMNS} columns in all")
-    return found

@@ -1,13 +1,13 @@
 """Write one frame to many destinations, each with its own schema and its own failures."""
 
 import hashlib
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventweir.runtime import in_parallel, in_ranges, observe
+from eventweir.runtime import in_parallel, observe
 from eventweir.warehouse.retry import Attempts, RetryPolicy
 from eventweir.warehouse.scratch import Scratch, splittable_writer
 
@@ -22,28 +22,26 @@ def key_of(destination: str) -> str:
 class Fanout:
     """Rows sorted into one scratch folder per ``destination``; rows with a null destination are written nowhere.
 
-    However many destinations there are, each write or repeated write then reads only its own rows. The rows
-    are cut into ``n_pieces`` ranges of equal size, by destination and then by ``order``, which should end in
-    something that differs from row to row. So small destinations share a task and get one file each, and a
-    destination with a third of the rows is written by a third of the tasks.
+    However many destinations there are, each write or repeated write then reads only its own rows. Adaptive
+    execution sizes the tasks: small destinations share one and get one file each, and a destination with a third of
+    the rows is cut into stretches of the input. The ``aggregates`` of all rows are ``measured`` on the way.
     """
 
-    def __init__(self, rows: DataFrame, order: Sequence[Column | str], n_pieces: int, scratch: Scratch):
+    def __init__(self, rows: DataFrame, scratch: Scratch, **aggregates: Column):
         self._spark = scratch.spark
         self._schema = rows.schema
         self._folder = scratch.folder.new("fanout")
-        pieces = in_ranges(rows, ["destination", *order], n_pieces)
-        pieces, seen = observe(pieces, destinations=F.collect_set("destination"))
-        keyed = pieces.withColumn("fanout_key", F.sha2("destination", 224))
+        keyed = rows.hint("rebalance", "destination").withColumn("fanout_key", F.sha2("destination", 224))
+        keyed, seen = observe(keyed, destinations=F.collect_set("destination"), **aggregates)
         splittable_writer(keyed).partitionBy("fanout_key").parquet(self._folder.path)
-        self.destinations: list[str] = sorted(seen.get["destinations"])
+        self.measured = seen.get
+        self.destinations: list[str] = sorted(self.measured["destinations"])
 
-    def rows(self, destination: str | None = None) -> DataFrame:
-        """The rows of one destination, or all rows."""
+    def rows(self, *destinations: str) -> DataFrame:
+        """The rows of some destinations, or all rows if none is named."""
+        paths = [(self._folder / f"fanout_key={key_of(destination)}").path for destination in destinations]
         reader = self._spark.read.schema(self._schema)
-        if destination is None:
-            return reader.parquet(self._folder.path).drop("fanout_key")
-        return reader.parquet((self._folder / f"fanout_key={key_of(destination)}").path)
+        return reader.parquet(*paths) if paths else reader.parquet(self._folder.path).drop("fanout_key")
 
     def write(self, write: Write, divert: Write, retry: RetryPolicy) -> dict[str, Attempts]:
         """Call ``write`` for every destination, with retries, and ``divert`` for those where all attempts fail."""

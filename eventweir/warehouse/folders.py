@@ -10,6 +10,10 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
+class InputChanged(ValueError):
+    """A load was given other input than the first time."""
+
+
 class Folder:
     """A path on any file system that Spark can reach."""
 
@@ -46,12 +50,6 @@ class Folder:
     def _glob(self, pattern: str) -> list[Any]:
         return [entry.getPath() for entry in self._file_system.globStatus((self / pattern)._hadoop_path) or ()]
 
-    def set_modified(self, epoch_seconds: int) -> None:
-        """Set a file's modification time. Fails on file systems that ignore this, as some object stores do."""
-        self._file_system.setTimes(self._hadoop_path, 1000 * epoch_seconds, -1)
-        if self._file_system.getFileStatus(self._hadoop_path).getModificationTime() != 1000 * epoch_seconds:
-            raise OSError(f"the file system of {self.path} doesn't keep modification times")
-
     def write_text(self, text: str) -> None:
         """Create a small file. Fails if it exists."""
         stream = self._file_system.create(self._hadoop_path, False)
@@ -67,6 +65,16 @@ class Folder:
         finally:
             stream.close()
 
+    def remember(self, name: str, text: str) -> str:
+        """The text that was first given under a name: this one, unless an earlier run gave another."""
+        self.publish(name, lambda draft: (draft / "text").write_text(text))
+        return (self / name / "text").read_text()
+
+    def claim(self, name: str, fingerprint: str) -> None:
+        """Tie a load's name to its input. A repeated load adds nothing, so other input under that name must fail."""
+        if (self / "inputs").remember(name, fingerprint) != fingerprint:
+            raise InputChanged(f"{self.path} has had other input as {name}; choose a new load id, output or checkpoint")
+
     def new(self, label: str) -> OwnFolder:
         """A subfolder under a name that nothing else can hold."""
         return OwnFolder(self.spark, f"{self.path}/{label}-{uuid4().hex}")

@@ -2,18 +2,19 @@
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 log = logging.getLogger(__name__)
 
 
 class Attempts(NamedTuple):
-    """How many attempts were made, and the last error if none succeeded."""
+    """How many attempts were made, and the last error if none succeeded, else the result."""
 
     made: int
     error: Exception | None = None
+    result: Any = None
 
 
 @dataclass(frozen=True)
@@ -28,20 +29,47 @@ class RetryPolicy:
         if self.max_attempts < 1 or self.wait_seconds < 0 or self.growth < 1:
             raise ValueError(f"needs at least one attempt, and waits that neither are negative nor shrink: {self}")
 
-    def run(self, action: Callable[[], object], label: str) -> Attempts:
-        """Call ``action`` until it returns or the attempts run out, logging each failure under ``label``."""
-        last_error = None
+    def attempts(self) -> Iterator[int]:
+        """The attempts' numbers from 1, each given after its wait."""
         for attempt in range(1, self.max_attempts + 1):
-            if last_error:
+            if attempt > 1:
                 time.sleep(self.wait_seconds * self.growth ** (attempt - 2))
+            yield attempt
+
+    def run(self, action: Callable[[], object], label: str) -> Attempts:
+        """Call ``action`` until it returns or the attempts run out, logging each failure under ``label``.
+
+        Only faults of storage are tried again. Any other error would recur, and is raised at once.
+        """
+        last_error = None
+        for attempt in self.attempts():
             try:
-                action()
+                return Attempts(attempt, result=action())
             except Exception as error:
+                if not _is_storage_fault(error):
+                    raise
                 log.warning("attempt %d of %d to %s failed: %s", attempt, self.max_attempts, label, error)
                 last_error = error
-            else:
-                return Attempts(attempt)
         return Attempts(self.max_attempts, last_error)
 
 
+def java_causes(error: Exception) -> Iterator[Any]:
+    """The chain of exceptions in the JVM that lies behind an error, if any."""
+    cause = getattr(error, "java_exception", None) or getattr(error, "_origin", None)
+    while cause is not None:
+        yield cause
+        cause = cause.getCause()
+
+
+def _is_storage_fault(error: Exception) -> bool:
+    kinds = set()
+    for cause in java_causes(error):
+        kind = cause.getClass()
+        while kind is not None:
+            kinds.add(kind.getSimpleName())
+            kind = kind.getSuperclass()
+    # The JSON parser's errors are I/O exceptions too.
+    return isinstance(error, OSError) or ("IOException" in kinds and "JacksonException" not in kinds)
+
+
 DEFAULT_RETRY = RetryPolicy()

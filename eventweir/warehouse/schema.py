@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import types as T
 
+from eventweir.functions.trees import PATH_ESCAPES
+
+# How many records and arrays Spark can nest in a column.
+MAX_NESTING = 160
+
 RECORD = "RECORD"
 MODES = ("NULLABLE", "REQUIRED", "REPEATED")
 
@@ -40,7 +46,8 @@ class Field:
     """A field with the fields inside it.
 
     ``column`` is its name in the files. That differs from ``name`` only where Spark, which ignores case,
-    would take the name for another column's, and then ends in ``~``, which no clean name holds.
+    would take the name for another column's, and then ends in ``~``, which no clean name holds. A record
+    that lies deeper than Spark can nest ``is_folded``: it is stored whole, as a string of JSON.
     """
 
     name: str
@@ -49,10 +56,16 @@ class Field:
     description: str | None = None
     children: list[Field] = field(default_factory=list)
     column: str = ""
+    is_folded: bool = False
 
     def __post_init__(self) -> None:
         self.column = self.column or self.name
 
+    @property
+    def key(self) -> str:
+        """The field's key in JSON: its name, without the escapes that a path needs."""
+        return re.sub("|".join(PATH_ESCAPES.values()), lambda escape: chr(int(escape[0][1:], 16)), self.name)
+
     @property
     def is_repeated(self) -> bool:
         return self.mode == "REPEATED"
@@ -115,12 +128,15 @@ def nest(rows: Iterable[CatalogRow], reserved: Collection[str] = ()) -> list[Fie
     return _storable(top_level, reserved)
 
 
-def _storable(fields: list[Field], reserved: Collection[str] = ()) -> list[Field]:
+def _storable(fields: list[Field], reserved: Collection[str] = (), nesting: int = 0) -> list[Field]:
     taken = {"", *map(str.lower, reserved)}
     for f in fields:
         f.column = f.name
         while f.column.lower() in taken:
             f.column += "~"
         taken.add(f.column.lower())
-        f.children = _storable(f.children)
+        own_nesting = nesting + 1 + f.is_repeated
+        if f.type == RECORD and own_nesting > MAX_NESTING:
+            f.type, f.children, f.is_folded = "STRING", [], True
+        f.children = _storable(f.children, nesting=own_nesting)
     return [f for f in fields if f.type != RECORD or f.children]

@@ -21,6 +21,12 @@ hypothesis.settings.register_profile("untimed", deadline=None, suppress_health_c
 hypothesis.settings.load_profile("untimed")
 
 
+def sample_tables(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return Tables(os.path.join(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -43,7 +49,7 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session", params=os.environ.get("TEST_TABLES", "awkward,sf0.001").split(","))
 def tables(request, spark, tmp_path_factory):
     if request.param != "awkward":
-        return Tables(os.path.join(os.environ["TEST_DATA_DIR"], request.param))
+        return sample_tables(request.param)
     path = tmp_path_factory.mktemp("awkward")
     awkward.write_tables(path)
     return Tables(path)
@@ -51,7 +57,7 @@ def tables(request, spark, tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def larger_tables():
-    return Tables(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture

@@ -20,6 +20,7 @@ def assert_ingested(summary, tables, messages):
         n_fields, n_ids = len(catalog.tables.get(name, ())), len({m.key for m in written if "Id" in m.event})
         assert counts == [len(routed[name]), len(routed[name]) - len(written), n_fields, n_ids], name
         assert len(loads.copy_sets(written)) <= n_stored <= len(written), name
+    assert sum(n_stored for *_, n_stored in rows.values()) < sum(m.outcome in loads.WRITTEN for m in messages)
 
 
 def test_ingest_kafka_stream(spark, tables):

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from eventweir.cli import main
 from eventweir.warehouse.dataset import Dataset
+from eventweir.warehouse.folders import InputChanged
 from tests.awkward import START, write_table
 from tests.contents import row_counts
 from tests.rows import assert_rows
@@ -50,6 +51,14 @@ def test_run_on_one_topic_of_a_stored_log(target, shop, log):
     main(["run", target, "--input", log, "--topic", "a"])
     main(["update", target, "--input", log, "--topic", "a", "--session-gap", "5"])
     assert row_counts(shop) == {"s_t": 2, "lost": 1}
+    with pytest.raises(InputChanged):
+        main(["update", target, "--input", log, "--topic", "b"])
+
+
+def test_resume_into_tables_that_another_session_reads(spark, target, log, tmp_path):
+    commits = write_table(tmp_path, "offset_commits", [(1, "loader", "a", 0, 1, START)])
+    main(["resume", target, "--input", log, "--commits", commits, "--group", "loader", "--database", "resumed_shop"])
+    assert_rows(spark.newSession().table("resumed_shop.s_t").select("Id", "Extra"), [("1", None), ("2", 1)])
 
 
 def test_run_follows_a_growing_log(target, shop, log, tmp_path):

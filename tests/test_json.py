@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from eventweir.functions import json_text, trees
 from eventweir.operators.events import read_events
+from eventweir.operators.raw_messages import prune_messages, with_key_count
 from tests.awkward import DATE_TEXTS, NOT_EVENTS, ODD_KEYS, RAW_EVENTS
 from tests.model import values
-from tests.rows import evaluate
+from tests.rows import assert_rows, evaluate, messages_of
 
 scalars = (
     st.none()
@@ -57,7 +58,6 @@ def test_the_jvm_and_the_tree_walk_agree_on_what_an_event_is(spark):
     for _ in range(4000):
         at = rng.randrange(len(whole))
         damaged.append(whole[:at] + rng.choice(["", *'{}[],:"\\0-+.eE \t\'/']) + whole[at + rng.randint(0, 2) :])
-    too_deep = ['{"a":' + "[" * n + "]" * n + "}" for n in (trees.MAX_DEPTH - 1, trees.MAX_DEPTH)]
     texts = [*NOT_EVENTS, *RAW_EVENTS, *damaged]
 
     decode = trees.decoder()
@@ -65,7 +65,24 @@ def test_the_jvm_and_the_tree_walk_agree_on_what_an_event_is(spark):
     verdict = F.when(json_text.is_event("text"), "event").otherwise(json_text.rejection_reason("text"))
     expected = ["event" if values.parse(text) is not None else values.rejection(text) for text in texts]
     assert evaluate(spark, texts, verdict) == expected
-    assert evaluate(spark, too_deep, json_text.is_event("text")) == [decode(text) is not None for text in too_deep]
+
+
+def test_no_depth_and_no_length_of_key_stops_either_parser(spark):
+    long = "k" * 60_000
+    events = ['{"a":' + "[" * n + "1" + "]" * n + "}" for n in (2000, 30_000)]
+    events.append(f'{{"{long}":"x","{long}2":"{long}"}}')
+    broken = [events[1][:-2] + "}", f'{{"{long}\\x":1}}', f'{{"{long}":}}']
+    decode, verdicts = trees.decoder(), [True] * 3 + [False] * 3
+    assert evaluate(spark, events + broken, json_text.is_event("text")) == verdicts
+    assert [decode(text) is not None for text in events + broken] == verdicts
+    assert [trees.dump(trees.prune(decode(text))) for text in events] == events
+    assert_rows(with_key_count(messages_of(spark, events)).select("seq", "n_keys"), enumerate([1, 1, 2]))
+
+
+def test_numbers_that_no_double_holds_keep_their_digits(spark):
+    text = '{"a":12345678901234567.891,"b":[1.5e400,-1e-400,0.1]}'
+    assert prune_messages(messages_of(spark, [text])).first().pruned_json == text
+    assert trees.dump(trees.decoder()('{"a":-2.5E+999}')) == '{"a":-2.5E+999}'
 
 
 def test_invalid_bytes_and_half_surrogates_do_not_stop_a_job(spark):

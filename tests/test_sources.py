@@ -1,5 +1,5 @@
 import json
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 
 import pytest
 
@@ -8,6 +8,8 @@ from eventweir.sources.files import read_message_files
 from eventweir.sources.kafka import KafkaConnection, broker_messages
 from eventweir.sources.refused import as_failed_inserts
 from eventweir.sources.replay import Replay
+from eventweir.streaming.jobs import StreamingJob
+from eventweir.warehouse.folders import InputChanged
 from tests.rows import assert_rows, messages_of
 
 
@@ -56,11 +58,32 @@ def test_refused_rows_carry_the_jobs_stamp(spark):
     assert rows == [stamp, stamp | {"A": {"B": "}"}}]
 
 
-def test_a_replay_comes_in_order_and_knows_its_disorder(spark, folder):
-    minutes = [*range(11), 3]
-    replay = Replay(messages_of(spark, [{}] * 12, minutes).repartition(5), ["seq"], folder, min_batches=12)
-    batches = []
-    writer = replay.stream().writeStream.foreachBatch(lambda rows, _: batches.append(rows.first().seq))
-    writer.trigger(availableNow=True).start(checkpointLocation=(folder / "progress").path).awaitTermination()
-    assert batches == list(range(12))
-    assert replay.disorder("event_time") == timedelta(minutes=7)
+class Recorder(StreamingJob):
+    def __init__(self, checkpoint):
+        super().__init__(checkpoint)
+        self.batches = []
+
+    def process(self, batch):
+        self.batches.append(sorted(row.seq for row in batch.rows.collect()))
+
+
+@pytest.mark.parametrize(
+    ("order", "is_shuffled", "is_copied"), [("seq", False, False), ("seq", True, True), ("event_time", True, True)]
+)
+def test_a_replay_comes_in_order_and_copies_only_a_scattered_log(spark, folder, order, is_shuffled, is_copied):
+    messages = messages_of(spark, [{}] * 120)
+    files = messages.repartition(5) if is_shuffled else messages.repartitionByRange(5, "seq")
+    files.write.parquet(folder.path + "/log")
+    job = Recorder(folder / "job")
+    for _ in range(2):
+        job.run_to_end(Replay(spark.read.parquet(folder.path + "/log"), order, folder, min_batches=6))
+    assert job.batches == [list(range(first, first + 20)) for first in range(0, 120, 20)]
+    assert (folder / "replay" / "ranges").exists() == is_copied
+
+
+def test_a_replay_refuses_other_rows_than_it_began_with(spark, folder):
+    for name in ("monday", "tuesday"):
+        messages_of(spark, [{"day": name}]).write.parquet((folder / name).path)
+    Replay(spark.read.parquet((folder / "monday").path), "seq", folder)
+    with pytest.raises(InputChanged):
+        Replay(spark.read.parquet((folder / "tuesday").path), "seq", folder)

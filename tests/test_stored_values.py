@@ -6,8 +6,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from eventweir.functions.trees import dump
 from eventweir.operators.stored_rows import to_json
 from eventweir.plans.ingestion import LoadSettings, load_messages
+from eventweir.plans.recovery import recover
 from eventweir.warehouse.retry import RetryPolicy
 from tests.contents import assert_event_tables
 from tests.model import loads
@@ -53,14 +55,17 @@ def test_very_deep_and_very_wide_events_are_stored(spark, dataset):
 
 
 @pytest.mark.parametrize(("opening", "closing", "n_levels"), [('{"in":', "}", 160), ('[{"in":', "}]", 80)])
-def test_an_event_too_deep_for_spark_does_not_spoil_its_table(spark, dataset, opening, closing, n_levels):
+def test_what_lies_deeper_than_spark_can_nest_is_stored_as_json(spark, dataset, opening, closing, n_levels):
     def event(key, levels):
         return f'{{"source":"s","type":"t","{key}":{opening * levels}"2019-02-31"{closing * levels}}}'
 
-    events = [event("a", n_levels), event("b", n_levels + 1), event("c", 490), event("d", 1)]
+    events = [event("a", n_levels), event("b", n_levels + 1), event("c", 2000), event("d", 1)]
     ledger = load_messages(messages_of(spark, events), dataset, "load", NO_WAITING)
-    assert_rows(ledger.select("seq", "outcome"), enumerate(["reinserted", "clash", "clash", "reinserted"]))
-    assert "2019-02-28" in dataset.table("s_t").read().selectExpr("max(to_json(A))").first()[0]
+    assert_rows(ledger.select("seq", "outcome"), enumerate(4 * ["reinserted"]))
+    assert dataset.catalog.fields().where("table_name = 's_t' AND field_path LIKE 'C%'").count() == 2001
+    typed, *folded = dataset.table("s_t").read().selectExpr(*(f"max(to_json({name}))" for name in "ABC")).first()
+    assert "2019-02-28" in typed and all("2019-02-31" in text for text in folded)
+    assert [text.count("In") for text in folded] == [n_levels + 1, 2000]
 
 
 def test_sentinel_times_at_both_ends_of_the_calendar_are_stored(spark, dataset):
@@ -75,9 +80,24 @@ def test_sentinel_times_at_both_ends_of_the_calendar_are_stored(spark, dataset):
     assert list(map(str, dataset.table("s_t").read().first().At)) == list(times.values())
 
 
-def test_a_key_too_long_for_spark_sends_only_its_event_to_the_fallback_table(spark, dataset):
-    events = [{"source": "s", "type": "t", "k" * length: 1} for length in (50_000, 50_001)]
-    ledger = load_messages(messages_of(spark, events), dataset, "load", NO_WAITING)
-    assert_rows(ledger.select("seq", "outcome"), [(0, "reinserted"), (1, "clash")])
-    assert dataset.table("s_t").read().first()[0] == 1
-    assert len(dataset.table("fallback_table").read().first().MessagePayload) > 50_001
+def test_keys_too_long_for_sparks_reader_get_their_columns(spark, dataset):
+    events = [{"source": "s", "type": "t", "k" * length: length} for length in (25_000, 60_000)]
+    ledger = load_messages(messages_of(spark, [*events, {"k" * 60_000: 1, "source": "s"}]), dataset, "load", NO_WAITING)
+    assert_rows(ledger.select("seq", "outcome"), enumerate(["reinserted", "reinserted", "untyped"]))
+    stored = dataset.table("s_t").read().select("k" * 25_000, "k" * 60_000)
+    assert_rows(stored, [(25_000, None), (None, 60_000)])
+    assert dataset.table("fallback_table").read().first().Source == "s"
+
+
+def test_every_leaf_of_a_recovered_row_can_be_read_back(spark, dataset):
+    def tree(depth):
+        records = {key: tree(depth - 1) for key in rng.sample(["A", "A.A"], rng.randrange(3))} if depth else {}
+        return records | {rng.choice(["B", "A.B", "A%2EB", "A.A.B", "x\x1ey\x1f", "."]): str(rng.random())}
+
+    rng = random.Random(11)
+    rows = [tree(2) for _ in range(60)]
+    ledger = recover(messages_of(spark, rows).withColumn("table_name", F.lit("t")), dataset, "load", NO_WAITING)
+    assert_rows(ledger.select("outcome"), 60 * [("reinserted",)])
+    table = dataset.table("t")
+    stored = table.read().select(to_json([field for field in table.fields if field.name != "ProcessingTime"])).collect()
+    assert sorted(dump(json.loads(text)) for (text,) in stored) == sorted(map(dump, rows))

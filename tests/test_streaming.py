@@ -7,6 +7,7 @@ The faults are made up.
 import random
 import time
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -162,6 +163,8 @@ def test_delivered_ids_are_remembered_across_a_restart(folder, retention):
     catch_up(RoutedMessages(folder, retention), inbox.put([first, first]))
     job = catch_up(RoutedMessages(folder, retention), inbox.put([second, first]))
     assert_rows(job.routed.read().select("message_id", "table_name"), [(1, "s_t"), (2, None)])
+    # RocksDB, which keeps the ids off the heap, saves them in archives.
+    assert any(Path(folder.path).glob("checkpoint/progress/state/**/*.zip"))
 
 
 def test_counts_survive_a_restart_and_take_late_rows(folder):
@@ -175,18 +178,26 @@ def test_an_update_keeps_progress_and_open_sessions(dataset, inbox):
     def job(gap_minutes):
         return IngestionJob(dataset, LoadSettings(timedelta(minutes=gap_minutes), dedup_scope="all"))
 
-    messages = inbox.send(("a", "x", 0))
+    messages = inbox.send(("a", "x", 0), ("b", "x", 15))
     with pytest.raises(ValueError, match="no job to update"):
         job(10).execute("update", messages)
     job(10).execute("run", messages).awaitTermination()
 
-    messages = inbox.send(("a", "x", 20), ("b", "x", 20))
+    messages = inbox.send(("a", "x", 20), ("c", "x", 20))
     with pytest.raises(ValueError, match="update it"):
         job(30).execute("run", messages)
     job(30).execute("update", messages).awaitTermination()
-    outcomes = [(0, "reinserted", None), (1, "duplicate", 0), (2, "stored", None)]
+    outcomes = [(0, "reinserted", None), (1, "reinserted", None), (2, "duplicate", 0), (3, "stored", None)]
     assert_rows(dataset.ledger.read().select("seq", "outcome", "kept_id"), outcomes)
-    assert row_counts(dataset) == {"s_t": 2}
+    assert row_counts(dataset) == {"s_t": 3}
+
+
+def test_a_long_session_remembers_its_first_row_and_a_closed_one_is_forgotten(dataset, inbox):
+    job = IngestionJob(dataset, LoadSettings(dedup_scope="all"))
+    catch_up(job, inbox.send(("b", "x", 0), *(("a", at, at) for at in range(0, 60, 5))))
+    assert CarryOver(job.checkpoint, "recent_events").latest().rows.where("dedup_key = 'b'").isEmpty()
+    catch_up(job, inbox.send(("a", 0, 60)))
+    assert_rows(dataset.ledger.read().where("outcome = 'duplicate'").select("seq", "kept_id"), [(13, 1)])
 
 
 def test_a_half_written_batch_is_finished_under_its_old_settings(dataset, inbox, monkeypatch):

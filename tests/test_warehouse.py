@@ -131,3 +131,9 @@ def test_retries_wait_between_attempts_only(monkeypatch, caplog, policy, n_fault
     assert (attempts.made, slept) == (n_attempts, waits)
     assert (attempts.error is None) == (n_faults < policy.max_attempts)
     assert len(caplog.records) == min(n_faults, policy.max_attempts)
+
+
+def test_a_fault_of_the_file_system_is_tried_again(spark, tmp_path):
+    (tmp_path / "file").touch()
+    attempts = RetryPolicy(2, 0).run(lambda: spark.range(1).write.parquet(str(tmp_path / "file" / "table")), "write")
+    assert attempts.made == 2 and attempts.error
