@@ -28,7 +28,9 @@ def apply_decisions(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """
     added = [name for name in decisions.columns if name != "row_key"]
     own = [F.col("document")[name].alias(name) for name in docs.columns if name.lower() not in added]
-    distinct = docs.select(row_key(docs).alias("row_key"), F.struct("*").alias("document")).dropDuplicates(["row_key"])
+    # Left to the join, a cast for the sake of nullability would make it shuffle the texts again.
+    key = row_key(docs).cast(decisions.schema["row_key"].dataType)
+    distinct = docs.select(key.alias("row_key"), F.struct("*").alias("document")).dropDuplicates(["row_key"])
     return distinct.join(decisions, "row_key").select(*own, *added)
 
 

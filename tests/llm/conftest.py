@@ -1,7 +1,5 @@
 """Fixtures for the corpus operators. ``TOKENIZER_DIR`` must name the folder of tokenizer files."""
 
-import os
-
 import pytest
 import tokenizers
 

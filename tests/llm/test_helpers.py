@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from eventweir.llm.components import Forest, connected_components
 from eventweir.llm.rows import apply_decisions, row_key, with_place
 from eventweir.runtime import local_frame
-from tests.llm.corpora import components
+from tests.llm.corpora import components, documents, odd_rows
 from tests.rows import assert_rows, configured
 
 
@@ -42,3 +42,11 @@ def test_decisions_tell_rows_of_one_id_apart(spark):
     docs = local_frame(spark, rows, "doc_id long, text string, note string")
     decisions = docs.where("text IS DISTINCT FROM 'gone'").select(row_key(docs).alias("row_key"), F.lit(5).alias("n"))
     assert_rows(apply_decisions(docs, decisions), [(*row, 5) for row in rows[:-1]])
+
+
+def test_applying_decisions_shuffles_each_side_once(spark, scratch):
+    docs = scratch.keep(documents(spark, odd_rows()))
+    decisions = scratch.keep(docs.select(row_key(docs).alias("row_key")))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = apply_decisions(docs, decisions)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
