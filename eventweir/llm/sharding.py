@@ -142,21 +142,17 @@ class _Propagation:
 
     def _within_quotas(self, lots: DataFrame, loads: Sequence[int]) -> DataFrame:
         """The lots that may move: as many bytes as want to come the other way, and a share of the goal's free room."""
-        shard, goal, size = F.col("lot.shard"), F.col("lot.goal"), F.col("size")
-        both_ways = Window.partitionBy("pair")
-        up, down = (F.sum(F.when(way, size).otherwise(0)).over(both_ways) for way in (shard < goal, shard > goal))
-        one_way = Window.partitionBy("pair", "goal")
-        flows = lots.withColumns({"pair": F.sort_array(F.array(shard, goal)), "goal": goal}).withColumns(
-            {
-                "swapped": F.least(up, down),
-                "wanted": F.sum(size).over(one_way),
-                "so_far": F.sum(size).over(one_way.orderBy("lot")),
-            }
-        )
+        lots, wanted = lots.select("*", "lot.shard", "lot.goal"), F.col("wanted")
         rooms = local_frame(lots.sparkSession, enumerate(self.capacity - n for n in loads), "goal int, room double")
-        share = F.col("wanted") / F.sum(size).over(Window.partitionBy("goal"))
-        rationed = flows.join(F.broadcast(rooms), "goal").withColumn("quota", F.col("swapped") + share * F.col("room"))
-        return rationed.where(F.col("so_far") <= F.col("quota")).select("lot", F.col("goal").alias("new_shard"))
+        flows = lots.groupBy("shard", "goal").agg(F.sum("size").alias("wanted")).join(F.broadcast(rooms), "goal")
+        both_ways = Window.partitionBy(F.sort_array(F.array("shard", "goal")))
+        swapped = F.least(wanted, F.sum(wanted).over(both_ways) - wanted)
+        share = wanted / F.sum(wanted).over(Window.partitionBy("goal"))
+        quotas = flows.select("shard", "goal", (swapped + share * F.col("room")).alias("quota"))
+
+        so_far = F.sum("size").over(Window.partitionBy("shard", "goal").orderBy("lot"))
+        queued = lots.join(quotas, ["shard", "goal"]).withColumn("so_far", so_far)
+        return queued.where(F.col("so_far") <= F.col("quota")).select("lot", F.col("goal").alias("new_shard"))
 
 
 def _graph(rows: DataFrame, links: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
