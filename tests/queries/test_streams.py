@@ -11,8 +11,7 @@ from tests.rows import assert_rows, rows_of, sql_rows
 
 def assert_ingested(summary, tables, messages):
     """All but the number of rows is fixed; which copies count as refused depends on how the stream is cut."""
-    in_first_batch, _ = tables.ingested(messages[: len(messages) // 3])
-    n_sure_copies = sum(m.outcome == "duplicate" for m in in_first_batch)
+    has_refused_copies = any(m.outcome == "duplicate" for m in tables.ingested(messages)[0])
     messages, catalog = tables.ingested(messages, scope=())
     rows = {row[0]: row[1:] for row in rows_of(summary)}
     routed = dict(loads.groups(loads.events(messages), lambda m: m.table))
@@ -23,7 +22,7 @@ def assert_ingested(summary, tables, messages):
         assert counts == [len(routed[name]), len(routed[name]) - len(written), n_fields, n_ids], name
         assert len(loads.copy_sets(written)) <= n_stored <= len(written), name
     n_written = sum(m.outcome in loads.WRITTEN for m in messages)
-    assert sum(n_stored for *_, n_stored in rows.values()) <= n_written - n_sure_copies
+    assert (sum(n_stored for *_, n_stored in rows.values()) < n_written) == has_refused_copies
 
 
 def test_ingest_kafka_stream(spark, tables):
