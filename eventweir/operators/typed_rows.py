@@ -43,11 +43,12 @@ class RowTyper:
         self._stamp = dates.round_down(dates.to_local(quoted(_ARRIVAL)), timedelta(seconds=1))
         self._day = F.to_date(quoted(_ARRIVAL))
 
-    def rows(self, events: DataFrame, fields: Sequence[Field]) -> DataFrame:
-        """Events that fit the fields as rows of them."""
+    def rows(self, events: DataFrame, fields: Sequence[Field], *carried: str) -> DataFrame:
+        """Events that fit the fields as rows of them, followed by the ``carried`` SQL expressions."""
         event = F.from_json(self._text_for(fields), self._read_as(fields, _key_to_read), _READER)
         renamed = event.cast(self._read_as(fields, attrgetter("column")))
-        parsed = events.withColumn("event", renamed).selectExpr("event.*", f"arrived_at AS {quoted(_ARRIVAL)}")
+        arrival = f"arrived_at AS {quoted(_ARRIVAL)}"
+        parsed = events.withColumn("event", renamed).selectExpr("event.*", arrival, *carried)
 
         changed = {f.column: self._converted(F.col(quoted(f.column)), f) for f in fields if self._has_dates(f)}
         for f in fields:

@@ -1,7 +1,8 @@
 """The last step of every load: rows go to the table that was decided on for them."""
 
 import logging
-from collections.abc import Callable, Collection
+from collections import defaultdict
+from collections.abc import Callable, Collection, Sequence
 from functools import partial, reduce
 from itertools import batched
 from uuid import uuid4
@@ -9,7 +10,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventweir.functions.columns import checksum
+from eventweir.functions.columns import checksum, quoted
 from eventweir.functions.json_text import rejection_reason
 from eventweir.operators.fallback import with_fallback_columns
 from eventweir.operators.typed_rows import RowTyper
@@ -18,7 +19,7 @@ from eventweir.warehouse.dataset import Dataset, UnknownTable
 from eventweir.warehouse.fanout import key_of
 from eventweir.warehouse.retry import RetryPolicy, java_causes
 from eventweir.warehouse.scratch import Scratch
-from eventweir.warehouse.tables import Table
+from eventweir.warehouse.tables import INGEST_DAY, OWNER, Table, append_together
 
 log = logging.getLogger(__name__)
 
@@ -48,13 +49,35 @@ class TypedWriter:
             table.append(self._typer.rows(events, table.fields), own_id)
             return None
         except Exception as error:
-            if not any("MALFORMED_RECORD_IN_PARSING" in cause.toString() for cause in java_causes(error)):
+            if not _is_unreadable_event(error):
                 raise
         is_sound = self._typer.can_read(table.fields)
         # Under an id of its own, so that a load that is run again finds the unsound events again.
         table.append(self._typer.rows(events.where(is_sound), table.fields), f"{own_id}{PART}sound")
         return events.where(~is_sound).withColumn("is_transient", F.lit(False))
 
+    def can_share_job(self, table: Table) -> bool:
+        """Whether ``append_together`` may stand in for ``append``. It never does where that is overridden."""
+        is_plain = table.layout.day_columns == [INGEST_DAY] and not table.layout.partition_field
+        return is_plain and type(self).append is TypedWriter.append
+
+    def append_together(self, tables: Sequence[Table], events: DataFrame, load_id: str) -> list[str]:
+        """Store the events of tables of one schema by their ``destination``, and name the tables that are done.
+
+        If an event cannot be read, none is, and ``append`` has to find that event.
+        """
+        rows = self._typer.rows(events, tables[0].fields, f"destination AS {quoted(OWNER)}")
+        try:
+            return append_together(tables, rows, load_id)
+        except Exception as error:
+            if not _is_unreadable_event(error):
+                raise
+            return []
+
+
+def _is_unreadable_event(error: Exception) -> bool:
+    return any("MALFORMED_RECORD_IN_PARSING" in cause.toString() for cause in java_causes(error))
+
 
 class Delivery:
     """Appends one load's events to their destinations: typed to event tables, as six strings to the fallback table.
@@ -62,6 +85,8 @@ class Delivery:
     Events that the writer hands back are tried again if their fault is transient. Those that never get through, and
     those of a table that cannot be written at all, are diverted to the fallback table. If that cannot be written
     either, the load fails and can be run again: whatever it did write is then skipped.
+
+    Tables of equal schema share one job. If that fails, each is written alone, so that no fault spreads to the others.
     """
 
     def __init__(self, dataset: Dataset, load_id: str, retry: RetryPolicy, writer: TypedWriter, scratch: Scratch):
@@ -74,8 +99,11 @@ class Delivery:
         self._diversion_prefix = f"{load_id}{PART}diverted."
         self._diversion_ids: list[str] = []
 
-    def run(self, names: Collection[str], events_of: Callable[[str], DataFrame], marked: Column | bool = False) -> None:
-        """Write the events of each named table. ``marked`` says which of the fallback table's own get markers."""
+    def run(self, names: Collection[str], events_of: Callable[..., DataFrame], marked: Column | bool = False) -> None:
+        """Write the events of each named table. ``marked`` says which of the fallback table's own get markers.
+
+        ``events_of`` takes the name of the fallback table, or those of one or more event tables.
+        """
         fallback = self._dataset.fallback_table
 
         def serve(tables: dict[str, Table], name: str) -> None:
@@ -84,11 +112,21 @@ class Delivery:
             else:
                 self._serve(tables[name], events_of(name), tables[fallback])
 
+        def serve_group(tables: dict[str, Table], group: list[str]) -> set[str]:
+            if len(group) == 1:
+                serve(tables, *group)
+                return set()
+            members = [tables[name] for name in group]
+            write = partial(self._writer.append_together, members, events_of(*group), self._load_id)
+            return set(group).difference(RetryPolicy(1).run(write, f"write {len(group)} tables").result or ())
+
         for some in batched(names, TABLES_PER_STEP):
             tables = self._dataset.tables({fallback, *some})
             if missing := {fallback, *some} - set(tables):
                 raise UnknownTable(f"tables {sorted(missing)} don't exist; migrate first")
-            in_parallel(self._dataset.spark, [partial(serve, tables, name) for name in some])
+            groups = self._groups([tables[name] for name in some], tables[fallback])
+            left = in_parallel(self._dataset.spark, [partial(serve_group, tables, group) for group in groups])
+            in_parallel(self._dataset.spark, [partial(serve, tables, name) for group in left for name in group])
             self._diversion_ids = tables[fallback].loads.load_ids(self._diversion_prefix)
             self._dataset.publish(tables.values())
 
@@ -99,6 +137,16 @@ class Delivery:
         diverted = self._diversions.read_loads(*self._diversion_ids).withColumn("is_diverted", F.lit(True))
         return rows.join(diverted, "seq", "left").fillna({"is_diverted": False})
 
+    def _groups(self, tables: Sequence[Table], fallback: Table) -> list[list[str]]:
+        """The tables' names by the job that writes them. What an earlier run may have dealt with stays alone."""
+        has_diverted = bool(fallback.loads.load_ids(self._diversion_prefix))
+        groups = defaultdict(list)
+        for table in tables:
+            is_fresh = not has_diverted and not table.loads.has(self._load_id)
+            is_shared = is_fresh and table is not fallback and self._writer.can_share_job(table)
+            groups[is_shared, repr(table.fields) if is_shared else table.name].append(table.name)
+        return list(groups.values())
+
     def _serve(self, table: Table, events: DataFrame, fallback: Table) -> None:
         """The diverted events are listed beside the tables. A list counts once the fallback table has its events."""
         prefix = self._diversion_prefix + key_of(table.name)

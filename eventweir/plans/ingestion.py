@@ -156,12 +156,13 @@ def _deliver(parsed: Fanout, decided: DataFrame, fallback: str, delivery: Delive
     withheld = Fanout(exceptions, scratch, n_rows=F.count("*"))
     withholding, are_few = set(withheld.destinations), withheld.measured["n_rows"] <= MAX_BROADCAST_ROWS
 
-    def events_of(name: str) -> DataFrame:
-        if name == fallback:
+    def events_of(*names: str) -> DataFrame:
+        if fallback in names:
             clashing = withheld.rows().where("outcome = 'clash'").select("shape_id", "outcome").distinct()
             events = parsed.rows(*tables["refusing"]).join(scratch.keep(clashing), "shape_id", "left")
             return events.where("is_untyped OR outcome = 'clash'")
-        return without(parsed.rows(name), withheld.rows(name), are_few) if name in withholding else parsed.rows(name)
+        events, sifted = parsed.rows(*names), withholding.intersection(names)
+        return without(events, withheld.rows(*sifted), are_few) if sifted else events
 
     names = [fallback] if tables["refusing"] else []
     delivery.run(names + sorted(tables["receiving"]), events_of, marked=~F.col("is_untyped"))

@@ -94,10 +94,18 @@ class Folder:
         finally:
             draft.remove()
 
+    def adopt(self, name: str, draft: OwnFolder) -> None:
+        """``publish`` for a draft that was filled elsewhere on the same file system."""
+        self._file_system.mkdirs(self._hadoop_path)
+        draft.rename(self / name)
+
 
 class OwnFolder(Folder):
     """A folder that this run made. No other folder is ever removed."""
 
+    def part(self, name: str) -> OwnFolder:
+        return OwnFolder(self.spark, f"{self.path}/{name}")
+
     def rename(self, target: Folder) -> OwnFolder | None:
         """This folder under a new path, or None if that path is taken."""
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):

@@ -10,11 +10,14 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from eventweir.functions.columns import quoted
 from eventweir.runtime import in_ranges
-from eventweir.warehouse.append_log import LOAD_ID, AppendLog
+from eventweir.warehouse.append_log import LOAD_ID, AppendLog, load_folder
+from eventweir.warehouse.fanout import key_of
 from eventweir.warehouse.folders import Folder
 from eventweir.warehouse.schema import RECORD, CatalogRow, Field, nest, struct_type
 
 INGEST_DAY = "ingest_day"
+# Names the table of a row that is written together with those of other tables. No table has such a column.
+OWNER = "~table"
 
 
 @dataclass(frozen=True)
@@ -84,6 +87,24 @@ class Table:
         return in_ranges(rows, [*order, whole_row]).sortWithinPartitions(*order)
 
 
+def append_together(tables: Sequence[Table], rows: DataFrame, load_id: str) -> list[str]:
+    """Append rows, each to its ``OWNER``, in one job, and return the names of the tables that got any.
+
+    The tables must have one schema, be split by ``ingest_day`` and lack this load. Each gets its rows at once or
+    not at all, so after a failure ``Table.append`` completes the load.
+    """
+    draft = tables[0].loads.folder.new("_draft")
+    try:
+        rows.withColumn(OWNER, F.sha2(quoted(OWNER), 224)).write.partitionBy(OWNER, INGEST_DAY).parquet(draft.path)
+        by_part = {f"{OWNER}={key_of(table.name)}": table for table in tables}
+        parts = draft.names(f"{OWNER}=")
+        for part in parts:
+            by_part[part].loads.folder.adopt(load_folder(load_id), draft.part(part))
+        return [by_part[part].name for part in parts]
+    finally:
+        draft.remove()
+
+
 def find_field(fields: Sequence[Field], path: str) -> list[Field]:
     """The fields that lead to a path, from the top down; none if there is no such path."""
     chain = []
