@@ -1,8 +1,9 @@
 """Remove copies in sessions per event id, and emit each session's events once, when it closes."""
 
 from datetime import datetime, timedelta
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventweir.functions import dates
@@ -16,7 +17,7 @@ from eventweir.operators.sessions import (
     occupied_slots,
     with_slot,
 )
-from eventweir.streaming.jobs import END, Batch, CarryOver, StreamingJob, latest_time
+from eventweir.streaming.jobs import END, Batch, CarryOver, Snapshot, StreamingJob, latest_time
 from eventweir.streaming.lateness import ALLOWED_DISORDER
 from eventweir.warehouse.append_log import AppendLog
 from eventweir.warehouse.folders import Folder, OwnFolder
@@ -27,14 +28,52 @@ _EMITTED = """
     seq {seq_type}, table_name string, event_json string, n_copies bigint"""
 
 
+class _State(NamedTuple):
+    """What a batch hands on. Open sessions have rows and slots only in the batches from those named here."""
+
+    next_batch: int = 0
+    latest: datetime = datetime.min
+    rows_since: int = 0
+    slots_since: int = 0
+
+    @property
+    def has_open_sessions(self) -> bool:
+        return self.slots_since < self.next_batch
+
+    def emptied(self) -> "_State":
+        return self._replace(rows_since=self.next_batch, slots_since=self.next_batch)
+
+
+class _BatchLog:
+    """Rows by the batch that wrote them, each with its ``batch_no``."""
+
+    def __init__(self, folder: Folder):
+        self._log = AppendLog(folder)
+        self._written_here: dict[int, OwnFolder] = {}
+
+    def add(self, rows: DataFrame, batch: Batch) -> DataFrame:
+        if folder := self._log.append(rows.withColumn("batch_no", F.lit(batch.number)), batch.step):
+            self._written_here[batch.number] = folder
+        return self._log.read_loads(batch.step)
+
+    def read(self, since: int, before: int) -> DataFrame:
+        return self._log.read_loads(*(step for step in self._log.load_ids() if since <= int(step) < before))
+
+    def release(self, before: int) -> None:
+        """Remove the earlier batches that this run wrote."""
+        for number in [number for number in self._written_here if number < before]:
+            self._written_here.pop(number).remove()
+
+
 class SessionDedup(StreamingJob):
     """Takes routed events. ``emitted`` gets the first copy of each different event of a session, with ``n_copies``.
 
     The watermark trails the latest event time by ``disorder``, and a session closes when the watermark reaches
     its end. Until then a row may prolong it or join it to another. A row that comes later starts a new one.
 
-    A busy key's session may stay open for days, so its rows are not carried from batch to batch. They are
-    written once, wait there, and are read when the session closes. The state is one row per key and slot.
+    A busy key's session may stay open for days, so nothing is carried from batch to batch. A batch writes its own
+    rows, which wait until their session closes, and the slots of the keys that it touches. Every ``sweep_every``
+    batches, if most of the stored rows have been emitted, the others move to the new batch and free the old ones.
     """
 
     def __init__(
@@ -43,13 +82,15 @@ class SessionDedup(StreamingJob):
         gap: timedelta = SESSION_GAP,
         disorder: timedelta = ALLOWED_DISORDER,
         seq_type: str = "bigint",
+        sweep_every: int = 16,
     ):
         super().__init__(folder / "checkpoint")
         self._gap = gap
         self._disorder = disorder
-        self._open_slots = CarryOver(self.checkpoint, "open_slots")
-        self._waiting = AppendLog(self.checkpoint / "waiting_rows")
-        self._written_here: dict[int, OwnFolder] = {}
+        self._sweep_every = sweep_every
+        self._states = CarryOver(self.checkpoint, "open_slots")
+        self._waiting = _BatchLog(self.checkpoint / "waiting_rows")
+        self._chained = _BatchLog(self.checkpoint / "chained_slots")
         self.emitted = AppendLog(folder / "emitted", _EMITTED.format(seq_type=seq_type))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -57,44 +98,77 @@ class SessionDedup(StreamingJob):
         return slotted.select(*SLOT, "event_time", "seq", "digest", "table_name", "event_json")
 
     def process(self, batch: Batch) -> None:
-        state = self._open_slots.latest(before=batch.step)
-        self._release(before=state.values.get("oldest_batch", 0))
-        if folder := self._waiting.append(batch.rows.withColumn("batch_no", F.lit(batch.number)), batch.step):
-            self._written_here[batch.number] = folder
+        rows, state = batch.rows, _state_of(self._states.latest(before=batch.step))
+        self._release(state)
+        if (lingering := self._rows_to_move(state)) is not None:
+            rows, state = lingering.select(rows.columns).union(rows), state.emptied()
 
-        times = self._waiting.read_loads(batch.step).selectExpr(*SLOT, "event_time AS since", "event_time", "batch_no")
-        if state.rows is not None:
-            times = times.union(state.rows)
-        slots = occupied_slots(times, F.min("batch_no").alias("first_batch"), since="since")
-        with Scratch(self.spark) as scratch:
-            slots, found = scratch.keep_measured(chain_slots(slots, self._gap), latest=F.max("last_time"))
-            latest = latest_time(state.time("latest"), found["latest"]) or datetime.min
-            is_closed = F.col("session_end") + self._disorder <= dates.timestamp(latest)
-            oldest = self._close(slots, is_closed, batch.load_id)
-            still_open = slots.where(~is_closed).select(*SLOT, "first_time", "last_time", "first_batch")
-            oldest = batch.number + 1 if oldest is None else oldest
-            self._open_slots.save(batch.step, still_open, latest=latest, oldest_batch=oldest)
+        earlier = self._unclosed_slots(state)
+        chained = self._chained.add(self._chain(self._waiting.add(rows, batch), earlier), batch)
+        latest = latest_time(state.latest, chained.agg(F.max("last_time")).first()[0])
+        slots = chained if earlier is None else _as_last_chained(earlier.unionByName(chained))
+        state = self._close(slots, self._is_closed(latest), _State(batch.number + 1, latest), batch.load_id)
+        self._states.save(batch.step, **state._asdict())
 
     def finish(self) -> None:
         """The stream has ended: close all sessions."""
-        state = self._open_slots.latest()
-        if state.rows is not None:
-            self._close(chain_slots(state.rows, self._gap), F.lit(True), state.step + END)
-            self._open_slots.save(state.step + END, **state.values)
-        self._release(before=max(self._written_here, default=0) + 1)
-
-    def _close(self, slots: DataFrame, is_closed: Column, load_id: str) -> int | None:
-        """Emit the closed sessions, and return the number of the oldest batch that open ones still have rows in."""
-        oldest_batches = [F.min(F.when(among, F.col("first_batch"))) for among in (is_closed, ~is_closed)]
-        closed_since, open_since = slots.agg(*oldest_batches).first()
-        if closed_since is not None:
-            steps = [step for step in self._waiting.load_ids() if int(step) >= closed_since]
-            # A slot that a late row has opened again must not bring back the rows that it emitted before.
-            rows = self._waiting.read_loads(*steps).join(slots.where(is_closed), SLOT).where("batch_no >= first_batch")
+        last = self._states.latest()
+        state = _state_of(last)
+        if state.has_open_sessions:
+            state = self._close(_as_last_chained(self._unclosed_slots(state)), F.lit(True), state, last.step + END)
+            self._states.save(last.step + END, **state._asdict())
+        self._release(state)
+
+    def _is_closed(self, latest: datetime) -> Column:
+        return F.col("session_end") + self._disorder <= dates.timestamp(latest)
+
+    def _unclosed_slots(self, state: _State) -> DataFrame | None:
+        """Every version of the open slots. Sessions only grow, so no outdated version outlasts the newest."""
+        if not state.has_open_sessions:
+            return None
+        return self._chained.read(state.slots_since, state.next_batch).where(~self._is_closed(state.latest))
+
+    def _chain(self, rows: DataFrame, earlier: DataFrame | None) -> DataFrame:
+        """The open slots, with their sessions, of the keys that have new rows."""
+        times = rows.selectExpr(*SLOT, "event_time AS since", "event_time", "batch_no")
+        if earlier is not None:
+            touched = _as_last_chained(earlier.join(rows.select("dedup_key").distinct(), "dedup_key", "left_semi"))
+            times = times.union(touched.select(*SLOT, "first_time", "last_time", "first_batch"))
+        return chain_slots(occupied_slots(times, F.min("batch_no").alias("first_batch"), since="since"), self._gap)
+
+    def _close(self, slots: DataFrame, is_closed: Column, state: _State, load_id: str) -> _State:
+        """Emit the closed sessions, and return the state with the batches that the open ones reach back to."""
+        wanted = (is_closed, "first_batch"), (~is_closed, "first_batch"), (~is_closed, "batch_no")
+        oldest = [F.coalesce(F.min(F.when(among, F.col(number))), F.lit(state.next_batch)) for among, number in wanted]
+        closed_since, rows_since, slots_since = slots.agg(*oldest).first()
+        if closed_since < state.next_batch:
+            rows = _in_slots(self._waiting.read(closed_since, state.next_batch), slots.where(is_closed))
             self.emitted.append(first_copies(rows, [*SESSION, "session_end"], "table_name", "event_json"), load_id)
-        return open_since
+        return state._replace(rows_since=rows_since, slots_since=slots_since)
 
-    def _release(self, before: int) -> None:
-        """Remove the batches of waiting rows that this run wrote and that no open session reaches back to."""
-        for number in [number for number in self._written_here if number < before]:
-            self._written_here.pop(number).remove()
+    def _rows_to_move(self, state: _State) -> DataFrame | None:
+        """The open rows, if it is time to look and they are fewer than the emitted ones that they keep stored."""
+        if state.next_batch % self._sweep_every or state.next_batch - state.rows_since < self._sweep_every:
+            return None
+        stored = self._waiting.read(state.rows_since, state.next_batch)
+        still_open = _in_slots(stored, _as_last_chained(self._unclosed_slots(state)))
+        return still_open if 2 * still_open.count() < stored.count() else None
+
+    def _release(self, state: _State) -> None:
+        self._waiting.release(before=state.rows_since)
+        self._chained.release(before=state.slots_since)
+
+
+def _state_of(snapshot: Snapshot) -> _State:
+    return _State(**snapshot.values | {"latest": snapshot.time("latest") or datetime.min})
+
+
+def _as_last_chained(slots: DataFrame) -> DataFrame:
+    """Each key's slots from the last batch that touched it."""
+    is_newest = F.col("batch_no") == F.max("batch_no").over(Window.partitionBy("dedup_key"))
+    return slots.withColumn("is_newest", is_newest).where("is_newest").drop("is_newest")
+
+
+def _in_slots(rows: DataFrame, slots: DataFrame) -> DataFrame:
+    """A slot that a late row has opened again must not bring back the rows that it emitted before."""
+    return rows.join(slots.drop("batch_no"), SLOT).where("batch_no >= first_batch")

@@ -100,6 +100,25 @@ def test_sessions_do_not_depend_on_batches_and_release_their_rows(folder, inbox)
     assert_rows(job.emitted.read().select(*columns), model.closed_sessions(inbox.sent))
 
 
+def test_a_batch_writes_only_the_sessions_that_it_touches(folder, inbox):
+    for events in ([("a", "x", 0), ("b", "x", 1)], [("a", "x", 2)]):
+        job = catch_up(SessionDedup(folder), inbox.send_events(*events))
+    written = AppendLog(job.checkpoint / "chained_slots").read()
+    assert_rows(written.select("batch_no", "dedup_key"), [(0, "a"), (0, "b"), (1, "a")])
+    job.finish()
+    assert_rows(job.emitted.read().select("seq", "session_end", "n_copies"), [(0, minute(12), 2), (1, minute(11), 1)])
+
+
+def test_an_endless_session_does_not_keep_the_rows_of_closed_ones(folder, inbox):
+    job = SessionDedup(folder, disorder=timedelta(0), sweep_every=2)
+    for events in ([(key, "x", 0) for key in "abcde"], [("a", "x", 8), ("a", "y", 16)], [("a", "x", 24)], []):
+        catch_up(job, inbox.send_events(*events))
+    assert_rows(AppendLog(job.checkpoint / "waiting_rows").read().select("dedup_key"), [("a",)] * 4)
+    job.finish()
+    columns = "seq", "dedup_key", "table_name", "session_start", "session_end", "n_copies"
+    assert_rows(job.emitted.read().select(*columns), model.closed_sessions(inbox.sent))
+
+
 def test_first_copies_do_not_depend_on_batches_and_are_forgotten(folder, inbox):
     for events in [*random_batches(2, 4), [("z", "x", 500)]]:
         job = catch_up(FirstCopies(folder), inbox.send_events(*events))
