@@ -4,6 +4,9 @@ They are checked, converted to Spark types, and compared with or merged into a c
 ``proposal_id``, ``table_name``, ``proposed_at`` and the ``fields`` of a valid document.
 """
 
+from collections import defaultdict
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
@@ -89,14 +92,8 @@ def write_documents(catalog: DataFrame) -> DataFrame:
     Siblings come in the order of ``version_no`` and ``field_no``, which is that of the table's columns.
     """
 
-    def members_of(parent: Column | str, done: Column) -> Column:
-        members = F.filter(done, lambda field: field["parent"] == parent)["json"]
-        return F.concat(F.lit('"fields":['), F.array_join(members, ","), F.lit("]}"))
-
-    def add_members(done: Column, field: Column) -> Column:
-        record = F.concat(F.rtrim(field["json"], F.lit("}")), F.lit(","), members_of(field["field_path"], done))
-        text = F.when(field["field_type"] == RECORD, record).otherwise(field["json"])
-        return F.array_append(done, F.struct(field["parent"], text.alias("json")))
+    def join_fields(tables: pa.Array) -> pa.Array:
+        return pa.array([_document(fields.as_py()) for fields in tables], pa.string())
 
     name = F.substring_index("field_path", ".", -1).alias("name")
     members = F.struct(name, F.col("field_type").alias("type"), F.col("field_mode").alias("mode"), "description")
@@ -104,11 +101,25 @@ def write_documents(catalog: DataFrame) -> DataFrame:
     # Longer parents sort first, so a record's members are done before it.
     entry = F.struct(-F.length("parent"), "version_no", "field_no", "field_path", "field_type", "parent", "json")
     tables = fields.groupBy("table_name").agg(F.count("*").alias("n_fields"), F.collect_list(entry).alias("fields"))
-    nothing = F.array().cast("array<struct<parent: string, json: string>>")
-    document = F.concat(F.lit("{"), members_of("", F.aggregate(F.sort_array("fields"), nothing, add_members)))
+    document = F.arrow_udf(join_fields, "string")(F.sort_array("fields"))
     return tables.select("table_name", "n_fields", document.alias("schema_json"))
 
 
+def _document(fields: list[dict]) -> str:
+    """Nest the ``json`` of fields that come before their ``parent``, in one pass however wide the table is."""
+    members = defaultdict(list)
+
+    def members_of(parent: str) -> str:
+        return '"fields":[' + ",".join(members[parent]) + "]}"
+
+    for field in fields:
+        text = field["json"]
+        if field["field_type"] == RECORD:
+            text = text.removesuffix("}") + "," + members_of(field["field_path"])
+        members[field["parent"]].append(text)
+    return "{" + members_of("")
+
+
 def _paired_fields(proposals: DataFrame, catalog: DataFrame) -> GroupedData:
     """Every proposed ``field`` with the ``column`` of its path, if there is one, grouped by proposal."""
     fields = proposals.withColumn("field", F.explode("fields")).withColumn("field_path", F.col("field.field_path"))

@@ -64,3 +64,18 @@ def test_a_document_survives_the_round_trip_through_a_catalog(spark):
     read = schema_documents.read_documents(local_frame(spark, [(json.dumps(document),)], "schema_json string"))
     catalog = read.selectExpr("'t' AS table_name", "0 AS version_no", "inline(fields)")
     assert json.loads(schema_documents.write_documents(catalog).first().schema_json) == document
+
+
+def test_a_table_whose_keys_are_data_is_written_as_one_document(spark):
+    catalog = spark.range(100_000).selectExpr(
+        "'t' AS table_name",
+        "concat('K', id div 2, if(id % 2 = 0, '', '.Value')) AS field_path",
+        "if(id % 2 = 0, 'RECORD', 'STRING') AS field_type",
+        "'NULLABLE' AS field_mode",
+        "string(NULL) AS description",
+        "1 AS version_no",
+        "int(id) AS field_no",
+    )
+    fields = json.loads(schema_documents.write_documents(catalog).first().schema_json)["fields"]
+    value = {"name": "Value", "type": "STRING", "mode": "NULLABLE"}
+    assert fields == [{"name": f"K{n}", "type": "RECORD", "mode": "NULLABLE", "fields": [value]} for n in range(50_000)]
