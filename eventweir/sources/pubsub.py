@@ -4,7 +4,6 @@ Spark has no reader for the broker itself. A subscription is therefore a folder
 exported to, as Parquet files with ``message_id``, ``payload`` and ``publish_time``.
 """
 
-from collections.abc import Iterator
 from datetime import timedelta
 
 import pyarrow as pa
@@ -37,7 +36,7 @@ def once_per_message(deliveries: DataFrame, retention: timedelta | None = None)
     """
     if not deliveries.isStreaming:
         return deliveries.dropDuplicates(["message_id"])
-    thinned = deliveries.mapInArrow(_once_per_arrow_batch, deliveries.schema)
+    thinned = deliveries.where(F.arrow_udf(_is_first_in_batch, "boolean").asNondeterministic()("message_id"))
     if retention is None:
         return thinned.dropDuplicates(["message_id"])
     return (
@@ -48,8 +47,9 @@ def once_per_message(deliveries: DataFrame, retention: timedelta | None = None)
     )
 
 
-def _once_per_arrow_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Streaming deduplication has no partial step, so a storm of redeliveries is thinned before its shuffle."""
-    for batch in batches:
-        ids = batch.column("message_id")
-        yield batch.take(pc.index_in(pc.unique(ids), ids))
+def _is_first_in_batch(ids: pa.Array) -> pa.Array:
+    """Streaming deduplication has no partial step, so a storm of redeliveries is thinned before its shuffle.
+
+    Only the ids travel to Python for that.
+    """
+    return pc.equal(pc.index_in(ids, ids), pa.array(range(len(ids)), pa.int32()))
