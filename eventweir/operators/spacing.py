@@ -2,17 +2,18 @@
 
 Every choice depends on the one before, yet a busy key's times must not meet in one task. They needn't.
 A time that follows a gap of one spacing is always taken, so the stretches between such gaps are walked side by
-side. And counted in steps of one spacing from the last time taken, the next ones to take lie at the very start of
-their steps when times are dense. So only the first few times of each step are gathered and walked. If the
-walk ever needs a time that was left out, it stops, and another pass takes over from there. The result is
-exact, and what one task holds of a key is bounded by the time span, not by the number of rows.
+side, and one that is shorter than a spacing needs no walk. Counted in steps of one spacing from the last time taken,
+the next ones to take lie at the very start of their steps when times are dense. So only the first few times of each
+step are walked. If the walk ever needs a time that was left out, it stops, and another pass takes over from there.
+The result is exact. What one task reads of a key is bounded by the time span, and it holds one batch at a time.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventweir.functions.dates import slot_of
@@ -33,38 +34,57 @@ def thin_out(
     """Of rows that are unique by keys and time, those taken, numbered per key from 1 in ``taken_no``."""
     keyed = points.select(F.struct(*keys), time, F.struct("*")).toDF("dedup_key", "event_time", "point")
     stretched = scratch.keep(with_sessions(keyed, spacing).selectExpr("point.*", "session_start AS stretch"))
-    pending = stretched.withColumn("step", slot_of(F.col(time), spacing, F.col("stretch")))
-    stretch, passes = [*keys, "stretch"], []
+    stretch = [*keys, "stretch"]
+    taken = stretched.where(F.col(time).eqNullSafe(F.col("stretch")))
+    pending = stretched.withColumn("origin", F.col("stretch"))
     while True:
-        walks = _walk(pending, stretch, time, spacing, per_step)
-        walks, found = scratch.keep_measured(walks, n_stopped=F.count_if("has_stopped"))
-        passes.append(walks)
+        walks = _walk(_heads(pending, stretch, time, spacing, per_step), time, spacing)
+        walks, found = scratch.keep_measured(walks, n_stopped=F.count_if("is_stop"))
+        taken = taken.union(walks.where("NOT is_stop").select(stretched.columns))
         if not found["n_stopped"]:
             break
-        stopped = walks.where("has_stopped").select(*stretch, F.element_at("taken", -1)[time].alias("origin"))
-        ahead = stretched.join(stopped, stretch).withColumn("step", slot_of(F.col(time), spacing, F.col("origin")))
-        pending = ahead.where("step > 0").select(*stretched.columns, "step")
+        last_taken = F.max(F.when(~F.col("is_stop"), F.col(time))).alias("origin")
+        ends = walks.groupBy(*stretch).agg(last_taken, F.bool_or("is_stop").alias("has_stopped"))
+        pending = stretched.join(ends.where("has_stopped").drop("has_stopped"), stretch)
 
-    taken = reduce(DataFrame.union, passes).select(*keys, F.inline("taken")).drop("step", "rank")
-    return taken.withColumn("taken_no", F.row_number().over(Window.partitionBy(*keys).orderBy(time)).cast("bigint"))
+    taken_no = F.row_number().over(Window.partitionBy(*keys).orderBy(time)).cast("bigint")
+    return taken.drop("stretch").withColumn("taken_no", taken_no)
 
 
-def _walk(pending: DataFrame, keys: Sequence[str], time: str, spacing: timedelta, per_step: int) -> DataFrame:
-    """Per key, the points ``taken`` from the heads of its steps, and whether the walk ``has_stopped`` short."""
+def _heads(pending: DataFrame, keys: Sequence[str], time: str, spacing: timedelta, per_step: int) -> DataFrame:
+    """The first points of each step after that of the ``origin``, sorted by keys and time.
+
+    A point's ``place`` holds its ``step``, whether it ``opens`` its key's walk, and whether it ``is_last`` before
+    points that may have been left out.
+    """
+    ahead = pending.withColumn("step", slot_of(F.col(time), spacing, F.col("origin"))).where("step > 0")
     rank = F.row_number().over(Window.partitionBy(*keys, "step").orderBy(time))
-    heads = pending.withColumn("rank", rank).where(F.col("rank") <= per_step)
-    point = F.struct(time, *(name for name in heads.columns if name not in (*keys, time)))
-    gathered = heads.groupBy(*keys).agg(F.sort_array(F.collect_list(point)).alias("points"))
+    heads = ahead.withColumn("rank", rank).where(F.col("rank") <= per_step)
+    opens = F.row_number().over(Window.partitionBy(*keys).orderBy(time)) == 1
+    place = F.struct("step", opens.alias("opens"), (F.col("rank") == per_step).alias("is_last"))
+    return heads.withColumn("place", place).drop("origin", "step", "rank").sortWithinPartitions(*keys, time)
+
+
+def _walk(heads: DataFrame, time: str, spacing: timedelta) -> DataFrame:
+    """The heads that are taken, and with ``is_stop`` the one at which a walk had to stop short."""
+    spacing_micros = spacing // timedelta(microseconds=1)
 
-    def advance(walk: Column, point: Column) -> Column:
-        last = F.element_at(walk["taken"], -1)
-        # Passing over the last gathered time of a step is safe only if that step has had its time taken.
-        is_cut_short = (point["rank"] == per_step) & (point["step"] > last["step"])
-        return (
-            F.when(walk["has_stopped"], walk)
-            .when(point[time] >= last[time] + spacing, walk.withField("taken", F.array_append(walk["taken"], point)))
-            .otherwise(walk.withField("has_stopped", is_cut_short))
-        )
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        due, taken_step = math.inf, math.inf
+        for batch in batches:
+            columns = batch[time].cast(pa.int64()), *batch["place"].flatten()
+            rows, is_stop = [], []
+            for row, (moment, step, opens, is_last) in enumerate(zip(*(c.to_pylist() for c in columns), strict=True)):
+                if opens or moment >= due:
+                    due, taken_step = moment + spacing_micros, step
+                # Passing over the last head of a step is safe only if that step has had its time taken.
+                elif is_last and step > taken_step:
+                    due, taken_step = math.inf, math.inf
+                else:
+                    continue
+                rows.append(row)
+                is_stop.append(due == math.inf)
+            if rows:
+                yield batch.take(rows).drop_columns("place").append_column("is_stop", pa.array(is_stop))
 
-    start = F.expr("struct(array(get(points, 0)) AS taken, false AS has_stopped)")
-    return gathered.withColumn("walk", F.aggregate("points", start, advance)).select(*keys, "walk.*")
+    return heads.mapInArrow(walk, heads.drop("place").schema.toNullable().add("is_stop", "boolean"))

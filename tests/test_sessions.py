@@ -75,6 +75,14 @@ def test_bursts_of_one_key_are_thinned_in_one_pass(spark, scratch):
     assert len(scratch.folder.names("step")) == 2
 
 
+def test_an_unbroken_stretch_is_walked_across_many_batches(spark, scratch):
+    seconds = range(0, 3 * 24 * 3600, 3)
+    frame = local_frame(spark, [("k", minute(0) + timedelta(seconds=n)) for n in seconds], "k string, at timestamp_ntz")
+    expected = [("k", minute(10 * number), number + 1) for number in range(3 * 24 * 6)]
+    assert_rows(thin_out(frame, ["k"], "at", timedelta(minutes=10), scratch), expected)
+    assert len(scratch.folder.names("step")) == 2
+
+
 def test_block_wise_folds_equal_plain_windows(spark):
     rng = random.Random(6)
     positions = rng.sample(range(-3 * BLOCK, 5 * BLOCK), 400)
