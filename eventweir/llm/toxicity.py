@@ -8,10 +8,7 @@ swapped for others, and every change that this makes to a logit is penalised (co
 al., 2019).
 """
 
-import functools
 import math
-import re
-from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -22,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.functions.columns import ColumnOrName
-from eventweir.llm.batches import each
 from eventweir.llm.rows import whole_text
+from eventweir.llm.words import Words, lists_by_owner, slices_of, sorted_pairs, starts_of
 from eventweir.operators.partitioning import spread
 from eventweir.warehouse.scratch import Scratch
 
@@ -39,16 +36,13 @@ IDENTITY_TERMS = tuple(
     """.split()
 )
 
-WORD = re.compile(r"\w+")
-SENTENCE_END = re.compile(r"[.!?\n]")
+SENTENCE_END = r"[.!?\n]"
 # Passages overlap by half of this.
 PASSAGE_WORDS = 128
 STEM_LENGTHS = (4, 5, 6)
 # A feature needs this many toxic texts, and must raise the log odds of toxicity by this much.
 MIN_TOXIC_TEXTS = 2
 MIN_LIFT = 1.0
-# A task remembers what this many words weigh.
-KNOWN_WORDS = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -61,14 +55,13 @@ class ToxicityModel:
     def score(self, text: ColumnOrName = "text") -> Column:
         """The probability that a text, read whole, is toxic. A null or empty text gets the least that any can."""
 
-        def score_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            @functools.lru_cache(KNOWN_WORDS)
-            def weight(word: str) -> float:
-                return sum(self.weights.get(feature, 0.0) for feature in _features(word))
-
-            for texts in batches:
-                worst = [max(math.fsum(map(weight, words)) for words in _passages(text)) for text in each(texts)]
-                yield pa.array(_sigmoid(self.bias + np.array(worst)))
+        def score_texts(texts: pa.Array) -> pa.Array:
+            features, weights = pa.array(self.weights.keys(), pa.string()), np.array(list(self.weights.values()))
+            worst = np.zeros(len(texts))
+            for rows in slices_of(texts):
+                passages = _Passages(texts[rows], features)
+                worst[rows] = np.maximum.reduceat(passages.sums(weights), passages.firsts)
+            return pa.array(_sigmoid(self.bias + worst))
 
         return F.arrow_udf(score_texts, "double")(whole_text(text))
 
@@ -114,14 +107,55 @@ def train_toxicity(
     return ToxicityModel(bias, {feature: weight for feature, weight in zip(lifts, weights, strict=True) if weight})
 
 
-def _features(word: str) -> list[str]:
-    return [word, *(word[:length] + "-" for length in STEM_LENGTHS if length <= len(word))]
+def _features(words: pa.Array) -> list[pa.Array]:
+    """The words, and their stems of each length, which are null where a word is shorter."""
+    n_chars = pc.utf8_length(words)
+
+    def stems(length: int) -> pa.Array:
+        marked = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), "-", "")
+        return pc.if_else(pc.greater_equal(n_chars, length), marked, None)
+
+    return [words, *map(stems, STEM_LENGTHS)]
+
 
+def _numbers_in(features: pa.Array, words: pa.Array) -> np.ndarray:
+    """A row for each word with the places of its features among the given ones, or -1."""
+    return np.column_stack([pc.index_in(kind, features).fill_null(-1).to_numpy() for kind in _features(words)])
 
-def _passages(text: str) -> Iterator[set[str]]:
-    """The distinct words of each passage. A text without words has one empty passage."""
-    words, stride = WORD.findall(text.lower()), PASSAGE_WORDS // 2
-    return (set(words[start : start + PASSAGE_WORDS]) for start in range(0, max(1, len(words) - stride), stride))
+
+class _Passages:
+    """The passages of some texts, in order, in terms of the given features. A text without words has one.
+
+    ``owners`` has each passage's text, and ``firsts`` each text's first passage. An *entry* is a feature of one of
+    a passage's distinct words.
+    """
+
+    def __init__(self, texts: pa.Array, features: pa.Array):
+        words, stride = Words(texts), PASSAGE_WORDS // 2
+        counts = np.maximum(1, (words.counts - 1) // stride)
+        self.owners, self.firsts = np.repeat(np.arange(len(texts)), counts), starts_of(counts)
+
+        of_word = _numbers_in(features, words.vocabulary)
+        telling = np.flatnonzero((of_word >= 0).any(axis=1)[words.numbers])
+        owners, half = words.owners[telling], words.positions()[telling] // stride
+        both = [self.firsts[owners] + np.clip(half - lag, 0, counts[owners] - 1) for lag in (0, 1)]
+        passages, distinct = sorted_pairs(np.concatenate(both), np.tile(words.numbers[telling], 2))
+        rows, kinds = np.nonzero(of_word[distinct] >= 0)
+        # Sorted, so that the rounding of a sum does not depend on the other texts of the slice.
+        self.passage_of_entry, self.feature_of_entry = sorted_pairs(
+            passages[rows], of_word[distinct[rows], kinds], distinct=False
+        )
+
+    def sums(self, weights: np.ndarray) -> np.ndarray:
+        """What the entries of each passage weigh together."""
+        return np.bincount(self.passage_of_entry, weights[self.feature_of_entry], len(self.owners))
+
+    def heaviest(self, weights: np.ndarray, n_passages: int) -> pa.ListArray:
+        """For each text, its passages of greatest sum, as lists of their features' numbers."""
+        ranked = np.lexsort((-self.sums(weights), self.owners))
+        kept = ranked[np.arange(len(ranked)) - self.firsts[self.owners] < n_passages]
+        entries = lists_by_owner(self.passage_of_entry, self.feature_of_entry.astype(np.int32), len(self.owners))
+        return lists_by_owner(self.owners[kept], entries.take(kept), len(self.firsts))
 
 
 def _sample(docs: DataFrame, labels: DataFrame, max_texts: int, scratch: Scratch) -> DataFrame:
@@ -138,15 +172,19 @@ def _telling_features(sample: DataFrame, base_rate: float, max_features: int) ->
 
     def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for is_toxic in (False, True):
-                counts = Counter()
-                for text in each(batch["text"].filter(pc.equal(batch["is_toxic"], is_toxic))):
-                    counts.update({feature for word in set(WORD.findall(text.lower())) for feature in _features(word)})
-                columns = pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())
-                yield pa.record_batch([*columns, pa.repeat(is_toxic, len(counts))], ["feature", "n_texts", "is_toxic"])
-
-    counts = spread(sample).mapInArrow(count_features, "feature string, n_texts long, is_toxic boolean")
-    n_toxic = F.sum(F.when(F.col("is_toxic"), F.col("n_texts")).otherwise(0))
+            for rows in slices_of(batch["text"]):
+                words, is_toxic = Words(batch["text"][rows]), batch["is_toxic"][rows].to_numpy(zero_copy_only=False)
+                owners, distinct = sorted_pairs(words.owners, words.numbers)
+                for kind in _features(words.vocabulary):
+                    encoded = kind.dictionary_encode(null_encoding="encode")
+                    texts, numbers = sorted_pairs(owners, encoded.indices.to_numpy()[distinct])
+                    n_texts = np.bincount(numbers)
+                    n_toxic = np.bincount(numbers[is_toxic[texts]], minlength=len(n_texts))
+                    counts = {"feature": encoded.dictionary, "n_texts": n_texts, "n_toxic": n_toxic}
+                    yield pa.record_batch(counts).drop_null()
+
+    counts = spread(sample).mapInArrow(count_features, "feature string, n_texts long, n_toxic long")
+    n_toxic = F.sum("n_toxic")
     # Two imagined texts of the usual mix keep rare features from looking certain.
     odds = (n_toxic + 2 * base_rate) / (F.sum("n_texts") - n_toxic + 2 * (1 - base_rate))
     features = counts.groupBy("feature").agg(n_toxic.alias("n_toxic"), (F.log(odds) - _logit(base_rate)).alias("lift"))
@@ -159,17 +197,9 @@ def _suspect_passages(sample: DataFrame, lifts: dict[str, float], max_passages:
     """For each text, in a fixed order: ``is_toxic``, and the ``passages`` of most lift as numbers of features."""
 
     def number_features(texts: pa.Array) -> pa.Array:
-        numbers, lift = {feature: number for number, feature in enumerate(lifts)}, list(lifts.values())
-
-        @functools.lru_cache(KNOWN_WORDS)
-        def of_word(word: str) -> tuple[int, ...]:
-            return tuple(numbers[feature] for feature in _features(word) if feature in numbers)
-
-        def of_text(text: str) -> list[list[int]]:
-            passages = [sorted(number for word in words for number in of_word(word)) for words in _passages(text)]
-            return sorted(passages, key=lambda passage: -sum(lift[number] for number in passage))[:max_passages]
-
-        return pa.array([of_text(text) for text in each(texts)], pa.list_(pa.list_(pa.int32())))
+        features, lift = pa.array(lifts.keys(), pa.string()), np.array(list(lifts.values()))
+        chosen = [_Passages(texts[rows], features).heaviest(lift, max_passages) for rows in slices_of(texts)]
+        return pa.chunked_array(chosen, pa.list_(pa.list_(pa.int32()))).combine_chunks()
 
     passages = F.arrow_udf(number_features, "array<array<int>>")("text").alias("passages")
     return spread(sample).select(F.xxhash64("text").alias("draw"), "is_toxic", passages).toArrow().sort_by("draw")
@@ -181,16 +211,23 @@ def _swaps(sample: DataFrame, identity_terms: Sequence[str]) -> pa.Table:
     ``removed`` and ``added`` number the terms; ``added`` is null if the sentence had that term already.
     """
 
-    def find_mentions(texts: pa.Array) -> pa.Array:
-        numbers = {term: number for number, term in enumerate(identity_terms)}
-
-        def terms_in(text: str) -> list[int]:
-            return [numbers[term] for term in numbers.keys() & WORD.findall(text.lower())]
+    def terms_in(texts: pa.Array) -> tuple[pa.Array, pa.ListArray]:
+        words = Words(texts)
+        known = pc.index_in(words.vocabulary, pa.array(identity_terms, pa.string()))
+        terms = known.fill_null(-1).to_numpy()[words.numbers]
+        owners, terms = sorted_pairs(words.owners[terms >= 0], terms[terms >= 0])
+        mentioning = np.unique(owners)
+        return texts.take(mentioning), lists_by_owner(owners, terms.astype(np.int32), len(texts)).take(mentioning)
 
-        mentions = [list(map(terms_in, SENTENCE_END.split(text))) if terms_in(text) else [] for text in each(texts)]
-        return pa.array(mentions, pa.list_(pa.list_(pa.int32())))
+    def find_mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices_of(batch["text"]):
+                texts, _ = terms_in(batch["text"][rows])
+                if len(texts):
+                    _, terms = terms_in(pc.split_pattern_regex(texts, SENTENCE_END).flatten())
+                    yield pa.record_batch({"terms": terms})
 
-    sentences = spread(sample).select(F.explode(F.arrow_udf(find_mentions, "array<array<int>>")("text")).alias("terms"))
+    sentences = spread(sample).mapInArrow(find_mentions, "terms array<int>")
     swapped = (
         sentences.groupBy("terms")
         .count()
@@ -211,7 +248,7 @@ class _WorstPassageLoss:
         self.text_of_passage = pc.list_parent_indices(passages).to_numpy()
         self.first_passages = np.flatnonzero(np.diff(self.text_of_passage, prepend=-1))
         self.passage_of_entry = pc.list_parent_indices(passages.flatten()).to_numpy()
-        self.feature_of_entry = passages.flatten().flatten().to_numpy()
+        self.feature_of_entry = passages.flatten().flatten().to_numpy().astype(np.intp)
 
     def gradient(self, bias: float, weights: np.ndarray) -> tuple[float, np.ndarray]:
         """By the bias and by the weights. Passages that are nearly the worst share in their text's error."""
@@ -227,11 +264,10 @@ class _LogitPairing:
     """Half the squared change that a swap makes to its sentence's logit, averaged per mention and summed."""
 
     def __init__(self, swaps: pa.Table, identity_terms: Sequence[str], features: Sequence[str]):
-        numbers = {feature: number for number, feature in enumerate(features)}
         # One more term, without features, stands for adding nothing.
         self.n_terms = len(identity_terms) + 1
-        entries = [(n, numbers[f]) for n, term in enumerate(identity_terms) for f in _features(term) if f in numbers]
-        self.term_of_entry, self.feature_of_entry = np.array(entries, int).reshape(-1, 2).T
+        of_term = _numbers_in(pa.array(features, pa.string()), pa.array(identity_terms, pa.string()))
+        self.term_of_entry, self.feature_of_entry = np.nonzero(of_term >= 0)[0], of_term[of_term >= 0]
         self.removed = swaps["removed"].to_numpy()
         self.added = swaps["added"].fill_null(len(identity_terms)).to_numpy()
         self.shares = swaps["n_sentences"].to_numpy() / max(1, len(identity_terms) - 1)

@@ -1,11 +1,13 @@
 """The toxicity classifier. The insults here are made up for the tests."""
 
+import math
+import re
 import zlib
 
 import pytest
 
 from eventweir.llm import queries
-from eventweir.llm.toxicity import train_toxicity
+from eventweir.llm.toxicity import ToxicityModel, train_toxicity
 from tests.llm.corpora import documents, labels_of, odd_rows, prose, records, stored
 from tests.rows import evaluate
 
@@ -40,6 +42,24 @@ def test_an_insult_is_found_anywhere_in_a_very_long_text(spark, model):
     assert min(hidden) > 0.9 and harmless < 0.1
 
 
+def test_scores_equal_those_of_a_plain_walk_over_the_passages(spark):
+    weights = {"oafs": 1.0, "lout-": 0.5, "louts-": 0.25, "étourd-": 2.0}
+
+    def weight(word):
+        return weights.get(word, 0) + sum(weights.get(word[:n] + "-", 0) for n in (4, 5, 6) if n <= len(word))
+
+    def plain_score(text):
+        words = re.findall(r"\w+", text.lower())
+        passages = [set(words[start : start + 128]) for start in range(0, max(1, len(words) - 64), 64)]
+        return 1 / (1 + math.exp(2 - max(sum(map(weight, passage)) for passage in passages)))
+
+    gaps = (0, 62, 63, 64, 65, 126, 127, 128, 200)
+    texts = [f"{'a ' * before}Oafs, oafs! {'b ' * between}LOUTS étourdis" for before in gaps for between in gaps]
+    texts += ["", "?!", "lout loutish", "lou"]
+    assert evaluate(spark, texts, ToxicityModel(-2.0, weights).score()) == pytest.approx(list(map(plain_score, texts)))
+    assert evaluate(spark, texts, ToxicityModel(0.0, {}).score()) == [0.5] * len(texts)
+
+
 def test_odd_rows_are_harmless(spark, model):
     scores = [row[0] for row in documents(spark, odd_rows()).select(model.score()).collect()]
     assert len(scores) == len(odd_rows()) and 0 < scores[0] == scores[1] == min(scores) and max(scores) < 0.5
