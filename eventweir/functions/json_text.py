@@ -78,7 +78,7 @@ def quote_fractions(event_json: Column) -> Column:
 def _without_long_keys(text: ColumnOrName) -> Column:
     """The text with its sound keys that are too long for Spark made empty, which leaves it as valid as it was."""
     character = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
-    # From where the last match ended: group 1 skips all but long keys. Matching ends at a string that is unsound.
-    others = rf'[^"]++|"{character}{{0,{LONGEST_KEY}}}+"|"{character}*+"(?!\s*:)'
+    # From where the last match ended: group 1 skips all but long keys. Matching ends at a key that is unsound.
+    others = rf'[^"]++|"[^"\\]{{0,{LONGEST_KEY}}}+"|{_STRING}(?!\s*:)|"{character}{{0,{LONGEST_KEY}}}+"'
     emptied = F.regexp_replace(text, rf'\G((?:{others})*+)"{character}*+"', '$1""')
     return F.coalesce(F.when(F.octet_length(text) > LONGEST_KEY, emptied), text)
